@@ -1,0 +1,27 @@
+"""Turning columns into MLlib vectors, and fitted weights back into column expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_vector(rows: DataFrame, array: str) -> DataFrame:
+    """Add `features`, the MLlib vector of an array expression."""
+    return rows.withColumn("features", array_to_vector(F.expr(array)))
+
+
+def double_array(values: Iterable[str]) -> str:
+    return f"array({', '.join(f'double({value})' for value in values)})"
+
+
+def weighted_sum(weights: Iterable[float], values: Iterable[str], constant: float = 0.0) -> str:
+    terms = [f"{float(weight)!r}D * {value}" for weight, value in zip(weights, values, strict=True)]
+    return f"({' + '.join([f'{float(constant)!r}D', *terms])})"
+
+
+def clipped(value: str, limit: float) -> str:
+    return f"least(greatest({value}, {-limit}), {limit})"
