@@ -19,6 +19,11 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def has_text(text: str) -> str:
+    """Whether there is more than white space. A visible first character settles it cheaply."""
+    return f"({text} IS NOT NULL AND ({text} >= '!' AND {text} <= '~' OR {trimmed(text)} <> ''))"
+
+
 def non_blank(text: str) -> str:
     """The trimmed text, or null if nothing is left."""
     return f"nullif({trimmed(text)}, '')"

@@ -10,7 +10,7 @@ from barcube.functions.exact import relative_change
 from barcube.models.features import clipped, weighted_sum
 from barcube.operators.bars import ticker_series
 from barcube.operators.count_windows import closing_bars
-from barcube.operators.indicators import with_closes, with_rsis, with_smas
+from barcube.operators.indicators import rsi, sma
 from barcube.settings import IndicatorPeriods, WindowGeometry
 from barcube.sources.scratch import materialize
 
@@ -32,17 +32,23 @@ def window_features(
     """`FEATURES` of every closed window. None depends on a ticker's level of price or volume."""
     size = geometry.size
     series = ticker_series(bars, lookback=max(2 * size, periods.sma, periods.rsi))
-    series = with_rsis(with_smas(with_closes(series), sma=periods.sma), rsi=periods.rsi)
     series = series.derive(
         traded="greatest(volume, 0)",
         span="coalesce(try_divide(abs(double(high_price - low_price)), abs(double(high_price))), 0)",
     )
-    series = series.derive(
-        before=series.trailing("first(close_ticks)", size),
-        squares=series.trailing("sum(change * change)", size),
-        mean_span=series.trailing("avg(span)", size),
-        peak=series.trailing("max(traded)", size),
-    ).trailing_sums("traded", volume_sum=size, both_sums=2 * size)
+    over_window = {
+        "before": series.trailing("first(close_ticks)", size),
+        "squares": series.trailing("sum(change * change)", size),
+        "mean_span": series.trailing("avg(span)", size),
+        "peak": series.trailing("max(traded)", size),
+    }
+    series = series.compute(
+        [over_window],
+        series.trailing_sum("volume_sum", "traded", size),
+        series.trailing_sum("both_sums", "traded", 2 * size),
+        sma(series, "sma", periods.sma),
+        rsi(series, "rsi", periods.rsi),
+    )
     return closing_bars(series.rows(), geometry).selectExpr(
         "ticker",
         "window_no",

@@ -19,7 +19,7 @@ from barcube.functions.columns import derive, summarize
 from barcube.models.features import clipped, double_array, weighted_sum, with_vector
 from barcube.operators.bars import ticker_series
 from barcube.operators.count_windows import closing_bars
-from barcube.operators.indicators import with_closes, with_rsis
+from barcube.operators.indicators import rsi
 from barcube.operators.series import Series
 from barcube.settings import IndicatorPeriods, TradingHours, WindowGeometry
 from barcube.sources.scratch import materialize_and_measure
@@ -53,9 +53,10 @@ def forecast_volume(
     also the forecast when there is nothing to learn from, repeats the last `horizon` bars' volume.
     """
     series = ticker_series(bars, lookback=max(horizon, *_VOLUME_LOOKBACKS), lookahead=horizon)
-    series = series.trailing_sums("volume", recent=horizon).trailing_sums(
-        f"bigint({_MILLIONTHS} * log1p(greatest(volume, 0)))",
-        **{f"logs_{n}": n for n in _VOLUME_LOOKBACKS},
+    log_volume = f"bigint({_MILLIONTHS} * log1p(greatest(volume, 0)))"
+    series = series.compute(
+        series.trailing_sum("recent", "volume", horizon),
+        *(series.trailing_sum(f"logs_{n}", log_volume, n) for n in _VOLUME_LOOKBACKS),
     )
     series = series.derive(
         naive_volume="greatest(recent, 0)",
@@ -103,11 +104,13 @@ def predict_direction(
     """
     longest = max(_TREND_LOOKBACKS)
     series = ticker_series(bars, lookback=max(longest, periods.rsi, periods.sma), lookahead=horizon)
-    series = with_rsis(with_closes(series), rsi=periods.rsi).derive(step="bigint(sign(change))")
-    series = series.trailing_sums("step", **{f"steps_{n}": n for n in _TREND_LOOKBACKS})
-    series = series.trailing_sums("abs(step)", moves=longest)
-    series = series.trailing_sums("close_ticks", closes=periods.sma)
-    series = series.derive(went_up=f"{series.lead('close_ticks', horizon)} > close_ticks")
+    went_up = f"{series.lead('close_ticks', horizon)} > close_ticks"
+    series = series.derive(went_up=went_up, step="bigint(sign(change))").compute(
+        rsi(series, "rsi", periods.rsi),
+        series.trailing_sum("moves", "abs(step)", longest),
+        series.trailing_sum("closes", "close_ticks", periods.sma),
+        *(series.trailing_sum(f"steps_{n}", "step", n) for n in _TREND_LOOKBACKS),
+    )
     above_sma = f"coalesce(try_divide(close_ticks * least(bar_no, {periods.sma}), closes) - 1, 0)"
     features = {
         **{f"trend_{n}": f"steps_{n} / {n}" for n in _TREND_LOOKBACKS},

@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive
-from barcube.functions.text import symbol
-from barcube.operators.series import Series, profile_series
+from barcube.functions.exact import relative_change, to_ticks
+from barcube.functions.text import has_text, symbol
+from barcube.operators.series import Running, Series, profile_series
 from barcube.schemas import PRICES
 
 TIME_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("seq",)
 TAIL_COLUMNS = ("ticker", "bar_no", "bar_total", "ts", *PRICES, "volume")
 
-# Holds, once tickers are clean, for the bars that can be loaded. trade_count is optional.
+# Holds for the bars that can be loaded. trade_count is optional.
 IS_COMPLETE = "({})".format(
-    " AND ".join(f"{name} IS NOT NULL" for name in ("ts", *PRICES, "volume", "ticker"))
+    " AND ".join([*(f"{name} IS NOT NULL" for name in ("ts", *PRICES, "volume")), has_text("ticker")])
 )
 
 
@@ -28,7 +29,7 @@ def with_clean_tickers(rows: DataFrame) -> DataFrame:
 
 def usable_bars(bars: DataFrame) -> DataFrame:
     """The bars with a time, a ticker, four prices and a volume. Repeats and odd values stay."""
-    return with_clean_tickers(bars).where(IS_COMPLETE)
+    return with_clean_tickers(bars.where(IS_COMPLETE))
 
 
 def traded_tickers(bars: DataFrame) -> DataFrame:
@@ -46,24 +47,34 @@ def ticker_series(
 ) -> Series:
     """Each ticker's usable bars in `order`, with `bar_no` from 1 and the ticker's `bar_total`.
 
+    They also have what indicators build on: `close_ticks`, `previous_ticks`, and the unrounded
+    return `change`, which is zero on a first bar and after a zero close. The last two look back
+    one bar.
+
     `tails`, from `last_bars`, continues the series of earlier deliveries. Its rows come first,
     whatever their time, and only they have `earlier_total`: the ticker's bars until now.
     `weight` is passed on to `profile_series`.
     """
-    feed = with_clean_tickers(bars).where("ticker IS NOT NULL")
-    if tails is not None:
+    if tails is None:
+        feed = derive(bars, earlier_total="bigint(NULL)")
+    else:
         tails = tails.withColumnsRenamed({"bar_no": "earlier_no", "bar_total": "earlier_total"})
-        feed = feed.unionByName(tails, allowMissingColumns=True)
+        feed = bars.unionByName(tails, allowMissingColumns=True)
         feed = derive(feed, _is_new="earlier_no IS NULL")
         order = ("_is_new", "earlier_no", *order)
 
     # Counting incomplete bars too spares the profile from reading their other columns.
-    profile = profile_series(feed, ["ticker"], weight)
-    series = Series.of(feed.where(IS_COMPLETE), ["ticker"], order, lookback, lookahead, profile)
-    if tails is None:
-        return series.derive(bar_no="row_no", bar_total="row_total", earlier_total="bigint(NULL)")
-    return series.running("max", _forgotten="coalesce(earlier_no - row_no, 0)").derive(
-        bar_no="_forgotten + row_no", bar_total="_forgotten + row_total"
+    profile = profile_series(with_clean_tickers(feed), ["ticker"], weight)
+    usable = derive(usable_bars(feed), close_ticks=to_ticks("close_price"))
+    series = Series.of(usable, ["ticker"], order, lookback, lookahead, profile)
+    series = series.derive(
+        previous_ticks=series.lag("close_ticks"),
+        _first_no="1L" if tails is None else Running("min", "earlier_no"),
+    )
+    return series.derive(
+        bar_no="coalesce(_first_no, 1) - 1 + row_no",
+        bar_total="coalesce(_first_no, 1) - 1 + row_total",
+        change=f"coalesce({relative_change('close_ticks', 'previous_ticks')}, 0)",
     )
 
 
@@ -78,5 +89,5 @@ def last_bars(numbered: DataFrame, count: int, columns: Sequence[str] = ()) -> D
 
 def with_latest_time(bars: DataFrame) -> DataFrame:
     """The usable bars with `latest_ts`, their ticker's greatest time up to their own arrival."""
-    arrived = ticker_series(bars, ARRIVAL_ORDER).running("max", latest_ts="ts")
+    arrived = ticker_series(bars, ARRIVAL_ORDER).derive(latest_ts=Running("max", "ts"))
     return arrived.rows().selectExpr(*bars.columns, "latest_ts")

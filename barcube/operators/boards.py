@@ -9,7 +9,7 @@ from barcube.functions.columns import derive, summarize
 from barcube.functions.exact import rounded_change, to_ticks
 from barcube.operators.bars import usable_bars
 from barcube.operators.indicators import measure_bars
-from barcube.operators.series import Series
+from barcube.operators.series import Running, Series
 from barcube.operators.stocks import tag_bars, with_attributes
 from barcube.settings import IndicatorPeriods, TradingHours
 from barcube.sources.scratch import materialize
@@ -64,7 +64,7 @@ def volume_by_minute(
     traded = derive(usable_bars(bars).where("volume > 0"), minute_of_day=minute_of_day("ts", hours))
     counted = summarize(tag_bars(traded, stocks, "sector"), [*group, "volume"], bars="count(*)")
     volumes = Series.of(materialize(counted), group, ["volume"])
-    ranked = volumes.running("sum", bars_so_far="bars").overall("sum", all_bars="bars").rows()
+    ranked = volumes.derive(bars_so_far=Running("sum", "bars")).overall("sum", all_bars="bars").rows()
     lower = "min(volume) FILTER (WHERE 2 * bars_so_far >= all_bars)"
     upper = "min(volume) FILTER (WHERE 2 * bars_so_far > all_bars)"
     minutes = summarize(

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from barcube.functions.clock import minute_number, timestamp_literal, trade_date
 from barcube.functions.columns import derive, summarize
 from barcube.functions.exact import relative_change, to_ticks
-from barcube.operators.bars import IS_COMPLETE, ticker_series, usable_bars, with_clean_tickers
+from barcube.functions.text import symbol
+from barcube.operators.bars import IS_COMPLETE, ticker_series, usable_bars
 from barcube.operators.numbering import Numbered, number_rows
 from barcube.operators.series import Series
 from barcube.settings import WindowGeometry
@@ -87,13 +88,30 @@ def place_on_either_side(
     ).where(IS_IN_A_WINDOW)
 
 
+def closes_window(geometry: WindowGeometry) -> str:
+    """Holds for a bar with a `window_range` if it is the last of the window `first_window`."""
+    return f"({IS_IN_A_WINDOW} AND bar_no = {closing_bar('first_window', geometry)})"
+
+
 def closing_bars(numbered: DataFrame, geometry: WindowGeometry) -> DataFrame:
     """The bars of `ticker_series` that close a window, with its `window_no`."""
-    placed = place_in_windows(numbered, geometry)
-    closing = placed.where(f"bar_no = {closing_bar('first_window', geometry)}")
+    closing = derive(numbered, **window_range(geometry)).where(closes_window(geometry))
     return closing.withColumnRenamed("first_window", "window_no").drop("last_window")
 
 
+def with_window_bounds(series: Series, geometry: WindowGeometry) -> DataFrame:
+    """All bars with their `window_range`. Those that close a window have its `window_start_ts`.
+
+    The series must look back a window's size.
+    """
+    if geometry.first_closing_bar >= geometry.size:
+        start = series.lag("ts", geometry.size - 1)
+    else:
+        start = series.trailing("first(ts)", geometry.size)
+    ranged = series.derive(window_start_ts=start, **window_range(geometry)).rows()
+    return derive(ranged, window_start_ts=f"IF({closes_window(geometry)}, window_start_ts, NULL)")
+
+
 def summarize_windows(
     placed: DataFrame, keys: Sequence[str] = ("ticker",), **measures: tuple[str, str]
 ) -> DataFrame:
@@ -121,24 +139,27 @@ def summarize_windows(
     )
 
 
-def join_members(windows: DataFrame, placed: DataFrame, geometry: WindowGeometry) -> DataFrame:
-    """Pair rows that name a `ticker` and `window_no` with each bar of that window.
+def per_stretch(windows: DataFrame, geometry: WindowGeometry) -> DataFrame:
+    """Repeat rows that name a `window_no` for each `first_window` that its bars can have.
 
-    The join key is a stretch of bars between two closings, so a busy ticker is spread evenly.
+    With the ticker, that is a key to join bars on. It stands for the stretch of bars between two
+    closings, so even the busiest ticker is spread evenly.
     """
     reach = (geometry.size - 1) // geometry.slide
     earliest = f"greatest(window_no - {reach}, {geometry.first_window})"
-    wanted = derive(
-        windows.where(f"window_no >= {geometry.first_window}"),
-        first_window=f"explode(sequence({earliest}, window_no))",
-    )
-    return placed.join(wanted, ["ticker", "first_window"]).where("window_no <= last_window")
+    possible = windows.where(f"window_no >= {geometry.first_window}")
+    return derive(possible, first_window=f"explode(sequence({earliest}, window_no))")
+
 
+def register_windows(bounded: DataFrame, geometry: WindowGeometry, after: int = 0) -> Numbered:
+    """The window dimension, from `with_window_bounds`.
 
-def register_windows(placed: DataFrame, geometry: WindowGeometry, after: int = 0) -> Numbered:
-    """The window dimension. `window_id` counts on from `after` in closing order, over all tickers."""
-    closing_order = ["window_end_ts", "ticker", "window_no"]
-    windows, count = number_rows(summarize_windows(placed), closing_order, "window_id", after)
+    `window_id` counts on from `after` in closing order, across all tickers.
+    """
+    closed = bounded.where("window_start_ts IS NOT NULL").selectExpr(
+        "ticker", "first_window AS window_no", "window_start_ts", "ts AS window_end_ts"
+    )
+    windows, count = number_rows(closed, ["window_end_ts", "ticker", "window_no"], "window_id", after)
     registry = windows.selectExpr(
         "window_id",
         "ticker",
@@ -148,7 +169,7 @@ def register_windows(placed: DataFrame, geometry: WindowGeometry, after: int = 0
         f"smallint({geometry.size}) AS window_size_min",
         f"smallint({geometry.slide}) AS slide_size_min",
         f"'{geometry.kind}' AS window_type",
-        "smallint(bar_count) AS bar_count",
+        f"smallint(least({closing_bar('window_no', geometry)}, {geometry.size})) AS bar_count",
         f"{trade_date('window_start_ts')} AS trade_date",
     )
     return Numbered(registry, count)
@@ -168,7 +189,7 @@ def first_closings(bars: DataFrame, geometry: WindowGeometry = WindowGeometry())
 def window_changes(bars: DataFrame, geometry: WindowGeometry = WindowGeometry()) -> DataFrame:
     """Every window's volume and closing price, and their change since the window before."""
     series = ticker_series(bars, lookback=geometry.size + geometry.slide)
-    series = series.trailing_sums("volume", volume_sum=geometry.size)
+    series = series.compute(series.trailing_sum("volume_sum", "volume", geometry.size))
     series = series.derive(
         earlier_volume=series.lag("volume_sum", geometry.slide),
         earlier_close=series.lag("close_price", geometry.slide),
@@ -219,8 +240,8 @@ def expected_load(
     bars: DataFrame, geometry: WindowGeometry = WindowGeometry(), keep_latest: int = 30
 ) -> DataFrame:
     """One row of the counts that loading `bars` must give, worked out without loading them."""
-    feed = with_clean_tickers(bars)
-    lengths = summarize(feed, [f"IF({IS_COMPLETE}, ticker, NULL) AS ticker"], rows_read="count(*)")
+    ticker_if_used = f"IF({IS_COMPLETE}, {symbol('ticker')}, NULL) AS ticker"
+    lengths = summarize(bars, [ticker_if_used], rows_read="count(*)")
     lengths = derive(lengths, used="IF(ticker IS NULL, 0, rows_read)")
     lengths = derive(
         lengths, windows=_window_count("used", geometry), facts=_fact_count("used", geometry)

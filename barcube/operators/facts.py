@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcube.functions.clock import time_key, timestamp_literal, trade_date
-from barcube.functions.columns import summarize
-from barcube.operators.count_windows import WINDOWS_HOLDING_BAR, closing_bar, join_members
+from barcube.functions.clock import minute_number, minute_start, time_key, timestamp_literal, trade_date
+from barcube.functions.columns import derive, summarize
+from barcube.operators.count_windows import WINDOWS_HOLDING_BAR, closing_bar, latest_window
 from barcube.operators.joins import lookup
 from barcube.operators.numbering import number_rows
 from barcube.operators.stocks import current_stocks
@@ -20,6 +22,7 @@ from barcube.settings import WindowGeometry
 ORIGIN = ("seq", "file_id", "line_no")
 
 _MAX_ROWS_FOR_LIMIT = 100_000
+_PAGE = 32
 
 
 def origin_columns(*tables: DataFrame | None) -> list[str]:
@@ -37,23 +40,19 @@ def build_facts(
     """Facts from measured bars that are placed in windows, the window registry and the stocks.
 
     `bar_key` is the bar's place in its window, after `geometry.size` keys for each earlier window.
+    A bar is shuffled with the short list of its windows, and only then multiplied. The facts come
+    out gathered by `trade_date`, ready to be written.
     """
-    windows = lookup(registry, current_stocks(stocks), ["ticker"]).selectExpr(
-        "ticker", "window_no", "window_id", "window_end_ts", "stock_key"
-    )
-    last_bar = closing_bar("window_no", geometry)
-    place = f"(bar_no - greatest({last_bar} - {geometry.size}, 0))"
     kept = [*origin_columns(placed), *BAR_VALUES, *MEASURES]
-    members = placed.selectExpr(
-        "ticker",
-        "bar_no",
-        "first_window",
-        "last_window",
+    members = _with_window_lists(placed, registry, stocks, geometry).selectExpr(
         f"{time_key('ts')} AS time_key",
         f"{trade_date('ts')} AS trade_date",
-        *kept,
+        *("bar_no", "stock_key", "windows", *kept),
     )
-    return join_members(windows, members, geometry).selectExpr(
+    facts = members.hint("rebalance", "trade_date").selectExpr("*", "inline(windows)")
+    last_bar = closing_bar("window_no", geometry)
+    place = f"(bar_no - greatest({last_bar} - {geometry.size}, 0))"
+    return facts.selectExpr(
         f"{geometry.size} * (window_id - 1) + {place} AS bar_key",
         "time_key",
         "stock_key",
@@ -73,25 +72,61 @@ def star_join(facts: DataFrame, stocks: DataFrame, times: DataFrame) -> DataFram
     return lookup(with_stock, times, keys, "inner")
 
 
-def newest_facts(facts: DataFrame, keep: int) -> DataFrame:
+def newest_facts(facts: DataFrame, keep: int, key: Sequence[str] = ("bar_key",)) -> DataFrame:
     """The `keep` newest facts across all tickers, by minute and then by key; all if `keep` <= 0."""
     if keep <= 0:
         return facts
-    newest_first = [F.desc("time_key"), F.desc("bar_key")]
+    newest_first = [F.desc(name) for name in ("time_key", *key)]
     if keep <= _MAX_ROWS_FOR_LIMIT:
         return facts.orderBy(*newest_first).limit(keep)
     return number_rows(facts, newest_first, "_age").rows.where(f"_age <= {keep}").drop("_age")
 
 
-def bars_worth_keeping(placed: DataFrame, keep: int) -> DataFrame:
-    """The placed bars of the last minutes that yield `keep` facts. Earlier ones can't be retained."""
+def retained_placements(placed: DataFrame, geometry: WindowGeometry, keep: int) -> DataFrame:
+    """What retention would leave of placed bars in time order, without building the fact table.
+
+    Each row stands for one fact. A ticker's later bars outrank its earlier ones, so only its
+    last few windows are considered; and facts sort like their keys without being numbered.
+    """
     if keep <= 0:
         return placed
-    minutes = summarize(placed, [f"{time_key('ts')} AS time_key"], facts=f"sum{WINDOWS_HOLDING_BAR}")
-    cutoff, found = 0, 0
-    for minute in minutes.orderBy(F.desc("time_key")).take(min(keep, _MAX_ROWS_FOR_LIMIT)):
-        found += minute.facts
-        if found >= keep:
-            cutoff = minute.time_key
-            break
-    return placed.where(f"{time_key('ts')} >= {cutoff}")
+    enough = math.ceil(keep / min(geometry.slide, geometry.size))
+    recent = placed.where(f"first_window > {latest_window('bar_total', geometry)} - {enough}")
+    facts = derive(
+        derive(recent, window_no="explode(sequence(first_window, last_window))"),
+        time_key=time_key("ts"),
+        window_end_ts="max(ts) OVER (PARTITION BY ticker, window_no)",
+        first_window="window_no",
+        last_window="window_no",
+    )
+    return newest_facts(facts, keep, key=("window_end_ts", "ticker", "window_no", "bar_no"))
+
+
+def bars_worth_keeping(placed: DataFrame, keep: int) -> DataFrame:
+    """The placed bars from the minute of the `keep`-th newest on. Earlier ones can't be retained."""
+    if not 0 < keep <= _MAX_ROWS_FOR_LIMIT:
+        return placed
+    newest = placed.select("ts").orderBy(F.desc("ts")).limit(keep)
+    since = summarize(newest, [], since=f"coalesce({minute_number('min(ts)')}, 0)").first().since
+    return placed.where(f"ts >= {minute_start(since)}")
+
+
+def _with_window_lists(
+    placed: DataFrame, registry: DataFrame, stocks: DataFrame, geometry: WindowGeometry
+) -> DataFrame:
+    """Placed bars with their `stock_key` and the array of their `windows`.
+
+    A ticker's windows are listed in short pages, which spread a busy ticker evenly over the join.
+    Pages overlap, so the page of a bar's first window has all its others too.
+    """
+    overlap = (geometry.size - 1) // geometry.slide
+    first, last = f"greatest(window_no - {overlap}, 0) DIV {_PAGE}", f"window_no DIV {_PAGE}"
+    pages = summarize(
+        derive(registry, page=f"explode(sequence({first}, {last}))"),
+        ["ticker", "page"],
+        listed="sort_array(collect_list(struct(window_no, window_id, window_end_ts)))",
+    )
+    pages = lookup(pages, current_stocks(stocks), ["ticker"]).hint("merge")
+    paged = derive(placed, page=f"first_window DIV {_PAGE}").join(pages, ["ticker", "page"])
+    start = "int(first_window - listed[0].window_no + 1)"
+    return derive(paged, windows=f"slice(listed, {start}, int{WINDOWS_HOLDING_BAR})")

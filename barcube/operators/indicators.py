@@ -18,13 +18,12 @@ from barcube.functions.exact import (
     dollar_volume,
     from_ticks,
     nearest_whole,
-    relative_change,
     rounded_change,
     rounded_quotient,
     to_ticks,
 )
 from barcube.operators.bars import TIME_ORDER, ticker_series
-from barcube.operators.series import Series
+from barcube.operators.series import Passes, Running, Series
 from barcube.schemas import MEASURES
 from barcube.settings import IndicatorPeriods, RsiZones
 
@@ -33,7 +32,7 @@ STATE = ("ema_state", "turnover_state", "volume_state")
 
 # A weight this small leaves less than 1e-16 of even the greatest price that can be stored.
 _NEGLIGIBLE_WEIGHT = 1e-24
-_EMA_FAN_IN = 4
+_MAX_FAN_IN = 8
 
 # At least the size of a bar's contribution to either VWAP sum.
 _VWAP_TERM_BOUND = (
@@ -43,55 +42,37 @@ _VWAP_TERM_BOUND = (
 _SAFE_IN_BIGINT = 2.0**61
 
 
-def with_closes(series: Series) -> Series:
-    """Add `close_ticks`, `previous_ticks` and `change`, on which the indicators build.
-
-    `change` is the unrounded return: zero on a ticker's first bar and after a zero close.
-    """
-    series = series.derive(close_ticks=to_ticks("close_price"))
-    series = series.derive(previous_ticks=series.lag("close_ticks"))
-    return series.derive(change=f"coalesce({relative_change('close_ticks', 'previous_ticks')}, 0)")
-
-
-def with_smas(series: Series, /, **periods: int) -> Series:
-    """Add simple moving averages of the close. Each looks back `periods - 1` bars."""
-    means = {name: rounded_quotient(name, f"least(row_no, {n})") for name, n in periods.items()}
-    summed = series.trailing_sums("close_ticks", **periods)
-    return summed.derive(**{name: from_ticks(mean) for name, mean in means.items()})
+def sma(series: Series, name: str, periods: int) -> Passes:
+    """The simple moving average of the close. It looks back `periods - 1` bars."""
+    mean = from_ticks(rounded_quotient(name, f"least(row_no, {periods})"))
+    return [*series.trailing_sum(name, "close_ticks", periods), {name: mean}]
 
 
-def with_rsis(series: Series, /, **periods: int) -> Series:
-    """Add relative strength indexes: gains as a percentage of gains and losses, unsmoothed.
+def rsi(series: Series, name: str, periods: int) -> Passes:
+    """The relative strength index: gains as a percentage of gains and losses, unsmoothed.
 
-    Without any loss the index is 100, even on flat prices. Each looks back `periods` bars.
+    Without any loss it is 100, even on flat prices. It looks back `periods` bars.
     """
-    series = series.derive(_gain="greatest(change, 0)", _loss="greatest(-change, 0)")
-    sums, indexes = {}, {}
-    for name, length in periods.items():
-        gains, losses = f"_{name}_gains", f"_{name}_losses"
-        sums[gains] = series.trailing("sum(_gain)", length)
-        sums[losses] = series.trailing("sum(_loss)", length)
-        thousandths = f"IF({losses} = 0, 100000, floor(1e5 * {gains} / ({gains} + {losses}) + 0.5))"
-        indexes[name] = f"CAST({thousandths} * 0.001 AS DECIMAL(6,3))"
-    return series.derive(**sums).derive(**indexes)
+    gains, losses = f"_{name}_gains", f"_{name}_losses"
+    thousandths = f"IF({losses} = 0, 100000, floor(1e5 * {gains} / ({gains} + {losses}) + 0.5))"
+    return [
+        {
+            gains: series.trailing("sum(greatest(change, 0))", periods),
+            losses: series.trailing("sum(greatest(-change, 0))", periods),
+        },
+        {name: thousandths},
+        {name: f"CAST({name} * 0.001 AS DECIMAL(6,3))"},
+    ]
 
 
-def with_emas(series: Series, /, **spans: int) -> Series:
-    """Add exponential moving averages that start at the first close.
-
-    Each looks back `ema_lookback(span)` bars.
-    """
-    series = series.derive(**{name: _ema_term(span) for name, span in spans.items()})
-    series = _accumulate_with_decay(series, spans)
-    return series.derive(**{name: from_ticks(nearest_whole(name)) for name in spans})
+def ema(series: Series, name: str, span: int) -> Passes:
+    """The exponential moving average from the first close. It looks back `ema_lookback` bars."""
+    return [*_decayed_sum(series, name, _ema_term(span), span), {name: from_ticks(nearest_whole(name))}]
 
 
 def ema_lookback(span: int) -> int:
     """How many earlier bars can still affect an EMA at double precision."""
-    reach = 1
-    while _decay(span) ** reach > _NEGLIGIBLE_WEIGHT:
-        reach *= _EMA_FAN_IN
-    return reach - 1
+    return math.prod(_fan_ins(_ema_terms(span))) - 1
 
 
 def rsi_zone(rsi: str, zones: RsiZones = RsiZones()) -> str:
@@ -111,11 +92,12 @@ def measured_series(
     periods: IndicatorPeriods = IndicatorPeriods(),
     order: Sequence[str] = TIME_ORDER,
     tails: DataFrame | None = None,
+    lookback: int = 0,
 ) -> Series:
     """Each ticker's series with all `MEASURES` and the `STATE` columns.
 
     `tails` are the last bars of earlier deliveries with those same columns. They come out again,
-    with their measures unchanged.
+    with their measures unchanged. `lookback` asks for context to look back on plain bar values.
     """
     continued = tails is not None
     if continued:
@@ -125,23 +107,20 @@ def measured_series(
         """A tail's last bar contributes all that came before, and its other bars nothing."""
         return f"IF(earlier_total IS NULL, {fresh}, coalesce({state}, 0))" if continued else fresh
 
-    lookback = max(bars_to_remember(periods), ema_lookback(periods.ema))
+    needed = max(bars_to_remember(periods), ema_lookback(periods.ema))
     bound = term(_VWAP_TERM_BOUND, "abs(double(turnover_state)) + 3 * abs(double(volume_state))")
-    series = with_closes(ticker_series(bars, order, lookback, tails=tails, weight=bound))
-    series = with_rsis(with_smas(series, sma_20=periods.sma), rsi_14=periods.rsi)
-
-    series = series.derive(ema_state=term(_ema_term(periods.ema), "ema_state"))
-    series = _accumulate_with_decay(series, {"ema_state": periods.ema})
+    series = ticker_series(bars, order, max(lookback, needed), tails=tails, weight=bound)
 
     whole = "BIGINT" if series.profile.heaviest < _SAFE_IN_BIGINT else "DECIMAL(38,0)"
     volume = f"CAST(volume AS {whole})"
     turnover = f"{to_ticks('high_price + low_price + close_price')} * {volume}"
-    series = _accumulate_by_day(
-        series,
-        turnover_state=term(turnover, f"CAST(turnover_state AS {whole})"),
-        volume_state=term(volume, f"CAST(volume_state AS {whole})"),
+    series = series.compute(
+        sma(series, "sma_20", periods.sma),
+        rsi(series, "rsi_14", periods.rsi),
+        _decayed_sum(series, "ema_state", term(_ema_term(periods.ema), "ema_state"), periods.ema),
+        _daily_sum(series, "turnover_state", term(turnover, f"CAST(turnover_state AS {whole})")),
+        _daily_sum(series, "volume_state", term(volume, f"CAST(volume_state AS {whole})")),
     )
-
     series = series.derive(
         bar_return=f"coalesce({rounded_change('close_ticks', 'previous_ticks')}, "
         "IF(previous_ticks <> 0, NULL, 0))",
@@ -190,32 +169,39 @@ def _ema_term(span: int) -> str:
     return f"close_ticks * IF(row_no = 1, 1, {2 / (span + 1)!r}D)"
 
 
-def _accumulate_with_decay(series: Series, spans: dict[str, int]) -> Series:
-    """Turn each named column x into the recursion y[n] = x[n] + decay * y[n - 1].
+def _ema_terms(span: int) -> int:
+    return 1 if span == 1 else math.ceil(math.log(_NEGLIGIBLE_WEIGHT, _decay(span)))
+
+
+def _fan_ins(terms: int) -> list[int]:
+    """The fewest, and then the smallest, factors up to `_MAX_FAN_IN` whose product reaches `terms`."""
+    factors = []
+    for passes_left in range(math.ceil(math.log(max(terms, 1), _MAX_FAN_IN)), 0, -1):
+        factors.append(math.ceil(terms ** (1 / passes_left)))
+        terms = math.ceil(terms / factors[-1])
+    return factors
 
-    This is a parallel prefix sum. If every row holds the decayed sum of its last s terms, adding
-    the rows s, 2s and 3s back makes that 4s terms, so a few passes cover thousands of bars.
+
+def _decayed_sum(series: Series, name: str, term: str, span: int) -> Passes:
+    """The recursion y[n] = term[n] + decay * y[n - 1], as a parallel prefix sum.
+
+    If every row holds the decayed sum of its last s terms, adding the rows s, 2s and 3s back makes
+    that 4s terms. A few such passes cover thousands of bars.
     """
-    needed = {name: min(ema_lookback(n) + 1, series.profile.longest) for name, n in spans.items()}
-    covered = 1
-    while unfinished := [name for name in spans if covered < needed[name]]:
-        distances = range(covered, covered * _EMA_FAN_IN, covered)
-        sums = {}
-        for name in unfinished:
-            weights = {back: math.pow(_decay(spans[name]), back) for back in distances}
-            earlier = [f"{w!r}D * {series.lag(name, back, '0D')}" for back, w in weights.items()]
-            sums[name] = " + ".join([name, *earlier])
-        series = series.derive(**sums)
-        covered *= _EMA_FAN_IN
-    return series
-
-
-def _accumulate_by_day(series: Series, /, **terms: str) -> Series:
-    """Add exact running sums that restart whenever a bar's date differs from the one before."""
-    series = series.derive(_day=trade_date("ts"), **terms)
-    series = series.derive(_starts_day=f"NOT (_day <=> {series.lag('_day')})")
-    series = series.running("sum", **{f"_all_{name}": name for name in terms})
-    series = series.running(
-        "last", **{f"_old_{name}": f"IF(_starts_day, _all_{name} - {name}, NULL)" for name in terms}
-    )
-    return series.derive(**{name: f"_all_{name} - _old_{name}" for name in terms})
+    passes, covered = [], 1
+    for fan_in in _fan_ins(_ema_terms(span)):
+        distances = range(covered, min(covered * fan_in, series.profile.longest), covered)
+        earlier = [f"{_decay(span) ** back!r}D * {series.lag(term, back, '0D')}" for back in distances]
+        passes.append({name: " + ".join([term, *earlier])})
+        term, covered = name, covered * fan_in
+    return passes or [{name: term}]
+
+
+def _daily_sum(series: Series, name: str, term: str) -> Passes:
+    """An exact running sum that restarts whenever a bar's date differs from the one before."""
+    day, own, total, old = trade_date("ts"), f"_{name}_term", f"_{name}_all", f"_{name}_old"
+    return [
+        {own: term, total: Running("sum", term), "_starts_day": f"NOT ({day} <=> {series.lag(day)})"},
+        {old: Running("last", f"IF(_starts_day, {total} - {own}, NULL)")},
+        {name: f"{total} - {old}"},
+    ]

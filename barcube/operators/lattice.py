@@ -15,7 +15,7 @@ from barcube.functions.exact import TICKS_PER_UNIT, dollar_volume, rounded_quoti
 from barcube.operators import count_windows
 from barcube.operators.bars import ticker_series, usable_bars
 from barcube.operators.count_windows import WINDOWS_HOLDING_BAR
-from barcube.operators.indicators import with_closes, with_smas
+from barcube.operators.indicators import sma
 from barcube.operators.stocks import with_attributes
 from barcube.settings import IndicatorPeriods, WindowGeometry
 
@@ -58,7 +58,7 @@ def windowed_bars(
     With a `cut`, windows that close from then on get separate rows, marked `is_new`.
     """
     series = ticker_series(bars, lookback=sma_periods - 1, lookahead=geometry.size if cut else 0)
-    series = with_smas(with_closes(series), sma_20=sma_periods)
+    series = series.compute(sma(series, "sma_20", sma_periods))
     if cut is None:
         return count_windows.place_in_windows(series.rows(), geometry)
     return count_windows.place_on_either_side(series, geometry, cut)

@@ -80,11 +80,9 @@ def sector_breadth(
         "overbought": f"rsi_14 > {zones.overbought}",
         "oversold": f"rsi_14 < {zones.oversold}",
     }
-    last_bars = summarize(
-        measured_series(bars, periods).rows(),
-        ["ticker", f"{minute_number('ts')} AS minute_no"],
-        **{name: f"max_by({test}, bar_no)" for name, test in tests.items()},
-    )
+    minute = ["ticker", f"{minute_number('ts')} AS minute_no"]
+    latest = {name: f"max_by({test}, bar_no)" for name, test in tests.items()}
+    last_bars = measured_series(bars, periods).per_series(lambda rows: summarize(rows, minute, **latest))
     counts = summarize(
         with_attributes(last_bars, stocks, "sector"),
         ["sector", "minute_no"],

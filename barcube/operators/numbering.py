@@ -56,7 +56,7 @@ def number_rows(
     rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0
 ) -> Numbered:
     """Number all rows in `order`, from `after + 1`."""
-    return number_marked(materialize(mark_order(rows, order)), name, after)
+    return number_marked(_marked_table(rows, order), name, after)
 
 
 def number_within(
@@ -67,7 +67,7 @@ def number_within(
     There is one offset per group and task. Pass `few_keys` if the number of groups is known to
     be small, to have the offsets broadcast.
     """
-    stored = derive(materialize(mark_order(rows, [*keys, *order])), _run=_RUN)
+    stored = derive(_marked_table(rows, [*keys, *order]), _run=_RUN)
     group = f"PARTITION BY {', '.join(keys)}"
     runs = summarize(stored, [*keys, "_run"], first_mark="min(sort_mark)", size="count(*)")
     offsets = runs.selectExpr(
@@ -78,3 +78,9 @@ def number_within(
     )
     shifted = stored.join(F.broadcast(offsets) if few_keys else offsets, [*keys, "_run"])
     return derive(shifted, row_no="sort_mark + _shift").drop("_run", "_shift", "sort_mark")
+
+
+def _marked_table(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Range partitioning reads its input twice. Parking it in a shuffle computes it only once."""
+    parked = derive(rows, _part="spark_partition_id()").hint("rebalance", "_part").drop("_part")
+    return materialize(mark_order(parked, order))

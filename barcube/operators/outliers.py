@@ -7,6 +7,7 @@ pass is an aggregation over the whole cluster.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -15,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
-from barcube.operators.bars import ticker_series
-from barcube.operators.indicators import with_closes
+from barcube.operators.bars import TIME_ORDER, ticker_series
 from barcube.operators.joins import lookup
 from barcube.sources.scratch import materialize, materialize_and_measure
 
@@ -26,29 +26,47 @@ _OUTLIERS = "seq long, ticker string, ts timestamp_ntz, bar_return double, round
 
 def return_outliers(bars: DataFrame, deviations: float = 4.5) -> DataFrame:
     """The bars whose return was clipped, with `round_no`, the pass that removed them."""
-    series = with_closes(ticker_series(bars, lookback=1)).derive(bar_return="change")
-    outliers = _clip_within_tasks(series.whole.selectExpr(*_RETURNS), deviations)
+    series = ticker_series(bars, lookback=1).derive(bar_return="change")
+    short_returns = series.short_rows().sortWithinPartitions("ticker", *TIME_ORDER)
+    outliers = _clip_within_tasks(short_returns.selectExpr(*_RETURNS, "row_no = 1 AS opens"), deviations)
     if not series.profile.any_long:
         return outliers
-    long_returns = series.rows().where(series.profile.is_long).selectExpr(*_RETURNS)
+    long_returns = series.long_rows().selectExpr(*_RETURNS)
     return outliers.union(_clip_across_tasks(materialize(long_returns), deviations))
 
 
 def _clip_within_tasks(returns: DataFrame, deviations: float) -> DataFrame:
-    def clip(ticker: pa.Table) -> pa.Table:
-        values = ticker["bar_return"].to_numpy()
+    """For partitions that hold whole tickers one after the other, each marked where it `opens`."""
+
+    def clip(tickers: pa.Table) -> list[pa.RecordBatch]:
+        values, owners = tickers["bar_return"].to_numpy(), tickers["opens"].to_numpy().cumsum()
         removed_in = np.zeros(len(values), np.int32)
-        left = np.arange(len(values))
-        for pass_no in count(1):
-            kept = values[left]
-            spread = kept.std() if len(kept) else 0
-            if spread == 0 or not (far := np.abs(kept - kept.mean()) > deviations * spread).any():
-                break
+        left, pass_no = np.arange(len(values)), 1
+        while len(left):
+            owner = owners[left]
+            sizes = np.bincount(owner)[owner]
+            offsets = values[left] - np.bincount(owner, values[left])[owner] / sizes
+            spreads = np.sqrt(np.bincount(owner, offsets**2)[owner] / sizes)
+            far = (spreads > 0) & (np.abs(offsets) > deviations * spreads)
             removed_in[left[far]] = pass_no
-            left = left[~far]
-        return ticker.append_column("round_no", pa.array(removed_in)).filter(removed_in > 0)
+            left, pass_no = left[~far & np.isin(owner, owner[far])], pass_no + 1
+        clipped = tickers.drop_columns("opens").append_column("round_no", pa.array(removed_in))
+        return clipped.filter(removed_in > 0).to_batches()
+
+    def clip_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Holds back only the ticker that the next batch may continue."""
+        unfinished = []
+        for batch in batches:
+            starts = np.flatnonzero(batch["opens"].to_numpy(zero_copy_only=False))
+            if len(starts):
+                yield from clip(pa.Table.from_batches([*unfinished, batch.slice(0, starts[-1])]))
+                unfinished = [batch.slice(starts[-1])]
+            else:
+                unfinished.append(batch)
+        if unfinished:
+            yield from clip(pa.Table.from_batches(unfinished))
 
-    return returns.groupBy("ticker").applyInArrow(clip, _OUTLIERS)
+    return returns.mapInArrow(clip_partition, _OUTLIERS)
 
 
 def _clip_across_tasks(returns: DataFrame, deviations: float) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from barcube.functions.clock import minute_number, minute_start
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
-from barcube.functions.text import literal, trimmed
+from barcube.functions.text import has_text, literal, trimmed
 from barcube.operators.bars import ARRIVAL_ORDER, IS_COMPLETE, usable_bars, with_clean_tickers
 from barcube.operators.series import Series
 from barcube.schemas import STOCK_ATTRIBUTES
+from barcube.sources.scratch import materialize
 
 # The feed's rules, each with the condition that breaks it.
 BAR_RULES = {
@@ -66,11 +67,11 @@ MEASURE_TYPES = {
 
 def rule_breaches(bars: DataFrame, arrival: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
     """A copy of a bar, with a clean ticker and `rule_name`, for each of `BAR_RULES` it breaks."""
-    feed = with_clean_tickers(bars)
-    is_placeable = "ticker IS NOT NULL AND ts IS NOT NULL"
-    series = Series.of(feed.where(is_placeable), ["ticker"], arrival, lookback=1)
+    has_place = f"({has_text('ticker')} AND ts IS NOT NULL)"
+    placed, unplaced = (with_clean_tickers(bars.where(c)) for c in (has_place, f"NOT {has_place}"))
+    series = Series.of(placed, ["ticker"], arrival, lookback=1)
     compared = series.derive(previous_ts=series.lag("ts")).rows()
-    everything = compared.unionByName(feed.where(f"NOT ({is_placeable})"), allowMissingColumns=True)
+    everything = compared.unionByName(unplaced, allowMissingColumns=True)
     faulty = everything.where(" OR ".join(BAR_RULES.values()))
     return faulty.selectExpr(*bars.columns, f"explode({_names_that_hold(BAR_RULES)}) AS rule_name")
 
@@ -108,7 +109,7 @@ def key_findings(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     minutes = summarize(
         usable_bars(bars), ["ticker", f"{minute_number('ts')} AS minute_no"], row_count="count(*)"
     )
-    traded = summarize(usable_bars(bars), ["ticker"], row_count="count(*)")
+    traded = summarize(minutes, ["ticker"], row_count="sum(row_count)")
     current = summarize(stocks.where("is_current"), ["ticker"], row_count="count(*)")
 
     def report(finding: str, rows: DataFrame, minute: str = "NULL") -> DataFrame:
@@ -126,21 +127,29 @@ def star_findings(
     facts: DataFrame, times: DataFrame, stocks: DataFrame, windows: DataFrame
 ) -> DataFrame:
     """Each repeated `bar_key`, and each time, stock or window key that has no dimension row."""
-    repeated = summarize(facts, ["'bar_key' AS key_name", "bar_key AS key"], row_count="count(*)")
     dimensions = {
-        "time_key": times.select("time_key"),
-        "stock_key": stocks.select("stock_key"),
-        "window_key": windows.select("window_id"),
+        "time_key": times,
+        "stock_key": stocks,
+        "window_key": windows.withColumnRenamed("window_id", "window_key"),
     }
-    references = [struct_of(key_name=f"'{name}'", key=name) for name in dimensions]
-    used = summarize(
-        facts.selectExpr(one_row_each(references)), ["key_name", "key"], row_count="count(*)"
-    )
-    known = [derive(keys.toDF("key"), key_name=f"'{name}'") for name, keys in dimensions.items()]
-    orphans = used.join(reduce(DataFrame.union, known), ["key_name", "key"], "anti")
-    return repeated.where("row_count > 1").selectExpr("'repeated' AS finding", "*").union(
-        orphans.selectExpr("'orphan' AS finding", "*")
-    )
+    findings = repeated_keys(facts, "bar_key").selectExpr("'repeated'", "'bar_key'", "*")
+    for name, dimension in dimensions.items():
+        orphans = summarize(facts, [name], row_count="count(*)").join(dimension, name, "anti")
+        findings = findings.union(orphans.selectExpr("'orphan'", f"'{name}'", "*"))
+    return findings.toDF("finding", "key_name", "key", "row_count")
+
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of a surrogate key that occur more than once, with their `row_count`.
+
+    Sixty-four neighbouring keys are shuffled as one bitmap. Only where a bitmap has fewer bits
+    than rows are the keys themselves counted.
+    """
+    rows = rows.selectExpr(key, f"shiftright({key}, 6) AS word")
+    surplus = f"count(*) - bit_count(bit_or(shiftleft(1L, int({key} & 63))))"
+    crowded = materialize(summarize(rows, ["word"], surplus=surplus).where("surplus > 0"))
+    counted = summarize(rows.join(crowded, "word", "semi"), [key], row_count="count(*)")
+    return counted.where("row_count > 1")
 
 
 def conform_stocks(master: DataFrame, widths: Mapping[str, int] = STOCK_WIDTHS) -> DataFrame:

@@ -89,10 +89,9 @@ def roll_up_stocks(bars: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def roll_up_windows(bars: DataFrame, geometry: WindowGeometry = WindowGeometry()) -> DataFrame:
     """Facts per window, per day on which windows start, and of all windows."""
-    windows = summarize_windows(
-        place_in_windows(ticker_series(bars).rows(), geometry),
-        volume_sum=("sum", "volume"),
-        dollar_volume_sum=("sum", dollar_volume()),
+    measures = {"volume_sum": ("sum", "volume"), "dollar_volume_sum": ("sum", dollar_volume())}
+    windows = ticker_series(bars).per_series(
+        lambda numbered: summarize_windows(place_in_windows(numbered, geometry), **measures)
     )
     keys = ["trade_date", "ticker", "window_no"]
     level = "CASE WHEN grouping(ticker) = 0 THEN 'window' WHEN grouping(trade_date) = 0 THEN 'day'"

@@ -10,8 +10,10 @@ Both kinds give the same results.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,31 +27,53 @@ ROWS_PER_TASK_SETTING = "spark.barcube.rowsPerTask"
 _MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 4_000_000
 _MIN_BLOCK_ROWS = 10_000
+_ROWS_PER_PARTITION = 1_000_000
 _MAX_LISTED_KEYS = 1_000
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-# For each running aggregate: its SQL, and how the result of earlier rows combines with a later one.
+# For each kind of running aggregate: its SQL over ordered rows and over a block in any order, and
+# how the result of earlier rows combines with that of later ones.
 _RUNNING = {
-    "sum": ("sum({})", "coalesce({earlier} + {later}, {earlier}, {later})"),
-    "max": ("max({})", "greatest({earlier}, {later})"),
-    "last": ("last({}, true)", "coalesce({later}, {earlier})"),
+    "sum": ("sum({0})", "sum({0})", "coalesce({0} + {1}, {0}, {1})"),
+    "min": ("min({0})", "min({0})", "least({0}, {1})"),
+    "max": ("max({0})", "max({0})", "greatest({0}, {1})"),
+    "last": ("last({0}, true)", "max_by({0}, IF({0} IS NULL, NULL, row_no))", "coalesce({1}, {0})"),
 }
 
 
+class Running(NamedTuple):
+    """The 'sum', 'min', 'max' or 'last' of the non-null values from the start of a series.
+
+    The row itself counts unless `before` is set. The result holds for the row itself and for
+    further running aggregates; look-backs and look-aheads must not read it.
+    """
+
+    kind: str
+    value: str
+    before: bool = False
+
+
+# Columns to add, pass by pass. A pass may use the columns of those before it.
+Passes = list[dict[str, str | Running]]
+
+
 @dataclass(frozen=True)
 class Profile:
     """What one counting pass found out about the series of a table.
 
     `long_keys` holds key hashes of the series with more than `rows_per_task` rows. It is None if
-    there are too many to list; then every series is treated as long.
+    there are too many to list; then every series is treated as long. `partitions` is how many
+    tasks the other series should be spread over.
     """
 
     keys: tuple[str, ...]
     long_keys: tuple[int, ...] | None
-    rows_per_task: int
-    longest: int
-    heaviest: float
+    rows_per_task: int = _MIN_ROWS_PER_TASK
+    partitions: int = 1
+    longest: int = 0
+    heaviest: float = 0
 
     @property
     def any_long(self) -> bool:
@@ -76,16 +100,18 @@ def profile_series(rows: DataFrame, keys: Sequence[str], weight: str = "0") -> P
     sizes = sizes.observe(overall, *named(size="sum(size)", weight="max(weight)"))
     largest = sizes.orderBy(F.desc("size")).limit(_MAX_LISTED_KEYS + 1).collect()
     if not largest:
-        return Profile(tuple(keys), (), _MIN_ROWS_PER_TASK, 0, 0)
+        return Profile(tuple(keys), long_keys=())
 
-    share = overall.get["size"] // spark.sparkContext.defaultParallelism
-    default = min(max(share, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
+    total, cores = overall.get["size"], spark.sparkContext.defaultParallelism
+    default = min(max(total // cores, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
     rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(default)))
-    long_keys = tuple(series.key_hash for series in largest if series.size > rows_per_task)
+    long = [series for series in largest if series.size > rows_per_task]
+    rest = total - sum(series.size for series in long)
     return Profile(
         keys=tuple(keys),
-        long_keys=long_keys if len(long_keys) <= _MAX_LISTED_KEYS else None,
+        long_keys=tuple(series.key_hash for series in long) if len(long) <= _MAX_LISTED_KEYS else None,
         rows_per_task=rows_per_task,
+        partitions=max(1, min(cores, rest // _MIN_BLOCK_ROWS), rest // _ROWS_PER_PARTITION),
         longest=largest[0].size,
         heaviest=overall.get["weight"] or 0,
     )
@@ -120,8 +146,8 @@ class Series:
         A `profile` may come from a cheaper table whose series are at least about as long.
         """
         profile = profile or profile_series(rows, keys)
-        short = derive(rows.where(f"NOT {profile.is_long}"), _block="0L", _own="true")
-        series = cls(tuple(keys), tuple(order), profile, short, None)
+        short = rows.where(f"NOT {profile.is_long}").repartition(profile.partitions, *keys)
+        series = cls(tuple(keys), tuple(order), profile, derive(short, _block="0L", _own="true"), None)
         series = series.derive(
             row_no=f"CAST(row_number() {series._over()} AS BIGINT)",
             row_total=f"count(*) {series._over(_ALL_ROWS)}",
@@ -146,38 +172,34 @@ class Series:
         """The same over the next `rows` rows, this one included."""
         return f"{aggregate} {self._over(f'ROWS BETWEEN CURRENT ROW AND {rows - 1} FOLLOWING')}"
 
-    def derive(self, /, **expressions: str) -> Series:
-        """Add or replace columns."""
-        blocks = None if self.blocks is None else derive(self.blocks, **expressions)
-        return replace(self, whole=derive(self.whole, **expressions), blocks=blocks)
-
-    def trailing_sums(self, value: str, /, **lengths: int) -> Series:
-        """Add sums of a whole number over the last so many rows, at one step a row."""
-        summed = self.derive(_so_far=f"sum({value}) {self._over('ROWS UNBOUNDED PRECEDING')}")
-        return summed.derive(
-            **{name: f"_so_far - {self.lag('_so_far', n, '0')}" for name, n in lengths.items()}
-        )
-
-    def running(self, aggregate: str, /, *, before: bool = False, **values: str) -> Series:
-        """Add the 'sum', 'max' or 'last' of non-null values from the start of the series.
+    def trailing_sum(self, name: str, value: str, rows: int) -> Passes:
+        """The sum of a whole number over the last `rows` rows, at one step a row."""
+        return [
+            {name: f"sum({value}) {self._over('ROWS UNBOUNDED PRECEDING')}"},
+            {name: f"{name} - {self.lag(name, rows, '0')}"},
+        ]
 
-        The row itself counts unless `before` is set. The new columns hold for a row itself and
-        for further running aggregates; look-backs and look-aheads must not read them.
-        """
-        of, combine = _RUNNING[aggregate]
-        end = "1 PRECEDING" if before else "CURRENT ROW"
-        so_far = self._over(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}")
-        owned = {name: f"IF(_own, {value}, NULL)" for name, value in values.items()}
-        local = self.derive(**{name: f"{of.format(sql)} {so_far}" for name, sql in owned.items()})
+    def derive(self, /, **columns: str | Running) -> Series:
+        """Add or replace columns, in one pass over the rows."""
+        whole = derive(self.whole, **{name: self._sql(c, "{}") for name, c in columns.items()})
         if self.blocks is None:
-            return local
+            return replace(self, whole=whole)
 
-        carried = self._carried_into_blocks(aggregate, owned)
-        combined = derive(
-            local.blocks.join(carried, [*self.keys, "_block"]),
-            **{name: combine.format(earlier=f"_before_{name}", later=name) for name in values},
-        )
-        return replace(local, blocks=combined.drop(*(f"_before_{name}" for name in values)))
+        own_only = "IF(_own, {}, NULL)"
+        blocks = derive(self.blocks, **{name: self._sql(c, own_only) for name, c in columns.items()})
+        running = {name: column for name, column in columns.items() if isinstance(column, Running)}
+        if running:
+            carried = blocks.join(self._carried_into_blocks(running), [*self.keys, "_block"])
+            results = {n: _RUNNING[r.kind][2].format(f"_before_{n}", n) for n, r in running.items()}
+            blocks = derive(carried, **results).drop(*(f"_before_{name}" for name in running))
+        return replace(self, whole=whole, blocks=blocks)
+
+    def compute(self, *recipes: Passes) -> Series:
+        """Follow several recipes in step, so that they share their passes over the rows."""
+        series = self
+        for passes in zip_longest(*recipes, fillvalue={}):
+            series = series.derive(**{name: sql for step in passes for name, sql in step.items()})
+        return series
 
     def overall(self, aggregate: str, /, **values: str) -> Series:
         """Add an aggregate such as 'sum' or 'max' over the whole series to each of its rows."""
@@ -191,29 +213,47 @@ class Series:
 
     def rows(self) -> DataFrame:
         """Every input row once, with the added columns."""
-        rows = self.whole
-        if self.blocks is not None:
-            rows = rows.unionByName(self.blocks.where("_own"))
-        return rows.drop("_block", "_own", "_so_far")
+        return self.per_series(lambda rows: rows)
+
+    def per_series(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`transform(self.rows())`, for a transform that never combines different series.
+
+        Whole series are already together, so grouping or ordering them costs no further shuffle.
+        """
+        result = transform(self.short_rows())
+        return result if self.blocks is None else result.unionByName(transform(self.long_rows()))
+
+    def short_rows(self) -> DataFrame:
+        """The rows of the series that fit a task. Each lies in one partition."""
+        return self.whole.drop("_block", "_own")
+
+    def long_rows(self) -> DataFrame:
+        """The rows of the other series, if the profile has found any."""
+        return self.blocks.where("_own").drop("_block", "_own")
 
     def _over(self, frame: str = "") -> str:
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         return f"OVER (PARTITION BY {keys}, _block ORDER BY {order} {frame})"
 
-    def _carried_into_blocks(self, aggregate: str, values: dict[str, str]) -> DataFrame:
+    def _sql(self, column: str | Running, mask: str) -> str:
+        """A column within one block, where `mask` picks the values that a running aggregate sees."""
+        if not isinstance(column, Running):
+            return column
+        aggregate = _RUNNING[column.kind][0].format(mask.format(column.value))
+        return f"{aggregate} {self._over(_EARLIER_ROWS if column.before else 'ROWS UNBOUNDED PRECEDING')}"
+
+    def _carried_into_blocks(self, running: Mapping[str, Running]) -> DataFrame:
         """One row per block, with the aggregates of all earlier blocks of its series."""
-        of = _RUNNING[aggregate][0]
-        of_block = "max_by({0}, IF({0} IS NULL, NULL, row_no))" if aggregate == "last" else of
         totals = summarize(
-            self.blocks,
+            self.blocks.where("_own"),
             [*self.keys, "_block"],
-            **{name: of_block.format(value) for name, value in values.items()},
-        )
-        earlier = (
-            f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _block "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+            **{name: _RUNNING[kind][1].format(value) for name, (kind, value, _) in running.items()},
         )
-        carried = [f"{of.format(name)} {earlier} AS _before_{name}" for name in values]
+        earlier = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _block {_EARLIER_ROWS})"
+        carried = [
+            f"{_RUNNING[column.kind][0].format(name)} {earlier} AS _before_{name}"
+            for name, column in running.items()
+        ]
         return totals.selectExpr(*self.keys, "_block", *carried)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from barcube.functions.clock import trade_date
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
 from barcube.functions.exact import relative_change, to_ticks
-from barcube.operators import indicators
 from barcube.operators.bars import TIME_ORDER, ticker_series, usable_bars, with_clean_tickers
-from barcube.operators.series import Series, profile_series
+from barcube.operators.indicators import ema, ema_lookback, rsi, rsi_zone, sma
+from barcube.operators.series import Running, Series, profile_series
 from barcube.operators.stocks import with_attributes
 from barcube.settings import IndicatorPeriods, RsiZones, WindowGeometry
 
@@ -21,7 +21,7 @@ def zone_episodes(
     series = _zoned_series(bars, periods, zones)
     series = series.derive(opens=f"IF(zone = {series.lag('zone')}, 0, 1)")
     return summarize(
-        series.running("sum", episode_no="opens").rows(),
+        series.derive(episode_no=Running("sum", "opens")).rows(),
         ["ticker", "episode_no", "zone"],
         start_ts="min(ts)",
         end_ts="max(ts)",
@@ -33,11 +33,11 @@ def zone_episodes(
 
 def crossovers(bars: DataFrame, periods: IndicatorPeriods = IndicatorPeriods()) -> DataFrame:
     """The bars at which the EMA is on the other side of the SMA than when they last differed."""
-    lookback = max(periods.sma, indicators.ema_lookback(periods.ema))
-    series = indicators.with_closes(ticker_series(bars, lookback=lookback))
-    series = indicators.with_emas(indicators.with_smas(series, sma_20=periods.sma), ema_9=periods.ema)
+    lookback = max(periods.sma, ema_lookback(periods.ema))
+    series = ticker_series(bars, lookback=lookback)
+    series = series.compute(sma(series, "sma_20", periods.sma), ema(series, "ema_9", periods.ema))
     series = series.derive(side="CASE WHEN ema_9 <> sma_20 THEN ema_9 > sma_20 END")
-    sided = series.running("last", before=True, earlier_side="side").rows()
+    sided = series.derive(earlier_side=Running("last", "side", before=True)).rows()
     return sided.where("side <> earlier_side").selectExpr(
         "seq", "ticker", "ts", "IF(side, 'up', 'down') AS direction", "close_price", "ema_9", "sma_20"
     )
@@ -45,7 +45,8 @@ def crossovers(bars: DataFrame, periods: IndicatorPeriods = IndicatorPeriods())
 
 def volume_spikes(bars: DataFrame, lookback: int = 30, factor: int = 5) -> DataFrame:
     """The bars with more than `factor` times the mean volume of the `lookback` bars before."""
-    series = ticker_series(bars, lookback=lookback).trailing_sums("volume", with_own=lookback + 1)
+    series = ticker_series(bars, lookback=lookback)
+    series = series.compute(series.trailing_sum("with_own", "volume", lookback + 1))
     compared = derive(series.rows().where(f"bar_no > {lookback}"), earlier="with_own - volume")
     spikes = compared.where(f"earlier > 0 AND volume * {lookback} > earlier * {factor}")
     return spikes.selectExpr(
@@ -68,7 +69,7 @@ def daily_risk(bars: DataFrame) -> DataFrame:
     priced = derive(usable_bars(dated).where("close_price > 0"), close=to_ticks("close_price"))
     profile = profile_series(with_clean_tickers(dated), day)
     series = Series.of(priced, day, TIME_ORDER, lookback=1, profile=profile)
-    series = series.derive(previous=series.lag("close")).running("max", peak="close")
+    series = series.derive(previous=series.lag("close"), peak=Running("max", "close"))
     days = summarize(
         derive(series.rows(), change=f"coalesce({relative_change('close', 'previous')}, 0)"),
         day,
@@ -112,8 +113,9 @@ def forward_returns_by_zone(
         "close_ticks",
     )
     timeline = Series.of(events, ["ticker"], ["backwards", "asks", "latest_first"], profile=zoned.profile)
-    answered = timeline.running(
-        "last", later_ticks="IF(asks, NULL, close_ticks)", later_date="IF(asks, NULL, trade_date)"
+    answered = timeline.derive(
+        later_ticks=Running("last", "IF(asks, NULL, close_ticks)"),
+        later_date=Running("last", "IF(asks, NULL, trade_date)"),
     ).rows()
     pairs = answered.where("asks AND later_date = trade_date AND close_ticks > 0 AND later_ticks > 0")
     per_ticker = summarize(
@@ -134,5 +136,5 @@ def forward_returns_by_zone(
 
 def _zoned_series(bars: DataFrame, periods: int, zones: RsiZones) -> Series:
     """Each ticker's series with `rsi` and `zone`, and context to look one bar further back."""
-    series = indicators.with_closes(ticker_series(bars, lookback=periods + 1))
-    return indicators.with_rsis(series, rsi=periods).derive(zone=indicators.rsi_zone("rsi", zones))
+    series = ticker_series(bars, lookback=periods + 1)
+    return series.compute(rsi(series, "rsi", periods)).derive(zone=rsi_zone("rsi", zones))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from barcube.functions.columns import derive, one_row_each, struct_of
 from barcube.operators import count_windows, indicators
 from barcube.operators.bars import ticker_series
-from barcube.operators.series import Series
+from barcube.operators.series import Passes, Series
 from barcube.settings import IndicatorPeriods, RsiZones, WindowGeometry
 
 # Specs become part of the query plan, so their table must be a matter of configuration.
@@ -19,19 +19,19 @@ _MAX_SPECS = 1_000
 def sma_per_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per valid SMA spec and bar."""
     periods = _periods_by_spec(specs, "SMA", IndicatorPeriods().sma)
-    return _indicator_per_spec(bars, periods, "sma", indicators.with_smas, lambda n: n - 1)
+    return _indicator_per_spec(bars, periods, "sma", indicators.sma, lambda n: n - 1)
 
 
 def ema_per_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per valid EMA spec and bar."""
     periods = _periods_by_spec(specs, "EMA", IndicatorPeriods().ema)
-    return _indicator_per_spec(bars, periods, "ema", indicators.with_emas, indicators.ema_lookback)
+    return _indicator_per_spec(bars, periods, "ema", indicators.ema, indicators.ema_lookback)
 
 
 def rsi_per_spec(bars: DataFrame, specs: DataFrame, zones: RsiZones = RsiZones()) -> DataFrame:
     """One row per valid RSI spec and bar, with the bar's zone."""
     periods = _periods_by_spec(specs, "RSI", IndicatorPeriods().rsi)
-    rows = _indicator_per_spec(bars, periods, "rsi", indicators.with_rsis, lambda n: n)
+    rows = _indicator_per_spec(bars, periods, "rsi", indicators.rsi, lambda n: n)
     return derive(rows, zone=indicators.rsi_zone("rsi", zones))
 
 
@@ -48,15 +48,17 @@ def windows_per_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
         struct_of(spec_id=f"{spec_id}L", **count_windows.window_range(geometry))
         for spec_id, geometry in geometries.items()
     ]
-    placed = ticker_series(bars).rows().selectExpr("*", one_row_each(placements))
-    windows = count_windows.summarize_windows(
-        placed.where(count_windows.IS_IN_A_WINDOW),
-        keys=("spec_id", "ticker"),
-        volume_sum=("sum", "volume"),
-        high_price=("max", "high_price"),
-        low_price=("min", "low_price"),
-    )
-    return derive(windows, bar_count="int(bar_count)")
+
+    def windows(numbered: DataFrame) -> DataFrame:
+        return count_windows.summarize_windows(
+            numbered.selectExpr("*", one_row_each(placements)).where(count_windows.IS_IN_A_WINDOW),
+            keys=("spec_id", "ticker"),
+            volume_sum=("sum", "volume"),
+            high_price=("max", "high_price"),
+            low_price=("min", "low_price"),
+        )
+
+    return derive(ticker_series(bars).per_series(windows), bar_count="int(bar_count)")
 
 
 def _collect(specs: DataFrame) -> list[Row]:
@@ -75,14 +77,15 @@ def _indicator_per_spec(
     bars: DataFrame,
     periods: dict[int, int],
     name: str,
-    add: Callable[..., Series],
+    recipe: Callable[[Series, str, int], Passes],
     lookback: Callable[[int], int],
 ) -> DataFrame:
     """Compute a column per distinct period, then give each spec its own rows."""
     if not periods:
         bars, periods = bars.where("false"), {0: 1}
-    series = indicators.with_closes(ticker_series(bars, lookback=lookback(max(periods.values()))))
-    wide = add(series, **{f"{name}_{length}": length for length in periods.values()}).rows()
+    lengths = sorted(set(periods.values()))
+    series = ticker_series(bars, lookback=max(map(lookback, lengths)))
+    wide = series.compute(*(recipe(series, f"{name}_{length}", length) for length in lengths)).rows()
     per_spec = [
         struct_of(spec_id=f"{spec_id}L", periods=length, **{name: f"{name}_{length}"})
         for spec_id, length in periods.items()

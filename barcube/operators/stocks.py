@@ -110,7 +110,7 @@ def refresh_stocks(
     if not offers:
         return known
 
-    missing = reduce(DataFrame.union, offers).join(stored.where("is_current"), "ticker", "anti")
+    missing = unknown_tickers(reduce(DataFrame.union, offers), stored)
     chosen = summarize(missing, ["ticker"], best="max_by(attributes, trust)", turn="min(turn)")
     newcomers = chosen.selectExpr(
         "ticker", "best.*", "turn", "IF(turn.step = 3, 'stubbed', 'inserted') AS action"
@@ -118,6 +118,17 @@ def refresh_stocks(
     return known.union(_new_versions(newcomers, ["turn", "ticker"], stored, run_date))
 
 
+def unknown_tickers(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of `rows`, which are few per ticker, whose ticker has no current stock."""
+    return rows.join(stored.where("is_current"), "ticker", "anti")
+
+
+def stub_stocks(unknown: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
+    """New placeholder rows for unknown tickers, keyed in the order of their `window_end_ts`."""
+    stubs = derive(unknown, **ATTRIBUTE_DEFAULTS, action="'stubbed'")
+    return _new_versions(stubs, ["window_end_ts", "ticker"], stored, run_date).drop("action")
+
+
 def merge_with_history(stored: DataFrame, master: DataFrame, run_date: date) -> DataFrame:
     """The dimension after a type 2 merge of `master`, which comes from `latest_per_ticker`.
 

@@ -70,17 +70,18 @@ def resample(bars: DataFrame, sizes: Sequence[int] = (5, 30, 60, 1440)) -> DataF
     )
 
 
-def clock_windows(bars: DataFrame, size: int, slide: int, columns: Sequence[str]) -> DataFrame:
-    """Candle `columns` for windows of `size` minutes that start every `slide` minutes."""
-    panes = _panes(bars, math.gcd(size, slide)).selectExpr("ticker", "start_no", *columns)
-    if size != slide:
-        first, last = f"(start_no - {size}) DIV {slide} + 1", f"start_no DIV {slide}"
-        spread = derive(panes.where(f"{first} <= {last}"), step=f"explode(sequence({first}, {last}))")
-        panes = merge_candles(derive(spread, start_no=f"step * {slide}"), ["ticker", "start_no"])
-    return panes.selectExpr(
+def window_parts(bars: DataFrame, size: int, slide: int, columns: Sequence[str]) -> DataFrame:
+    """Candle `columns` for windows of `size` minutes that start every `slide` minutes.
+
+    A window may come in several parts, which `merge_candles` unites.
+    """
+    panes = _panes(bars, math.gcd(size, slide))
+    first, last = f"(start_no - {size}) DIV {slide} + 1", f"start_no DIV {slide}"
+    parts = derive(panes.where(f"{first} <= {last}"), step=f"explode(sequence({first}, {last}))")
+    return parts.selectExpr(
         "ticker",
-        f"{clock.minute_start('start_no')} AS window_start_ts",
-        f"{clock.minute_start(f'start_no + {size}')} AS window_end_ts",
+        f"{clock.minute_start(f'step * {slide}')} AS window_start_ts",
+        f"{clock.minute_start(f'step * {slide} + {size}')} AS window_end_ts",
         *columns,
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
 from barcube.functions.text import literal
 from barcube.operators.bars import ticker_series, with_clean_tickers
-from barcube.operators.count_windows import closing_bar, join_members, place_in_windows
+from barcube.operators.count_windows import closing_bar, per_stretch, place_in_windows
 from barcube.operators.facts import star_join
 from barcube.operators.joins import lookup
 from barcube.settings import WindowGeometry
@@ -71,7 +71,8 @@ def scoped_totals(
 ) -> DataFrame:
     """For every request, totals over the facts of its windows that reach its `min_volume`."""
     placed = place_in_windows(ticker_series(bars).rows(), geometry)
-    members = join_members(requested_windows(requests), placed, geometry)
+    wanted = per_stretch(requested_windows(requests), geometry)
+    members = wanted.join(placed, ["ticker", "first_window"]).where("window_no <= last_window")
     totals = summarize(
         derive(members, counts="min_volume IS NULL OR volume >= min_volume"),
         ["request_id"],

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcube.operators import dashboard
 from barcube.operators.bars import traded_tickers
+from barcube.operators.facts import retained_placements
 from barcube.operators.lattice import fact_lattice, fact_totals, windowed_bars
 from barcube.operators.window_queries import CatalogQuery, read_catalog
-from barcube.plans.loads import WITH_RETENTION, WITHOUT_RETENTION, loaded_warehouse
+from barcube.plans.loads import WITHOUT_RETENTION, loaded_warehouse
+from barcube.settings import WindowGeometry
 from barcube.sources.dataset import read_table, read_tables
 
 
@@ -23,11 +25,12 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.metric_series(totals)
 
 
-def dashboard_series_retained(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Each request's series from a warehouse that retains only its newest facts."""
-    settings = replace(WITH_RETENTION, maintain_cuboids=False)
-    warehouse = loaded_warehouse(spark, data_dir, out, settings)
-    return warehouse.series(read_table(spark, data_dir, "dashboard_requests"))
+def dashboard_series_retained(spark: SparkSession, data_dir: str, keep: int = 30) -> DataFrame:
+    """Each request's series as a warehouse that retains only its `keep` newest facts shows it."""
+    bars, stocks, requests = read_tables(spark, data_dir, "bars", "stored_stocks", "dashboard_requests")
+    retained = retained_placements(windowed_bars(bars), WindowGeometry(), keep)
+    totals = dashboard.request_totals(retained, traded_tickers(bars), stocks, requests)
+    return dashboard.metric_series(totals)
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

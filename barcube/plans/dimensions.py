@@ -55,8 +55,7 @@ def upsert_stock_master(
 def infer_stub_stocks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Placeholder stocks for the tickers that close a window but have no current row."""
     stored, bars = read_tables(spark, data_dir, "stored_stocks", "bars")
-    refreshed = stocks.refresh_stocks(stored, run_date, closings=first_closings(bars))
-    return refreshed.where("action = 'stubbed'").drop("action")
+    return stocks.stub_stocks(stocks.unknown_tickers(first_closings(bars), stored), stored, run_date)
 
 
 def scd2_merge_master(

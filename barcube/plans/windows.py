@@ -21,9 +21,9 @@ def window_registry(
     """Store and return every closed window, numbered across all tickers in closing order."""
 
     def register(transaction: Transaction) -> None:
-        numbered = ticker_series(read_table(spark, data_dir, "bars")).rows()
-        placed = count_windows.place_in_windows(numbered, geometry)
-        transaction.replace(DIM_WINDOW, count_windows.register_windows(placed, geometry).rows)
+        series = ticker_series(read_table(spark, data_dir, "bars"), lookback=geometry.size)
+        bounded = count_windows.with_window_bounds(series, geometry)
+        transaction.replace(DIM_WINDOW, count_windows.register_windows(bounded, geometry).rows)
 
     store = TableStore.at(spark, out)
     store.apply(register)

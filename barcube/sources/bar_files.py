@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
-from barcube.functions.text import literal, symbol, trimmed
+from barcube.functions.text import literal, symbol
 from barcube.schemas import BAR_VALUES
 from barcube.sources.csv_records import read_headers, read_records
-from barcube.sources.store import Snapshot, Transaction
+from barcube.sources.store import Route, Snapshot, Transaction
 
 ACCEPTED_BARS = "accepted_bars"
 REJECTED_LINES = "rejected_lines"
@@ -34,7 +34,7 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     columns = (*_REQUIRED, *_OPTIONAL)
     records = read_records(lines, read_headers(lines, _REQUIRED, _OPTIONAL, trim_names=True), columns)
     typed = derive(
-        derive(records, **{name: trimmed(name) for name in columns}),
+        records,
         ts=_parsed("timestamp", _TIMESTAMP, "TIMESTAMP_NTZ"),
         ticker=symbol("ticker"),
         open_price=_parsed("open", _NUMBER, "DECIMAL(12,4)"),
@@ -69,8 +69,8 @@ def ingest_bar_lines(transaction: Transaction, lines: DataFrame) -> dict[str, in
     """Append good bars to `ACCEPTED_BARS` and other lines to `REJECTED_LINES`, and count both."""
     return transaction.route(
         parse_bar_lines(lines),
-        f"IF(reject_reason IS NULL, '{ACCEPTED_BARS}', '{REJECTED_LINES}')",
-        {ACCEPTED_BARS: ACCEPTED_COLUMNS, REJECTED_LINES: REJECTED_COLUMNS},
+        Route(ACCEPTED_BARS, "reject_reason IS NULL", ACCEPTED_COLUMNS),
+        Route(REJECTED_LINES, "reject_reason IS NOT NULL", REJECTED_COLUMNS),
     )
 
 

@@ -9,18 +9,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive
-from barcube.functions.text import literal, trimmed
+from barcube.functions.text import has_text, literal, trimmed
 from barcube.operators.joins import lookup
 from barcube.sources.scratch import materialize
 
+_LINES_TOGETHER = 1000
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_TEXT = f"replace(line, '{_BYTE_ORDER_MARK}', '')"
+_UNMARKED = f"replace(line, '{_BYTE_ORDER_MARK}', '')"
+_TEXT = rf"IF(endswith(line, '\r'), left({_UNMARKED}, length({_UNMARKED}) - 1), {_UNMARKED})"
 
 # A field after its comma. Quotes may hold commas and doubled quotes; an open one runs to the end.
-_SPACE = r"\p{IsWhite_Space}*+"
-_QUOTED = rf'{_SPACE}"([^"]*+(?:""[^"]*+)*+)"?'
+_QUOTED = r'\p{IsWhite_Space}*+"([^"]*+(?:""[^"]*+)*+)"?'
 _FIELD = rf",((?:{_QUOTED})?[^,]*+)"
 
 
@@ -28,11 +31,8 @@ def read_headers(
     lines: DataFrame, required: Sequence[str], optional: Sequence[str], trim_names: bool
 ) -> DataFrame:
     """Per file with a first line: its `width`, each column's place, and the `missing` columns."""
-    text = f"regexp_replace(coalesce({_TEXT}, ''), r'\\r\\z', '')"
-    name = trimmed(_unquoted("field")) if trim_names else _unquoted("field")
-    names = lines.where("line_no = 1").selectExpr(
-        "file_id", f"transform({_fields(text)}, field -> {name}) AS names"
-    )
+    text = f"coalesce({_TEXT}, '')"
+    names = lines.where("line_no = 1").selectExpr("file_id", f"{_fields(text, trim_names)} AS names")
     headers = names.selectExpr(
         "file_id",
         "size(names) AS width",
@@ -43,14 +43,17 @@ def read_headers(
 
 
 def read_records(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The later lines that aren't blank, with the text of `columns`, null where a file lacks one.
+    """The later lines that aren't blank, with trimmed `columns`, null where a file lacks one.
 
     `has_header` tells whether the file has all required columns, and `has_shape` whether the line
     has as many fields as its header.
     """
-    body = derive(lines.where("line_no > 1"), text=_TEXT).where(f"{trimmed('text')} <> ''")
-    split = derive(lookup(body, headers, ["file_id"]), fields=_fields("text"))
-    picked = split.selectExpr(
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores // 2:
+        # Text compresses so well that few splits can hide a lot of parsing.
+        lines = lines.repartition(cores, F.expr(f"xxhash64(file_id, line_no DIV {_LINES_TOGETHER})"))
+    body = derive(lines.where(f"line_no > 1 AND {has_text(_UNMARKED)}"), text=_TEXT)
+    return derive(lookup(body, headers, ["file_id"]), fields=_fields("text", trim=True)).selectExpr(
         "file_id",
         "line_no",
         "line",
@@ -58,15 +61,17 @@ def read_records(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -
         "size(fields) = width AS has_shape",
         *(f"get(fields, {name}_place) AS {name}" for name in columns),
     )
-    return derive(picked, **{name: _unquoted(name) for name in columns})
-
 
-def _fields(text: str) -> str:
-    with_quotes = f"regexp_extract_all(concat(',', {text}), {literal(_FIELD)}, 1)"
-    return f"""IF(contains({text}, '"'), {with_quotes}, split({text}, ','))"""
 
-
-def _unquoted(field: str) -> str:
-    pattern = literal(rf"\A{_QUOTED}")
-    inner = f"""replace(regexp_replace({field}, {pattern}, '$1'), '""', '"')"""
-    return f"""IF(contains({field}, '"') AND {field} RLIKE {pattern}, {inner}, {field})"""
+def _fields(text: str, trim: bool) -> str:
+    """A line's unquoted fields. Most lines are ASCII without quotes or padding, and just split."""
+    is_plain = (
+        rf"{text} RLIKE r'\A(?! )[ !#-~]*+(?<! )\z' "
+        f"AND NOT contains({text}, ', ') AND NOT contains({text}, ' ,')"
+    )
+    quoted = literal(rf"\A{_QUOTED}")
+    inner = f"""replace(regexp_replace(field, {quoted}, '$1'), '""', '"')"""
+    value = f"IF(field RLIKE {quoted}, {inner}, field)"
+    fields = f"regexp_extract_all(concat(',', {text}), {literal(_FIELD)}, 1)"
+    cleaned = f"transform({fields}, field -> {trimmed(value) if trim else value})"
+    return f"IF({is_plain}, split({text}, ','), {cleaned})"

@@ -1,8 +1,26 @@
-"""Folders and small files on whatever file system Spark can reach."""
+"""Files and folders on whatever file system Spark can reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str, partition: str | None = None) -> None:
+    """Write to a folder that doesn't exist yet, with a subfolder per value of `partition`.
+
+    Neighbouring prices, times and keys are close, so delta encoding halves their size and is
+    faster than building dictionaries. Only text keeps those. Row groups stay short, so that
+    several tasks can share a file however well it compresses.
+    """
+    options = {
+        "parquet.writer.version": "v2",
+        "parquet.enable.dictionary": "false",
+        "parquet.block.row.count.limit": "250000",
+    }
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            options[f"parquet.enable.dictionary#{name}"] = "true"
+    rows.write.options(**options).parquet(folder, partitionBy=partition)
 
 
 class FileSystem:

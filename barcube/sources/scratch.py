@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from barcube.functions.columns import named
 from barcube.session import runs_in_one_process
-from barcube.sources.files import FileSystem
+from barcube.sources.files import FileSystem, write_parquet
 
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
@@ -33,7 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a table without lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

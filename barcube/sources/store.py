@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from barcube.functions.columns import derive, named
-from barcube.sources.files import FileSystem
+from barcube.sources.files import FileSystem, write_parquet
 from barcube.sources.scratch import new_folder, scratch_scope
 
 T = TypeVar("T")
@@ -30,6 +30,14 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
+class Route(NamedTuple):
+    """Sends `columns` of the rows that meet `condition` to `table`."""
+
+    table: str
+    condition: str
+    columns: Sequence[str]
+
+
 class Snapshot:
     """The tables as of one commit, and `notes`: small values that were committed with them."""
 
@@ -113,27 +121,34 @@ class Transaction(Snapshot):
         self._register(table, rows.schema, parts, lambda part: _partition_value(part) not in gone)
         return count
 
-    def route(
-        self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]
-    ) -> dict[str, int]:
-        """Append each row to the table that the expression `destination` names, in one pass."""
-        staging = f"{self.store.folder}/_staging/{uuid.uuid4().hex}"
+    def route(self, rows: DataFrame, *routes: Route) -> dict[str, int]:
+        """Append each row to the tables of the routes that it meets, in one pass."""
+        taken = ", ".join(f"IF({route.condition}, {i}, NULL)" for i, route in enumerate(routes))
+        routed = derive(rows, route=f"explode(array({taken}))").where("route IS NOT NULL")
+        users: dict[str, list[str]] = {}
+        for i, route in enumerate(routes):
+            for name in route.columns:
+                users.setdefault(name, []).append(str(i))
+        blanked = [f"IF(route IN ({', '.join(ids)}), {name}, NULL) AS {name}" for name, ids in users.items()]
+
         counts = Observation()
-        per_table = named(**{table: f"count_if(destination = '{table}')" for table in columns})
-        routed = derive(rows, destination=destination).observe(counts, *per_table)
-        routed.write.partitionBy("destination").parquet(staging)
-        for table, names in columns.items():
-            written = f"{staging}/destination={table}"
+        per_table = named(**{route.table: f"count_if(route = {i})" for i, route in enumerate(routes)})
+        staging = f"{self.store.folder}/_staging/{uuid.uuid4().hex}"
+        write_parquet(routed.selectExpr(*blanked, "route").observe(counts, *per_table), staging, "route")
+        for i, route in enumerate(routes):
+            written = f"{staging}/route={i}"
             parts = [_new_part()] if self.store.files.exists(written) else []
             for part in parts:
-                self.store.files.move(written, f"{self.store.folder}/{table}/{part}")
-            schema = StructType([rows.schema[name] for name in names])
-            self._register(table, schema, parts, keep=lambda part: True)
+                self.store.files.move(written, f"{self.store.folder}/{route.table}/{part}")
+            schema = StructType([rows.schema[name] for name in route.columns])
+            self._register(route.table, schema, parts, keep=lambda part: True)
         self.store.files.remove(staging)
         return counts.get
 
     def empty(self, table: str) -> None:
-        self._tables[table]["parts"] = []
+        """Leave the table, if there is one, without rows."""
+        if table in self._tables:
+            self._tables[table]["parts"] = []
 
     def start_over(self, keep: Collection[str] = ()) -> None:
         """Empty all tables but `keep`, and forget all notes, deliveries and stream positions."""
@@ -167,7 +182,7 @@ class Transaction(Snapshot):
         rows = rows.observe(written, *named(row_count="count(*)"))
         if sort:
             rows = rows.sortWithinPartitions(*partitions, *sort)
-        rows.write.parquet(folder, partitionBy=partition)
+        write_parquet(rows, folder, partition)
         parts = [part]
         if partition:
             names = self.store.files.names_in(folder)

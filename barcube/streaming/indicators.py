@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from barcube.operators import indicators
 from barcube.operators.bars import ARRIVAL_ORDER, TIME_ORDER, ticker_series
+from barcube.operators.series import Running
 from barcube.operators.stocks import tag_bars
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.session import side_by_side
@@ -52,7 +53,7 @@ def indicators_in_time_order(
             raise ValueError("the waiting bars were released, so the feed can't go on")
         # A ticker's latest bar is always among those that wait, and so carries its watermark over.
         series = ticker_series(transaction.with_stored(_WAITING_BARS, batch), ARRIVAL_ORDER)
-        timed = series.running("max", latest_so_far="ts").overall("max", latest="ts").rows()
+        timed = series.derive(latest_so_far=Running("max", "ts")).overall("max", latest="ts").rows()
         fate = f"""CASE
             WHEN ts < latest_so_far - {wait} THEN 'too late'
             WHEN ts <= latest - {wait} AND ts < latest THEN 'due'
@@ -93,7 +94,7 @@ def rsi_alerts(
     def step(transaction: Transaction, batch: DataFrame) -> int:
         transaction.keep_constant(alert_periods=periods)
         series = ticker_series(batch, ARRIVAL_ORDER, periods + 1, tails=tails.read(transaction))
-        series = indicators.with_rsis(indicators.with_closes(series), rsi_14=periods)
+        series = series.compute(indicators.rsi(series, "rsi_14", periods))
         series = series.derive(zone=indicators.rsi_zone("rsi_14", zones))
         turns = f"zone <> 'neutral' AND NOT (zone <=> {series.lag('zone')})"
         flagged = series.derive(alerts=f"earlier_total IS NULL AND bar_no > {warmup} AND {turns}")
@@ -120,8 +121,4 @@ def _append_measures(
     remembered = (*MEASURES, *indicators.STATE)
     tails = Tails(f"{table}_tails", indicators.bars_to_remember(periods), remembered)
     measured = indicators.measured_series(bars, periods, order, tails.read(transaction)).rows()
-
-    def append(rows: DataFrame) -> int:
-        return transaction.append(table, rows.selectExpr("seq", "ticker", "ts", "bar_no", *MEASURES))
-
-    return tails.advance(transaction, measured, "earlier_total IS NULL", ["seq"], append)
+    return tails.append_new(transaction, measured, table, ["seq", "ticker", "ts", "bar_no", *MEASURES])

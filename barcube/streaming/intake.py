@@ -8,13 +8,13 @@ from barcube.functions.clock import trade_date
 from barcube.functions.columns import derive, summarize
 from barcube.operators.bars import ARRIVAL_ORDER, usable_bars, with_clean_tickers
 from barcube.operators.quality import BAR_RULES
-from barcube.operators.series import Series
+from barcube.operators.series import Running, Series
 from barcube.operators.stocks import clean_master
 from barcube.schemas import BAR_VALUES, STOCK_ATTRIBUTES
 from barcube.session import side_by_side
 from barcube.sources.bar_files import ingest_bar_lines
 from barcube.sources.lines import claim_new_lines
-from barcube.sources.store import Transaction
+from barcube.sources.store import Route, Transaction
 from barcube.streaming.job import StreamJob
 from barcube.warehouse.bar_tables import by_date, on_dates_of
 
@@ -47,18 +47,18 @@ def validate_bars() -> StreamJob:
         WHEN {BAR_RULES["positive_volume"]} THEN 'bad_volume' END"""
 
     def step(transaction: Transaction, batch: DataFrame) -> dict[str, int]:
-        checked = derive(with_clean_tickers(batch), status=fault)
+        checked = with_clean_tickers(derive(batch, status=fault))
         # A ticker's stored latest time has no seq, which puts it ahead of the batch.
         sound = transaction.with_stored(_LATEST_TIMES, checked.where("status IS NULL"))
 
         def sort_out() -> dict[str, int]:
-            timed = Series.of(sound, ["ticker"], ARRIVAL_ORDER).running("max", latest_ts="ts").rows()
-            judged = derive(timed, status="IF(ts < latest_ts, 'late', 'accepted')")
+            timed = Series.of(sound, ["ticker"], ARRIVAL_ORDER).derive(latest_ts=Running("max", "ts"))
+            judged = derive(timed.rows(), status="IF(ts < latest_ts, 'late', 'accepted')")
             judged = judged.where("seq IS NOT NULL").selectExpr(*checked.columns)
             return transaction.route(
                 judged.union(checked.where("status IS NOT NULL")),
-                f"IF(status = 'accepted', '{VALID_BARS}', '{QUARANTINED_BARS}')",
-                {VALID_BARS: batch.columns, QUARANTINED_BARS: checked.columns},
+                Route(VALID_BARS, "status = 'accepted'", batch.columns),
+                Route(QUARANTINED_BARS, "status <> 'accepted'", checked.columns),
             )
 
         latest = summarize(sound, ["ticker"], ts="max(ts)")

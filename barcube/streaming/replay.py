@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
-from barcube.sources.files import FileSystem
+from barcube.sources.files import FileSystem, write_parquet
 from barcube.sources.scratch import new_folder, scratch_scope
 from barcube.sources.store import TableStore
 from barcube.streaming.job import StreamJob
@@ -34,7 +34,7 @@ def replay(
         folder = new_folder(spark, "feed")
         files = FileSystem(spark, folder)
         cut = derive(rows, delivery=delivery_number(rows, arrival, deliveries))
-        cut.write.parquet(f"{folder}/pending", partitionBy="delivery")
+        write_parquet(cut, f"{folder}/pending", "delivery")
         pending = [n for n in range(deliveries) if files.exists(f"{folder}/pending/delivery={n}")]
         if not pending:
             store.apply(lambda transaction: job.step(transaction, rows))

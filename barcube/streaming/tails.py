@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from barcube.operators.bars import TAIL_COLUMNS, is_among_last, last_bars
 from barcube.session import side_by_side
 from barcube.sources.scratch import materialize
-from barcube.sources.store import Snapshot, Transaction
+from barcube.sources.store import Route, Snapshot, Transaction
 
 T = TypeVar("T")
 
@@ -48,3 +48,15 @@ class Tails:
             lambda: transaction.replace(self.table, last_bars(rows, self.length, self.columns)),
         )
         return result
+
+    def append_new(
+        self, transaction: Transaction, series: DataFrame, table: str, columns: Sequence[str]
+    ) -> int:
+        """Append a continued series' new bars to `table` and store its new tails, in one write."""
+        transaction.empty(self.table)
+        remembered = list(dict.fromkeys([*TAIL_COLUMNS, *self.columns]))
+        routes = [
+            Route(table, "earlier_total IS NULL", columns),
+            Route(self.table, is_among_last(self.length), remembered),
+        ]
+        return transaction.route(series, *routes)[table]

@@ -112,8 +112,10 @@ def _clock_windows(table: str, size: int, slide: int, columns: Sequence[str]) ->
 
     def step(transaction: Transaction, batch: DataFrame) -> int:
         transaction.keep_constant(**{table: [size, slide]})
-        partial = time_windows.clock_windows(batch, size, slide, columns)
-        dated = derive(partial, trade_date=trade_date("window_start_ts"))
-        return merge_by_date(transaction, table, dated, merge)
+        parts = time_windows.window_parts(batch, size, slide, columns)
+        dated = derive(parts, trade_date=trade_date("window_start_ts"))
+        earliest = trade_date(f"ts - INTERVAL {size} MINUTES")
+        dates = derive(batch, trade_date=f"explode(sequence({earliest}, {trade_date('ts')}))")
+        return merge_by_date(transaction, table, dated, merge, dates)
 
     return StreamJob(table, step)

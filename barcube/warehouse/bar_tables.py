@@ -14,13 +14,12 @@ from barcube.operators.joins import lookup
 from barcube.operators.numbering import mark_order, number_marked
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.settings import IndicatorPeriods
-from barcube.sources.scratch import materialize
+from barcube.sources.scratch import materialize_and_measure
 from barcube.sources.store import Snapshot, Transaction
 
 ARCHIVE = "bar_archive"
 LATEST_BARS = "latest_bars"
 INDICATORS = "bar_indicators"
-RESTATEMENTS = "restatements"
 
 # The measures whose change makes a restatement worth reporting.
 REPORTED_MEASURES = ("bar_return", "vwap", "sma_20", "ema_9")
@@ -40,11 +39,16 @@ def merge_by_date(
     table: str,
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
+    dates: DataFrame | None = None,
 ) -> int:
-    """Upsert `changes`, which have one row per key. `combine` unites the rows of equal keys."""
+    """Upsert `changes`. `combine` makes one row of the new and stored rows with equal keys.
+
+    `dates` may be a cheaper table that has every `trade_date` of the changes.
+    """
     if table in transaction.table_names():
-        changes = combine(transaction.with_stored(table, changes, where=on_dates_of(changes)))
-    return transaction.replace_partitions(table, by_date(changes), "trade_date")
+        touched = on_dates_of(changes if dates is None else dates)
+        changes = transaction.with_stored(table, changes, where=touched)
+    return transaction.replace_partitions(table, by_date(combine(changes)), "trade_date")
 
 
 def by_date(rows: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def merge_corrections(transaction: Transaction, bars: DataFrame) -> None:
     merged_until = transaction.notes.get("merged_until")
     unseen = bars if merged_until is None else bars.where(f"seq > {merged_until}")
     arrivals = derive(_dated(usable_bars(unseen)), versions="1L")
-    merge_by_date(transaction, LATEST_BARS, latest(arrivals), latest)
+    merge_by_date(transaction, LATEST_BARS, arrivals, latest, dates=_dated(unseen))
     highest = summarize(unseen, [], seq="max(seq)").first().seq
     transaction.notes["merged_until"] = merged_until if highest is None else highest
 
@@ -91,39 +95,42 @@ def store_indicators(
     transaction: Transaction, bars: DataFrame, periods: IndicatorPeriods = IndicatorPeriods()
 ) -> int:
     """Make the measured `bars` the whole indicator table."""
-    measured = measure_bars(bars, periods).selectExpr(*_BAR, *MEASURES)
+    measured = measure_bars(bars, periods).selectExpr(
+        *_BAR, *MEASURES, "string(NULL) AS action", "bigint(NULL) AS restated_in"
+    )
     return transaction.replace(INDICATORS, by_date(_dated(measured)), "trade_date")
 
 
 def backfill_indicators(
     transaction: Transaction, late: DataFrame, periods: IndicatorPeriods = IndicatorPeriods()
-) -> int:
-    """Insert late bars into the indicator table and restate the bars after them.
+) -> DataFrame:
+    """Insert late bars into the indicator table, and restate the bars after them.
 
-    Only tickers with late bars are measured again. A bar that is already stored is ignored.
-    `RESTATEMENTS` receives the inserted and changed rows, each with its `action`, which is null if
-    none of `REPORTED_MEASURES` changed.
+    Only tickers with late bars are measured again, and a bar that is already stored is ignored.
+    Returns the rows that were inserted or changed in `REPORTED_MEASURES`. The table marks them
+    with that `action`, and with the number of the commit they were `restated_in`.
     """
-    stored = transaction.read(INDICATORS)
+    stored, commit = transaction.read(INDICATORS), transaction.version + 1
     late = usable_bars(late).selectExpr(*_BAR)
-    same_dates = stored.where(on_dates_of(late, trade_date("ts")))
-    late = materialize(late.join(same_dates, "seq", "anti"))
-
-    everything, reported = (f"struct({', '.join(names)})" for names in (MEASURES, REPORTED_MEASURES))
-    affected = lookup(stored, late.select("ticker").distinct(), ["ticker"], "semi").selectExpr(
-        *_BAR, f"{everything} AS was", f"{reported} AS was_reported"
+    known = stored.where(on_dates_of(late, trade_date("ts"))).join(late, "seq", "semi")
+    late, span = materialize_and_measure(late.join(known, "seq", "anti"), since=trade_date("min(ts)"))
+    if span["since"] is None:
+        return stored.limit(0)
+
+    tickers = late.select("ticker").distinct()
+    reported = f"struct({', '.join(REPORTED_MEASURES)})"
+    affected = lookup(stored, tickers, ["ticker"], "semi").selectExpr(
+        *_BAR, "action", "restated_in", f"{reported} AS was"
+    )
+    restated = derive(
+        _dated(measure_bars(affected.unionByName(late, allowMissingColumns=True), periods)),
+        action=f"CASE WHEN was IS NULL THEN 'inserted' WHEN was = {reported} THEN action ELSE 'updated' END",
+        restated_in=f"IF(was = {reported}, restated_in, {commit})",
     )
-    remeasured = measure_bars(affected.unionByName(late, allowMissingColumns=True), periods)
-    action = f"""CASE
-        WHEN was IS NULL THEN 'inserted'
-        WHEN NOT (was_reported <=> {reported}) THEN 'updated' END AS action"""
-    changed = remeasured.where(f"NOT (was <=> {everything})").selectExpr(*_BAR, *MEASURES, action)
-    count = transaction.replace(RESTATEMENTS, _dated(changed))
-
-    changes = transaction.read(RESTATEMENTS).drop("action")
-    untouched = stored.where(on_dates_of(changes)).join(changes, "seq", "anti")
-    transaction.replace_partitions(INDICATORS, by_date(untouched.unionByName(changes)), "trade_date")
-    return count
+    everything = lookup(stored, tickers, ["ticker"], "anti").unionByName(restated.select(stored.columns))
+    rewritten = everything.where(f"trade_date >= DATE'{span['since']}'").select(stored.columns)
+    transaction.replace_partitions(INDICATORS, by_date(rewritten), "trade_date")
+    return transaction.read(INDICATORS).where(f"restated_in = {commit}")
 
 
 def _dated(bars: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from barcube import schemas
 from barcube.functions.columns import named
 from barcube.operators.calendar import time_dimension
-from barcube.operators.stocks import refresh_stocks
+from barcube.operators.stocks import stub_stocks, unknown_tickers
 from barcube.settings import TradingHours
 from barcube.sources.scratch import materialize_and_measure
 from barcube.sources.store import Snapshot, Transaction
@@ -39,11 +39,10 @@ def replace_stocks(transaction: Transaction, changed: DataFrame) -> dict[str, in
 def add_stubs(transaction: Transaction, closings: DataFrame, run_date: date) -> int:
     """Add placeholders for tickers that closed a window at `window_end_ts` but have no stock."""
     stored = stored_stocks(transaction)
-    unknown = closings.join(stored.where("is_current"), "ticker", "anti")
-    unknown, found = materialize_and_measure(unknown, tickers="count(*)")
-    if found["tickers"] or DIM_STOCK not in transaction.table_names():
-        replace_stocks(transaction, refresh_stocks(stored, run_date, closings=unknown))
-    return found["tickers"]
+    unknown, found = materialize_and_measure(unknown_tickers(closings, stored), tickers="count(*)")
+    if found["tickers"] == 0 and DIM_STOCK in transaction.table_names():
+        return 0
+    return transaction.append(DIM_STOCK, stub_stocks(unknown, stored, run_date))
 
 
 def add_minutes(

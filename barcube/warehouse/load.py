@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
 from barcube.operators import count_windows
-from barcube.operators.bars import IS_COMPLETE, TIME_ORDER, last_bars, with_clean_tickers
+from barcube.operators.bars import IS_COMPLETE, TIME_ORDER, last_bars
 from barcube.operators.count_windows import IS_IN_A_WINDOW, WINDOWS_HOLDING_BAR
 from barcube.operators.facts import bars_worth_keeping, build_facts, newest_facts, origin_columns
 from barcube.operators.indicators import STATE, bars_to_remember, measured_series
@@ -53,7 +53,7 @@ def stage_bars(
     spark, geometry, notes = transaction.store.spark, settings.window, transaction.notes
     transaction.keep_constant(window=asdict(geometry), indicators=asdict(settings.indicators))
     stocks = dimensions.stored_stocks(transaction)
-    incomplete = with_clean_tickers(bars).where(f"NOT {IS_COMPLETE}")
+    incomplete = bars.where(f"NOT {IS_COMPLETE}")
 
     (measured, counts), rejected, minutes = side_by_side(
         spark,
@@ -66,7 +66,7 @@ def stage_bars(
     (registry, windows), stubs, candidates, *_ = side_by_side(
         spark,
         lambda: count_windows.register_windows(placed, geometry, notes.get("windows_closed", 0)),
-        lambda: dimensions.add_stubs(transaction, _closings(placed, settings), settings.run_date),
+        lambda: dimensions.add_stubs(transaction, _first_closings(placed), settings.run_date),
         lambda: bars_worth_keeping(placed, settings.keep_latest),
         lambda: _update_cuboids(transaction, placed, stocks, settings),
         lambda: transaction.replace(TAILS, _tails(measured, settings)),
@@ -106,10 +106,10 @@ def _measure(
     bars: DataFrame, tails: DataFrame | None, settings: LoadSettings, order: Sequence[str]
 ) -> tuple[DataFrame, dict]:
     """The tails and the new bars, with their measures and newly closed windows."""
-    series = measured_series(bars, settings.indicators, order, tails)
-    ranges = count_windows.window_range(settings.window)
-    rows = derive(series.rows(), **ranges, is_new="earlier_total IS NULL").selectExpr(
-        *("ticker", "bar_no", "bar_total", "ts", "is_new", *ranges),
+    series = measured_series(bars, settings.indicators, order, tails, lookback=settings.window.size)
+    rows = count_windows.with_window_bounds(series, settings.window).selectExpr(
+        *("ticker", "bar_no", "bar_total", "ts", "earlier_total IS NULL AS is_new"),
+        *("first_window", "last_window", "window_start_ts"),
         *(*origin_columns(bars, tails), *BAR_VALUES, *MEASURES, *STATE),
     )
     return materialize_and_measure(
@@ -124,8 +124,8 @@ def _tails(measured: DataFrame, settings: LoadSettings) -> DataFrame:
     return last_bars(measured, length, [*origin_columns(measured), *BAR_VALUES, *MEASURES, *STATE])
 
 
-def _closings(placed: DataFrame, settings: LoadSettings) -> DataFrame:
-    closing = placed.where(f"bar_no = {count_windows.closing_bar('first_window', settings.window)}")
+def _first_closings(placed: DataFrame) -> DataFrame:
+    closing = placed.where("window_start_ts IS NOT NULL")
     return summarize(closing, ["ticker"], window_end_ts="min_by(ts, bar_no)")
 
 

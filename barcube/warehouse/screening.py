@@ -12,7 +12,7 @@ from barcube.operators.bars import ARRIVAL_ORDER
 from barcube.operators.indicators import measure_bars
 from barcube.schemas import MEASURES
 from barcube.settings import IndicatorPeriods
-from barcube.sources.store import Transaction
+from barcube.sources.store import Route, Transaction
 from barcube.warehouse.tables import RULE_BREACHES
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,8 @@ def screen_stocks(transaction: Transaction, master: DataFrame) -> dict[str, int]
     """Split master rows by whether they fit the stock dimension's columns."""
     counts = transaction.route(
         quality.conform_stocks(master),
-        f"IF(accepted, '{FITTING_STOCKS}', '{REJECTED_STOCKS}')",
-        {FITTING_STOCKS: master.columns, REJECTED_STOCKS: [*master.columns, "failed_columns"]},
+        Route(FITTING_STOCKS, "accepted", master.columns),
+        Route(REJECTED_STOCKS, "NOT accepted", [*master.columns, "failed_columns"]),
     )
     log.info("master rows: %s", counts)
     return counts
@@ -51,11 +51,8 @@ def screen_measures(
     """Split measured bars by whether they fit the declared column types."""
     counts = transaction.route(
         quality.conform_measures(measure_bars(bars, periods).drop("bar_no", "bar_total")),
-        f"IF(size(failed_columns) = 0, '{FITTING_BARS}', '{REJECTED_BARS}')",
-        {
-            FITTING_BARS: [*bars.columns, *MEASURES],
-            REJECTED_BARS: [*bars.columns, "computed", "failed_columns"],
-        },
+        Route(FITTING_BARS, "size(failed_columns) = 0", [*bars.columns, *MEASURES]),
+        Route(REJECTED_BARS, "size(failed_columns) > 0", [*bars.columns, "computed", "failed_columns"]),
     )
     log.info("measured bars: %s", counts)
     return counts
