@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, struct_of, summarize
 from barcube.functions.exact import relative_change
-from barcube.models.features import clipped, weighted_sum
+from barcube.models.fitting import clipped, weighted_sum
 from barcube.operators.bars import ticker_series
 from barcube.operators.count_windows import closing_bars
 from barcube.operators.indicators import rsi, sma
@@ -38,7 +38,8 @@ def window_features(
     )
     over_window = {
         "before": series.trailing("first(close_ticks)", size),
-        "squares": series.trailing("sum(change * change)", size),
+        # The first bar's return starts outside the window, so it is left out.
+        "squares": series.trailing("sum(change * change)", max(size - 1, 1)),
         "mean_span": series.trailing("avg(span)", size),
         "peak": series.trailing("max(traded)", size),
     }

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
 from barcube.functions import clock
 from barcube.functions.columns import derive, summarize
-from barcube.models.features import with_vector
+from barcube.models.fitting import best_kmeans, with_vector
 from barcube.operators.bars import usable_bars
-from barcube.session import side_by_side
 from barcube.settings import TradingHours
 from barcube.sources.scratch import materialize_and_measure
 
@@ -32,18 +29,13 @@ def volume_profiles(
     return profiles.where(f"bars >= {min_bars}").drop("bars")
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> DataFrame:
-    """Add `cluster_id`, from the best of several k-means runs, as one can end in a poor optimum."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+    """Add `cluster_id`, from a k-means clustering of the profiles."""
     profiles, spread = materialize_and_measure(
         profiles, differ="min(xxhash64(profile)) < max(xxhash64(profile))"
     )
     if not spread["differ"]:
         return derive(profiles, cluster_id="0")
     vectors = with_vector(profiles, "profile")
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit(vectors)
-
-    models = side_by_side(profiles.sparkSession, *(partial(fit, seed) for seed in range(starts)))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).selectExpr(*profiles.columns, "prediction AS cluster_id")
+    clustered = best_kmeans(vectors, k=clusters).transform(vectors)
+    return clustered.selectExpr(*profiles.columns, "prediction AS cluster_id")

@@ -1,19 +1,34 @@
-"""Turning columns into MLlib vectors, and fitted weights back into column expressions."""
+"""Handing columns to MLlib, and turning fitted weights back into column expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
+from typing import Any
 
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcube.session import side_by_side
+
 
 def with_vector(rows: DataFrame, array: str) -> DataFrame:
     """Add `features`, the MLlib vector of an array expression."""
     return rows.withColumn("features", array_to_vector(F.expr(array)))
 
 
+def best_kmeans(vectors: DataFrame, starts: int = 4, **parameters: Any) -> KMeansModel:
+    """The best of several k-means runs, since a single one can end in a poor optimum."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(seed=seed, maxIter=100, tol=1e-5, **parameters).fit(vectors)
+
+    models = side_by_side(vectors.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def double_array(values: Iterable[str]) -> str:
     return f"array({', '.join(f'double({value})' for value in values)})"
 
@@ -23,5 +38,9 @@ def weighted_sum(weights: Iterable[float], values: Iterable[str], constant: floa
     return f"({' + '.join([f'{float(constant)!r}D', *terms])})"
 
 
+def logistic(log_odds: str) -> str:
+    return f"1 / (1 + exp(-{log_odds}))"
+
+
 def clipped(value: str, limit: float) -> str:
     return f"least(greatest({value}, {-limit}), {limit})"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from barcube.functions import clock
 from barcube.functions.columns import derive, summarize
-from barcube.models.features import clipped, double_array, weighted_sum, with_vector
+from barcube.models.fitting import clipped, double_array, logistic, weighted_sum, with_vector
 from barcube.operators.bars import ticker_series
 from barcube.operators.count_windows import closing_bars
 from barcube.operators.indicators import rsi
@@ -124,7 +124,7 @@ def predict_direction(
     baseline = probability = f"{0.5 if windows.mean_label is None else windows.mean_label!r}D"
     if windows.can_train:
         model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-5).fit(windows.training)
-        probability = f"1 / (1 + exp(-{weighted_sum(model.coefficients, features, model.intercept)}))"
+        probability = logistic(weighted_sum(model.coefficients, features, model.intercept))
     predicted = derive(windows.held_out, up_probability=probability)
     errors = _report_errors("direction forecast", predicted, "up_probability", baseline)
     return Forecast(predicted.selectExpr("ticker", "window_no", "went_up", "up_probability"), *errors)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import DataFrame
 
 from barcube.functions.clock import MINUTES_PER_DAY, minute_start
 from barcube.functions.columns import derive, summarize
-from barcube.models.features import with_vector
+from barcube.models.fitting import best_kmeans, double_array, logistic, weighted_sum, with_vector
 from barcube.operators.market import minute_changes
 from barcube.sources.scratch import materialize_and_measure
 
+_FEATURES = ("volatility", "activity")
+
 # Minutes of the day are compared with the same stretch of other days.
 _SEASON_MINUTES = 15
 # A thinly traded minute is drawn towards normal, as if so many ordinary readings were added.
@@ -52,23 +54,25 @@ def market_conditions(bars: DataFrame, smoothing_minutes: int = 10) -> DataFrame
     )
 
 
-def market_regimes(bars: DataFrame) -> DataFrame:
-    """Label every traded minute by a mixture of two Gaussians over `market_conditions`.
+def market_regimes(bars: DataFrame, min_contrast: float = 1.25) -> DataFrame:
+    """Label every traded minute by the nearer of two centres learned from `market_conditions`.
 
-    The more volatile and busy component is 'stressed'. The ratios are 1 under normal conditions.
+    The ratios are 1 under normal conditions. A market whose upper centre is less than
+    `min_contrast` times as volatile as the lower one has only been calm.
     """
-    conditions, spread = materialize_and_measure(
-        market_conditions(bars), least="least(stddev_pop(volatility), stddev_pop(activity))"
+    conditions, overall = materialize_and_measure(
+        market_conditions(bars), varies="min(volatility) < max(volatility)", weight="sum(ticker_count)"
     )
-    if spread["least"]:
-        vectors = with_vector(conditions, "array(volatility, activity)")
-        model = GaussianMixture(k=2, seed=0, weightCol="ticker_count", tol=1.0).fit(vectors)
-        means = [sum(component.mean) for component in model.gaussians]
-        stressed = vector_to_array("probability")[means.index(max(means))]
-        scored = model.transform(vectors).withColumn("stress_probability", stressed)
-    else:
-        scored = derive(conditions, stress_probability="0D")
-    return scored.selectExpr(
+    probability = "0D"
+    if overall["varies"]:
+        model = best_kmeans(with_vector(conditions, double_array(_FEATURES)), k=2, weightCol="ticker_count")
+        calm, stressed = sorted(model.clusterCenters(), key=sum)
+        if stressed[0] - calm[0] >= math.log(min_contrast):
+            # The log odds between two round Gaussians of equal spread are linear.
+            variance = max(model.summary.trainingCost / (len(_FEATURES) * overall["weight"]), 1e-9)
+            weights = (stressed - calm) / variance
+            probability = logistic(weighted_sum(weights, _FEATURES, -weights @ (calm + stressed) / 2))
+    return derive(conditions, stress_probability=probability).selectExpr(
         f"{minute_start('minute_no')} AS minute_ts",
         "ticker_count",
         "exp(volatility) AS volatility_ratio",

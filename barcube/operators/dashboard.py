@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barcube.functions.clock import minute_number, minute_start
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
@@ -30,6 +30,22 @@ _METRIC_VALUE = """CASE metric
     WHEN 'sma_avg' THEN double(sma_sum) / row_count END"""
 
 
+def single_request(
+    spark: SparkSession,
+    cuboid: str = DEFAULT_CUBOID,
+    metric: str = DEFAULT_METRIC,
+    company_name: str | None = None,
+    sector: str | None = None,
+    industry: str | None = None,
+) -> DataFrame:
+    """A table of one request. Unlike in saved requests, an unknown name is an error here."""
+    if cuboid not in CUBOIDS or metric not in METRICS:
+        raise ValueError(f"choose a cuboid of {list(CUBOIDS)} and a metric of {list(METRICS)}")
+    values = dict(zip(("cuboid", "metric", *DIMENSIONS), (cuboid, metric, company_name, sector, industry)))
+    columns = ", ".join(f"string(:{name}) AS {name}" for name in values)
+    return spark.sql(f"SELECT 1L AS request_id, {columns}", args=values)
+
+
 def applied_requests(requests: DataFrame) -> DataFrame:
     """Requests with defaults for unknown cuboids and metrics, and their `selection`.
 

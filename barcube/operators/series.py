@@ -71,7 +71,7 @@ class Profile:
     keys: tuple[str, ...]
     long_keys: tuple[int, ...] | None
     rows_per_task: int = _MIN_ROWS_PER_TASK
-    partitions: int = 1
+    partitions: int = 2
     longest: int = 0
     heaviest: float = 0
 
@@ -111,7 +111,7 @@ def profile_series(rows: DataFrame, keys: Sequence[str], weight: str = "0") -> P
         keys=tuple(keys),
         long_keys=tuple(series.key_hash for series in long) if len(long) <= _MAX_LISTED_KEYS else None,
         rows_per_task=rows_per_task,
-        partitions=max(1, min(cores, rest // _MIN_BLOCK_ROWS), rest // _ROWS_PER_PARTITION),
+        partitions=max(2, min(cores, rest // _MIN_BLOCK_ROWS), rest // _ROWS_PER_PARTITION),
         longest=largest[0].size,
         heaviest=overall.get["weight"] or 0,
     )

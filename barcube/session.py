@@ -15,6 +15,10 @@ _RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A load runs many small plans again and again; keep their generated code, and its JIT work.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows reach a writer gathered by partition, so it need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

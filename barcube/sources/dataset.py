@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcube import schemas
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "bars": schemas.BARS,
     "bar_lines": schemas.LINES,
     "stock_master": schemas.MASTER,
@@ -26,7 +26,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
