@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,27 +34,30 @@ def factor_loadings(bars: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     Iteration stops at a relative residual of `tolerance`. The default puts the loadings within
     0.0005 of the exact ones even if the second singular value is 99 percent of the first.
     """
-    histories, size = materialize_and_measure(return_histories(bars), tickers="count(*)")
-    minutes, market = _market_moves(histories)
-    if not market["size"].any():
-        equal = max(size["tickers"], 1) ** -0.5
-        return histories.selectExpr("ticker", "bigint(size(minutes)) AS minute_count", f"{equal!r}D AS loading")
-
+    histories = derive(return_histories(bars), minute_count="bigint(size(minutes))")
+    histories, counts = materialize_and_measure(histories, tickers="count(*)")
+    minutes, totals, largest_return = _market_moves(histories)
+    if not largest_return:
+        # No price has moved, so every unit vector is as good as any other.
+        return histories.selectExpr("ticker", "minute_count", f"pow({counts['tickers']}, -0.5) AS loading")
+
+    # The plain sum of all returns is usually close to the answer.
     start = np.random.default_rng(0).standard_normal((len(minutes), _BLOCK))
-    start[:, 0] += 1e6 * market["total"] / market["size"].max()
-    factor, strength = _leading_direction(lambda block: _gram_product(histories, minutes, block), start, tolerance)
-    sign = 1 if market["total"] @ factor >= 0 else -1
+    start[:, 0] += 1e6 * totals / largest_return
+    factor, strength = _leading_direction(partial(_gram_product, histories, minutes), start, tolerance)
+    sign = 1 if totals @ factor >= 0 else -1
     return _project(histories, minutes, sign * factor / np.sqrt(strength))
 
 
-def _market_moves(histories: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The minutes with returns, ascending, and each one's summed returns and absolute returns."""
+def _market_moves(histories: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """The minutes with returns, ascending; each one's summed returns; and the largest return's size."""
     returns = histories.selectExpr("inline(arrays_zip(minutes, returns))")
-    moves = summarize(returns, ["minutes"], total="sum(returns)", size="sum(abs(returns))")
-    table = moves.orderBy("minutes").limit(_MAX_MINUTES + 1).toArrow()
+    moves = summarize(returns, ["minutes"], total="sum(returns)", largest="max(abs(returns))")
+    table = moves.limit(_MAX_MINUTES + 1).toArrow().sort_by("minutes")
     if table.num_rows > _MAX_MINUTES:
         raise ValueError(f"the bars span more than {_MAX_MINUTES} minutes; analyse a period at a time")
-    return table["minutes"].to_numpy(), {name: table[name].to_numpy() for name in ("total", "size")}
+    minutes, totals, largest = (column.to_numpy() for column in table.columns)
+    return minutes, totals, largest.max(initial=0)
 
 
 def _leading_direction(
@@ -120,6 +124,5 @@ def _project(histories: DataFrame, minutes: np.ndarray, direction: np.ndarray) -
             yield pa.record_batch([batch["ticker"], batch["minute_count"], loading], columns)
 
     columns = ["ticker", "minute_count", "loading"]
-    counted = derive(histories, minute_count="bigint(size(minutes))")
     schema = "ticker string, minute_count long, loading double"
-    return _with_exposures(counted, minutes, direction[:, np.newaxis], per_ticker, schema)
+    return _with_exposures(histories, minutes, direction[:, np.newaxis], per_ticker, schema)

@@ -32,7 +32,12 @@ def market_conditions(bars: DataFrame, smoothing_minutes: int = 10) -> DataFrame
         readings, move=f"try_divide(move, avg(move) {of_ticker})", flow=f"flow - avg(flow) {of_ticker}"
     )
     minutes = summarize(
-        relative, ["minute_no"], ticker_count="count(*)", movers="count(move)", move="avg(move)", flow="avg(flow)"
+        relative,
+        ["minute_no"],
+        ticker_count="count(*)",
+        movers="count(move)",
+        move="avg(move)",
+        flow="avg(flow)",
     )
 
     season = f"OVER (PARTITION BY minute_no % {MINUTES_PER_DAY} DIV {_SEASON_MINUTES})"

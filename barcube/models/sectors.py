@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from barcube.functions.columns import derive, summarize
 from barcube.functions.text import literal
 from barcube.operators.bars import usable_bars
+from barcube.operators.joins import by_size, lookup
 from barcube.operators.market import minute_returns
 from barcube.operators.stocks import UNKNOWN, with_attributes
 from barcube.session import side_by_side
@@ -33,7 +34,7 @@ def suggest_sectors(bars: DataFrame, stocks: DataFrame, min_returns: int = 100)
     )
     judged = residuals.where(f"minute_count >= {min_returns}")
     compared = derive(
-        judged.join(pools, "minute_no"),
+        lookup(judged, by_size(pools), ["minute_no"]),
         pooled="try_divide(total - IF(sector = candidate, residual, 0), "
         "sqrt(members - int(sector = candidate)))",
     )
@@ -62,7 +63,7 @@ def _residual_returns(bars: DataFrame) -> DataFrame:
         f"count(*) {of_ticker} AS minute_count",
         f"coalesce(try_divide(minute_return, {volatility}), 0) AS move",
     )
-    paired = scaled.join(summarize(scaled, ["minute_no"], market="avg(move)"), "minute_no")
+    paired = lookup(scaled, summarize(scaled, ["minute_no"], market="avg(move)"), ["minute_no"])
     beta = f"try_divide(sum(move * market) {of_ticker}, sum(market * market) {of_ticker})"
     residual = f"move - coalesce({beta}, 0) * market AS residual"
     return paired.selectExpr("ticker", "minute_no", "minute_count", residual)

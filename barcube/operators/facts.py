@@ -82,16 +82,20 @@ def newest_facts(facts: DataFrame, keep: int, key: Sequence[str] = ("bar_key",))
     return number_rows(facts, newest_first, "_age").rows.where(f"_age <= {keep}").drop("_age")
 
 
+def may_be_retained(geometry: WindowGeometry, keep: int) -> str:
+    """Holds for a ticker's last `keep` or so placed bars. In time order, they outrank all others."""
+    windows = math.ceil(keep / min(geometry.slide, geometry.size))
+    return f"first_window > {latest_window('bar_total', geometry)} - {windows}"
+
+
 def retained_placements(placed: DataFrame, geometry: WindowGeometry, keep: int) -> DataFrame:
     """What retention would leave of placed bars in time order, without building the fact table.
 
-    Each row stands for one fact. A ticker's later bars outrank its earlier ones, so only its
-    last few windows are considered; and facts sort like their keys without being numbered.
+    Each row stands for one fact. Facts are sorted like their keys, without being numbered.
     """
     if keep <= 0:
         return placed
-    enough = math.ceil(keep / min(geometry.slide, geometry.size))
-    recent = placed.where(f"first_window > {latest_window('bar_total', geometry)} - {enough}")
+    recent = placed.where(may_be_retained(geometry, keep))
     facts = derive(
         derive(recent, window_no="explode(sequence(first_window, last_window))"),
         time_key=time_key("ts"),

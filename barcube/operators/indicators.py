@@ -36,7 +36,7 @@ _MAX_FAN_IN = 8
 
 # At least the size of a bar's contribution to either VWAP sum.
 _VWAP_TERM_BOUND = (
-    "(abs(double(high_price)) + abs(double(low_price)) + abs(double(close_price)) + 1)"
+    "(abs(bigint(high_price)) + abs(bigint(low_price)) + abs(bigint(close_price)) + 3)"
     f" * {TICKS_PER_UNIT} * abs(double(volume))"
 )
 _SAFE_IN_BIGINT = 2.0**61

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive
+from barcube.sources.scratch import materialize_and_measure
+
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,3 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key_hash = f"xxhash64({', '.join(keys)})"
     rows, table = derive(rows, _key_hash=key_hash), derive(table, _key_hash=key_hash)
     return rows.join(table, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def by_size(table: DataFrame) -> DataFrame:
+    """A narrow join side, counted, and marked for broadcast if it is short or else for shuffling.
+
+    For tables whose size Spark would misjudge, as it does after an `explode`.
+    """
+    table, size = materialize_and_measure(table, rows="count(*)")
+    return table.hint("broadcast" if size["rows"] <= _MAX_BROADCAST_ROWS else "merge")

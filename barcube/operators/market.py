@@ -8,6 +8,7 @@ from barcube.functions.clock import minute_number, minute_start
 from barcube.functions.columns import derive, summarize
 from barcube.functions.exact import relative_change, to_ticks
 from barcube.operators.indicators import measured_series
+from barcube.operators.joins import lookup
 from barcube.operators.stocks import with_attributes
 from barcube.operators.time_windows import minute_candles
 from barcube.settings import IndicatorPeriods, RsiZones
@@ -97,7 +98,7 @@ def with_market_return(returns: DataFrame) -> DataFrame:
     """Add `market_return`, the mean of all other tickers' returns of the minute, or null."""
     minutes = summarize(returns, ["minute_no"], total="sum(minute_return)", tickers="count(*)")
     others = "try_divide(total - minute_return, tickers - 1)"
-    return derive(returns.join(minutes, "minute_no"), market_return=others).drop("total", "tickers")
+    return derive(lookup(returns, minutes, ["minute_no"]), market_return=others).drop("total", "tickers")
 
 
 def ticker_betas(bars: DataFrame, min_minutes: int = 30) -> DataFrame:

@@ -120,7 +120,7 @@ def refresh_stocks(
 
 def unknown_tickers(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of `rows`, which are few per ticker, whose ticker has no current stock."""
-    return rows.join(stored.where("is_current"), "ticker", "anti")
+    return rows.join(stored.where("is_current").select("ticker").distinct(), "ticker", "anti")
 
 
 def stub_stocks(unknown: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:

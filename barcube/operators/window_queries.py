@@ -15,7 +15,7 @@ from barcube.functions.text import literal
 from barcube.operators.bars import ticker_series, with_clean_tickers
 from barcube.operators.count_windows import closing_bar, per_stretch, place_in_windows
 from barcube.operators.facts import star_join
-from barcube.operators.joins import lookup
+from barcube.operators.joins import by_size, lookup
 from barcube.settings import WindowGeometry
 from barcube.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def scoped_totals(
 ) -> DataFrame:
     """For every request, totals over the facts of its windows that reach its `min_volume`."""
     placed = place_in_windows(ticker_series(bars).rows(), geometry)
-    wanted = per_stretch(requested_windows(requests), geometry)
+    wanted = by_size(per_stretch(requested_windows(requests), geometry))
     members = wanted.join(placed, ["ticker", "first_window"]).where("window_no <= last_window")
     totals = summarize(
         derive(members, counts="min_volume IS NULL OR volume >= min_volume"),
@@ -117,7 +117,7 @@ def run_catalog(
         lookup(asked, closed, ["ticker", "requested_no"], "semi"),
         window_no=f"explode(array({needed}))",
     )
-    asked = materialize(lookup(asked, keys, ["ticker", "window_no"], "inner").drop("ticker"))
+    asked = by_size(lookup(asked, keys, ["ticker", "window_no"], "inner").drop("ticker"))
     wanted = materialize(star_join(facts.join(asked, "window_key", "semi"), stocks, times))
 
     answers = []

@@ -13,7 +13,7 @@ from barcube.operators.bars import traded_tickers
 from barcube.operators.facts import retained_placements
 from barcube.operators.lattice import fact_lattice, fact_totals, windowed_bars
 from barcube.operators.window_queries import CatalogQuery, read_catalog
-from barcube.plans.loads import WITHOUT_RETENTION, loaded_warehouse
+from barcube.plans.loads import WITH_RETENTION, WITHOUT_RETENTION, loaded_warehouse
 from barcube.settings import WindowGeometry
 from barcube.sources.dataset import read_table, read_tables
 
@@ -33,6 +33,12 @@ def dashboard_series_retained(spark: SparkSession, data_dir: str, keep: int = 30
     return dashboard.metric_series(totals)
 
 
+def dashboard_series_from_star(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load a warehouse with retention, and answer each request by joining its stored star schema."""
+    warehouse = loaded_warehouse(spark, data_dir, out, replace(WITH_RETENTION, maintain_cuboids=False))
+    return warehouse.series(read_table(spark, data_dir, "dashboard_requests"))
+
+
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that each of a request's filters can still take, given its other filters."""
     return dashboard.filter_options(*read_tables(spark, data_dir, "stored_stocks", "dashboard_requests"))

@@ -58,7 +58,8 @@ STANDARD_CATALOG_ANSWERS = f"""{WITH_BARS},
                                        unnest(window_nos) AS window_no FROM window_requests)
         SEMI JOIN windows USING (ticker, window_no))
     SELECT 'window_summary' AS query_name, 'window' AS scope, request_id, window_no, NULL AS label,
-           unnest(['volume_sum', 'price_range', 'closing_rsi', 'overbought_bars', 'oversold_bars']) AS measure,
+           unnest(['volume_sum', 'price_range', 'closing_rsi', 'overbought_bars', 'oversold_bars'])
+               AS measure,
            unnest([sum(volume)::DOUBLE, max(high_price) - min(low_price), arg_max(rsi_14, n),
                    count(*) FILTER (rsi_14 > 70), count(*) FILTER (rsi_14 < 30)]) AS value
     FROM asked JOIN facts USING (ticker, window_no) GROUP BY request_id, window_no

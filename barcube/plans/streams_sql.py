@@ -71,6 +71,7 @@ SLIDING_WINDOWS = f"""{WITH_ARRIVALS}
 BURSTS = f"""{WITH_ARRIVALS}
     SELECT ticker, min(ts) AS window_start_ts, max(ts) AS window_end_ts, count(*) AS bar_count,
            sum(volume)::BIGINT AS volume_sum
-    FROM (SELECT *, count(*) FILTER (pause > INTERVAL 5 MINUTE) OVER (PARTITION BY ticker ORDER BY ts) AS burst
+    FROM (SELECT *, count(*) FILTER (pause > INTERVAL 5 MINUTE)
+                        OVER (PARTITION BY ticker ORDER BY ts) AS burst
           FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY ticker ORDER BY ts) AS pause FROM used))
     GROUP BY ticker, burst"""

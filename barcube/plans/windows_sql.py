@@ -35,7 +35,8 @@ SCOPED_TOTALS = f"""{WITH_BARS},
 
 WINDOW_CHANGES = f"""{WITH_BARS}
     SELECT *, volume_sum - lag(volume_sum) OVER w AS volume_change,
-           (close_price - lag(close_price) OVER w)::DOUBLE / nullif(lag(close_price) OVER w, 0) AS close_change
+           (close_price - lag(close_price) OVER w)::DOUBLE / nullif(lag(close_price) OVER w, 0)
+               AS close_change
     FROM (SELECT ticker, window_no, window_end_ts, arg_max(close_price, n) AS close_price,
                  sum(volume)::BIGINT AS volume_sum
           FROM facts GROUP BY ALL)

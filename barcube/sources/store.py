@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import Any, NamedTuple, TypeVar
 
@@ -22,6 +23,8 @@ from barcube.sources.scratch import new_folder, scratch_scope
 
 T = TypeVar("T")
 
+_FOLDERS_TO_UNITE = 24
+
 
 class Delivery(NamedTuple):
     """Names a piece of input, so that it is applied once. A source's numbers must ascend."""
@@ -70,11 +73,7 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         if table not in self._tables:
             raise LookupError(f"{self.store.folder} has no table {table}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        reader = self.store.spark.read.schema(schema)
-        if folders := self.folders(table):
-            reader = reader.option("basePath", f"{self.store.folder}/{table}")
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        return self._read_parts(table, self._tables[table]["parts"])
 
     def read_if_present(self, table: str) -> DataFrame | None:
         return self.read(table) if table in self._tables else None
@@ -86,6 +85,13 @@ class Snapshot:
             return rows
         return rows.unionByName(stored.where(where), allowMissingColumns=True)
 
+    def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        root, schema = f"{self.store.folder}/{table}", StructType.fromJson(self._tables[table]["schema"])
+        reader = self.store.spark.read.schema(schema)
+        if parts:
+            reader = reader.option("basePath", root)
+        return reader.parquet(*(f"{root}/{part}" for part in parts)).selectExpr(*schema.names)
+
 
 class Transaction(Snapshot):
     """Changes that only this object sees until `commit`. Writes return their number of rows.
@@ -125,10 +131,10 @@ class Transaction(Snapshot):
         """Append each row to the tables of the routes that it meets, in one pass."""
         taken = ", ".join(f"IF({route.condition}, {i}, NULL)" for i, route in enumerate(routes))
         routed = derive(rows, route=f"explode(array({taken}))").where("route IS NOT NULL")
-        users: dict[str, list[str]] = {}
+        users = defaultdict(list)
         for i, route in enumerate(routes):
             for name in route.columns:
-                users.setdefault(name, []).append(str(i))
+                users[name].append(str(i))
         blanked = [f"IF(route IN ({', '.join(ids)}), {name}, NULL) AS {name}" for name, ids in users.items()]
 
         counts = Observation()
@@ -163,6 +169,23 @@ class Transaction(Snapshot):
             if self.notes.setdefault(name, value) != value:
                 raise ValueError(f"{self.store.folder} was built with {name} = {self.notes[name]}")
 
+    def compact(self) -> None:
+        """Rewrite as one folder what many small appends have added to a table or a partition.
+
+        Folders are only united with those that were rewritten equally often, so a stream that
+        runs for years rewrites each row a few times and lists a few dozen folders.
+        """
+        for table, entry in self._tables.items():
+            tiers = defaultdict(list)
+            for part in entry["parts"]:
+                load, _, partition = part.partition("/")
+                tiers[partition, int(load.rpartition("-")[2])].append(part)
+            for (partition, rewrites), parts in tiers.items():
+                if len(parts) >= _FOLDERS_TO_UNITE:
+                    rows = self._read_parts(table, parts).hint("rebalance")
+                    united, _ = self._write(table, rows, partition.partition("=")[0], (), rewrites + 1)
+                    entry["parts"] = [part for part in entry["parts"] if part not in parts] + united
+
     def commit(self, delivery: Delivery | None = None) -> None:
         """Publish all changes. Raises `FileExistsError` if another job has committed meanwhile."""
         if delivery is not None:
@@ -173,17 +196,18 @@ class Transaction(Snapshot):
         self.store.files.move(draft, self.store.commit_file(self.version + 1))
 
     def _write(
-        self, table: str, rows: DataFrame, partition: str | None, sort: Sequence[str]
+        self, table: str, rows: DataFrame, partition: str | None, sort: Sequence[str], rewrites: int = 0
     ) -> tuple[list[str], int]:
-        part = _new_part()
+        """Write a new folder. Returns its parts that hold rows, and the number of those."""
+        part = _new_part(rewrites)
         folder = f"{self.store.folder}/{table}/{part}"
         partitions = [partition] if partition else []
         written = Observation()
         rows = rows.observe(written, *named(row_count="count(*)"))
         if sort:
             rows = rows.sortWithinPartitions(*partitions, *sort)
-        write_parquet(rows, folder, partition)
-        parts = [part]
+        write_parquet(rows, folder, *partitions)
+        parts = [part] if written.get["row_count"] else []
         if partition:
             names = self.store.files.names_in(folder)
             parts = [f"{part}/{name}" for name in names if name.startswith(f"{partition}=")]
@@ -236,6 +260,7 @@ class TableStore:
             return None
         with scratch_scope(self.spark):
             result = change(transaction)
+            transaction.compact()
         transaction.commit(delivery)
         return result
 
@@ -266,8 +291,8 @@ class TableStore:
         return version, json.loads(self.files.read_text(self.commit_file(version)))
 
 
-def _new_part() -> str:
-    return f"load=w{uuid.uuid4().hex}"
+def _new_part(rewrites: int = 0) -> str:
+    return f"load=id{uuid.uuid4().hex}-{rewrites}"
 
 
 def _partition_value(part: str) -> str:

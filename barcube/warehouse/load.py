@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
 from barcube.operators import count_windows
-from barcube.operators.bars import IS_COMPLETE, TIME_ORDER, last_bars
+from barcube.operators.bars import IS_COMPLETE, TIME_ORDER, is_among_last, last_bars
 from barcube.operators.count_windows import IS_IN_A_WINDOW, WINDOWS_HOLDING_BAR
-from barcube.operators.facts import bars_worth_keeping, build_facts, newest_facts, origin_columns
+from barcube.operators.facts import (
+    bars_worth_keeping,
+    build_facts,
+    may_be_retained,
+    newest_facts,
+    origin_columns,
+)
 from barcube.operators.indicators import STATE, bars_to_remember, measured_series
 from barcube.operators.lattice import fact_lattice, fact_totals
 from barcube.schemas import BAR_VALUES, MEASURES
@@ -69,7 +75,7 @@ def stage_bars(
         lambda: dimensions.add_stubs(transaction, _first_closings(placed), settings.run_date),
         lambda: bars_worth_keeping(placed, settings.keep_latest),
         lambda: _update_cuboids(transaction, placed, stocks, settings),
-        lambda: transaction.replace(TAILS, _tails(measured, settings)),
+        lambda: transaction.replace(TAILS, last_bars(measured, _tail_length(settings), _details(measured))),
     )
 
     load_no = notes.get("loads", 0) + 1
@@ -105,13 +111,21 @@ def prune_facts(transaction: Transaction, keep: int) -> int:
 def _measure(
     bars: DataFrame, tails: DataFrame | None, settings: LoadSettings, order: Sequence[str]
 ) -> tuple[DataFrame, dict]:
-    """The tails and the new bars, with their measures and newly closed windows."""
+    """The tails and the new bars, with their measures and newly closed windows.
+
+    A bar that will be neither a stored fact nor part of a tail keeps only what the cuboids total.
+    """
     series = measured_series(bars, settings.indicators, order, tails, lookback=settings.window.size)
     rows = count_windows.with_window_bounds(series, settings.window).selectExpr(
         *("ticker", "bar_no", "bar_total", "ts", "earlier_total IS NULL AS is_new"),
         *("first_window", "last_window", "window_start_ts"),
-        *(*origin_columns(bars, tails), *BAR_VALUES, *MEASURES, *STATE),
+        *_details(bars, tails),
     )
+    if settings.keep_latest > 0 and order[0] == "ts":
+        retained = may_be_retained(settings.window, settings.keep_latest)
+        stays = f"NOT is_new OR {is_among_last(_tail_length(settings))} OR {retained}"
+        spare = [name for name in _details(bars, tails) if name not in ("volume", "sma_20")]
+        rows = derive(derive(rows, stays=stays), **{name: f"IF(stays, {name}, NULL)" for name in spare})
     return materialize_and_measure(
         rows,
         new_bars="count_if(is_new)",
@@ -119,9 +133,12 @@ def _measure(
     )
 
 
-def _tails(measured: DataFrame, settings: LoadSettings) -> DataFrame:
-    length = max(bars_to_remember(settings.indicators), settings.window.size - 1)
-    return last_bars(measured, length, [*origin_columns(measured), *BAR_VALUES, *MEASURES, *STATE])
+def _details(*sources: DataFrame | None) -> list[str]:
+    return [*origin_columns(*sources), *BAR_VALUES, *MEASURES, *STATE]
+
+
+def _tail_length(settings: LoadSettings) -> int:
+    return max(bars_to_remember(settings.indicators), settings.window.size - 1)
 
 
 def _first_closings(placed: DataFrame) -> DataFrame:

@@ -93,7 +93,11 @@ def awkward_tables(seed=0):
         [None, "anything"],
     )
     master_files = file_lines(
-        [MARK + "exchange,industry,sector,company_name,ticker\r", 'NYSE,,"Food, Drink","""Q"" Ltd", na\r', "x"],
+        [
+            MARK + "exchange,industry,sector,company_name,ticker\r",
+            'NYSE,,"Food, Drink","""Q"" Ltd", na\r',
+            "x",
+        ],
         ["ticker,company_name", "HOT,Skipped"],
     )
     presets = [

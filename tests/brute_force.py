@@ -32,7 +32,7 @@ def measures(series, periods=IndicatorPeriods()):
             day_start = n
         today = series[day_start : n + 1]
         volume = sum(b["volume"] for b in today)
-        turnover = sum(Fraction(b["high_price"] + b["low_price"] + b["close_price"]) * b["volume"] for b in today)
+        turnover = sum(Fraction(b[name]) * b["volume"] for b in today for name in PRICES[1:])
         ema += weight * (closes[n] - ema)
         recent_closes, recent_returns = closes[: n + 1][-periods.sma :], returns[: n + 1][-periods.rsi :]
         gains, moves = sum(r for r in recent_returns if r > 0), sum(map(abs, recent_returns))
@@ -49,7 +49,8 @@ def measures(series, periods=IndicatorPeriods()):
 
 
 def all_measures(bars, periods=IndicatorPeriods(), order=("ts", "seq")):
-    return sorted(row for series in series_by_ticker(bars, order).values() for row in measures(series, periods))
+    all_series = series_by_ticker(bars, order).values()
+    return sorted(row for series in all_series for row in measures(series, periods))
 
 
 def windows(series, geometry=WindowGeometry()):

@@ -24,7 +24,8 @@ def test_families_follow_long_chains_and_crowded_names(spark):
     random.Random(0).shuffle(chain)
     names = [(ticker, f"name {place + step}") for place, ticker in enumerate(chain) for step in (0, 1)]
     names += [(f"h{n} ", " Crowded\t") for n in range(100, 200)]
-    names += [("LONE", None), ("BLANK", " "), ("VOID", ""), ("CASE", "crowded"), (" ", "name 1"), (None, "Crowded")]
+    names += [("LONE", None), ("BLANK", " "), ("VOID", ""), ("CASE", "crowded")]
+    names += [(" ", "name 1"), (None, "Crowded")]
     assert rows_of(company_families(frame(spark, names, "ticker string, company_name string"))) == in_order(
         [
             *((ticker, "C000", 300) for ticker in chain),
@@ -74,8 +75,10 @@ def test_huge_errors_do_not_hide_smaller_ones(spark, set_conf):
 
 
 def test_any_list_of_aggregations_counts_a_bar_once_per_window(spark):
-    bars, stocks = frame(spark, arriving(bar("A", n, volume=n + 1) for n in range(70))), frame(spark, [], schemas.STOCKS)
-    wanted = [Aggregation("volume", f) for f in ("avg", "min", "max", "sum", "sum")] + [Aggregation("trade_count", "count")]
+    bars = frame(spark, arriving(bar("A", n, volume=n + 1) for n in range(70)))
+    stocks = frame(spark, [], schemas.STOCKS)
+    wanted = [Aggregation("volume", f) for f in ("avg", "min", "max", "sum", "sum")]
+    wanted.append(Aggregation("trade_count", "count"))
     totals = aggregate_facts(bars, stocks, wanted, attributes=["company_name"]).drop("trade_date")
     assert rows_of(totals) == [("A", "OPEN", 53.0, 36, 70, 3180, 0)]
     with pytest.raises(ValueError, match="unknown aggregation"):
@@ -93,5 +96,6 @@ def test_session_bounds(spark):
         (390, "AFTER", False),
     ]
     half_day = time_dimension(bars, TradingHours(time(9), time(9, 30), time(13)))
-    assert rows_of(half_day, "minute_of_day", "trading_session")[:3] == [(29, "OPEN"), (30, "CLOSE"), (409, "AFTER")]
+    sessions = rows_of(half_day, "minute_of_day", "trading_session")
+    assert sessions[:3] == [(29, "OPEN"), (30, "CLOSE"), (409, "AFTER")]
     assert rows_of(half_day, "day_of_week", "week_of_year", "quarter", "year")[0] == ("Monday", 1, 4, 2024)

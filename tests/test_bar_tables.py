@@ -13,7 +13,7 @@ DAY = 24 * 60
 
 
 def test_archiving_again_replaces_only_the_dates_it_covers(spark, store):
-    bars = arriving([bar("B", DAY), bar("B", 0), bar("A", 0), bar("A", 2 * DAY), bar("a", DAY + 1), bar("A", DAY)])
+    bars = arriving(map(bar, "BBAAaA", [DAY, 0, 0, 2 * DAY, DAY + 1, DAY]))
     for delivery in (bars[:4], bars[4:], bars[4:]):
         store.apply(partial(bar_tables.archive_bars, bars=frame(spark, delivery)))
 

@@ -36,7 +36,10 @@ def run(spark, capsys, monkeypatch):
 
 def test_settings_are_read_from_toml():
     assert LoadSettings.from_toml(SETTINGS) == LoadSettings(
-        window=WindowGeometry(2, 2, 0, 2), hours=TradingHours(time(8)), keep_latest=0, run_date=date(2025, 2, 3)
+        window=WindowGeometry(2, 2, 0, 2),
+        hours=TradingHours(time(8)),
+        keep_latest=0,
+        run_date=date(2025, 2, 3),
     )
     with pytest.raises(TypeError, match="keep_last"):
         LoadSettings.from_toml("keep_last = 3")

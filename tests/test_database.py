@@ -16,7 +16,8 @@ from tests.comparing import rows_of
 @pytest.fixture
 def lattice(spark):
     # The windows end at 02:34 of a night on which New York skips that hour.
-    bars = arriving(row for ticker in "ABC" for row in random_walk(ticker, 65, start=datetime(2025, 3, 9, 1, 30)))
+    start = datetime(2025, 3, 9, 1, 30)
+    bars = arriving(row for ticker in "ABC" for row in random_walk(ticker, 65, start=start))
     stocks = [stock(1, "A", "Ø'\"商会 " * 400, sector=""), stock(2, "B", "b"), stock(3, "C", "B ")]
     totals = fact_totals(windowed_bars(frame(spark, bars)))
     return materialize(fact_lattice(totals, frame(spark, stocks, schemas.STOCKS)))

@@ -41,7 +41,8 @@ FIELD_CASES = [
     ("close", "+.5e2", "close_price", Decimal("50")),
     ("close", "99999999.99994", "close_price", Decimal("99999999.9999")),
     ("close", "0" * 60 + "7." + "3" * 60, "close_price", Decimal("7.3333")),
-    *(("close", text, "close_price", REJECTED) for text in ["99999999.99995", "1e400", "NaN", "inf", "1d", "1 2"]),
+    *(("close", text, "close_price", REJECTED) for text in ["99999999.99995", "1e400"]),
+    *(("close", text, "close_price", REJECTED) for text in ["NaN", "inf", "1d", "1 2"]),
     ("volume", "-0012", "volume", -12),
     ("volume", "+9223372036854775807", "volume", 2**63 - 1),
     *(("volume", text, "volume", REJECTED) for text in ["9223372036854775808", "12.0", "1e3", '"1,200"']),
@@ -106,7 +107,11 @@ def test_unusable_master_files_are_skipped_with_a_warning(spark, caplog):
     lines = lines_frame(
         spark,
         ["ticker,company_name,exchange", "A,Skipped,NYSE"],
-        ["note,ticker,company_name,sector,industry,exchange,sector\r", ',na, ,"Food, ""Drink""",NA,,x\r', ", ,,,,,"],
+        [
+            "note,ticker,company_name,sector,industry,exchange,sector\r",
+            ',na, ,"Food, ""Drink""",NA,,x\r',
+            ", ,,,,,",
+        ],
     )
     with caplog.at_level(logging.WARNING):
         records = rows_of(parse_master_lines(lines))
@@ -134,7 +139,8 @@ def test_only_well_formed_stock_elements_become_presets(spark):
 
 def test_presets_are_found_at_any_depth_of_an_xml_file(spark, tmp_path):
     path = tmp_path / "schema.xml"
-    path.write_text('<schema><presets>\n<stock ticker="b" sector="Food"/> <stock ticker="A"/></presets></schema>')
+    elements = '<stock ticker="b" sector="Food"/> <stock ticker="A"/>'
+    path.write_text(f"<schema><presets>\n{elements}</presets></schema>")
     assert rows_of(read_presets(spark, str(path)), "preset_id", "ticker", "sector", "currency") == [
         (1, "B", "Food", "USD"),
         (2, "A", None, "USD"),

@@ -47,7 +47,9 @@ def test_exact_halves_round_away_from_zero(spark):
 
 
 @pytest.mark.usefixtures("either_way")
-@pytest.mark.parametrize("periods", [IndicatorPeriods(), IndicatorPeriods(3, 2, 40), IndicatorPeriods(1, 1, 1)])
+@pytest.mark.parametrize(
+    "periods", [IndicatorPeriods(), IndicatorPeriods(3, 2, 40), IndicatorPeriods(1, 1, 1)]
+)
 def test_measures_equal_exact_arithmetic(spark, periods):
     bars = awkward_bars(seed=3)
     computed = rows_of(measure_bars(frame(spark, bars), periods), "seq", *MEASURES)

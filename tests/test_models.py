@@ -57,7 +57,8 @@ def test_loadings_equal_the_leading_singular_vector(spark, market):
 @pytest.mark.parametrize("closes", [(10, 10), (10, 10.1)], ids=["flat", "one return"])
 def test_loadings_of_the_smallest_markets_have_length_one(spark, closes):
     bars = arriving(bar(ticker, minute, close) for ticker in "AB" for minute, close in enumerate(closes))
-    assert [row.loading for row in factor.factor_loadings(frame(spark, bars)).collect()] == pytest.approx([0.5**0.5] * 2)
+    loadings = factor.factor_loadings(frame(spark, bars)).collect()
+    assert [row.loading for row in loadings] == pytest.approx([0.5**0.5] * 2)
 
 
 def test_tickers_that_trade_at_the_same_time_share_a_cluster(spark):
@@ -134,7 +135,8 @@ def test_without_common_minutes_another_ticker_s_sector_is_named(spark):
     bars = frame(spark, arriving([*random_walk("A", 120), bar("B", -DAY)]))
     stocks = [stock(1, "A", sector="Food"), stock(2, "B", sector="Ship's"), stock(3, "IDLE", sector="Tools")]
     for known, suggestion in [(stocks, "Ship's"), (stocks[::2], None)]:
-        assert sectors.suggest_sectors(bars, frame(spark, known, schemas.STOCKS)).first().suggested_sector == suggestion
+        suggested = sectors.suggest_sectors(bars, frame(spark, known, schemas.STOCKS))
+        assert suggested.first().suggested_sector == suggestion
 
 
 def test_a_turbulent_spell_is_stressed_and_the_daily_opening_rush_is_not(spark):

@@ -102,7 +102,8 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, set_conf, cap
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(0, 50_000, numPartitions=8).selectExpr("IF(id % 20 = 0, id, 0) AS key", "hash(id) AS v")
+    rows = spark.range(0, 50_000, numPartitions=8)
+    rows = rows.selectExpr("IF(id % 20 = 0, id, 0) AS key", "hash(id) AS v")
     table = summarize(spark.range(2000), ["id DIV 2 AS key"], name="max(id)")
     totals = summarize(lookup(rows, table, ["key"]), ["key"], name="max(name)", v="sum(v)")
     assert len(totals.collect()) == 2500

@@ -11,6 +11,7 @@ from tests.awkward_data import awkward_bars
 from tests.building import arriving, bar, stock, write_dataset
 
 TICKERS = 3000
+LEVELS = ["sector_day", "sector", "day", "all"]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def test_distinct_tickers(spark, crowd):
     groups = defaultdict(list)
     for row in bars:
         sector, day = row["sector"], row["day"]
-        for group in [("sector_day", sector, day), ("sector", sector, None), ("day", None, day), ("all", None, None)]:
+        for group in zip(LEVELS, [sector, sector, None, None], [day, None, day, None]):
             groups[group].append(row["ticker"])
 
     estimates = {row[:3]: row for row in market.approx_distinct_tickers(spark, data_dir).collect()}
@@ -57,7 +58,8 @@ def test_volume_quantiles(spark, crowd):
     for group, volumes in groups.items():
         assert estimates[group].bar_count == len(volumes)
         for percent in (50, 90, 99):
-            places = [n for n, v in enumerate(sorted(volumes), 1) if v == estimates[group][f"volume_p{percent}"]]
+            estimate = estimates[group][f"volume_p{percent}"]
+            places = [n for n, volume in enumerate(sorted(volumes), 1) if volume == estimate]
             assert min(abs(n - percent / 100 * len(volumes)) for n in places) <= 0.002 * len(volumes) + 1
 
 

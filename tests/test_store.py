@@ -74,12 +74,31 @@ def test_only_the_named_partitions_are_replaced(store, rows):
 
 
 def test_a_row_takes_every_route_that_it_meets(store, rows):
-    routes = [Route("odd", "value % 2 = 1", ["value"]), Route("big", "value > 1", ["day"]), Route("no", "false", ["day"])]
+    routes = [
+        Route("odd", "value % 2 = 1", ["value"]),
+        Route("big", "value > 1", ["day"]),
+        Route("no", "false", ["day"]),
+    ]
     counts = store.apply(lambda tx: tx.route(rows((MONDAY, 1), (TUESDAY, 3), (WEDNESDAY, None)), *routes))
     assert counts == {"odd": 2, "big": 1, "no": 0}
     assert [rows_of(store.read(route.table)) for route in routes] == [[(1,), (3,)], [(TUESDAY,)], []]
 
 
+def test_many_small_appends_are_united_without_losing_rows(store, rows, monkeypatch):
+    monkeypatch.setattr("barcube.sources.store._FOLDERS_TO_UNITE", 3)
+
+    def append_to_both(transaction):
+        transaction.append("flat", rows((MONDAY, transaction.version)))
+        transaction.append("dated", rows((MONDAY, transaction.version), (TUESDAY, 0)), "day")
+        transaction.append("empty", rows())
+
+    for _ in range(10):
+        store.apply(append_to_both)
+    assert [len(store.snapshot().folders(table)) for table in ("flat", "dated", "empty")] == [2, 4, 0]
+    assert rows_of(store.read("flat")) == [(MONDAY, n) for n in range(10)]
+    assert rows_of(store.read("dated")) == [(MONDAY, n) for n in range(10)] + [(TUESDAY, 0)] * 10
+
+
 def test_appended_rows_may_bring_new_columns(store, rows):
     store.apply(lambda tx: tx.append("a", rows((MONDAY, 1)).drop("value")))
     store.apply(lambda tx: tx.append("a", rows((TUESDAY, 2))))

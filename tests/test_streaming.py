@@ -53,7 +53,8 @@ def test_a_batch_that_fails_is_redone_once_after_a_restart(store, feed):
     assert store.read(indicators.LIVE_INDICATORS).count() == 25
 
     job.catch_up(stream, store)
-    assert rows_of(store.read(indicators.LIVE_INDICATORS), "seq", *schemas.MEASURES) == brute_force.all_measures(bars)
+    measured = rows_of(store.read(indicators.LIVE_INDICATORS), "seq", *schemas.MEASURES)
+    assert measured == brute_force.all_measures(bars)
     assert store.read("live_indicators_tails").count() == 19
 
 
@@ -73,16 +74,19 @@ def test_a_batch_that_spark_offers_again_is_not_applied_twice(store, feed, monke
 
 
 def test_a_running_job_keeps_its_table_current(store, feed):
+    def opens_and_closes():
+        return rows_of(windows.read_tumbling_windows(store.snapshot()), "open_price", "close_price")
+
     bars = arriving([bar("A", 7, close=2), bar("A", 3, close=1)])
     query = windows.tumbling_windows().start(feed(bars[:1]), store, interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert rows_of(windows.read_tumbling_windows(store.snapshot()), "open_price", "close_price") == [(2, 2)]
+        assert opens_and_closes() == [(2, 2)]
         feed(bars[1:])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(windows.read_tumbling_windows(store.snapshot()), "open_price", "close_price") == [(1, 2)]
+    assert opens_and_closes() == [(1, 2)]
 
 
 def test_count_windows_do_not_depend_on_batch_boundaries(store, step):
@@ -125,7 +129,11 @@ def test_each_csv_file_is_ingested_once_across_restarts(spark, store, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     # The second file is made up to have an unusable header.
-    files = [csv_lines([bar("A", 0), bar("A", 1, close=None)]), ["when,what", "1,2"], csv_lines([bar("B", 0)] * 2)]
+    files = [
+        csv_lines([bar("A", 0), bar("A", 1, close=None)]),
+        ["when,what", "1,2"],
+        csv_lines([bar("B", 0)] * 2),
+    ]
     for number, lines in enumerate(files):
         (folder / f"{number}.csv").write_text("\n".join(lines))
         intake.ingest_bar_files().catch_up(watch_files(spark, str(folder)), store)

@@ -1,7 +1,7 @@
 """Loading, continuing, pruning and refreshing a warehouse."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -19,6 +19,9 @@ from tests.comparing import in_order, rows_of
 KEEP_30 = LoadSettings(run_date=date(2025, 2, 3))
 KEEP_ALL = replace(KEEP_30, keep_latest=0)
 
+MASTER_CSV = "ticker,company_name,sector,industry,exchange\nlst,Listed,Food,Bread,NYSE"
+PRESETS_XML = '<all><stock ticker="PRE" sector="Tools"/><stock ticker="LST"/></all>'
+
 # Two windows each, which hold the volumes 36 to 65 and 41 to 70.
 SEVENTY_BARS = arriving(bar(ticker, n, volume=n + 1) for n in range(70) for ticker in "ABCDEFGH")
 
@@ -33,8 +36,8 @@ def test_load_from_csv_and_xml_files(spark, tmp_path):
     (tmp_path / "bars").mkdir()
     # The last line is made up to be rejected.
     (tmp_path / "bars/1.csv").write_text("\n".join([*csv_lines(bars[:198]), "cut off"]))
-    (tmp_path / "master.csv").write_text("ticker,company_name,sector,industry,exchange\nlst,Listed,Food,Bread,NYSE")
-    (tmp_path / "presets.xml").write_text('<all><stock ticker="PRE" sector="Tools"/><stock ticker="LST"/></all>')
+    (tmp_path / "master.csv").write_text(MASTER_CSV)
+    (tmp_path / "presets.xml").write_text(PRESETS_XML)
     inputs = [str(tmp_path / name) for name in ("bars", "master.csv", "presets.xml")]
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), KEEP_30)
 
@@ -123,6 +126,19 @@ def test_pruning_keeps_the_newest_facts_across_tickers(spark, monkeypatch, rows_
     assert warehouse.cuboid("apex").first().row_count == 480
 
 
+@pytest.mark.parametrize("geometry", [WindowGeometry(), WindowGeometry(2, 7, 0, 1)], ids=str)
+def test_pruning_during_a_load_leaves_the_same_facts_as_pruning_afterwards(spark, geometry):
+    bars = arriving(random_walk("A", 400, step=timedelta(seconds=7)) + random_walk("B", 46))
+    during = Warehouse(spark, settings=replace(KEEP_30, window=geometry, keep_latest=41))
+    afterwards = Warehouse(spark, settings=replace(KEEP_ALL, window=geometry))
+    # The second delivery's bars of A are older than those already loaded.
+    for warehouse in (during, afterwards):
+        warehouse.load_bars(frame(spark, bars[203:400]), "first")
+        warehouse.load_bars(frame(spark, bars[:203] + bars[400:]), "second")
+    afterwards.prune_facts(41)
+    assert contents(during) == contents(afterwards)
+
+
 def test_a_full_refresh_keeps_the_dimensions_and_restarts_the_rest(spark):
     bars, warehouse = frame(spark, SEVENTY_BARS), Warehouse(spark, settings=KEEP_30)
     warehouse.load_bars(bars, "all")
@@ -134,9 +150,11 @@ def test_a_full_refresh_keeps_the_dimensions_and_restarts_the_rest(spark):
         reshaped.load_bars(bars, "more")
 
     warehouse.empty_facts()
-    assert contents(warehouse) == {name: rows if name in (DIM_STOCK, DIM_TIME) else [] for name, rows in loaded.items()}
+    left = {name: rows for name, rows in contents(warehouse).items() if rows}
+    assert left == {name: loaded[name] for name in (DIM_STOCK, DIM_TIME)}
     reshaped.load_bars(bars, "all")
-    assert rows_of(reshaped.table(DIM_WINDOW), "window_id", "window_type") == [(n, "TUMBLING") for n in range(1, 9)]
+    windows = rows_of(reshaped.table(DIM_WINDOW), "window_id", "window_type")
+    assert windows == [(n, "TUMBLING") for n in range(1, 9)]
     assert rows_of(reshaped.table(FACTS), "bar_key", "ingestion_ts") == [(n, stamped) for n in range(1, 561)]
     assert rows_of(reshaped.table(DIM_STOCK)) == loaded[DIM_STOCK]
     assert reshaped.lattice().isEmpty()
