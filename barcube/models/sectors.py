@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
 from barcube.functions.text import literal
-from barcube.operators.bars import usable_bars
 from barcube.operators.joins import by_size, lookup
-from barcube.operators.market import minute_returns
+from barcube.operators.market import minute_changes
 from barcube.operators.stocks import UNKNOWN, with_attributes
-from barcube.session import side_by_side
 from barcube.sources.scratch import materialize
 
 
@@ -21,11 +19,8 @@ def suggest_sectors(bars: DataFrame, stocks: DataFrame, min_returns: int = 100)
     correlated with every sector's pooled returns, from which the ticker itself is left out, so
     its own label never speaks for it. With nothing to compare, the commonest sector is named.
     """
-    residuals, fallback = side_by_side(
-        bars.sparkSession,
-        lambda: materialize(with_attributes(_residual_returns(bars), stocks, "sector")),
-        lambda: _commonest_other_sector(bars, stocks),
-    )
+    moves = materialize(with_attributes(_scaled_returns(bars), stocks, "sector"))
+    residuals = _without_market(moves.where("move IS NOT NULL"))
     pools = summarize(
         residuals.where(f"sector <> '{UNKNOWN}'"),
         ["minute_no", "sector AS candidate"],
@@ -48,31 +43,33 @@ def suggest_sectors(bars: DataFrame, stocks: DataFrame, min_returns: int = 100)
         scores.where("evidence IS NOT NULL"), ["ticker"], best="max(struct(evidence, candidate))"
     )
     tickers = judged.select("ticker", "minute_count", "sector").distinct()
-    return tickers.join(best, "ticker", "left").selectExpr(
-        "ticker", "minute_count", "sector", f"coalesce(best.candidate, {fallback}) AS suggested_sector"
-    )
+    suggestion = f"coalesce(best.candidate, {_commonest_other_sector(moves)}) AS suggested_sector"
+    return tickers.join(best, "ticker", "left").selectExpr("ticker", "minute_count", "sector", suggestion)
 
 
-def _residual_returns(bars: DataFrame) -> DataFrame:
-    """Minute returns in units of the ticker's volatility, less what the market explains."""
+def _scaled_returns(bars: DataFrame) -> DataFrame:
+    """Each traded minute's `move`: its return, if it has one, in units of the ticker's volatility."""
     of_ticker = "OVER (PARTITION BY ticker)"
     volatility = f"sqrt(avg(minute_return * minute_return) {of_ticker})"
-    scaled = minute_returns(bars).selectExpr(
+    return minute_changes(bars).selectExpr(
         "ticker",
         "minute_no",
-        f"count(*) {of_ticker} AS minute_count",
-        f"coalesce(try_divide(minute_return, {volatility}), 0) AS move",
+        f"count(minute_return) {of_ticker} AS minute_count",
+        f"IF(minute_return = 0, 0, try_divide(minute_return, {volatility})) AS move",
     )
-    paired = lookup(scaled, summarize(scaled, ["minute_no"], market="avg(move)"), ["minute_no"])
-    beta = f"try_divide(sum(move * market) {of_ticker}, sum(market * market) {of_ticker})"
-    residual = f"move - coalesce({beta}, 0) * market AS residual"
-    return paired.selectExpr("ticker", "minute_no", "minute_count", residual)
 
 
-def _commonest_other_sector(bars: DataFrame, stocks: DataFrame) -> str:
+def _without_market(moves: DataFrame) -> DataFrame:
+    """Add `residual`: what is left of a move after a regression on the minute's mean move."""
+    market = summarize(moves, ["minute_no"], market="avg(move)")
+    paired = lookup(moves, by_size(market), ["minute_no"])
+    betas = summarize(paired, ["ticker"], beta="try_divide(sum(move * market), sum(market * market))")
+    return derive(paired.join(by_size(betas), "ticker"), residual="move - coalesce(beta, 0) * market")
+
+
+def _commonest_other_sector(traded: DataFrame) -> str:
     """SQL for the sector of most other traded tickers, given a ticker's own `sector`."""
-    traded = with_attributes(usable_bars(bars).select("ticker").distinct(), stocks, "sector")
-    sizes = summarize(traded.where(f"sector <> '{UNKNOWN}'"), ["sector"], lack="-count(*)")
+    sizes = summarize(traded.where(f"sector <> '{UNKNOWN}'"), ["sector"], lack="-count(DISTINCT ticker)")
     # Leaving one ticker out can only let the runner-up overtake.
     choices = [
         f"struct({lack} + int(sector = {literal(name)}) AS lack, {literal(name)} AS name)"

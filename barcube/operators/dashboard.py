@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcube.functions.clock import minute_number, minute_start
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
+from barcube.functions.exact import TICKS_PER_UNIT
 from barcube.functions.text import non_blank
+from barcube.operators.count_windows import WINDOWS_HOLDING_BAR
 from barcube.operators.facts import star_join
-from barcube.operators.lattice import ADD_FACT_TOTALS, CUBOIDS, DIMENSIONS, METRICS, fact_totals
+from barcube.operators.lattice import CUBOIDS, DIMENSIONS, METRICS
 from barcube.operators.series import Series
 from barcube.operators.stocks import with_attributes, with_defaults
 
 DEFAULT_CUBOID = "apex"
 DEFAULT_METRIC = "volume_avg"
 
-SERIES_TOTALS = {name: ADD_FACT_TOTALS[name] for name in ("row_count", "volume_sum", "sma_sum")}
-_METRIC_VALUE = """CASE metric
+SERIES_TOTALS = {name: f"sum({name})" for name in ("row_count", "volume_sum", "sma_ticks")}
+_METRIC_VALUE = f"""CASE metric
     WHEN 'volume_sum' THEN double(volume_sum)
-    WHEN 'volume_avg' THEN double(volume_sum) / row_count
-    WHEN 'sma_sum' THEN double(sma_sum)
-    WHEN 'sma_avg' THEN double(sma_sum) / row_count END"""
+    WHEN 'volume_avg' THEN volume_sum / row_count
+    WHEN 'sma_sum' THEN sma_ticks / {TICKS_PER_UNIT}
+    WHEN 'sma_avg' THEN sma_ticks / ({TICKS_PER_UNIT} * row_count) END"""
 
 
 def single_request(
@@ -69,7 +71,13 @@ def request_totals(
 
     `tickers` lists, once each, at least the tickers of those bars.
     """
-    minutes = fact_totals(placed, ["ticker", f"{minute_number('ts')} AS minute_no"])
+    minutes = summarize(
+        placed,
+        ["ticker", f"{minute_number('ts')} AS minute_no"],
+        row_count=f"sum{WINDOWS_HOLDING_BAR}",
+        volume_sum=f"sum(volume * {WINDOWS_HOLDING_BAR})",
+        sma_ticks=f"sum(double(sma_20_ticks) * {WINDOWS_HOLDING_BAR})",
+    )
     described = with_attributes(tickers, stocks, *DIMENSIONS)
     return _total_by_request(minutes, described, "ticker", requests)
 
@@ -83,7 +91,7 @@ def stored_request_totals(
         ["stock_key", "time_key"],
         row_count="count(*)",
         volume_sum="sum(volume)",
-        sma_sum="sum(sma_20)",
+        sma_ticks=f"double(sum(sma_20) * {TICKS_PER_UNIT})",
     )
     first_seen = "CAST(concat(trade_date, ' ', trade_time) AS TIMESTAMP_NTZ)"
     clock = times.selectExpr("time_key", f"{minute_number(first_seen)} AS minute_no")

@@ -43,9 +43,12 @@ _SAFE_IN_BIGINT = 2.0**61
 
 
 def sma(series: Series, name: str, periods: int) -> Passes:
-    """The simple moving average of the close. It looks back `periods - 1` bars."""
-    mean = from_ticks(rounded_quotient(name, f"least(row_no, {periods})"))
-    return [*series.trailing_sum(name, "close_ticks", periods), {name: mean}]
+    """The simple moving average of the close, also as `<name>_ticks`. It looks back `periods - 1` bars."""
+    mean = rounded_quotient(name, f"least(row_no, {periods})")
+    return [
+        *series.trailing_sum(name, "close_ticks", periods),
+        {name: from_ticks(mean), f"{name}_ticks": mean},
+    ]
 
 
 def rsi(series: Series, name: str, periods: int) -> Passes:
@@ -83,7 +86,7 @@ def rsi_zone(rsi: str, zones: RsiZones = RsiZones()) -> str:
 
 
 def bars_to_remember(periods: IndicatorPeriods) -> int:
-    """How long the tails must be that `measure_bars` continues from."""
+    """How long the tails must be that `measured_series` continues from."""
     return max(periods.sma - 1, periods.rsi)
 
 

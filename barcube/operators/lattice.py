@@ -33,7 +33,7 @@ CUBOIDS = {
 METRICS = ("volume_sum", "volume_avg", "sma_sum", "sma_avg")
 
 # How totals of facts, and totals of plain bars, combine into greater ones.
-ADD_FACT_TOTALS = {
+_ADD_FACT_TOTALS = {
     "row_count": "sum(row_count)",
     "volume_sum": "sum(volume_sum)",
     "sma_sum": "sum(sma_sum)",
@@ -78,12 +78,12 @@ def fact_totals(placed: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFra
 
 def fact_lattice(ticker_totals: DataFrame, stocks: DataFrame) -> DataFrame:
     """All eight cuboids from `fact_totals` per ticker, under the stocks' current attributes."""
-    return _with_means(_cube(with_attributes(ticker_totals, stocks, *DIMENSIONS), ADD_FACT_TOTALS))
+    return _with_means(_cube(with_attributes(ticker_totals, stocks, *DIMENSIONS), _ADD_FACT_TOTALS))
 
 
 def merge_lattices(rows: DataFrame) -> DataFrame:
     """Add up lattice rows of the same cuboid and group. Means are the new sum over the new count."""
-    return _with_means(summarize(rows, ["cuboid", *DIMENSIONS], **ADD_FACT_TOTALS))
+    return _with_means(summarize(rows, ["cuboid", *DIMENSIONS], **_ADD_FACT_TOTALS))
 
 
 def traded_totals(bars: DataFrame, *keys: str) -> DataFrame:

@@ -49,7 +49,7 @@ def _clip_within_tasks(returns: DataFrame, deviations: float) -> DataFrame:
             spreads = np.sqrt(np.bincount(owner, offsets**2)[owner] / sizes)
             far = (spreads > 0) & (np.abs(offsets) > deviations * spreads)
             removed_in[left[far]] = pass_no
-            left, pass_no = left[~far & np.isin(owner, owner[far])], pass_no + 1
+            left, pass_no = left[~far & (np.bincount(owner, far) > 0)[owner]], pass_no + 1
         clipped = tickers.drop_columns("opens").append_column("round_no", pa.array(removed_in))
         return clipped.filter(removed_in > 0).to_batches()
 

@@ -106,12 +106,11 @@ def profile_series(rows: DataFrame, keys: Sequence[str], weight: str = "0") -> P
     default = min(max(total // cores, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
     rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(default)))
     long = [series for series in largest if series.size > rows_per_task]
-    rest = total - sum(series.size for series in long)
     return Profile(
         keys=tuple(keys),
         long_keys=tuple(series.key_hash for series in long) if len(long) <= _MAX_LISTED_KEYS else None,
         rows_per_task=rows_per_task,
-        partitions=max(2, min(cores, rest // _MIN_BLOCK_ROWS), rest // _ROWS_PER_PARTITION),
+        partitions=_partitions_for(total - sum(series.size for series in long), cores),
         longest=largest[0].size,
         heaviest=overall.get["weight"] or 0,
     )
@@ -257,6 +256,12 @@ class Series:
         return totals.selectExpr(*self.keys, "_block", *carried)
 
 
+def _partitions_for(rows: int, cores: int) -> int:
+    """Enough to use every core, in a few waves that even out, and to keep each partition small."""
+    waves = min(max(rows // (cores * _MIN_ROWS_PER_TASK), 1), 3)
+    return max(2, min(waves * cores, rows // _MIN_BLOCK_ROWS), rows // _ROWS_PER_PARTITION)
+
+
 def _cut_into_blocks(
     numbered: DataFrame, profile: Profile, lookback: int, lookahead: int
 ) -> DataFrame:

@@ -16,6 +16,7 @@ def write_parquet(rows: DataFrame, folder: str, partition: str | None = None) ->
         "parquet.writer.version": "v2",
         "parquet.enable.dictionary": "false",
         "parquet.block.row.count.limit": "250000",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     for name, kind in rows.dtypes:
         if kind == "string":
