@@ -108,6 +108,12 @@ def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return _warehouse(spark, arguments).run_catalog(catalog, requests)
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query over the warehouse's tables and cuboids."""
+    _warehouse(spark, arguments).create_views()
+    return spark.sql(arguments.query, args=arguments.parameters)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job from barcube.plans, such as market.daily_risk, on a folder of input tables."""
     module, _, name = arguments.job.rpartition(".")
@@ -179,6 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--catalog", required=True)
     catalog.add_argument("--requests", required=True)
 
+    sql = add(_sql, warehouse, rows)
+    sql.add_argument("query")
+    sql.add_argument("--parameters", type=json.loads, help="a JSON object with values for :name markers")
+
     run = add(_run, rows)
     run.add_argument("job")
     run.add_argument("data_dir")

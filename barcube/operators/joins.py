@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from barcube.functions.columns import derive
 from barcube.sources.scratch import materialize_and_measure
 
-_MAX_BROADCAST_ROWS = 1_000_000
+_MAX_BROADCAST_ROWS = 250_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

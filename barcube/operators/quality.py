@@ -127,11 +127,7 @@ def star_findings(
     facts: DataFrame, times: DataFrame, stocks: DataFrame, windows: DataFrame
 ) -> DataFrame:
     """Each repeated `bar_key`, and each time, stock or window key that has no dimension row."""
-    dimensions = {
-        "time_key": times,
-        "stock_key": stocks,
-        "window_key": windows.withColumnRenamed("window_id", "window_key"),
-    }
+    dimensions = {"time_key": times, "stock_key": stocks, "window_key": windows.hint("merge")}
     findings = repeated_keys(facts, "bar_key").selectExpr("'repeated'", "'bar_key'", "*")
     for name, dimension in dimensions.items():
         orphans = summarize(facts, [name], row_count="count(*)").join(dimension, name, "anti")

@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barcube.functions.clock import trade_date, trading_session
 from barcube.functions.columns import named, summarize
 from barcube.operators.bars import usable_bars
+from barcube.operators.joins import lookup
 from barcube.operators.stocks import tag_bars, with_attributes
 from barcube.settings import TradingHours
+from barcube.sources.scratch import materialize
 
 
 def ticker_sketches(bars: DataFrame, stocks: DataFrame, log_buckets: int = 14) -> DataFrame:
@@ -72,33 +74,35 @@ def heavy_tickers(bars: DataFrame, share: float = 0.01, error: float = 0.0025) -
     """
     counters = math.ceil(1 / error)
     keys = ["trade_date", "ticker"]
+    summary = pa.schema({"trade_date": pa.date32(), "ticker": pa.string(), "volume": pa.int64()})
+
+    def add_up(tables: list[pa.Table], by: list[str]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(by, use_threads=False).aggregate([("volume", "sum")])
+        return sums.select([*by, "volume_sum"]).rename_columns([*by, "volume"])
+
+    def thin_out(sums: pa.Table) -> pa.Table:
+        """Lower each date's counters by the largest one that there is no room for."""
+        sums = sums.sort_by([("trade_date", "ascending"), ("volume", "descending")])
+        days, volumes = sums["trade_date"].to_numpy(), sums["volume"].to_numpy()
+        first_out, end = np.searchsorted(days, days) + counters, np.searchsorted(days, days, "right")
+        left = volumes - np.where(first_out < end, volumes.take(first_out, mode="clip"), 0)
+        return sums.select(keys).append_column("volume", pa.array(left)).filter(left > 0)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Gives the counters and, under a null ticker, the volume that was taken off them."""
-        kept, taken_off = {}, {}
+        """Gives the counters and, under a null ticker, each date's exact volume."""
+        kept, totals = summary.empty_table(), summary.empty_table().drop_columns("ticker")
         for batch in batches:
-            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([("volume", "sum")])
-            for day, new in sums.to_pandas().groupby("trade_date"):
-                volumes = new.set_index("ticker")["volume_sum"]
-                if day in kept:
-                    volumes = pd.concat([kept[day], volumes]).groupby(level=0).sum()
-                floor = volumes.nlargest(counters + 1).iloc[-1] if len(volumes) > counters else 0
-                kept[day] = volumes[volumes > floor] - floor
-                taken_off[day] = taken_off.get(day, 0) + volumes.sum() - kept[day].sum()
-        for day, volumes in kept.items():
-            yield pa.record_batch(
-                {
-                    "trade_date": [day] * (len(volumes) + 1),
-                    "ticker": pa.array([*volumes.index, None], pa.string()),
-                    "volume": pa.array([*volumes, taken_off[day]], pa.int64()),
-                }
-            )
+            new = pa.table(batch).cast(summary)
+            kept = thin_out(add_up([kept, new], keys))
+            totals = add_up([totals, new.drop_columns("ticker")], ["trade_date"])
+        yield from kept.to_batches()
+        yield from totals.add_column(1, "ticker", pa.nulls(len(totals), pa.string())).to_batches()
 
     traded = usable_bars(bars).where("volume > 0")
     traded = traded.selectExpr(f"{trade_date('ts')} AS trade_date", "ticker", "volume")
     summaries = traded.mapInArrow(summarize_partition, "trade_date date, ticker string, volume long")
-    estimates = summarize(summaries, keys, volume_estimate="sum(volume)")
-    days = summarize(estimates, ["trade_date"], day_volume="sum(volume_estimate)")
-    is_heavy = f"IF(ticker IS NULL, 0, volume_estimate) >= {share - error!r}D * day_volume"
-    heavy = estimates.join(days, "trade_date").where(is_heavy)
+    merged = materialize(summarize(summaries, keys, volume_estimate="sum(volume)"))
+    days = merged.where("ticker IS NULL").selectExpr("trade_date", "volume_estimate AS day_volume")
+    compared = lookup(merged.where("ticker IS NOT NULL"), days, ["trade_date"])
+    heavy = compared.where(f"volume_estimate >= {share - error!r}D * day_volume")
     return heavy.selectExpr(*keys, "day_volume", "volume_estimate")

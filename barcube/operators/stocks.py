@@ -12,10 +12,9 @@ from barcube.functions.clock import trade_date
 from barcube.functions.columns import derive, summarize
 from barcube.functions.text import non_blank
 from barcube.operators.bars import usable_bars, with_clean_tickers
-from barcube.operators.joins import lookup
+from barcube.operators.joins import by_size, lookup
 from barcube.operators.numbering import number_rows
 from barcube.schemas import STOCK_ATTRIBUTES, STOCK_COLUMNS
-from barcube.sources.scratch import materialize
 
 UNKNOWN = "UNKNOWN"
 
@@ -182,7 +181,7 @@ def with_stock_as_of(bars: DataFrame, stored: DataFrame, *attributes: str) -> Da
     )
     newest = f"max_by(struct({', '.join(['stock_key', *attributes])}), stock_key)"
     resolved = summarize(valid, ["ticker", "trade_date"], stock=newest)
-    resolved = materialize(resolved.selectExpr("ticker", "trade_date", "stock.*"))
+    resolved = by_size(resolved.selectExpr("ticker", "trade_date", "stock.*"))
     return lookup(dated, resolved, ["ticker", "trade_date"])
 
 

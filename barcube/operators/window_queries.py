@@ -110,7 +110,7 @@ def run_catalog(
         raise ValueError("the catalog has no enabled query")
 
     asked = requested_windows(requests).withColumnRenamed("window_no", "requested_no")
-    keys = windows.selectExpr("ticker", "window_no", "window_id AS window_key")
+    keys = windows.selectExpr("ticker", "window_no", "window_key").hint("merge")
     closed = keys.withColumnRenamed("window_no", "requested_no")
     needed = ", ".join(dict.fromkeys(_SCOPES[query.scope][0] for query in queries))
     asked = derive(

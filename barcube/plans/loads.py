@@ -71,11 +71,11 @@ def incremental_load(
     closing = ("vwap", "sma_20", "ema_9", "rsi_14")
     totals = summarize(
         warehouse.table(FACTS),
-        ["window_key AS window_id"],
+        ["window_key"],
         volume_sum="sum(volume)",
         **{name: f"max({name}) FILTER (WHERE is_window_last_bar)" for name in closing},
     )
-    return warehouse.table(DIM_WINDOW).join(totals, "window_id").selectExpr(
+    return _with_windows(warehouse, totals).selectExpr(
         "ticker", "window_no", "load_no AS run_no", "window_start_ts", "window_end_ts", "volume_sum", *closing
     )
 
@@ -132,17 +132,22 @@ def _deliveries(bars: DataFrame, *cuts: date) -> list[tuple[str, DataFrame]]:
     return [*deliveries, (f"since {cuts[-1]}", bars)]
 
 
+def _with_windows(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
+    """Join totals per window to the registry. Both grow with the bars, so neither is broadcast."""
+    return warehouse.table(DIM_WINDOW).join(totals.hint("merge"), "window_key")
+
+
 def _progress(warehouse: Warehouse, stage: str) -> DataFrame:
     """Per ticker, the windows and facts that readers see now."""
     totals = summarize(
         warehouse.table(FACTS),
-        ["window_key AS window_id"],
+        ["window_key"],
         fact_rows="count(*)",
         volume_sum="sum(volume)",
         sma_sum="sum(sma_20)",
     )
     return summarize(
-        warehouse.table(DIM_WINDOW).join(totals, "window_id"),
+        _with_windows(warehouse, totals),
         [f"'{stage}' AS stage", "ticker"],
         window_count="count(*)",
         fact_rows="sum(fact_rows)",

@@ -72,7 +72,8 @@ def claim_new_lines(transaction: Transaction, files: DataFrame) -> DataFrame | N
 
 
 def is_table(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
+    """Whether a location is a Parquet table or one of its files."""
+    return re.search(r"\.parquet(/[^/]*)?\Z", location) is not None
 
 
 def _read_files(spark: SparkSession, ids: Mapping[str, int]) -> DataFrame:

@@ -83,7 +83,7 @@ def drop_repeats() -> StreamJob:
         firsts = summarize(dated, key, seq="min(seq)", **values)
         seen = transaction.read_if_present(FIRST_ARRIVALS)
         if seen is not None:
-            firsts = firsts.join(seen.where(on_dates_of(dated)), key, "anti")
+            firsts = firsts.join(seen.where(on_dates_of(dated)).hint("merge"), key, "anti")
         return transaction.append(FIRST_ARRIVALS, by_date(firsts), "trade_date")
 
     return StreamJob("drop_repeats", step)

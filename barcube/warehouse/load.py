@@ -79,12 +79,13 @@ def stage_bars(
     )
 
     load_no = notes.get("loads", 0) + 1
+    registry = derive(registry, window_key="window_id", load_no=str(load_no))
     facts = build_facts(candidates, registry, transaction.read(DIM_STOCK), geometry, settings.load_time)
     facts_before = notes.get("facts_stored", 0)
     facts_stored, _ = side_by_side(
         spark,
         lambda: _store_facts(transaction, facts, settings.keep_latest),
-        lambda: transaction.append(DIM_WINDOW, derive(registry, load_no=str(load_no))),
+        lambda: transaction.append(DIM_WINDOW, registry),
     )
 
     notes.update(loads=load_no, windows_closed=notes.get("windows_closed", 0) + windows)

@@ -8,8 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcube.operators import dashboard, quality
-from barcube.operators.lattice import one_cuboid
+from barcube.operators import dashboard, lattice, quality
 from barcube.operators.stocks import latest_master, merge_with_history, refresh_stocks
 from barcube.operators.window_queries import CatalogQuery, run_catalog
 from barcube.schemas import STOCK_COLUMNS
@@ -94,7 +93,16 @@ class Warehouse:
 
     def cuboid(self, name: str) -> DataFrame:
         """One cuboid. Only its own folder is read."""
-        return one_cuboid(self.lattice(), name)
+        return lattice.one_cuboid(self.lattice(), name)
+
+    def create_views(self) -> None:
+        """Offer every table as it is now to `spark.sql`, and each cuboid as `cuboid_<name>`."""
+        snapshot = self.store.snapshot()
+        views = {name: snapshot.read(name) for name in snapshot.table_names()}
+        if CUBOIDS in views:
+            views |= {f"cuboid_{name}": lattice.one_cuboid(views[CUBOIDS], name) for name in lattice.CUBOIDS}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
 
     def series(self, requests: DataFrame) -> DataFrame:
         """Each dashboard request's per-minute series over the stored facts."""

@@ -56,6 +56,10 @@ def test_a_warehouse_is_loaded_from_files_continued_by_a_stream_and_queried(run,
     assert json.loads(run("load", *warehouse, "--bars", tmp_path / "bars.csv"))["facts_stored"] == 2
     assert json.loads(run("stream", *warehouse, "--feed", tmp_path / "feed", "--once"))["facts_stored"] == 4
     assert "|46.0000" in run("slice", *warehouse, "--cuboid", "company", "--metric", "volume_sum")
+    before = """SELECT sum(volume) FROM fact_stock_bar JOIN dim_window USING (window_key)
+                WHERE window_id = :n - 1"""
+    assert "|21 " in run("sql", *warehouse, before, "--parameters", '{"n": 2}')
+    assert "|UNKNOWN" in run("sql", *warehouse, "SELECT sector FROM cuboid_sector")
     assert json.loads(run("prune", *warehouse, "--keep", 3)) == {"facts_removed": 1}
     run("series", *warehouse, "--result", tmp_path / "series")
     assert pq.read_table(tmp_path / "series")["metric_value"].to_pylist() == [11, 12, 13]

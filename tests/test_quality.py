@@ -21,7 +21,7 @@ def test_ranges_and_sets_are_checked_on_any_table(spark):
 def test_repeated_fact_keys_and_orphans_are_found(spark):
     keys = [(63, 1, 1, 1), (63, 1, 1, 1), (64, 2, 1, 1), (127, 1, 3, 4), (-1, 1, None, 4)]
     facts = frame(spark, keys, "bar_key bigint, time_key bigint, stock_key bigint, window_key bigint")
-    dimensions = [frame(spark, [(1,)], f"{key} bigint") for key in ("time_key", "stock_key", "window_id")]
+    dimensions = [frame(spark, [(1,)], f"{key} bigint") for key in ("time_key", "stock_key", "window_key")]
     assert rows_of(quality.star_findings(facts, *dimensions)) == [
         ("orphan", "stock_key", None, 1),
         ("orphan", "stock_key", 3, 1),
