@@ -1,7 +1,8 @@
 """Count windows: every few bars, a ticker's last so many bars.
 
 Windows overlap, so a bar lies in several. Which ones follows from its number alone, as a range
-`first_window` to `last_window`. Totals therefore never need a copy of the bar for each window.
+`first_window` to `last_window`. A bar that has such a range is called placed. Totals therefore
+never need a copy of the bar for each window.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from barcube.operators.numbering import Numbered, number_rows
 from barcube.operators.series import Series
 from barcube.settings import WindowGeometry
 
+CLOSING_ORDER = ("ts", "ticker", "bar_no")
+
 IS_IN_A_WINDOW = "first_window <= last_window"
 WINDOWS_HOLDING_BAR = "(last_window - first_window + 1)"
 
@@ -151,21 +154,23 @@ def per_stretch(windows: DataFrame, geometry: WindowGeometry) -> DataFrame:
     return derive(possible, first_window=f"explode(sequence({earliest}, window_no))")
 
 
-def register_windows(bounded: DataFrame, geometry: WindowGeometry, after: int = 0) -> Numbered:
+def register_windows(
+    bounded: DataFrame, geometry: WindowGeometry, after: int = 0, order: Sequence[str] = CLOSING_ORDER
+) -> Numbered:
     """The window dimension, from `with_window_bounds`.
 
-    `window_id` counts on from `after` in closing order, across all tickers.
+    `window_id` counts on from `after` across all tickers, in the `order` of the closing bars.
     """
     closed = bounded.where("window_start_ts IS NOT NULL").selectExpr(
-        "ticker", "first_window AS window_no", "window_start_ts", "ts AS window_end_ts"
+        *dict.fromkeys(["ticker", "first_window AS window_no", "window_start_ts", "ts", *order])
     )
-    windows, count = number_rows(closed, ["window_end_ts", "ticker", "window_no"], "window_id", after)
+    windows, count = number_rows(closed, order, "window_id", after)
     registry = windows.selectExpr(
         "window_id",
         "ticker",
         "window_no",
         "window_start_ts",
-        "window_end_ts",
+        "ts AS window_end_ts",
         f"smallint({geometry.size}) AS window_size_min",
         f"smallint({geometry.slide}) AS slide_size_min",
         f"'{geometry.kind}' AS window_type",
@@ -176,12 +181,12 @@ def register_windows(bounded: DataFrame, geometry: WindowGeometry, after: int =
 
 
 def first_closings(bars: DataFrame, geometry: WindowGeometry = WindowGeometry()) -> DataFrame:
-    """`ticker` and `window_end_ts` of every ticker's first closed window.
+    """For every `ticker` that closes a window, the time that its first one `closed_at`.
 
     Spark keeps only each task's earliest bars of a ticker before it shuffles them.
     """
     place = "row_number() OVER (PARTITION BY ticker ORDER BY ts)"
-    ranked = usable_bars(bars).selectExpr("ticker", "ts AS window_end_ts", f"{place} AS bar_no")
+    ranked = usable_bars(bars).selectExpr("ticker", "ts AS closed_at", f"{place} AS bar_no")
     closes = f"bar_no = {geometry.first_closing_bar} AND {geometry.ever_closes}"
     return ranked.where(closes).drop("bar_no")
 

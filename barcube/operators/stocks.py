@@ -91,9 +91,9 @@ def refresh_stocks(
 ) -> DataFrame:
     """The dimension after inserting presets, upserting the master and adding stubs, in that order.
 
-    `presets` and `master` come from `latest_per_ticker`. `closings` holds the `window_end_ts` of
-    tickers' first windows. The master overwrites current rows and keeps no history; the others
-    only add tickers that lack a current row. `action` is 'kept', 'updated', 'inserted' or
+    `presets` and `master` come from `latest_per_ticker`. `closings` holds the time that each
+    ticker's first window `closed_at`. The master overwrites current rows and keeps no history; the
+    others only add tickers that lack a current row. `action` is 'kept', 'updated', 'inserted' or
     'stubbed'.
     """
     offers = []
@@ -103,7 +103,7 @@ def refresh_stocks(
         offers.append(_offer(master, step=2, trust=3))
     if closings is not None:
         stubs = derive(closings, **ATTRIBUTE_DEFAULTS, first_place="array(0L)")
-        offers.append(_offer(stubs, step=3, trust=1, moment="window_end_ts"))
+        offers.append(_offer(stubs, step=3, trust=1, moment="closed_at"))
     known = derive(stored, action="'kept'") if master is None else _overwritten(stored, master)
     known = known.selectExpr(*STOCK_COLUMNS, "action")
     if not offers:
@@ -123,9 +123,9 @@ def unknown_tickers(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def stub_stocks(unknown: DataFrame, stored: DataFrame, run_date: date) -> DataFrame:
-    """New placeholder rows for unknown tickers, keyed in the order of their `window_end_ts`."""
+    """New placeholder rows for unknown tickers, keyed by when their first window `closed_at`."""
     stubs = derive(unknown, **ATTRIBUTE_DEFAULTS, action="'stubbed'")
-    return _new_versions(stubs, ["window_end_ts", "ticker"], stored, run_date).drop("action")
+    return _new_versions(stubs, ["closed_at", "ticker"], stored, run_date).drop("action")
 
 
 def merge_with_history(stored: DataFrame, master: DataFrame, run_date: date) -> DataFrame:

@@ -37,7 +37,7 @@ def replace_stocks(transaction: Transaction, changed: DataFrame) -> dict[str, in
 
 
 def add_stubs(transaction: Transaction, closings: DataFrame, run_date: date) -> int:
-    """Add placeholders for tickers that closed a window at `window_end_ts` but have no stock."""
+    """Add placeholders for the tickers of `closings` that have no stock, in the order of `closed_at`."""
     stored = stored_stocks(transaction)
     unknown, found = materialize_and_measure(unknown_tickers(closings, stored), tickers="count(*)")
     if found["tickers"] == 0 and DIM_STOCK in transaction.table_names():

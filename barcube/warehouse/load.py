@@ -69,10 +69,13 @@ def stage_bars(
     )
 
     placed = measured.where(IS_IN_A_WINDOW)
+    # Keys follow the order that windows close in, so they don't depend on where a feed is cut.
+    closing_order = count_windows.CLOSING_ORDER if _is_by_time(order) else order
+    windows_before = notes.get("windows_closed", 0)
     (registry, windows), stubs, candidates, *_ = side_by_side(
         spark,
-        lambda: count_windows.register_windows(placed, geometry, notes.get("windows_closed", 0)),
-        lambda: dimensions.add_stubs(transaction, _first_closings(placed), settings.run_date),
+        lambda: count_windows.register_windows(placed, geometry, windows_before, closing_order),
+        lambda: dimensions.add_stubs(transaction, _first_closings(placed, closing_order), settings.run_date),
         lambda: bars_worth_keeping(placed, settings.keep_latest),
         lambda: _update_cuboids(transaction, placed, stocks, settings),
         lambda: transaction.replace(TAILS, last_bars(measured, _tail_length(settings), _details(measured))),
@@ -88,7 +91,7 @@ def stage_bars(
         lambda: transaction.append(DIM_WINDOW, registry),
     )
 
-    notes.update(loads=load_no, windows_closed=notes.get("windows_closed", 0) + windows)
+    notes.update(loads=load_no, windows_closed=windows_before + windows)
     return LoadReport(
         rows_read=counts["new_bars"] + rejected,
         rows_rejected=rejected,
@@ -122,7 +125,7 @@ def _measure(
         *("first_window", "last_window", "window_start_ts"),
         *_details(bars, tails),
     )
-    if settings.keep_latest > 0 and order[0] == "ts":
+    if settings.keep_latest > 0 and _is_by_time(order):
         retained = may_be_retained(settings.window, settings.keep_latest)
         stays = f"NOT is_new OR {is_among_last(_tail_length(settings))} OR {retained}"
         spare = [name for name in _details(bars, tails) if name not in ("volume", "sma_20")]
@@ -142,9 +145,13 @@ def _tail_length(settings: LoadSettings) -> int:
     return max(bars_to_remember(settings.indicators), settings.window.size - 1)
 
 
-def _first_closings(placed: DataFrame) -> DataFrame:
+def _is_by_time(order: Sequence[str]) -> bool:
+    return order[0] == "ts"
+
+
+def _first_closings(placed: DataFrame, closing_order: Sequence[str]) -> DataFrame:
     closing = placed.where("window_start_ts IS NOT NULL")
-    return summarize(closing, ["ticker"], window_end_ts="min_by(ts, bar_no)")
+    return summarize(closing, ["ticker"], closed_at=f"min({closing_order[0]})")
 
 
 def _update_cuboids(

@@ -8,10 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barcube import schemas
-from barcube.settings import WindowGeometry
+from barcube.settings import LoadSettings, WindowGeometry
 from barcube.sources.bar_files import file_totals
 from barcube.sources.lines import watch_files
+from barcube.sources.store import TableStore
 from barcube.streaming import indicators, intake, replay, windows
+from barcube.streaming.warehouse import warehouse_load
+from barcube.warehouse import tables
 from tests import brute_force
 from tests.awkward_data import awkward_bars
 from tests.building import OPENING, arriving, arrow_table, bar, csv_lines, frame, random_walk
@@ -99,6 +102,17 @@ def test_count_windows_do_not_depend_on_batch_boundaries(store, step):
     )
 
 
+def test_a_warehouse_and_its_keys_do_not_depend_on_batch_boundaries(spark):
+    bars, contents = frame(spark, awkward_bars(seed=6)), []
+    for deliveries in (1, 3):
+        store = TableStore.at(spark, None)
+        replay(warehouse_load(LoadSettings(keep_latest=700)), bars, store, deliveries=deliveries)
+        names = (tables.FACTS, tables.DIM_WINDOW, tables.DIM_STOCK, tables.CUBOIDS, tables.INCOMPLETE_BARS)
+        contents.append([rows_of(store.read(name).drop("load_no")) for name in names])
+    assert all(contents[0])
+    assert contents[0] == contents[1]
+
+
 def test_bars_wait_until_no_admissible_bar_can_precede_them(store, step):
     bars = arriving(bar("A", minute, close=minute + 1) for minute in (0, 5, 12, 2, 1.5, 30))
     job = indicators.indicators_in_time_order()
