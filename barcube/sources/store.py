@@ -70,20 +70,25 @@ class Snapshot:
         """The values, as text, for which a partitioned table has folders."""
         return set(map(_partition_value, self._tables.get(table, {}).get("parts", [])))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or only the given partitions, in which case no other folder is even listed."""
         if table not in self._tables:
             raise LookupError(f"{self.store.folder} has no table {table}")
-        return self._read_parts(table, self._tables[table]["parts"])
+        parts = self._tables[table]["parts"]
+        if partitions is not None:
+            parts = [part for part in parts if _partition_value(part) in partitions]
+        return self._read_parts(table, parts)
 
     def read_if_present(self, table: str) -> DataFrame | None:
         return self.read(table) if table in self._tables else None
 
-    def with_stored(self, table: str, rows: DataFrame, where: str = "true") -> DataFrame:
-        """`rows` together with the table's rows that meet `where`, if there is such a table."""
-        stored = self.read_if_present(table)
-        if stored is None:
+    def with_stored(
+        self, table: str, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """`rows` together with what `read` gives, if there is such a table."""
+        if table not in self._tables:
             return rows
-        return rows.unionByName(stored.where(where), allowMissingColumns=True)
+        return rows.unionByName(self.read(table, partitions), allowMissingColumns=True)
 
     def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
         root, schema = f"{self.store.folder}/{table}", StructType.fromJson(self._tables[table]["schema"])
@@ -99,17 +104,15 @@ class Transaction(Snapshot):
     Several threads may write at once, each to a table of its own.
     """
 
-    def append(
-        self, table: str, rows: DataFrame, partition: str | None = None, sort: Sequence[str] = ()
-    ) -> int:
-        """Add rows, in a folder per value of `partition` and in `sort` order within each file."""
-        parts, count = self._write(table, rows, partition, sort)
+    def append(self, table: str, rows: DataFrame, partition: str | None = None) -> int:
+        """Add rows, in a folder per value of `partition`."""
+        parts, count = self._write(table, rows, partition)
         self._register(table, rows.schema, parts, keep=lambda part: True)
         return count
 
     def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> int:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        parts, count = self._write(table, rows, partition, ())
+        parts, count = self._write(table, rows, partition)
         self._register(table, rows.schema, parts, keep=lambda part: False)
         return count
 
@@ -119,11 +122,11 @@ class Transaction(Snapshot):
         rows: DataFrame,
         partition: str,
         sort: Sequence[str] = (),
-        also_drop: Collection[Any] = (),
+        also_drop: Collection[str] = (),
     ) -> int:
-        """Replace the partitions that `rows` fall into, and drop those in `also_drop`."""
+        """Replace the partitions that `rows` fall into, each file in `sort` order, and `also_drop` others."""
         parts, count = self._write(table, rows, partition, sort)
-        gone = {_partition_value(part) for part in parts} | {str(value) for value in also_drop}
+        gone = {_partition_value(part) for part in parts} | set(also_drop)
         self._register(table, rows.schema, parts, lambda part: _partition_value(part) not in gone)
         return count
 
@@ -183,7 +186,8 @@ class Transaction(Snapshot):
             for (partition, rewrites), parts in tiers.items():
                 if len(parts) >= _FOLDERS_TO_UNITE:
                     rows = self._read_parts(table, parts).hint("rebalance")
-                    united, _ = self._write(table, rows, partition.partition("=")[0], (), rewrites + 1)
+                    column = partition.partition("=")[0]
+                    united, _ = self._write(table, rows, column, rewrites=rewrites + 1)
                     entry["parts"] = [part for part in entry["parts"] if part not in parts] + united
 
     def commit(self, delivery: Delivery | None = None) -> None:
@@ -196,7 +200,7 @@ class Transaction(Snapshot):
         self.store.files.move(draft, self.store.commit_file(self.version + 1))
 
     def _write(
-        self, table: str, rows: DataFrame, partition: str | None, sort: Sequence[str], rewrites: int = 0
+        self, table: str, rows: DataFrame, partition: str | None, sort: Sequence[str] = (), rewrites: int = 0
     ) -> tuple[list[str], int]:
         """Write a new folder. Returns its parts that hold rows, and the number of those."""
         part = _new_part(rewrites)

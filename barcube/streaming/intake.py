@@ -16,7 +16,7 @@ from barcube.sources.bar_files import ingest_bar_lines
 from barcube.sources.lines import claim_new_lines
 from barcube.sources.store import Route, Transaction
 from barcube.streaming.job import StreamJob
-from barcube.warehouse.bar_tables import by_date, on_dates_of
+from barcube.warehouse.bar_tables import by_date, dates_of
 
 VALID_BARS = "valid_bars"
 QUARANTINED_BARS = "quarantined_bars"
@@ -81,9 +81,9 @@ def drop_repeats() -> StreamJob:
         dated = derive(usable_bars(batch), trade_date=trade_date("ts"))
         values = {name: f"min_by({name}, seq)" for name in BAR_VALUES}
         firsts = summarize(dated, key, seq="min(seq)", **values)
-        seen = transaction.read_if_present(FIRST_ARRIVALS)
-        if seen is not None:
-            firsts = firsts.join(seen.where(on_dates_of(dated)).hint("merge"), key, "anti")
+        if FIRST_ARRIVALS in transaction.table_names():
+            seen = transaction.read(FIRST_ARRIVALS, dates_of(dated))
+            firsts = firsts.join(seen.hint("merge"), key, "anti")
         return transaction.append(FIRST_ARRIVALS, by_date(firsts), "trade_date")
 
     return StreamJob("drop_repeats", step)

@@ -94,11 +94,7 @@ def bursts(gap_minutes: int = 5) -> StreamJob:
         reach = trade_date(f"min(ts) - INTERVAL {gap_minutes} MINUTES")
         since = summarize(batch, [], since=reach).first().since
         open_dates = [day for day in transaction.partitions(BURSTS) if since and day >= str(since)]
-        pieces = transaction.with_stored(
-            BURSTS,
-            time_windows.short_bursts(batch, gap_minutes),
-            where=f"trade_date >= DATE'{since}'" if since else "false",
-        )
+        pieces = transaction.with_stored(BURSTS, time_windows.short_bursts(batch, gap_minutes), open_dates)
         united = time_windows.unite_bursts(pieces, gap_minutes)
         dated = by_date(derive(united, trade_date=trade_date("window_end_ts")))
         return transaction.replace_partitions(BURSTS, dated, "trade_date", also_drop=open_dates)

@@ -27,11 +27,9 @@ REPORTED_MEASURES = ("bar_return", "vwap", "sma_20", "ema_9")
 _BAR = ("seq", "ts", "ticker", *BAR_VALUES)
 
 
-def on_dates_of(rows: DataFrame, date: str = "trade_date") -> str:
-    """A condition that prunes a table to the trade dates of `rows`."""
-    days = rows.selectExpr(f"{date} AS day").where("day IS NOT NULL").distinct().collect()
-    listed = ", ".join(f"DATE'{row.day}'" for row in days)
-    return f"trade_date IN ({listed})" if days else "false"
+def dates_of(rows: DataFrame) -> set[str]:
+    """The partitions that rows with a `trade_date` fall into."""
+    return {str(row.trade_date) for row in rows.select("trade_date").distinct().collect()}
 
 
 def merge_by_date(
@@ -39,15 +37,14 @@ def merge_by_date(
     table: str,
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    dates: DataFrame | None = None,
+    dates: DataFrame,
 ) -> int:
     """Upsert `changes`. `combine` makes one row of the new and stored rows with equal keys.
 
-    `dates` may be a cheaper table that has every `trade_date` of the changes.
+    `dates` is a table, cheaper to compute, that has every `trade_date` of the changes.
     """
     if table in transaction.table_names():
-        touched = on_dates_of(changes if dates is None else dates)
-        changes = transaction.with_stored(table, changes, where=touched)
+        changes = transaction.with_stored(table, changes, dates_of(dates))
     return transaction.replace_partitions(table, by_date(combine(changes)), "trade_date")
 
 
@@ -112,7 +109,7 @@ def backfill_indicators(
     """
     stored, commit = transaction.read(INDICATORS), transaction.version + 1
     late = usable_bars(late).selectExpr(*_BAR)
-    known = stored.where(on_dates_of(late, trade_date("ts"))).join(late, "seq", "semi")
+    known = transaction.read(INDICATORS, dates_of(_dated(late))).join(late, "seq", "semi")
     late, span = materialize_and_measure(late.join(known, "seq", "anti"), since=trade_date("min(ts)"))
     if span["since"] is None:
         return stored.limit(0)

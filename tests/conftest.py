@@ -14,7 +14,7 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def session():
     spark = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",

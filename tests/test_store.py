@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from barcube.sources import scratch
 from barcube.sources.store import Delivery, Route, TableStore
@@ -39,6 +40,18 @@ def test_a_change_that_fails_halfway_leaves_every_table_as_it_was(store, rows):
     assert len(store.unused_folders()) == 1
 
 
+def test_a_task_that_dies_while_writing_neither_loses_nor_repeats_rows(spark, store):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    flaky = spark.range(0, 50_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id long")
+    assert store.apply(lambda tx: tx.append("a", flaky)) == 50_000
+    assert rows_of(store.read("a"), "count(*)", "count(DISTINCT id)") == [(50_000, 50_000)]
+
+
 def test_a_delivery_is_applied_once(store, rows):
     for number in (0, 0, 1, 0, 1):
         store.apply(lambda tx: tx.append("a", rows((MONDAY, number))), Delivery("feed", number))
@@ -68,7 +81,8 @@ def test_the_last_of_many_commits_is_found(spark, store):
 def test_only_the_named_partitions_are_replaced(store, rows):
     store.apply(lambda tx: tx.append("a", rows((MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)), "day"))
     monday = store.snapshot().folders("a")[0]
-    store.apply(lambda tx: tx.replace_partitions("a", rows((TUESDAY, 9)), "day", also_drop=[WEDNESDAY]))
+    store.apply(lambda tx: tx.replace_partitions("a", rows((TUESDAY, 9)), "day", also_drop=[str(WEDNESDAY)]))
+    assert rows_of(store.snapshot().read("a", partitions=[str(TUESDAY)])) == [(TUESDAY, 9)]
     assert rows_of(store.read("a")) == [(MONDAY, 1), (TUESDAY, 9)]
     assert monday in store.snapshot().folders("a")
 
