@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from barcube.functions.columns import derive
 from barcube.sources.scratch import materialize_and_measure
 
-_MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 16 << 20
+_ROW_OVERHEAD_BYTES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,9 +28,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def by_size(table: DataFrame) -> DataFrame:
-    """A narrow join side, counted, and marked for broadcast if it is short or else for shuffling.
+    """A join side, written and weighed, and marked for broadcast if it is small or else for shuffling.
 
-    For tables whose size Spark would misjudge, as it does after an `explode`.
+    For tables whose size Spark would misjudge, as it does after an `explode`. The weight is that of
+    the rows in memory, since files of repetitive text say little about it.
     """
-    table, size = materialize_and_measure(table, rows="count(*)")
-    return table.hint("broadcast" if size["rows"] <= _MAX_BROADCAST_ROWS else "merge")
+    fields = [_bytes_in_memory(f"`{field.name}`", field.dataType) for field in table.schema]
+    weight = f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(fields)}), 0)"
+    table, size = materialize_and_measure(table, weight=weight)
+    return table.hint("broadcast" if size["weight"] <= MAX_BROADCAST_BYTES else "merge")
+
+
+def _bytes_in_memory(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_in_memory(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        element = _bytes_in_memory("element", kind.elementType)
+        return f"16 + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    return "8"
