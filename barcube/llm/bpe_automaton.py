@@ -41,6 +41,7 @@ class Automaton:
     target: np.ndarray
     """Per token, the state in which its arcs end."""
     length: np.ndarray
+    """Per token its number of bytes, or 0 if it has no arc because its merge can never apply."""
     shorter: np.ndarray
     """Per token, the longest other token that it starts with."""
     trie_edges: np.ndarray
@@ -54,7 +55,8 @@ class Automaton:
 
     def accepts(self, tokens: np.ndarray) -> bool:
         """Whether the tokens are what BPE makes of the word that they spell."""
-        return bool(self.has_arc(np.append(START, self.target[tokens])[:-1], tokens).all())
+        states = np.append(START, self.target[tokens])[:-1]
+        return bool(self.length[tokens].all() and self.has_arc(states, tokens).all())
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the non-empty words that lie between `bounds` in `data`, and each word's bounds.

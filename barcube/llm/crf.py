@@ -85,10 +85,8 @@ class _Features:
     @classmethod
     def of(cls, words: Words) -> _Features:
         distinct, numbers = words.vocabulary()
-        pairs = mix(chain(np.roll(words.hashes, 1) * words.has_predecessor(), words.hashes))
-        spelling, context = (
-            (hashes >> 64 - FEATURE_BITS).view(np.int64) for hashes in (spelling_features(words, distinct), pairs)
-        )
+        hashes = spelling_features(words, distinct), words.pair_hashes()
+        spelling, context = ((kind >> 64 - FEATURE_BITS).view(np.int64) for kind in hashes)
         return cls(spelling, numbers, context)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:

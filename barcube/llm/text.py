@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barcube.llm.arrays import offsets, portions, span_hashes
+from barcube.llm.arrays import chain, mix, offsets, portions, span_hashes
 
 # Kinds of character. Those from MARK on make up words, and those from LOWER on are letters.
 # LOWER includes letters without case; IDEOGRAPH is Chinese and Japanese, which have no spaces.
@@ -130,6 +130,10 @@ class Words:
     def has_predecessor(self) -> np.ndarray:
         return np.diff(self.text_of, prepend=-1) == 0
 
+    def pair_hashes(self) -> np.ndarray:
+        """Per word, a hash of it and of the word before it in its text."""
+        return mix(chain(np.roll(self.hashes, 1) * self.has_predecessor(), self.hashes))
+
     def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
         """One occurrence of each distinct word, ignoring case, and each word's number among those."""
         encoded = pc.dictionary_encode(pa.array(self.hashes))

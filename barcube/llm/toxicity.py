@@ -172,8 +172,13 @@ def _cue_words(words: Words, toxic: np.ndarray) -> np.ndarray:
 
 
 def _candidate_cues(words: Words, toxic: np.ndarray, spellings: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
-    """For each word or stem that leans far towards toxic texts, its distinct words. The strongest is first."""
-    uses = np.sort(numbers * len(toxic) + words.text_of)
+    """For each word or stem that leans far towards toxic texts, its distinct words. The strongest is first.
+
+    A word counts once per text, and once per class after the same word, so that near copies
+    of a text are no further evidence.
+    """
+    _, fresh = np.unique(words.pair_hashes() + toxic[words.text_of], return_index=True)
+    uses = np.sort(numbers[fresh] * len(toxic) + words.text_of[fresh])
     word, text = np.divmod(uses[run_bounds(uses)[:-1]], len(toxic))
     chance = toxic[text].mean()
     toxic_uses, clean_uses = np.bincount(word, toxic[text]), np.bincount(word, ~toxic[text])
