@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,12 +78,8 @@ def scan_licenses(
 
 
 def _words(text: str) -> str:
-    """`lower` also changes letters beyond ASCII, but makes ASCII only of the two that are replaced first.
-
-    The others can't match a template in ASCII either way, and never change where words end.
-    """
-    guarded = f"replace(replace({text}, 'İ', 'ı'), 'K', 'ĸ')"
-    return rf"regexp_extract_all(lower({guarded}), r'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+', 0)"
+    lowered = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return rf"regexp_extract_all({lowered}, r'[a-z0-9\x80-\x{{10FFFF}}]+', 0)"
 
 
 def _parsed(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
