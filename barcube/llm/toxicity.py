@@ -27,6 +27,7 @@ _RESULT = "struct<score: double, spans: array<struct<start: long, end: long, pro
 _MIN_EVIDENCE = 8.0
 _MIN_ODDS_RATIO = 5.0
 _MIN_EXPLAINED = 0.5
+_BACKGROUND = 0.02
 _CURVE_PENALTY = 0.1
 
 
@@ -116,11 +117,16 @@ def _toxicity(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
 
 
 def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, the expected number of toxic words, the highest marginal and the length."""
+    """Per text a constant, the highest marginal, and the expected toxic words in all and for its length.
+
+    The background that every word has is left out, so length alone never makes a text toxic.
+    """
+    suspects = np.flatnonzero(marginals > _BACKGROUND)
     highest = np.zeros(len(words.counts))
-    np.maximum.at(highest, words.text_of, marginals)
-    expected = np.log(words.per_text(marginals) + 0.25)
-    return np.column_stack([np.ones(len(highest)), expected, highest, np.log1p(words.counts / 100)])
+    np.maximum.at(highest, words.text_of[suspects], marginals[suspects])
+    expected = np.bincount(words.text_of[suspects], marginals[suspects], len(highest))
+    density = expected / (1 + words.counts / 100)
+    return np.column_stack([np.ones(len(highest)), highest, np.log1p(expected), np.log1p(density)])
 
 
 def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
