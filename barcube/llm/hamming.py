@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
-from barcube.llm.arrays import lists, offsets, run_bounds
+from barcube.llm.arrays import lists, run_bounds
 from barcube.llm.tiles import map_tiles, ordered_pairs
 from barcube.operators.joins import by_size, lookup
 
@@ -118,17 +118,17 @@ def with_shared_keys(signatures: DataFrame, index: HammingIndex) -> DataFrame:
 
 
 def hamming_join(crowd: DataFrame, index: HammingIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """All pairs within `index.max_distance` that aren't yet in one component, as adjacency lists.
+    """All pairs within `index.max_distance` that aren't yet in one component, packed by blocks.
 
     `crowd` comes from `with_shared_keys` and has two more long columns. Rows of the same `component`
-    are not compared. `block` says how the caller wants the lists cut: a result row has a `doc`, its
-    `block`, an `other_block` in which it has a match, and as `partners` matches there with greater
-    ids. A document may have several such rows, but each pair is listed once.
+    are not compared, and `block` says which documents the caller wants together. A result row names a
+    `low` and a `high` block, and has pairs between them as the arrays `firsts` and `seconds`. Two
+    blocks may have several rows, but each pair is listed once.
     """
     members = crowd.selectExpr("explode(keys) AS key", "doc", "signature", "component", "block")
     members = lookup(members, _open_buckets(members), ["key"], "inner")
     members = derive(members, passive="component = main_component").drop("main_component")
-    schema = "doc long, block long, other_block long, partners array<long>"
+    schema = "low long, high long, firsts array<long>, seconds array<long>"
     return map_tiles(members, ["key"], "doc", block_rows, partial(_match_tile, index), schema)
 
 
@@ -169,20 +169,20 @@ def _match_tile(index: HammingIndex, tile: pa.RecordBatch, left: slice, right: s
         new &= (differences[:, : chunk_no + (earlier < choice)] & mask).all(axis=1)
     if not new.any():
         return None
-    return _adjacency(tile["doc"].to_numpy(), tile["block"].to_numpy(), first[new], second[new])
+    return _packed_by_blocks(tile["doc"].to_numpy(), tile["block"].to_numpy(), first[new], second[new])
 
 
-def _adjacency(docs: np.ndarray, blocks: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    own, other = np.concatenate([first, second]), np.concatenate([second, first])
-    order = np.lexsort((blocks[other], own))
-    own, other = own[order], other[order]
-    bounds = run_bounds(own, blocks[other])
-    heads, listed = bounds[:-1], docs[other] > docs[own]
+def _packed_by_blocks(
+    docs: np.ndarray, blocks: np.ndarray, first: np.ndarray, second: np.ndarray
+) -> pa.RecordBatch:
+    low, high = np.minimum(blocks[first], blocks[second]), np.maximum(blocks[first], blocks[second])
+    order = np.lexsort((high, low))
+    bounds = run_bounds(low[order], high[order])
     return pa.record_batch(
         {
-            "doc": docs[own[heads]],
-            "block": blocks[own[heads]],
-            "other_block": blocks[other[heads]],
-            "partners": lists(offsets(listed)[bounds], docs[other[listed]]),
+            "low": low[order[bounds[:-1]]],
+            "high": high[order[bounds[:-1]]],
+            "firsts": lists(bounds, docs[first[order]]),
+            "seconds": lists(bounds, docs[second[order]]),
         }
     )

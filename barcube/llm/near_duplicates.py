@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
-from barcube.llm.arrays import offsets
+from barcube.llm.arrays import run_bounds
 from barcube.llm.components import LINKS, connected_components, spanning_links
 from barcube.llm.hamming import BLOCK_ROWS, HammingIndex, hamming_join, with_shared_keys
 from barcube.llm.minhash import SKETCH, shingle_sets, sketch
@@ -133,31 +134,35 @@ def _anchors(crowd: DataFrame, block_rows: int) -> DataFrame:
 
 def _anchor_candidates(anchors: DataFrame) -> DataFrame:
     """The pairs of a document and its anchor, in the form that `hamming_join` gives."""
-    both = "array(struct(doc, array(anchor) AS partners), struct(anchor AS doc, array() AS partners))"
-    return anchors.where("doc != anchor").selectExpr("block", "block AS other_block", f"inline({both})")
+    pairs = anchors.where("doc != anchor")
+    return pairs.selectExpr("block AS low", "block AS high", "array(anchor) AS firsts", "array(doc) AS seconds")
 
 
 def _confirmed_links(texts: DataFrame, width: int, threshold: Fraction, candidates: DataFrame) -> DataFrame:
-    """Links that connect the same documents as the candidate pairs which reach `threshold`."""
-    tile = ["least(block, other_block) AS low", "greatest(block, other_block) AS high"]
-    wanted = summarize(candidates, [*tile, "doc"], partners="flatten(collect_list(partners))")
+    """Links that connect the same documents as the candidate pairs which reach `threshold`.
+
+    Two blocks make a tile. It gets the text of each document in its pairs, and those with its first row.
+    """
+    tiles = summarize(candidates, ["low", "high"], pairs="collect_list(struct(firsts, seconds))")
+    docs = "array_union(flatten(pairs.firsts), flatten(pairs.seconds))"
+    members = f"transform({docs}, (doc, at) -> struct(doc, IF(at = 0, pairs, NULL) AS pairs))"
+    wanted = tiles.selectExpr("low", "high", f"inline({members})")
     confirm = partial(_confirm_tile, width, threshold)
-    return map_groups(lookup(wanted, texts, ["doc"], "inner"), ["low", "high"], confirm, LINKS, order=["doc"])
+    return map_groups(wanted.hint("merge").join(texts, "doc"), ["low", "high"], confirm, LINKS, order=["doc"])
 
 
 def _confirm_tile(width: int, threshold: Fraction, tile: pa.RecordBatch) -> pa.RecordBatch:
-    docs = tile["doc"].to_numpy()
+    docs, pairs = tile["doc"].to_numpy(), tile["pairs"].flatten()
+    ends = np.stack([docs.searchsorted(pairs.field(end).flatten().to_numpy()) for end in ("firsts", "seconds")])
+    first, second = ends[:, ends[0].argsort()]
     shingles, bounds = shingle_sets(tile["text"], width)
     sets = np.split(pc.dictionary_encode(pa.array(shingles)).indices.to_numpy().astype(np.intp), bounds[1:-1])
-    counts = tile["partners"].value_lengths().to_numpy()
-    first = np.repeat(np.arange(len(docs)), counts)
-    second = np.searchsorted(docs, tile["partners"].flatten().to_numpy())
 
     in_own_set, common = np.zeros(len(shingles), bool), []
-    for own, partners in zip(sets, np.split(second, offsets(counts)[1:-1])):
-        in_own_set[own] = True
-        common += [np.count_nonzero(in_own_set[sets[partner]]) for partner in partners.tolist()]
-        in_own_set[own] = False
+    for start, end in pairwise(run_bounds(first)):
+        in_own_set[sets[first[start]]] = True
+        common += [np.count_nonzero(in_own_set[sets[partner]]) for partner in second[start:end].tolist()]
+        in_own_set[sets[first[start]]] = False
 
     sizes, common = np.diff(bounds), np.array(common, np.int64)
     union = sizes[first] + sizes[second] - common
