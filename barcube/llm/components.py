@@ -15,17 +15,22 @@ LINKS = "node long, other long"
 LINKS_PER_TASK = 500_000
 
 
-def spanning_links(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    """As few links as connect the same ids: one from each `node` to the least `other` it can reach."""
-    ids, places = np.unique(np.concatenate([first, second]), return_inverse=True)
-    ends = places.reshape(2, -1)
-    roots = np.arange(len(ids))
+def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Union-find on many links at once. `roots` gives each index the least one of its set."""
+    roots, ends = roots.copy(), np.stack([first, second])
     while ends.size:
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(higher := roots[roots], roots):
             roots = higher
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    return roots
+
+
+def spanning_links(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    """As few links as connect the same ids: one from each `node` to the least `other` it can reach."""
+    ids, places = np.unique(np.concatenate([first, second]), return_inverse=True)
+    roots = unite(np.arange(len(ids)), *places.reshape(2, -1))
     linked = roots != np.arange(len(ids))
     return pa.record_batch({"node": ids[linked], "other": ids[roots[linked]]})
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
 from barcube.llm.arrays import lists, offsets, portions, structs
-from barcube.llm.components import connected_components, spanning_links
-from barcube.llm.tiles import map_tiles, ordered_pairs
+from barcube.llm.components import connected_components, unite
+from barcube.llm.tiles import map_tiles, ordered_pairs, slabs
 from barcube.operators.joins import by_size, lookup
 from barcube.sources.scratch import materialize
 
@@ -128,28 +128,33 @@ def _join_tile(min_cosine: float, tile: pa.RecordBatch, left: slice, right: slic
     """For each vector with links in the tile, their number and the least vector that they reach."""
     vectors = _matrix(tile["vector"])
     unit = _unit(vectors)
-    cosines = unit[left] @ unit[right].T
-    first, second = ordered_pairs(cosines >= min_cosine - _ROUNDING, right)
-    linked = ~_counted_elsewhere(tile, first, second)
-
-    # Matrix products round differently from tile to tile, so close calls are made by one formula.
-    close = np.flatnonzero(cosines[first, second - right.start] < min_cosine + _ROUNDING)
-    for part in portions(np.full(len(close), vectors.shape[1]), _MATRIX_ENTRIES):
-        a, b = _rescaled(vectors[first[close[part]]]), _rescaled(vectors[second[close[part]]])
-        norms = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
-        linked[close[part]] &= (a * b).sum(axis=1) / norms >= min_cosine
-    first, second = first[linked], second[linked]
-
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-    forest = spanning_links(first, second)
-    roots, least = np.arange(len(tile)), nodes.copy()
-    roots[forest["node"].to_numpy()] = forest["other"].to_numpy()
+    links, roots = np.zeros(len(tile)), np.arange(len(tile))
+    for rows, columns in slabs(left, right):
+        cosines = unit[rows] @ unit[columns].T
+        first, second = ordered_pairs(cosines >= min_cosine - _ROUNDING, rows, columns)
+        if not len(first):
+            continue
+        linked = ~_counted_elsewhere(tile, first, second)
+        close = np.flatnonzero(cosines[first - rows.start, second - columns.start] < min_cosine + _ROUNDING)
+        for part in portions(np.full(len(close), vectors.shape[1]), _MATRIX_ENTRIES):
+            linked[close[part]] &= _cosines(vectors[first[close[part]]], vectors[second[close[part]]]) >= min_cosine
+        first, second = first[linked], second[linked]
+        links += np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
+        roots = unite(roots, first, second)
+
+    least = nodes.copy()
     np.minimum.at(least, roots, nodes)
     found = pa.record_batch({"node": nodes, "links": links.astype(np.int64), "other": least[roots]})
     return found.filter(links > 0)
 
 
+def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Matrix products round differently from tile to tile, so close calls are all made by this formula."""
+    a, b = _rescaled(first), _rescaled(second)
+    return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+
+
 def _counted_elsewhere(tile: pa.RecordBatch, residents: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Two vectors that visit each other's cells meet twice. They count in the higher cell only."""
     higher_cells, homes = tile["visits"], tile["home"].to_numpy()

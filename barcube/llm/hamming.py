@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
 from barcube.llm.arrays import lists, run_bounds
-from barcube.llm.tiles import map_tiles, ordered_pairs
+from barcube.llm.tiles import map_tiles, ordered_pairs, slabs
 from barcube.operators.joins import by_size, lookup
 
 # A key holds a chunk in its low bits and the number of its probe above them.
 _CHUNK_BITS = 48
 _MAX_CHUNKS = 64
 _KEYS_PER_TASK = 1_000_000
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -156,20 +156,22 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 def _match_tile(index: HammingIndex, tile: pa.RecordBatch, left: slice, right: slice) -> pa.RecordBatch | None:
     chunks = tile["signature"].flatten().to_numpy().reshape(len(tile), index.chunks)
     symbols, components = index.unpack(chunks), tile["component"].to_numpy()
-    first, second = ordered_pairs(components[left, None] != components[right], right)
-    near = (symbols[first] != symbols[second]).sum(axis=1, dtype=np.uint16) <= index.max_distance
-    first, second = first[near], second[near]
-
-    # A close pair shares many keys. Only the bucket of the first one reports it.
-    masks = index.masks()
+    docs, blocks, masks = tile["doc"].to_numpy(), tile["block"].to_numpy(), index.masks()
     chunk_no, choice = divmod(tile["key"][0].as_py() >> _CHUNK_BITS, len(masks))
-    differences = chunks[first, : chunk_no + 1] ^ chunks[second, : chunk_no + 1]
-    new = np.ones(len(first), bool)
-    for earlier, mask in enumerate(masks):
-        new &= (differences[:, : chunk_no + (earlier < choice)] & mask).all(axis=1)
-    if not new.any():
-        return None
-    return _packed_by_blocks(tile["doc"].to_numpy(), tile["block"].to_numpy(), first[new], second[new])
+
+    found = []
+    for rows, columns in slabs(left, right):
+        first, second = ordered_pairs(components[rows, None] != components[columns], rows, columns)
+        near = (symbols[first] != symbols[second]).sum(axis=1, dtype=np.uint16) <= index.max_distance
+        first, second = first[near], second[near]
+        # A close pair shares many keys. Only the bucket of the first one reports it.
+        differences = chunks[first, : chunk_no + 1] ^ chunks[second, : chunk_no + 1]
+        for earlier, mask in enumerate(masks):
+            new = (differences[:, : chunk_no + (earlier < choice)] & mask).all(axis=1)
+            first, second, differences = first[new], second[new], differences[new]
+        if len(first):
+            found.append(_packed_by_blocks(docs, blocks, first, second))
+    return pa.concat_batches(found) if found else None
 
 
 def _packed_by_blocks(

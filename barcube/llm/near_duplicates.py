@@ -32,8 +32,8 @@ from barcube.llm.tiles import map_groups
 from barcube.operators.joins import by_size, lookup
 from barcube.sources.scratch import materialize
 
-# A text takes up one row of a block, or one for each so many shingles if that is more.
-_SHINGLES_PER_ROW = 1000
+# Where a signature takes one row of a block, a text takes one for so many shingles, and at least four.
+_SHINGLES_PER_ROW = 250
 
 
 def near_duplicate_classes(
@@ -127,7 +127,7 @@ def _anchors(crowd: DataFrame, block_rows: int) -> DataFrame:
     leaders = summarize(members, ["key"], leader="max(struct(crowding, doc)).doc")
     votes = lookup(members, leaders, ["key"], "inner")
     anchors = materialize(summarize(votes, ["doc", "n_shingles"], anchor="mode(leader, true)"))
-    blocks = f"ceil(sum(greatest(1, n_shingles / {_SHINGLES_PER_ROW})) / {block_rows})"
+    blocks = f"ceil(sum(greatest(4, n_shingles / {_SHINGLES_PER_ROW})) / {block_rows})"
     anchors = lookup(anchors, summarize(anchors, ["anchor"], blocks=blocks), ["anchor"], "inner")
     return anchors.selectExpr("doc", "anchor", "xxhash64(anchor, pmod(xxhash64(doc), blocks)) AS block")
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from barcube.functions.columns import derive
 from barcube.llm.arrays import run_bounds
 
-_ROWS_PER_RESULT = 4096
+_BYTES_PER_RESULT = 1 << 20
+_PAIRS_PER_SLAB = 1 << 17
 
 
 def map_groups(
@@ -36,8 +37,8 @@ def map_groups(
         for group in _sorted_groups(batches, keys):
             if result := compute(group):
                 results.append(result)
-                waiting += len(result)
-            if waiting >= _ROWS_PER_RESULT:
+                waiting += 1024 + result.nbytes
+            if waiting >= _BYTES_PER_RESULT:
                 yield pa.concat_batches(results)
                 results, waiting = [], 0
         if results:
@@ -75,10 +76,10 @@ def map_tiles(
     `active_rows` and `passive_rows`. `left` and `right` are slices of the tile that may overlap.
     Counting the row pairs with left < right, as `ordered_pairs` does, gives each pair exactly once.
     """
-    fits = f"active_rows + passive_rows <= {block_rows}"
+    fits = f"active_rows + passive_rows <= {2 * block_rows}"
     blocks = derive(
         members,
-        active_blocks=f"int(ceil(active_rows / {block_rows}))",
+        active_blocks=f"IF({fits}, 1, int(ceil(active_rows / {block_rows})))",
         passive_blocks=f"IF({fits}, 0, int(ceil(passive_rows / {block_rows})))",
     )
     blocks = derive(
@@ -101,9 +102,16 @@ def map_tiles(
     return map_groups(tiles, [*group, "low", "high"], per_tile, schema, order=["side", "passive"])
 
 
-def ordered_pairs(matches: np.ndarray, right: slice) -> tuple[np.ndarray, np.ndarray]:
+def slabs(left: slice, right: slice) -> Iterator[tuple[slice, slice]]:
+    """A tile's comparisons in pieces whose matrices are small, each with the right rows that it needs."""
+    step = max(1, _PAIRS_PER_SLAB // (right.stop - right.start))
+    for start in range(left.start, left.stop, step):
+        yield slice(start, min(start + step, left.stop)), slice(max(start, right.start), right.stop)
+
+
+def ordered_pairs(matches: np.ndarray, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
     """The tile's rows for each true entry of a left-by-right matrix whose left row comes first."""
     first, second = np.divmod(np.flatnonzero(matches), matches.shape[1])
-    second += right.start
+    first, second = first + left.start, second + right.start
     ordered = first < second
     return first[ordered], second[ordered]

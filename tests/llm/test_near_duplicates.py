@@ -68,7 +68,7 @@ def test_the_hamming_join_lists_every_close_pair_once(spark, index):
     symbols = np.random.default_rng(0).integers(0, 1 << index.symbol_bits, (150, index.symbols))
     signatures = frame(spark, enumerate(index.pack(symbols).tolist()), "doc long, signature array<long>")
     crowd = with_shared_keys(signatures, index).selectExpr("*", "greatest(doc, 60) AS component", "doc % 4 block")
-    pairs = hamming_join(crowd, index, block_rows=2).selectExpr("inline(arrays_zip(firsts, seconds))")
+    pairs = hamming_join(crowd, index, block_rows=1).selectExpr("inline(arrays_zip(firsts, seconds))")
     found = rows_of(pairs, "least(firsts, seconds)", "greatest(firsts, seconds)")
     distances = {(a, b): (symbols[a] != symbols[b]).sum() for a, b in combinations(range(150), 2) if b > 60}
     assert index.max_distance in distances.values()
