@@ -12,9 +12,9 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+def derive(rows: DataFrame, /, **expressions: str | Column) -> DataFrame:
     """Add or replace columns."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    return rows.withColumns({name: F.expr(e) if isinstance(e, str) else e for name, e in expressions.items()})
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

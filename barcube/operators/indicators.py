@@ -7,75 +7,90 @@ that continues one, and all of it is window expressions in the JVM.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from barcube.functions.clock import trade_date
+from barcube.functions.columns import one_row_each, struct_of
 from barcube.functions.exact import (
     TICKS_PER_UNIT,
     dollar_volume,
     from_ticks,
     nearest_whole,
+    relative_change,
     rounded_change,
     rounded_quotient,
     to_ticks,
 )
 from barcube.operators.bars import TIME_ORDER, ticker_series
-from barcube.operators.series import Passes, Running, Series
-from barcube.schemas import MEASURES
+from barcube.operators.series import Decayed, Passes, Running, Series
+from barcube.schemas import MEASURES, PRICES
 from barcube.settings import IndicatorPeriods, RsiZones
 
 # Unrounded values, set on a ticker's last bar only, from which a later delivery goes on.
 STATE = ("ema_state", "turnover_state", "volume_state")
 
-# A weight this small leaves less than 1e-16 of even the greatest price that can be stored.
-_NEGLIGIBLE_WEIGHT = 1e-24
-_MAX_FAN_IN = 8
-
-# At least the size of a bar's contribution to either VWAP sum.
-_VWAP_TERM_BOUND = (
-    "(abs(bigint(high_price)) + abs(bigint(low_price)) + abs(bigint(close_price)) + 3)"
-    f" * {TICKS_PER_UNIT} * abs(double(volume))"
-)
 _SAFE_IN_BIGINT = 2.0**61
 
 
-def sma(series: Series, name: str, periods: int) -> Passes:
-    """The simple moving average of the close, also as `<name>_ticks`. It looks back `periods - 1` bars."""
+def sma(series: Series, name: str, periods: int, price: str = "close_price") -> Passes:
+    """The simple moving average, also as `<name>_ticks`. It looks back `periods - 1` bars."""
     mean = rounded_quotient(name, f"least(row_no, {periods})")
     return [
-        *series.trailing_sum(name, "close_ticks", periods),
+        *series.trailing_sum(name, _ticks(price), periods),
         {name: from_ticks(mean), f"{name}_ticks": mean},
     ]
 
 
-def rsi(series: Series, name: str, periods: int) -> Passes:
+def rsi(series: Series, name: str, periods: int, price: str = "close_price") -> Passes:
     """The relative strength index: gains as a percentage of gains and losses, unsmoothed.
 
     Without any loss it is 100, even on flat prices. It looks back `periods` bars.
     """
-    gains, losses = f"_{name}_gains", f"_{name}_losses"
+    change, gains, losses = "change", f"_{name}_gains", f"_{name}_losses"
+    passes = []
+    if price != "close_price":
+        change, previous = f"_{name}_change", f"_{name}_previous"
+        passes = [
+            {previous: series.lag(_ticks(price))},
+            {change: f"coalesce({relative_change(_ticks(price), previous)}, 0)"},
+        ]
     thousandths = f"IF({losses} = 0, 100000, floor(1e5 * {gains} / ({gains} + {losses}) + 0.5))"
     return [
+        *passes,
         {
-            gains: series.trailing("sum(greatest(change, 0))", periods),
-            losses: series.trailing("sum(greatest(-change, 0))", periods),
+            gains: series.trailing(f"sum(greatest({change}, 0))", periods),
+            losses: series.trailing(f"sum(greatest(-{change}, 0))", periods),
         },
         {name: thousandths},
         {name: f"CAST({name} * 0.001 AS DECIMAL(6,3))"},
     ]
 
 
-def ema(series: Series, name: str, span: int) -> Passes:
-    """The exponential moving average from the first close. It looks back `ema_lookback` bars."""
-    return [*_decayed_sum(series, name, _ema_term(span), span), {name: from_ticks(nearest_whole(name))}]
+def ema(series: Series, name: str, span: int, price: str = "close_price", state: str | None = None) -> Passes:
+    """The exponential moving average over the whole history, also unrounded as `<name>_ticks`.
+
+    `state` is the column of the tails that it goes on from.
+    """
+    decay = (span - 1) / (span + 1)
+    term = _continued(f"{_ticks(price)} * IF(row_no = 1, 1, {1 - decay!r}D)", state)
+    return [{f"{name}_ticks": Decayed(term, decay)}, {name: from_ticks(nearest_whole(f"{name}_ticks"))}]
+
 
+def vwap(series: Series, name: str, prices: Sequence[str], continued: bool = False) -> Passes:
+    """The mean of `prices`, weighted by volume over the day so far, with the two sums behind it.
 
-def ema_lookback(span: int) -> int:
-    """How many earlier bars can still affect an EMA at double precision."""
-    return math.prod(_fan_ins(_ema_terms(span))) - 1
+    While the summed volume isn't positive, it is the last of `prices`. The series must have been
+    opened with `_vwap_weight`.
+    """
+    whole = "BIGINT" if series.profile.heaviest < _SAFE_IN_BIGINT else "DECIMAL(38,0)"
+    volume = f"CAST(volume AS {whole})"
+    terms = {"turnover": f"{to_ticks(' + '.join(prices))} * {volume}", "volume": volume}
+    if continued:
+        terms = {kind: _continued(term, f"CAST({kind}_state AS {whole})") for kind, term in terms.items()}
+    mean = weighted_price(f"{name}_turnover", f"{name}_volume", _ticks(prices[-1]), len(prices))
+    return [*_daily_sums(series, {f"{name}_{kind}": term for kind, term in terms.items()}), {name: mean}]
 
 
 def rsi_zone(rsi: str, zones: RsiZones = RsiZones()) -> str:
@@ -102,44 +117,31 @@ def measured_series(
     `tails` are the last bars of earlier deliveries with those same columns. They come out again,
     with their measures unchanged. `lookback` asks for context to look back on plain bar values.
     """
-    continued = tails is not None
+    continued, weight = tails is not None, _vwap_weight(periods.vwap_prices)
     if continued:
         tails = tails.withColumnsRenamed({name: f"_earlier_{name}" for name in MEASURES})
-
-    def term(fresh: str, state: str) -> str:
-        """A tail's last bar contributes all that came before, and its other bars nothing."""
-        return f"IF(earlier_total IS NULL, {fresh}, coalesce({state}, 0))" if continued else fresh
-
-    needed = max(bars_to_remember(periods), ema_lookback(periods.ema))
-    bound = term(_VWAP_TERM_BOUND, "abs(double(turnover_state)) + 3 * abs(double(volume_state))")
-    series = ticker_series(bars, order, max(lookback, needed), tails=tails, weight=bound)
-
-    whole = "BIGINT" if series.profile.heaviest < _SAFE_IN_BIGINT else "DECIMAL(38,0)"
-    volume = f"CAST(volume AS {whole})"
-    turnover = f"{to_ticks('high_price + low_price + close_price')} * {volume}"
+        weight = _continued(weight, "abs(double(turnover_state)) + 3 * abs(double(volume_state))")
+    series = ticker_series(bars, order, max(lookback, bars_to_remember(periods)), tails=tails, weight=weight)
     series = series.compute(
-        sma(series, "sma_20", periods.sma),
-        rsi(series, "rsi_14", periods.rsi),
-        _decayed_sum(series, "ema_state", term(_ema_term(periods.ema), "ema_state"), periods.ema),
-        _daily_sum(series, "turnover_state", term(turnover, f"CAST(turnover_state AS {whole})")),
-        _daily_sum(series, "volume_state", term(volume, f"CAST(volume_state AS {whole})")),
+        sma(series, "sma_20", periods.sma, periods.sma_price),
+        rsi(series, "rsi_14", periods.rsi, periods.rsi_price),
+        ema(series, "ema_9", periods.ema, periods.ema_price, "ema_state" if continued else None),
+        vwap(series, "vwap", periods.vwap_prices, continued),
     )
     series = series.derive(
         bar_return=f"coalesce({rounded_change('close_ticks', 'previous_ticks')}, "
         "IF(previous_ticks <> 0, NULL, 0))",
         bar_range="CAST(high_price - low_price AS DECIMAL(18,4))",
         dollar_volume=dollar_volume(),
-        vwap=weighted_price("turnover_state", "volume_state", fallback="close_ticks"),
-        ema_9=from_ticks(nearest_whole("ema_state")),
     )
     if continued:
         series = series.derive(
             **{name: f"IF(earlier_total IS NULL, {name}, _earlier_{name})" for name in MEASURES}
         )
     return series.derive(
-        ema_state="IF(row_no = row_total, ema_state, NULL)",
-        turnover_state="CAST(IF(row_no = row_total, turnover_state, NULL) AS DECIMAL(38,0))",
-        volume_state="CAST(IF(row_no = row_total, volume_state, NULL) AS DECIMAL(38,0))",
+        ema_state="IF(row_no = row_total, ema_9_ticks, NULL)",
+        turnover_state="CAST(IF(row_no = row_total, vwap_turnover, NULL) AS DECIMAL(38,0))",
+        volume_state="CAST(IF(row_no = row_total, vwap_volume, NULL) AS DECIMAL(38,0))",
     )
 
 
@@ -152,59 +154,61 @@ def measure_bars(bars: DataFrame, periods: IndicatorPeriods = IndicatorPeriods()
     return measured.selectExpr(*bars.columns, "bar_no", "bar_total", *MEASURES)
 
 
-def weighted_price(turnover: str, volume: str, fallback: str) -> str:
-    """VWAP from the sums of volume and of (high + low + close) * volume, prices in ticks.
+def indicators_per_price(
+    bars: DataFrame, periods: IndicatorPeriods = IndicatorPeriods(), prices: Sequence[str] = PRICES
+) -> DataFrame:
+    """VWAP, SMA, EMA and RSI with a row per bar and `price_column`, from one pass over the bars."""
+    series = ticker_series(bars, lookback=bars_to_remember(periods), weight=_vwap_weight(prices))
+    recipes = [
+        recipe
+        for price in prices
+        for recipe in (
+            vwap(series, f"vwap_{price}", [price]),
+            sma(series, f"sma_20_{price}", periods.sma, price),
+            ema(series, f"ema_9_{price}", periods.ema, price),
+            rsi(series, f"rsi_14_{price}", periods.rsi, price),
+        )
+    ]
+    names = ("vwap", "sma_20", "ema_9", "rsi_14")
+    per_price = [struct_of(price_column=f"'{price}'", **{n: f"{n}_{price}" for n in names}) for price in prices]
+    tall = series.compute(*recipes).rows().selectExpr("seq", "ticker", "ts", one_row_each(per_price))
+    return tall.select("seq", "price_column", "ticker", "ts", *names)
+
+
+def weighted_price(turnover: str, volume: str, fallback: str, prices: int = 3) -> str:
+    """VWAP from the sums of volume and of volume times so many added `prices`, in ticks.
 
     While the summed volume isn't positive, the result is `fallback`, also in ticks.
     """
     ticks = f"""CASE
         WHEN {volume} <= 0 THEN {fallback}
         WHEN abs(double({turnover})) < 3e18 * double({volume})
-        THEN {rounded_quotient(turnover, f"3 * {volume}")} END"""
+        THEN {rounded_quotient(turnover, f"{prices} * {volume}")} END"""
     return from_ticks(ticks, precision=18)
 
 
-def _decay(span: int) -> float:
-    return (span - 1) / (span + 1)
+def _ticks(price: str) -> str:
+    return "close_ticks" if price == "close_price" else to_ticks(price)
 
 
-def _ema_term(span: int) -> str:
-    return f"close_ticks * IF(row_no = 1, 1, {2 / (span + 1)!r}D)"
+def _continued(term: str, state: str | None) -> str:
+    """A tail's last bar contributes its `state`, all that came before, and its other bars nothing."""
+    return f"IF(earlier_total IS NULL, {term}, coalesce({state}, 0))" if state else term
 
 
-def _ema_terms(span: int) -> int:
-    return 1 if span == 1 else math.ceil(math.log(_NEGLIGIBLE_WEIGHT, _decay(span)))
+def _vwap_weight(prices: Sequence[str]) -> str:
+    """At least the size of a bar's contribution to either VWAP sum."""
+    sizes = " + ".join(f"abs(bigint({price})) + 1" for price in prices)
+    return f"({sizes}) * {TICKS_PER_UNIT} * abs(double(volume))"
 
 
-def _fan_ins(terms: int) -> list[int]:
-    """The fewest, and then the smallest, factors up to `_MAX_FAN_IN` whose product reaches `terms`."""
-    factors = []
-    for passes_left in range(math.ceil(math.log(max(terms, 1), _MAX_FAN_IN)), 0, -1):
-        factors.append(math.ceil(terms ** (1 / passes_left)))
-        terms = math.ceil(terms / factors[-1])
-    return factors
-
-
-def _decayed_sum(series: Series, name: str, term: str, span: int) -> Passes:
-    """The recursion y[n] = term[n] + decay * y[n - 1], as a parallel prefix sum.
-
-    If every row holds the decayed sum of its last s terms, adding the rows s, 2s and 3s back makes
-    that 4s terms. A few such passes cover thousands of bars.
-    """
-    passes, covered = [], 1
-    for fan_in in _fan_ins(_ema_terms(span)):
-        distances = range(covered, min(covered * fan_in, series.profile.longest), covered)
-        earlier = [f"{_decay(span) ** back!r}D * {series.lag(term, back, '0D')}" for back in distances]
-        passes.append({name: " + ".join([term, *earlier])})
-        term, covered = name, covered * fan_in
-    return passes or [{name: term}]
-
-
-def _daily_sum(series: Series, name: str, term: str) -> Passes:
-    """An exact running sum that restarts whenever a bar's date differs from the one before."""
-    day, own, total, old = trade_date("ts"), f"_{name}_term", f"_{name}_all", f"_{name}_old"
-    return [
-        {own: term, total: Running("sum", term), "_starts_day": f"NOT ({day} <=> {series.lag(day)})"},
-        {old: Running("last", f"IF(_starts_day, {total} - {own}, NULL)")},
-        {name: f"{total} - {old}"},
-    ]
+def _daily_sums(series: Series, terms: dict[str, str]) -> Passes:
+    """Exact running sums that restart whenever a bar's date differs from the one before."""
+    day = trade_date("ts")
+    passes = [{"_starts_day": f"NOT ({day} <=> {series.lag(day)})"}, {}, {}]
+    for name, term in terms.items():
+        own, total, old = f"_{name}_term", f"_{name}_all", f"_{name}_old"
+        passes[0] |= {own: term, total: Running("sum", term)}
+        passes[1][old] = Running("last", f"IF(_starts_day, {total} - {own}, NULL)")
+        passes[2][name] = f"{total} - {old}"
+    return passes

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
+from barcube.operators.joins import by_size
 from barcube.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above its lowest 33 bits.
@@ -59,14 +60,8 @@ def number_rows(
     return number_marked(_marked_table(rows, order), name, after)
 
 
-def number_within(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], few_keys: bool = False
-) -> DataFrame:
-    """Add `row_no`, from 1 within each group of non-null `keys`, and the group's `row_total`.
-
-    There is one offset per group and task. Pass `few_keys` if the number of groups is known to
-    be small, to have the offsets broadcast.
-    """
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `row_no`, from 1 within each group of non-null `keys`, and the group's `row_total`."""
     stored = derive(_marked_table(rows, [*keys, *order]), _run=_RUN)
     group = f"PARTITION BY {', '.join(keys)}"
     runs = summarize(stored, [*keys, "_run"], first_mark="min(sort_mark)", size="count(*)")
@@ -76,7 +71,7 @@ def number_within(
         f"1 + sum(size) OVER ({group} ORDER BY _run) - size - first_mark AS _shift",
         f"sum(size) OVER ({group}) AS row_total",
     )
-    shifted = stored.join(F.broadcast(offsets) if few_keys else offsets, [*keys, "_run"])
+    shifted = stored.join(by_size(offsets), [*keys, "_run"])
     return derive(shifted, row_no="sort_mark + _shift").drop("_run", "_shift", "sort_mark")
 
 

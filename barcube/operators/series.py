@@ -15,11 +15,12 @@ from dataclasses import dataclass, replace
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from barcube.functions.columns import derive, named, summarize
-from barcube.operators.joins import lookup
+from barcube.operators.joins import by_size, lookup
 from barcube.operators.numbering import number_within
 
 ROWS_PER_TASK_SETTING = "spark.barcube.rowsPerTask"
@@ -55,21 +56,28 @@ class Running(NamedTuple):
     before: bool = False
 
 
+class Decayed(NamedTuple):
+    """The recursion y[n] = value[n] + decay * y[n - 1] over a whole series. It is read like `Running`."""
+
+    value: str
+    decay: float
+
+
 # Columns to add, pass by pass. A pass may use the columns of those before it.
-Passes = list[dict[str, str | Running]]
+Passes = list[dict[str, str | Running | Decayed]]
 
 
 @dataclass(frozen=True)
 class Profile:
     """What one counting pass found out about the series of a table.
 
-    `long_keys` holds key hashes of the series with more than `rows_per_task` rows. It is None if
-    there are too many to list; then every series is treated as long. `partitions` is how many
-    tasks the other series should be spread over.
+    `long_keys` holds key hashes of the series with more than `rows_per_task` rows. If there are
+    too many to list, it is a table of them. `partitions` is how many tasks the other series should
+    be spread over.
     """
 
     keys: tuple[str, ...]
-    long_keys: tuple[int, ...] | None
+    long_keys: tuple[int, ...] | DataFrame
     rows_per_task: int = _MIN_ROWS_PER_TASK
     partitions: int = 2
     longest: int = 0
@@ -79,12 +87,14 @@ class Profile:
     def any_long(self) -> bool:
         return self.long_keys != ()
 
-    @property
-    def is_long(self) -> str:
-        """A condition that holds for the rows of long series."""
-        if not self.long_keys:
-            return str(self.any_long)
-        return f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.long_keys))})"
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the short series, and those of the long ones."""
+        key_hash = f"xxhash64({', '.join(self.keys)})"
+        if isinstance(self.long_keys, DataFrame):
+            is_listed = F.expr(f"{key_hash} = _long_key")
+            return rows.join(self.long_keys, is_listed, "anti"), rows.join(self.long_keys, is_listed, "semi")
+        is_long = f"{key_hash} IN ({', '.join(map(str, self.long_keys))})" if self.long_keys else "false"
+        return rows.where(f"NOT {is_long}"), rows.where(is_long)
 
 
 def profile_series(rows: DataFrame, keys: Sequence[str], weight: str = "0") -> Profile:
@@ -97,8 +107,8 @@ def profile_series(rows: DataFrame, keys: Sequence[str], weight: str = "0") -> P
     key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
     sizes = summarize(rows, [key_hash], size="count(*)", weight=f"sum({weight})")
     overall = Observation()
-    sizes = sizes.observe(overall, *named(size="sum(size)", weight="max(weight)"))
-    largest = sizes.orderBy(F.desc("size")).limit(_MAX_LISTED_KEYS + 1).collect()
+    observed = sizes.observe(overall, *named(size="sum(size)", weight="max(weight)"))
+    largest = observed.orderBy(F.desc("size")).limit(_MAX_LISTED_KEYS + 1).collect()
     if not largest:
         return Profile(tuple(keys), long_keys=())
 
@@ -106,9 +116,12 @@ def profile_series(rows: DataFrame, keys: Sequence[str], weight: str = "0") -> P
     default = min(max(total // cores, _MIN_ROWS_PER_TASK), _MAX_ROWS_PER_TASK)
     rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(default)))
     long = [series for series in largest if series.size > rows_per_task]
+    long_keys = tuple(series.key_hash for series in long)
+    if len(long) > _MAX_LISTED_KEYS:
+        long_keys = by_size(sizes.where(f"size > {rows_per_task}").selectExpr("key_hash AS _long_key"))
     return Profile(
         keys=tuple(keys),
-        long_keys=tuple(series.key_hash for series in long) if len(long) <= _MAX_LISTED_KEYS else None,
+        long_keys=long_keys,
         rows_per_task=rows_per_task,
         partitions=_partitions_for(total - sum(series.size for series in long), cores),
         longest=largest[0].size,
@@ -128,7 +141,8 @@ class Series:
     order: tuple[str, ...]
     profile: Profile
     whole: DataFrame
-    blocks: DataFrame | None
+    blocks: DataFrame | None = None
+    block_rows: int = 0
 
     @classmethod
     def of(
@@ -145,17 +159,18 @@ class Series:
         A `profile` may come from a cheaper table whose series are at least about as long.
         """
         profile = profile or profile_series(rows, keys)
-        short = rows.where(f"NOT {profile.is_long}").repartition(profile.partitions, *keys)
-        series = cls(tuple(keys), tuple(order), profile, derive(short, _block="0L", _own="true"), None)
+        short, long = profile.separate(rows)
+        short = derive(short.repartition(profile.partitions, *keys), _block="0L", _own="true")
+        series = cls(tuple(keys), tuple(order), profile, short)
         series = series.derive(
             row_no=f"CAST(row_number() {series._over()} AS BIGINT)",
             row_total=f"count(*) {series._over(_ALL_ROWS)}",
         )
         if not profile.any_long:
             return series
-        few_keys = profile.long_keys is not None and profile.keys == series.keys
-        numbered = number_within(rows.where(profile.is_long), keys, order, few_keys)
-        return replace(series, blocks=_cut_into_blocks(numbered, profile, lookback, lookahead))
+        size = _block_size(profile, lookback + lookahead)
+        blocks = _cut_into_blocks(number_within(long, keys, order), size, lookback, lookahead)
+        return replace(series, blocks=blocks, block_rows=size)
 
     def lag(self, value: str, rows: int = 1, default: str = "NULL") -> str:
         return f"lag({value}, {rows}, {default}) {self._over()}"
@@ -178,20 +193,18 @@ class Series:
             {name: f"{name} - {self.lag(name, rows, '0')}"},
         ]
 
-    def derive(self, /, **columns: str | Running) -> Series:
+    def derive(self, /, **columns: str | Running | Decayed) -> Series:
         """Add or replace columns, in one pass over the rows."""
-        whole = derive(self.whole, **{name: self._sql(c, "{}") for name, c in columns.items()})
+        whole = derive(self.whole, **{name: self._in_whole(column) for name, column in columns.items()})
         if self.blocks is None:
             return replace(self, whole=whole)
 
-        own_only = "IF(_own, {}, NULL)"
-        blocks = derive(self.blocks, **{name: self._sql(c, own_only) for name, c in columns.items()})
-        running = {name: column for name, column in columns.items() if isinstance(column, Running)}
-        if running:
-            carried = blocks.join(self._carried_into_blocks(running), [*self.keys, "_block"])
-            results = {n: _RUNNING[r.kind][2].format(f"_before_{n}", n) for n, r in running.items()}
-            blocks = derive(carried, **results).drop(*(f"_before_{name}" for name in running))
-        return replace(self, whole=whole, blocks=blocks)
+        blocks = self.blocks
+        carried = {name: column for name, column in columns.items() if not isinstance(column, str)}
+        if carried:
+            blocks = blocks.join(by_size(self._carried_into_blocks(carried)), [*self.keys, "_block"])
+        blocks = derive(blocks, **{name: self._in_block(c, f"_before_{name}") for name, c in columns.items()})
+        return replace(self, whole=whole, blocks=blocks.drop(*(f"_before_{name}" for name in carried)))
 
     def compute(self, *recipes: Passes) -> Series:
         """Follow several recipes in step, so that they share their passes over the rows."""
@@ -234,26 +247,56 @@ class Series:
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         return f"OVER (PARTITION BY {keys}, _block ORDER BY {order} {frame})"
 
-    def _sql(self, column: str | Running, mask: str) -> str:
-        """A column within one block, where `mask` picks the values that a running aggregate sees."""
-        if not isinstance(column, Running):
-            return column
-        aggregate = _RUNNING[column.kind][0].format(mask.format(column.value))
-        return f"{aggregate} {self._over(_EARLIER_ROWS if column.before else 'ROWS UNBOUNDED PRECEDING')}"
-
-    def _carried_into_blocks(self, running: Mapping[str, Running]) -> DataFrame:
-        """One row per block, with the aggregates of all earlier blocks of its series."""
-        totals = summarize(
-            self.blocks.where("_own"),
-            [*self.keys, "_block"],
-            **{name: _RUNNING[kind][1].format(value) for name, (kind, value, _) in running.items()},
-        )
-        earlier = f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _block {_EARLIER_ROWS})"
-        carried = [
-            f"{_RUNNING[column.kind][0].format(name)} {earlier} AS _before_{name}"
-            for name, column in running.items()
-        ]
-        return totals.selectExpr(*self.keys, "_block", *carried)
+    def _in_whole(self, column: str | Running | Decayed) -> str | Column:
+        if isinstance(column, Decayed):
+            return _decayed_sum(column, "row_no", [*self.keys, "_block"], self.order)
+        if isinstance(column, Running):
+            frame = _EARLIER_ROWS if column.before else "ROWS UNBOUNDED PRECEDING"
+            return f"{_RUNNING[column.kind][0].format(column.value)} {self._over(frame)}"
+        return column
+
+    def _in_block(self, column: str | Running | Decayed, before: str) -> str | Column:
+        """A column from a block's own rows and from what the blocks `before` it come to."""
+        if isinstance(column, Decayed):
+            starts = f"row_no = _block * {self.block_rows} + 1"
+            value = f"IF(_own, {column.value} + IF({starts}, {column.decay!r}D * {before}, 0), 0)"
+            rows_so_far = f"row_number() {self._over()}"
+            return _decayed_sum(Decayed(value, column.decay), rows_so_far, [*self.keys, "_block"], self.order)
+        if isinstance(column, Running):
+            own = self._in_whole(column._replace(value=f"IF(_own, {column.value}, NULL)"))
+            return _RUNNING[column.kind][2].format(before, own)
+        return column
+
+    def _carried_into_blocks(self, columns: Mapping[str, Running | Decayed]) -> DataFrame:
+        """One row per block, with what all earlier blocks of its series come to."""
+        in_order = f"PARTITION BY {', '.join(self.keys)} ORDER BY _block"
+        totals, through, before = {}, {}, []
+        for name, column in columns.items():
+            if isinstance(column, Decayed):
+                weight = f"pow({column.decay!r}D, (_block + 1) * {self.block_rows} - row_no)"
+                totals[name] = f"sum(({column.value}) * {weight})"
+                per_block = Decayed(name, column.decay**self.block_rows)
+                through[name] = _decayed_sum(per_block, "_block + 1", self.keys, ["_block"])
+                before.append(f"lag({name}, 1, 0D) OVER ({in_order}) AS _before_{name}")
+            else:
+                running, total, _ = _RUNNING[column.kind]
+                totals[name] = total.format(column.value)
+                before.append(f"{running.format(name)} OVER ({in_order} {_EARLIER_ROWS}) AS _before_{name}")
+        blocks = summarize(self.blocks.where("_own"), [*self.keys, "_block"], **totals)
+        return derive(blocks, **through).selectExpr(*self.keys, "_block", *before)
+
+
+def _decayed_sum(column: Decayed, rows_so_far: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """The recursion as a weighted mean times the sum of its weights.
+
+    Spark's exponentially weighted mean, which serves its pandas API, is its one recursive window function.
+    """
+    rate = 1 - column.decay
+    if rate == 1:
+        return F.expr(f"double({column.value})")
+    so_far = Window.partitionBy(*keys).orderBy(*map(F.expr, order)).rowsBetween(Window.unboundedPreceding, 0)
+    mean = InternalFunction.ewm(F.expr(f"double({column.value})"), rate, False).over(so_far)
+    return mean * F.expr(f"-expm1(({rows_so_far}) * {math.log1p(-rate)!r}D) / {rate!r}D")
 
 
 def _partitions_for(rows: int, cores: int) -> int:
@@ -262,16 +305,15 @@ def _partitions_for(rows: int, cores: int) -> int:
     return max(2, min(waves * cores, rows // _MIN_BLOCK_ROWS), rows // _ROWS_PER_PARTITION)
 
 
-def _cut_into_blocks(
-    numbered: DataFrame, profile: Profile, lookback: int, lookahead: int
-) -> DataFrame:
-    """Give each row to its own block, and as context to the blocks that look at it.
-
-    Blocks grow with the root of the longest series, which keeps both a block and the list of a
+def _block_size(profile: Profile, context: int) -> int:
+    """Blocks grow with the root of the longest series, which keeps both a block and the list of a
     series' blocks small. Context adds at most a quarter to the rows.
     """
-    size = min(max(_MIN_BLOCK_ROWS, math.isqrt(profile.longest)), profile.rows_per_task)
-    size = max(size, 4 * (lookback + lookahead))
+    return max(min(max(_MIN_BLOCK_ROWS, math.isqrt(profile.longest)), profile.rows_per_task), 4 * context)
+
+
+def _cut_into_blocks(numbered: DataFrame, size: int, lookback: int, lookahead: int) -> DataFrame:
+    """Give each row to its own block, and as context to the blocks that look at it."""
     first = f"greatest(row_no - 1 - {lookahead}, 0) DIV {size}"
     last = f"(least(row_no + {lookback}, row_total) - 1) DIV {size}"
     placed = derive(numbered, _block=f"explode(array_distinct(array({first}, {last})))")

@@ -8,7 +8,7 @@ from barcube.functions.clock import trade_date
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
 from barcube.functions.exact import relative_change, to_ticks
 from barcube.operators.bars import TIME_ORDER, ticker_series, usable_bars, with_clean_tickers
-from barcube.operators.indicators import ema, ema_lookback, rsi, rsi_zone, sma
+from barcube.operators.indicators import ema, rsi, rsi_zone, sma
 from barcube.operators.series import Running, Series, profile_series
 from barcube.operators.stocks import with_attributes
 from barcube.settings import IndicatorPeriods, RsiZones, WindowGeometry
@@ -33,8 +33,7 @@ def zone_episodes(
 
 def crossovers(bars: DataFrame, periods: IndicatorPeriods = IndicatorPeriods()) -> DataFrame:
     """The bars at which the EMA is on the other side of the SMA than when they last differed."""
-    lookback = max(periods.sma, ema_lookback(periods.ema))
-    series = ticker_series(bars, lookback=lookback)
+    series = ticker_series(bars, lookback=periods.sma)
     series = series.compute(sma(series, "sma_20", periods.sma), ema(series, "ema_9", periods.ema))
     series = series.derive(side="CASE WHEN ema_9 <> sma_20 THEN ema_9 > sma_20 END")
     sided = series.derive(earlier_side=Running("last", "side", before=True)).rows()

@@ -1,10 +1,16 @@
-"""Indicators and count windows for every row of a settings table, from one pass over the bars."""
+"""Indicators and count windows for every row of a settings table.
+
+Distinct settings are worked through in groups, each in one pass over the bars. The specs that share a
+setting are joined to its results afterwards.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, one_row_each, struct_of
 from barcube.operators import count_windows, indicators
@@ -12,83 +18,78 @@ from barcube.operators.bars import ticker_series
 from barcube.operators.series import Passes, Series
 from barcube.settings import IndicatorPeriods, RsiZones, WindowGeometry
 
-# Specs become part of the query plan, so their table must be a matter of configuration.
-_MAX_SPECS = 1_000
+_SETTINGS_PER_PASS = 32
+_GEOMETRY = ("window_size", "slide", "warmup", "min_bars")
 
 
 def sma_per_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per valid SMA spec and bar."""
-    periods = _periods_by_spec(specs, "SMA", IndicatorPeriods().sma)
-    return _indicator_per_spec(bars, periods, "sma", indicators.sma, lambda n: n - 1)
+    valid = _of_kind(specs, "SMA", IndicatorPeriods().sma)
+    return _indicator_per_spec(bars, valid, "sma", indicators.sma, lambda periods: periods - 1)
 
 
 def ema_per_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per valid EMA spec and bar."""
-    periods = _periods_by_spec(specs, "EMA", IndicatorPeriods().ema)
-    return _indicator_per_spec(bars, periods, "ema", indicators.ema, indicators.ema_lookback)
+    valid = _of_kind(specs, "EMA", IndicatorPeriods().ema)
+    return _indicator_per_spec(bars, valid, "ema", indicators.ema, lambda periods: 0)
 
 
 def rsi_per_spec(bars: DataFrame, specs: DataFrame, zones: RsiZones = RsiZones()) -> DataFrame:
     """One row per valid RSI spec and bar, with the bar's zone."""
-    periods = _periods_by_spec(specs, "RSI", IndicatorPeriods().rsi)
-    rows = _indicator_per_spec(bars, periods, "rsi", indicators.rsi, lambda n: n)
+    valid = _of_kind(specs, "RSI", IndicatorPeriods().rsi)
+    rows = _indicator_per_spec(bars, valid, "rsi", indicators.rsi, lambda periods: periods)
     return derive(rows, zone=indicators.rsi_zone("rsi", zones))
 
 
 def windows_per_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per valid window spec, ticker and closed window."""
     valid = specs.where("window_size > 0 AND slide > 0 AND warmup >= 0 AND min_bars IS NOT NULL")
-    geometries = {
-        spec.spec_id: WindowGeometry(spec.window_size, spec.slide, spec.warmup, spec.min_bars)
-        for spec in _collect(valid)
-    }
-    if not geometries:
-        bars, geometries = bars.where("false"), {0: WindowGeometry()}
-    placements = [
-        struct_of(spec_id=f"{spec_id}L", **count_windows.window_range(geometry))
-        for spec_id, geometry in geometries.items()
-    ]
-
-    def windows(numbered: DataFrame) -> DataFrame:
-        return count_windows.summarize_windows(
-            numbered.selectExpr("*", one_row_each(placements)).where(count_windows.IS_IN_A_WINDOW),
-            keys=("spec_id", "ticker"),
-            volume_sum=("sum", "volume"),
-            high_price=("max", "high_price"),
-            low_price=("min", "low_price"),
+    series = ticker_series(bars)
+
+    def one_pass(settings: Sequence[tuple]) -> DataFrame:
+        placements = [
+            struct_of(setting=number, **count_windows.window_range(WindowGeometry(*setting)))
+            for number, setting in enumerate(settings)
+        ]
+        windows = series.per_series(
+            lambda numbered: count_windows.summarize_windows(
+                numbered.selectExpr("*", one_row_each(placements)).where(count_windows.IS_IN_A_WINDOW),
+                keys=("setting", "ticker"),
+                volume_sum=("sum", "volume"),
+                high_price=("max", "high_price"),
+                low_price=("min", "low_price"),
+            )
         )
+        values = [f"array({', '.join(map(str, column))})[setting]" for column in zip(*settings)]
+        return derive(windows, bar_count="int(bar_count)", **dict(zip(_GEOMETRY, values))).drop("setting")
 
-    return derive(ticker_series(bars).per_series(windows), bar_count="int(bar_count)")
-
-
-def _collect(specs: DataFrame) -> list[Row]:
-    rows = specs.take(_MAX_SPECS + 1)
-    if len(rows) > _MAX_SPECS:
-        raise ValueError(f"a settings table may hold at most {_MAX_SPECS} valid rows")
-    return rows
+    return _per_spec(valid, _GEOMETRY, one_pass).drop(*_GEOMETRY)
 
 
-def _periods_by_spec(specs: DataFrame, kind: str, default: int) -> dict[int, int]:
-    valid = specs.where(f"kind = '{kind}' AND (periods IS NULL OR periods > 0)")
-    return {spec.spec_id: spec.periods or default for spec in _collect(valid)}
+def _of_kind(specs: DataFrame, kind: str, default: int) -> DataFrame:
+    return derive(specs.where(f"kind = '{kind}'"), periods=f"coalesce(periods, {default})").where("periods > 0")
 
 
 def _indicator_per_spec(
     bars: DataFrame,
-    periods: dict[int, int],
+    specs: DataFrame,
     name: str,
     recipe: Callable[[Series, str, int], Passes],
     lookback: Callable[[int], int],
 ) -> DataFrame:
-    """Compute a column per distinct period, then give each spec its own rows."""
-    if not periods:
-        bars, periods = bars.where("false"), {0: 1}
-    lengths = sorted(set(periods.values()))
-    series = ticker_series(bars, lookback=max(map(lookback, lengths)))
-    wide = series.compute(*(recipe(series, f"{name}_{length}", length) for length in lengths)).rows()
-    per_spec = [
-        struct_of(spec_id=f"{spec_id}L", periods=length, **{name: f"{name}_{length}"})
-        for spec_id, length in periods.items()
-    ]
-    tall = wide.selectExpr("seq", "ticker", "ts", one_row_each(per_spec))
-    return tall.selectExpr("spec_id", "seq", "ticker", "ts", "periods", name)
+    def one_pass(settings: Sequence[tuple]) -> DataFrame:
+        lengths = [length for (length,) in settings]
+        series = ticker_series(bars, lookback=max(map(lookback, lengths)))
+        wide = series.compute(*(recipe(series, f"{name}_{length}", length) for length in lengths)).rows()
+        per_length = [struct_of(periods=length, **{name: f"{name}_{length}"}) for length in lengths]
+        return wide.selectExpr("seq", "ticker", "ts", one_row_each(per_length))
+
+    return _per_spec(specs, ["periods"], one_pass)
+
+
+def _per_spec(specs: DataFrame, columns: Sequence[str], one_pass: Callable[[Sequence[tuple]], DataFrame]) -> DataFrame:
+    """`spec_id` beside the rows that `one_pass` gives for its values of `columns`."""
+    # Without any spec, a stand-in that joins nothing gives the result its columns.
+    settings = sorted(specs.select(*columns).distinct().collect()) or [(1,) * len(columns)]
+    results = reduce(DataFrame.union, map(one_pass, batched(settings, _SETTINGS_PER_PASS)))
+    return results.join(specs.select("spec_id", *columns), list(columns)).select("spec_id", *results.columns)

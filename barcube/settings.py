@@ -5,6 +5,12 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass, field
 from datetime import date, datetime, time
+from typing import Literal
+
+from barcube.schemas import PRICES
+
+# The mean of high, low and close.
+TYPICAL_PRICE = "typical"
 
 
 @dataclass(frozen=True)
@@ -44,15 +50,29 @@ class WindowGeometry:
 
 @dataclass(frozen=True)
 class IndicatorPeriods:
-    """Look-backs in bars. The columns stay named `sma_20`, `ema_9` and `rsi_14` regardless."""
+    """Look-backs in bars, and the price column that each indicator is computed on.
+
+    The results stay named `sma_20`, `ema_9` and `rsi_14` regardless.
+    """
 
     sma: int = 20
     ema: int = 9
     rsi: int = 14
+    sma_price: str = "close_price"
+    ema_price: str = "close_price"
+    rsi_price: str = "close_price"
+    vwap_price: str = TYPICAL_PRICE
 
     def __post_init__(self) -> None:
         if min(self.sma, self.ema, self.rsi) < 1:
             raise ValueError(f"periods must be positive: {self}")
+        if not {self.sma_price, self.ema_price, self.rsi_price, *self.vwap_prices} <= set(PRICES):
+            raise ValueError(f"prices must be among {PRICES}: {self}")
+
+    @property
+    def vwap_prices(self) -> tuple[str, ...]:
+        """The columns whose mean VWAP weights by volume."""
+        return PRICES[1:] if self.vwap_price == TYPICAL_PRICE else (self.vwap_price,)
 
 
 @dataclass(frozen=True)
@@ -81,8 +101,12 @@ class LoadSettings:
     """How bars are loaded into a warehouse.
 
     `keep_latest` is the number of fact rows retained across all tickers; zero or less keeps
-    all. `run_date` starts the validity of new stocks. `load_time` stamps the facts; without it
-    a fact is stamped with the end of its window, which makes loads reproducible.
+    all. `run_date` starts the validity of new stocks. `load_time` stamps the facts, and "now"
+    stamps each delivery or batch with its own time. Without it a fact is stamped with the end of
+    its window, which makes loads reproducible.
+
+    With `check_keys`, facts whose keys aren't sound stop a load before its commit. `allow_backfill`
+    keeps every bar and each ticker's totals, which putting late bars in their places needs.
     """
 
     window: WindowGeometry = WindowGeometry()
@@ -91,7 +115,19 @@ class LoadSettings:
     maintain_cuboids: bool = True
     keep_latest: int = 30
     run_date: date = field(default_factory=date.today)
-    load_time: datetime | None = None
+    load_time: datetime | Literal["now"] | None = None
+    check_keys: bool = False
+    allow_backfill: bool = False
+
+    def __post_init__(self) -> None:
+        if self.allow_backfill and self.keep_latest > 0:
+            raise ValueError("a backfill withdraws facts, so it needs keep_latest = 0")
+        if isinstance(self.load_time, str) and self.load_time != "now":
+            raise ValueError('load_time must be a date and time, or "now"')
+
+    def stamp(self) -> datetime | None:
+        """The load time of a delivery that is loaded at this moment."""
+        return datetime.now() if self.load_time == "now" else self.load_time
 
     @classmethod
     def from_toml(cls, text: str) -> LoadSettings:

@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from barcube.operators.indicators import ema_lookback, measure_bars
+from barcube.operators.indicators import measure_bars
 from barcube.operators.quality import conform_measures
 from barcube.schemas import MEASURES
 from barcube.settings import IndicatorPeriods
@@ -58,13 +58,31 @@ def test_measures_equal_exact_arithmetic(spark, periods):
 
 @pytest.mark.usefixtures("either_way")
 def test_the_ema_of_a_long_series_carries_a_huge_price_for_as_long_as_it_matters(spark):
-    bars = random_walk("A", 5 * ema_lookback(9))
-    bars[4 * ema_lookback(9) - 60]["close_price"] = Decimal("99999999")
+    bars = random_walk("A", 1255)
+    bars[944]["close_price"] = Decimal("99999999")
     bars = arriving(bars)
     expected = [(row[0], row[1 + MEASURES.index("ema_9")]) for row in brute_force.all_measures(bars)]
     assert rows_of(measure_bars(frame(spark, bars)), "seq", "ema_9") == expected
 
 
+@pytest.mark.usefixtures("either_way")
+def test_a_slow_ema_carries_the_first_close_through_every_block(spark):
+    bars = [bar("A", minute, 0 if minute else 1_000_000) for minute in range(600)]
+    found = measured(spark, bars, "ema_9", periods=IndicatorPeriods(ema=100_000))
+    assert [ema for (ema,) in found] == pytest.approx([1e6 * (99_999 / 100_001) ** n for n in range(600)], abs=1e-4)
+
+
+def test_each_indicator_takes_its_own_price(spark):
+    bars = [bar("A", 0, 10, 100, high=14, low=8), bar("A", 1, 12, 300, high=13, low=3) | {"open_price": Decimal(9)}]
+    periods = IndicatorPeriods(
+        sma_price="high_price", ema_price="low_price", rsi_price="open_price", vwap_price="close_price"
+    )
+    found = measured(spark, bars, "sma_20", "ema_9", "rsi_14", "vwap", "bar_return", periods=periods)
+    assert found == [(14, 8, 100, 10, 0), (13.5, 7, 0, 11.5, 0.2)]
+    with pytest.raises(ValueError, match="prices must be among"):
+        IndicatorPeriods(sma_price="volume")
+
+
 def test_an_overflow_is_reported_and_stops_nothing(spark):
     most = 2**63 - 1
     bars = arriving(

@@ -71,10 +71,10 @@ def test_columns_follow_their_definitions(spark, values):
     assert computed_rows(spark, values) == list(expected_rows(values))
 
 
-def test_with_too_many_long_series_to_list_all_are_split(spark, set_conf, monkeypatch, values):
+def test_long_series_too_many_to_list_are_kept_in_a_table(spark, set_conf, monkeypatch, values):
     set_conf(ROWS_PER_TASK_SETTING, 50)
     monkeypatch.setattr(series_module, "_MAX_LISTED_KEYS", 2)
-    assert profile_series(as_frame(spark, values), ["key"]).long_keys is None
+    assert profile_series(as_frame(spark, values), ["key"]).long_keys.count() == 3
     assert computed_rows(spark, values) == list(expected_rows(values))
 
 
