@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from barcube.functions import clock
-from barcube.functions.columns import derive, summarize
+from barcube.functions.columns import derive, struct_of, summarize
 from barcube.models.fitting import best_kmeans, with_vector
 from barcube.operators.bars import usable_bars
 from barcube.settings import TradingHours
 from barcube.sources.scratch import materialize_and_measure
 
+_SETTLED = 1e-6
+
 
 def volume_profiles(
     bars: DataFrame, min_bars: int = 200, minutes: int = 30, hours: TradingHours = TradingHours()
@@ -36,6 +39,39 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     )
     if not spread["differ"]:
         return derive(profiles, cluster_id="0")
-    vectors = with_vector(profiles, "profile")
-    clustered = best_kmeans(vectors, k=clusters).transform(vectors)
-    return clustered.selectExpr(*profiles.columns, "prediction AS cluster_id")
+    centres = best_kmeans(with_vector(profiles, "profile"), k=clusters).clusterCenters()
+    return _nearest(profiles, _fill_clusters(profiles, centres, clusters)).drop("distance")
+
+
+def _fill_clusters(profiles: DataFrame, centres: list[Sequence[float]], clusters: int) -> list[Sequence[float]]:
+    """MLlib may end with fewer clusters than asked for. Each missing one starts from the profile that
+    is farthest from its centre, and Lloyd's steps then go on until they gain nothing.
+    """
+    means = ", ".join(f"avg(profile[{period}])" for period in range(len(centres[0])))
+    cost_before = math.inf
+    while True:
+        found = summarize(
+            _nearest(profiles, centres),
+            ["cluster_id"],
+            mean=f"array({means})",
+            cost="sum(distance)",
+            farthest="IF(min(profile) < max(profile), max(struct(distance, profile)), NULL)",
+        ).collect()
+        cost = sum(cluster.cost for cluster in found)
+        outsiders = [cluster.farthest for cluster in found if cluster.farthest and len(found) < clusters]
+        if not outsiders and cost >= cost_before * (1 - _SETTLED):
+            return centres
+        centres = [cluster.mean for cluster in sorted(found)] + [far.profile for far in sorted(outsiders)[-1:]]
+        cost_before = cost
+
+
+def _nearest(profiles: DataFrame, centres: list[Sequence[float]]) -> DataFrame:
+    """Add the `cluster_id` of the nearest centre, and the squared `distance` to it."""
+    choices = [
+        struct_of(
+            distance=" + ".join(f"pow(profile[{at}] - {float(share)!r}D, 2)" for at, share in enumerate(centre)),
+            cluster_id=number,
+        )
+        for number, centre in enumerate(centres)
+    ]
+    return derive(profiles, nearest=f"array_min(array({', '.join(choices)}))").select(*profiles.columns, "nearest.*")

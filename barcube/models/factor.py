@@ -1,128 +1,111 @@
 """The strongest common factor in all tickers' minute returns.
 
-The matrix of minutes by tickers stays distributed, as one sparse column per ticker. A block
-Krylov iteration finds its leading direction over the minutes, whose number the calendar bounds;
-each step is one pass over the columns. No matrix of tickers by tickers is ever formed.
+A block Krylov iteration finds the leading right singular vector of the matrix of minutes by tickers.
+The matrix and all vectors stay in tables, and a product is a join and a sum. The driver sees only the
+vectors' inner products, of which there is a fixed number.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barcube.functions.columns import derive, summarize
-from barcube.operators.market import return_histories
-from barcube.sources.scratch import materialize_and_measure
+from barcube.functions.columns import summarize
+from barcube.operators.joins import by_size
+from barcube.operators.market import minute_returns
+from barcube.sources.scratch import materialize, materialize_and_measure
 
-log = logging.getLogger(__name__)
+_BLOCK = 6
+_MAX_BASIS = 36
+_MAX_PASSES = 200
+# A direction whose squared length is less than this share of the longest is lost in rounding.
+_DEPENDENT = 1e-13
 
-_BLOCK = 4
-_MAX_BASIS = 40
-_MAX_PASSES = 300
-# About eight years around the clock; keeps a broadcast block below 200 MB.
-_MAX_MINUTES = 4_000_000
 
-
-def factor_loadings(bars: DataFrame, tolerance: float = 1e-5) -> DataFrame:
+def factor_loadings(bars: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Each ticker's entry in the leading right singular vector, signed so that they sum to >= 0.
 
-    Iteration stops at a relative residual of `tolerance`. The default puts the loadings within
-    0.0005 of the exact ones even if the second singular value is 99 percent of the first.
+    The loadings are within `tolerance` of the exact ones if the second singular value is at most
+    99 percent of the first. Raises `ArithmeticError` if they don't settle.
     """
-    histories = derive(return_histories(bars), minute_count="bigint(size(minutes))")
-    histories, counts = materialize_and_measure(histories, tickers="count(*)")
-    minutes, totals, largest_return = _market_moves(histories)
-    if not largest_return:
+    returns, extent = materialize_and_measure(minute_returns(bars), largest="max(abs(minute_return))")
+    tickers = summarize(returns, ["ticker"], minute_count="count(*)")
+    if not extent["largest"]:
         # No price has moved, so every unit vector is as good as any other.
-        return histories.selectExpr("ticker", "minute_count", f"pow({counts['tickers']}, -0.5) AS loading")
-
-    # The plain sum of all returns is usually close to the answer.
-    start = np.random.default_rng(0).standard_normal((len(minutes), _BLOCK))
-    start[:, 0] += 1e6 * totals / largest_return
-    factor, strength = _leading_direction(partial(_gram_product, histories, minutes), start, tolerance)
-    sign = 1 if totals @ factor >= 0 else -1
-    return _project(histories, minutes, sign * factor / np.sqrt(strength))
-
-
-def _market_moves(histories: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """The minutes with returns, ascending; each one's summed returns; and the largest return's size."""
-    returns = histories.selectExpr("inline(arrays_zip(minutes, returns))")
-    moves = summarize(returns, ["minutes"], total="sum(returns)", largest="max(abs(returns))")
-    table = moves.limit(_MAX_MINUTES + 1).toArrow().sort_by("minutes")
-    if table.num_rows > _MAX_MINUTES:
-        raise ValueError(f"the bars span more than {_MAX_MINUTES} minutes; analyse a period at a time")
-    minutes, totals, largest = (column.to_numpy() for column in table.columns)
-    return minutes, totals, largest.max(initial=0)
-
-
-def _leading_direction(
-    multiply: Callable[[np.ndarray], np.ndarray], block: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, float]:
-    """The leading eigenvector and eigenvalue of the symmetric matrix that `multiply` applies."""
-    basis = images = np.empty((len(block), 0))
+        return tickers.selectExpr("*", f"pow({tickers.count()}, -0.5) AS loading")
+
+    # A random start leans towards no factor, so it can't settle on a lesser one.
+    start = ", ".join(f"xxhash64(ticker, {number}) / {2.0**63}D" for number in range(_BLOCK))
+    nothing = "CAST(array() AS array<double>)"
+    vectors = tickers.selectExpr("*", f"{nothing} AS basis", f"{nothing} AS images", f"array({start}) AS block")
+    width = _BLOCK
     for _ in range(_MAX_PASSES):
-        block = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
-        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        best = slice(-1, -1 - _MAX_BASIS, -1)
-        values, basis, images = values[best], basis @ rotation[:, best], images @ rotation[:, best]
-        block = (images - basis * values)[:, :_BLOCK]
-        if np.linalg.norm(block[:, 0]) <= tolerance * values[0]:
-            break
-    else:
-        log.warning("no factor stands out after %d passes; giving the strongest found", _MAX_PASSES)
-    return basis[:, 0], values[0]
-
-
-def _with_exposures(
-    histories: DataFrame, minutes: np.ndarray, block: np.ndarray, finish: Callable, schema: str
-) -> DataFrame:
-    """Map `finish` over each partition's batches, which come with their products with `block`.
-
-    It receives tuples of a batch, its tickers' exposures to each vector, and the minute, ticker
-    and value of each of its returns.
+        vectors = materialize(_with_block_multiplied(returns, by_size(vectors), width))
+        best, residuals, error = _ritz_vectors(_inner_products(vectors))
+        vectors, width = _recombined(vectors, best, residuals), residuals.shape[1]
+        if error <= tolerance:
+            leading = vectors.selectExpr("ticker", "minute_count", "basis[0] AS loading")
+            leading, total = materialize_and_measure(leading, sign="IF(sum(loading) < 0, -1, 1)")
+            return leading.selectExpr("ticker", "minute_count", f"{total['sign']} * loading AS loading")
+    raise ArithmeticError(f"no factor stands out after {_MAX_PASSES} passes")
+
+
+def _with_block_multiplied(returns: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """Append `block` to the `basis`, and its product with AᵀA to the `images`."""
+    product = f"array({', '.join(f'sum(minute_return * block[{at}])' for at in range(width))})"
+    per_minute = summarize(returns.join(vectors, "ticker"), ["minute_no"], block=product)
+    per_ticker = summarize(returns.join(by_size(per_minute), "minute_no"), ["ticker"], image=product)
+    return per_ticker.join(vectors, "ticker").selectExpr(
+        "ticker", "minute_count", "concat(basis, block) AS basis", "concat(images, image) AS images"
+    )
+
+
+def _ritz_vectors(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """From the inner products of the basis and its images, what the next pass should work with.
+
+    Returns the best vectors as combinations of the basis, the directions that would improve them most
+    as combinations of basis and images, and how far the first can be from the exact one.
     """
-    shared = histories.sparkSession.sparkContext.broadcast((minutes, block.T.copy()))
+    size = len(products) // 2
+    orthonormal = _orthonormalizer(products[:size, :size], products.diagonal()[:size].max())
+    values, rotation = np.linalg.eigh(orthonormal.T @ products[:size, size:] @ orthonormal)
+    values, best = values[::-1][:_MAX_BASIS], (orthonormal @ rotation)[:, ::-1][:, :_MAX_BASIS]
+    residuals = np.vstack([-best * values, best])[:, :_BLOCK] / values[0]
+    overlaps = residuals.T @ products @ residuals
+    error = np.sqrt(max(overlaps[0, 0], 0)) / (1 - 0.99**2)
+    return best, residuals @ _orthonormalizer(overlaps, 1), error
 
-    def expose(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        all_minutes, vectors = shared.value
-        for batch in batches:
-            rows = np.searchsorted(all_minutes, batch["minutes"].flatten().to_numpy())
-            tickers = batch["minutes"].value_parent_indices().to_numpy()
-            values = batch["returns"].flatten().to_numpy()
-            exposures = [np.bincount(tickers, values * v[rows], batch.num_rows) for v in vectors]
-            yield batch, exposures, (rows, tickers, values)
 
-    return histories.mapInArrow(lambda batches: finish(expose(batches)), schema)
+def _orthonormalizer(overlaps: np.ndarray, scale: float) -> np.ndarray:
+    lengths, directions = np.linalg.eigh(overlaps)
+    independent = lengths > _DEPENDENT * scale
+    return directions[:, independent] / np.sqrt(lengths[independent])
 
 
-def _gram_product(histories: DataFrame, minutes: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """A Aᵀ times `block`. Each task sums its own tickers' part, and Spark adds up the parts."""
-    length, width = block.shape
-    names = [f"v{i}" for i in range(width)]
+def _inner_products(vectors: DataFrame) -> np.ndarray:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch["both"].flatten().to_numpy().reshape(len(batch), -1)
+            products = (both.T @ both).ravel()
+            yield pa.record_batch({"entry": np.arange(len(products)), "product": products})
 
-    def add_up(exposed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width, length))
-        for _, exposures, (rows, tickers, values) in exposed:
-            sums += [np.bincount(rows, values * exposure[tickers], length) for exposure in exposures]
-        yield pa.record_batch([np.arange(length), *sums], ["place", *names])
+    parts = vectors.selectExpr("concat(basis, images) AS both").mapInArrow(partial_sums, "entry long, product double")
+    products = summarize(parts, ["entry"], product="sum(product)").toArrow().sort_by("entry")["product"].to_numpy()
+    return products.reshape(round(len(products) ** 0.5), -1)
 
-    schema = ", ".join(["place long", *(f"{name} double" for name in names)])
-    parts = _with_exposures(histories, minutes, block, add_up, schema)
-    total = summarize(parts, ["place"], **{name: f"sum({name})" for name in names}).toArrow()
-    return np.column_stack([total.sort_by("place")[name].to_numpy() for name in names])
 
+def _recombined(vectors: DataFrame, best: np.ndarray, residuals: np.ndarray) -> DataFrame:
+    """The `best` vectors as the new basis, with their images, and the `residuals` as the next block."""
 
-def _project(histories: DataFrame, minutes: np.ndarray, direction: np.ndarray) -> DataFrame:
-    def per_ticker(exposed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        for batch, (loading,), _ in exposed:
-            yield pa.record_batch([batch["ticker"], batch["minute_count"], loading], columns)
+    def recombine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            basis, images = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("basis", "images"))
+            matrices = {"basis": basis @ best, "images": images @ best, "block": np.hstack([basis, images]) @ residuals}
+            rows = {name: pa.array(list(matrix), pa.list_(pa.float64())) for name, matrix in matrices.items()}
+            yield pa.record_batch({"ticker": batch["ticker"], "minute_count": batch["minute_count"], **rows})
 
-    columns = ["ticker", "minute_count", "loading"]
-    schema = "ticker string, minute_count long, loading double"
-    return _with_exposures(histories, minutes, direction[:, np.newaxis], per_ticker, schema)
+    arrays = "basis array<double>, images array<double>, block array<double>"
+    return vectors.mapInArrow(recombine, f"ticker string, minute_count long, {arrays}")

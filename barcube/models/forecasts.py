@@ -161,11 +161,14 @@ class _Windows(NamedTuple):
             spread="max(IF(trains, label, NULL)) - min(IF(trains, label, NULL))",
             size="count_if(trains)",
         )
+        can_train = labels["size"] > len(features) and labels["spread"] > 0
+        if not can_train:
+            log.warning("the %d windows before %s teach nothing, so the baseline stands in", labels["size"], cutoff)
         return cls(
             training=with_vector(examples.where("trains"), double_array(features)),
             held_out=examples.where("NOT trains"),
             mean_label=labels["mean"],
-            can_train=labels["size"] > len(features) and labels["spread"] > 0,
+            can_train=can_train,
         )
 
 

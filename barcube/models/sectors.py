@@ -27,9 +27,10 @@ def suggest_sectors(bars: DataFrame, stocks: DataFrame, min_returns: int = 100)
         total="sum(residual)",
         members="count(*)",
     )
+    pools = summarize(pools, ["minute_no"], pools="collect_list(struct(candidate, total, members))")
     judged = residuals.where(f"minute_count >= {min_returns}")
     compared = derive(
-        lookup(judged, by_size(pools), ["minute_no"]),
+        lookup(judged, by_size(pools), ["minute_no"]).selectExpr("ticker", "sector", "residual", "inline(pools)"),
         pooled="try_divide(total - IF(sector = candidate, residual, 0), "
         "sqrt(members - int(sector = candidate)))",
     )

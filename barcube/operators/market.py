@@ -38,17 +38,6 @@ def minute_returns(bars: DataFrame) -> DataFrame:
     return kept.selectExpr("ticker", "minute_no", "minute_return")
 
 
-def return_histories(bars: DataFrame) -> DataFrame:
-    """One row per ticker with the matching arrays `minutes` and `returns`.
-
-    They have at most an entry per clock minute, however often the ticker is reported.
-    """
-    pairs = "collect_list(struct(minute_no, minute_return))"
-    return summarize(minute_returns(bars), ["ticker"], pairs=pairs).selectExpr(
-        "ticker", "pairs.minute_no AS minutes", "pairs.minute_return AS returns"
-    )
-
-
 def sector_index(bars: DataFrame, stocks: DataFrame, base: float = 100) -> DataFrame:
     """Each sector's equal-weighted minute returns, chained into a level."""
     minutes = summarize(

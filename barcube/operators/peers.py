@@ -1,127 +1,111 @@
 """Each ticker's most closely correlated peers within its industry.
 
-An exact answer has to score every pair, but no pair has to become a row. An industry's tickers
-are dealt into tiles of bounded size. One task scores two tiles against each other with a few
-matrix products and passes on only each ticker's best partners, so a huge industry spreads over
-many tasks.
+An exact answer has to score every pair, but no pair has to become a row. An industry's tickers are
+dealt into tiles, and a tile's returns are packed into slices of time. One task streams the slices of two
+tiles through a few matrix products and passes on only each ticker's best partners. A huge industry
+thus spreads over many tasks, and tiles stay large however long the histories are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
-from barcube.operators.joins import lookup
-from barcube.operators.market import return_histories
+from barcube.operators.joins import by_size
+from barcube.operators.market import minute_returns
+from barcube.operators.numbering import number_within
 from barcube.operators.stocks import UNKNOWN, current_stocks
 from barcube.sources.scratch import materialize
 
-_SCORES = "ticker string, industry string, peer_ticker string, minute_count long, correlation double"
+_SCORES = "industry string, member long, peer long, minute_count long, correlation double"
+_MEETING = ("industry", "members", "low", "high")
 _RANKING_PLACES = 6
-_MINUTES_PER_PRODUCT = 4096
+_MINUTES_PER_SLICE = 256
 # A variance this small against the mean square is what rounding leaves of constant returns.
 _CONSTANT = 1e-12
 
 
 def closest_peers(
-    bars: DataFrame,
-    stocks: DataFrame,
-    top: int = 3,
-    min_minutes: int = 60,
-    tile_tickers: int = 512,
-    tile_returns: int = 2_000_000,
+    bars: DataFrame, stocks: DataFrame, top: int = 3, min_minutes: int = 60, tile_tickers: int = 1024
 ) -> DataFrame:
-    """The `top` peers of each ticker by the correlation of minute returns in common minutes.
-
-    A tile holds about `tile_tickers` tickers, or fewer if their returns exceed `tile_returns`.
-    """
+    """The `top` peers of each ticker by the correlation of minute returns in common minutes."""
     industries = current_stocks(stocks, ["industry"]).where(f"industry NOT IN ('', '{UNKNOWN}')")
-    long_enough = return_histories(bars).where(f"size(minutes) >= {min_minutes}")
-    histories = materialize(long_enough.join(industries, "ticker"))
-
-    needed = f"greatest(count(*) / {tile_tickers}, sum(size(minutes)) / {tile_returns})"
-    tile_counts = summarize(histories, ["industry"], tiles=f"ceil({needed})")
-    tiled = derive(
-        lookup(histories, tile_counts, ["industry"], "inner"),
-        tile="pmod(xxhash64(ticker), tiles)",
-        partner="explode(sequence(0, tiles - 1))",
-    )
-    meetings = derive(tiled, low="least(tile, partner)", high="greatest(tile, partner)")
-    scores = meetings.groupBy("industry", "low", "high").applyInArrow(
-        _tile_scorer(top, min_minutes), _SCORES
-    )
-
-    best_first = f"ORDER BY round(correlation, {_RANKING_PLACES}) DESC, peer_ticker"
-    ranked = derive(scores, rank_no=f"row_number() OVER (PARTITION BY ticker {best_first})")
-    return ranked.where(f"rank_no <= {top}").selectExpr(
-        "ticker", "rank_no", "industry", "peer_ticker", "minute_count", "correlation"
+    returns = materialize(minute_returns(bars))
+    long_enough = summarize(returns, ["ticker"], minutes="count(*)").where(f"minutes >= {min_minutes}")
+    numbered = number_within(long_enough.join(industries, "ticker"), ["industry"], ["ticker"])
+    tickers = by_size(numbered.selectExpr("ticker", "industry", "row_no - 1 AS member", "row_total AS members"))
+
+    entry = f"struct(int(member % {tile_tickers}), int(minute_no % {_MINUTES_PER_SLICE}), minute_return)"
+    slices = summarize(
+        returns.join(tickers, "ticker"),
+        ["industry", "members", f"member DIV {tile_tickers} AS tile", f"minute_no DIV {_MINUTES_PER_SLICE} AS slice"],
+        entries=f"collect_list({entry})",
     )
-
-
-def _tile_scorer(top: int, min_minutes: int) -> Callable[[pa.Table], pa.Table]:
-    """The task for two tiles. It is self-contained, so executors need not have this package."""
-
-    def dense_slices(tile: pa.Table, minutes: np.ndarray):
-        """Matrices of presence and of returns, tickers by minutes, a stretch of time at a time."""
-        lists = tile["minutes"].combine_chunks()
-        columns = np.searchsorted(minutes, lists.flatten().to_numpy())
-        in_time = np.argsort(columns, kind="stable")
-        columns = columns[in_time]
-        rows = lists.value_parent_indices().to_numpy()[in_time]
-        values = tile["returns"].combine_chunks().flatten().to_numpy()[in_time]
-        for start in range(0, len(minutes), _MINUTES_PER_PRODUCT):
-            width = min(_MINUTES_PER_PRODUCT, len(minutes) - start)
-            part = slice(*np.searchsorted(columns, [start, start + width]))
-            present, returns = np.zeros((2, tile.num_rows, width))
-            present[rows[part], columns[part] - start] = 1
-            returns[rows[part], columns[part] - start] = values[part]
-            yield present, returns
-
-    def correlate(left: pa.Table, right: pa.Table, minutes: np.ndarray):
-        """Common minutes and correlations of all pairs; minus infinity where they aren't peers."""
-        sums = np.zeros((6, left.num_rows, right.num_rows))
-        for (p, x), (q, y) in zip(dense_slices(left, minutes), dense_slices(right, minutes)):
-            sums += [p @ q.T, x @ q.T, p @ y.T, x**2 @ q.T, p @ (y**2).T, x @ y.T]
+    sent = derive(slices, partner=f"explode(sequence(0, (members - 1) DIV {tile_tickers}))")
+    meetings = derive(sent, low="least(tile, partner)", high="greatest(tile, partner)")
+    in_order = meetings.repartition(*_MEETING).sortWithinPartitions(*_MEETING, "slice", "tile")
+    scores = in_order.mapInArrow(_scorer(top, min_minutes, tile_tickers), _SCORES)
+
+    best_first = f"ORDER BY round(correlation, {_RANKING_PLACES}) DESC, peer"
+    ranked = derive(scores, rank_no=f"row_number() OVER (PARTITION BY industry, member {best_first})")
+    peers = tickers.selectExpr("industry", "member AS peer", "ticker AS peer_ticker")
+    named = ranked.where(f"rank_no <= {top}").join(tickers, ["industry", "member"]).join(peers, ["industry", "peer"])
+    return named.select("ticker", "rank_no", "industry", "peer_ticker", "minute_count", "correlation")
+
+
+def _scorer(top: int, min_minutes: int, tile_tickers: int) -> Callable:
+    """The task for sorted meetings of tiles. It is self-contained, so executors need not have this package."""
+
+    def dense(entries: pa.ListScalar, tickers: int) -> np.ndarray:
+        """Matrices of presence and of returns, tickers by minutes."""
+        rows, columns, values = (field.to_numpy() for field in entries.values.flatten())
+        matrices = np.zeros((2, tickers, _MINUTES_PER_SLICE))
+        matrices[0, rows, columns], matrices[1, rows, columns] = 1, values
+        return matrices
+
+    def correlations(sums: np.ndarray) -> np.ndarray:
+        """Of all pairs; minus infinity where they aren't peers."""
         n, sx, sy, sxx, syy, sxy = sums
         spread_x, spread_y = n * sxx - sx**2, n * syy - sy**2
         varies = (spread_x > _CONSTANT * n * sxx) & (spread_y > _CONSTANT * n * syy)
         scale = np.sqrt(np.where(varies, spread_x * spread_y, 1))
-        correlations = np.clip((n * sxy - sx * sy) / scale, -1, 1)
-        return n, np.where(varies & (n >= min_minutes), correlations, -np.inf)
+        return np.where(varies & (n >= min_minutes), np.clip((n * sxy - sx * sy) / scale, -1, 1), -np.inf)
 
-    def best_partners(own: pa.Table, other: pa.Table, counts, correlations) -> pa.Table:
-        order = np.argsort(-correlations.round(_RANKING_PLACES), axis=1, kind="stable")[:, :top]
-        rows, places = np.nonzero(np.isfinite(np.take_along_axis(correlations, order, axis=1)))
+    def best_partners(industry: str, own: int, other: int, counts: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(-scores.round(_RANKING_PLACES), axis=1, kind="stable")[:, :top]
+        rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, order, axis=1)))
         partners = order[rows, places]
-        return pa.table(
+        return pa.record_batch(
             {
-                "ticker": own["ticker"].take(rows),
-                "industry": own["industry"].take(rows),
-                "peer_ticker": other["ticker"].take(partners),
+                "industry": pa.repeat(industry, len(rows)),
+                "member": own * tile_tickers + rows,
+                "peer": other * tile_tickers + partners,
                 "minute_count": counts[rows, partners].astype(np.int64),
-                "correlation": correlations[rows, partners],
+                "correlation": scores[rows, partners],
             }
         )
 
-    def score(meeting: pa.Table) -> pa.Table:
-        meeting = meeting.sort_by("ticker")
-        low, high = meeting["low"][0].as_py(), meeting["high"][0].as_py()
-        tiles = meeting["tile"].to_numpy()
-        left, right = meeting.filter(tiles == low), meeting.filter(tiles == high)
-        minutes = np.unique(meeting["minutes"].combine_chunks().flatten().to_numpy())
-        counts, correlations = correlate(left, right, minutes)
-        if low == high:
-            np.fill_diagonal(correlations, -np.inf)
-            return best_partners(left, right, counts, correlations)
-        return pa.concat_tables(
-            [
-                best_partners(left, right, counts, correlations),
-                best_partners(right, left, counts.T, correlations.T),
-            ]
-        )
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for (industry, members, low, high), own in groupby(rows, lambda row: [row[key].as_py() for key in _MEETING]):
+            sizes = [min(tile_tickers, members - tile * tile_tickers) for tile in (low, high)]
+            sums = np.zeros((6, *sizes))
+            for _, together in groupby(own, lambda row: row["slice"].as_py()):
+                sides = [row["entries"] for row in together] * (2 if low == high else 1)
+                if len(sides) == 2:
+                    (p, x), (q, y) = map(dense, sides, sizes)
+                    for total, left, right in zip(sums, (p, x, p, x**2, p, x), (q, q, y, q, y**2, y)):
+                        total += left @ right.T
+            scores = correlations(sums)
+            if low == high:
+                np.fill_diagonal(scores, -np.inf)
+            else:
+                yield best_partners(industry, high, low, sums[0].T, scores.T)
+            yield best_partners(industry, low, high, sums[0], scores)
 
     return score

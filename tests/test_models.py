@@ -61,6 +61,33 @@ def test_loadings_of_the_smallest_markets_have_length_one(spark, closes):
     assert [row.loading for row in loadings] == pytest.approx([0.5**0.5] * 2)
 
 
+def test_opposite_tickers_outweigh_one_that_dominates_the_plain_sum(spark):
+    moves = {"UP": (0, 101), "INV": (0, 99), "C": (DAY, 101)}
+    bars = [
+        bar(ticker, start + 3 * pair + minute, close)
+        for ticker, (start, later) in moves.items()
+        for pair in range(300)
+        for minute, close in enumerate((100, later))
+    ]
+    loadings = dict(rows_of(factor.factor_loadings(frame(spark, arriving(bars))), "ticker", "loading"))
+    assert [loadings["C"], loadings["UP"] * loadings["INV"]] == pytest.approx([0, -0.5], abs=1e-6)
+
+
+def test_loadings_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(factor, "_MAX_PASSES", 1)
+    bars = bars_of_returns(np.random.default_rng(0).normal(0, 0.002, (30, 20)))
+    with pytest.raises(ArithmeticError, match="no factor stands out"):
+        factor.factor_loadings(frame(spark, arriving(bars)))
+
+
+def test_four_distinct_profiles_fill_four_clusters_however_alike_they_are(spark):
+    extras = [10**8, 8000, 200] + [0] * 40
+    bars = [bar(f"T{n}", m, volume=1000 + (m == 0) * extra) for n, extra in enumerate(extras) for m in range(390)]
+    found = clusters.cluster_profiles(clusters.volume_profiles(frame(spark, arriving(bars))))
+    sizes = dict(rows_of(found.groupBy("cluster_id").count()))
+    assert (sorted(sizes), sorted(sizes.values())) == ([0, 1, 2, 3], [1, 1, 1, 40])
+
+
 def test_tickers_that_trade_at_the_same_time_share_a_cluster(spark):
     chance = np.random.default_rng(2)
     bars = [
