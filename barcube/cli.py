@@ -20,8 +20,9 @@ from barcube.operators.window_queries import read_catalog
 from barcube.session import start_session
 from barcube.settings import LoadSettings
 from barcube.sources.database import Database, publish_cuboids
+from barcube.sources.lines import watch_files
 from barcube.sources.scratch import scratch_scope
-from barcube.streaming.warehouse import warehouse_load
+from barcube.streaming.warehouse import file_load, warehouse_load
 from barcube.warehouse import Warehouse
 
 
@@ -43,14 +44,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Load bar CSV files, master CSV files and preset stocks."""
     warehouse = _warehouse(spark, arguments)
-    return asdict(warehouse.load_files(arguments.bars, arguments.master, arguments.presets))
+    return asdict(warehouse.load_files(arguments.bars, arguments.master, arguments.presets, arguments.recheck))
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> dict:
-    """Keep loading the Parquet files of typed bars that arrive in a folder."""
+    """Keep loading the CSV files, or the Parquet files of typed bars, that arrive in a folder."""
     warehouse = _warehouse(spark, arguments)
-    job = warehouse_load(warehouse.settings)
-    feed = spark.readStream.schema(schemas.BARS).parquet(arguments.feed)
+    if arguments.master or arguments.presets:
+        warehouse.load_stocks(arguments.master, arguments.presets)
+    if arguments.bars:
+        job, feed = file_load(warehouse.settings), watch_files(spark, arguments.bars)
+    else:
+        job = warehouse_load(warehouse.settings)
+        feed = spark.readStream.schema(schemas.BARS).parquet(arguments.feed)
     if arguments.once:
         job.catch_up(feed, warehouse.store)
     else:
@@ -69,14 +75,25 @@ def _prune(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     return {"facts_removed": _warehouse(spark, arguments).prune_facts(arguments.keep)}
 
 
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    """Put a Parquet table of late bars in their places, and correct what they shift."""
+    late = spark.read.schema(schemas.BARS).parquet(arguments.late)
+    return asdict(_warehouse(spark, arguments).backfill(late))
+
+
+def _link(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    """Note in the time dimension which windows cover each minute."""
+    return {"minutes_linked": _warehouse(spark, arguments).link_minutes()}
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """List repeated fact keys and facts without a dimension row."""
     return _warehouse(spark, arguments).key_findings()
 
 
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
-    """List the folders that no table uses any more."""
-    return _warehouse(spark, arguments).store.unused_folders()
+    """List what earlier runs left behind that no table uses any more."""
+    return _warehouse(spark, arguments).store.unused_paths()
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -118,11 +135,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job from barcube.plans, such as market.daily_risk, on a folder of input tables."""
     module, _, name = arguments.job.rpartition(".")
     job = getattr(importlib.import_module(f"barcube.plans.{module}"), name)
-    if arguments.out is None:
-        return job(spark, arguments.data_dir)
-    if "out" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} stores no tables; use --result to keep its rows")
-    return job(spark, arguments.data_dir, out=arguments.out)
+    options = {name: value for name in ("out", "location") if (value := getattr(arguments, name))}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{arguments.job} takes no --{unknown.pop()}")
+    return job(spark, arguments.data_dir, **options)
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
@@ -140,6 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("warehouse", help="the warehouse's folder")
     warehouse.add_argument("--settings", help="a TOML file of load settings")
 
+    stocks = argparse.ArgumentParser(add_help=False)
+    stocks.add_argument("--master", help="a CSV file, folder or glob")
+    stocks.add_argument("--presets", help="an XML file with <stock> elements")
+
     rows = argparse.ArgumentParser(add_help=False)
     rows.add_argument("--result", help="a new folder to write all rows to, as Parquet")
     rows.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
@@ -159,16 +179,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    load = add(_load, warehouse)
+    load = add(_load, warehouse, stocks)
     load.add_argument("--bars", required=True, help="a CSV file, folder or glob")
-    load.add_argument("--master", help="a CSV file, folder or glob")
-    load.add_argument("--presets", help="an XML file with <stock> elements")
+    load.add_argument("--recheck", action="store_true", help="also read files of unchanged length and time")
 
-    stream = add(_stream, warehouse)
-    stream.add_argument("--feed", required=True)
+    stream = add(_stream, warehouse, stocks)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bars", help="a folder of CSV files")
+    source.add_argument("--feed", help="a folder of Parquet files")
     stream.add_argument("--interval", default="5 seconds")
     stream.add_argument("--once", action="store_true", help="stop after catching up")
 
+    add(_backfill, warehouse).add_argument("--late", required=True)
+    add(_link, warehouse)
     add(_empty, warehouse)
     add(_prune, warehouse).add_argument("--keep", type=int, required=True)
     add(_check, warehouse, rows)
@@ -193,4 +216,5 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--out", help="the folder for the tables that the job stores")
+    run.add_argument("--location", help="CSV files for the job to read in place of a table of lines")
     return parser

@@ -8,6 +8,9 @@ from barcube.functions import clock
 from barcube.functions.columns import summarize
 from barcube.settings import TradingHours
 
+# The `clock.minute_number` of a row of the time dimension.
+MINUTE_NUMBER = clock.minute_number("CAST(concat(trade_date, ' ', trade_time) AS TIMESTAMP_NTZ)")
+
 
 def time_dimension(bars: DataFrame, hours: TradingHours = TradingHours()) -> DataFrame:
     """One row per clock minute that any row of the feed falls in, whether usable or not."""

@@ -165,7 +165,12 @@ def register_windows(
         *dict.fromkeys(["ticker", "first_window AS window_no", "window_start_ts", "ts", *order])
     )
     windows, count = number_rows(closed, order, "window_id", after)
-    registry = windows.selectExpr(
+    return Numbered(describe_windows(windows, geometry), count)
+
+
+def describe_windows(closing: DataFrame, geometry: WindowGeometry) -> DataFrame:
+    """Rows of the window dimension, from closing bars that have a `window_id` and a `window_no`."""
+    return closing.selectExpr(
         "window_id",
         "ticker",
         "window_no",
@@ -177,18 +182,21 @@ def register_windows(
         f"smallint(least({closing_bar('window_no', geometry)}, {geometry.size})) AS bar_count",
         f"{trade_date('window_start_ts')} AS trade_date",
     )
-    return Numbered(registry, count)
 
 
 def first_closings(bars: DataFrame, geometry: WindowGeometry = WindowGeometry()) -> DataFrame:
     """For every `ticker` that closes a window, the time that its first one `closed_at`.
 
-    Spark keeps only each task's earliest bars of a ticker before it shuffles them.
+    Spark keeps only each task's earliest bars of a ticker before it shuffles them, up to a rank that
+    it is configured with. After a longer warm-up, hot tickers are split instead.
     """
-    place = "row_number() OVER (PARTITION BY ticker ORDER BY ts)"
-    ranked = usable_bars(bars).selectExpr("ticker", "ts AS closed_at", f"{place} AS bar_no")
+    limit = bars.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if geometry.first_closing_bar <= int(limit):
+        ranked = derive(usable_bars(bars), bar_no="row_number() OVER (PARTITION BY ticker ORDER BY ts)")
+    else:
+        ranked = ticker_series(bars).rows()
     closes = f"bar_no = {geometry.first_closing_bar} AND {geometry.ever_closes}"
-    return ranked.where(closes).drop("bar_no")
+    return ranked.where(closes).selectExpr("ticker", "ts AS closed_at")
 
 
 def window_changes(bars: DataFrame, geometry: WindowGeometry = WindowGeometry()) -> DataFrame:

@@ -15,6 +15,7 @@ from barcube.functions.clock import minute_number, minute_start
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
 from barcube.functions.exact import TICKS_PER_UNIT
 from barcube.functions.text import non_blank
+from barcube.operators.calendar import MINUTE_NUMBER
 from barcube.operators.count_windows import WINDOWS_HOLDING_BAR
 from barcube.operators.facts import star_join
 from barcube.operators.lattice import CUBOIDS, DIMENSIONS, METRICS
@@ -93,8 +94,7 @@ def stored_request_totals(
         volume_sum="sum(volume)",
         sma_ticks=f"double(sum(sma_20) * {TICKS_PER_UNIT})",
     )
-    first_seen = "CAST(concat(trade_date, ' ', trade_time) AS TIMESTAMP_NTZ)"
-    clock = times.selectExpr("time_key", f"{minute_number(first_seen)} AS minute_no")
+    clock = times.selectExpr("time_key", f"{MINUTE_NUMBER} AS minute_no")
     minutes = star_join(totals, stocks.select("stock_key"), clock)
     return _total_by_request(minutes, with_defaults(stocks, DIMENSIONS), "stock_key", requests)
 

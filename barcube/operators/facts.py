@@ -72,6 +72,20 @@ def star_join(facts: DataFrame, stocks: DataFrame, times: DataFrame) -> DataFram
     return lookup(with_stock, times, keys, "inner")
 
 
+def stored_totals(facts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per ticker, totals of its facts and of the windows that have any. Neither side is broadcast."""
+    sums = {"fact_rows": "count(*)", "volume_sum": "sum(volume)", "sma_sum": "sum(sma_20)"}
+    return summarize(
+        windows.join(summarize(facts, ["window_key"], **sums).hint("merge"), "window_key"),
+        ["ticker"],
+        window_count="count(*)",
+        fact_rows="sum(fact_rows)",
+        volume_sum="sum(volume_sum)",
+        sma_sum="CAST(sum(sma_sum) AS DECIMAL(38,4))",
+        last_window_end_ts="max(window_end_ts)",
+    )
+
+
 def newest_facts(facts: DataFrame, keep: int, key: Sequence[str] = ("bar_key",)) -> DataFrame:
     """The `keep` newest facts across all tickers, by minute and then by key; all if `keep` <= 0."""
     if keep <= 0:

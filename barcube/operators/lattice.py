@@ -33,7 +33,7 @@ CUBOIDS = {
 METRICS = ("volume_sum", "volume_avg", "sma_sum", "sma_avg")
 
 # How totals of facts, and totals of plain bars, combine into greater ones.
-_ADD_FACT_TOTALS = {
+ADD_FACT_TOTALS = {
     "row_count": "sum(row_count)",
     "volume_sum": "sum(volume_sum)",
     "sma_sum": "sum(sma_sum)",
@@ -78,12 +78,29 @@ def fact_totals(placed: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFra
 
 def fact_lattice(ticker_totals: DataFrame, stocks: DataFrame) -> DataFrame:
     """All eight cuboids from `fact_totals` per ticker, under the stocks' current attributes."""
-    return _with_means(_cube(with_attributes(ticker_totals, stocks, *DIMENSIONS), _ADD_FACT_TOTALS))
+    return cube_totals(with_attributes(ticker_totals, stocks, *DIMENSIONS))
+
+
+def cube_totals(totals: DataFrame) -> DataFrame:
+    """All eight cuboids from `fact_totals` that have the `DIMENSIONS`."""
+    return _with_means(_cube(totals, ADD_FACT_TOTALS))
 
 
 def merge_lattices(rows: DataFrame) -> DataFrame:
     """Add up lattice rows of the same cuboid and group. Means are the new sum over the new count."""
-    return _with_means(summarize(rows, ["cuboid", *DIMENSIONS], **_ADD_FACT_TOTALS))
+    return _with_means(summarize(rows, ["cuboid", *DIMENSIONS], **ADD_FACT_TOTALS))
+
+
+def lattice_changes(now: DataFrame, before: DataFrame) -> DataFrame:
+    """A lattice with how far each group's totals are from those of an earlier one."""
+    group = f"struct(cuboid, {', '.join(DIMENSIONS)}) AS group"
+    earlier = before.selectExpr(group, "struct(row_count, volume_sum, sma_sum) AS was")
+    return now.selectExpr("*", group).join(earlier, "group", "left").selectExpr(
+        *now.columns,
+        "row_count - coalesce(was.row_count, 0) AS row_count_change",
+        "volume_sum - coalesce(was.volume_sum, 0) AS volume_change",
+        "CAST(sma_sum - coalesce(was.sma_sum, 0) AS DECIMAL(38,4)) AS sma_change",
+    )
 
 
 def traded_totals(bars: DataFrame, *keys: str) -> DataFrame:

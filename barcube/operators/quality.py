@@ -12,9 +12,10 @@ from barcube.functions.clock import minute_number, minute_start
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
 from barcube.functions.text import has_text, literal, trimmed
 from barcube.operators.bars import ARRIVAL_ORDER, IS_COMPLETE, usable_bars, with_clean_tickers
+from barcube.operators.joins import by_size
 from barcube.operators.series import Series
 from barcube.schemas import STOCK_ATTRIBUTES
-from barcube.sources.scratch import materialize
+from barcube.sources.scratch import materialize, materialize_and_measure
 
 # The feed's rules, each with the condition that breaks it.
 BAR_RULES = {
@@ -65,12 +66,20 @@ MEASURE_TYPES = {
 }
 
 
-def rule_breaches(bars: DataFrame, arrival: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
-    """A copy of a bar, with a clean ticker and `rule_name`, for each of `BAR_RULES` it breaks."""
+def rule_breaches(
+    bars: DataFrame, arrival: tuple[str, ...] = ARRIVAL_ORDER, earlier: DataFrame | None = None
+) -> DataFrame:
+    """A copy of a bar, with a clean ticker and `rule_name`, for each of `BAR_RULES` it breaks.
+
+    `earlier` has the `ts` of each `ticker`'s last arrival before these bars.
+    """
     has_place = f"({has_text('ticker')} AND ts IS NOT NULL)"
     placed, unplaced = (with_clean_tickers(bars.where(c)) for c in (has_place, f"NOT {has_place}"))
+    if earlier is not None:
+        # Having no place in the order of arrival puts these rows first.
+        placed = placed.unionByName(earlier, allowMissingColumns=True)
     series = Series.of(placed, ["ticker"], arrival, lookback=1)
-    compared = series.derive(previous_ts=series.lag("ts")).rows()
+    compared = series.derive(previous_ts=series.lag("ts")).rows().where(f"{arrival[0]} IS NOT NULL")
     everything = compared.unionByName(unplaced, allowMissingColumns=True)
     faulty = everything.where(" OR ".join(BAR_RULES.values()))
     return faulty.selectExpr(*bars.columns, f"explode({_names_that_hold(BAR_RULES)}) AS rule_name")
@@ -126,26 +135,35 @@ def key_findings(bars: DataFrame, stocks: DataFrame) -> DataFrame:
 def star_findings(
     facts: DataFrame, times: DataFrame, stocks: DataFrame, windows: DataFrame
 ) -> DataFrame:
-    """Each repeated `bar_key`, and each time, stock or window key that has no dimension row."""
-    dimensions = {"time_key": times, "stock_key": stocks, "window_key": windows.hint("merge")}
-    findings = repeated_keys(facts, "bar_key").selectExpr("'repeated'", "'bar_key'", "*")
-    for name, dimension in dimensions.items():
-        orphans = summarize(facts, [name], row_count="count(*)").join(dimension, name, "anti")
-        findings = findings.union(orphans.selectExpr("'orphan'", f"'{name}'", "*"))
-    return findings.toDF("finding", "key_name", "key", "row_count")
-
+    """Each repeated `bar_key`, and each time, stock or window key that has no dimension row.
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a surrogate key that occur more than once, with their `row_count`.
-
-    Sixty-four neighbouring keys are shuffled as one bitmap. Only where a bitmap has fewer bits
-    than rows are the keys themselves counted.
+    One pass reduces the facts to about a row per window, with sixty-four neighbouring keys as one
+    bitmap. Only where a bitmap has fewer bits than rows are the facts read again.
     """
-    rows = rows.selectExpr(key, f"shiftright({key}, 6) AS word")
-    surplus = f"count(*) - bit_count(bit_or(shiftleft(1L, int({key} & 63))))"
-    crowded = materialize(summarize(rows, ["word"], surplus=surplus).where("surplus > 0"))
-    counted = summarize(rows.join(crowded, "word", "semi"), [key], row_count="count(*)")
-    return counted.where("row_count > 1")
+    facts = derive(facts, word="shiftright(bar_key, 6)")
+    minutes = times.selectExpr("time_key", "true AS has_minute").distinct()
+    summary = summarize(
+        facts.join(by_size(minutes), "time_key", "left"),
+        ["word", "stock_key", "window_key", "has_minute", "IF(has_minute, NULL, time_key) AS time_key"],
+        row_count="count(*)",
+        bitmap="bit_or(shiftleft(1L, int(bar_key & 63)))",
+    )
+    summary = materialize(summary)
+
+    words = summarize(summary, ["word"], surplus="sum(row_count) - bit_count(bit_or(bitmap))")
+    crowded, size = materialize_and_measure(words.where("surplus > 0"), words="count(*)")
+    suspects = facts.join(crowded, "word", "semi") if size["words"] else facts.limit(0)
+    repeated = summarize(suspects, ["bar_key"], row_count="count(*)").where("row_count > 1")
+
+    findings = repeated.selectExpr("'repeated'", "'bar_key'", "*")
+    for name, orphans in {
+        "time_key": summary.where("has_minute IS NULL"),
+        "stock_key": summary.join(stocks, "stock_key", "anti"),
+        "window_key": summary.join(windows.hint("merge"), "window_key", "anti"),
+    }.items():
+        counted = summarize(orphans, [name], row_count="sum(row_count)")
+        findings = findings.union(counted.selectExpr("'orphan'", f"'{name}'", "*"))
+    return findings.toDF("finding", "key_name", "key", "row_count")
 
 
 def conform_stocks(master: DataFrame, widths: Mapping[str, int] = STOCK_WIDTHS) -> DataFrame:

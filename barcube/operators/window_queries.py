@@ -104,6 +104,8 @@ def run_catalog(
     """Run every enabled query for every request: one row per answer, label and measure.
 
     `parameters` override those of the queries. The fact table is read once for all of them.
+    An answer that would rest on a window whose facts were pruned is replaced by one measure, the
+    number of `missing_facts`.
     """
     queries = [query for query in catalog if query.enabled]
     if not queries:
@@ -119,17 +121,28 @@ def run_catalog(
     )
     asked = by_size(lookup(asked, keys, ["ticker", "window_no"], "inner").drop("ticker"))
     wanted = materialize(star_join(facts.join(asked, "window_key", "semi"), stocks, times))
+    pruned = by_size(missing_facts(wanted, windows.join(asked, "window_key", "semi")))
 
     answers = []
     for query in queries:
         window_no, identity = _SCOPES[query.scope]
-        scoped = asked.where(f"window_no = {window_no}").join(wanted, "window_key")
+        scoped = asked.where(f"window_no = {window_no}")
+        lacking = summarize(scoped.join(pruned, "window_key"), identity, missing_facts="sum(missing_facts)")
+        whole = scoped.join(lacking, list(identity), "anti").join(wanted, "window_key")
         values = {**query.parameters, **(parameters or {})}
-        result = facts.sparkSession.sql(query.sql, args=values, facts=scoped)
-        answers.append(_one_row_per_measure(query, result, identity))
+        result = facts.sparkSession.sql(query.sql, args=values, facts=whole)
+        answers += [_one_row_per_measure(query, rows, identity) for rows in (result, lacking)]
     return reduce(DataFrame.union, answers)
 
 
+def missing_facts(facts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The `window_key` of each of `windows` that retention has cut into, and its `missing_facts`."""
+    stored = summarize(facts, ["window_key"], stored="count(*)")
+    counted = windows.select("window_key", "bar_count").join(stored.hint("merge"), "window_key", "left")
+    lacking = counted.selectExpr("window_key", "bar_count - coalesce(stored, 0) AS missing_facts")
+    return lacking.where("missing_facts > 0")
+
+
 def _one_row_per_measure(
     query: CatalogQuery, result: DataFrame, identity: Sequence[str]
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Ready-made jobs, each a function of a Spark session and a folder of input tables.
 
 A job returns its result as a DataFrame. One that stores tables takes the folder `out` for them,
-and otherwise uses a new folder under `spark.checkpoint.dir`. Beside each module, a `_sql` module
-states the same results in plain DuckDB SQL, to test against.
+and otherwise uses a new folder under `spark.checkpoint.dir`. Running it again there gives the result for
+the input as it is then. Beside each module, a `_sql` module states the same results in plain DuckDB
+SQL, to test against.
 """
 
 from datetime import date

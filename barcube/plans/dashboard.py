@@ -16,6 +16,9 @@ from barcube.operators.window_queries import CatalogQuery, read_catalog
 from barcube.plans.loads import WITH_RETENTION, WITHOUT_RETENTION, loaded_warehouse
 from barcube.settings import WindowGeometry
 from barcube.sources.dataset import read_table, read_tables
+from barcube.sources.scratch import materialize
+
+_PLACEMENT = ("ticker", "ts", "volume", "sma_20_ticks", "first_window", "last_window")
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +31,8 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_series_retained(spark: SparkSession, data_dir: str, keep: int = 30) -> DataFrame:
     """Each request's series as a warehouse that retains only its `keep` newest facts shows it."""
     bars, stocks, requests = read_tables(spark, data_dir, "bars", "stored_stocks", "dashboard_requests")
-    retained = retained_placements(windowed_bars(bars), WindowGeometry(), keep)
-    totals = dashboard.request_totals(retained, traded_tickers(bars), stocks, requests)
+    retained = materialize(retained_placements(windowed_bars(bars), WindowGeometry(), keep).select(*_PLACEMENT))
+    totals = dashboard.request_totals(retained, retained.select("ticker").distinct(), stocks, requests)
     return dashboard.metric_series(totals)
 
 
@@ -63,6 +66,13 @@ def run_query_catalog(
     return warehouse.run_catalog(catalog or standard_catalog(), requests)
 
 
+def run_stored_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load a warehouse and run the queries of `query_catalog` for the requests by window number and by id."""
+    warehouse = loaded_warehouse(spark, data_dir, out, replace(WITHOUT_RETENTION, maintain_cuboids=False))
+    inputs = read_tables(spark, data_dir, "query_catalog", "window_requests", "window_id_requests")
+    return warehouse.run_stored_catalog(*inputs)
+
+
 def standard_catalog() -> list[CatalogQuery]:
     """The queries that ship with the library, as a starting point for a team's own."""
     return read_catalog(resources.files(__package__).joinpath("window_catalog.toml").read_text())

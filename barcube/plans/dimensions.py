@@ -7,13 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barcube.operators import families, stocks
-from barcube.operators.count_windows import first_closings
+from barcube.operators.bars import ticker_series
+from barcube.operators.count_windows import first_closings, register_windows, with_window_bounds
+from barcube.operators.coverage import LINKS
 from barcube.plans import RUN_DATE
+from barcube.session import side_by_side
+from barcube.settings import WindowGeometry
 from barcube.sources.dataset import read_table, read_tables
 from barcube.sources.presets import parse_presets
-from barcube.sources.store import TableStore
-from barcube.warehouse.dimensions import add_minutes, replace_stocks
-from barcube.warehouse.tables import DIM_STOCK, DIM_TIME
+from barcube.sources.store import TableStore, Transaction
+from barcube.warehouse.dimensions import add_minutes, link_minutes, replace_stocks
+from barcube.warehouse.tables import DIM_STOCK, DIM_TIME, DIM_WINDOW
 
 
 def build_dim_time(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -23,6 +27,24 @@ def build_dim_time(spark: SparkSession, data_dir: str, out: str | None = None) -
     return store.read(DIM_TIME)
 
 
+def link_minutes_to_windows(
+    spark: SparkSession, data_dir: str, out: str | None = None, geometry: WindowGeometry = WindowGeometry()
+) -> DataFrame:
+    """Store the time dimension with the windows that cover each minute, and return those links."""
+    bars, store = read_table(spark, data_dir, "bars"), TableStore.for_results(spark, out)
+
+    def build(transaction: Transaction) -> None:
+        bounded = with_window_bounds(ticker_series(bars, lookback=geometry.size), geometry)
+        registry, _ = side_by_side(
+            spark, lambda: register_windows(bounded, geometry), lambda: add_minutes(transaction, bars)
+        )
+        transaction.replace(DIM_WINDOW, registry.rows)
+        link_minutes(transaction, transaction.read(DIM_WINDOW))
+
+    store.apply(build)
+    return store.read(DIM_TIME).select("time_key", *LINKS)
+
+
 def refresh_stock_dimension(
     spark: SparkSession, data_dir: str, out: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

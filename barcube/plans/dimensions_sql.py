@@ -99,3 +99,11 @@ COMPANY_FAMILIES = f"""
         UNION SELECT reached.ticker, other FROM reached JOIN links ON links.ticker = member)
     SELECT ticker, min(member) AS family_ticker, count(DISTINCT member) AS family_size
     FROM reached GROUP BY ticker"""
+
+WINDOWS_PER_MINUTE = f"""{WITH_BARS}
+    SELECT strftime(minute_ts, '%Y%m%d%H%M')::BIGINT AS time_key, count(window_key) AS window_count,
+           count(DISTINCT ticker) AS ticker_count, min(window_key) AS first_window_id,
+           max(window_key) AS last_window_id
+    FROM (SELECT DISTINCT date_trunc('minute', ts) AS minute_ts FROM bars WHERE ts IS NOT NULL)
+    LEFT JOIN registry ON minute_ts BETWEEN date_trunc('minute', window_start_ts) AND window_end_ts
+    GROUP BY minute_ts"""

@@ -1,6 +1,7 @@
 """The indicator jobs' results in DuckDB SQL."""
 
 from barcube.plans.shared_sql import MEASURES, WITH_BARS, rounded, windowed, zone
+from barcube.schemas import PRICES
 
 
 def _per_spec(kind: str, default: int) -> str:
@@ -96,3 +97,13 @@ RESTATED_BARS = f"""{WITH_BARS},
     FROM measured a LEFT JOIN before b USING (seq)
     WHERE b.ts IS NULL OR a.bar_return <> b.bar_return OR a.vwap <> b.vwap
        OR a.sma_20 <> b.sma_20 OR a.ema_9 <> b.ema_9"""
+
+
+def _on_price(price: str) -> str:
+    """With one price in place of high, low and close, the usual measures are those on that price."""
+    bars = f"(SELECT * REPLACE ({price} AS high_price, {price} AS low_price, {price} AS close_price) FROM used)"
+    return f"""(WITH {windowed(bars, "ts, seq")}
+        SELECT seq, '{price}' AS price_column, ticker, ts, vwap, sma_20, ema_9, rsi_14 FROM measured)"""
+
+
+INDICATORS_PER_PRICE = f"{WITH_BARS} SELECT * FROM ({' UNION ALL '.join(map(_on_price, PRICES))})"

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barcube.functions.clock import timestamp_literal
 from barcube.functions.columns import summarize
+from barcube.operators.bars import IS_COMPLETE, with_latest_time
 from barcube.operators.count_windows import expected_load
+from barcube.operators.lattice import lattice_changes
 from barcube.plans import CUTOVER, RUN_DATE
 from barcube.settings import LoadSettings
 from barcube.sources.dataset import read_table, read_tables, table_path
-from barcube.sources.scratch import scratch_scope
+from barcube.sources.scratch import materialize, scratch_scope
+from barcube.sources.store import TableStore
 from barcube.warehouse import Warehouse
 from barcube.warehouse.load import stage_bars
-from barcube.warehouse.tables import DIM_STOCK, DIM_WINDOW, FACTS
+from barcube.warehouse.tables import CUBOIDS, DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS
 
 WITH_RETENTION = LoadSettings(run_date=RUN_DATE)
 WITHOUT_RETENTION = replace(WITH_RETENTION, keep_latest=0)
+_DRILL_CUTS = (date(2024, 12, 31), date(2025, 1, 3))
 
 
 def load_warehouse(
@@ -42,11 +47,8 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write all facts, a folder per date, check their keys against the dimensions, and return them."""
-    settings = replace(WITHOUT_RETENTION, maintain_cuboids=False)
-    warehouse = loaded_warehouse(spark, data_dir, out, settings)
-    if findings := warehouse.key_findings().take(3):
-        raise ValueError(f"the fact table's keys are not sound, for example: {findings}")
-    return warehouse.table(FACTS).drop("trade_date")
+    settings = replace(WITHOUT_RETENTION, maintain_cuboids=False, check_keys=True)
+    return loaded_warehouse(spark, data_dir, out, settings).table(FACTS).drop("trade_date")
 
 
 def retain_latest_facts(
@@ -54,7 +56,7 @@ def retain_latest_facts(
 ) -> DataFrame:
     """The facts that are left in a warehouse which keeps only the `keep` newest."""
     settings = replace(WITH_RETENTION, keep_latest=keep, maintain_cuboids=False)
-    warehouse = Warehouse(spark, out, settings)
+    warehouse = empty_warehouse(spark, out, settings)
     warehouse.load_bars(read_table(spark, data_dir, "bars"), data_dir)
     facts = warehouse.table(FACTS).join(warehouse.table(DIM_STOCK), "stock_key")
     return facts.selectExpr("bar_key", "time_key", "window_key", "ticker", "seq", "close_price", "volume")
@@ -64,7 +66,7 @@ def incremental_load(
     spark: SparkSession, data_dir: str, out: str | None = None, cut: date = CUTOVER
 ) -> DataFrame:
     """Load the bars before `cut`, then the rest, and list every window with its closing indicators."""
-    warehouse = Warehouse(spark, out, replace(WITHOUT_RETENTION, maintain_cuboids=False))
+    warehouse = empty_warehouse(spark, out, replace(WITHOUT_RETENTION, maintain_cuboids=False))
     for name, bars in _deliveries(read_table(spark, data_dir, "bars"), cut):
         warehouse.load_bars(bars, name)
 
@@ -75,31 +77,56 @@ def incremental_load(
         volume_sum="sum(volume)",
         **{name: f"max({name}) FILTER (WHERE is_window_last_bar)" for name in closing},
     )
-    return _with_windows(warehouse, totals).selectExpr(
+    return warehouse.table(DIM_WINDOW).join(totals.hint("merge"), "window_key").selectExpr(
         "ticker", "window_no", "load_no AS run_no", "window_start_ts", "window_end_ts", "volume_sum", *closing
     )
 
 
 def resume_stopped_load(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    cuts: tuple[date, date] = (date(2024, 12, 31), date(2025, 1, 3)),
+    spark: SparkSession, data_dir: str, out: str | None = None, cuts: tuple[date, date] = _DRILL_CUTS
 ) -> DataFrame:
     """A recovery drill: what readers see after the second of three deliveries stops, and at the end."""
     deliveries = _deliveries(read_table(spark, data_dir, "bars"), *cuts)
-    (first_name, first), (_, second) = deliveries[:2]
-    warehouse = Warehouse(spark, out, WITHOUT_RETENTION)
-    warehouse.load_bars(first, first_name)
-    with scratch_scope(spark):
-        # Writes the delivery's facts, but never gets to its totals and its commit.
-        stage_bars(warehouse.store.begin(), second, replace(WITHOUT_RETENTION, maintain_cuboids=False))
-    stopped = _progress(warehouse, "stopped")
+    warehouse = empty_warehouse(spark, out, WITHOUT_RETENTION)
+    _stop_in_second_delivery(warehouse, deliveries)
+    stopped = materialize(_progress(warehouse, "stopped"))
+    return stopped.union(_progress(_restart(warehouse, deliveries), "finished"))
 
-    restarted = Warehouse(spark, warehouse.store.folder, WITHOUT_RETENTION)
-    for name, bars in [*deliveries, deliveries[1]]:
-        restarted.load_bars(bars, name)
-    return stopped.union(_progress(restarted, "finished"))
+
+def vacuum_warehouse(
+    spark: SparkSession, data_dir: str, out: str | None = None, cuts: tuple[date, date] = _DRILL_CUTS
+) -> DataFrame:
+    """Run the recovery drill with retention, free all unused storage, and count each table's rows.
+
+    `row_count` is what a reader sees, and `rows_on_disk` what all files under the table's folder hold.
+    """
+    bars, stocks = read_tables(spark, data_dir, "bars", "stored_stocks")
+    warehouse = empty_warehouse(spark, out, WITH_RETENTION)
+    warehouse.import_stocks(stocks)
+    _stop_in_second_delivery(warehouse, _deliveries(bars, *cuts))
+    _restart(warehouse, _deliveries(bars, *cuts)).vacuum(grace_seconds=0)
+
+    def counts(table: str) -> DataFrame:
+        seen = warehouse.table(table).selectExpr("true AS is_seen")
+        both = seen.union(warehouse.store.rows_on_disk(table).selectExpr("false"))
+        totals = {"row_count": "count_if(is_seen)", "rows_on_disk": "count_if(NOT is_seen)"}
+        return summarize(both, [], table_name=f"'{table}'", **totals)
+
+    return reduce(DataFrame.union, map(counts, (DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS, CUBOIDS)))
+
+
+def backfill_warehouse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load the punctual bars and backfill the late ones. Returns the cuboids, with what that changed."""
+    bars, stocks = read_tables(spark, data_dir, "bars", "stored_stocks")
+    warehouse = empty_warehouse(spark, out, replace(WITHOUT_RETENTION, allow_backfill=True))
+    warehouse.import_stocks(stocks)
+    with scratch_scope(spark):
+        timed = materialize(with_latest_time(bars))
+        punctual = timed.where("ts = latest_ts").drop("latest_ts").union(bars.where(f"NOT {IS_COMPLETE}"))
+        warehouse.load_bars(punctual, "punctual")
+        before = warehouse.lattice()
+        warehouse.backfill(timed.where("ts < latest_ts"))
+    return lattice_changes(warehouse.lattice(), before)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -112,12 +139,16 @@ def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return warehouse.lattice()
 
 
+def empty_warehouse(spark: SparkSession, out: str | None, settings: LoadSettings) -> Warehouse:
+    return Warehouse(spark, TableStore.for_results(spark, out).folder, settings)
+
+
 def loaded_warehouse(
     spark: SparkSession, data_dir: str, out: str | None, settings: LoadSettings
 ) -> Warehouse:
     """A warehouse with the folder's stored stocks and all its bars."""
     bars, stocks = read_tables(spark, data_dir, "bars", "stored_stocks")
-    warehouse = Warehouse(spark, out, settings)
+    warehouse = empty_warehouse(spark, out, settings)
     warehouse.import_stocks(stocks)
     warehouse.load_bars(bars, data_dir)
     return warehouse
@@ -132,26 +163,21 @@ def _deliveries(bars: DataFrame, *cuts: date) -> list[tuple[str, DataFrame]]:
     return [*deliveries, (f"since {cuts[-1]}", bars)]
 
 
-def _with_windows(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
-    """Join totals per window to the registry. Both grow with the bars, so neither is broadcast."""
-    return warehouse.table(DIM_WINDOW).join(totals.hint("merge"), "window_key")
+def _stop_in_second_delivery(warehouse: Warehouse, deliveries: list[tuple[str, DataFrame]]) -> None:
+    """Load the first delivery. Of the second, write the facts but never get to the totals and the commit."""
+    (name, first), (_, second) = deliveries[:2]
+    warehouse.load_bars(first, name)
+    with scratch_scope(warehouse.store.spark):
+        stage_bars(warehouse.store.begin(), second, replace(warehouse.settings, maintain_cuboids=False))
+
+
+def _restart(stopped: Warehouse, deliveries: list[tuple[str, DataFrame]]) -> Warehouse:
+    """Open the warehouse anew, and offer it all deliveries and the second once more."""
+    warehouse = Warehouse(stopped.store.spark, stopped.store.folder, stopped.settings)
+    for name, bars in [*deliveries, deliveries[1]]:
+        warehouse.load_bars(bars, name)
+    return warehouse
 
 
 def _progress(warehouse: Warehouse, stage: str) -> DataFrame:
-    """Per ticker, the windows and facts that readers see now."""
-    totals = summarize(
-        warehouse.table(FACTS),
-        ["window_key"],
-        fact_rows="count(*)",
-        volume_sum="sum(volume)",
-        sma_sum="sum(sma_20)",
-    )
-    return summarize(
-        _with_windows(warehouse, totals),
-        [f"'{stage}' AS stage", "ticker"],
-        window_count="count(*)",
-        fact_rows="sum(fact_rows)",
-        volume_sum="sum(volume_sum)",
-        sma_sum="CAST(sum(sma_sum) AS DECIMAL(38,4))",
-        last_window_end_ts="max(window_end_ts)",
-    )
+    return warehouse.progress().selectExpr(f"'{stage}' AS stage", "*")

@@ -6,9 +6,12 @@ from barcube.plans.shared_sql import BAR_VALUES, MEASURES, STUBS, WITH_BARS, lat
 
 NEWEST_FACTS = "SELECT * FROM facts ORDER BY time_key DESC, bar_key DESC LIMIT 30"
 
-LATTICE_FROM_FILES = f"""
-    WITH accepted AS (SELECT * FROM ({PARSED_BAR_LINES}) WHERE reject_reason IS NULL),
-    {windowed("accepted", "ts, file_id, line_no")},
+ACCEPTED_BARS = f"SELECT * FROM ({PARSED_BAR_LINES}) WHERE reject_reason IS NULL"
+
+
+def lattice_from_files(order: str) -> str:
+    return f"""
+    WITH accepted AS ({ACCEPTED_BARS}), {windowed("accepted", order)},
     listed AS (
         SELECT * FROM (SELECT * FROM ({MASTER_RECORDS}) UNION ALL BY NAME SELECT * FROM ({PRESET_STOCKS}))
         QUALIFY row_number() OVER (PARTITION BY ticker
@@ -19,6 +22,9 @@ LATTICE_FROM_FILES = f"""
         FROM facts LEFT JOIN listed USING (ticker))
     {lattice("classified")}"""
 
+
+LATTICE_FROM_FILES = lattice_from_files("ts, file_id, line_no")
+
 LOAD_COUNTS = f"""{WITH_BARS}
     SELECT (SELECT count(*) FROM bars) AS rows_read,
            (SELECT count(*) FROM bars ANTI JOIN used USING (seq)) AS rows_rejected,
@@ -56,3 +62,22 @@ PROGRESS_BY_STAGE = f"""{WITH_BARS}
     WHERE stage = 'finished' OR window_end_ts < '2024-12-31' GROUP BY ALL"""
 
 RESTATED_LATTICE = f"{WITH_BARS} {lattice('facts JOIN reclassified USING (ticker)')}"
+
+BACKFILLED_LATTICE = f"""{WITH_BARS},
+    punctual AS (SELECT * FROM used QUALIFY ts = max(ts) OVER (PARTITION BY ticker ORDER BY seq)),
+    earlier AS (WITH {windowed("punctual", "ts, seq")} {lattice("facts JOIN stocks USING (ticker)")})
+    SELECT later.*, later.row_count - coalesce(earlier.row_count, 0) AS row_count_change,
+           later.volume_sum - coalesce(earlier.volume_sum, 0) AS volume_change,
+           later.sma_sum - coalesce(earlier.sma_sum, 0) AS sma_change
+    FROM ({lattice("facts JOIN stocks USING (ticker)")}) later LEFT JOIN earlier
+      ON [later.cuboid, later.company_name, later.sector, later.industry]
+         IS NOT DISTINCT FROM [earlier.cuboid, earlier.company_name, earlier.sector, earlier.industry]"""
+
+ROWS_PER_TABLE = f"""{WITH_BARS}
+    SELECT *, row_count AS rows_on_disk FROM (
+        SELECT 'dim_stock' AS table_name, count(*) + (SELECT count(*) FROM ({STUBS})) AS row_count
+        FROM stored_stocks
+        UNION ALL SELECT 'dim_time', count(DISTINCT date_trunc('minute', ts)) FROM bars
+        UNION ALL SELECT 'dim_window', count(*) FROM windows
+        UNION ALL SELECT 'fact_stock_bar', count(*) FROM ({NEWEST_FACTS})
+        UNION ALL SELECT 'cuboids', count(*) FROM ({lattice("facts JOIN stocks USING (ticker)")}))"""

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barcube.functions.columns import derive
-from barcube.plans.loads import WITH_RETENTION
+from barcube.plans.loads import WITH_RETENTION, empty_warehouse
 from barcube.schemas import MEASURES
 from barcube.settings import LoadSettings
 from barcube.sources.dataset import read_table, read_tables
 from barcube.sources.store import TableStore
 from barcube.streaming import StreamJob, indicators, intake, replay, warehouse, windows
-from barcube.warehouse import Warehouse
 
 
 def stream_warehouse_load(
@@ -19,7 +18,7 @@ def stream_warehouse_load(
 ) -> DataFrame:
     """The continuous load of windows, facts and dimensions. Returns the cuboids."""
     bars, stocks = read_tables(spark, data_dir, "bars", "stored_stocks")
-    star = Warehouse(spark, out, settings)
+    star = empty_warehouse(spark, out, settings)
     star.import_stocks(stocks)
     replay(warehouse.warehouse_load(settings), bars, star.store)
     return star.lattice()
@@ -29,8 +28,7 @@ def stream_dashboard_series(spark: SparkSession, data_dir: str, out: str | None
     """Every dashboard request's per-minute series, kept current while bars arrive."""
     stocks, requests = read_tables(spark, data_dir, "stored_stocks", "dashboard_requests")
     store = _replay_bars(spark, data_dir, out, warehouse.dashboard_series(stocks, requests))
-    series = store.read(warehouse.DASHBOARD_SERIES)
-    return series.selectExpr("request_id", "minute_ts", "metric", "metric_value")
+    return warehouse.read_dashboard_series(store.snapshot())
 
 
 def stream_validate_bars(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -49,9 +47,9 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str, out: str | None = No
 
 def stream_master_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table of current stocks after a stream of master deliveries."""
-    store = TableStore.at(spark, out)
+    store = TableStore.for_results(spark, out)
     replay(intake.upsert_master(), read_table(spark, data_dir, "stock_master"), store, "row_id")
-    return store.read(intake.CURRENT_STOCKS)
+    return store.read(intake.CURRENT_STOCKS).drop("bucket")
 
 
 def stream_indicators(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -102,10 +100,11 @@ def stream_time_sliding_windows(
 
 def stream_session_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each ticker's bursts of trading between pauses of more than five minutes."""
-    return _replay_bars(spark, data_dir, out, windows.bursts()).read(windows.BURSTS).drop("trade_date")
+    store = _replay_bars(spark, data_dir, out, windows.bursts())
+    return store.read(windows.BURSTS).drop("trade_date", "bucket")
 
 
 def _replay_bars(spark: SparkSession, data_dir: str, out: str | None, job: StreamJob) -> TableStore:
-    store = TableStore.at(spark, out)
+    store = TableStore.for_results(spark, out)
     replay(job, read_table(spark, data_dir, "bars"), store)
     return store

@@ -29,6 +29,11 @@ STOCKS = (
 )
 PRESETS = "preset_id bigint, stock_xml string"
 WINDOW_REQUESTS = "request_id bigint, ticker string, window_nos array<bigint>, min_volume bigint"
+WINDOW_ID_REQUESTS = "request_id bigint, window_ids array<bigint>"
+QUERY_CATALOG = (
+    "query_id bigint, query_name string, scope string, enabled boolean, sql_text string, "
+    "params array<struct<name:string,value:double>>"
+)
 DASHBOARD_REQUESTS = (
     "request_id bigint, cuboid string, metric string, "
     "company_name string, sector string, industry string"

@@ -14,6 +14,8 @@ TABLE_SCHEMAS = {
     "stored_stocks": schemas.STOCKS,
     "stock_presets": schemas.PRESETS,
     "window_requests": schemas.WINDOW_REQUESTS,
+    "window_id_requests": schemas.WINDOW_ID_REQUESTS,
+    "query_catalog": schemas.QUERY_CATALOG,
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
     "window_specs": schemas.WINDOW_SPECS,
     "indicator_specs": schemas.INDICATOR_SPECS,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(rows: DataFrame, folder: str, partition: str | None = None) -> None:
-    """Write to a folder that doesn't exist yet, with a subfolder per value of `partition`.
+def write_parquet(rows: DataFrame, folder: str, partition: str | Sequence[str] = ()) -> None:
+    """Write to a folder that doesn't exist yet, with subfolders for the values of `partition`.
 
     Neighbouring prices, times and keys are close, so delta encoding halves their size and is
     faster than building dictionaries. Only text keeps those. Row groups stay short, so that
@@ -21,7 +24,7 @@ def write_parquet(rows: DataFrame, folder: str, partition: str | None = None) ->
     for name, kind in rows.dtypes:
         if kind == "string":
             options[f"parquet.enable.dictionary#{name}"] = "true"
-    rows.write.options(**options).parquet(folder, partitionBy=partition)
+    rows.write.options(**options).parquet(folder, partitionBy=partition or None)
 
 
 class FileSystem:
@@ -42,6 +45,14 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def usage(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path, and their bytes."""
+        summary = self._hadoop.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -57,6 +68,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def touch(self, path: str) -> None:
+        """Set a file's modification time to now."""
+        self._hadoop.setTimes(self._path(path), time.time_ns() // 1_000_000, -1)
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

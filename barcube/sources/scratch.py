@@ -5,6 +5,8 @@ Written tables outlive any executor, and Spark knows their true size when it pla
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -62,5 +64,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barcube-"))
+    own_folder = tempfile.mkdtemp(prefix="barcube-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()

@@ -3,7 +3,8 @@
 Spark writes every change to a fresh folder, `<table>/load=<id>`. A numbered JSON file in
 `_commits` then lists the folders that make up each table. Readers go by the last such file, so
 they never see half a change, and a job that died before writing one has changed nothing.
-Nothing is overwritten or deleted. One job at a time may write to a store.
+Nothing is overwritten. A process removes what it has written once that has been unused for a grace
+period. One job at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -11,18 +12,25 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import replace
+from itertools import accumulate
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from barcube.functions.columns import derive, named
+from barcube.sources.cleanup import Freed, OwnWrites
 from barcube.sources.files import FileSystem, write_parquet
 from barcube.sources.scratch import new_folder, scratch_scope
 
 T = TypeVar("T")
+Partition = str | Sequence[str]
+Combine = Callable[[DataFrame], DataFrame]
 
+GRACE_SETTING = "spark.barcube.graceSeconds"
+_GRACE_SECONDS = 3600
 _FOLDERS_TO_UNITE = 24
 
 
@@ -34,11 +42,12 @@ class Delivery(NamedTuple):
 
 
 class Route(NamedTuple):
-    """Sends `columns` of the rows that meet `condition` to `table`."""
+    """Sends `columns` of the rows that meet `condition` to `table`. One route may have a `partition`."""
 
     table: str
     condition: str
     columns: Sequence[str]
+    partition: str | None = None
 
 
 class Snapshot:
@@ -67,16 +76,25 @@ class Snapshot:
         return [f"{self.store.folder}/{table}/{part}" for part in self._tables[table]["parts"]]
 
     def partitions(self, table: str) -> set[str]:
-        """The values, as text, for which a partitioned table has folders."""
+        """The values for which a partitioned table has folders, as text and joined by slashes."""
         return set(map(_partition_value, self._tables.get(table, {}).get("parts", [])))
 
+    def paths_in_use(self) -> set[str]:
+        """The commit file, and the folders of all tables with those that they lie in."""
+        paths = {self.store.commit_file(self.version)}
+        for table, entry in self._tables.items():
+            for part in entry["parts"]:
+                paths.update(accumulate([f"{self.store.folder}/{table}", *part.split("/")], "{}/{}".format))
+        return paths
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the given partitions, in which case no other folder is even listed."""
+        """The table, or only the given `partitions` or outer ones, so that no other folder is even listed."""
         if table not in self._tables:
             raise LookupError(f"{self.store.folder} has no table {table}")
         parts = self._tables[table]["parts"]
         if partitions is not None:
-            parts = [part for part in parts if _partition_value(part) in partitions]
+            values = {part: _partition_value(part) for part in parts}
+            parts = [part for part, value in values.items() if value in partitions or value.split("/")[0] in partitions]
         return self._read_parts(table, parts)
 
     def read_if_present(self, table: str) -> DataFrame | None:
@@ -104,32 +122,46 @@ class Transaction(Snapshot):
     Several threads may write at once, each to a table of its own.
     """
 
-    def append(self, table: str, rows: DataFrame, partition: str | None = None) -> int:
-        """Add rows, in a folder per value of `partition`."""
+    def __init__(self, store: TableStore, version: int, content: dict) -> None:
+        super().__init__(store, version, content)
+        self._combiners: dict[str, Combine] = {}
+        self._paths: list[str] = []
+
+    def append(self, table: str, rows: DataFrame, partition: Partition = (), combine: Combine | None = None) -> int:
+        """Add rows, in a folder per value of `partition`.
+
+        If they are partial totals, `combine` says how `compact` can make fewer rows of them.
+        """
+        if combine:
+            self._combiners[table] = combine
         parts, count = self._write(table, rows, partition)
-        self._register(table, rows.schema, parts, keep=lambda part: True)
+        self._register(table, rows.schema, parts)
         return count
 
-    def replace(self, table: str, rows: DataFrame, partition: str | None = None) -> int:
+    def replace(self, table: str, rows: DataFrame, partition: Partition = ()) -> int:
         """Make `rows` the whole table. They may be computed from the table itself."""
         parts, count = self._write(table, rows, partition)
-        self._register(table, rows.schema, parts, keep=lambda part: False)
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
         return count
 
     def replace_partitions(
         self,
         table: str,
         rows: DataFrame,
-        partition: str,
+        partition: Partition,
         sort: Sequence[str] = (),
         also_drop: Collection[str] = (),
     ) -> int:
         """Replace the partitions that `rows` fall into, each file in `sort` order, and `also_drop` others."""
         parts, count = self._write(table, rows, partition, sort)
-        gone = {_partition_value(part) for part in parts} | set(also_drop)
-        self._register(table, rows.schema, parts, lambda part: _partition_value(part) not in gone)
+        self.drop_partitions(table, {*map(_partition_value, parts), *also_drop})
+        self._register(table, rows.schema, parts)
         return count
 
+    def drop_partitions(self, table: str, partitions: Collection[str]) -> None:
+        if entry := self._tables.get(table):
+            entry["parts"] = [part for part in entry["parts"] if _partition_value(part) not in partitions]
+
     def route(self, rows: DataFrame, *routes: Route) -> dict[str, int]:
         """Append each row to the tables of the routes that it meets, in one pass."""
         taken = ", ".join(f"IF({route.condition}, {i}, NULL)" for i, route in enumerate(routes))
@@ -142,15 +174,18 @@ class Transaction(Snapshot):
 
         counts = Observation()
         per_table = named(**{route.table: f"count_if(route = {i})" for i, route in enumerate(routes)})
-        staging = f"{self.store.folder}/_staging/{uuid.uuid4().hex}"
-        write_parquet(routed.selectExpr(*blanked, "route").observe(counts, *per_table), staging, "route")
+        staging = self._own(f"_staging/{uuid.uuid4().hex}")
+        inner = [route.partition for route in routes if route.partition]
+        write_parquet(routed.selectExpr(*blanked, "route").observe(counts, *per_table), staging, ["route", *inner])
         for i, route in enumerate(routes):
-            written = f"{staging}/route={i}"
-            parts = [_new_part()] if self.store.files.exists(written) else []
-            for part in parts:
-                self.store.files.move(written, f"{self.store.folder}/{route.table}/{part}")
-            schema = StructType([rows.schema[name] for name in route.columns])
-            self._register(route.table, schema, parts, keep=lambda part: True)
+            written, parts = f"{staging}/route={i}", []
+            if inner and not route.partition:
+                written += f"/{inner[0]}=__HIVE_DEFAULT_PARTITION__"
+            if self.store.files.exists(written):
+                load = _new_part()
+                self.store.files.move(written, self._own(f"{route.table}/{load}"))
+                parts = self._parts_of(route.table, load, inner if route.partition else [])
+            self._register(route.table, StructType([rows.schema[name] for name in route.columns]), parts)
         self.store.files.remove(staging)
         return counts.get
 
@@ -185,9 +220,10 @@ class Transaction(Snapshot):
                 tiers[partition, int(load.rpartition("-")[2])].append(part)
             for (partition, rewrites), parts in tiers.items():
                 if len(parts) >= _FOLDERS_TO_UNITE:
-                    rows = self._read_parts(table, parts).hint("rebalance")
-                    column = partition.partition("=")[0]
-                    united, _ = self._write(table, rows, column, rewrites=rewrites + 1)
+                    rows = self._read_parts(table, parts)
+                    rows = self._combiners[table](rows) if table in self._combiners else rows.hint("rebalance")
+                    columns = [level.partition("=")[0] for level in partition.split("/") if level]
+                    united, _ = self._write(table, rows, columns, rewrites=rewrites + 1)
                     entry["parts"] = [part for part in entry["parts"] if part not in parts] + united
 
     def commit(self, delivery: Delivery | None = None) -> None:
@@ -195,36 +231,59 @@ class Transaction(Snapshot):
         if delivery is not None:
             self._deliveries[delivery.source] = delivery.number
         content = {"tables": self._tables, "notes": self.notes, "deliveries": self._deliveries}
-        draft = f"{self.store.folder}/_staging/{uuid.uuid4().hex}.json"
+        draft = self._own(f"_staging/{uuid.uuid4().hex}.json")
         self.store.files.write_text(draft, json.dumps(content))
-        self.store.files.move(draft, self.store.commit_file(self.version + 1))
+        published = self.store.commit_file(self.version + 1)
+        if self.store.last_version() != self.version:
+            raise FileExistsError(published)
+        self.store.files.move(draft, published)
+        self.version += 1
+        self.store.own_writes.add(published, self.version)
+        self.store.own_writes.settle(self.version, self.paths_in_use())
+
+    def abandon(self) -> None:
+        """Give up all changes, so that their files can be removed."""
+        self.store.own_writes.give_up(self._paths)
+
+    def _own(self, name: str) -> str:
+        """The path of something that this transaction makes, noted so that it can be removed again."""
+        self._paths.append(path := f"{self.store.folder}/{name}")
+        self.store.own_writes.add(path, self.version + 1)
+        return path
 
     def _write(
-        self, table: str, rows: DataFrame, partition: str | None, sort: Sequence[str] = (), rewrites: int = 0
+        self, table: str, rows: DataFrame, partition: Partition, sort: Sequence[str] = (), rewrites: int = 0
     ) -> tuple[list[str], int]:
         """Write a new folder. Returns its parts that hold rows, and the number of those."""
-        part = _new_part(rewrites)
-        folder = f"{self.store.folder}/{table}/{part}"
-        partitions = [partition] if partition else []
+        load = _new_part(rewrites)
+        columns = [partition] if isinstance(partition, str) else list(partition)
         written = Observation()
         rows = rows.observe(written, *named(row_count="count(*)"))
         if sort:
-            rows = rows.sortWithinPartitions(*partitions, *sort)
-        write_parquet(rows, folder, *partitions)
-        parts = [part] if written.get["row_count"] else []
-        if partition:
-            names = self.store.files.names_in(folder)
-            parts = [f"{part}/{name}" for name in names if name.startswith(f"{partition}=")]
-        return parts, written.get["row_count"]
-
-    def _register(
-        self, table: str, schema: StructType, parts: list[str], keep: Callable[[str], bool]
-    ) -> None:
-        """Record new folders. Older ones that stay may have fewer or other columns."""
-        before = self._tables.get(table)
-        kept = list(filter(keep, before["parts"])) if before else []
+            rows = rows.sortWithinPartitions(*columns, *sort)
+        write_parquet(rows, self._own(f"{table}/{load}"), columns)
+        count = written.get["row_count"]
+        return self._parts_of(table, load, columns) if count else [], count
+
+    def _parts_of(self, table: str, load: str, columns: Sequence[str]) -> list[str]:
+        """The innermost partition folders of a folder that was just written."""
+        parts = [load]
+        for column in columns:
+            parts = [
+                f"{part}/{name}"
+                for part in parts
+                for name in self.store.files.names_in(f"{self.store.folder}/{table}/{part}")
+                if name.startswith(f"{column}=")
+            ]
+        for part in parts:
+            self._own(f"{table}/{part}")
+        return parts
+
+    def _register(self, table: str, schema: StructType, parts: list[str]) -> None:
+        """Add folders to a table. Those that it has may have fewer or other columns."""
+        kept = self._tables.get(table, {}).get("parts", [])
         if kept:
-            known = StructType.fromJson(before["schema"])
+            known = StructType.fromJson(self._tables[table]["schema"])
             schema = StructType([*known, *(f for f in schema if f.name not in known.names)])
         self._tables[table] = {"schema": schema.jsonValue(), "parts": kept + parts}
 
@@ -236,12 +295,30 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.files = FileSystem(spark, self.folder)
+        self.own_writes = OwnWrites.of(self.folder)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> TableStore:
         """The store in `folder`, or else a new one in the shared scratch folder."""
         return cls(spark, folder or new_folder(spark, "tables"))
 
+    @classmethod
+    def for_results(cls, spark: SparkSession, folder: str | None) -> TableStore:
+        """An empty store for a job that works from its whole input. Earlier results in `folder` give way.
+
+        A store that was filled in any other way is refused, so that no warehouse is emptied by mistake.
+        """
+        store = cls.at(spark, folder)
+        if folder is not None:
+            marker, version = f"{store.folder}/_job_results", store.last_version()
+            if not store.files.exists(marker):
+                if version:
+                    raise FileExistsError(f"{folder} holds tables that aren't the results of a job")
+                store.files.write_text(marker, "")
+            if version:
+                store.apply(Transaction.start_over)
+        return store
+
     def snapshot(self) -> Snapshot:
         return Snapshot(self, *self._last_commit())
 
@@ -257,42 +334,72 @@ class TableStore:
     ) -> T | None:
         """Run `change` and commit it. A delivery that was applied before is skipped, giving None.
 
-        Scratch tables that `change` makes are removed afterwards.
+        Scratch tables that `change` makes are removed afterwards, and so is what this process has
+        written to the store and has been unused for `spark.barcube.graceSeconds`.
         """
         transaction = self.begin()
         if delivery is not None and transaction.has_applied(delivery):
             return None
-        with scratch_scope(self.spark):
-            result = change(transaction)
-            transaction.compact()
+        try:
+            with scratch_scope(self.spark):
+                result = change(transaction)
+                transaction.compact()
+        except BaseException:
+            transaction.abandon()
+            raise
         transaction.commit(delivery)
+        self.own_writes.remove_unused(self.files, self._grace_seconds())
         return result
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which may be deleted while no job uses the store."""
+    def vacuum(self, grace_seconds: float | None = None) -> Freed:
+        """Remove this process's superseded and unfinished writes, and list those of other runs.
+
+        A reader that was opened within the grace period keeps working.
+        """
         snapshot = self.snapshot()
-        unused = []
-        for table in snapshot.table_names():
-            root = f"{self.folder}/{table}/"
-            used = {path.removeprefix(root).split("/")[0] for path in snapshot.folders(table)}
-            written = self.files.names_in(root) if self.files.exists(root) else []
-            unused += [root + name for name in written if name not in used]
-        return unused
+        self.own_writes.settle(snapshot.version, snapshot.paths_in_use())
+        grace_seconds = self._grace_seconds() if grace_seconds is None else grace_seconds
+        freed = self.own_writes.remove_unused(self.files, grace_seconds)
+        return replace(freed, left_over=tuple(path for path in self.unused_paths() if path not in self.own_writes))
+
+    def unused_paths(self) -> list[str]:
+        """Superseded and abandoned writes of all runs, which may be deleted while no job uses the store."""
+        in_use = self.snapshot().paths_in_use()
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in self.files.names_in(folder):
+                path = f"{folder}/{name}"
+                if "=" in name and path in in_use:
+                    yield from unused_in(path)
+                elif path not in in_use and ("=" in name or folder.endswith(("/_staging", "/_commits"))):
+                    yield path
+
+        names = self.files.names_in(self.folder) if self.files.exists(self.folder) else []
+        folders = filter(self.files.is_folder, (f"{self.folder}/{name}" for name in names))
+        ours = ("/load=id", "/_staging/", "/_commits/")
+        found = (path for folder in folders for path in unused_in(folder))
+        return [path for path in found if any(mark in path.removeprefix(self.folder) for mark in ours)]
+
+    def rows_on_disk(self, table: str) -> DataFrame:
+        """The rows of all files under a table's folder, in use or not. Partition columns are null."""
+        reader = self.spark.read.schema(self.read(table).schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.folder}/{table}")
 
     def commit_file(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:010d}.json"
 
+    def last_version(self) -> int:
+        """The number of the last commit, or 0."""
+        commits = f"{self.folder}/_commits"
+        names = self.files.names_in(commits) if self.files.exists(commits) else []
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
     def _last_commit(self) -> tuple[int, dict]:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self.files.exists(self.commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version == 0:
-            return 0, {}
-        return version, json.loads(self.files.read_text(self.commit_file(version)))
+        version = self.last_version()
+        return version, json.loads(self.files.read_text(self.commit_file(version))) if version else {}
+
+    def _grace_seconds(self) -> float:
+        return float(self.spark.conf.get(GRACE_SETTING, str(_GRACE_SECONDS)))
 
 
 def _new_part(rewrites: int = 0) -> str:
@@ -300,4 +407,4 @@ def _new_part(rewrites: int = 0) -> str:
 
 
 def _partition_value(part: str) -> str:
-    return part.rpartition("=")[2]
+    return "/".join(level.partition("=")[2] for level in part.split("/")[1:])

@@ -8,12 +8,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from barcube.operators import indicators
-from barcube.operators.bars import ARRIVAL_ORDER, TIME_ORDER, ticker_series
+from barcube.operators.bars import ARRIVAL_ORDER, TIME_ORDER, ticker_series, usable_bars
 from barcube.operators.series import Running
 from barcube.operators.stocks import tag_bars
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.session import side_by_side
 from barcube.settings import IndicatorPeriods, RsiZones, WindowGeometry
+from barcube.sources.buckets import Buckets
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Transaction
 from barcube.streaming.job import StreamJob
@@ -51,8 +52,9 @@ def indicators_in_time_order(
     def step(transaction: Transaction, batch: DataFrame) -> int:
         if transaction.notes.get("feed_ended"):
             raise ValueError("the waiting bars were released, so the feed can't go on")
+        waited = Buckets(transaction, _WAITING_BARS, usable_bars(batch))
         # A ticker's latest bar is always among those that wait, and so carries its watermark over.
-        series = ticker_series(transaction.with_stored(_WAITING_BARS, batch), ARRIVAL_ORDER)
+        series = ticker_series(waited.with_stored(batch), ARRIVAL_ORDER)
         timed = series.derive(latest_so_far=Running("max", "ts")).overall("max", latest="ts").rows()
         fate = f"""CASE
             WHEN ts < latest_so_far - {wait} THEN 'too late'
@@ -66,7 +68,7 @@ def indicators_in_time_order(
             batch.sparkSession,
             lambda: _append_measures(transaction, ORDERED_INDICATORS, due, periods, TIME_ORDER),
             lambda: transaction.append(TOO_LATE_BARS, too_late),
-            lambda: transaction.replace(_WAITING_BARS, waiting),
+            lambda: waited.replace(waiting),
         )
         return released
 
@@ -88,12 +90,12 @@ def rsi_alerts(
     warmup: int = WindowGeometry().warmup,
 ) -> StreamJob:
     """Append a row to `RSI_ALERTS` whenever a warmed-up ticker turns overbought or oversold."""
-    # One bar more than the RSI needs, to know the zone that the ticker was left in.
-    tails = Tails(f"{RSI_ALERTS}_tails", periods + 1)
 
     def step(transaction: Transaction, batch: DataFrame) -> int:
         transaction.keep_constant(alert_periods=periods)
-        series = ticker_series(batch, ARRIVAL_ORDER, periods + 1, tails=tails.read(transaction))
+        # One bar more than the RSI needs, to know the zone that the ticker was left in.
+        tails = Tails(transaction, f"{RSI_ALERTS}_tails", batch, periods + 1)
+        series = ticker_series(batch, ARRIVAL_ORDER, periods + 1, tails=tails.stored)
         series = series.compute(indicators.rsi(series, "rsi_14", periods))
         series = series.derive(zone=indicators.rsi_zone("rsi_14", zones))
         turns = f"zone <> 'neutral' AND NOT (zone <=> {series.lag('zone')})"
@@ -105,7 +107,7 @@ def rsi_alerts(
             )
             return transaction.append(RSI_ALERTS, alerts)
 
-        return tails.advance(transaction, flagged.rows(), "alerts", ["seq", "zone", "rsi_14"], append)
+        return tails.advance(flagged.rows(), "alerts", ["seq", "zone", "rsi_14"], append)
 
     return StreamJob("rsi_alerts", step)
 
@@ -119,6 +121,6 @@ def _append_measures(
 ) -> int:
     transaction.keep_constant(indicators=asdict(periods))
     remembered = (*MEASURES, *indicators.STATE)
-    tails = Tails(f"{table}_tails", indicators.bars_to_remember(periods), remembered)
-    measured = indicators.measured_series(bars, periods, order, tails.read(transaction)).rows()
-    return tails.append_new(transaction, measured, table, ["seq", "ticker", "ts", "bar_no", *MEASURES])
+    tails = Tails(transaction, f"{table}_tails", bars, indicators.bars_to_remember(periods), remembered)
+    measured = indicators.measured_series(bars, periods, order, tails.stored).rows()
+    return tails.append_new(measured, table, ["seq", "ticker", "ts", "bar_no", *MEASURES])

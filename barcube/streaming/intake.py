@@ -13,6 +13,7 @@ from barcube.operators.stocks import clean_master
 from barcube.schemas import BAR_VALUES, STOCK_ATTRIBUTES
 from barcube.session import side_by_side
 from barcube.sources.bar_files import ingest_bar_lines
+from barcube.sources.buckets import Buckets
 from barcube.sources.lines import claim_new_lines
 from barcube.sources.store import Route, Transaction
 from barcube.streaming.job import StreamJob
@@ -48,8 +49,9 @@ def validate_bars() -> StreamJob:
 
     def step(transaction: Transaction, batch: DataFrame) -> dict[str, int]:
         checked = with_clean_tickers(derive(batch, status=fault))
+        latest_times = Buckets(transaction, _LATEST_TIMES, checked.where("status IS NULL"))
         # A ticker's stored latest time has no seq, which puts it ahead of the batch.
-        sound = transaction.with_stored(_LATEST_TIMES, checked.where("status IS NULL"))
+        sound = latest_times.with_stored(checked.where("status IS NULL"))
 
         def sort_out() -> dict[str, int]:
             timed = Series.of(sound, ["ticker"], ARRIVAL_ORDER).derive(latest_ts=Running("max", "ts"))
@@ -62,9 +64,7 @@ def validate_bars() -> StreamJob:
             )
 
         latest = summarize(sound, ["ticker"], ts="max(ts)")
-        counts, _ = side_by_side(
-            batch.sparkSession, sort_out, lambda: transaction.replace(_LATEST_TIMES, latest)
-        )
+        counts, _ = side_by_side(batch.sparkSession, sort_out, lambda: latest_times.replace(latest))
         return counts
 
     return StreamJob("validate_bars", step)
@@ -100,14 +100,15 @@ def upsert_master() -> StreamJob:
             "row_id AS last_row_id",
             "1L AS rows_applied",
         )
+        stocks = Buckets(transaction, CURRENT_STOCKS, arrivals)
         merged = summarize(
-            transaction.with_stored(CURRENT_STOCKS, arrivals),
+            stocks.with_stored(arrivals),
             ["ticker"],
             **{name: f"max_by({name}, last_row_id)" for name in STOCK_ATTRIBUTES},
             eff_from="min_by(eff_from, last_row_id)",
             last_row_id="max(last_row_id)",
             rows_applied="sum(rows_applied)",
         )
-        return transaction.replace(CURRENT_STOCKS, merged)
+        return stocks.replace(merged)
 
     return StreamJob("upsert_master", step)

@@ -3,60 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from barcube.operators.bars import TAIL_COLUMNS, is_among_last, last_bars
+from barcube.operators.bars import TAIL_COLUMNS, is_among_last, last_bars, usable_bars
 from barcube.session import side_by_side
+from barcube.sources.buckets import Buckets
 from barcube.sources.scratch import materialize
-from barcube.sources.store import Route, Snapshot, Transaction
+from barcube.sources.store import Route, Transaction
 
 T = TypeVar("T")
 
 
-@dataclass(frozen=True)
 class Tails:
-    """The `table` that holds `length` bars per ticker, with the further `columns`."""
-
-    table: str
-    length: int
-    columns: tuple[str, ...] = ()
-
-    def read(self, snapshot: Snapshot) -> DataFrame | None:
-        return snapshot.read_if_present(self.table)
-
-    def advance(
-        self,
-        transaction: Transaction,
-        series: DataFrame,
-        is_output: str,
-        columns: Sequence[str],
-        emit: Callable[[DataFrame], T],
-    ) -> T:
+    """The part of `table` that a `batch` of bars continues: `length` bars per ticker, with `columns`."""
+
+    def __init__(
+        self, transaction: Transaction, table: str, batch: DataFrame, length: int, columns: Sequence[str] = ()
+    ) -> None:
+        self._buckets = Buckets(transaction, table, usable_bars(batch))
+        self._length, self._columns = length, list(dict.fromkeys([*TAIL_COLUMNS, *columns]))
+        self.stored = self._buckets.read()
+
+    def advance(self, series: DataFrame, is_output: str, columns: Sequence[str], emit: Callable[[DataFrame], T]) -> T:
         """Compute a continued series once, store its new tails, and `emit` its output rows.
 
         Output rows are those that meet `is_output`. They have the tails' columns and `columns`.
         """
-        needed = series.where(f"({is_output}) OR {is_among_last(self.length)}")
-        names = dict.fromkeys([*TAIL_COLUMNS, *self.columns, *columns])
+        needed = series.where(f"({is_output}) OR {is_among_last(self._length)}")
+        names = dict.fromkeys([*self._columns, *columns])
         rows = materialize(needed.selectExpr(*names, f"{is_output} AS is_output"))
         result, _ = side_by_side(
-            transaction.store.spark,
+            series.sparkSession,
             lambda: emit(rows.where("is_output")),
-            lambda: transaction.replace(self.table, last_bars(rows, self.length, self.columns)),
+            lambda: self._buckets.replace(last_bars(rows, self._length, self._columns)),
         )
         return result
 
-    def append_new(
-        self, transaction: Transaction, series: DataFrame, table: str, columns: Sequence[str]
-    ) -> int:
+    def append_new(self, series: DataFrame, table: str, columns: Sequence[str]) -> int:
         """Append a continued series' new bars to `table` and store its new tails, in one write."""
-        transaction.empty(self.table)
-        remembered = list(dict.fromkeys([*TAIL_COLUMNS, *self.columns]))
-        routes = [
-            Route(table, "earlier_total IS NULL", columns),
-            Route(self.table, is_among_last(self.length), remembered),
-        ]
-        return transaction.route(series, *routes)[table]
+        new_bars = Route(table, "earlier_total IS NULL", columns)
+        return self._buckets.route(series, is_among_last(self._length), self._columns, new_bars)[table]

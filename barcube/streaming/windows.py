@@ -1,7 +1,8 @@
 """Live windows: by count, by the clock, and by pauses in trading.
 
-Clock windows and bursts are upserted into a table with a folder per date. That table is all their
-state, so a bar counts however late it comes, and costs only the dates it touches.
+Clock windows and bursts live in tables with a folder per date. Those are all their state, so a bar
+counts however late it comes. A batch only appends its own part of each clock window. The parts are
+merged when a date is compacted, and on reading.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from barcube.functions.columns import derive, summarize
 from barcube.operators import count_windows, time_windows
 from barcube.operators.bars import ARRIVAL_ORDER, ticker_series
 from barcube.settings import WindowGeometry
+from barcube.sources.buckets import Buckets
+from barcube.sources.scratch import materialize_and_measure
 from barcube.sources.store import Snapshot, Transaction
 from barcube.streaming.job import StreamJob
 from barcube.streaming.tails import Tails
-from barcube.warehouse.bar_tables import by_date, merge_by_date
+from barcube.warehouse.bar_tables import by_date
 
 COUNT_WINDOWS = "count_windows"
 TUMBLING_WINDOWS = "tumbling_windows"
@@ -31,7 +34,6 @@ _BOUNDS = ("ticker", "window_start_ts", "window_end_ts")
 
 def count_windows_on_arrival(geometry: WindowGeometry = WindowGeometry()) -> StreamJob:
     """Append each window, with the `seq` of its bars, to `COUNT_WINDOWS` when it closes."""
-    tails = Tails(f"{COUNT_WINDOWS}_tails", geometry.size, ("seq",))
     ranges = count_windows.window_range(geometry)
 
     def step(transaction: Transaction, batch: DataFrame) -> int:
@@ -43,9 +45,10 @@ def count_windows_on_arrival(geometry: WindowGeometry = WindowGeometry()) -> Str
             return transaction.append(COUNT_WINDOWS, dated)
 
         transaction.keep_constant(window=asdict(geometry))
-        series = ticker_series(batch, ARRIVAL_ORDER, tails=tails.read(transaction))
+        tails = Tails(transaction, f"{COUNT_WINDOWS}_tails", batch, geometry.size, ["seq"])
+        series = ticker_series(batch, ARRIVAL_ORDER, tails=tails.stored)
         ranged = derive(series.rows(), **ranges)
-        return tails.advance(transaction, ranged, count_windows.IS_IN_A_WINDOW, list(ranges), append)
+        return tails.advance(ranged, count_windows.IS_IN_A_WINDOW, list(ranges), append)
 
     return StreamJob("count_windows", step)
 
@@ -57,7 +60,7 @@ def tumbling_windows(minutes: int = 30) -> StreamJob:
 
 
 def read_tumbling_windows(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read(TUMBLING_WINDOWS).selectExpr(*_BOUNDS, *time_windows.CANDLE)
+    return _merge_parts(snapshot.read(TUMBLING_WINDOWS)).selectExpr(*_BOUNDS, *time_windows.CANDLE)
 
 
 def sliding_windows(minutes: int = 30, slide_minutes: int = 5) -> StreamJob:
@@ -69,7 +72,7 @@ def sliding_windows(minutes: int = 30, slide_minutes: int = 5) -> StreamJob:
 def read_sliding_windows(snapshot: Snapshot, min_bars: int = WindowGeometry().min_bars) -> DataFrame:
     """The sliding windows with enough bars. Thinner ones are stored too, as late bars may fill them."""
     return (
-        snapshot.read(SLIDING_WINDOWS)
+        _merge_parts(snapshot.read(SLIDING_WINDOWS))
         .where(f"bar_count >= {min_bars}")
         .selectExpr(
             *_BOUNDS,
@@ -85,33 +88,38 @@ def read_sliding_windows(snapshot: Snapshot, min_bars: int = WindowGeometry().mi
 def bursts(gap_minutes: int = 5) -> StreamJob:
     """Keep `BURSTS` current: each ticker's trading between pauses of more than `gap_minutes`.
 
-    A burst is stored under the date on which it ends. Those that end more than the gap before a
-    batch's earliest bar can't change, so only the later dates are read and replaced.
+    A burst is stored under the date on which it ends. One that a bar joins ends no earlier than a gap
+    before it, and no later than a gap and the longest stored burst after it. Only those dates are
+    read and replaced, and of each only the bar's bucket.
     """
+    gap = f"INTERVAL {gap_minutes} MINUTES"
 
     def step(transaction: Transaction, batch: DataFrame) -> int:
         transaction.keep_constant(gap_minutes=gap_minutes)
-        reach = trade_date(f"min(ts) - INTERVAL {gap_minutes} MINUTES")
-        since = summarize(batch, [], since=reach).first().since
-        open_dates = [day for day in transaction.partitions(BURSTS) if since and day >= str(since)]
-        pieces = transaction.with_stored(BURSTS, time_windows.short_bursts(batch, gap_minutes), open_dates)
-        united = time_windows.unite_bursts(pieces, gap_minutes)
-        dated = by_date(derive(united, trade_date=trade_date("window_end_ts")))
-        return transaction.replace_partitions(BURSTS, dated, "trade_date", also_drop=open_dates)
+        most_nights = transaction.notes.get("burst_nights", 0)
+        pieces = time_windows.short_bursts(batch, gap_minutes)
+        first, last = trade_date(f"window_start_ts - {gap}"), trade_date(f"window_end_ts + {gap}")
+        reach = derive(pieces, trade_date=f"explode(sequence({first}, {last} + {most_nights}))")
+        stored = Buckets(transaction, BURSTS, reach, within="trade_date")
+        united, longest = materialize_and_measure(
+            time_windows.unite_bursts(stored.with_stored(pieces), gap_minutes),
+            nights=f"max(datediff({trade_date('window_end_ts')}, {trade_date('window_start_ts')}))",
+        )
+        transaction.notes["burst_nights"] = max(most_nights, longest["nights"] or 0)
+        return stored.replace(derive(united, trade_date=trade_date("window_end_ts")))
 
     return StreamJob(BURSTS, step)
 
 
 def _clock_windows(table: str, size: int, slide: int, columns: Sequence[str]) -> StreamJob:
-    def merge(rows: DataFrame) -> DataFrame:
-        return time_windows.merge_candles(rows, [*_BOUNDS, "trade_date"])
-
     def step(transaction: Transaction, batch: DataFrame) -> int:
         transaction.keep_constant(**{table: [size, slide]})
         parts = time_windows.window_parts(batch, size, slide, columns)
-        dated = derive(parts, trade_date=trade_date("window_start_ts"))
-        earliest = trade_date(f"ts - INTERVAL {size} MINUTES")
-        dates = derive(batch, trade_date=f"explode(sequence({earliest}, {trade_date('ts')}))")
-        return merge_by_date(transaction, table, dated, merge, dates)
+        merged = _merge_parts(derive(parts, trade_date=trade_date("window_start_ts")))
+        return transaction.append(table, by_date(merged), "trade_date", _merge_parts)
 
     return StreamJob(table, step)
+
+
+def _merge_parts(parts: DataFrame) -> DataFrame:
+    return time_windows.merge_candles(parts, [*_BOUNDS, "trade_date"])

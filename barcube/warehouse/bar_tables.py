@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from barcube.functions.clock import trade_date
 from barcube.functions.columns import derive, summarize
 from barcube.operators.bars import usable_bars
-from barcube.operators.indicators import measure_bars
-from barcube.operators.joins import lookup
+from barcube.operators.indicators import bars_to_remember, measured_series
+from barcube.operators.joins import by_size
 from barcube.operators.numbering import mark_order, number_marked
 from barcube.schemas import BAR_VALUES, MEASURES
+from barcube.session import side_by_side
 from barcube.settings import IndicatorPeriods
-from barcube.sources.scratch import materialize_and_measure
+from barcube.sources.buckets import Buckets
+from barcube.sources.scratch import materialize, materialize_and_measure
 from barcube.sources.store import Snapshot, Transaction
 
 ARCHIVE = "bar_archive"
 LATEST_BARS = "latest_bars"
 INDICATORS = "bar_indicators"
+_MERGED_ARRIVALS = "merged_arrivals"
 
 # The measures whose change makes a restatement worth reporting.
 REPORTED_MEASURES = ("bar_return", "vwap", "sma_20", "ema_9")
 
 _BAR = ("seq", "ts", "ticker", *BAR_VALUES)
+# The unrounded EMA is stored too, so that a restatement can go on from any bar.
+_MEASURED = (*_BAR, *MEASURES, "ema_9_ticks")
 
 
 def dates_of(rows: DataFrame) -> set[str]:
@@ -32,22 +35,6 @@ def dates_of(rows: DataFrame) -> set[str]:
     return {str(row.trade_date) for row in rows.select("trade_date").distinct().collect()}
 
 
-def merge_by_date(
-    transaction: Transaction,
-    table: str,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    dates: DataFrame,
-) -> int:
-    """Upsert `changes`. `combine` makes one row of the new and stored rows with equal keys.
-
-    `dates` is a table, cheaper to compute, that has every `trade_date` of the changes.
-    """
-    if table in transaction.table_names():
-        changes = transaction.with_stored(table, changes, dates_of(dates))
-    return transaction.replace_partitions(table, by_date(combine(changes)), "trade_date")
-
-
 def by_date(rows: DataFrame) -> DataFrame:
     """Gather rows so that a date is written as few files, yet by several tasks if it is large."""
     return rows.hint("rebalance", "trade_date")
@@ -56,7 +43,7 @@ def by_date(rows: DataFrame) -> DataFrame:
 def archive_bars(transaction: Transaction, bars: DataFrame) -> int:
     """Replace the archive's dates that `bars` cover, in the order time, ticker, arrival."""
     marked = mark_order(usable_bars(bars), ["ts", "ticker", "seq"])
-    return transaction.replace_partitions(ARCHIVE, _dated(marked), "trade_date", sort=["sort_mark"])
+    return transaction.replace_partitions(ARCHIVE, dated(marked), "trade_date", sort=["sort_mark"])
 
 
 def read_archive(snapshot: Snapshot) -> DataFrame:
@@ -67,35 +54,36 @@ def read_archive(snapshot: Snapshot) -> DataFrame:
 def merge_corrections(transaction: Transaction, bars: DataFrame) -> None:
     """Keep the last arrival of each ticker and timestamp, and count its `versions`.
 
-    Deliveries must ascend in `seq`. Bars up to the highest `seq` merged before are ignored, so a
-    delivery that is offered again, however it is cut, changes nothing.
+    Deliveries may come in any order. A bar whose `seq` was merged before is ignored, so a delivery
+    that is offered again, however it is cut, changes nothing.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return summarize(
-            rows,
-            ["trade_date", "ticker", "ts"],
-            seq="max(seq)",
-            **{name: f"max_by({name}, seq)" for name in BAR_VALUES},
-            versions="sum(versions)",
-        )
-
-    merged_until = transaction.notes.get("merged_until")
-    unseen = bars if merged_until is None else bars.where(f"seq > {merged_until}")
-    arrivals = derive(_dated(usable_bars(unseen)), versions="1L")
-    merge_by_date(transaction, LATEST_BARS, arrivals, latest, dates=_dated(unseen))
-    highest = summarize(unseen, [], seq="max(seq)").first().seq
-    transaction.notes["merged_until"] = merged_until if highest is None else highest
+    arrivals = dated(usable_bars(bars))
+    if _MERGED_ARRIVALS in transaction.table_names():
+        merged = transaction.read(_MERGED_ARRIVALS, dates_of(arrivals))
+        arrivals = materialize(arrivals.join(merged.hint("merge"), "seq", "anti"))
+    stored = Buckets(transaction, LATEST_BARS, arrivals, within="trade_date")
+    latest = summarize(
+        stored.with_stored(derive(arrivals, versions="1L")),
+        ["trade_date", "ticker", "ts"],
+        seq="max(seq)",
+        **{name: f"max_by({name}, seq)" for name in BAR_VALUES},
+        versions="sum(versions)",
+    )
+    side_by_side(
+        bars.sparkSession,
+        lambda: stored.replace(latest),
+        lambda: transaction.append(_MERGED_ARRIVALS, by_date(arrivals.select("seq", "trade_date")), "trade_date"),
+    )
 
 
 def store_indicators(
     transaction: Transaction, bars: DataFrame, periods: IndicatorPeriods = IndicatorPeriods()
 ) -> int:
     """Make the measured `bars` the whole indicator table."""
-    measured = measure_bars(bars, periods).selectExpr(
-        *_BAR, *MEASURES, "string(NULL) AS action", "bigint(NULL) AS restated_in"
-    )
-    return transaction.replace(INDICATORS, by_date(_dated(measured)), "trade_date")
+    measured = measured_series(bars, periods).rows()
+    rows = dated(measured.selectExpr(*_MEASURED, "string(NULL) AS action", "bigint(NULL) AS restated_in"))
+    transaction.empty(INDICATORS)
+    return Buckets(transaction, INDICATORS, rows, within="trade_date").replace(rows)
 
 
 def backfill_indicators(
@@ -103,32 +91,45 @@ def backfill_indicators(
 ) -> DataFrame:
     """Insert late bars into the indicator table, and restate the bars after them.
 
-    Only tickers with late bars are measured again, and a bar that is already stored is ignored.
+    A ticker is measured again from the date of its first late bar, and only the dates and buckets
+    in which a row changes are rewritten. A bar that is already stored is ignored.
     Returns the rows that were inserted or changed in `REPORTED_MEASURES`. The table marks them
     with that `action`, and with the number of the commit they were `restated_in`.
     """
-    stored, commit = transaction.read(INDICATORS), transaction.version + 1
+    commit = transaction.version + 1
     late = usable_bars(late).selectExpr(*_BAR)
-    known = transaction.read(INDICATORS, dates_of(_dated(late))).join(late, "seq", "semi")
-    late, span = materialize_and_measure(late.join(known, "seq", "anti"), since=trade_date("min(ts)"))
-    if span["since"] is None:
-        return stored.limit(0)
+    known = transaction.read(INDICATORS, dates_of(dated(late))).join(late, "seq", "semi")
+    late, new = materialize_and_measure(late.join(known, "seq", "anti"), bars="count(*)")
+    if not new["bars"]:
+        return transaction.read(INDICATORS).limit(0)
 
-    tickers = late.select("ticker").distinct()
+    starts = by_size(summarize(late, ["ticker"], since=trade_date("min(ts)")))
+    history = Buckets(transaction, INDICATORS, starts, within="trade_date").read().join(starts, "ticker")
     reported = f"struct({', '.join(REPORTED_MEASURES)})"
-    affected = lookup(stored, tickers, ["ticker"], "semi").selectExpr(
-        *_BAR, "action", "restated_in", f"{reported} AS was"
+    later = history.where("trade_date >= since").selectExpr(
+        *_BAR, "action", "restated_in", f"{reported} AS was", "rsi_14 AS rsi_was", "ema_9_ticks AS ema_was"
     )
+    tails = _tails(history.where("trade_date < since"), periods)
+    measured = measured_series(later.unionByName(late, allowMissingColumns=True), periods, tails=tails).rows()
+    same = f"was <=> {reported} AND rsi_was = rsi_14 AND abs(ema_9_ticks - ema_was) <= 1e-13 * abs(ema_was)"
     restated = derive(
-        _dated(measure_bars(affected.unionByName(late, allowMissingColumns=True), periods)),
+        measured.where(f"earlier_total IS NULL AND NOT ({same})"),
         action=f"CASE WHEN was IS NULL THEN 'inserted' WHEN was = {reported} THEN action ELSE 'updated' END",
         restated_in=f"IF(was = {reported}, restated_in, {commit})",
     )
-    everything = lookup(stored, tickers, ["ticker"], "anti").unionByName(restated.select(stored.columns))
-    rewritten = everything.where(f"trade_date >= DATE'{span['since']}'").select(stored.columns)
-    transaction.replace_partitions(INDICATORS, by_date(rewritten), "trade_date")
-    return transaction.read(INDICATORS).where(f"restated_in = {commit}")
+    restated = materialize(dated(restated.select(*_MEASURED, "action", "restated_in")))
+    touched = Buckets(transaction, INDICATORS, restated, within="trade_date")
+    touched.replace(restated.unionByName(touched.read().join(restated, "seq", "anti")))
+    return transaction.read(INDICATORS, dates_of(restated)).where(f"restated_in = {commit}")
 
 
-def _dated(bars: DataFrame) -> DataFrame:
+def dated(bars: DataFrame) -> DataFrame:
     return derive(bars, trade_date=trade_date("ts"))
+
+
+def _tails(earlier_dates: DataFrame, periods: IndicatorPeriods) -> DataFrame:
+    """Each ticker's last bars, to go on from on a new date. That needs the EMA but no VWAP sums."""
+    aged = derive(earlier_dates, age="row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, seq DESC)")
+    last = derive(aged.where(f"age <= {bars_to_remember(periods)}"), bar_total="count(*) OVER (PARTITION BY ticker)")
+    state = ("IF(age = 1, ema_9_ticks, NULL) AS ema_state", "0 AS turnover_state", "0 AS volume_state")
+    return materialize(last.selectExpr(*_BAR, *MEASURES, "bar_total + 1 - age AS bar_no", "bar_total", *state))

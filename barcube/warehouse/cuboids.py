@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barcube.operators.lattice import merge_lattices
-from barcube.sources.store import Transaction
+from barcube.operators.lattice import DIMENSIONS, merge_lattices
+from barcube.sources.buckets import Buckets
+from barcube.sources.scratch import materialize
+from barcube.sources.store import Snapshot, Transaction
 from barcube.warehouse.tables import CUBOIDS
 
 
+def stored_lattice(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read(CUBOIDS).drop("bucket")
+
+
 def add_to_cuboids(transaction: Transaction, delta: DataFrame) -> int:
-    """Merge the lattice of new windows into the stored totals. No earlier fact is read."""
-    if CUBOIDS in transaction.table_names():
-        delta = merge_lattices(transaction.with_stored(CUBOIDS, delta))
-    return transaction.replace(CUBOIDS, delta, partition="cuboid")
+    """Merge the lattice of new windows into the buckets of its groups. No earlier fact is read."""
+    is_first = not transaction.partitions(CUBOIDS)
+    delta = delta if is_first else materialize(delta)
+    groups = Buckets(transaction, CUBOIDS, delta, key=f"xxhash64({', '.join(DIMENSIONS)})", within="cuboid")
+    return groups.replace(delta if is_first else merge_lattices(groups.with_stored(delta)))
+
+
+def replace_cuboids(transaction: Transaction, lattice: DataFrame) -> int:
+    transaction.empty(CUBOIDS)
+    return add_to_cuboids(transaction, lattice)

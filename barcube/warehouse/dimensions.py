@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from barcube import schemas
 from barcube.functions.columns import named
 from barcube.operators.calendar import time_dimension
+from barcube.operators.coverage import LINKS, with_covering_windows
 from barcube.operators.stocks import stub_stocks, unknown_tickers
 from barcube.settings import TradingHours
 from barcube.sources.scratch import materialize_and_measure
@@ -53,3 +54,14 @@ def add_minutes(
     stored = transaction.read_if_present(DIM_TIME)
     unseen = minutes if stored is None else minutes.join(stored, "time_key", "anti")
     return transaction.append(DIM_TIME, unseen)
+
+
+def link_minutes(transaction: Transaction, windows: DataFrame) -> int:
+    """Store with each minute of the time dimension which of `windows` cover it. Later minutes have nulls."""
+    return transaction.replace(DIM_TIME, with_covering_windows(transaction.read(DIM_TIME), windows))
+
+
+def unlink_minutes(transaction: Transaction) -> None:
+    times = transaction.read_if_present(DIM_TIME)
+    if times is not None and LINKS[0] in times.columns:
+        transaction.replace(DIM_TIME, times.drop(*LINKS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,37 +12,35 @@ from barcube.operators.stocks import latest_per_ticker, refresh_stocks
 from barcube.session import side_by_side
 from barcube.settings import LoadSettings
 from barcube.sources import bar_files
-from barcube.sources.lines import claim_new_lines, list_files, read_lines
+from barcube.sources.lines import claim_new_lines, read_lines
 from barcube.sources.master_files import parse_master_lines
 from barcube.sources.presets import read_presets
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Transaction
 from barcube.warehouse.dimensions import replace_stocks, stored_stocks
-from barcube.warehouse.load import LoadReport, stage_bars
-from barcube.warehouse.screening import quarantine_breaches
+from barcube.warehouse.load import LoadReport, stage_usable_bars
+from barcube.warehouse.screening import check_delivery
 
 log = logging.getLogger(__name__)
 
-_FILE_ORDER = ("file_id", "line_no")
+FILE_ORDER = ("file_id", "line_no")
 
 
 def stage_files(
     transaction: Transaction,
     settings: LoadSettings,
-    bar_location: str,
+    files: DataFrame,
     master_location: str | None = None,
     preset_location: str | None = None,
+    recheck: bool = False,
+    order: Sequence[str] = ("ts", *FILE_ORDER),
 ) -> LoadReport:
-    """Refresh the stocks, then load the bar files that the warehouse hasn't seen.
-
-    Missing bars raise `FileNotFoundError`. A missing master only earns a warning.
-    """
+    """Refresh the stocks, then load the lines of the listed bar `files` that the warehouse hasn't taken."""
     spark = transaction.store.spark
-    files = list_files(spark, bar_location)
     parsed, _ = side_by_side(
         spark,
-        lambda: _parse_new_files(transaction, files),
-        lambda: _refresh_stocks(transaction, settings, master_location, preset_location),
+        lambda: _parse_new_lines(transaction, files, recheck),
+        lambda: stage_stocks(transaction, settings, master_location, preset_location),
     )
     if parsed is None:
         return LoadReport(facts_stored=transaction.notes.get("facts_stored", 0))
@@ -50,26 +49,25 @@ def stage_files(
     bad_lines = parsed.where("reject_reason IS NOT NULL").selectExpr(*bar_files.REJECTED_COLUMNS)
     report, rejected, breaches = side_by_side(
         spark,
-        lambda: stage_bars(transaction, bars, settings, order=("ts", *_FILE_ORDER)),
+        lambda: stage_usable_bars(transaction, bars, settings, order),
         lambda: transaction.append(bar_files.REJECTED_LINES, bad_lines),
-        lambda: quarantine_breaches(transaction, bars, _FILE_ORDER),
-    )
-    return replace(
-        report, rows_read=report.rows_read + rejected, rows_rejected=rejected, breaches=breaches
+        lambda: check_delivery(transaction, bars, FILE_ORDER),
     )
+    return replace(report.with_rejected(rejected), breaches=breaches)
 
 
-def _parse_new_files(transaction: Transaction, files: DataFrame) -> DataFrame | None:
-    lines = claim_new_lines(transaction, files)
+def _parse_new_lines(transaction: Transaction, files: DataFrame, recheck: bool) -> DataFrame | None:
+    lines = claim_new_lines(transaction, files, recheck)
     return None if lines is None else materialize(bar_files.parse_bar_lines(lines))
 
 
-def _refresh_stocks(
+def stage_stocks(
     transaction: Transaction,
     settings: LoadSettings,
     master_location: str | None,
     preset_location: str | None,
 ) -> None:
+    """Insert the presets and upsert the master files. A missing master only earns a warning."""
     spark = transaction.store.spark
     presets = master = None
     if preset_location:
@@ -77,7 +75,7 @@ def _refresh_stocks(
     if master_location:
         try:
             records = parse_master_lines(read_lines(spark, master_location))
-            master = materialize(latest_per_ticker(records, _FILE_ORDER))
+            master = materialize(latest_per_ticker(records, FILE_ORDER))
         except FileNotFoundError:
             log.warning("going on without a stock master: nothing at %s", master_location)
     if presets is not None or master is not None:

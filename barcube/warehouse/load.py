@@ -7,13 +7,13 @@ changes go into one transaction, and steps that don't depend on each other run s
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
 from barcube.operators import count_windows
-from barcube.operators.bars import IS_COMPLETE, TIME_ORDER, is_among_last, last_bars
+from barcube.operators.bars import IS_COMPLETE, TIME_ORDER, is_among_last, last_bars, usable_bars
 from barcube.operators.count_windows import IS_IN_A_WINDOW, WINDOWS_HOLDING_BAR
 from barcube.operators.facts import (
     bars_worth_keeping,
@@ -23,15 +23,28 @@ from barcube.operators.facts import (
     origin_columns,
 )
 from barcube.operators.indicators import STATE, bars_to_remember, measured_series
-from barcube.operators.lattice import fact_lattice, fact_totals
+from barcube.operators.lattice import ADD_FACT_TOTALS, DIMENSIONS, cube_totals, fact_totals
+from barcube.operators.quality import star_findings
+from barcube.operators.stocks import with_attributes
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.session import side_by_side
 from barcube.settings import LoadSettings
+from barcube.sources.buckets import Buckets
 from barcube.sources.scratch import materialize_and_measure
 from barcube.sources.store import Transaction
 from barcube.warehouse import dimensions
+from barcube.warehouse.bar_tables import by_date, dated
 from barcube.warehouse.cuboids import add_to_cuboids
-from barcube.warehouse.tables import DIM_STOCK, DIM_WINDOW, FACTS, INCOMPLETE_BARS, TAILS
+from barcube.warehouse.tables import (
+    DIM_STOCK,
+    DIM_TIME,
+    DIM_WINDOW,
+    FACTS,
+    INCOMPLETE_BARS,
+    LOADED_BARS,
+    TAILS,
+    TICKER_TOTALS,
+)
 
 
 @dataclass(frozen=True)
@@ -48,6 +61,9 @@ class LoadReport:
     facts_stored: int = 0
     breaches: dict[str, int] = field(default_factory=dict)
 
+    def with_rejected(self, rows: int) -> LoadReport:
+        return replace(self, rows_read=self.rows_read + rows, rows_rejected=rows)
+
 
 def stage_bars(
     transaction: Transaction,
@@ -56,15 +72,26 @@ def stage_bars(
     order: Sequence[str] = TIME_ORDER,
 ) -> LoadReport:
     """Write all that a delivery changes. Readers see none of it before the commit."""
+    report, rejected = side_by_side(
+        transaction.store.spark,
+        lambda: stage_usable_bars(transaction, bars, settings, order),
+        lambda: transaction.append(INCOMPLETE_BARS, bars.where(f"NOT {IS_COMPLETE}")),
+    )
+    return report.with_rejected(rejected)
+
+
+def stage_usable_bars(
+    transaction: Transaction, bars: DataFrame, settings: LoadSettings, order: Sequence[str]
+) -> LoadReport:
+    """`stage_bars` without the quarantine of incomplete bars."""
     spark, geometry, notes = transaction.store.spark, settings.window, transaction.notes
-    transaction.keep_constant(window=asdict(geometry), indicators=asdict(settings.indicators))
+    hold_settings(transaction, settings)
     stocks = dimensions.stored_stocks(transaction)
-    incomplete = bars.where(f"NOT {IS_COMPLETE}")
+    tails = Buckets(transaction, TAILS, usable_bars(bars))
 
-    (measured, counts), rejected, minutes = side_by_side(
+    (measured, counts), minutes = side_by_side(
         spark,
-        lambda: _measure(bars, transaction.read_if_present(TAILS), settings, order),
-        lambda: transaction.append(INCOMPLETE_BARS, incomplete),
+        lambda: _measure(bars, tails.read(), settings, order),
         lambda: dimensions.add_minutes(transaction, bars, settings.hours),
     )
 
@@ -75,26 +102,29 @@ def stage_bars(
     (registry, windows), stubs, candidates, *_ = side_by_side(
         spark,
         lambda: count_windows.register_windows(placed, geometry, windows_before, closing_order),
-        lambda: dimensions.add_stubs(transaction, _first_closings(placed, closing_order), settings.run_date),
+        lambda: dimensions.add_stubs(transaction, first_closings_of(placed, closing_order), settings.run_date),
         lambda: bars_worth_keeping(placed, settings.keep_latest),
         lambda: _update_cuboids(transaction, placed, stocks, settings),
-        lambda: transaction.replace(TAILS, last_bars(measured, _tail_length(settings), _details(measured))),
+        lambda: tails.replace(tails_of(measured, settings)),
+        lambda: _keep_bars(transaction, measured, settings),
     )
 
     load_no = notes.get("loads", 0) + 1
     registry = derive(registry, window_key="window_id", load_no=str(load_no))
-    facts = build_facts(candidates, registry, transaction.read(DIM_STOCK), geometry, settings.load_time)
+    facts = build_facts(candidates, registry, transaction.read(DIM_STOCK), geometry, settings.stamp())
     facts_before = notes.get("facts_stored", 0)
     facts_stored, _ = side_by_side(
         spark,
-        lambda: _store_facts(transaction, facts, settings.keep_latest),
+        lambda: _store_facts(transaction, facts, settings.keep_latest, counts["facts"]),
         lambda: transaction.append(DIM_WINDOW, registry),
     )
+    if settings.check_keys:
+        is_earlier = f"window_key <= {windows_before} AND bar_key <= {windows_before * geometry.size}"
+        require_sound_keys(transaction, transaction.read(FACTS).where(f"window_key IS NULL OR NOT ({is_earlier})"))
 
     notes.update(loads=load_no, windows_closed=windows_before + windows)
     return LoadReport(
-        rows_read=counts["new_bars"] + rejected,
-        rows_rejected=rejected,
+        rows_read=counts["new_bars"],
         minutes_added=minutes,
         stubs_added=stubs,
         windows_closed=windows,
@@ -109,7 +139,33 @@ def prune_facts(transaction: Transaction, keep: int) -> int:
     before = transaction.notes.get("facts_stored", 0)
     if not 0 < keep < before:
         return 0
-    return before - _store_facts(transaction, transaction.read(FACTS).limit(0), keep)
+    return before - _store_facts(transaction, transaction.read(FACTS).limit(0), keep, 0)
+
+
+def hold_settings(transaction: Transaction, settings: LoadSettings) -> None:
+    """Raise if the stored rows were built with settings that these can't continue."""
+    transaction.keep_constant(
+        window=asdict(settings.window), indicators=asdict(settings.indicators), allow_backfill=settings.allow_backfill
+    )
+
+
+def require_sound_keys(transaction: Transaction, facts: DataFrame) -> None:
+    if findings := star_findings(facts, *map(transaction.read, (DIM_TIME, DIM_STOCK, DIM_WINDOW))).take(3):
+        raise ValueError(f"the facts' keys are not sound, for example: {findings}")
+
+
+def tails_of(measured: DataFrame, settings: LoadSettings) -> DataFrame:
+    return last_bars(measured, _tail_length(settings), _details(measured))
+
+
+def numbered_bars(measured: DataFrame) -> DataFrame:
+    """The rows of `LOADED_BARS`."""
+    return dated(measured.select("ticker", "bar_no", "ts", *origin_columns(measured), *BAR_VALUES))
+
+
+def add_ticker_totals(totals: DataFrame) -> DataFrame:
+    """The rows of `TICKER_TOTALS`: one for each ticker and set of attributes that it was loaded under."""
+    return summarize(totals, ["ticker", *DIMENSIONS], **ADD_FACT_TOTALS)
 
 
 def _measure(
@@ -149,7 +205,7 @@ def _is_by_time(order: Sequence[str]) -> bool:
     return order[0] == "ts"
 
 
-def _first_closings(placed: DataFrame, closing_order: Sequence[str]) -> DataFrame:
+def first_closings_of(placed: DataFrame, closing_order: Sequence[str]) -> DataFrame:
     closing = placed.where("window_start_ts IS NOT NULL")
     return summarize(closing, ["ticker"], closed_at=f"min({closing_order[0]})")
 
@@ -158,13 +214,22 @@ def _update_cuboids(
     transaction: Transaction, placed: DataFrame, stocks: DataFrame, settings: LoadSettings
 ) -> None:
     """A stub has the attributes of a missing stock, so this need not wait for the stubs."""
-    if settings.maintain_cuboids:
-        add_to_cuboids(transaction, fact_lattice(fact_totals(placed), stocks))
+    if not settings.maintain_cuboids:
+        return
+    totals = with_attributes(fact_totals(placed), stocks, *DIMENSIONS)
+    add_to_cuboids(transaction, cube_totals(totals))
+    if settings.allow_backfill:
+        transaction.append(TICKER_TOTALS, add_ticker_totals(totals), combine=add_ticker_totals)
+
+
+def _keep_bars(transaction: Transaction, measured: DataFrame, settings: LoadSettings) -> None:
+    if settings.allow_backfill:
+        transaction.append(LOADED_BARS, by_date(numbered_bars(measured.where("is_new"))), "trade_date")
 
 
-def _store_facts(transaction: Transaction, facts: DataFrame, keep: int) -> int:
-    """Add facts and apply retention. Facts that it would remove at once are never written."""
-    if keep > 0:
+def _store_facts(transaction: Transaction, facts: DataFrame, keep: int, count: int) -> int:
+    """Add a delivery's `count` facts and apply retention. Those that it would remove at once are never written."""
+    if 0 < keep < transaction.notes.get("facts_stored", 0) + count:
         kept = newest_facts(transaction.with_stored(FACTS, facts), keep)
         stored = transaction.replace(FACTS, kept, partition="trade_date")
     else:

@@ -6,14 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame, Observation
 
-from barcube.functions.columns import named
+from barcube.functions.columns import named, summarize
 from barcube.operators import quality
 from barcube.operators.bars import ARRIVAL_ORDER
 from barcube.operators.indicators import measure_bars
 from barcube.schemas import MEASURES
+from barcube.session import side_by_side
 from barcube.settings import IndicatorPeriods
+from barcube.sources.buckets import Buckets
 from barcube.sources.store import Route, Transaction
-from barcube.warehouse.tables import RULE_BREACHES
+from barcube.warehouse.tables import LAST_ARRIVALS, RULE_BREACHES
 
 log = logging.getLogger(__name__)
 
@@ -24,16 +26,32 @@ REJECTED_BARS = "rejected_bars"
 
 
 def quarantine_breaches(
-    transaction: Transaction, bars: DataFrame, arrival: tuple[str, ...] = ARRIVAL_ORDER
+    transaction: Transaction,
+    bars: DataFrame,
+    arrival: tuple[str, ...] = ARRIVAL_ORDER,
+    earlier: DataFrame | None = None,
 ) -> dict[str, int]:
     """Append the bars that break a rule to `RULE_BREACHES`, and count the breaches of each rule."""
     breaches = Observation()
     per_rule = named(**{rule: f"count_if(rule_name = '{rule}')" for rule in quality.BAR_RULES})
-    transaction.append(RULE_BREACHES, quality.rule_breaches(bars, arrival).observe(breaches, *per_rule))
+    transaction.append(RULE_BREACHES, quality.rule_breaches(bars, arrival, earlier).observe(breaches, *per_rule))
     log.info("rule breaches: %s", breaches.get)
     return breaches.get
 
 
+def check_delivery(transaction: Transaction, bars: DataFrame, arrival: tuple[str, ...]) -> dict[str, int]:
+    """`quarantine_breaches` for usable bars, of which each ticker's first follows its last of earlier calls."""
+    last_arrivals = Buckets(transaction, LAST_ARRIVALS, bars)
+    latest = summarize(last_arrivals.with_stored(bars), ["ticker"], ts=f"max_by(ts, struct({', '.join(arrival)}))")
+    earlier = last_arrivals.read()
+    breaches, _ = side_by_side(
+        bars.sparkSession,
+        lambda: quarantine_breaches(transaction, bars, arrival, earlier),
+        lambda: last_arrivals.replace(latest),
+    )
+    return breaches
+
+
 def screen_stocks(transaction: Transaction, master: DataFrame) -> dict[str, int]:
     """Split master rows by whether they fit the stock dimension's columns."""
     counts = transaction.route(

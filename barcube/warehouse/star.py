@@ -9,13 +9,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from barcube.operators import dashboard, lattice, quality
+from barcube.operators.facts import stored_totals
 from barcube.operators.stocks import latest_master, merge_with_history, refresh_stocks
+from barcube.operators.stored_catalog import run_stored_catalog
 from barcube.operators.window_queries import CatalogQuery, run_catalog
 from barcube.schemas import STOCK_COLUMNS
 from barcube.settings import LoadSettings
+from barcube.sources.cleanup import Freed
+from barcube.sources.lines import list_files
 from barcube.sources.store import Delivery, TableStore, Transaction
-from barcube.warehouse.dimensions import replace_stocks, stored_stocks
-from barcube.warehouse.file_load import stage_files
+from barcube.warehouse.backfill import BackfillReport, stage_backfill
+from barcube.warehouse.cuboids import stored_lattice
+from barcube.warehouse.dimensions import link_minutes, replace_stocks, stored_stocks, unlink_minutes
+from barcube.warehouse.file_load import stage_files, stage_stocks
 from barcube.warehouse.load import LoadReport, prune_facts, stage_bars
 from barcube.warehouse.tables import CUBOIDS, DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS
 
@@ -35,10 +41,15 @@ class Warehouse:
         self.settings = settings or LoadSettings()
 
     def load_files(
-        self, bars: str, master: str | None = None, presets: str | None = None
+        self, bars: str, master: str | None = None, presets: str | None = None, recheck: bool = False
     ) -> LoadReport:
-        """Load bar CSV files, master CSV files and preset XML. Bar files are only loaded once."""
-        report = self.store.apply(lambda tx: stage_files(tx, self.settings, bars, master, presets))
+        """Load bar CSV files, master CSV files and preset XML. Missing bars raise `FileNotFoundError`.
+
+        Every bar line is taken once: of a file that grew only the added lines, and of a replaced one all.
+        `recheck` also compares files whose length and modification time haven't changed.
+        """
+        files = list_files(self.store.spark, bars)
+        report = self.store.apply(lambda tx: stage_files(tx, self.settings, files, master, presets, recheck))
         log.info("loaded %s: %s", bars, report)
         return report
 
@@ -51,6 +62,16 @@ class Warehouse:
         log.info("delivery %s: %s", delivery, report or "already loaded")
         return report
 
+    def backfill(self, late: DataFrame) -> BackfillReport:
+        """Put late bars in their places in time, and correct the windows, facts and cuboids that they shift."""
+        report = self.store.apply(lambda tx: stage_backfill(tx, late, self.settings))
+        log.info("backfill: %s", report)
+        return report
+
+    def load_stocks(self, master: str | None = None, presets: str | None = None) -> None:
+        """Refresh the stock dimension from master CSV files and preset XML."""
+        self.store.apply(lambda tx: stage_stocks(tx, self.settings, master, presets))
+
     def import_stocks(self, stocks: DataFrame) -> None:
         """Start from an existing stock dimension, keys included, unless there is one already."""
         if DIM_STOCK not in self.store.snapshot().table_names():
@@ -82,14 +103,29 @@ class Warehouse:
 
         Window keys, fact keys and each ticker's warm-up start again.
         """
-        self.store.apply(lambda tx: tx.start_over(keep=(DIM_STOCK, DIM_TIME)))
+
+        def empty(transaction: Transaction) -> None:
+            transaction.start_over(keep=(DIM_STOCK, DIM_TIME))
+            unlink_minutes(transaction)
+
+        self.store.apply(empty)
+
+    def link_minutes(self) -> int:
+        """Note in the time dimension which of the windows loaded so far cover each minute."""
+        return self.store.apply(lambda tx: link_minutes(tx, tx.read(DIM_WINDOW)))
+
+    def vacuum(self, grace_seconds: float | None = None) -> Freed:
+        """Free the storage of pruned facts, superseded versions and unfinished writes; see `TableStore.vacuum`."""
+        freed = self.store.vacuum(grace_seconds)
+        log.info("freed %d files of %d bytes; other runs left %d", freed.files, freed.bytes, len(freed.left_over))
+        return freed
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name)
 
     def lattice(self) -> DataFrame:
         """All eight cuboids."""
-        return self.table(CUBOIDS)
+        return stored_lattice(self.store.snapshot())
 
     def cuboid(self, name: str) -> DataFrame:
         """One cuboid. Only its own folder is read."""
@@ -98,7 +134,7 @@ class Warehouse:
     def create_views(self) -> None:
         """Offer every table as it is now to `spark.sql`, and each cuboid as `cuboid_<name>`."""
         snapshot = self.store.snapshot()
-        views = {name: snapshot.read(name) for name in snapshot.table_names()}
+        views = {name: snapshot.read(name).drop("bucket") for name in snapshot.table_names()}
         if CUBOIDS in views:
             views |= {f"cuboid_{name}": lattice.one_cuboid(views[CUBOIDS], name) for name in lattice.CUBOIDS}
         for name, rows in views.items():
@@ -125,6 +161,16 @@ class Warehouse:
         star = self._tables(FACTS, DIM_WINDOW, DIM_STOCK, DIM_TIME)
         return run_catalog(catalog, requests, *star, parameters)
 
+    def run_stored_catalog(self, catalog: DataFrame, by_number: DataFrame, by_id: DataFrame) -> DataFrame:
+        """The answers of a table of queries, for requests by a ticker's window numbers and by window ids."""
+        names = (FACTS, DIM_WINDOW, DIM_STOCK, DIM_TIME)
+        requests = {"window_requests": by_number, "window_id_requests": by_id}
+        return run_stored_catalog(catalog, dict(zip(names, self._tables(*names))) | requests)
+
+    def progress(self) -> DataFrame:
+        """Per ticker, the windows and facts that readers see now."""
+        return stored_totals(*self._tables(FACTS, DIM_WINDOW))
+
     def key_findings(self) -> DataFrame:
         """Repeated fact keys and facts without a dimension row. A sound warehouse has none."""
         return quality.star_findings(*self._tables(FACTS, DIM_TIME, DIM_STOCK, DIM_WINDOW))

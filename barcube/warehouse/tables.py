@@ -6,8 +6,13 @@ DIM_WINDOW = "dim_window"
 FACTS = "fact_stock_bar"
 CUBOIDS = "cuboids"
 
-# Each ticker's last few bars, from which the next delivery continues.
+# What the next delivery continues from: each ticker's last few bars, and the time of its last arrival.
 TAILS = "ticker_tails"
+LAST_ARRIVALS = "last_arrivals"
+
+# What a backfill needs: every loaded bar with its number, and what each ticker has added to the cuboids.
+LOADED_BARS = "loaded_bars"
+TICKER_TOTALS = "ticker_totals"
 
 INCOMPLETE_BARS = "incomplete_bars"
 RULE_BREACHES = "rule_breaches"

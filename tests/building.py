@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(12,4)": pa.decimal128(12, 4),
     "array<bigint>": pa.list_(pa.int64()),
+    "array<struct<name:string,value:double>>": pa.list_(pa.struct({"name": pa.string(), "value": pa.float64()})),
 }
 
 

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from barcube import schemas
 from barcube.operators.series import ROWS_PER_TASK_SETTING
 from barcube.session import start_session
 from barcube.sources.scratch import scratch_scope
 from barcube.sources.store import TableStore
+from tests.building import arriving, frame, write_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -66,6 +68,20 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a ready-made job on the given tables. Bars arrive in the order in which they are listed."""
+    return lambda job, bars=(), **tables: job(spark, write_dataset(tmp_path, bars=arriving(bars), **tables))
+
+
+@pytest.fixture
+def step(spark, store):
+    """Applies one batch to the store."""
+    return lambda job, rows, schema=schemas.BARS: store.apply(lambda tx: job.step(tx, frame(spark, rows, schema)))
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

@@ -31,6 +31,13 @@ def test_corrections_win_as_a_whole_and_merge_only_once(spark, store):
     assert rows_of(latest, "close_price", "trade_count", "versions") == [(2, None, 1), (3, None, 2)]
 
 
+def test_corrections_in_swapped_deliveries_lose_nothing(spark, store):
+    bars = arriving([bar("A", 0, 1), bar("B", 0, 2), bar("A", 0, 3), bar("C", 0, 4)])
+    for delivery in (bars[2:], bars[:2]):
+        store.apply(partial(bar_tables.merge_corrections, bars=frame(spark, delivery)))
+    assert rows_of(store.read(bar_tables.LATEST_BARS), "close_price", "versions") == [(2, 1), (3, 2), (4, 1)]
+
+
 def test_backfills_leave_the_table_as_if_no_bar_had_been_late(spark, store):
     bars = awkward_bars(seed=8)
     store.apply(partial(bar_tables.store_indicators, bars=frame(spark, bars[6:])))

@@ -2,9 +2,15 @@
 
 import pytest
 
+from barcube.operators.count_windows import first_closings
+from barcube.operators.joins import by_size
+from barcube.operators.series import ROWS_PER_TASK_SETTING
 from barcube.plans import cuboids, dashboard, indicators, market, windows
+from barcube.settings import WindowGeometry
 from barcube.sources.store import TableStore
 from barcube.warehouse import Warehouse
+from tests.building import arriving, bar, frame
+from tests.comparing import rows_of
 
 LAZY_JOBS = [
     indicators.bar_indicators,
@@ -44,11 +50,32 @@ def test_no_cross_join_single_task_or_python(spark, data_dir, plan_of, job):
 
 def test_all_indicators_share_one_shuffle_and_one_sort(spark, data_dir, plan_of):
     plan = plan_of(indicators.bar_indicators(spark, data_dir))
-    assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Window [")) == (1, 1, 4)
+    assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Window [")) == (1, 1, 3)
     assert "PushedFilters: [IsNotNull(" in plan
     assert "trade_count" not in plan
 
 
+def test_splitting_hot_tickers_keeps_the_plan_flat(spark, set_conf, data_dir, plan_of):
+    set_conf(ROWS_PER_TASK_SETTING, 200)
+    plan = plan_of(indicators.bar_indicators(spark, data_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning"), plan.count("Sort ")) == (5, 2, 2)
+
+
+@pytest.mark.parametrize(("warmup", "step"), [(60, "WindowGroupLimit"), (2000, "_block")])
+def test_a_first_window_is_found_without_a_hot_ticker_in_one_task(spark, set_conf, plan_of, warmup, step):
+    set_conf(ROWS_PER_TASK_SETTING, 200)
+    bars = arriving(bar("A", minute) for minute in range(2100))
+    closings = first_closings(frame(spark, bars), WindowGeometry(warmup=warmup))
+    assert step in plan_of(closings)
+    assert rows_of(closings) == [("A", bars[warmup + 4]["ts"])]
+
+
+@pytest.mark.parametrize(("width", "join"), [(20, "BroadcastHashJoin"), (2000, "SortMergeJoin")])
+def test_a_join_side_is_weighed_by_its_bytes_however_well_it_compresses(spark, plan_of, width, join):
+    names = spark.range(20_000).selectExpr("id", f"array(struct(repeat('x', {width}) AS name)) AS names")
+    assert join in plan_of(spark.range(10).join(by_size(names), "id"))
+
+
 def test_unused_indicators_are_not_computed(spark, data_dir, plan_of):
     plan = plan_of(cuboids.configured_aggregates(spark, data_dir))
     assert "ema_state" not in plan

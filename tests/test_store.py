@@ -37,7 +37,7 @@ def test_a_change_that_fails_halfway_leaves_every_table_as_it_was(store, rows):
         store.apply(fail, Delivery("second"))
     assert rows_of(store.read("a")) == [(MONDAY, 1)]
     assert not store.snapshot().has_applied(Delivery("second"))
-    assert len(store.unused_folders()) == 1
+    assert len(store.unused_paths()) == 1
 
 
 def test_a_task_that_dies_while_writing_neither_loses_nor_repeats_rows(spark, store):

@@ -13,7 +13,7 @@ from barcube.sources.bar_files import file_totals
 from barcube.sources.lines import watch_files
 from barcube.sources.store import TableStore
 from barcube.streaming import indicators, intake, replay, windows
-from barcube.streaming.warehouse import warehouse_load
+from barcube.streaming.warehouse import file_load, warehouse_load
 from barcube.warehouse import tables
 from tests import brute_force
 from tests.awkward_data import awkward_bars
@@ -36,12 +36,6 @@ def feed(spark, tmp_path):
     return deliver
 
 
-@pytest.fixture
-def step(spark, store):
-    """Applies one batch to the store."""
-    return lambda job, bars: store.apply(lambda tx: job.step(tx, frame(spark, bars)))
-
-
 def test_a_batch_that_fails_is_redone_once_after_a_restart(store, feed):
     bars, job = arriving(random_walk("A", 50)), indicators.indicators_on_arrival()
 
@@ -155,6 +149,32 @@ def test_each_csv_file_is_ingested_once_across_restarts(spark, store, tmp_path):
     assert totals == [(1, 1, 1, 100), (2, 0, 1, 0), (3, 2, 0, 200)]
 
 
+def test_csv_files_stream_into_the_cuboids_across_a_failure_each_with_its_own_load_time(spark, store, tmp_path):
+    folder, job = tmp_path / "csv", file_load(LoadSettings(keep_latest=0, load_time="now"))
+    folder.mkdir()
+    walk = random_walk("A", 80)
+    bars = arriving(walk[10:] + walk[:10])
+
+    def write_then_fail(transaction, files):
+        job.step(transaction, files)
+        raise ConnectionError
+
+    (folder / "1.csv").write_text("\n".join(csv_lines(bars[:67])))
+    job.catch_up(watch_files(spark, str(folder)), store)
+    (folder / "2.csv").write_text("\n".join(csv_lines(bars[67:])))
+    with pytest.raises(StreamingQueryException):
+        replace(job, step=write_then_fail).catch_up(watch_files(spark, str(folder)), store)
+    restarted = datetime.now()
+    job.catch_up(watch_files(spark, str(folder)), store)
+
+    sma = {row[0]: row[5] for row in brute_force.all_measures(bars, order=["seq"])}
+    facts = [row for *_, members in brute_force.all_windows(bars, order=["seq"]) for row in members]
+    totals = (len(facts), sum(row["volume"] for row in facts), sum(sma[row["seq"]] for row in facts))
+    assert rows_of(store.read(tables.CUBOIDS), "row_count", "volume_sum", "sma_sum") == [totals] * 8
+    stamps = rows_of(store.read(tables.FACTS).groupBy("ingestion_ts").count())
+    assert [(stamp > restarted, count) for stamp, count in stamps] == [(False, 30), (True, 90)]
+
+
 def test_a_replay_refuses_a_store_that_it_has_fed(spark, store):
     bars = frame(spark, arriving([bar("A", 0)]))
     replay(intake.drop_repeats(), bars, store)

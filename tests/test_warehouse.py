@@ -6,11 +6,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from barcube import schemas
+from barcube.functions.columns import derive
 from barcube.operators import facts
 from barcube.operators.dashboard import single_request
 from barcube.operators.window_queries import CatalogQuery
 from barcube.settings import IndicatorPeriods, LoadSettings, WindowGeometry
 from barcube.warehouse import LoadReport, Warehouse, load
+from barcube.warehouse.backfill import BackfillReport
 from barcube.warehouse.tables import DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS, TAILS
 from tests import brute_force
 from tests.building import arriving, bar, csv_lines, frame, random_walk, stock
@@ -185,6 +187,86 @@ def test_queries_on_a_stored_warehouse(spark):
     )
 
 
+def test_answers_on_pruned_windows_give_way_to_the_number_of_missing_facts(spark):
+    warehouse = Warehouse(spark, settings=replace(KEEP_30, keep_latest=55))
+    warehouse.load_bars(frame(spark, SEVENTY_BARS[::8]), "all")
+    volume = "SELECT request_id, {} sum(volume) AS volume FROM {{facts}} GROUP BY ALL"
+    catalog = [CatalogQuery("each", volume.format("requested_no,")), CatalogQuery("both", volume.format(""), "set")]
+    answers = warehouse.run_catalog(catalog, frame(spark, [(1, "A", [1, 2], None)], schemas.WINDOW_REQUESTS))
+    assert rows_of(answers, "query_name", "window_no", "measure", "value") == [
+        ("both", None, "missing_facts", 5),
+        ("each", 1, "missing_facts", 5),
+        ("each", 2, "volume", 1665),
+    ]
+
+
+def test_a_stored_catalog_answers_requests_by_id_and_survives_its_broken_queries(spark):
+    # Ids 1 to 8 are the tickers' first windows, and 9 to 16 their second. Window 1 loses a fact.
+    warehouse = Warehouse(spark, settings=replace(KEEP_30, keep_latest=479))
+    warehouse.load_bars(frame(spark, SEVENTY_BARS), "all")
+    volume = """WITH own AS (SELECT * FROM requested_windows JOIN fact_stock_bar ON window_key = window_id)
+        SELECT request_id, win_id, '{a:b}' AS label, sum(volume) AS measure FROM own
+        WHERE volume > :floor GROUP BY ALL -- to the end"""
+    floor = [{"name": None, "value": 1}, {"name": "floor", "value": 63}, {"name": "floor", "value": 0}]
+    catalog = [
+        *((n, "volume", scope, None, volume, floor) for n, scope in enumerate(["window", "predecessor", "set", "day"])),
+        (4, "unbound", "window", True, volume, [{"name": "FLOOR", "value": 1}]),
+        (5, "harmful", "set", True, "DROP TABLE dim_stock", None),
+        (6, None, "set", True, None, None),
+        (7, "off", "set", False, volume, floor),
+    ]
+    answers = warehouse.run_stored_catalog(
+        frame(spark, catalog, schemas.QUERY_CATALOG),
+        frame(spark, [(10, " b", [2], None)] * 2, schemas.WINDOW_REQUESTS),
+        frame(spark, [(20, [3, 9, 9, None, 99]), (30, None)], schemas.WINDOW_ID_REQUESTS),
+    )
+    first, second = 64 + 65, sum(range(64, 71))
+    assert rows_of(answers, "query_id", "request_id", "win_id", "int(measure)", "problem") == [
+        *[(0, 10, 10, second, None), (0, 20, 3, first, None), (0, 20, 9, second, None)],
+        *[(1, 10, 10, first + second, None), (1, 20, 3, first, None), (1, 20, 9, None, "facts pruned")],
+        *[(2, 10, None, second, None), (2, 20, None, first + second, None)],
+        *((n, None, None, None, why) for n, why in enumerate(["unknown scope", *["invalid SQL"] * 2, "no SQL"], 3)),
+    ]
+
+
+def test_unsound_keys_prevent_the_commit(spark, monkeypatch):
+    def with_unknown_stocks(*arguments):
+        return derive(facts.build_facts(*arguments), stock_key="stock_key + 1")
+
+    monkeypatch.setattr(load, "build_facts", with_unknown_stocks)
+    warehouse = Warehouse(spark, settings=replace(KEEP_ALL, check_keys=True))
+    with pytest.raises(ValueError, match="not sound.*stock_key"):
+        warehouse.load_bars(frame(spark, SEVENTY_BARS), "all")
+    assert warehouse.store.snapshot().table_names() == []
+
+
+def test_a_backfill_recuts_windows_keeps_other_keys_and_lets_loading_go_on(spark):
+    settings = replace(KEEP_ALL, window=WindowGeometry(7, 3, 1, 4), allow_backfill=True)
+    hourly = random_walk("A", 90, step=timedelta(hours=1))
+    bars = arriving(hourly[:80] + random_walk("B", 20) + random_walk("NEW", 4) + hourly[80:])
+    late, upcoming = [bars[60], bars[70], bars[100]], bars[104:]
+    warehouse = Warehouse(spark, settings=settings)
+    warehouse.load_bars(frame(spark, [row for row in bars[:104] if row not in late]), "punctual")
+    keys = set(rows_of(warehouse.table(DIM_WINDOW), "window_key", "ticker", "window_no"))
+    [quiet_day] = [folder for folder in warehouse.store.snapshot().folders(FACTS) if folder.endswith("12-31")]
+
+    report = warehouse.backfill(frame(spark, late))
+    assert (report.bars_inserted, report.stubs_added, report.windows_added, report.facts_withdrawn) == (3, 1, 2, 42)
+    assert keys < set(rows_of(warehouse.table(DIM_WINDOW), "window_key", "ticker", "window_no"))
+    assert quiet_day in warehouse.store.snapshot().folders(FACTS)
+    assert warehouse.backfill(frame(spark, late)) == BackfillReport()
+
+    warehouse.load_bars(frame(spark, upcoming), "upcoming")
+    measures = {row[0]: row for row in brute_force.all_measures(bars)}
+    windows = brute_force.all_windows(bars, settings.window)
+    expected = [(ticker, number, *measures[row["seq"]]) for ticker, number, members in windows for row in members]
+    stored = warehouse.table(FACTS).join(warehouse.table(DIM_WINDOW), "window_key")
+    assert rows_of(stored, "ticker", "window_no", "seq", *schemas.MEASURES) == in_order(expected)
+    apex = rows_of(warehouse.cuboid("apex"), "row_count", "sma_sum")
+    assert apex == [(len(expected), sum(row[-3] for row in expected))]
+    assert warehouse.key_findings().isEmpty()
+
+
 @pytest.mark.parametrize("keep_history", [False, True])
 def test_applying_a_master_again_changes_nothing(spark, keep_history):
     warehouse = Warehouse(spark, settings=KEEP_30)
