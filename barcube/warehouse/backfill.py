@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from barcube.functions.clock import trade_date
 from barcube.functions.columns import derive, summarize
 from barcube.operators import count_windows
 from barcube.operators.bars import usable_bars

@@ -81,7 +81,7 @@ def test_gaps_at_the_open_and_the_close_count(run):
 
 
 def test_only_regular_minutes_between_a_day_s_bars_are_filled(run):
-    bars = [bar("A", -1, 9), bar("A", 386.5, 2), bar("A", 386, 1), bar("A", 388, 3), bar("A", 390), bar("A", DAY + 1, 4)]
+    bars = [bar("A", ts, close) for ts, close in [(-1, 9), (386.5, 2), (386, 1), (388, 3), (390, 9), (DAY + 1, 4)]]
     found = run(windows.fill_missing_minutes, bars)
     assert rows_of(found, minutes_until("minute_ts"), "close_price", "volume", "is_filled") == [
         (386, 2, 200, False),
