@@ -26,6 +26,7 @@ from barcube.operators.joins import by_size, lookup
 _CHUNK_BITS = 48
 _MAX_CHUNKS = 64
 _KEYS_PER_TASK = 1_000_000
+_PROBE_STRIDE = 64
 BLOCK_ROWS = 1024
 
 
@@ -100,21 +101,20 @@ class HammingIndex:
 def with_shared_keys(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     """Those rows of (`doc`, `signature`, ...) that share an index key with another row.
 
-    Adds these `keys`, and as `crowding` the total size of their buckets. `doc` must be unique, and
-    `signatures` cheap to read several times.
+    Adds these `keys`, and as `crowding` about the total size of their buckets. `doc` must be unique,
+    and `signatures` cheap to read several times.
+
+    Buckets are counted in one shuffle. A hot one needn't come together for that: it shows in a
+    fraction of the rows, which proves that its key is shared, so its members are spread out.
     """
-    masks = index.masks()
-    keys = ", ".join(
-        f"(chunk & {mask}L) | shiftleft(bigint(chunk_no * {len(masks)} + {choice}), {_CHUNK_BITS})"
-        for choice, mask in enumerate(masks)
-    )
+    probe = _postings(signatures.where(f"pmod(xxhash64(doc), {_PROBE_STRIDE}) = 0"), index)
+    hot = summarize(probe, ["key"], estimate=f"{_PROBE_STRIDE} * count(*)").where(f"estimate > {2 * _PROBE_STRIDE}")
     tasks = signatures.count() * index.probes // _KEYS_PER_TASK + 1
     tasks = max(tasks, signatures.sparkSession.sparkContext.defaultParallelism)
-    chunks = signatures.repartition(tasks, "doc").selectExpr("doc", "posexplode(signature) AS (chunk_no, chunk)")
-    postings = chunks.selectExpr("doc", f"explode(array({keys})) AS key")
-    shared = by_size(summarize(postings, ["key"], members="count(*)").where("members > 1"))
-    crowd = summarize(postings.join(shared, "key"), ["doc"], keys="collect_list(key)", crowding="sum(members)")
-    return crowd.join(signatures, "doc")
+    postings = _postings(signatures.repartition(tasks, "doc"), index).join(by_size(hot), "key", "left")
+    members = "coalesce(estimate, count(*) OVER (PARTITION BY key, IF(estimate IS NULL, 0, doc)))"
+    shared = derive(postings, members=members).where("members > 1")
+    return summarize(shared, ["doc"], keys="collect_list(key)", crowding="sum(members)").join(signatures, "doc")
 
 
 def hamming_join(crowd: DataFrame, index: HammingIndex, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -132,6 +132,17 @@ def hamming_join(crowd: DataFrame, index: HammingIndex, block_rows: int = BLOCK_
     return map_tiles(members, ["key"], "doc", block_rows, partial(_match_tile, index), schema)
 
 
+def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+    """Each `doc` with every `key` that it is indexed under."""
+    masks = index.masks()
+    keys = ", ".join(
+        f"(chunk & {mask}L) | shiftleft(bigint(chunk_no * {len(masks)} + {choice}), {_CHUNK_BITS})"
+        for choice, mask in enumerate(masks)
+    )
+    chunks = signatures.selectExpr("doc", "posexplode(signature) AS (chunk_no, chunk)")
+    return chunks.selectExpr("doc", f"explode(array({keys})) AS key")
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
     """Buckets that span components, with their largest one. Of equal buckets, only the first."""
     parts = summarize(
