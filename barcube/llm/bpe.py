@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 
 from barcube.llm.arrays import lists, offsets, portions, structs
 from barcube.llm.bpe_automaton import Automaton, compile_merges
-from barcube.llm.text import DIGIT, KINDS, LOWER, SPACE, SYMBOL, as_bytes, as_strings, code_points, text_portions
+from barcube.llm.text import DIGIT, KINDS, LOWER, SPACE, SYMBOL, as_bytes, as_strings, code_points, in_portions
 
 # Endings that form a word of their own with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Bytes that vocabulary files write as themselves. The others are written as U+0100 and up.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _CLASSES = np.where((KINDS > SPACE) & (KINDS < DIGIT), SYMBOL, np.minimum(KINDS, LOWER))
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 100_000
 _REMEMBERED_BYTES = 8 << 20
-_PORTION_BYTES = 2 << 20
+_TOKENS_PER_PORTION = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_col: str = "token_ids",
         labels = in_task().labels
         for batch in batches:
             ids = _unpack(batch) if packed else batch
-            for part in portions(ids.value_lengths().fill_null(0).to_numpy(), _PORTION_BYTES // 4):
+            for part in portions(ids.value_lengths().fill_null(0).to_numpy(), _TOKENS_PER_PORTION):
                 yield _spell(labels, ids[part])
 
     return rows.withColumn(output, text(ids_col))
@@ -148,16 +148,15 @@ def _encoded(tokenizer: Tokenizer, batches: Iterator[pa.Array]) -> Iterator[pa.L
     """The ids of each text. A word that the task has met before doesn't walk the automaton again."""
     known_words = pa.array([text.encode() for text in tokenizer.added_tokens], pa.large_binary())
     known_ids = pa.array([[token] for token in tokenizer.added_tokens.values()], pa.list_(pa.int32()))
-    for batch in batches:
-        for texts in text_portions(batch, _PORTION_BYTES):
-            words, text_bounds = split_words(as_strings(texts), list(tokenizer.added_tokens))
-            numbered = pc.dictionary_encode(pa.concat_arrays([known_words, words]))
-            tokens, bounds = tokenizer.automaton.encode(*_flat_bytes(numbered.dictionary[len(known_words) :]))
-            all_ids = pa.concat_arrays([known_ids, lists(bounds, tokens.astype(np.int32))])
-            per_word = all_ids.take(numbered.indices[len(known_words) :])
-            yield lists(per_word.offsets.to_numpy()[text_bounds], per_word.values)
-            if len(known_words) < _REMEMBERED_WORDS and numbered.dictionary.nbytes < _REMEMBERED_BYTES:
-                known_words, known_ids = numbered.dictionary, all_ids
+    for texts in in_portions(batches):
+        words, text_bounds = split_words(as_strings(texts), list(tokenizer.added_tokens))
+        numbered = pc.dictionary_encode(pa.concat_arrays([known_words, words]))
+        tokens, bounds = tokenizer.automaton.encode(*_flat_bytes(numbered.dictionary[len(known_words) :]))
+        all_ids = pa.concat_arrays([known_ids, lists(bounds, tokens.astype(np.int32))])
+        per_word = all_ids.take(numbered.indices[len(known_words) :])
+        yield lists(per_word.offsets.to_numpy()[text_bounds], per_word.values)
+        if len(numbered.dictionary) <= _REMEMBERED_WORDS and numbered.dictionary.nbytes <= _REMEMBERED_BYTES:
+            known_words, known_ids = numbered.dictionary, all_ids
 
 
 def split_words(texts: list[str], added_tokens: Sequence[str] = ()) -> tuple[pa.Array, np.ndarray]:

@@ -105,19 +105,19 @@ class Tagger:
     bias: float
     coupling: float
 
+    @classmethod
+    def untrained(cls) -> Tagger:
+        """One that never finds a span."""
+        return cls(np.zeros(1 << FEATURE_BITS, np.float32), -_MAX_SCORE, 0.0)
+
     def marginals(self, words: Words) -> np.ndarray:
         scores = _Features.of(words).scores(self.weights) + self.bias
         return forward_backward(scores, words.has_predecessor(), self.coupling).inside
 
 
 def fit_tagger(words: Words, inside: np.ndarray, penalty: float = 0.3, max_steps: int = 30) -> Tagger:
-    """Maximize the conditional likelihood of a boolean tag per word, with an L2 `penalty`.
-
-    Without any word inside a span, the tagger never finds one.
-    """
+    """Maximize the conditional likelihood of a boolean tag per word, with an L2 `penalty`."""
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    if not inside.any():
-        return Tagger(weights, -_MAX_SCORE, 0.0)
     features, linked = _Features.of(words), words.has_predecessor()
     counts, inside_counts = (features.totals(values, len(weights)) for values in (np.ones(len(words)), inside))
     used = np.flatnonzero((inside_counts > 0) | (counts >= _MIN_OUTSIDE_COUNT))

@@ -48,7 +48,8 @@ def fit_quality(
     def features(texts: pa.Array) -> pa.Array:
         return lists(np.arange(len(texts) + 1) * len(FEATURES), form_features(texts).ravel())
 
-    measured = docs.select(F.col(id_col).alias("id"), text_function(features, "array<float>")(text_col).alias("features"))
+    features_of = text_function(features, "array<float>")
+    measured = docs.select(F.col(id_col).alias("id"), features_of(text_col).alias("features"))
     positives = by_size(trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct())
     counts = summarize(
         measured.join(positives, "id", "left"), ["features"], positives="count(trusted)", unlabelled="count(*)"
@@ -64,7 +65,9 @@ def score_quality(docs: DataFrame, model: Classifier, *, text_col: str = "text")
     return docs.withColumn("score", _score(model, text_col))
 
 
-def drop_low_quality(docs: DataFrame, model: Classifier, threshold: float = 0.7, *, text_col: str = "text") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: Classifier, threshold: float = 0.7, *, text_col: str = "text"
+) -> DataFrame:
     """The rows of `docs` that score at least `threshold`, with all their columns."""
     return docs.where(_score(model, text_col) >= threshold)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +13,16 @@ from pyspark.sql import functions as F
 from barcube.functions.columns import summarize
 from barcube.sources.scratch import materialize, materialize_and_measure
 
+T = TypeVar("T")
+
 
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id's text leaves this remainder. False for a null id."""
     return (F.crc32(F.col(id_col).cast("string")) % folds).eqNullSafe(fold)
 
 
-@dataclass(frozen=True)
-class LabelledSample:
-    texts: pa.Array
-    positive: np.ndarray
-    weights: np.ndarray
-    """How many labelled documents each text stands for."""
-
-
-def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> LabelledSample:
-    """Whole texts of each class, up to `max_rows` and `max_bytes` per class, on the driver.
+def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Up to `max_rows` and `max_bytes` of whole texts per class, with `positive` and the `class_size`.
 
     Joins (`id`, `text`) with (`id`, `label`). Labels other than 0 and 1 are ignored, and an id that
     has both counts as 1. The choice goes by a hash of the id, so it doesn't depend on partitioning.
@@ -43,21 +38,33 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
         labels.where(F.col("positive") == side).orderBy(F.xxhash64("id")).limit(max_rows) for side in (False, True)
     )
     drawn = texts.join(F.broadcast(negatives.union(positives)), "id").where("text IS NOT NULL")
-    drawn = drawn.select("positive", "text")
-    sample = within_bytes(drawn, "positive", max_bytes)
+    class_size = f"IF(positive, {totals['positives']}L, {totals['negatives']}L) AS class_size"
+    return within_bytes(drawn.selectExpr("positive", "text", class_size), "positive", max_bytes)
 
-    positive = sample["positive"].to_numpy()
-    stands_for = np.array([totals["negatives"], totals["positives"]]) / np.bincount(positive, minlength=2).clip(1)
-    return LabelledSample(sample["text"].combine_chunks(), positive, stands_for[positive.astype(int)])
 
+def within_bytes(drawn: DataFrame, stratum: str, max_bytes: int) -> DataFrame:
+    """Of a bounded number of rows, distinct ones whose `text` fits into `max_bytes` per stratum.
 
-def within_bytes(drawn: DataFrame, stratum: str, max_bytes: int) -> pa.Table:
-    """Of a bounded number of rows, distinct ones whose `text` fits into `max_bytes` per stratum."""
+    They are taken in the order of their hash, which is added as `lot`.
+    """
     drawn = materialize(drawn.withColumn("lot", F.xxhash64(*drawn.columns)).dropDuplicates(["lot"]))
     used, chosen = {}, []
     for lot, group, size in sorted(drawn.selectExpr("lot", stratum, "octet_length(text)").collect()):
         if used.get(group, 0) + size <= max_bytes:
             used[group] = used.get(group, 0) + size
             chosen.append(f"{lot}L")
-    wanted = f"lot IN ({', '.join(chosen)})" if chosen else "false"
-    return drawn.where(wanted).toArrow().sort_by("lot").drop_columns("lot")
+    return drawn.where(f"lot IN ({', '.join(chosen)})" if chosen else "false")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.RecordBatch], T]) -> T | None:
+    """Run `fit` on an executor, over a sample from `within_bytes`. None if the sample is empty.
+
+    Only the result reaches the driver. It must consist of plain values and arrays.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            yield pa.record_batch({"result": [pickle.dumps(fit(pa.concat_batches(parts).sort_by("lot")))]})
+
+    rows = sample.coalesce(1).mapInArrow(run, "result binary").collect()
+    return pickle.loads(rows[0].result) if rows else None

@@ -27,7 +27,7 @@ _PORTION_BYTES = 1 << 20
 
 def all_characters() -> pa.Array:
     """One string per code point that the tables cover, with stand-ins for the surrogates."""
-    return pa.array(["�" if 0xD800 <= code < 0xE000 else chr(code) for code in range(_TABLE_SIZE)])
+    return pa.array(["\N{REPLACEMENT CHARACTER}" if 0xD800 <= code < 0xE000 else chr(code) for code in range(_TABLE_SIZE)])
 
 
 def code_points(text: str) -> np.ndarray:
@@ -37,6 +37,7 @@ def code_points(text: str) -> np.ndarray:
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     characters = all_characters()
     letters = pc.utf8_is_alpha(characters)
+    unspaced = pc.match_substring_regex(characters, r"[\p{Han}\p{Hiragana}\p{Katakana}]")
     members = {
         SPACE: pc.match_substring_regex(characters, r"[\pZ\t-\r\x85]"),
         PUNCTUATION: pc.match_substring_regex(characters, r"[.,;:!?'\"¡¿…、。，！？،؟।\p{Pd}\p{Pi}\p{Pf}()]"),
@@ -44,7 +45,7 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
         DIGIT: pc.utf8_is_numeric(characters),
         LOWER: letters,
         UPPER: pc.and_(letters, pc.utf8_is_upper(characters)),
-        IDEOGRAPH: pc.and_(letters, pc.match_substring_regex(characters, r"[\p{Han}\p{Hiragana}\p{Katakana}]")),
+        IDEOGRAPH: pc.and_(letters, unspaced),
     }
     kinds = np.full(_TABLE_SIZE, SYMBOL, np.uint8)
     for kind, is_member in members.items():
@@ -70,12 +71,18 @@ def text_portions(texts: pa.Array, limit: int = _PORTION_BYTES) -> Iterator[pa.A
     return (texts[part] for part in portions(sizes + 64, limit))
 
 
+def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The `text_portions` of a task's batches. What Arrow has freed goes back to the system after each."""
+    for texts in batches:
+        yield from text_portions(texts)
+        pa.default_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
     """A Spark function of one text column. `compute` returns a value per text of a portion."""
 
     def per_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from map(compute, text_portions(texts))
+        return map(compute, in_portions(batches))
 
     return F.arrow_udf(per_portion, result_type)
 
@@ -86,9 +93,10 @@ class Characters:
     def __init__(self, texts: pa.Array) -> None:
         strings = as_strings(texts)
         self.bounds = offsets([len(text) + 1 for text in strings])
-        self.codes = code_points("\n".join([*strings, ""])).astype(np.intp)
-        self.kinds = KINDS.take(self.codes, mode="clip")
-        self.folded = _LOWER_CASE.take(self.codes, mode="clip")
+        self.codes = code_points("\n".join([*strings, ""]))
+        entries = self.codes.astype(np.intp)
+        self.kinds = KINDS.take(entries, mode="clip")
+        self.folded = _LOWER_CASE.take(entries, mode="clip")
 
 
 class Words:

@@ -8,6 +8,7 @@ curve turns the marginals into the document's score. It is one pass without a sh
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from barcube.llm.arrays import lists, offsets, run_bounds, sigmoid, structs
 from barcube.llm.crf import Tagger, fit_tagger, spelling_features
 from barcube.llm.optimize import minimize
-from barcube.llm.sampling import labelled_sample, within_bytes
+from barcube.llm.sampling import fit_in_task, labelled_sample, within_bytes
 from barcube.llm.text import Characters, Words, text_function
 
 _RESULT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
@@ -29,6 +30,8 @@ _MIN_ODDS_RATIO = 5.0
 _MIN_EXPLAINED = 0.5
 _BACKGROUND = 0.02
 _CURVE_PENALTY = 0.1
+# The curve to use where one class is missing, so that none can be fitted.
+_BY_HIGHEST_MARGINAL = np.array([-8.0, 16.0, 0.0, 0.0])
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,14 @@ class ToxicityModel:
     """Logistic weights of a document's `_summaries`."""
 
 
+@dataclass(frozen=True)
+class _Labels:
+    toxic_words: np.ndarray
+    toxic_texts: np.ndarray
+    weights: np.ndarray
+    """How many labelled documents each text of the sample stands for."""
+
+
 def fit_on_documents(
     docs: DataFrame,
     labels: DataFrame,
@@ -59,8 +70,7 @@ def fit_on_documents(
         max_rows,
         max_bytes,
     )
-    words = Words(Characters(sample.texts))
-    return _fit(words, _cue_words(words, sample.positive), sample.positive, sample.weights)
+    return _fit(sample, _labels_from_documents)
 
 
 def fit_on_spans(
@@ -78,15 +88,8 @@ def fit_on_spans(
     """
     drawn = examples.select(F.col(text_col).alias("text"), F.col(spans_col).alias("spans"))
     drawn = drawn.where("text IS NOT NULL").orderBy(F.xxhash64("text", "spans")).limit(max_rows)
-    sample = within_bytes(drawn.selectExpr("text", "filter(spans, s -> s.start < s.end) spans"), "0", max_bytes)
-    words = Words(Characters(sample["text"].combine_chunks()))
-    inside = np.zeros(len(words), bool)
-    for text, spans in enumerate(sample["spans"].to_pylist()):
-        own = slice(*words.bounds[text : text + 2])
-        starts = words.starts[own] - words.characters.bounds[text]
-        for span in spans or ():
-            inside[own] |= (starts >= span["start"]) & (starts < span["end"])
-    return _fit(words, inside, words.per_text(inside) > 0, np.ones(len(sample)))
+    drawn = drawn.selectExpr("text", "filter(spans, span -> span.start < span.end) AS spans")
+    return _fit(within_bytes(drawn, "0", max_bytes), _labels_from_spans)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
@@ -138,19 +141,46 @@ def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
     return lists(first.searchsorted(words.bounds), spans)
 
 
-def _fit(words: Words, inside: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    tagger = fit_tagger(words, inside)
-    if not inside.any() or toxic.all():
-        # There is nothing to calibrate against, so the score follows the highest marginal.
-        return ToxicityModel(tagger, np.array([-8.0, 0.0, 16.0, 0.0]))
-    summaries, weights = _summaries(words, tagger.marginals(words)), weights / weights.mean()
+def _fit(sample: DataFrame, label: Callable[[Words, pa.RecordBatch], _Labels]) -> ToxicityModel:
+    def fit(rows: pa.RecordBatch) -> tuple[dict, np.ndarray] | None:
+        words = Words(Characters(rows["text"]))
+        labels = label(words, rows)
+        if not labels.toxic_words.any():
+            return None
+        tagger = fit_tagger(words, labels.toxic_words)
+        return vars(tagger), _fit_curve(_summaries(words, tagger.marginals(words)), labels)
+
+    tagger, curve = fit_in_task(sample, fit) or (vars(Tagger.untrained()), _BY_HIGHEST_MARGINAL)
+    return ToxicityModel(Tagger(**tagger), curve)
+
+
+def _fit_curve(summaries: np.ndarray, labels: _Labels) -> np.ndarray:
+    toxic, weights = labels.toxic_texts, labels.weights / labels.weights.mean()
+    if toxic.all():
+        return _BY_HIGHEST_MARGINAL
 
     def log_loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
         logits = summaries @ curve
         loss = weights @ (np.logaddexp(0, logits) - toxic * logits) + _CURVE_PENALTY * (curve @ curve) / 2
         return loss, (weights * (sigmoid(logits) - toxic)) @ summaries + _CURVE_PENALTY * curve
 
-    return ToxicityModel(tagger, minimize(log_loss, np.zeros(summaries.shape[1]), max_steps=200))
+    return minimize(log_loss, np.zeros(summaries.shape[1]), max_steps=200)
+
+
+def _labels_from_spans(words: Words, sample: pa.RecordBatch) -> _Labels:
+    inside = np.zeros(len(words), bool)
+    for text, spans in enumerate(sample["spans"].to_pylist()):
+        own = slice(*words.bounds[text : text + 2])
+        starts = words.starts[own] - words.characters.bounds[text]
+        for span in spans or ():
+            inside[own] |= (starts >= span["start"]) & (starts < span["end"])
+    return _Labels(inside, words.per_text(inside) > 0, np.ones(len(sample)))
+
+
+def _labels_from_documents(words: Words, sample: pa.RecordBatch) -> _Labels:
+    toxic = sample["positive"].to_numpy(zero_copy_only=False)
+    sampled = np.where(toxic, toxic.sum(), (~toxic).sum())
+    return _Labels(_cue_words(words, toxic), toxic, sample["class_size"].to_numpy() / sampled)
 
 
 def _cue_words(words: Words, toxic: np.ndarray) -> np.ndarray:

@@ -1,11 +1,12 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import random
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
 
+from barcube.functions.columns import summarize
 from barcube.llm.crf import forward_backward
 from barcube.llm.sampling import labelled_sample
 from barcube.llm.toxicity import drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
@@ -77,6 +78,13 @@ def test_the_training_sample_is_bounded_and_ignores_partitioning(spark):
     texts = frame(spark, ((doc, prose(20, doc)) for doc in range(300)), "id long, text string")
     labels = texts.selectExpr("id", "int(id < 10) AS label")
     samples = [labelled_sample(texts.repartition(parts), labels, max_rows=50, max_bytes=3000) for parts in (1, 5)]
-    assert all(one.texts == other.texts for one, other in pairwise(samples))
-    assert samples[0].positive.sum() == 10 and samples[0].weights.sum() == pytest.approx(300)
-    assert 2800 < len("".join(samples[0].texts.filter(~samples[0].positive).to_pylist())) <= 3000
+    assert rows_of(samples[0]) == rows_of(samples[1])
+    clean, toxic = rows_of(summarize(samples[0], ["positive", "class_size"], rows="count(*)", size="sum(length(text))"))
+    assert toxic[:3] == (True, 10, 10) and clean[:2] == (False, 290) and 2800 < clean[3] <= 3000
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_document_labels_of_one_class_teach_nothing(spark, label):
+    docs = frame(spark, enumerate(map(insulting, range(20))))
+    scored = score_toxicity(docs, fit_on_documents(docs, docs.selectExpr("doc_id", f"{label} AS toxic")))
+    assert rows_of(scored, "max(score) < 0.01", "sum(size(spans))") == [(True, 0)]
