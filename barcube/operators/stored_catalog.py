@@ -40,8 +40,8 @@ def run_stored_catalog(catalog: DataFrame, tables: Mapping[str, DataFrame]) -> D
     """The answers of every query that isn't disabled, after its `query_id` and `query_name`.
 
     `tables` are the four tables of the star schema, `window_requests` and `window_id_requests`.
-    A query that can't be run gives one row that names its `problem`, and stops no other. So does
-    each answer that would rest on a window whose facts were pruned.
+    A query without a known scope, or without SQL that Spark can plan, gives one row that names its
+    `problem` and stops no other. So does each answer that would rest on a window whose facts were pruned.
     """
     facts, windows = tables["fact_stock_bar"], tables["dim_window"]
     asked = materialize(_with_predecessors(_requested_ids(tables), windows))

@@ -120,13 +120,16 @@ def backfill_warehouse(spark: SparkSession, data_dir: str, out: str | None = Non
     bars, stocks = read_tables(spark, data_dir, "bars", "stored_stocks")
     warehouse = empty_warehouse(spark, out, replace(WITHOUT_RETENTION, allow_backfill=True))
     warehouse.import_stocks(stocks)
-    with scratch_scope(spark):
+
+    def load_and_backfill() -> DataFrame:
         timed = materialize(with_latest_time(bars))
         punctual = timed.where("ts = latest_ts").drop("latest_ts").union(bars.where(f"NOT {IS_COMPLETE}"))
         warehouse.load_bars(punctual, "punctual")
-        before = warehouse.lattice()
+        before = materialize(warehouse.lattice())
         warehouse.backfill(timed.where("ts < latest_ts"))
-    return lattice_changes(warehouse.lattice(), before)
+        return lattice_changes(warehouse.lattice(), before)
+
+    return materialize_from(spark, load_and_backfill)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,9 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a table without lineage."""
-    spark = rows.sparkSession
+    return materialize_from(rows.sparkSession, lambda: rows)
+
+
+def materialize_from(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it made on the way."""
     folder = new_folder(spark, "scratch")
-    write_parquet(rows, folder)
+    with scratch_scope(spark):
+        rows = build()
+        write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
