@@ -17,23 +17,26 @@ from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
 from barcube.operators.joins import by_size
+from barcube.operators.numbering import number_within
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PIECE = 512
 TRAINED_ROLE = "assistant"
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def format_conversations(turns: DataFrame, turns_per_piece: int = TURNS_PER_PIECE) -> DataFrame:
     """Format (`conv_id`, `turn`, `role`, `text`) rows as `conv_id`, `piece`, `formatted` and `loss_spans`.
 
     `loss_spans` are the (`start`, `end`) of the assistant's texts in `formatted`, in code points
-    from 0. A conversation is cut after every `turns_per_piece` turn numbers, so that no task has to
+    from 0. A conversation is cut after every `turns_per_piece` turns, so that no task has to
     hold an endless one. Each piece is a well-formed transcript, and so are all in order of `piece`.
 
     Null roles and texts are empty. Rows without a turn come last, and ties go by role and text.
     Repeated rows are repeated turns, and the rows without a `conv_id` are one conversation.
     """
-    return _format(_in_pieces(turns, _long_conversations(turns, turns_per_piece), turns_per_piece))
+    whole, cut = _in_pieces(turns, turns_per_piece)
+    return _format(whole if cut is None else whole.unionByName(cut))
 
 
 def parse_turns(formatted: Column | str) -> Column:
@@ -63,18 +66,20 @@ def transcript_digests(turns: DataFrame, turns_per_piece: int = TURNS_PER_PIECE)
     and `loss_sha256` of the `loss_text`, and `formatted_chars`. SHA-256 can't be computed in parts,
     so the pieces of a long conversation meet for that last step.
     """
-    long = _long_conversations(turns, turns_per_piece)
-    rows = _in_pieces(turns, long, turns_per_piece)
-    whole, cut = (_read_back(_format(rows.where(F.col("is_cut") == is_cut))) for is_cut in (False, True))
-    joined = summarize(
-        cut,
-        ["conv_id"],
-        n_turns="sum(n_turns)",
-        formatted_chars="sum(formatted_chars)",
-        pieces="array_sort(collect_list(struct(piece, said, learned)))",
-    )
-    joined = derive(joined, said="array_join(pieces.said, '')", learned="array_join(pieces.learned, '')")
-    return (whole if long.isEmpty() else whole.unionByName(joined, allowMissingColumns=True)).selectExpr(
+    whole, cut = _in_pieces(turns, turns_per_piece)
+    read = _read_back(_format(whole)).drop("piece")
+    if cut is not None:
+        in_order = "array_sort(collect_list(struct(piece, said, learned)))"
+        joined = summarize(
+            _read_back(_format(cut)),
+            ["conv_id"],
+            n_turns="sum(n_turns)",
+            said=f"array_join({in_order}.said, '')",
+            learned=f"array_join({in_order}.learned, '')",
+            formatted_chars="sum(formatted_chars)",
+        )
+        read = read.unionByName(joined)
+    return read.selectExpr(
         "conv_id",
         "n_turns",
         "sha2(said, 256) AS turns_sha256",
@@ -92,19 +97,21 @@ def unescape(text: Column | str) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", r"<$1")
 
 
-def _long_conversations(turns: DataFrame, turns_per_piece: int) -> DataFrame:
-    ranges = summarize(turns, ["conv_id AS long_id"], first_turn="min(turn)", last_turn="max(turn)")
-    return by_size(ranges.where(f"CAST(last_turn AS decimal(20)) - first_turn >= {turns_per_piece}"))
-
-
-def _in_pieces(turns: DataFrame, long: DataFrame, turns_per_piece: int) -> DataFrame:
-    rows = turns.select("conv_id", "turn", "role", "text").join(long, F.expr("conv_id <=> long_id"), "left")
-    elapsed = "CAST(coalesce(turn, last_turn) AS decimal(20)) - first_turn"
-    return derive(rows, piece=f"coalesce(({elapsed}) DIV {turns_per_piece}, 0)", is_cut="first_turn IS NOT NULL")
+def _in_pieces(turns: DataFrame, turns_per_piece: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns with their `piece`: those of conversations that are one piece, and of any others."""
+    rows = turns.selectExpr(
+        "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+    )
+    long = by_size(summarize(rows, ["conv_id AS long_id"], turns="count(*)").where(f"turns > {turns_per_piece}"))
+    if long.isEmpty():
+        return derive(rows, piece="0L"), None
+    whole, cut = (rows.join(long, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi"))
+    numbered = number_within(derive(cut, conversation="struct(conv_id)"), ["conversation"], _TURN_ORDER)
+    return derive(whole, piece="0L"), numbered.selectExpr(*rows.columns, f"(row_no - 1) DIV {turns_per_piece} AS piece")
 
 
 def _format(rows: DataFrame) -> DataFrame:
-    turn = "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
+    turn = f"struct({', '.join(_TURN_ORDER)})"
     pieces = summarize(rows, ["conv_id", "piece"], turns=f"sort_array(collect_list({turn}))")
     pieces = pieces.withColumn("parts", F.flatten(F.transform(_merge_roles("turns"), _block_parts)))
     return pieces.select(

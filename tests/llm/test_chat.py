@@ -26,8 +26,9 @@ def test_adjacent_turns_of_a_role_share_a_block_and_only_answers_are_masked(spar
     assert [formatted[span["start"] : span["end"]] for span in spans] == ["ok", r"<\\|"]
 
 
-def test_an_endless_conversation_is_formatted_in_bounded_pieces(spark):
-    turns = spark.range(-5, 2995).selectExpr("1L conv_id", "id turn", "'assistant' role", "'x' text")
+@pytest.mark.parametrize("turn", ["1000 * id", "0", "bigint(NULL)"])
+def test_an_endless_conversation_is_formatted_in_bounded_pieces(spark, turn):
+    turns = spark.range(-5, 2995).selectExpr("1L conv_id", f"{turn} turn", "'assistant' role", "'x' text")
     pieces = format_conversations(turns, turns_per_piece=1000)
     assert rows_of(pieces, "piece", "size(loss_spans)") == [(0, 1000), (1, 1000), (2, 1000)]
 
