@@ -24,8 +24,9 @@ from barcube.llm.tiles import map_tiles, ordered_pairs, slabs
 from barcube.operators.joins import by_size, lookup
 from barcube.sources.scratch import materialize
 
-_USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
-             AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"""
+# NaN is greater than infinity, and `array_contains` is null if the vector holds a null.
+_USABLE = """label IS NOT NULL AND array_max(vector) < float('inf') AND NOT array_contains(vector, float('-inf'))
+             AND (array_max(vector) > 0 OR array_min(vector) < 0)"""
 # Far more than rounding can move a dot product of unit vectors.
 _ROUNDING = 1e-9
 _MATRIX_ENTRIES = 1 << 20
@@ -37,7 +38,7 @@ def near_duplicate_vectors(
     *,
     cell_rows: int = 1024,
     max_pivots: int = 2048,
-    block_rows: int = 1024,
+    block_rows: int = 2048,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str | None = "label",
@@ -72,11 +73,13 @@ def near_duplicate_vectors(
     roots = connected_components(found.where("other < node").select("node", "other"))
     degrees = summarize(found, ["node"], links="sum(links)")
 
-    classes = originals.join(degrees, "node", "left").join(roots, "node", "left")
+    repeated = by_size(originals.where("copies > 1").select("label", "vector", "node"))
+    nodes = vectors.join(repeated, ["label", "vector"], "left").selectExpr("id", "coalesce(node, id) AS node")
+    classes = summarize(originals, ["node"], copies="sum(copies - 1)").join(degrees, "node", "left")
     result = derive(
-        lookup(vectors, classes, ["label", "vector"]),
-        n_links="coalesce(copies - 1, 0) + coalesce(links, 0)",
-        component_id="coalesce(other, node, id)",
+        lookup(nodes, classes.join(roots, "node", "left"), ["node"]),
+        n_links="coalesce(copies, 0) + coalesce(links, 0)",
+        component_id="coalesce(other, node)",
     )
     return result.select(F.col("id").alias(id_col), "n_links", "component_id", F.expr("id = component_id AS kept"))
 
