@@ -23,11 +23,12 @@ from barcube.llm.sampling import fit_in_task, labelled_sample, within_bytes
 from barcube.llm.text import Characters, Words, text_function
 
 _RESULT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
-# What makes a word or stem a cue: the log-likelihood ratio against chance, how many times more of
-# its uses are in toxic documents than chance would have, and how many of those it newly explains.
+# What makes a word or stem a cue: the log-likelihood ratio against chance, how many times more of its
+# uses are in toxic documents than chance would have, and how many documents it explains, net.
 _MIN_EVIDENCE = 8.0
 _MIN_ODDS_RATIO = 5.0
-_MIN_EXPLAINED = 0.5
+_MIN_GAIN = 0.35
+_COST_OF_A_MISS = 0.05
 _BACKGROUND = 0.02
 _CURVE_PENALTY = 0.1
 # The curve to use where one class is missing, so that none can be fitted.
@@ -179,47 +180,51 @@ def _labels_from_spans(words: Words, sample: pa.RecordBatch) -> _Labels:
 
 def _labels_from_documents(words: Words, sample: pa.RecordBatch) -> _Labels:
     toxic = sample["positive"].to_numpy(zero_copy_only=False)
-    sampled = np.where(toxic, toxic.sum(), (~toxic).sum())
-    return _Labels(_cue_words(words, toxic), toxic, sample["class_size"].to_numpy() / sampled)
+    weights = sample["class_size"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
+    clean_weight = weights[~toxic].max(initial=1) / weights[toxic].max(initial=1)
+    return _Labels(_cue_words(words, toxic, clean_weight), toxic, weights)
 
 
-def _cue_words(words: Words, toxic: np.ndarray) -> np.ndarray:
+def _cue_words(words: Words, toxic: np.ndarray, clean_weight: float) -> np.ndarray:
     """Label words from their documents: in toxic ones, those that are or begin with a cue.
 
-    Cues are taken from the strongest down. Each halves what is left to explain of the documents that
-    have it, so the ordinary words of a much-copied toxic document don't all become cues.
+    Cues are taken from the strongest down, and every word that one labels halves what is left to explain
+    of its document. A cue must explain enough to make up for the clean documents that have it, which
+    count `clean_weight` times. So a word that merely happens to stand beside insults doesn't become one.
     """
     inside = np.zeros(len(words), bool)
-    distinct, numbers = words.vocabulary()
-    in_toxic = np.flatnonzero(toxic[words.text_of])
-    if not 0 < len(in_toxic) < len(words):
+    in_toxic = toxic[words.text_of]
+    if in_toxic.all() or not in_toxic.any():
         return inside
-    by_word = in_toxic[np.argsort(numbers[in_toxic])]
-    word_bounds = offsets(np.bincount(numbers[in_toxic], minlength=len(distinct)))
+    _, numbers = words.vocabulary()
+    by_word, word_bounds = np.argsort(numbers), offsets(np.bincount(numbers))
 
     unexplained = toxic.astype(float)
-    for members in _candidate_cues(words, toxic, spelling_features(words, distinct), numbers):
+    for members in _candidate_cues(words, toxic, clean_weight):
         places = np.concatenate([by_word[word_bounds[word] : word_bounds[word + 1]] for word in members])
-        texts = np.unique(words.text_of[places[~inside[places]]])
-        if unexplained[texts].sum() >= _MIN_EXPLAINED and inside[places].mean() < 0.5:
-            inside[places] = True
-            unexplained[texts] /= 2
+        texts, uses = np.unique(words.text_of[places[~inside[places]]], return_counts=True)
+        gain = unexplained[texts].sum() - _COST_OF_A_MISS * clean_weight * (~toxic[texts]).sum()
+        hits = places[in_toxic[places]]
+        if gain >= _MIN_GAIN and inside[hits].mean() < 0.5:
+            inside[hits] = True
+            unexplained[texts] *= 0.5**uses
     return inside
 
 
-def _candidate_cues(words: Words, toxic: np.ndarray, spellings: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
-    """For each word or stem that leans far towards toxic texts, its distinct words. The strongest is first.
+def _candidate_cues(words: Words, toxic: np.ndarray, clean_weight: float) -> list[np.ndarray]:
+    """For each word or stem that leans far towards toxic texts, its distinct words. The best is first.
 
-    A word counts once per text, and once per class after the same word, so that near copies
-    of a text are no further evidence.
+    A pure cue beats a broader one that takes in harmless words too. A word counts once per text, and once
+    per class after the same word, so that near copies of a text are no further evidence.
     """
+    distinct, numbers = words.vocabulary()
     _, fresh = np.unique(words.pair_hashes() + toxic[words.text_of], return_index=True)
     uses = np.sort(numbers[fresh] * len(toxic) + words.text_of[fresh])
     word, text = np.divmod(uses[run_bounds(uses)[:-1]], len(toxic))
     chance = toxic[text].mean()
     toxic_uses, clean_uses = np.bincount(word, toxic[text]), np.bincount(word, ~toxic[text])
     candidates = []
-    for hashes in spellings:
+    for hashes in spelling_features(words, distinct):
         cues, cue_of = np.unique(hashes, return_inverse=True)
         hits, misses = np.bincount(cue_of, toxic_uses), np.bincount(cue_of, clean_uses)
         evidence = sum(
@@ -228,5 +233,6 @@ def _candidate_cues(words: Words, toxic: np.ndarray, spellings: np.ndarray, numb
         )
         leans = hits * (1 - chance) >= _MIN_ODDS_RATIO * misses * chance
         for cue in np.flatnonzero(leans & (evidence >= _MIN_EVIDENCE) & (cues != 0)):
-            candidates.append((evidence[cue], np.flatnonzero(cue_of == cue)))
+            purity = hits[cue] / (hits[cue] + clean_weight * misses[cue])
+            candidates.append((evidence[cue] * purity**2, np.flatnonzero(cue_of == cue)))
     return [members for _, members in sorted(candidates, key=lambda candidate: -candidate[0])]
