@@ -30,7 +30,7 @@ from barcube.llm.minhash import SKETCH, shingle_sets, sketch
 from barcube.llm.text import text_function
 from barcube.llm.tiles import map_groups
 from barcube.operators.joins import by_size, lookup
-from barcube.sources.scratch import materialize
+from barcube.sources.scratch import materialize, materialize_from
 
 # Where a signature takes one row of a block, a text takes one for so many shingles, and at least four.
 _SHINGLES_PER_ROW = 250
@@ -104,21 +104,28 @@ def _classes(
     originals = summarize(sketches.where("n_shingles > 0"), ["fingerprint"], original=first_copy)
     originals = materialize(originals.select("fingerprint", "original.*"))
 
+    threshold = Fraction(similarity).limit_denominator(10**6)
+    roots = materialize_from(docs.sparkSession, lambda: _roots(originals, texts, index, width, threshold, block_rows))
+    classes = originals.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+    classes = classes.selectExpr("fingerprint", "coalesce(other, doc) AS component_id")
+    members = lookup(sketches.drop("signature"), classes, ["fingerprint"]).drop("fingerprint")
+    return derive(members, component_id="coalesce(component_id, doc)")
+
+
+def _roots(
+    originals: DataFrame, texts: DataFrame, index: HammingIndex, width: int, threshold: Fraction, block_rows: int
+) -> DataFrame:
+    """The `connected_components` of the confirmed links between originals."""
     crowd = materialize(with_shared_keys(originals.drop("fingerprint"), index))
     crowd_texts = texts.join(by_size(crowd.select("doc", "text_hash")), ["doc", "text_hash"], "left_semi")
     crowd_texts = materialize(crowd_texts.select("doc", "text").dropDuplicates(["doc"]))
-    confirm = partial(_confirmed_links, crowd_texts, width, Fraction(similarity).limit_denominator(10**6))
+    confirm = partial(_confirmed_links, crowd_texts, width, threshold)
 
     anchors = materialize(_anchors(crowd, block_rows))
     stars = connected_components(confirm(_anchor_candidates(anchors)))
     placed = crowd.join(anchors, "doc").join(stars.withColumnRenamed("node", "doc"), "doc", "left")
     placed = materialize(placed.selectExpr("doc", "signature", "keys", "block", "coalesce(other, doc) component"))
-    roots = connected_components(stars.union(confirm(hamming_join(placed, index, block_rows))))
-
-    classes = originals.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-    classes = classes.selectExpr("fingerprint", "coalesce(other, doc) AS component_id")
-    members = lookup(sketches.drop("signature"), classes, ["fingerprint"]).drop("fingerprint")
-    return derive(members, component_id="coalesce(component_id, doc)")
+    return connected_components(stars.union(confirm(hamming_join(placed, index, block_rows))))
 
 
 def _anchors(crowd: DataFrame, block_rows: int) -> DataFrame:
