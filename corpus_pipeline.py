@@ -6,6 +6,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barcube.llm import bpe, queries
@@ -13,7 +15,7 @@ from barcube.llm.decontamination import drop_contaminated
 from barcube.llm.near_duplicates import drop_near_duplicates
 from barcube.llm.quality import drop_low_quality
 from barcube.llm.toxicity import drop_toxic
-from barcube.sources.scratch import materialize
+from barcube.sources.scratch import materialize_from
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read again."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_from(spark, partial(stage, spark, docs, sf_dir))
     return docs
