@@ -13,7 +13,7 @@ from barcube.functions.columns import derive, one_row_each, struct_of, summarize
 from barcube.functions.text import has_text, literal, trimmed
 from barcube.operators.bars import ARRIVAL_ORDER, IS_COMPLETE, usable_bars, with_clean_tickers
 from barcube.operators.joins import by_size
-from barcube.operators.series import Series
+from barcube.operators.series import Profile, Series
 from barcube.schemas import STOCK_ATTRIBUTES
 from barcube.sources.scratch import materialize, materialize_and_measure
 
@@ -67,18 +67,22 @@ MEASURE_TYPES = {
 
 
 def rule_breaches(
-    bars: DataFrame, arrival: tuple[str, ...] = ARRIVAL_ORDER, earlier: DataFrame | None = None
+    bars: DataFrame,
+    arrival: tuple[str, ...] = ARRIVAL_ORDER,
+    earlier: DataFrame | None = None,
+    profile: Profile | None = None,
 ) -> DataFrame:
     """A copy of a bar, with a clean ticker and `rule_name`, for each of `BAR_RULES` it breaks.
 
-    `earlier` has the `ts` of each `ticker`'s last arrival before these bars.
+    `earlier` has the `ts` of each `ticker`'s last arrival before these bars. A `profile` of the
+    tickers spares counting them.
     """
     has_place = f"({has_text('ticker')} AND ts IS NOT NULL)"
     placed, unplaced = (with_clean_tickers(bars.where(c)) for c in (has_place, f"NOT {has_place}"))
     if earlier is not None:
         # Having no place in the order of arrival puts these rows first.
         placed = placed.unionByName(earlier, allowMissingColumns=True)
-    series = Series.of(placed, ["ticker"], arrival, lookback=1)
+    series = Series.of(placed, ["ticker"], arrival, lookback=1, profile=profile)
     compared = series.derive(previous_ts=series.lag("ts")).rows().where(f"{arrival[0]} IS NOT NULL")
     everything = compared.unionByName(unplaced, allowMissingColumns=True)
     faulty = everything.where(" OR ".join(BAR_RULES.values()))

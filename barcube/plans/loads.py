@@ -16,7 +16,7 @@ from barcube.operators.lattice import lattice_changes
 from barcube.plans import CUTOVER, RUN_DATE
 from barcube.settings import LoadSettings
 from barcube.sources.dataset import read_table, read_tables, table_path
-from barcube.sources.scratch import materialize, scratch_scope
+from barcube.sources.scratch import materialize, materialize_from, scratch_scope
 from barcube.sources.store import TableStore
 from barcube.warehouse import Warehouse
 from barcube.warehouse.load import stage_bars

@@ -63,8 +63,10 @@ class Buckets:
 
     def _find(self, changes: DataFrame) -> set[str]:
         columns = [name for name in self._partition if name in (*changes.columns, "bucket")]
-        wanted = {tuple(map(str, row)) for row in self._placed(changes).select(columns).distinct().collect()}
         stored = self._transaction.partitions(self._table)
+        if self._count == 1 and columns == ["bucket"]:
+            return set() if changes.isEmpty() else stored
+        wanted = {tuple(map(str, row)) for row in self._placed(changes).select(columns).distinct().collect()}
         return {partition for partition in stored if tuple(partition.split("/")[-len(columns) :]) in wanted}
 
     def _placed(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ table that already holds such rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -16,9 +18,12 @@ from barcube import schemas
 from barcube.functions.columns import derive, summarize
 from barcube.functions.text import literal
 from barcube.operators.joins import by_size
+from barcube.session import side_by_side
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Transaction
 
+T = TypeVar("T")
+
 LOADED_FILES = "loaded_files"
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -65,8 +70,10 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return _read_text(spark, _numbered(files.toArrow(), after=0))
 
 
-def claim_new_lines(transaction: Transaction, files: DataFrame, recheck: bool = False) -> DataFrame | None:
-    """The lines of the listed files that the store hasn't taken yet, or None if no file has changed.
+def take_new_lines(
+    transaction: Transaction, files: DataFrame, use: Callable[[DataFrame], T], recheck: bool = False
+) -> T | None:
+    """`use` the lines of the listed files that the store hasn't taken yet. None if no file has changed.
 
     `LOADED_FILES` notes each path's number of lines and a digest of them. A file that still begins
     with those lines has grown: it keeps its id, and gives its header and the added lines. If its last
@@ -102,8 +109,8 @@ def claim_new_lines(transaction: Transaction, files: DataFrame, recheck: bool =
         lines = lines.selectExpr("coalesce(earlier_id, file_id) AS file_id", "line_no", "line")
         entries = derive(entries.join(grown, "file_id", "left"), file_id="coalesce(earlier_id, file_id)")
     noted = ["file_id", "path", "part", "length", "modified", *_CONTENT, f"{transaction.version + 1}L AS taken_in"]
-    transaction.append(LOADED_FILES, entries.selectExpr(*noted))
-    return lines
+    entries = entries.selectExpr(*noted)
+    return side_by_side(spark, lambda: use(lines), lambda: transaction.append(LOADED_FILES, entries))[0]
 
 
 def is_table(location: str) -> bool:

@@ -14,7 +14,7 @@ from barcube.schemas import BAR_VALUES, STOCK_ATTRIBUTES
 from barcube.session import side_by_side
 from barcube.sources.bar_files import ingest_bar_lines
 from barcube.sources.buckets import Buckets
-from barcube.sources.lines import claim_new_lines
+from barcube.sources.lines import take_new_lines
 from barcube.sources.store import Route, Transaction
 from barcube.streaming.job import StreamJob
 from barcube.warehouse.bar_tables import by_date, dates_of
@@ -30,9 +30,8 @@ _LATEST_TIMES = "latest_valid_times"
 def ingest_bar_files() -> StreamJob:
     """For a stream from `watch_files`: append each file's bars and rejected lines, once."""
 
-    def step(transaction: Transaction, files: DataFrame) -> dict[str, int]:
-        lines = claim_new_lines(transaction, files)
-        return {} if lines is None else ingest_bar_lines(transaction, lines)
+    def step(transaction: Transaction, files: DataFrame) -> dict[str, int] | None:
+        return take_new_lines(transaction, files, lambda lines: ingest_bar_lines(transaction, lines))
 
     return StreamJob("ingest_bar_files", step)
 

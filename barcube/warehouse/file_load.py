@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,13 @@ from barcube.operators.stocks import latest_per_ticker, refresh_stocks
 from barcube.session import side_by_side
 from barcube.settings import LoadSettings
 from barcube.sources import bar_files
-from barcube.sources.lines import claim_new_lines, read_lines
+from barcube.sources.lines import read_lines, take_new_lines
 from barcube.sources.master_files import parse_master_lines
 from barcube.sources.presets import read_presets
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Transaction
-from barcube.warehouse.dimensions import replace_stocks, stored_stocks
-from barcube.warehouse.load import LoadReport, stage_usable_bars
+from barcube.warehouse.dimensions import add_minutes, replace_stocks, stored_stocks
+from barcube.warehouse.load import LoadReport, continue_tickers, stage_measured
 from barcube.warehouse.screening import check_delivery
 
 log = logging.getLogger(__name__)
@@ -35,30 +36,35 @@ def stage_files(
     recheck: bool = False,
     order: Sequence[str] = ("ts", *FILE_ORDER),
 ) -> LoadReport:
-    """Refresh the stocks, then load the lines of the listed bar `files` that the warehouse hasn't taken."""
-    spark = transaction.store.spark
-    parsed, _ = side_by_side(
-        spark,
-        lambda: _parse_new_lines(transaction, files, recheck),
+    """Refresh the stocks, and load the lines of the listed bar `files` that the warehouse hasn't taken."""
+    taken, _ = side_by_side(
+        transaction.store.spark,
+        lambda: take_new_lines(transaction, files, partial(_take_in, transaction, settings, order), recheck),
         lambda: stage_stocks(transaction, settings, master_location, preset_location),
     )
-    if parsed is None:
+    if taken is None:
         return LoadReport(facts_stored=transaction.notes.get("facts_stored", 0))
+    (measured, breaches), rejected, minutes = taken
+    return replace(stage_measured(transaction, measured).with_intake(rejected, minutes), breaches=breaches)
 
+
+def _take_in(transaction: Transaction, settings: LoadSettings, order: Sequence[str], lines: DataFrame) -> list:
+    """All steps that don't need the stocks: parsing, measuring, the rules, the quarantine and the minutes."""
+    spark, parsed = transaction.store.spark, materialize(bar_files.parse_bar_lines(lines))
     bars = parsed.where("reject_reason IS NULL").selectExpr(*bar_files.ACCEPTED_COLUMNS)
     bad_lines = parsed.where("reject_reason IS NOT NULL").selectExpr(*bar_files.REJECTED_COLUMNS)
-    report, rejected, breaches = side_by_side(
+
+    def measure_and_check() -> list:
+        lined_up = continue_tickers(transaction, bars, settings, order)
+        check = partial(check_delivery, transaction, bars, FILE_ORDER, lined_up.series.profile)
+        return side_by_side(spark, lined_up.measure, check)
+
+    return side_by_side(
         spark,
-        lambda: stage_usable_bars(transaction, bars, settings, order),
+        measure_and_check,
         lambda: transaction.append(bar_files.REJECTED_LINES, bad_lines),
-        lambda: check_delivery(transaction, bars, FILE_ORDER),
+        lambda: add_minutes(transaction, bars, settings.hours),
     )
-    return replace(report.with_rejected(rejected), breaches=breaches)
-
-
-def _parse_new_lines(transaction: Transaction, files: DataFrame, recheck: bool) -> DataFrame | None:
-    lines = claim_new_lines(transaction, files, recheck)
-    return None if lines is None else materialize(bar_files.parse_bar_lines(lines))
 
 
 def stage_stocks(

@@ -25,6 +25,7 @@ from barcube.operators.facts import (
 from barcube.operators.indicators import STATE, bars_to_remember, measured_series
 from barcube.operators.lattice import ADD_FACT_TOTALS, DIMENSIONS, cube_totals, fact_totals
 from barcube.operators.quality import star_findings
+from barcube.operators.series import Series
 from barcube.operators.stocks import with_attributes
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.session import side_by_side
@@ -61,8 +62,8 @@ class LoadReport:
     facts_stored: int = 0
     breaches: dict[str, int] = field(default_factory=dict)
 
-    def with_rejected(self, rows: int) -> LoadReport:
-        return replace(self, rows_read=self.rows_read + rows, rows_rejected=rows)
+    def with_intake(self, rejected: int, minutes: int) -> LoadReport:
+        return replace(self, rows_read=self.rows_read + rejected, rows_rejected=rejected, minutes_added=minutes)
 
 
 def stage_bars(
@@ -72,29 +73,67 @@ def stage_bars(
     order: Sequence[str] = TIME_ORDER,
 ) -> LoadReport:
     """Write all that a delivery changes. Readers see none of it before the commit."""
-    report, rejected = side_by_side(
+    measured, rejected, minutes = side_by_side(
         transaction.store.spark,
-        lambda: stage_usable_bars(transaction, bars, settings, order),
+        lambda: continue_tickers(transaction, bars, settings, order).measure(),
         lambda: transaction.append(INCOMPLETE_BARS, bars.where(f"NOT {IS_COMPLETE}")),
+        lambda: dimensions.add_minutes(transaction, bars, settings.hours),
     )
-    return report.with_rejected(rejected)
+    return stage_measured(transaction, measured).with_intake(rejected, minutes)
+
+
+@dataclass(frozen=True)
+class Continuation:
+    """A delivery's bars, lined up behind their tickers' tails. It needs nothing else of the warehouse."""
+
+    settings: LoadSettings
+    order: Sequence[str]
+    tails: Buckets
+    series: Series
+
+    def measure(self) -> Measured:
+        """Write the tails and the new bars with their measures and newly closed windows.
+
+        A bar that will be neither a stored fact nor part of a tail keeps only what the cuboids total.
+        """
+        settings = self.settings
+        rows = count_windows.with_window_bounds(self.series, settings.window)
+        rows = rows.selectExpr(
+            *("ticker", "bar_no", "bar_total", "ts", "earlier_total IS NULL AS is_new"),
+            *("first_window", "last_window", "window_start_ts", *_details(rows)),
+        )
+        if settings.keep_latest > 0 and _is_by_time(self.order):
+            retained = may_be_retained(settings.window, settings.keep_latest)
+            stays = f"NOT is_new OR {is_among_last(_tail_length(settings))} OR {retained}"
+            spare = [name for name in _details(rows) if name not in ("volume", "sma_20")]
+            rows = derive(derive(rows, stays=stays), **{name: f"IF(stays, {name}, NULL)" for name in spare})
+        facts = f"coalesce(sum(greatest({WINDOWS_HOLDING_BAR}, 0)), 0)"
+        rows, counts = materialize_and_measure(rows, new_bars="count_if(is_new)", facts=facts)
+        return Measured(self, rows, **counts)
+
+
+@dataclass(frozen=True)
+class Measured:
+    source: Continuation
+    rows: DataFrame
+    new_bars: int
+    facts: int
 
 
-def stage_usable_bars(
+def continue_tickers(
     transaction: Transaction, bars: DataFrame, settings: LoadSettings, order: Sequence[str]
-) -> LoadReport:
-    """`stage_bars` without the quarantine of incomplete bars."""
-    spark, geometry, notes = transaction.store.spark, settings.window, transaction.notes
+) -> Continuation:
     hold_settings(transaction, settings)
-    stocks = dimensions.stored_stocks(transaction)
     tails = Buckets(transaction, TAILS, usable_bars(bars))
+    series = measured_series(bars, settings.indicators, order, tails.read(), lookback=settings.window.size)
+    return Continuation(settings, order, tails, series)
 
-    (measured, counts), minutes = side_by_side(
-        spark,
-        lambda: _measure(bars, tails.read(), settings, order),
-        lambda: dimensions.add_minutes(transaction, bars, settings.hours),
-    )
 
+def stage_measured(transaction: Transaction, delivery: Measured) -> LoadReport:
+    """Write a measured delivery's windows, stubs, facts, cuboids and tails."""
+    settings, order, measured = delivery.source.settings, delivery.source.order, delivery.rows
+    spark, geometry, notes = transaction.store.spark, settings.window, transaction.notes
+    stocks = dimensions.stored_stocks(transaction)
     placed = measured.where(IS_IN_A_WINDOW)
     # Keys follow the order that windows close in, so they don't depend on where a feed is cut.
     closing_order = count_windows.CLOSING_ORDER if _is_by_time(order) else order
@@ -105,7 +144,7 @@ def stage_usable_bars(
         lambda: dimensions.add_stubs(transaction, first_closings_of(placed, closing_order), settings.run_date),
         lambda: bars_worth_keeping(placed, settings.keep_latest),
         lambda: _update_cuboids(transaction, placed, stocks, settings),
-        lambda: tails.replace(tails_of(measured, settings)),
+        lambda: delivery.source.tails.replace(tails_of(measured, settings)),
         lambda: _keep_bars(transaction, measured, settings),
     )
 
@@ -115,7 +154,7 @@ def stage_usable_bars(
     facts_before = notes.get("facts_stored", 0)
     facts_stored, _ = side_by_side(
         spark,
-        lambda: _store_facts(transaction, facts, settings.keep_latest, counts["facts"]),
+        lambda: _store_facts(transaction, facts, settings.keep_latest, delivery.facts),
         lambda: transaction.append(DIM_WINDOW, registry),
     )
     if settings.check_keys:
@@ -124,12 +163,11 @@ def stage_usable_bars(
 
     notes.update(loads=load_no, windows_closed=windows_before + windows)
     return LoadReport(
-        rows_read=counts["new_bars"],
-        minutes_added=minutes,
+        rows_read=delivery.new_bars,
         stubs_added=stubs,
         windows_closed=windows,
-        facts_written=counts["facts"],
-        facts_removed=facts_before + counts["facts"] - facts_stored,
+        facts_written=delivery.facts,
+        facts_removed=facts_before + delivery.facts - facts_stored,
         facts_stored=facts_stored,
     )
 
@@ -168,31 +206,6 @@ def add_ticker_totals(totals: DataFrame) -> DataFrame:
     return summarize(totals, ["ticker", *DIMENSIONS], **ADD_FACT_TOTALS)
 
 
-def _measure(
-    bars: DataFrame, tails: DataFrame | None, settings: LoadSettings, order: Sequence[str]
-) -> tuple[DataFrame, dict]:
-    """The tails and the new bars, with their measures and newly closed windows.
-
-    A bar that will be neither a stored fact nor part of a tail keeps only what the cuboids total.
-    """
-    series = measured_series(bars, settings.indicators, order, tails, lookback=settings.window.size)
-    rows = count_windows.with_window_bounds(series, settings.window).selectExpr(
-        *("ticker", "bar_no", "bar_total", "ts", "earlier_total IS NULL AS is_new"),
-        *("first_window", "last_window", "window_start_ts"),
-        *_details(bars, tails),
-    )
-    if settings.keep_latest > 0 and _is_by_time(order):
-        retained = may_be_retained(settings.window, settings.keep_latest)
-        stays = f"NOT is_new OR {is_among_last(_tail_length(settings))} OR {retained}"
-        spare = [name for name in _details(bars, tails) if name not in ("volume", "sma_20")]
-        rows = derive(derive(rows, stays=stays), **{name: f"IF(stays, {name}, NULL)" for name in spare})
-    return materialize_and_measure(
-        rows,
-        new_bars="count_if(is_new)",
-        facts=f"coalesce(sum(greatest({WINDOWS_HOLDING_BAR}, 0)), 0)",
-    )
-
-
 def _details(*sources: DataFrame | None) -> list[str]:
     return [*origin_columns(*sources), *BAR_VALUES, *MEASURES, *STATE]
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Observation
 
 from barcube.functions.columns import named, summarize
 from barcube.operators import quality
-from barcube.operators.bars import ARRIVAL_ORDER
 from barcube.operators.indicators import measure_bars
+from barcube.operators.series import Profile
 from barcube.schemas import MEASURES
 from barcube.session import side_by_side
 from barcube.settings import IndicatorPeriods
@@ -25,31 +25,26 @@ FITTING_BARS = "fitting_bars"
 REJECTED_BARS = "rejected_bars"
 
 
-def quarantine_breaches(
-    transaction: Transaction,
-    bars: DataFrame,
-    arrival: tuple[str, ...] = ARRIVAL_ORDER,
-    earlier: DataFrame | None = None,
-) -> dict[str, int]:
-    """Append the bars that break a rule to `RULE_BREACHES`, and count the breaches of each rule."""
-    breaches = Observation()
+def quarantine_breaches(transaction: Transaction, breaches: DataFrame) -> dict[str, int]:
+    """Append the rows of `quality.rule_breaches` to `RULE_BREACHES`, and count those of each rule."""
+    counts = Observation()
     per_rule = named(**{rule: f"count_if(rule_name = '{rule}')" for rule in quality.BAR_RULES})
-    transaction.append(RULE_BREACHES, quality.rule_breaches(bars, arrival, earlier).observe(breaches, *per_rule))
-    log.info("rule breaches: %s", breaches.get)
-    return breaches.get
+    transaction.append(RULE_BREACHES, breaches.observe(counts, *per_rule))
+    log.info("rule breaches: %s", counts.get)
+    return counts.get
 
 
-def check_delivery(transaction: Transaction, bars: DataFrame, arrival: tuple[str, ...]) -> dict[str, int]:
-    """`quarantine_breaches` for usable bars, of which each ticker's first follows its last of earlier calls."""
+def check_delivery(
+    transaction: Transaction, bars: DataFrame, arrival: tuple[str, ...], profile: Profile
+) -> dict[str, int]:
+    """Quarantine the breaches of usable bars, of which each ticker's first follows its last of earlier calls."""
     last_arrivals = Buckets(transaction, LAST_ARRIVALS, bars)
     latest = summarize(last_arrivals.with_stored(bars), ["ticker"], ts=f"max_by(ts, struct({', '.join(arrival)}))")
-    earlier = last_arrivals.read()
-    breaches, _ = side_by_side(
-        bars.sparkSession,
-        lambda: quarantine_breaches(transaction, bars, arrival, earlier),
-        lambda: last_arrivals.replace(latest),
+    breaches = quality.rule_breaches(bars, arrival, last_arrivals.read(), profile)
+    counts, _ = side_by_side(
+        bars.sparkSession, lambda: quarantine_breaches(transaction, breaches), lambda: last_arrivals.replace(latest)
     )
-    return breaches
+    return counts
 
 
 def screen_stocks(transaction: Transaction, master: DataFrame) -> dict[str, int]:

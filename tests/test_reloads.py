@@ -7,7 +7,7 @@ import pytest
 
 from barcube import schemas
 from barcube.plans import intake, loads
-from barcube.sources.lines import claim_new_lines, list_files
+from barcube.sources.lines import list_files, take_new_lines
 from barcube.warehouse import Warehouse
 from tests.building import arriving, arrow_table, bar, csv_lines, file_lines, write_dataset
 from tests.comparing import rows_of
@@ -18,11 +18,9 @@ def claim(spark, store):
     """The data lines at a location that the store hasn't taken yet."""
 
     def take(location, recheck=False):
-        def new_lines(transaction):
-            lines = claim_new_lines(transaction, list_files(spark, str(location)), recheck)
-            return [] if lines is None else rows_of(lines.where("line_no > 1"))
-
-        return store.apply(new_lines)
+        files = list_files(spark, str(location))
+        lines = store.apply(lambda transaction: take_new_lines(transaction, files, rows_of, recheck))
+        return [line for line in lines or [] if line[1] > 1]
 
     return take
 
