@@ -1,8 +1,8 @@
 """The strongest common factor in all tickers' minute returns.
 
 A block Krylov iteration finds the leading right singular vector of the matrix of minutes by tickers.
-The matrix and all vectors stay in tables, and a product is a join and a sum. The driver sees only the
-vectors' inner products, of which there is a fixed number.
+The matrix and all vectors stay in tables, and a product is a join and a sum. Only the vectors' inner
+products are collected, of which there is a fixed number.
 """
 
 from __future__ import annotations

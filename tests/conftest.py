@@ -63,6 +63,17 @@ def either_way(request, set_conf):
         set_conf(ROWS_PER_TASK_SETTING, 50)
 
 
+@pytest.fixture
+def forbid_broadcasts(set_conf, monkeypatch):
+    """From its call on, every join side counts as too large to broadcast, as on large data."""
+
+    def forbid():
+        set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr("barcube.operators.joins.MAX_BROADCAST_BYTES", -1)
+
+    return forbid
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

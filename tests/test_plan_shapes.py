@@ -5,12 +5,13 @@ import pytest
 from barcube.operators.count_windows import first_closings
 from barcube.operators.joins import by_size
 from barcube.operators.series import ROWS_PER_TASK_SETTING
-from barcube.plans import cuboids, dashboard, indicators, market, windows
+from barcube.plans import cuboids, dashboard, dimensions, indicators, market, models, windows
 from barcube.settings import WindowGeometry
+from barcube.sources.lines import read_lines
 from barcube.sources.store import TableStore
 from barcube.warehouse import Warehouse
 from tests.building import arriving, bar, frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of
 
 LAZY_JOBS = [
     indicators.bar_indicators,
@@ -76,6 +77,25 @@ def test_a_join_side_is_weighed_by_its_bytes_however_well_it_compresses(spark, p
     assert join in plan_of(spark.range(10).join(by_size(names), "id"))
 
 
+@pytest.mark.parametrize(
+    "job", [dimensions.bars_with_stock_as_of, models.suggest_sectors, market.industry_peer_correlations]
+)
+def test_sides_that_grow_are_shuffled_with_the_same_result(spark, data_dir, plan_of, forbid_broadcasts, job):
+    expected = job(spark, data_dir).toArrow()
+    forbid_broadcasts()
+    shuffled = job(spark, data_dir)
+    assert "Broadcast" not in plan_of(shuffled)
+    assert_same_table(shuffled.toArrow(), expected)
+
+
+def test_line_numbers_need_no_broadcast_of_the_splits(spark, plan_of, forbid_broadcasts, tmp_path):
+    forbid_broadcasts()
+    (tmp_path / "a.csv").write_text("one\ntwo")
+    lines = read_lines(spark, str(tmp_path))
+    assert "Broadcast" not in plan_of(lines)
+    assert rows_of(lines) == [(1, 1, "one"), (1, 2, "two")]
+
+
 def test_unused_indicators_are_not_computed(spark, data_dir, plan_of):
     plan = plan_of(cuboids.configured_aggregates(spark, data_dir))
     assert "ema_state" not in plan
