@@ -149,7 +149,7 @@ def viterbi_spans(scores: np.ndarray, penalty: int) -> list[tuple[int, int, int]
     Staying in a language is a running sum, so a block of words is relaxed as a whole, once more for
     every switch on the best paths through it.
     """
-    best_to = np.empty_like(scores)
+    overtaken, leaders = np.empty(scores.shape, bool), np.empty(scores.shape[1], np.intp)
     entering = np.zeros(len(scores), scores.dtype)
     for start in range(0, scores.shape[1], _VITERBI_BLOCK):
         block = slice(start, start + _VITERBI_BLOCK)
@@ -163,14 +163,14 @@ def viterbi_spans(scores: np.ndarray, penalty: int) -> list[tuple[int, int, int]
             before, leading = leading, totals.max(axis=0)
             if (before == leading).all():
                 break
-        best_to[:, block] = totals - leading
+        overtaken[:, block], leaders[block] = totals < leading - penalty, totals.argmax(axis=0)
         entering = np.maximum(totals[:, -1], leading[-1] - penalty)
 
-    spans, end = [], scores.shape[1]
+    # Going back, a run began just after the last word at which switching to its language beat staying.
+    spans, end, switches = [], scores.shape[1], [row.tobytes() for row in overtaken]
     while end:
-        language = int(best_to[:, end - 1].argmax())
-        (switches,) = (best_to[language, :end] < -penalty).nonzero()
-        start = int(switches[-1]) + 1 if len(switches) else 0
+        language = int(leaders[end - 1])
+        start = switches[language].rfind(True, 0, end) + 1
         spans.append((start, end, language))
         end = start
     return spans[::-1]

@@ -27,7 +27,7 @@ _PORTION_BYTES = 1 << 20
 
 def all_characters() -> pa.Array:
     """One string per code point that the tables cover, with stand-ins for the surrogates."""
-    return pa.array(["\N{REPLACEMENT CHARACTER}" if 0xD800 <= code < 0xE000 else chr(code) for code in range(_TABLE_SIZE)])
+    return pa.array([chr(0xFFFD if 0xD800 <= code < 0xE000 else code) for code in range(_TABLE_SIZE)])
 
 
 def code_points(text: str) -> np.ndarray:

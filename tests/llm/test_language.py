@@ -57,7 +57,8 @@ def test_spans_follow_passages_and_scripts_but_not_stray_words(spark, model):
     north, south = (written_in(name, 27).rstrip(".") for name in ("north", "south"))
     parts = [(f"{north} ci {north} αβγ {north}", "north"), ("ка", "east"), (south, "south"), (north, "north")]
     text = "🙂 " + " – ".join(part for part, _ in parts)
-    [(main, score, spans)] = rows_of(identify_languages(frame(spark, [(1, text)]), model), "lang_pred", "score", "spans")
+    labelled = identify_languages(frame(spark, [(1, text)]), model)
+    [(main, score, spans)] = rows_of(labelled, "lang_pred", "score", "spans")
     assert [(text[span["start"] : span["end"]], span["lang"]) for span in spans] == parts
     assert main == "north" and score == pytest.approx(0.8, abs=0.05)
 
