@@ -54,7 +54,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None) -> Tokenizer:
-        """Load a byte-level BPE file of the `tokenizers` library. Only the driver reads it.
+        """Load a byte-level BPE file of the `tokenizers` library. Executors don't need the file.
 
         `folder` defaults to `TOKENIZER_DIR`. Truncation, padding and post-processing are not applied,
         and any other option that would change the ids raises `ValueError`.

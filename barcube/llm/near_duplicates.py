@@ -50,7 +50,8 @@ def near_duplicate_classes(
 
     Documents are linked if the Jaccard similarity of their shingle sets is at least `similarity`,
     compared in whole numbers. `component_id` is the least id that links reach, and that document is
-    `kept`. No link is false. A pair right at the threshold is missed with at most `miss_rate`.
+    `kept`. Every link is confirmed on all shingles, as 64-bit hashes. A pair right at the threshold
+    is missed with at most `miss_rate`.
 
     A null or blank text has no shingles and no links. Rows without an id are left out, and rows
     with one id are one document, which has the text with the least hash if they differ.
@@ -148,10 +149,11 @@ def _anchor_candidates(anchors: DataFrame) -> DataFrame:
 def _confirmed_links(texts: DataFrame, width: int, threshold: Fraction, candidates: DataFrame) -> DataFrame:
     """Links that connect the same documents as the candidate pairs which reach `threshold`.
 
-    Two blocks make a tile. It gets the text of each document in its pairs, and those with its first row.
+    Two blocks make a tile. It gets the text of each document in its pairs. The pairs travel with the least
+    document, which is the same one if a lost task has to send them again.
     """
     tiles = summarize(candidates, ["low", "high"], pairs="collect_list(struct(firsts, seconds))")
-    docs = "array_union(flatten(pairs.firsts), flatten(pairs.seconds))"
+    docs = "sort_array(array_union(flatten(pairs.firsts), flatten(pairs.seconds)))"
     members = f"transform({docs}, (doc, at) -> struct(doc, IF(at = 0, pairs, NULL) AS pairs))"
     wanted = tiles.selectExpr("low", "high", f"inline({members})")
     confirm = partial(_confirm_tile, width, threshold)

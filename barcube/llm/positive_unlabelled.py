@@ -5,7 +5,7 @@ unlabelled examples negative, less p times that of calling the positives negativ
 overfits drives this difference below zero, so it is clamped there. See Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 
-Every step is a Spark aggregation. Only sums of the size of a Hessian reach the driver.
+Every step is a Spark aggregation. Only sums of the size of a Hessian are collected.
 """
 
 from __future__ import annotations

@@ -59,7 +59,7 @@ def within_bytes(drawn: DataFrame, stratum: str, max_bytes: int) -> DataFrame:
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.RecordBatch], T]) -> T | None:
     """Run `fit` on an executor, over a sample from `within_bytes`. None if the sample is empty.
 
-    Only the result reaches the driver. It must consist of plain values and arrays.
+    Only the result is collected. It must consist of plain values and arrays.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,8 @@ LEARNERS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_sample_data(spark, data_root, job):
+def test_on_sample_data_with_the_joins_of_large_data(spark, data_root, forbid_broadcasts, job):
+    forbid_broadcasts()
     data_dir = str(data_root / "sf0.001")
     expected = run_sql(STATEMENTS[job], data_dir)
     assert len(expected) > 0
@@ -56,7 +57,8 @@ def test_held_out_documents_are_predicted_well_although_their_labels_are_spoiled
         assert sum(right) >= 0.8 * len(right)
 
 
-def test_each_pipeline_stage_removes_its_own_kind_of_document(spark, tmp_path):
+def test_each_pipeline_stage_removes_its_own_kind_of_document(spark, tmp_path, forbid_broadcasts):
+    forbid_broadcasts()
     # The junk is corrupted on purpose, and the insults are nonsense words.
     good = {doc: prose(120, doc) for doc in range(300)}
     question = " ".join(words(20, "question"))
