@@ -31,7 +31,8 @@ def link_minutes_to_windows(
     spark: SparkSession, data_dir: str, out: str | None = None, geometry: WindowGeometry = WindowGeometry()
 ) -> DataFrame:
     """Store the time dimension with the windows that cover each minute, and return those links."""
-    bars, store = read_table(spark, data_dir, "bars"), TableStore.for_results(spark, out)
+    bars = read_table(spark, data_dir, "bars")
+    store = TableStore.for_results(spark, out, "link_minutes_to_windows")
 
     def build(transaction: Transaction) -> None:
         bounded = with_window_bounds(ticker_series(bars, lookback=geometry.size), geometry)

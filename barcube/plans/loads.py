@@ -143,7 +143,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def empty_warehouse(spark: SparkSession, out: str | None, settings: LoadSettings) -> Warehouse:
-    return Warehouse(spark, TableStore.for_results(spark, out).folder, settings)
+    return Warehouse(spark, TableStore.for_results(spark, out, "warehouse_jobs").folder, settings)
 
 
 def loaded_warehouse(

@@ -47,7 +47,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str, out: str | None = No
 
 def stream_master_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The table of current stocks after a stream of master deliveries."""
-    store = TableStore.for_results(spark, out)
+    store = TableStore.for_results(spark, out, "stream_master_upsert")
     replay(intake.upsert_master(), read_table(spark, data_dir, "stock_master"), store, "row_id")
     return store.read(intake.CURRENT_STOCKS).drop("bucket")
 
@@ -105,6 +105,6 @@ def stream_session_windows(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def _replay_bars(spark: SparkSession, data_dir: str, out: str | None, job: StreamJob) -> TableStore:
-    store = TableStore.for_results(spark, out)
+    store = TableStore.for_results(spark, out, job.name)
     replay(job, read_table(spark, data_dir, "bars"), store)
     return store

@@ -303,17 +303,17 @@ class TableStore:
         return cls(spark, folder or new_folder(spark, "tables"))
 
     @classmethod
-    def for_results(cls, spark: SparkSession, folder: str | None) -> TableStore:
-        """An empty store for a job that works from its whole input. Earlier results in `folder` give way.
+    def for_results(cls, spark: SparkSession, folder: str | None, job: str) -> TableStore:
+        """An empty store for a `job` that works from its whole input. Its earlier results in `folder` give way.
 
-        A store that was filled in any other way is refused, so that no warehouse is emptied by mistake.
+        A store that was filled in any other way is refused, so that nothing is emptied by mistake.
         """
         store = cls.at(spark, folder)
         if folder is not None:
-            marker, version = f"{store.folder}/_job_results", store.last_version()
+            marker, version = f"{store.folder}/_results_of_{job}", store.last_version()
             if not store.files.exists(marker):
                 if version:
-                    raise FileExistsError(f"{folder} holds tables that aren't the results of a job")
+                    raise FileExistsError(f"{folder} holds tables that aren't the results of {job}")
                 store.files.write_text(marker, "")
             if version:
                 store.apply(Transaction.start_over)

@@ -75,10 +75,11 @@ def test_a_job_that_runs_again_in_its_folder_answers_for_the_new_input(spark, tm
 
 
 def test_a_job_does_not_empty_tables_that_it_did_not_make(spark, store, tmp_path):
-    store.apply(lambda tx: tx.append("precious", spark.range(3)))
+    data_dir = write_dataset(tmp_path, bars=arriving([bar("A", 0)]))
+    intake.sort_bar_archive(spark, data_dir, store.folder)
     with pytest.raises(FileExistsError):
-        intake.validate_bars(spark, write_dataset(tmp_path), store.folder)
-    assert store.read("precious").count() == 3
+        intake.validate_bars(spark, data_dir, store.folder)
+    assert store.read("bar_archive").count() == 1
 
 
 def test_the_reading_jobs_take_folders_of_csv_files_whose_headers_differ(spark, tmp_path):
