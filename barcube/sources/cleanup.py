@@ -6,6 +6,7 @@ in a folder or in a commit file is ever deleted, so a wrong path or a damaged co
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 from collections.abc import Collection
@@ -28,6 +29,7 @@ class OwnWrites:
 
     def __init__(self) -> None:
         self._for_commit: dict[str, int] = {}
+        self._published: set[str] = set()
         self._unused_since: dict[str, float] = {}
         self._lock = threading.Lock()
 
@@ -45,16 +47,19 @@ class OwnWrites:
             self._for_commit[path] = commit
 
     def give_up(self, paths: Collection[str]) -> None:
-        """Start the grace period of paths that no later commit will use."""
+        """Start the grace period of paths that no later commit will use. Those that no reader saw need none."""
         with self._lock:
             for path in self._for_commit.keys() & set(paths):
                 del self._for_commit[path]
-                self._unused_since[path] = time.monotonic()
+                self._unused_since[path] = time.monotonic() if path in self._published else -math.inf
+                self._published.discard(path)
 
     def settle(self, last_commit: int, in_use: Collection[str]) -> None:
         """Give up what that commit doesn't use. Writes for the next one may still be under way."""
         with self._lock:
             decided = {path for path, commit in self._for_commit.items() if commit <= last_commit}
+            self._published |= decided.intersection(in_use)
+            self._unused_since = {path: since for path, since in self._unused_since.items() if path not in in_use}
         self.give_up(decided.difference(in_use))
 
     def remove_unused(self, files: FileSystem, grace_seconds: float) -> Freed:

@@ -334,8 +334,8 @@ class TableStore:
     ) -> T | None:
         """Run `change` and commit it. A delivery that was applied before is skipped, giving None.
 
-        Scratch tables that `change` makes are removed afterwards, and so is what this process has
-        written to the store and has been unused for `spark.barcube.graceSeconds`.
+        Scratch tables that `change` makes are removed afterwards, and so are this process's unfinished
+        writes, and those of its writes that have been superseded for `spark.barcube.graceSeconds`.
         """
         transaction = self.begin()
         if delivery is not None and transaction.has_applied(delivery):

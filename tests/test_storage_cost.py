@@ -112,14 +112,16 @@ def test_a_vacuum_spares_readers_within_the_grace_period_and_writes_under_way(sp
     store.apply(lambda tx: tx.append("a", rows(1), "day"))
     reader = store.read("a")
     store.begin().append("stopped", rows(0))
+    assert any(Path(store.folder, "stopped").iterdir())
     store.apply(lambda tx: tx.replace_partitions("a", rows(2).limit(1), "day"))
+    assert not any(Path(store.folder, "stopped").iterdir())
     running = store.begin()
     running.append("b", rows(3))
 
     assert store.vacuum(grace_seconds=600) == Freed()
     assert rows_of(reader, "value") == [(1,), (1,)]
     freed = store.vacuum(grace_seconds=0)
-    assert freed.files >= 3 and freed.bytes > 0 and store.vacuum(grace_seconds=0) == Freed()
+    assert freed.files == 2 and freed.bytes > 0 and store.vacuum(grace_seconds=0) == Freed()
     running.commit()
     assert store.unused_paths() == [store.commit_file(2)]
     assert [rows_of(store.rows_on_disk(table), "value") for table in "ab"] == [[(1,), (2,)], [(3,), (3,)]]
