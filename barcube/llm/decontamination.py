@@ -6,7 +6,9 @@ repeats a value the document must repeat one too, and the other way round. Each
 as it stands, so a verbatim copy is found whatever its capitalisation does to its names.
 
 A Bloom filter of bounded size keeps nearly all of the corpus's windows out of the join. It has no
-false negatives, and the join removes its false positives.
+false negatives, and the join removes its false positives. The windows that are left of a document are
+its *evidence*. Documents with equal evidence are matched once, so a passage or template that many
+documents share with many items isn't multiplied out.
 """
 
 from __future__ import annotations
@@ -20,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
-from barcube.llm.arrays import lists, offsets, ragged, structs, window_hashes
+from barcube.llm.arrays import chain, lists, offsets, ragged, structs, window_hashes
 from barcube.llm.templates import Templates, canonicalize
-from barcube.llm.text import text_function
-from barcube.operators.joins import by_size
-from barcube.sources.scratch import materialize_and_measure
+from barcube.llm.text import Words, text_function
+from barcube.operators.joins import by_size, lookup
+from barcube.sources.scratch import materialize, materialize_and_measure
 
 _WINDOWS = """array<struct<hash: long, position: long, width: long, text_tokens: long, verbatim: boolean,
                             slots: array<long>>>"""
@@ -60,25 +62,14 @@ def find_leaks(
     """One row for each document and item of `benchmark` (`item_id`, `text`) that it holds.
 
     Gives the document's id, `item_id`, the item's `matched_tokens`, their share as `coverage`, and
-    whether the copy is `reparameterised`. Of items with one text, the least id stands for all.
+    `reparameterised`, if part of the match has other values. Of items with one text, the least id
+    stands for all.
 
     Null and empty texts match nothing. Rows with one id, or without any, count as one document.
     """
-    items = summarize(benchmark.select("item_id", "text"), ["text"], item_id="min(item_id)")
-    item_windows = text_function(lambda texts: _item_windows(canonicalize(texts), rules), _WINDOWS)
-    index, shape = materialize_and_measure(
-        items.select("item_id", F.inline(item_windows("text"))), windows="count(*)", widths="collect_set(width)"
-    )
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(index, shape["windows"]))
-    widths = sorted(shape["widths"]) or [rules.window]
-
-    def likely_windows(texts: pa.Array) -> pa.Array:
-        return _windows(canonicalize(texts), widths, lambda hashes, _: _may_hold(bloom.value, hashes))
-
-    found = docs.select(F.col(id_col).alias("doc"), F.inline(text_function(likely_windows, _WINDOWS)(text_col)))
-    found = found.selectExpr("doc", "hash", "position AS found_at", "slots AS found_slots")
-    leaks = _consistent_matches(found.join(by_size(index), "hash"), rules)
-    return leaks.withColumnRenamed("doc", id_col)
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    evidence, leaks = _leaks_by_evidence(texts, benchmark, rules)
+    return lookup(evidence, leaks, ["evidence"], "inner").drop("evidence").withColumnRenamed("doc", id_col)
 
 
 def contamination_report(
@@ -89,15 +80,21 @@ def contamination_report(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Per row of `docs` its id, whether it is `contaminated`, its `n_items`, and the fullest of its leaks."""
+    """Per row of `docs` its id, whether it is `contaminated`, its `n_items`, and the fullest of its leaks.
+
+    Of equally full leaks a verbatim one goes first, and then the least item. Odd rows are treated as in
+    `find_leaks`, but no pair of a document and an item is ever listed.
+    """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    leaks = summarize(
-        find_leaks(texts, benchmark, rules, id_col="doc"),
-        ["doc AS leaky"],
+    evidence, leaks = _leaks_by_evidence(texts, benchmark, rules)
+    verdicts = summarize(
+        leaks,
+        ["evidence"],
         n_items="count(*)",
-        fullest="min(struct(-coverage AS rank, item_id, matched_tokens, coverage, reparameterised))",
+        fullest="min(struct(-coverage AS rank, reparameterised, item_id, matched_tokens, coverage))",
     )
-    report = texts.select("doc").join(leaks, F.expr("doc <=> leaky"), "left").selectExpr(
+    leaky = lookup(evidence, verdicts, ["evidence"], "inner").withColumnRenamed("doc", "leaky")
+    report = texts.select("doc").join(leaky, F.expr("doc <=> leaky"), "left").selectExpr(
         "doc",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -114,36 +111,69 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` whose texts hold no benchmark item, with all their columns. Ids play no part."""
     digest = F.unhex(F.md5(docs[text_col]))
-    leaks = find_leaks(docs.select(digest.alias("doc_id"), docs[text_col].alias("text")), benchmark, rules)
-    leaky = by_size(leaks.select("doc_id").distinct())
-    return docs.join(leaky, digest == leaky["doc_id"], "left_anti")
+    texts = docs.select(digest.alias("doc"), docs[text_col].alias("text"))
+    evidence, leaks = _leaks_by_evidence(texts, benchmark, rules)
+    leaky = by_size(lookup(evidence, leaks.select("evidence").distinct(), ["evidence"], "semi").select("doc"))
+    return docs.join(leaky, digest == leaky["doc"], "left_anti")
+
+
+def _leaks_by_evidence(texts: DataFrame, benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame]:
+    """Each `doc` that has a window of some item with a digest of its `evidence`, and the leaks per digest."""
+    items = summarize(benchmark.select("item_id", "text"), ["text"], item_id="min(item_id)")
+    item_windows = text_function(lambda texts: _item_windows(canonicalize(texts), rules), _WINDOWS)
+    index, shape = materialize_and_measure(
+        items.select("item_id", F.inline(item_windows("text"))), windows="count(*)", widths="collect_set(width)"
+    )
+    found = _known_windows(texts, index, shape["windows"], sorted(shape["widths"]) or [rules.window])
+
+    origins = summarize(found, ["owner"], origin="min(found_at)")
+    halves = ", ".join(f"bit_xor(xxhash64({half}, hash, found_at - origin, found_slots))" for half in (0, 1))
+    evidence = summarize(lookup(found, origins, ["owner"], "inner"), ["owner"], evidence=f"struct({halves})")
+    evidence = materialize(evidence)
+    examples = lookup(found, summarize(evidence, ["evidence"], owner="min(owner)"), ["owner"], "inner")
+    return evidence.select("owner.doc", "evidence"), _consistent_matches(examples.join(by_size(index), "hash"), rules)
+
+
+def _known_windows(texts: DataFrame, index: DataFrame, windows: int, widths: Sequence[int]) -> DataFrame:
+    """The distinct windows of each document that the index has too. Verbatim ones count wherever they stand.
+
+    The id is wrapped as `owner`, so that a null one joins like any other.
+    """
+    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index, windows))
+
+    def likely_windows(texts: pa.Array) -> pa.Array:
+        return _windows(canonicalize(texts), widths, lambda hashes, _: _may_hold(bloom.value, hashes))
+
+    likely = texts.select("doc", F.inline(text_function(likely_windows, _WINDOWS)("text")))
+    known = likely.join(by_size(index.select("hash").distinct()), "hash", "semi").selectExpr(
+        "struct(doc) AS owner", "hash", "IF(verbatim, NULL, position) AS found_at", "slots AS found_slots"
+    )
+    return materialize(known.distinct())
 
 
 def _consistent_matches(hits: DataFrame, rules: MatchRules) -> DataFrame:
     """From joined windows to leaks. Every list gathered here is bounded by the length of one item."""
-    hits = derive(hits, filled="zip_with(slots, found_slots, (wanted, found) -> struct(wanted, found))")
+    match = ["evidence", "item_id", "text_tokens", "width"]
+    filled = "zip_with(slots, found_slots, (a, b) -> struct(position + a AS wanted, found_at + b AS found))"
     alignments = summarize(
-        hits,
-        ["doc", "item_id", "text_tokens", "width", "found_at - position AS shift"],
+        derive(hits, filled=filled),
+        [*match, "verbatim", "found_at - position AS shift"],
         windows="collect_set(position)",
-        verbatim_windows="collect_set(IF(verbatim, position, NULL))",
         pairs="flatten(collect_set(filled))",
     )
     values = "least(size(array_distinct(pairs.wanted)), size(array_distinct(pairs.found)))"
     pairs = "size(array_distinct(transform(pairs, pair -> xxhash64(pair))))"
-    alignments = derive(alignments, consistent=f"{values} >= {rules.min_consistency} * {pairs}")
-    alignments = derive(alignments, changed="consistent AND exists(pairs, pair -> pair.wanted != pair.found)")
-    windows = derive(alignments, position="explode(IF(consistent, windows, verbatim_windows))")
+    consistent = alignments.where(f"{values} >= {rules.min_consistency} * {pairs}")
     leaks = summarize(
-        windows,
-        ["doc", "item_id", "text_tokens", "width"],
+        derive(consistent, position="explode(windows)"),
+        match,
         positions="collect_set(position)",
-        reparameterised="bool_or(changed)",
+        reparameterised="size(collect_set(position)) > size(collect_set(IF(verbatim, position, NULL)))",
     )
     covered = "array_distinct(flatten(transform(positions, first -> sequence(first, first + width - 1))))"
     leaks = derive(leaks, matched_tokens=f"bigint(size({covered}))")
     return leaks.where(f"matched_tokens >= least(text_tokens, {rules.min_matched_tokens})").selectExpr(
-        "doc", "item_id", "matched_tokens", "matched_tokens / text_tokens AS coverage", "reparameterised"
+        "evidence", "item_id", "matched_tokens", "matched_tokens / text_tokens AS coverage", "reparameterised"
     )
 
 
@@ -159,7 +189,8 @@ def _windows(
     """Each text's windows among the places that `choose(hashes, width)` returns.
 
     A window is hashed verbatim, and as a template if it has slots. One that is mostly slots, like
-    any row of numbers, says nothing as a template and is left out.
+    any row of numbers, says nothing as a template and is left out. `slots` says for each slot how far
+    from the window's start its value was first used, which is the same whatever the values are.
     """
     tokens, slots = templates.tokens, np.flatnonzero(templates.types)
     parts = []
@@ -175,18 +206,25 @@ def _windows(
     at, hashes, width, filled = columns.take(columns[0].argsort(kind="stable"), axis=1)
 
     window, step = ragged(filled)
-    text = tokens.text_of[at]
+    text, first_uses = tokens.text_of[at], _first_uses(tokens, slots[slots.searchsorted(at)[window] + step])
     windows = structs(
         hash=hashes,
         position=at - tokens.bounds[text],
         width=width,
         text_tokens=tokens.counts[text],
         verbatim=filled == 0,
-        slots=lists(offsets(filled), tokens.hashes[slots[slots.searchsorted(at)[window] + step]].view(np.int64)),
+        slots=lists(offsets(filled), first_uses - at[window]),
     )
     return lists(at.searchsorted(tokens.bounds), windows)
 
 
+def _first_uses(tokens: Words, places: np.ndarray) -> np.ndarray:
+    """For each of `places`, the first of them that has the same token in the same text."""
+    values = chain(tokens.hashes[places], tokens.text_of[places].view(np.uint64))
+    _, first, value_of = np.unique(values, return_index=True, return_inverse=True)
+    return places[first][value_of]
+
+
 def _bloom_filter(index: DataFrame, windows: int) -> np.ndarray:
     size = min(1 << (8 * windows).bit_length(), _MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in _FILTER_SHIFTS)

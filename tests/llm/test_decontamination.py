@@ -3,7 +3,7 @@
 import pyarrow as pa
 
 from barcube.llm import decontamination
-from barcube.llm.decontamination import contamination_report, drop_contaminated, find_leaks
+from barcube.llm.decontamination import MatchRules, contamination_report, drop_contaminated, find_leaks
 from barcube.llm.templates import canonicalize
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, frame, prose, with_clashing_columns, words
@@ -74,3 +74,24 @@ def test_partial_copies_match_brute_force_even_if_the_filter_is_full(spark, monk
             expected += [(doc, number, len(covered))] * (len(covered) >= 13)
     leaks = find_leaks(frame(spark, enumerate(map(" ".join, docs))), benchmark_of(spark, map(" ".join, items)))
     assert rows_of(leaks, "doc_id", "item_id", "matched_tokens") == expected != []
+
+
+def test_a_passage_or_template_that_many_documents_share_with_many_items_is_matched_once(spark):
+    preamble = "choose the one best answer to the question below"
+    asked = [f"{preamble} {' '.join(words(20, f'item {number}'))}" for number in range(30)]
+    sums = [QUESTION.format("Maribel", "Tobias", 100 + number, 200 + number, "km") for number in range(30)]
+    passages = [f"{preamble} now", QUESTION.format("Kwame", "Li", "{0}1", "{0}2", "miles")]
+    texts = {doc: f"{prose(doc, doc)} {passages[doc % 2].format(doc)} {prose(9, -doc)}" for doc in range(100, 300)}
+    docs, benchmark = frame(spark, [*texts.items(), (1, asked[7]), (2, sums[0])]), benchmark_of(spark, asked + sums)
+
+    found = rows_of(contamination_report(docs, benchmark), "doc_id", "n_items", "item_id", "reparameterised")
+    shared = [(doc, 30, 30, True) if doc % 2 else (doc, 0, None, False) for doc in texts]
+    assert found == [(1, 1, 7, False), (2, 30, 30, False), *shared]
+    evidence, leaks = decontamination._leaks_by_evidence(docs.toDF("doc", "text"), benchmark, MatchRules())
+    assert evidence.select("evidence").distinct().count() == 4 and leaks.count() == 61
+
+
+def test_of_items_with_one_template_the_one_that_was_copied_is_reported(spark):
+    sums = [QUESTION.format("Maribel", "Tobias", 100 + number, 200 + number, "km") for number in range(5)]
+    report = contamination_report(frame(spark, [(1, sums[3])]), benchmark_of(spark, sums))
+    assert rows_of(report, "n_items", "item_id", "reparameterised") == [(5, 3, False)]
