@@ -5,12 +5,16 @@ in the cell of its nearest pivot. If two vectors within r live in different cell
 them crosses the plane halfway between the two pivots, so by the triangle inequality their distances
 to that plane add up to at most r. One of them is thus within r / 2 of it. A vector therefore *visits*
 every cell whose plane is that near, and each cell joins its residents to its residents and visitors.
+
+The same holds for any set of vectors, so a crowded cell is split again around pivots of its own, and
+cells stay small however large the table is. A cluster that no pivots can take apart is tiled instead.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
-from barcube.llm.arrays import lists, offsets, portions, structs
+from barcube.llm.arrays import lists, offsets, portions
 from barcube.llm.components import connected_components, unite
 from barcube.llm.tiles import map_tiles, ordered_pairs, slabs
 from barcube.operators.joins import by_size, lookup
@@ -30,6 +34,11 @@ _USABLE = """label IS NOT NULL AND array_max(vector) < float('inf') AND NOT arra
 # Far more than rounding can move a dot product of unit vectors.
 _ROUNDING = 1e-9
 _MATRIX_ENTRIES = 1 << 20
+# A cell is crowded if it has this many times the residents that it should have.
+_CROWDING = 4
+_MAX_DEPTH = 8
+# How many members of a cell show whether its pivots are worth using.
+_TRIAL_ROWS = 512
 
 
 def near_duplicate_vectors(
@@ -37,7 +46,7 @@ def near_duplicate_vectors(
     min_cosine: float = 0.98,
     *,
     cell_rows: int = 1024,
-    max_pivots: int = 2048,
+    max_pivots: int = 1024,
     block_rows: int = 2048,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -49,9 +58,9 @@ def near_duplicate_vectors(
     `min_cosine`. Without `label_col`, all are compared. `n_links` counts direct links, `component_id`
     is the least id that links reach, and that vector is `kept`.
 
-    A label gets a cell for every `cell_rows` distinct vectors, around a sample of at most
-    `max_pivots`. Cells that are larger all the same are tiled in blocks of `block_rows`. These three
-    numbers change the cost and never the result.
+    A label's vectors are split into cells of about `cell_rows`, around at most `max_pivots` at a time.
+    Cells that are larger all the same are tiled in blocks of `block_rows`. These three numbers change
+    the cost and never the result.
 
     A vector links with nothing if it or its label is null, it is empty or zero, or a component is
     null or not finite. Repeated rows count as copies of each other. Rows without an id are left out.
@@ -66,10 +75,10 @@ def near_duplicate_vectors(
     originals = summarize(vectors.where(_USABLE), ["label", "vector"], node="min(id)", copies="count(*)")
     originals = materialize(derive(originals, dimensions="size(vector)"))
 
-    members = _cell_members(originals, math.sqrt(2 - 2 * min_cosine), cell_rows, max_pivots)
-    join = partial(_join_tile, min_cosine)
+    levels = _cell_members(originals, math.sqrt(2 - 2 * min_cosine), cell_rows, max_pivots)
+    members, join = reduce(DataFrame.unionByName, levels), partial(_join_tile, min_cosine)
     schema = "node long, links long, other long"
-    found = materialize(map_tiles(members, ["space", "pivot"], "node", block_rows, join, schema))
+    found = materialize(map_tiles(members, ["depth", "cell"], "node", block_rows, join, schema))
     roots = connected_components(found.where("other < node").select("node", "other"))
     degrees = summarize(found, ["node"], links="sum(links)")
 
@@ -84,47 +93,97 @@ def near_duplicate_vectors(
     return result.select(F.col("id").alias(id_col), "n_links", "component_id", F.expr("id = component_id AS kept"))
 
 
-def _cell_members(originals: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """Each vector once for its home and once for each cell that it visits, ready for `map_tiles`."""
-    comparable = ["label", "dimensions"]
-    spaces = summarize(originals, comparable, cells=f"int(least(ceil(count(*) / {cell_rows}), {max_pivots}))")
-    spaces = by_size(derive(spaces.sortWithinPartitions(*comparable), space="monotonically_increasing_id()"))
-    needed = spaces.selectExpr("coalesce(max(cells), 0)").first()[0]
-    sample = originals.orderBy(F.xxhash64("node")).limit(needed).select("vector").toArrow()["vector"]
-    pivots = originals.sparkSession.sparkContext.broadcast([vector.values.to_numpy() for vector in sample])
-
-    @F.arrow_udf("struct<home: int, visits: array<int>>")
-    def place(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        return _place(vectors, cells.to_numpy(), pivots.value, radius)
-
-    placed = originals.join(spaces, comparable).withColumn("place", place("vector", "cells"))
-    placed = materialize(placed.select("space", "node", "copies", "vector", "place.*"))
-    members = derive(placed, pivot="explode(array_append(visits, home))")
-    members = derive(members, passive="pivot != home", visits="filter(visits, v -> pivot = home AND v > home)")
-    cell = ["space", "pivot"]
-    sizes = summarize(members, cell, active_rows="count_if(NOT passive)", passive_rows="count_if(passive)")
-    return members.join(by_size(sizes.where("active_rows > 0")), cell)
-
-
-def _place(vectors: pa.Array, cells: np.ndarray, pivots: list[np.ndarray], radius: float) -> pa.Array:
-    """Each vector's nearest among the first `cells` pivots, and the other cells that it visits."""
-    lengths = vectors.value_lengths().to_numpy()
-    places, order = [], []
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        centres = _unit(np.stack([np.resize(pivot, length) for pivot in pivots[: cells[rows].max()]]))
-        for part in portions(np.full(len(rows), len(centres) + length), _MATRIX_ENTRIES):
-            cosines = _unit(_matrix(vectors.take(rows[part]))) @ centres.T
-            cosines[np.arange(len(centres)) >= cells[rows[part], None]] = -np.inf
-            home = cosines.argmax(axis=1)
-            # The distance to the plane between two pivots is the lead in cosine over their gap.
-            gaps = np.sqrt(2 - 2 * centres[home] @ centres.T + _ROUNDING)
-            near = cosines.max(axis=1, keepdims=True) - cosines <= gaps * math.sqrt(radius**2 + _ROUNDING) / 2
-            near[np.arange(len(home)), home] = False
-            visits = lists(offsets(near.sum(axis=1)), near.nonzero()[1].astype(np.int32))
-            places.append(structs(home=home.astype(np.int32), visits=visits))
-            order.append(rows[part])
-    return pa.concat_arrays(places).take(np.argsort(np.concatenate(order)))
+def _cell_members(originals: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> Iterator[DataFrame]:
+    """Depth by depth, the residents and visitors of the cells that aren't split further, for `map_tiles`.
+
+    For each split on its way, a member notes in `came_from` its home if it went as a visitor, or else -1.
+    Where it went as a resident, it notes the `higher_cells` that it visits too.
+    """
+    nothing = "CAST(array() AS array<int>)"
+    members, key = derive(originals, passive="false", came_from=nothing, higher_cells=nothing), ["label", "dimensions"]
+    is_crowded = f"active_rows > {_CROWDING * cell_rows}"
+    for depth in range(_MAX_DEPTH + 1):
+        cells = summarize(members, key, active_rows="count_if(NOT passive)", passive_rows="count_if(passive)")
+        cells = cells.where("active_rows > 0").sortWithinPartitions(*key)
+        cells = by_size(derive(cells, depth=str(depth), cell="monotonically_increasing_id()"))
+        members = members.join(cells, key).drop(*key)
+        if depth == _MAX_DEPTH or cells.where(is_crowded).isEmpty():
+            break
+        pivots = materialize(_draw_pivots(members.where(is_crowded), radius, cell_rows, max_pivots))
+        split = by_size(pivots.select("cell", "shares").distinct())
+        if split.isEmpty():
+            break
+        yield members.join(split, "cell", "anti")
+        placed = _place(members.join(split, "cell"), pivots, radius, depth * max_pivots)
+        members, key = _in_new_cells(materialize(placed)), ["parent", "pivot"]
+    yield members
+
+
+def _draw_pivots(members: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> DataFrame:
+    """Pivots from a sample of each cell, unless the rest of the sample shows that they don't halve its work.
+
+    `shares` says in how many parts the cell's members are to be placed.
+    """
+
+    def choose(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("lot")
+        vectors = _unit(_matrix(sample["vector"].combine_chunks()))
+        count = min(sample["wanted"][0].as_py(), (len(sample) + 1) // 2)
+        home, near = _nearby_cells(vectors[count:], vectors[:count], radius)
+        meetings = near.sum(axis=0)[home].sum() - len(home)
+        unsplit = len(home) * (len(home) - 1) * sample["active_share"][0].as_py()
+        return sample.select(["cell", "shares", "lot", "vector"]).slice(0, count if 2 * meetings < unsplit else 0)
+
+    size = "(active_rows + passive_rows)"
+    sample = members.selectExpr(
+        "cell",
+        f"ceil({size} / {_CROWDING * max(cell_rows, max_pivots)}) AS shares",
+        "xxhash64(depth, vector) AS lot",
+        "vector",
+        f"least(ceil({size} / {cell_rows}), {max_pivots}) AS wanted",
+        f"active_rows / {size} AS active_share",
+    ).where(f"pmod(lot, {size}) < wanted + {_TRIAL_ROWS}")
+    return sample.groupBy("cell").applyInArrow(choose, sample.drop("wanted", "active_share").schema)
+
+
+def _place(members: DataFrame, pivots: DataFrame, radius: float, first_number: int) -> DataFrame:
+    """Each member with its `home` among its cell's pivots and all those that it is `near`, home included.
+
+    Every share of a cell gets the pivots. Their numbers count from `first_number`.
+    """
+
+    def place(share: pa.Table, centres: pa.Table) -> pa.Table:
+        centres = _unit(_matrix(centres.sort_by("lot")["vector"].combine_chunks()))
+        vectors = _unit(_matrix(share["vector"].combine_chunks())) if len(share) else centres[:0]
+        home, near = _nearby_cells(vectors, centres, radius)
+        numbers = np.arange(first_number, first_number + len(centres), dtype=np.int32)
+        cells = lists(offsets(near.sum(axis=1)), numbers[near.nonzero()[1]])
+        return share.append_column("home", pa.array(numbers[home])).append_column("near", cells)
+
+    shares = members.selectExpr(
+        "cell", "pmod(xxhash64(vector), shares) AS share", "node", "copies", "vector", "came_from", "higher_cells"
+    )
+    centres = pivots.selectExpr("cell AS parent", "explode(sequence(0, shares - 1)) AS share", "lot", "vector")
+    together = shares.groupBy("cell", "share").cogroup(centres.groupBy("parent", "share"))
+    return together.applyInArrow(place, f"{shares.schema.toNullable().toDDL()}, home int, near array<int>")
+
+
+def _in_new_cells(placed: DataFrame) -> DataFrame:
+    return derive(placed, pivot="explode(near)").selectExpr(
+        *("cell AS parent", "pivot", "node", "copies", "vector"),
+        "pivot != home AS passive",
+        "array_append(came_from, IF(pivot = home, -1, home)) AS came_from",
+        "concat(higher_cells, filter(near, other -> pivot = home AND other > home)) AS higher_cells",
+    )
+
+
+def _nearby_cells(vectors: np.ndarray, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's nearest centre, and for every centre whether it lives in or visits its cell."""
+    cosines = vectors @ centres.T
+    home = cosines.argmax(axis=1)
+    # The distance to the plane between two pivots is the lead in cosine over their gap.
+    leads = np.sqrt(2 - 2 * centres @ centres.T + _ROUNDING) * math.sqrt(radius**2 + _ROUNDING) / 2
+    return home, cosines.max(axis=1, keepdims=True) - cosines <= leads[home]
 
 
 def _join_tile(min_cosine: float, tile: pa.RecordBatch, left: slice, right: slice) -> pa.RecordBatch:
@@ -158,11 +217,16 @@ def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
 
 
-def _counted_elsewhere(tile: pa.RecordBatch, residents: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Two vectors that visit each other's cells meet twice. They count in the higher cell only."""
-    higher_cells, homes = tile["visits"], tile["home"].to_numpy()
+def _counted_elsewhere(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """At each split a pair counts in the home of one of the two: the higher, if they visit each other's."""
+    higher_cells, elsewhere = tile["higher_cells"], np.zeros(len(first), bool)
     owners = np.repeat(np.arange(len(tile)), higher_cells.value_lengths().to_numpy())
-    return np.isin(homes[others] * len(tile) + residents, higher_cells.flatten().to_numpy() * len(tile) + owners)
+    visits = higher_cells.flatten().to_numpy().astype(np.int64) * len(tile) + owners
+    for homes in _matrix(tile["came_from"]).astype(np.int64).T:
+        elsewhere |= (homes[first] >= 0) & (homes[second] >= 0)
+        for resident, visitor in ((first, second), (second, first)):
+            elsewhere |= np.isin(homes[visitor] * len(tile) + resident, visits)
+    return elsewhere
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 
 from barcube.llm.embeddings import near_duplicate_vectors
+from barcube.llm.tiles import map_tiles
 from tests.comparing import rows_of
 from tests.llm.corpus import frame, least_reachable, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
 
-@pytest.mark.parametrize(("dimensions", "min_cosine"), [(3, 0.98), (8, 0.75)])
-def test_links_across_many_cells_and_in_a_hot_one_match_brute_force(spark, dimensions, min_cosine):
+@pytest.mark.parametrize(("dimensions", "min_cosine", "max_pivots"), [(3, 0.98, 1024), (8, 0.75, 1024), (4, 0.99, 8)])
+def test_links_across_many_cells_and_in_a_hot_one_match_brute_force(spark, dimensions, min_cosine, max_pivots):
     chance = np.random.default_rng(dimensions)
     scattered = chance.standard_normal((500, dimensions))
     crowded = scattered[0] + 0.05 * chance.standard_normal((250, dimensions))
@@ -24,7 +25,29 @@ def test_links_across_many_cells_and_in_a_hot_one_match_brute_force(spark, dimen
     expected = [(one, linked[one].sum(), least[one], least[one] == one) for one in range(len(unit))]
 
     rows = frame(spark, zip(range(len(unit)), vectors.tolist(), labels.tolist()), VECTORS)
-    assert rows_of(near_duplicate_vectors(rows, min_cosine, cell_rows=15, block_rows=24)) == expected
+    found = near_duplicate_vectors(rows, min_cosine, cell_rows=15, max_pivots=max_pivots, block_rows=24)
+    assert rows_of(found) == expected
+
+
+def test_crowded_cells_are_split_again_and_every_link_still_counts_once(spark, monkeypatch, forbid_broadcasts):
+    forbid_broadcasts()
+    chance, tiled = np.random.default_rng(0), []
+    vectors = np.vstack([chance.standard_normal((2000, 3)), 1 + 0.001 * chance.standard_normal((200, 3))])
+    labels = np.arange(len(vectors)) // 2000
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = ((unit @ unit.T >= 0.995) & (labels[:, None] == labels)).sum(axis=1) - 1
+
+    def noting_members(members, *arguments):
+        tiled.append(members)
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr("barcube.llm.embeddings.map_tiles", noting_members)
+    rows = frame(spark, zip(range(len(unit)), vectors.tolist(), labels.tolist()), VECTORS)
+    found = near_duplicate_vectors(rows, 0.995, cell_rows=20, max_pivots=8)
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate(links))
+    [(depth, residents)] = rows_of(tiled[0].where("node < 2000"), "max(depth)", "max(active_rows)")
+    assert depth >= 3 and residents < 2000 / 8
+    assert rows_of(tiled[0].where("node >= 2000"), "max(depth)", "count(*)") == [(0, 200)]
 
 
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark):
