@@ -8,7 +8,7 @@ import corpus_pipeline
 from barcube.llm import queries, queries_sql
 from barcube.sources.scratch import materialize
 from tests.comparing import assert_same_table, rows_of
-from tests.llm.corpus import ODD_TEXTS, prose, run_sql, words, write_tables
+from tests.llm.corpus import ODD_TEXTS, frame, prose, run_sql, with_clashing_columns, words, write_tables
 
 STATEMENTS = {
     queries.near_duplicate_documents: queries_sql.DOCUMENT_CLASSES,
@@ -89,3 +89,19 @@ def test_without_labels_the_pipeline_keeps_odd_documents(spark, tmp_path):
     data_dir = write_tables(tmp_path, documents=[*enumerate(ODD_TEXTS)] * 2, labels=[(0, None, None)])
     found = rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "lossless")
     assert found == [(doc, True) for doc in range(len(ODD_TEXTS))]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_pipeline_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
+    data_dir = write_tables(tmp_path, benchmark=[(1, " ".join(words(20, "question"))), (None, None)])
+    rows = [(1, prose(100_000, "long")), (2, None), (3, ""), *[(4, prose(30, 4)), (None, prose(30, 5))] * 2]
+    clashing = ("doc", "id", "score", "text_hash", "owner", "evidence", "token_ids", "decoded", "n_tokens")
+    docs = with_clashing_columns(frame(spark, rows), *clashing)
+    kept = stage(spark, docs, data_dir)
+    copies = 1 if name == "near_duplicates" else 2
+    assert rows_of(kept, "doc_id") == [(None,), (None,), (1,), (2,), (3,), *[(4,)] * copies]
+    assert name == "tokenization" or kept.schema == docs.schema
+
+
+def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
