@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality, toxicity, near duplicates, benchmark leaks, tokenization.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds the
-`labels` and `benchmark` tables. All but the last return the columns of their input.
+`labels` and `benchmark` tables. All but the last return the columns of their input, whatever they are
+called. Only `doc_id` and `text` are looked at, texts are taken whole, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,29 +20,41 @@ from barcube.sources.scratch import materialize_from
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that learns from the trusted documents among these."""
+    """Drop what a classifier rejects that learns from the trusted documents among these.
+
+    A null text counts as empty, and every row is judged on its own. Without trusted documents, all stay.
+    """
     model = queries.quality_model(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model, queries.QUALITY_THRESHOLD)
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a span tagger finds toxic that learns from the labelled documents among these."""
+    """Drop what a span tagger finds toxic that learns from the labelled documents among these.
+
+    Null and empty texts stay, and every row is judged on its own. Without labels of both classes, all stay.
+    """
     model = queries.toxicity_model(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, queries.TOXICITY_THRESHOLD)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by 80 % of their five-word shingles, keep the one with the least id."""
+    """Of documents that are linked by 80 % of their five-word shingles, keep the one with the least id.
+
+    Null and empty texts are linked with nothing. Of rows with one id, one stays; rows without an id all do.
+    """
     return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, and ids play no part."""
     return drop_contaminated(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed `token_ids`, their number, and whether they decode to its text."""
+    """Each document's packed `token_ids`, their number, and whether they decode to its text.
+
+    Null and empty texts have no tokens. Every row gives a row, repeated or not.
+    """
     encoded = bpe.round_trip(docs, bpe.Tokenizer.from_file(queries.TOKENIZER_FILE))
     return encoded.selectExpr(
         "doc_id", "length(token_ids) DIV 4 AS n_tokens", "token_ids", "decoded = coalesce(text, '') AS lossless"
