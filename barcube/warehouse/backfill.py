@@ -69,7 +69,7 @@ def stage_backfill(transaction: Transaction, late: DataFrame, settings: LoadSett
     closings = load.first_closings_of(placed, count_windows.CLOSING_ORDER)
     (windows, added), minutes, stubs, *_ = side_by_side(
         spark,
-        lambda: _recut_windows(transaction, placed, settings.window),
+        lambda: _recut_windows(transaction, placed, settings.window, dates),
         lambda: dimensions.add_minutes(transaction, late, settings.hours),
         lambda: dimensions.add_stubs(transaction, closings, settings.run_date),
         lambda: _renumber_bars(transaction, measured, tickers, dates),
@@ -108,14 +108,17 @@ def _from_first_shift(measured: DataFrame, geometry: WindowGeometry) -> DataFram
     )
 
 
-def _recut_windows(transaction: Transaction, placed: DataFrame, geometry: WindowGeometry) -> tuple[DataFrame, int]:
-    """Register the changed windows. Returns their rows, and how many of them are new."""
-    stored, key, notes = transaction.read(DIM_WINDOW).hint("merge"), ["ticker", "window_no"], transaction.notes
+def _recut_windows(
+    transaction: Transaction, placed: DataFrame, geometry: WindowGeometry, dates: set[str]
+) -> tuple[DataFrame, int]:
+    """Register the changed windows, which start on `dates`. Returns their rows, and how many are new."""
+    stored, key, notes = transaction.read(DIM_WINDOW, dates).hint("merge"), ["ticker", "window_no"], transaction.notes
     closing = derive(placed.where("window_start_ts IS NOT NULL"), window_no="first_window")
     new, added = count_windows.register_windows(closing.join(stored, key, "anti"), geometry, notes["windows_closed"])
     known = count_windows.describe_windows(closing.join(stored.select(*key, "window_id"), key), geometry)
     windows = materialize(derive(new.union(known), window_key="window_id", load_no=str(notes["loads"] + 1)))
-    transaction.replace(DIM_WINDOW, windows.unionByName(stored.join(windows, "window_id", "anti")))
+    everything = by_date(windows.unionByName(stored.join(windows, "window_id", "anti")))
+    transaction.replace_partitions(DIM_WINDOW, everything, "trade_date", also_drop=dates)
     return windows, added
 
 

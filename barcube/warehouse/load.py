@@ -155,7 +155,7 @@ def stage_measured(transaction: Transaction, delivery: Measured) -> LoadReport:
     facts_stored, _ = side_by_side(
         spark,
         lambda: _store_facts(transaction, facts, settings.keep_latest, delivery.facts),
-        lambda: transaction.append(DIM_WINDOW, registry),
+        lambda: _store_windows(transaction, registry, settings),
     )
     if settings.check_keys:
         is_earlier = f"window_key <= {windows_before} AND bar_key <= {windows_before * geometry.size}"
@@ -240,6 +240,14 @@ def _keep_bars(transaction: Transaction, measured: DataFrame, settings: LoadSett
         transaction.append(LOADED_BARS, by_date(numbered_bars(measured.where("is_new"))), "trade_date")
 
 
+def _store_windows(transaction: Transaction, registry: DataFrame, settings: LoadSettings) -> None:
+    """Windows that a backfill may recut get a folder per date, so that it can leave the other dates alone."""
+    if settings.allow_backfill:
+        transaction.append(DIM_WINDOW, by_date(registry), "trade_date")
+    else:
+        transaction.append(DIM_WINDOW, registry)
+
+
 def _store_facts(transaction: Transaction, facts: DataFrame, keep: int, count: int) -> int:
     """Add a delivery's `count` facts and apply retention. Those that it would remove at once are never written."""
     if 0 < keep < transaction.notes.get("facts_stored", 0) + count:

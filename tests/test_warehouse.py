@@ -248,12 +248,14 @@ def test_a_backfill_recuts_windows_keeps_other_keys_and_lets_loading_go_on(spark
     warehouse = Warehouse(spark, settings=settings)
     warehouse.load_bars(frame(spark, [row for row in bars[:104] if row not in late]), "punctual")
     keys = set(rows_of(warehouse.table(DIM_WINDOW), "window_key", "ticker", "window_no"))
-    [quiet_day] = [folder for folder in warehouse.store.snapshot().folders(FACTS) if folder.endswith("12-31")]
+    before = warehouse.store.snapshot()
 
     report = warehouse.backfill(frame(spark, late))
     assert (report.bars_inserted, report.stubs_added, report.windows_added, report.facts_withdrawn) == (3, 1, 2, 42)
     assert keys < set(rows_of(warehouse.table(DIM_WINDOW), "window_key", "ticker", "window_no"))
-    assert quiet_day in warehouse.store.snapshot().folders(FACTS)
+    for table in (FACTS, DIM_WINDOW):
+        [quiet_day] = [folder for folder in before.folders(table) if folder.endswith("12-31")]
+        assert quiet_day in warehouse.store.snapshot().folders(table)
     assert warehouse.backfill(frame(spark, late)) == BackfillReport()
 
     warehouse.load_bars(frame(spark, upcoming), "upcoming")
@@ -264,6 +266,8 @@ def test_a_backfill_recuts_windows_keeps_other_keys_and_lets_loading_go_on(spark
     assert rows_of(stored, "ticker", "window_no", "seq", *schemas.MEASURES) == in_order(expected)
     apex = rows_of(warehouse.cuboid("apex"), "row_count", "sma_sum")
     assert apex == [(len(expected), sum(row[-3] for row in expected))]
+    starts = [(ticker, number, members[0]["ts"].date()) for ticker, number, members in windows]
+    assert rows_of(warehouse.table(DIM_WINDOW), "ticker", "window_no", "trade_date") == in_order(starts)
     assert warehouse.key_findings().isEmpty()
 
 
