@@ -1,7 +1,8 @@
 """Operators that prepare text for training language models.
 
-Filters: `quality`, `toxicity`, `language`, `licenses` and `decontamination`. Near duplicates:
-`near_duplicates` for texts and `embeddings` for vectors. Formats: `web_archives`, `chat` and `bpe`.
+Filters: `quality`, `toxicity`, `language`, `licenses` and `decontamination`. Repetition: `near_duplicates`
+for texts, `embeddings` for vectors and `periodic_runs` within a text. Formats: `web_archives`, `chat`,
+`bpe` and `vector_codes`. `mixing` weights the sources.
 `queries` applies each of them to a folder of tables.
 """
 

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcube.llm import bpe, web_archives
+from barcube.functions.columns import derive, summarize
+from barcube.llm import bpe, mixing, web_archives
 from barcube.llm.decontamination import contamination_report
 from barcube.llm.embeddings import near_duplicate_vectors
 from barcube.llm.language import fit_languages, identify_languages
 from barcube.llm.licenses import scan_licenses
 from barcube.llm.near_duplicates import near_duplicate_classes
+from barcube.llm.periodic_runs import run_report
 from barcube.llm.positive_unlabelled import Classifier
 from barcube.llm.quality import fit_quality, score_quality
 from barcube.llm.sampling import in_fold
 from barcube.llm.toxicity import ToxicityModel, fit_on_documents, score_toxicity
+from barcube.llm.vector_codes import encode_vectors, fit_codebooks
+from barcube.operators.joins import lookup
 from barcube.sources.dataset import table_path
 from barcube.sources.scratch import materialize, new_folder
 
@@ -24,6 +28,7 @@ QUALITY_THRESHOLD = 0.7
 # The documents that each model never learns labels from: the number of folds, and which of them.
 TOXICITY_FOLD = (5, 0)
 QUALITY_FOLD = LANGUAGE_FOLD = (4, 2)
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -119,6 +124,36 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's code of 8 parts in hex, its error, and the error of all vectors with its label."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error"))
+    coded = derive(coded, kind="struct(label)")
+    return lookup(coded, summarize(coded, ["kind"], label_error="sum(error)"), ["kind"], "inner").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.digest()}' AS codebooks_sha256"
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes of every document, beside its source's target.
+
+    Sources take the `SOURCE_WEIGHTS` in turn, and none is repeated more than three times.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    plan = mixing.plan_mix(sized, mixing.weights_in_turn(sized, SOURCE_WEIGHTS), share=1, max_repeats=3, size="size")
+    with_copies = sized.unionByName(mixing.mix_sources(sized, plan), allowMissingColumns=True)
+    taken = summarize(with_copies, ["doc_id", "source", "size"], copies="count(copy)")
+    placed = lookup(*(derive(rows, origin="struct(source)") for rows in (taken, plan)), ["origin"], "inner")
+    return placed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of periodic runs, its longest one, and digests of the runs and the collapsed text."""
+    return run_report(read_corpus_table(spark, data_dir, "documents"))
+
+
 def _held_out(fold: tuple[int, int]) -> Column:
     return in_fold("doc_id", *fold).alias("held_out")
 

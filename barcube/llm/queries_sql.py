@@ -72,3 +72,90 @@ WITH split AS (
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
        max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN found USING (doc_id) GROUP BY doc_id, n_words"""
+
+
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
+
+def _assignment(round_no: int) -> str:
+    """The nearest entries of the codebooks after so many rounds, and the codebooks that they lead to."""
+    return f"""
+nearest_{round_no} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((value - centre) * (value - centre)) AS error
+    FROM components JOIN codebooks_{round_no} USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY error, entry) = 1
+), codebooks_{round_no + 1} AS MATERIALIZED (
+    SELECT part, place, entry, coalesce(floor(sum(value) / count(value))::BIGINT, centre) AS centre
+    FROM codebooks_{round_no} LEFT JOIN (FROM nearest_{round_no} JOIN components USING (vec_id, part))
+        USING (part, place, entry)
+    GROUP BY part, place, entry, centre
+)"""
+
+
+VECTOR_CODES = f"""
+WITH usable AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY vec_id) - 1 AS seniority FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, place, 8 * place // len(embedding) AS part,
+           floor(4096 * embedding[place + 1]::DOUBLE)::BIGINT AS value
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM usable)
+), codebooks_0 AS (
+    SELECT part, place, seniority AS entry, value AS centre
+    FROM components JOIN usable USING (vec_id) WHERE seniority < 16
+), {",".join(map(_assignment, range(7)))}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(error)::BIGINT AS error,
+       (sum(sum(error)) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place)) FROM codebooks_6) AS codebooks_sha256
+FROM nearest_6 JOIN usable USING (vec_id) GROUP BY vec_id, label"""
+
+# Sources stop in the order of their size per weight. Whichever number of them stops gives the highest level.
+SOURCE_TARGETS = f"""
+WITH sized AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER stopping - source_size))
+           / (sum(weight) OVER () - sum(weight) OVER stopping + weight) AS level
+    FROM sources WINDOW stopping AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
+
+DOCUMENT_WORDS = f"SELECT doc_id, {_WORDS} AS words FROM documents"
+
+
+def run_report(word_lists: str) -> str:
+    """Tries every distance between equal passages of six words, since a run repeats at least so many."""
+    return f"""
+WITH split AS MATERIALIZED ({word_lists}), placed AS MATERIALIZED (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), passages AS MATERIALIZED (
+    SELECT doc_id, place, string_agg(word, ' ') OVER six AS passage FROM placed
+    WINDOW six AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 5 FOLLOWING)
+    QUALIFY count(*) OVER six = 6
+), stretches AS (
+    SELECT doc_id, min(place) AS start, count(*) + 5 + period AS length, period
+    FROM (SELECT doc_id, a.place, b.place - a.place AS period,
+                 a.place - row_number() OVER (PARTITION BY doc_id, period ORDER BY a.place) AS stretch
+          FROM passages a JOIN passages b USING (doc_id, passage) WHERE a.place < b.place)
+    GROUP BY doc_id, period, stretch
+), runs AS MATERIALIZED (
+    SELECT doc_id, start, length, min(period) AS period FROM stretches WHERE length >= 2 * period GROUP BY ALL
+), listed AS (
+    SELECT doc_id, count(*) AS n_runs, first(runs ORDER BY length DESC, start, period) AS longest,
+           string_agg(concat(start, ',', length, ',', period, chr(10)), '' ORDER BY start, period) AS lines
+    FROM runs GROUP BY doc_id
+), collapsed AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS text FROM placed
+    ANTI JOIN (SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n_runs, 0) AS n_runs, longest.start, longest.length, longest.period,
+       1000 * longest.length // longest.period AS exponent_milli,
+       sha256(coalesce(lines, '')) AS runs_sha256, sha256(coalesce(text, '')) AS collapsed_sha256
+FROM split LEFT JOIN listed USING (doc_id) LEFT JOIN collapsed USING (doc_id)"""
+
+
+PERIODIC_RUNS = run_report(DOCUMENT_WORDS)

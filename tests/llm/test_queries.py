@@ -15,6 +15,9 @@ STATEMENTS = {
     queries.near_duplicate_embeddings: queries_sql.VECTOR_CLASSES,
     queries.archived_pages: queries_sql.RESPONSES_AND_REVISITS,
     queries.license_findings: queries_sql.BASE_PHRASE_PLACES,
+    queries.compressed_embeddings: queries_sql.VECTOR_CODES,
+    queries.source_mixture: queries_sql.SOURCE_TARGETS,
+    queries.periodic_runs: queries_sql.PERIODIC_RUNS,
 }
 # For each learning job: the table and column that it predicts, its fold, and its result's column.
 LEARNERS = {
