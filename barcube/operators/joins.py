@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from barcube.functions.columns import derive
-from barcube.sources.scratch import materialize_and_measure
+from barcube.functions.columns import derive, summarize
+from barcube.functions.text import literal
+from barcube.sources.scratch import materialize, materialize_and_measure
 
 MAX_BROADCAST_BYTES = 16 << 20
 _ROW_OVERHEAD_BYTES = 32
+_MAX_PUSHED_KEYS = 2000
+
+# A Bloom filter has up to 64 MB in pages of Spark's bitmap size. Slices of a key's hash name its page and bits.
+_MAX_FILTER_PAGES = 1 << 14
+_PAGE_BITS = 1 << 15
+_BITS_PER_KEY = 32
+_BIT_SHIFTS = (19, 34, 49)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,10 +42,60 @@ def by_size(table: DataFrame) -> DataFrame:
     For tables whose size Spark would misjudge, as it does after an `explode`. The weight is that of
     the rows in memory, since files of repetitive text say little about it.
     """
+    table, _, is_small = _weighed(table)
+    return table.hint("broadcast" if is_small else "merge")
+
+
+def skim(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of a Parquet table whose `key`, a text or a whole number, is in `wanted`; join next.
+
+    A short list of keys reaches the reader, which passes over the row groups and pages that can't hold any.
+    A long list would leave it few to pass over.
+    """
+    keys = [row[0] for row in wanted.select(key).dropna().distinct().limit(_MAX_PUSHED_KEYS + 1).collect()]
+    if len(keys) > _MAX_PUSHED_KEYS:
+        return stored
+    listed = ", ".join(literal(value) if isinstance(value, str) else f"{value}L" for value in keys)
+    return stored.where(f"{key} IN ({listed})" if keys else "false")
+
+
+def sift(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
+    """A 'semi' or 'anti' join of wide rows, such as texts, with the one column of `listed`.
+
+    If that is too large to broadcast, a Bloom filter of bounded size is broadcast instead, and only the
+    rows that it can't rule out are shuffled. It fills up at a few hundred million keys.
+    """
+    listed, count, is_small = _weighed(listed)
+    key = key.cast(listed.schema[0].dataType)
+    if is_small:
+        return rows.join(listed.hint("broadcast"), key == listed[0], how)
+
+    pages = min(1 << (count * _BITS_PER_KEY // _PAGE_BITS).bit_length(), _MAX_FILTER_PAGES)
+    page, bits = _filter_places(listed[0], pages)
+    marks = listed.select(page.alias("page"), F.array(*bits).alias("bits")).repartition("page")
+    bloom = materialize(summarize(derive(marks, bit="explode(bits)"), ["page"], bitmap="bitmap_construct_agg(bit)"))
+
+    page, bits = _filter_places(key, pages)
+    may_be_listed = page == bloom["page"]
+    for bit in bits:
+        byte = F.conv(F.hex(F.substring(bloom["bitmap"], F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+        may_be_listed &= F.getbit(byte, bit % 8) == 1
+    exact = rows.join(bloom.hint("broadcast"), may_be_listed, "semi").join(listed.hint("merge"), key == listed[0], how)
+    return exact if how == "semi" else exact.union(rows.join(bloom.hint("broadcast"), may_be_listed, "anti"))
+
+
+def _filter_places(key: Column, pages: int) -> tuple[Column, list[Column]]:
+    hashed = F.xxhash64(key)
+    bits = [F.shiftrightunsigned(hashed, shift).bitwiseAND(_PAGE_BITS - 1).cast("int") for shift in _BIT_SHIFTS]
+    return hashed.bitwiseAND(pages - 1), bits
+
+
+def _weighed(table: DataFrame) -> tuple[DataFrame, int, bool]:
+    """The table as written, its number of rows, and whether it may be broadcast."""
     fields = [_bytes_in_memory(f"`{field.name}`", field.dataType) for field in table.schema]
     weight = f"coalesce(sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(fields)}), 0)"
-    table, size = materialize_and_measure(table, weight=weight)
-    return table.hint("broadcast" if size["weight"] <= MAX_BROADCAST_BYTES else "merge")
+    table, size = materialize_and_measure(table, rows="count(*)", weight=weight)
+    return table, size["rows"], size["weight"] <= MAX_BROADCAST_BYTES
 
 
 def _bytes_in_memory(value: str, kind: DataType) -> str:

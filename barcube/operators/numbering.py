@@ -12,10 +12,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
-from barcube.operators.joins import by_size
+from barcube.operators.joins import MAX_BROADCAST_BYTES, by_size
 from barcube.sources.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above its lowest 33 bits.
@@ -39,7 +38,7 @@ def number_marked(
     """Replace stored marks by the numbers from `after + 1`.
 
     `sections` are leading sort columns whose values may have been marked by different writes.
-    The offsets take one row per written file, so they are safe to collect and to broadcast.
+    The offsets take one row per written file, so they are no larger than Spark's own list of them.
     """
     keys = [*sections, "_run"]
     stored = derive(stored, _run=_RUN)
@@ -48,7 +47,8 @@ def number_marked(
     sizes = runs["size"].to_numpy()
     shifts = after + 1 + sizes.cumsum() - sizes - runs["first_mark"].to_numpy()
     offsets = runs.select(keys).append_column("_shift", pa.array(shifts, pa.int64()))
-    shifted = stored.join(F.broadcast(stored.sparkSession.createDataFrame(offsets)), keys)
+    strategy = "broadcast" if offsets.nbytes <= MAX_BROADCAST_BYTES else "merge"
+    shifted = stored.join(stored.sparkSession.createDataFrame(offsets).hint(strategy), keys)
     numbered = derive(shifted, **{name: "sort_mark + _shift"})
     return Numbered(numbered.drop("_run", "_shift", "sort_mark"), int(sizes.sum()))
 

@@ -12,6 +12,25 @@ def rows_of(result, *columns):
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def metrics_of(result):
+    """Run a DataFrame, and give each node of its final plan with its metrics."""
+    result.collect()
+    as_java = result.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    waiting = [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        yield node, {name: metric.value() for name, metric in as_java(node.metrics()).items()}
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        else:
+            waiting.extend([node.plan()] if node.nodeName().endswith("QueryStage") else as_java(node.children()))
+
+
+def rows_shuffled_with(result, column):
+    nodes = (metrics for node, metrics in metrics_of(result) if column in list(node.schema().fieldNames()))
+    return sum(metrics.get("shuffleRecordsWritten", 0) for metrics in nodes)
+
+
 def in_order(rows):
     def exact_part(row):
         return [(value is not None, value) for value in row if not isinstance(value, float)]
