@@ -7,6 +7,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 from urllib.parse import quote
 
 from barcube.llm.zip_directory import DamagedArchive
@@ -17,6 +18,13 @@ _GZIP_MAGIC, _GZIP = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 _URL = re.compile(r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)([^#]*)")
 
 
+class Revisit(NamedTuple):
+    """Stands in for a payload of `size` bytes that the response of another page holds."""
+
+    page_id: int
+    size: int
+
+
 def record_id(page_id: int | None, digest: str) -> str:
     """The same for the same page and payload, so a revisit can name a response in another file."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}:{digest}').urn}>"
@@ -27,14 +35,14 @@ def target_uri(url: str | None) -> str:
     return quote(url, safe="%/:?#[]@!$&'()*+,;=") if url else "about:blank"
 
 
-def build_record(
-    page_id: int | None, uri: str, payload: bytes, digest: str, date: str, revisits: int | None
-) -> bytes:
-    """A gzipped response, or a revisit without the payload if `revisits` names the response's page."""
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    block = block.encode() + _BLANK_LINE + (payload if revisits is None else b"")
+def build_record(page_id: int | None, uri: str, content: bytes | Revisit, digest: str, date: str) -> bytes:
+    """A gzipped response with its payload, or a revisit."""
+    is_revisit = isinstance(content, Revisit)
+    payload, size = (b"", content.size) if is_revisit else (content, len(content))
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}"
+    block = block.encode() + _BLANK_LINE + payload
     headers = {
-        "WARC-Type": "response" if revisits is None else "revisit",
+        "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(page_id, digest),
         "WARC-Date": date,
         "WARC-Target-URI": uri,
@@ -44,8 +52,8 @@ def build_record(
     }
     if page_id is not None:
         headers["WARC-Page-ID"] = page_id
-    if revisits is not None:
-        headers |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(revisits, digest)}
+    if is_revisit:
+        headers |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(content.page_id, digest)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items())])
     return zlib.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE, 1, _GZIP)
 

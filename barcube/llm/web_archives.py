@@ -23,7 +23,6 @@ from operator import itemgetter
 from posixpath import basename
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,9 +31,10 @@ from pyspark.sql.types import StructType
 from barcube.functions.columns import derive, summarize
 from barcube.llm import warc
 from barcube.llm.zip_directory import STORED, DamagedArchive, data_offset, member_chunks, read_directory, read_range
-from barcube.operators.joins import by_size, lookup
+from barcube.operators.joins import lookup, sift
 from barcube.sources.files import FileSystem
-from barcube.sources.scratch import materialize_and_measure
+from barcube.sources.scratch import materialize, materialize_and_measure
+from barcube.sources.task_files import arrow_location
 
 _PACKAGES = "package string, records long"
 _INDEX = "package string, member string, url string, offset long, length long"
@@ -64,6 +64,7 @@ def write_packages(
     Every task attempt writes files of its own, and a manifest that Spark commits names the ones that
     count, so a lost executor neither loses nor doubles records. Null html is empty and a null URL is
     `about:blank`. Repeated rows give repeated records, and a page without an id is always a response.
+    A page of any length is one record, other columns are ignored, and no pages give no packages.
     """
     spark = pages.sparkSession
     location = FileSystem(spark, folder).uri(folder)
@@ -71,9 +72,9 @@ def write_packages(
     pages = pages.selectExpr("page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload")
     pages = derive(pages, digest="unhex(sha2(payload, 256))")
     large = pages.where(f"length(payload) >= {min_revisit_bytes}")
-    repeated = summarize(large, ["digest"], original="min(page_id)", last="max(page_id)").where("original < last")
-    pages = pages.join(by_size(repeated.drop("last")), "digest", "left")
-    pages = derive(pages, revisits="IF(original < page_id, original, NULL)")
+    revisits = materialize(_revisits(large.selectExpr("page_id", "url", "digest", "length(payload) AS size")))
+    responses = sift(pages, F.struct("page_id", "digest"), revisits.selectExpr("struct(page_id, digest) page"), "anti")
+    pages = derive(responses, size="length(payload)").unionByName(revisits, allowMissingColumns=True)
 
     def write(rows: Iterator[dict]) -> Iterator[dict]:
         for first in rows:
@@ -141,9 +142,16 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return full.unionByName(lookup(records.where(is_revisit).drop("original"), responses, ["refers_to"]))
 
 
+def _revisits(pages: DataFrame) -> DataFrame:
+    """The pages that have the digest of a lesser one, which each `revisits`. No payload is needed for that."""
+    pages = materialize(pages)
+    repeated = summarize(pages, ["digest"], revisits="min(page_id)", last="max(page_id)").where("revisits < last")
+    return lookup(pages, repeated.drop("last"), ["digest"], "inner").where("revisits < page_id")
+
+
 def _write_package(package: str, pages: Iterator[dict], date: str, package_bytes: int) -> int:
     """Write pages until they run out or the package is full, and return their number."""
-    files, path = ArrowFileSystem.from_uri(package)
+    files, path = arrow_location(package)
     files.create_dir(path.rpartition("/")[0])
     index, page_list = [], [{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}]
     checksum, size = hashlib.sha256(), 0
@@ -151,7 +159,8 @@ def _write_package(package: str, pages: Iterator[dict], date: str, package_bytes
         with archive.open(_WARC_MEMBER, "w", force_zip64=True) as member:
             for page in pages:
                 uri, digest = warc.target_uri(page["url"]), page["digest"].hex()
-                record = warc.build_record(page["page_id"], uri, page["payload"], digest, date, page["revisits"])
+                content = page["payload"] if page["revisits"] is None else warc.Revisit(page["revisits"], page["size"])
+                record = warc.build_record(page["page_id"], uri, content, digest, date)
                 mime = "text/html" if page["revisits"] is None else "warc/revisit"
                 place = {"filename": basename(_WARC_MEMBER), "offset": size, "length": len(record)}
                 index.append(warc.index_line(uri, date, mime=mime, status=200, digest=f"sha256:{digest}", **place))
@@ -213,7 +222,7 @@ def _read_stretch(file: pa.NativeFile, ranges: list[dict]) -> Iterator[dict]:
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
     """The package for range reads. Whatever turns out wrong with its content is reported with its name."""
-    files, path = ArrowFileSystem.from_uri(package)
+    files, path = arrow_location(package)
     with files.open_input_file(path) as file:
         try:
             yield file

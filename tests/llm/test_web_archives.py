@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from barcube.llm import warc
+from barcube.llm import warc, web_archives
 from barcube.llm.web_archives import find_packages, index_packages, read_records, resolve_revisits, write_packages
 from barcube.llm.zip_directory import DamagedArchive, member_chunks, read_directory
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, rows_of, rows_shuffled_with
 from tests.llm.corpus import SCHEMAS, frame, prose, with_clashing_columns
 
 
@@ -85,10 +85,19 @@ def test_pages_survive_a_round_trip_through_many_packages(spark, tmp_path):
     )
 
 
+def test_where_nothing_is_broadcast_responses_are_not_shuffled(spark, tmp_path, forbid_broadcasts, monkeypatch):
+    forbid_broadcasts()
+    map_rows, written = web_archives._map_rows, []
+    monkeypatch.setattr(web_archives, "_map_rows", lambda rows, *rest: written.append(rows) or map_rows(rows, *rest))
+    pages = frame(spark, ((page, None, prose(40, max(page, 20))) for page in range(500)), SCHEMAS["pages"])
+    assert rows_of(write_packages(pages, str(tmp_path / "out")), "sum(records)") == [(500,)]
+    assert 20 <= rows_shuffled_with(written[0], "payload") < 25
+
+
 def foreign_package(method):
     """Plain and gzipped WARC files, a gzipped index, and bytes that fail whoever reads too much."""
     plain = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n u:1\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
-    packed = warc.build_record(None, "u:2", b"there", "0", "2024-01-01T00:00:00Z", None)
+    packed = warc.build_record(None, "u:2", b"there", "0", "2024-01-01T00:00:00Z")
     places = [("u:1", "a.warc", 7, len(plain)), ("u:2", "b.warc.gz", 0, len(packed)), ("u:bad", "a.warc", 0, 7)]
     lines = [warc.index_line(url, "2024", filename=name, offset=str(at), length=size) for url, name, at, size in places]
     index = b"".join(gzip.compress(line.encode()) for line in ["!meta 0 {}\n", *lines])
