@@ -88,17 +88,13 @@ class LanguageModel:
     """By language and script, whether the language is written in it."""
 
 
-def fit_languages(
-    docs: DataFrame, *, max_languages: int = 256, text_col: str = "text", language_col: str = "lang"
-) -> LanguageModel:
+def fit_languages(docs: DataFrame, *, text_col: str = "text", language_col: str = "lang") -> LanguageModel:
     """Learn from every row that has a language and at least one letter.
 
-    The model takes 128 kB per language. More than `max_languages` raise `ValueError`.
+    The model takes 128 kB for each language that it meets, however much text there is.
     """
     examples = docs.select(F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language"))
     examples = examples.where("language IS NOT NULL")
-    if examples.select("language").distinct().count() > max_languages:
-        raise ValueError(f"{language_col} has more than {max_languages} values")
     counts = examples.mapInArrow(_count_partition, "language string, bucket int, count long")
     counts = summarize(counts, ["language", "bucket"], count="sum(count)").toArrow()
 
@@ -126,7 +122,7 @@ def identify_languages(
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
     learned. Words in a script that no language uses join the span around them and add nothing to the
-    score. Every row is labelled on its own.
+    score. Every row is labelled on its own, over its whole text however long, and no rows give no rows.
     """
     if switch_penalty < 0:
         raise ValueError("the switching penalty can't be negative")

@@ -1,5 +1,8 @@
 """The languages here are made up, each from its own syllables."""
 
+import math
+import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -63,6 +66,31 @@ def test_spans_follow_passages_and_scripts_but_not_stray_words(spark, model):
     assert main == "north" and score == pytest.approx(0.8, abs=0.05)
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        fit_languages(frame(spark, [("a", "x"), ("b", "y"), ("c", "z")], EXAMPLES), max_languages=2)
+def test_three_hundred_languages_are_told_apart(spark):
+    letters = ["".join(pair) for pair in product("abcdefghijklmnopqrstuvwxyz", repeat=2)]
+    syllables = {f"lang{n}": list(np.random.default_rng(n).choice(letters, 6)) for n in range(300)}
+    taught, unseen = ([(prose(60, seed, own), name) for name, own in syllables.items()] for seed in (0, 1))
+    labelled = identify_languages(frame(spark, unseen, EXAMPLES), fit_languages(frame(spark, taught, EXAMPLES)))
+    assert rows_of(labelled, "count_if(lang = lang_pred)") == [(300,)]
+
+
+def test_mixed_texts_get_the_labels_of_plain_counts_and_the_best_of_all_paths(spark):
+    def grams(text):
+        padded = [f" {word} " for word in re.findall(r"\w+", text.lower())]
+        return [word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - n + 1)]
+
+    names, floor = ("north", "south"), 0.01 / 2**16
+    examples = [(written_in(name, 3000), name) for name in names]
+    counts = [Counter(grams(text)) for text, _ in examples]
+    shares = [{gram: count / own.total() for gram, count in own.items()} for own in counts]
+    texts = [" ".join(written_in(names[(n + at) % 2], 1 + n % (3 + at), n) for at in range(3)) for n in range(30)]
+    model = fit_languages(frame(spark, examples, EXAMPLES))
+    for row in identify_languages(frame(spark, enumerate(texts)), model).collect():
+        words = list(re.finditer(r"\w+", row.text))
+        scores = [[sum(math.log(own.get(g, 0) + floor) for g in grams(w[0])) / 4 for w in words] for own in shares]
+        found = [next(names.index(span.lang) for span in row.spans if word.end() <= span.end) for word in words]
+        paths = np.array([found, *product(range(2), repeat=len(words))])
+        values = np.array(scores)[paths, np.arange(len(words))].sum(axis=1) - 20 * (np.diff(paths) != 0).sum(axis=1)
+        assert values[0] > values.max() - 0.5
+        letters = np.bincount(found, [len(word[0]) for word in words], 2)
+        assert letters[names.index(row.lang_pred)] == letters.max()
