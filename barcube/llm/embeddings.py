@@ -8,6 +8,11 @@ every cell whose plane is that near, and each cell joins its residents to its re
 
 The same holds for any set of vectors, so a crowded cell is split again around pivots of its own, and
 cells stay small however large the table is. A cluster that no pivots can take apart is tiled instead.
+
+In hundreds of dimensions every vector is near every such plane, and only many pivots together say much. So
+within a tile, the distances to a few dozen pivots place each vector in a space of that many dimensions,
+where no distance is greater than the true one (Connor et al., "High-Dimensional Simplexes for Supermetric
+Search", 2017). Only the pairs that are within r there are compared in full.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ _MATRIX_ENTRIES = 1 << 20
 # A cell is crowded if it has this many times the residents that it should have.
 _CROWDING = 4
 _MAX_DEPTH = 8
+# Up to this many, pivots grow with the root of the vectors. Each one more adds to the visits.
+_FEW_PIVOTS = 16
 # How many members of a cell show whether its pivots are worth using.
 _TRIAL_ROWS = 512
 
@@ -58,12 +65,13 @@ def near_duplicate_vectors(
     `min_cosine`. Without `label_col`, all are compared. `n_links` counts direct links, `component_id`
     is the least id that links reach, and that vector is `kept`.
 
-    A label's vectors are split into cells of about `cell_rows`, around at most `max_pivots` at a time.
+    A label's vectors are split into cells of at most about `cell_rows`, around up to `max_pivots` at a time.
     Cells that are larger all the same are tiled in blocks of `block_rows`. These three numbers change
     the cost and never the result.
 
     A vector links with nothing if it or its label is null, it is empty or zero, or a component is
-    null or not finite. Repeated rows count as copies of each other. Rows without an id are left out.
+    null or not finite. Repeated rows count as copies of each other. Rows without an id are left out,
+    other columns are ignored whatever their names, and no rows give no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -101,8 +109,9 @@ def _cell_members(originals: DataFrame, radius: float, cell_rows: int, max_pivot
     """
     nothing = "CAST(array() AS array<int>)"
     members, key = derive(originals, passive="false", came_from=nothing, higher_cells=nothing), ["label", "dimensions"]
-    is_crowded = f"active_rows > {_CROWDING * cell_rows}"
     for depth in range(_MAX_DEPTH + 1):
+        # Every label is split that has two vectors for pivots and two to try them on.
+        is_crowded = f"active_rows > {_CROWDING * cell_rows if depth else 3}"
         cells = summarize(members, key, active_rows="count_if(NOT passive)", passive_rows="count_if(passive)")
         cells = cells.where("active_rows > 0").sortWithinPartitions(*key)
         cells = by_size(derive(cells, depth=str(depth), cell="monotonically_increasing_id()"))
@@ -120,9 +129,10 @@ def _cell_members(originals: DataFrame, radius: float, cell_rows: int, max_pivot
 
 
 def _draw_pivots(members: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """Pivots from a sample of each cell, unless the rest of the sample shows that they don't halve its work.
+    """Pivots from a sample of each cell, unless the rest of the sample shows that they save too little.
 
-    `shares` says in how many parts the cell's members are to be placed.
+    A label's own pivots must save a quarter of its meetings, and further ones half of a cell's. `shares` says
+    in how many parts the cell's members are to be placed.
     """
 
     def choose(sample: pa.Table) -> pa.Table:
@@ -132,18 +142,19 @@ def _draw_pivots(members: DataFrame, radius: float, cell_rows: int, max_pivots:
         home, near = _nearby_cells(vectors[count:], vectors[:count], radius)
         meetings = near.sum(axis=0)[home].sum() - len(home)
         unsplit = len(home) * (len(home) - 1) * sample["active_share"][0].as_py()
-        return sample.select(["cell", "shares", "lot", "vector"]).slice(0, count if 2 * meetings < unsplit else 0)
+        worth_it = meetings < (0.5 if sample["depth"][0].as_py() else 0.75) * unsplit
+        return sample.select(["cell", "shares", "lot", "vector"]).slice(0, count if worth_it else 0)
 
     size = "(active_rows + passive_rows)"
     sample = members.selectExpr(
-        "cell",
+        *("cell", "depth"),
         f"ceil({size} / {_CROWDING * max(cell_rows, max_pivots)}) AS shares",
         "xxhash64(depth, vector) AS lot",
         "vector",
-        f"least(ceil({size} / {cell_rows}), {max_pivots}) AS wanted",
+        f"least(ceil(greatest({size} / {cell_rows}, least(sqrt({size}), {_FEW_PIVOTS}))), {max_pivots}) AS wanted",
         f"active_rows / {size} AS active_share",
     ).where(f"pmod(lot, {size}) < wanted + {_TRIAL_ROWS}")
-    return sample.groupBy("cell").applyInArrow(choose, sample.drop("wanted", "active_share").schema)
+    return sample.groupBy("cell").applyInArrow(choose, sample.drop("depth", "wanted", "active_share").schema)
 
 
 def _place(members: DataFrame, pivots: DataFrame, radius: float, first_number: int) -> DataFrame:
@@ -191,14 +202,14 @@ def _join_tile(min_cosine: float, tile: pa.RecordBatch, left: slice, right: slic
     vectors = _matrix(tile["vector"])
     unit = _unit(vectors)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links, roots = np.zeros(len(tile)), np.arange(len(tile))
+    links, roots, images = np.zeros(len(tile)), np.arange(len(tile)), pivot_images(unit, min_cosine)
     for rows, columns in slabs(left, right):
-        cosines = unit[rows] @ unit[columns].T
-        first, second = ordered_pairs(cosines >= min_cosine - _ROUNDING, rows, columns)
+        first, second = ordered_pairs(images[rows] @ images[columns].T >= min_cosine - _ROUNDING, rows, columns)
         if not len(first):
             continue
-        linked = ~_counted_elsewhere(tile, first, second)
-        close = np.flatnonzero(cosines[first - rows.start, second - columns.start] < min_cosine + _ROUNDING)
+        cosines = _dot_products(unit, first, second)
+        linked = (cosines >= min_cosine - _ROUNDING) & ~_counted_elsewhere(tile, first, second)
+        close = np.flatnonzero(linked & (cosines < min_cosine + _ROUNDING))
         for part in portions(np.full(len(close), vectors.shape[1]), _MATRIX_ENTRIES):
             linked[close[part]] &= _cosines(vectors[first[close[part]]], vectors[second[close[part]]]) >= min_cosine
         first, second = first[linked], second[linked]
@@ -211,6 +222,25 @@ def _join_tile(min_cosine: float, tile: pa.RecordBatch, left: slice, right: slic
     return found.filter(links > 0)
 
 
+def pivot_images(unit: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Shorter unit vectors whose cosines are at least those of the given ones, the first of which are pivots.
+
+    An image is a vector's position in the span of the pivots, and its height above that. There are enough pivots
+    to keep three times the squared radius between two unrelated vectors.
+    """
+    count = 8 + math.ceil(3 * (1 - min_cosine) * unit.shape[1])
+    if count >= min(unit.shape):
+        return unit
+    positions = unit @ np.linalg.qr(unit[:count].T).Q
+    return np.column_stack([positions, np.sqrt(1 + _ROUNDING - (positions**2).sum(axis=1))])
+
+
+def _dot_products(unit: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Those of the pairs of rows, from one matrix product over the rows that are in any."""
+    rows, columns = (np.bincount(ends, minlength=len(unit)) > 0 for ends in (first, second))
+    return (unit[rows] @ unit[columns].T)[rows.cumsum()[first] - 1, columns.cumsum()[second] - 1]
+
+
 def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Matrix products round differently from tile to tile, so close calls are all made by this formula."""
     a, b = _rescaled(first), _rescaled(second)

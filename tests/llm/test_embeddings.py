@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from barcube.llm.embeddings import near_duplicate_vectors
+from barcube.llm import queries
+from barcube.llm.embeddings import near_duplicate_vectors, pivot_images
 from barcube.llm.tiles import map_tiles
 from tests.comparing import rows_of
 from tests.llm.corpus import frame, least_reachable, with_clashing_columns
@@ -11,6 +12,19 @@ from tests.llm.corpus import frame, least_reachable, with_clashing_columns
 VECTORS = "vec_id long, embedding array<double>, label int"
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """Gets the members of the cells of each join."""
+    noted = []
+
+    def noting_members(members, *arguments):
+        noted.append(members)
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr("barcube.llm.embeddings.map_tiles", noting_members)
+    return noted
+
+
 @pytest.mark.parametrize(("dimensions", "min_cosine", "max_pivots"), [(3, 0.98, 1024), (8, 0.75, 1024), (4, 0.99, 8)])
 def test_links_across_many_cells_and_in_a_hot_one_match_brute_force(spark, dimensions, min_cosine, max_pivots):
     chance = np.random.default_rng(dimensions)
@@ -29,19 +43,14 @@ def test_links_across_many_cells_and_in_a_hot_one_match_brute_force(spark, dimen
     assert rows_of(found) == expected
 
 
-def test_crowded_cells_are_split_again_and_every_link_still_counts_once(spark, monkeypatch, forbid_broadcasts):
+def test_crowded_cells_are_split_again_and_every_link_still_counts_once(spark, tiled, forbid_broadcasts):
     forbid_broadcasts()
-    chance, tiled = np.random.default_rng(0), []
+    chance = np.random.default_rng(0)
     vectors = np.vstack([chance.standard_normal((2000, 3)), 1 + 0.001 * chance.standard_normal((200, 3))])
     labels = np.arange(len(vectors)) // 2000
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = ((unit @ unit.T >= 0.995) & (labels[:, None] == labels)).sum(axis=1) - 1
 
-    def noting_members(members, *arguments):
-        tiled.append(members)
-        return map_tiles(members, *arguments)
-
-    monkeypatch.setattr("barcube.llm.embeddings.map_tiles", noting_members)
     rows = frame(spark, zip(range(len(unit)), vectors.tolist(), labels.tolist()), VECTORS)
     found = near_duplicate_vectors(rows, 0.995, cell_rows=20, max_pivots=8)
     assert rows_of(found, "vec_id", "n_links") == list(enumerate(links))
@@ -50,6 +59,26 @@ def test_crowded_cells_are_split_again_and_every_link_still_counts_once(spark, m
     assert rows_of(tiled[0].where("node >= 2000"), "max(depth)", "count(*)") == [(0, 200)]
 
 
+def test_even_the_small_labels_of_the_sample_data_are_split_into_cells(spark, data_root, tiled):
+    queries.near_duplicate_embeddings(spark, str(data_root / "sf0.01"))
+    [(depth, cells)] = rows_of(tiled[0], "min(depth)", "count(DISTINCT cell)")
+    assert depth == 1 and cells >= 60
+
+
+def test_pivots_rule_out_nearly_all_pairs_in_768_dimensions_and_lose_no_link(spark):
+    chance = np.random.default_rng(0)
+    vectors = chance.standard_normal((900, 768))
+    vectors[600:] = vectors[:300] + 0.203 * chance.standard_normal((300, 768))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    images = pivot_images(unit, 0.98)
+    assert images.shape[1] < 768 / 12 and (images @ images.T >= unit @ unit.T).all()
+    assert np.triu(images @ images.T >= 0.98, 1).sum() < 320
+
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), VECTORS), label_col=None)
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate(links)) and 200 < links.sum() < 400
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
