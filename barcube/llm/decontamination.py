@@ -1,10 +1,13 @@
 """Finding benchmark items in a corpus, even with other numbers, names and units in them.
 
-Documents and items become `templates`, and their windows of tokens are joined by hash. Windows at the
+Documents and items become `templates`, and their `template_windows` are joined by hash. Windows at the
 same shift form an alignment, which counts if its slots are filled consistently: where the item
 repeats a value the document must repeat one too, and the other way round. Each window is also hashed
 as it stands, so a verbatim copy is found whatever its capitalisation does to its names.
 
+Words that items of different templates share, such as an instruction, are *boilerplate*. Only the rest of an
+item gives it away, unless next to nothing is left; then a document must hold all of it.
+
 A Bloom filter of bounded size keeps nearly all of the corpus's windows out of the join. It has no
 false negatives, and the join removes its false positives. The windows that are left of a document are
 its *evidence*. Documents with equal evidence are matched once, so a passage or template that many
@@ -13,8 +16,9 @@ documents share with many items isn't multiplied out.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
-from barcube.llm.arrays import chain, lists, offsets, ragged, structs, window_hashes
-from barcube.llm.templates import Templates, canonicalize
-from barcube.llm.text import Words, text_function
-from barcube.operators.joins import by_size, lookup
+from barcube.llm.template_windows import ITEM, VERBATIM, WINDOWS, document_windows, item_windows
+from barcube.llm.templates import canonicalize
+from barcube.llm.text import text_function
+from barcube.operators.joins import by_size, lookup, sift
 from barcube.sources.scratch import materialize, materialize_and_measure
 
-_WINDOWS = """array<struct<hash: long, position: long, width: long, text_tokens: long, verbatim: boolean,
-                            slots: array<long>>>"""
 _MAX_FILTER_WORDS = 1 << 20
 # A window sets three bits of one word of the filter. They are named by six bits of its hash each.
 _FILTER_SHIFTS = (46, 52, 58)
@@ -40,7 +42,7 @@ class MatchRules:
     window: int = 8
     """Tokens per window. A shorter item is one window."""
     min_item_tokens: int = 5
-    """Shorter items can't be told from ordinary prose, and match nothing."""
+    """Shorter items can't be told from ordinary prose, and match only a whole line or text, word for word."""
     min_matched_tokens: int = 13
     """How much of an item a document must hold, unless it holds all of it."""
     min_consistency: float = 0.75
@@ -61,11 +63,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and item of `benchmark` (`item_id`, `text`) that it holds.
 
-    Gives the document's id, `item_id`, the item's `matched_tokens`, their share as `coverage`, and
-    `reparameterised`, if part of the match has other values. Of items with one text, the least id
-    stands for all.
+    Gives the document's id, `item_id`, the item's `matched_tokens` outside boilerplate, their share as
+    `coverage`, and `reparameterised`, if part of the match has other values. Of items with one text, the
+    least id stands for all.
 
-    Null and empty texts match nothing. Rows with one id, or without any, count as one document.
+    Null and empty texts match nothing, and long ones are searched to their end. Rows with one id, or without
+    any, count as one document. Other columns are ignored, and an empty table on either side gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     evidence, leaks = _leaks_by_evidence(texts, benchmark, rules)
@@ -113,116 +116,96 @@ def drop_contaminated(
     digest = F.unhex(F.md5(docs[text_col]))
     texts = docs.select(digest.alias("doc"), docs[text_col].alias("text"))
     evidence, leaks = _leaks_by_evidence(texts, benchmark, rules)
-    leaky = by_size(lookup(evidence, leaks.select("evidence").distinct(), ["evidence"], "semi").select("doc"))
-    return docs.join(leaky, digest == leaky["doc"], "left_anti")
+    leaky = lookup(evidence, leaks.select("evidence").distinct(), ["evidence"], "semi")
+    return sift(docs, digest, leaky.select("doc"), "anti")
 
 
 def _leaks_by_evidence(texts: DataFrame, benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame]:
     """Each `doc` that has a window of some item with a digest of its `evidence`, and the leaks per digest."""
-    items = summarize(benchmark.select("item_id", "text"), ["text"], item_id="min(item_id)")
-    item_windows = text_function(lambda texts: _item_windows(canonicalize(texts), rules), _WINDOWS)
-    index, shape = materialize_and_measure(
-        items.select("item_id", F.inline(item_windows("text"))), windows="count(*)", widths="collect_set(width)"
-    )
-    found = _known_windows(texts, index, shape["windows"], sorted(shape["widths"]) or [rules.window])
+    items, index, widths = _index_items(benchmark, rules)
+    found = _known_windows(texts, index, widths, rules)
 
-    origins = summarize(found, ["owner"], origin="min(found_at)")
+    origins = summarize(found, ["owner", "reading"], origin="min(found_at)")
     halves = ", ".join(f"bit_xor(xxhash64({half}, hash, found_at - origin, found_slots))" for half in (0, 1))
-    evidence = summarize(lookup(found, origins, ["owner"], "inner"), ["owner"], evidence=f"struct({halves})")
-    evidence = materialize(evidence)
+    placed = lookup(found, origins, ["owner", "reading"], "inner")
+    evidence = materialize(summarize(placed, ["owner"], evidence=f"struct({halves})"))
     examples = lookup(found, summarize(evidence, ["evidence"], owner="min(owner)"), ["owner"], "inner")
-    return evidence.select("owner.doc", "evidence"), _consistent_matches(examples.join(by_size(index), "hash"), rules)
+    matches = _consistent_matches(examples.join(index, ["hash", "reading"]), rules)
+    return evidence.select("owner.doc", "evidence"), _leaks(lookup(matches, items, ["item"], "inner"))
+
+
+def _index_items(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Each distinct `item` with its `counted` tokens and how many are `needed`; their windows; the widths."""
+    describe = text_function(lambda texts: item_windows(canonicalize(texts), rules.window, rules.min_item_tokens), ITEM)
+    texts = summarize(benchmark.select("item_id", "text"), ["text"], item_id="min(item_id)")
+    described, shape = materialize_and_measure(
+        derive(texts, read=describe("text")).selectExpr("xxhash64(text) AS item", "item_id", "read.*"),
+        widths="array_distinct(flatten(collect_set(IF(text_tokens > 0, widths, NULL))))",
+    )
+    windows = described.selectExpr("item", "template", "inline(windows)")
+    owners = summarize(windows, ["hash"], is_boilerplate="min(template) < max(template)")
+    windows = materialize(lookup(windows, owners.hint("merge"), ["hash"], "inner").drop("template"))
+
+    shared = summarize(windows.where("is_boilerplate"), ["item"], shared="flatten(collect_set(sequence(first, last)))")
+    items = derive(described.join(shared, "item", "left"), tokens="sequence(0, text_tokens - 1)")
+    items = derive(items, own="coalesce(array_except(tokens, shared), tokens)")
+    items = derive(items, has_own=f"size(own) >= {rules.min_item_tokens}").selectExpr(
+        *("item", "item_id", "has_own"),
+        "IF(has_own, own, tokens) AS counted",
+        f"IF(has_own, least(size(own), {rules.min_matched_tokens}), text_tokens) AS needed",
+    )
+    telling = windows.join(items, "item").where("NOT (is_boilerplate AND has_own)")
+    return items, by_size(telling.select(windows.columns).drop("is_boilerplate")), shape["widths"]
 
 
-def _known_windows(texts: DataFrame, index: DataFrame, windows: int, widths: Sequence[int]) -> DataFrame:
+def _known_windows(texts: DataFrame, index: DataFrame, widths: Sequence[int], rules: MatchRules) -> DataFrame:
     """The distinct windows of each document that the index has too. Verbatim ones count wherever they stand.
 
     The id is wrapped as `owner`, so that a null one joins like any other.
     """
-    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index, windows))
+    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(index, index.count()))
 
     def likely_windows(texts: pa.Array) -> pa.Array:
-        return _windows(canonicalize(texts), widths, lambda hashes, _: _may_hold(bloom.value, hashes))
+        return document_windows(canonicalize(texts), widths, rules.min_item_tokens, partial(_may_hold, bloom.value))
 
-    likely = texts.select("doc", F.inline(text_function(likely_windows, _WINDOWS)("text")))
+    likely = texts.select("doc", F.inline(text_function(likely_windows, WINDOWS)("text")))
     known = likely.join(by_size(index.select("hash").distinct()), "hash", "semi").selectExpr(
-        "struct(doc) AS owner", "hash", "IF(verbatim, NULL, position) AS found_at", "slots AS found_slots"
+        *("struct(doc) AS owner", "hash", "reading"),
+        f"IF(reading = {VERBATIM}, NULL, position) AS found_at",
+        "slots AS found_slots",
     )
     return materialize(known.distinct())
 
 
 def _consistent_matches(hits: DataFrame, rules: MatchRules) -> DataFrame:
-    """From joined windows to leaks. Every list gathered here is bounded by the length of one item."""
-    match = ["evidence", "item_id", "text_tokens", "width"]
+    """Per evidence and item, the tokens that consistent alignments have `matched`, and those `copied` verbatim.
+
+    Every list gathered here is bounded by the length of one item.
+    """
     filled = "zip_with(slots, found_slots, (a, b) -> struct(position + a AS wanted, found_at + b AS found))"
     alignments = summarize(
         derive(hits, filled=filled),
-        [*match, "verbatim", "found_at - position AS shift"],
-        windows="collect_set(position)",
+        ["evidence", "item", "reading", "found_at - position AS shift"],
+        spans="collect_set(sequence(first, last))",
         pairs="flatten(collect_set(filled))",
     )
     values = "least(size(array_distinct(pairs.wanted)), size(array_distinct(pairs.found)))"
     pairs = "size(array_distinct(transform(pairs, pair -> xxhash64(pair))))"
-    consistent = alignments.where(f"{values} >= {rules.min_consistency} * {pairs}")
-    leaks = summarize(
-        derive(consistent, position="explode(windows)"),
-        match,
-        positions="collect_set(position)",
-        reparameterised="size(collect_set(position)) > size(collect_set(IF(verbatim, position, NULL)))",
+    return summarize(
+        derive(alignments.where(f"{values} >= {rules.min_consistency} * {pairs}"), span="explode(spans)"),
+        ["evidence", "item"],
+        matched="flatten(collect_set(span))",
+        copied=f"flatten(collect_set(IF(reading = {VERBATIM}, span, NULL)))",
     )
-    covered = "array_distinct(flatten(transform(positions, first -> sequence(first, first + width - 1))))"
-    leaks = derive(leaks, matched_tokens=f"bigint(size({covered}))")
-    return leaks.where(f"matched_tokens >= least(text_tokens, {rules.min_matched_tokens})").selectExpr(
-        "evidence", "item_id", "matched_tokens", "matched_tokens / text_tokens AS coverage", "reparameterised"
-    )
-
-
-def _item_windows(items: Templates, rules: MatchRules) -> pa.ListArray:
-    own_width = items.tokens.counts.clip(max=rules.window)[items.tokens.text_of]
-    widths = range(rules.min_item_tokens, rules.window + 1)
-    return _windows(items, widths, lambda _, width: np.flatnonzero(own_width == width))
-
 
-def _windows(
-    templates: Templates, widths: Sequence[int], choose: Callable[[np.ndarray, int], np.ndarray]
-) -> pa.ListArray:
-    """Each text's windows among the places that `choose(hashes, width)` returns.
 
-    A window is hashed verbatim, and as a template if it has slots. One that is mostly slots, like
-    any row of numbers, says nothing as a template and is left out. `slots` says for each slot how far
-    from the window's start its value was first used, which is the same whatever the values are.
-    """
-    tokens, slots = templates.tokens, np.flatnonzero(templates.types)
-    parts = []
-    for width in widths:
-        for verbatim in (True, False):
-            hashes = window_hashes(tokens.hashes if verbatim else templates.canonical, width)
-            at = choose(hashes, width)
-            at = at[at + width <= tokens.bounds[tokens.text_of[at] + 1]]
-            filled = np.zeros_like(at) if verbatim else slots.searchsorted(at + width) - slots.searchsorted(at)
-            columns = np.stack([at, hashes[at].view(np.int64), np.full(len(at), width), filled])
-            parts.append(columns[:, verbatim | (filled > 0) & (3 * filled <= 2 * width)])
-    columns = np.concatenate(parts, axis=1)
-    at, hashes, width, filled = columns.take(columns[0].argsort(kind="stable"), axis=1)
-
-    window, step = ragged(filled)
-    text, first_uses = tokens.text_of[at], _first_uses(tokens, slots[slots.searchsorted(at)[window] + step])
-    windows = structs(
-        hash=hashes,
-        position=at - tokens.bounds[text],
-        width=width,
-        text_tokens=tokens.counts[text],
-        verbatim=filled == 0,
-        slots=lists(offsets(filled), first_uses - at[window]),
+def _leaks(matches: DataFrame) -> DataFrame:
+    counted = derive(matches, matched_tokens="bigint(size(array_intersect(counted, matched)))")
+    return counted.where("matched_tokens >= needed").selectExpr(
+        *("evidence", "item_id", "matched_tokens"),
+        "matched_tokens / size(counted) AS coverage",
+        "matched_tokens > size(array_intersect(counted, copied)) AS reparameterised",
     )
-    return lists(at.searchsorted(tokens.bounds), windows)
-
-
-def _first_uses(tokens: Words, places: np.ndarray) -> np.ndarray:
-    """For each of `places`, the first of them that has the same token in the same text."""
-    values = chain(tokens.hashes[places], tokens.text_of[places].view(np.uint64))
-    _, first, value_of = np.unique(values, return_index=True, return_inverse=True)
-    return places[first][value_of]
 
 
 def _bloom_filter(index: DataFrame, windows: int) -> np.ndarray:

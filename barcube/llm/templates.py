@@ -40,20 +40,56 @@ def _hashes_of(vocabulary: str) -> np.ndarray:
 _NUMBERS, _UNITS, _FUNCTION_WORDS = map(_hashes_of, (NUMBER_WORDS, UNIT_WORDS, FUNCTION_WORDS))
 
 
+@dataclass(frozen=True)
+class Reading:
+    """Texts as a sequence of words and slots."""
+
+    hashes: np.ndarray
+    """That of each word, or of its type for a slot."""
+    starts: np.ndarray
+    """The first token of each, and then the number of tokens."""
+    text_of: np.ndarray
+    bounds: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+    """For each of the `slots`, a hash of the tokens that fill it."""
+
+
 @dataclass(frozen=True)
 class Templates:
     tokens: Words
-    """Lower-cased and without punctuation. Their hashes are the values of the slots."""
+    """Lower-cased and without punctuation."""
     types: np.ndarray
-    canonical: np.ndarray
-    """Per token its own hash, or that of its type if it is a slot."""
+    capitalised: np.ndarray
+    """The tokens that are written like names, even if only because they start a sentence."""
+
+    def readings(self) -> list[Reading]:
+        """Without any slots, with the slots of `types`, and with all that is `capitalised` as a name too."""
+        guessed = self.types.copy()
+        guessed[self.capitalised[self.types[self.capitalised] == WORD]] = NAME
+        return [self._read_as(types) for types in (np.full_like(self.types, WORD), self.types, guessed)]
+
+    def _read_as(self, types: np.ndarray) -> Reading:
+        """Names, or numbers, with just a space or a hyphen between them fill one slot."""
+        tokens, typed = self.tokens, np.flatnonzero(types)
+        gaps = tokens.starts[typed] - 1
+        goes_on = (tokens.ends[typed - 1] == gaps) & np.isin(tokens.characters.codes[gaps], code_points(" -"))
+        goes_on &= (types[typed] == types[typed - 1]) & (types[typed] != UNIT)
+
+        is_start = np.ones(len(tokens) + 1, bool)
+        is_start[typed[goes_on]] = False
+        starts, heads = np.flatnonzero(is_start), typed[~goes_on]
+        hashes, slots = tokens.hashes[starts[:-1]], starts.searchsorted(heads)
+        hashes[slots] = _PLACEHOLDERS[types[heads]]
+        values = np.add.reduceat(tokens.hashes[typed], np.flatnonzero(~goes_on))
+        return Reading(hashes, starts, tokens.text_of[starts[:-1]], starts.searchsorted(tokens.bounds), slots, values)
 
 
 def canonicalize(texts: pa.Array) -> Templates:
     """Split texts into tokens and find their slots.
 
-    A number may have inner points and commas, and ends where letters begin, as in `3.5km`. A name is
-    a capitalised word that its text has at least once in the middle of a sentence.
+    A number may have inner points and commas, and ends where letters begin, as in `3.5km`. A capitalised
+    word is surely a name if its text has it at least once in the middle of a sentence.
     """
     characters = Characters(texts)
     kinds, codes = characters.kinds, characters.codes
@@ -69,21 +105,17 @@ def canonicalize(texts: pa.Array) -> Templates:
     tokens = Words(characters, inside, breaks)
 
     types, initials = np.full(len(tokens), WORD, np.uint8), kinds[tokens.starts]
-    types[_names(tokens, places_of(_SENTENCE_BREAKS))] = NAME
+    capitalised = np.flatnonzero(initials == UPPER)
+    capitalised = capitalised[kinds[tokens.starts[capitalised] + 1] == LOWER]
+    capitalised = capitalised[~_among(tokens.hashes[capitalised], _FUNCTION_WORDS)]
+    types[_sure_names(tokens, capitalised, places_of(_SENTENCE_BREAKS))] = NAME
     listed = np.flatnonzero(_among(tokens.hashes, np.concatenate([_NUMBERS, _UNITS])))
     types[listed] = np.where(_among(tokens.hashes[listed], _NUMBERS), NUMBER, UNIT)
     types[initials == DIGIT], types[initials == SYMBOL] = NUMBER, UNIT
-
-    canonical, slots = tokens.hashes.copy(), np.flatnonzero(types)
-    canonical[slots] = _PLACEHOLDERS[types[slots]]
-    return Templates(tokens, types, canonical)
+    return Templates(tokens, types, capitalised)
 
 
-def _names(tokens: Words, sentence_breaks: np.ndarray) -> np.ndarray:
-    kinds = tokens.characters.kinds
-    capitalised = np.flatnonzero(kinds[tokens.starts] == UPPER)
-    capitalised = capitalised[kinds[tokens.starts[capitalised] + 1] == LOWER]
-    capitalised = capitalised[~_among(tokens.hashes[capitalised], _FUNCTION_WORDS)]
+def _sure_names(tokens: Words, capitalised: np.ndarray, sentence_breaks: np.ndarray) -> np.ndarray:
     opens_sentence = np.zeros(len(tokens) + 1, bool)
     opens_sentence[np.append(0, tokens.starts.searchsorted(sentence_breaks))] = True
     in_its_text = chain(tokens.hashes[capitalised], tokens.text_of[capitalised].view(np.uint64))

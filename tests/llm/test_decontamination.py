@@ -1,5 +1,10 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
+import re
+from collections import defaultdict
+from itertools import product
+
 import pyarrow as pa
 
 from barcube.llm import decontamination
@@ -88,10 +93,84 @@ def test_a_passage_or_template_that_many_documents_share_with_many_items_is_matc
     shared = [(doc, 30, 30, True) if doc % 2 else (doc, 0, None, False) for doc in texts]
     assert found == [(1, 1, 7, False), (2, 30, 30, False), *shared]
     evidence, leaks = decontamination._leaks_by_evidence(docs.toDF("doc", "text"), benchmark, MatchRules())
-    assert evidence.select("evidence").distinct().count() == 4 and leaks.count() == 61
+    assert evidence.select("evidence").distinct().count() == 3 and leaks.count() == 61
 
 
 def test_of_items_with_one_template_the_one_that_was_copied_is_reported(spark):
     sums = [QUESTION.format("Maribel", "Tobias", 100 + number, 200 + number, "km") for number in range(5)]
     report = contamination_report(frame(spark, [(1, sums[3])]), benchmark_of(spark, sums))
     assert rows_of(report, "n_items", "item_id", "reparameterised") == [(5, 3, False)]
+
+
+def test_names_may_start_sentences_or_have_several_words_and_boilerplate_gives_nothing_away(spark):
+    eggs = "{} has {} eggs and sells {}. How many are left?"
+    marbles = "{0} buys {1} red marbles at the fair. {0} loses {2} of them on the way. {0} counts the rest at home."
+    visit = "On the way to school {} meets {} friends and gives each of them a pear."
+    instruction = "read the question below with care and then give only the final answer please"
+    asked = [" ".join(words(9, seed)) for seed in range(2)]
+    items = [eggs.format("Janet", 16, 9), marbles.format("Tom", 8, 3), visit.format("Ann", 4), "Define a prime number."]
+    texts = {
+        eggs.format("Maria", 20, 7): 0,
+        marbles.format("Sue", 12, 5): 1,
+        visit.format("Mary Jane", "twenty-one"): 2,
+        "DEFINE a prime\nnumber": 3,
+        f"{prose(30, 1)}\ndefine a prime number\n{prose(30, 2)}": 3,
+        "We define a prime number as usual.": None,
+        f"{prose(30, 3)} {instruction} {prose(30, 4)}": None,
+        f"{instruction} {asked[0]}": 4,
+        f"{prose(30, 5)} {asked[1]}": 5,
+    }
+    benchmark = benchmark_of(spark, [*items, *(f"{instruction} {question}" for question in asked)])
+    report = contamination_report(frame(spark, enumerate(texts)), benchmark)
+    assert rows_of(report, "doc_id", "item_id") == list(enumerate(texts.values()))
+
+
+def read_plainly(text, reading):
+    """Words and slots, each with its value and its tokens, of a text that has no listed words but `km` and `mph`."""
+    sure, units = set(re.findall(r"(?<=[^.] )[A-Z]\w+", text)), []
+    for place, (gap, token) in enumerate(re.findall(r"(\W*)(\w+)", text)):
+        is_name = token in sure or reading == 2 and token.istitle()
+        slot = reading and ("#" if token.isdigit() else "~" if token in ("km", "mph") else "@" if is_name else None)
+        if slot in ("#", "@") and gap == " " and units[-1][0] == slot:
+            units[-1] = (slot, tuple(sorted([*units[-1][1], token.lower()])), {*units[-1][2], place})
+        else:
+            units.append((slot or token.lower(), (token.lower(),), {place}))
+    return units
+
+
+def matched_by_brute_force(text, item):
+    matched = set()
+    for reading in range(3):
+        wanted, found, alignments = read_plainly(item, reading), read_plainly(text, reading), defaultdict(list)
+        for here, there in product(range(len(wanted) - 7), range(len(found) - 7)):
+            window = list(zip(wanted[here : here + 8], found[there : there + 8]))
+            if all(a[0] == b[0] for a, b in window) and (not reading or 0 < sum(a[0] in "#@~" for a, _ in window) < 6):
+                alignments[there - here] += window
+        for aligned in alignments.values():
+            pairs = {(a[1], b[1]) for a, b in aligned if a[0] in "#@~"}
+            if all(len(set(side)) >= 0.75 * len(pairs) for side in zip(*pairs)):
+                matched.update(*(a[2] for a, _ in aligned))
+    return len(matched)
+
+
+def test_random_reparameterisations_match_a_brute_force_comparison_of_templates_and_slots(spark):
+    chance = random.Random(0)
+    choices = [["Ann", "Bob", "Cy Young", "Di"]] * 2 + [["3", "14", "1 500", "92"]] * 2 + [["km", "mph"]]
+
+    def filled(template, slips):
+        values = [chance.choice(own) for own in choices]
+
+        def value(slot):
+            return chance.choice(choices[int(slot[0])]) if chance.random() < slips else values[int(slot[0])]
+
+        return re.sub(r"\d", value, template)
+
+    patterns = ["{}", "{}", "{}", "{}.", "0 {}", "{}. 0", "1 {}", "2 {}", "3 4 {}"]
+    templates = [" ".join(chance.choice(patterns).format(word) for word in words(16, seed)) for seed in range(6)]
+    items = [filled(template, 0) for template in templates]
+    cuts = chance.choices([0, 0, 30, 60], k=150)
+    texts = [filled(templates[doc % 6][cut:], doc % 5 / 5).lstrip(". ") for doc, cut in enumerate(cuts)]
+    compared = [(doc, doc % 6, matched_by_brute_force(text, items[doc % 6])) for doc, text in enumerate(texts)]
+    expected = [leak for leak in compared if leak[2] >= 13]
+    leaks = find_leaks(frame(spark, enumerate(texts)), benchmark_of(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id", "matched_tokens") == expected and 30 < len(expected) < 120
