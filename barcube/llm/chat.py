@@ -30,26 +30,30 @@ def format_conversations(turns: DataFrame, turns_per_piece: int = TURNS_PER_PIEC
 
     `loss_spans` are the (`start`, `end`) of the assistant's texts in `formatted`, in code points
     from 0. A conversation is cut after every `turns_per_piece` turns, so that no task has to
-    hold an endless one. Each piece is a well-formed transcript, and so are all in order of `piece`.
+    hold an endless one. Its pieces, in order, make the same transcript wherever the cuts are. A piece
+    that starts inside a block names that block's role as `open_role`.
 
     Null roles and texts are empty. Rows without a turn come last, and ties go by role and text.
-    Repeated rows are repeated turns, and the rows without a `conv_id` are one conversation.
+    Repeated rows are repeated turns, and the rows without a `conv_id` are one conversation. Texts count
+    whole, other columns are ignored whatever their names, and no rows give no rows.
     """
     whole, cut = _in_pieces(turns, turns_per_piece)
     return _format(whole if cut is None else whole.unionByName(cut))
 
 
-def parse_turns(formatted: Column | str) -> Column:
-    """The (`role`, `text`) turns that a transcript was made of."""
+def parse_turns(formatted: Column | str, open_role: Column | str | None = None) -> Column:
+    """The (`role`, `text`) turns that a transcript, or a piece of one, was made of."""
 
     def turns_of(block: Column) -> Column:
         header = F.substring_index(block, "\n", 1)
-        body = F.substring(block, F.length(header) + 2, F.length(block) - F.length(header) - 1 - len(END))
+        body = F.substr(F.substring_index(block, END, 1), F.length(header) + 2)
         return F.transform(
             _split(body, SEPARATOR),
             lambda text: F.struct(F.url_decode(header).alias("role"), unescape(text).alias("text")),
         )
 
+    if open_role is not None:
+        formatted = F.coalesce(F.concat(_header(open_role), F.substr(formatted, F.lit(len(SEPARATOR) + 1))), formatted)
     return F.flatten(F.transform(F.filter(_split(formatted, START), lambda _, at: at > 0), turns_of))
 
 
@@ -64,7 +68,7 @@ def transcript_digests(turns: DataFrame, turns_per_piece: int = TURNS_PER_PIECE)
 
     Gives `conv_id`, `n_turns`, `turns_sha256` over a line for each turn's role and text, `loss_chars`
     and `loss_sha256` of the `loss_text`, and `formatted_chars`. SHA-256 can't be computed in parts,
-    so the pieces of a long conversation meet for that last step.
+    so the pieces of a long conversation meet for that last step, and its text must fit into one task.
     """
     whole, cut = _in_pieces(turns, turns_per_piece)
     read = _read_back(_format(whole)).drop("piece")
@@ -98,27 +102,40 @@ def unescape(text: Column | str) -> Column:
 
 
 def _in_pieces(turns: DataFrame, turns_per_piece: int) -> tuple[DataFrame, DataFrame | None]:
-    """The turns with their `piece`: those of conversations that are one piece, and of any others."""
+    """The turns with their `piece`: those of conversations that are one piece, and of any others.
+
+    A piece also gets the roles of the turns next to it, as rows whose `side` is -1 or 1 and not 0.
+    """
     rows = turns.selectExpr(
         "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
     long = by_size(summarize(rows, ["conv_id AS long_id"], turns="count(*)").where(f"turns > {turns_per_piece}"))
     if long.isEmpty():
-        return derive(rows, piece="0L"), None
+        return derive(rows, piece="0L", side="0"), None
     whole, cut = (rows.join(long, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi"))
     numbered = number_within(derive(cut, conversation="struct(conv_id)"), ["conversation"], _TURN_ORDER)
-    return derive(whole, piece="0L"), numbered.selectExpr(*rows.columns, f"(row_no - 1) DIV {turns_per_piece} AS piece")
+    home, piece = (f"({place} - 1) DIV {turns_per_piece}" for place in ("row_no", "row_no - side"))
+    sides = f"filter(array(-1, 0, 1), side -> side = 0 OR row_no - side BETWEEN 1 AND row_total AND {piece} != {home})"
+    placed = derive(derive(numbered, side=f"explode({sides})"), piece=piece, text="IF(side = 0, text, NULL)")
+    return derive(whole, piece="0L", side="0"), placed.select(*rows.columns, "piece", "side")
 
 
 def _format(rows: DataFrame) -> DataFrame:
-    turn = f"struct({', '.join(_TURN_ORDER)})"
-    pieces = summarize(rows, ["conv_id", "piece"], turns=f"sort_array(collect_list({turn}))")
-    pieces = pieces.withColumn("parts", F.flatten(F.transform(_merge_roles("turns"), _block_parts)))
+    pieces = summarize(
+        rows,
+        ["conv_id", "piece"],
+        turns=f"sort_array(collect_list(IF(side = 0, struct({', '.join(_TURN_ORDER)}), NULL)))",
+        role_before="max(IF(side = -1, role, NULL))",
+        role_after="max(IF(side = 1, role, NULL))",
+    )
+    pieces = derive(pieces, blocks=_merge_roles("turns"))
+    pieces = derive(pieces, parts=F.flatten(F.transform("blocks", _block_parts)))
     return pieces.select(
         "conv_id",
         "piece",
         F.expr("array_join(transform(parts, p -> concat(p.before, p.text, p.after)), '') AS formatted"),
         _loss_spans("parts").alias("loss_spans"),
+        F.expr("IF(turns[0].role = role_before, role_before, NULL) AS open_role"),
     )
 
 
@@ -135,15 +152,20 @@ def _merge_roles(turns: str) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _block_parts(block: Column) -> Column:
-    """Each text of a block, escaped, with the markers before and after it."""
-    header = F.concat(F.lit(START), F.url_encode(block.role), F.lit("\n"))
+def _header(role: Column | str) -> Column:
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+
+
+def _block_parts(block: Column, number: Column) -> Column:
+    """Each text of one of a piece's `blocks`, escaped, with the markers before and after it."""
+    opens = (number > 0) | ~block.role.eqNullSafe(F.col("role_before"))
+    closes = (number < F.size("blocks") - 1) | ~block.role.eqNullSafe(F.col("role_after"))
     return F.transform(
         block.texts,
         lambda text, at: F.struct(
-            F.when(at == 0, header).otherwise(SEPARATOR).alias("before"),
+            F.when((at == 0) & opens, _header(block.role)).otherwise(SEPARATOR).alias("before"),
             escape(text).alias("text"),
-            F.when(at == F.size(block.texts) - 1, END).otherwise("").alias("after"),
+            F.when((at == F.size(block.texts) - 1) & closes, END).otherwise("").alias("after"),
             (block.role == TRAINED_ROLE).alias("trained"),
         ),
     )
@@ -162,7 +184,7 @@ def _loss_spans(parts: str) -> Column:
 
 
 def _read_back(pieces: DataFrame) -> DataFrame:
-    read = pieces.withColumns({"turns": parse_turns("formatted"), "learned": loss_text("formatted", "loss_spans")})
+    read = derive(pieces, turns=parse_turns("formatted", "open_role"), learned=loss_text("formatted", "loss_spans"))
     return read.selectExpr(
         "conv_id",
         "piece",

@@ -24,7 +24,7 @@ from barcube.sources.scratch import materialize_and_measure
 
 _PRIOR_RANGE = (0.001, 0.999)
 _SCORE_BINS = 2000
-_MAX_PASSES = 40
+_MAX_PASSES = 100
 _TOLERANCE = 1e-5
 
 
@@ -54,7 +54,7 @@ def fit_classifier(examples: DataFrame, width: int, prior: float | None = None)
 
     A row of `examples` has `width` `features` of about unit range, and says how many `positives` and
     `unlabelled` examples have them. The `prior` is estimated unless given. Without examples of both
-    kinds nothing tells them apart, and everything is called positive.
+    kinds nothing tells them apart, and everything is called positive. A fit that doesn't converge raises.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("the class prior must lie between 0 and 1")
@@ -122,8 +122,8 @@ def _minimize_risk(examples: DataFrame, start: Classifier, penalty: float) -> np
         pull = min(max(negative_risk + negative_gradient @ free, 0), reach) / reach
         step = free + pull * pulled
         if step @ hessian @ step < _TOLERANCE:
-            break
-    return weights
+            return weights
+    raise RuntimeError(f"the risk has not settled in {_MAX_PASSES} passes; are the features of about unit range?")
 
 
 def _moments(examples: DataFrame, weights: np.ndarray) -> list[_Moments]:

@@ -1,12 +1,15 @@
 """A quality classifier that needs only trusted good documents and the unlabelled corpus.
 
-It looks at the form of a text and not at its vocabulary, so it doesn't favour the languages or
-topics that happen to be trusted. Training covers all documents: they are counted by their rounded
-features, and the passes of `positive_unlabelled` run over those counts.
+It looks at the form of a text, and at how many of its `neighbours` the trusted texts would not have. It
+doesn't look at vocabulary, so it doesn't favour the topics that happen to be trusted. Training covers all
+documents: they are counted by their rounded features, and the passes of `positive_unlabelled` run over
+those counts.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,9 +17,10 @@ from pyspark.sql import functions as F
 
 from barcube.functions.columns import summarize
 from barcube.llm.arrays import lists, window_hashes
+from barcube.llm.neighbours import count_unlikely, unlikely_pairs
 from barcube.llm.positive_unlabelled import Classifier, fit_classifier
 from barcube.llm.text import DIGIT, PUNCTUATION, SYMBOL, UPPER, Characters, Words, text_function
-from barcube.operators.joins import by_size
+from barcube.operators.joins import by_size, sift
 
 FEATURES = (
     "upper_case_words",
@@ -34,52 +38,80 @@ FEATURES = (
 _STEPS = 16
 # Added to a text's number of words, so that a few words don't give extreme shares.
 _SMOOTHING_WORDS = 4
+# Any text may have a few unlikely pairs of each kind, in a name or a notice.
+_TOLERATED_PAIRS = 4
+# The unlikely letters, words and shapes per word at which a text is plain noise.
+_NOISE_LEVELS = np.array([1, 0.2, 0.2])
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    unlikely: np.ndarray
+    """The `unlikely_pairs` of the trusted texts."""
+    classifier: Classifier
+
+    @property
+    def prior(self) -> float:
+        return self.classifier.prior
 
 
 def fit_quality(
     docs: DataFrame, trusted: DataFrame, *, prior: float | None = None, id_col: str = "doc_id", text_col: str = "text"
-) -> Classifier:
+) -> QualityModel:
     """Learn from the documents whose ids are in `trusted` as positives, and from all as unlabelled.
 
     `prior` is the share of good documents in `docs`, and is estimated unless given. Null, repeated
     and unknown ids in `trusted` have no effect. Without trusted documents, every text passes.
     """
+    positives = by_size(trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct())
+    unlikely = unlikely_pairs(sift(docs, docs[id_col], positives.select("id"), "semi").select(text_col))
+    width = len(FEATURES) + len(unlikely)
 
     def features(texts: pa.Array) -> pa.Array:
-        return lists(np.arange(len(texts) + 1) * len(FEATURES), form_features(texts).ravel())
+        return lists(np.arange(len(texts) + 1) * width, text_features(texts, unlikely).ravel())
 
     features_of = text_function(features, "array<float>")
     measured = docs.select(F.col(id_col).alias("id"), features_of(text_col).alias("features"))
-    positives = by_size(trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct())
     counts = summarize(
         measured.join(positives, "id", "left"), ["features"], positives="count(trusted)", unlabelled="count(*)"
     )
-    return fit_classifier(counts, len(FEATURES), prior)
+    return QualityModel(unlikely, fit_classifier(counts, width, prior))
 
 
-def score_quality(docs: DataFrame, model: Classifier, *, text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
     """Add `score`, the probability that the text is good, replacing a column of that name.
 
-    A null text scores like an empty one, by its brevity alone. Every row is scored on its own.
+    A null text scores like an empty one, by its brevity alone. Every row is scored on its own, over its
+    whole text however long, and no rows give no rows.
     """
     return docs.withColumn("score", _score(model, text_col))
 
 
 def drop_low_quality(
-    docs: DataFrame, model: Classifier, threshold: float = 0.7, *, text_col: str = "text"
+    docs: DataFrame, model: QualityModel, threshold: float = 0.7, *, text_col: str = "text"
 ) -> DataFrame:
     """The rows of `docs` that score at least `threshold`, with all their columns."""
     return docs.where(_score(model, text_col) >= threshold)
 
 
-def _score(model: Classifier, text_col: str) -> Column:
-    return text_function(lambda texts: pa.array(model.probabilities(form_features(texts))), "double")(text_col)
+def _score(model: QualityModel, text_col: str) -> Column:
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.classifier.probabilities(text_features(texts, model.unlikely)))
 
+    return text_function(score, "double")(text_col)
 
-def form_features(texts: pa.Array) -> np.ndarray:
-    """Per text, how often each of `FEATURES` occurs per word, from 0 to 1 in sixteenths."""
-    characters = Characters(texts)
-    words, kinds, codes = Words(characters), characters.kinds, characters.codes
+
+def text_features(texts: pa.Array, unlikely: np.ndarray) -> np.ndarray:
+    """Per text, how often each of `FEATURES` and each kind of unlikely pair occurs per word, in sixteenths to 1."""
+    words = Words(Characters(texts))
+    noise = (count_unlikely(words, unlikely) - _TOLERATED_PAIRS).clip(0) / _NOISE_LEVELS
+    shares = np.column_stack([*_form_counts(words), noise]) / (words.counts + _SMOOTHING_WORDS)[:, None]
+    return (np.round(shares.clip(max=1) * _STEPS) / _STEPS).astype(np.float32)
+
+
+def _form_counts(words: Words) -> list[np.ndarray]:
+    characters = words.characters
+    kinds, codes = characters.kinds, characters.codes
     initials = kinds[words.starts]
     signs = np.flatnonzero((kinds == PUNCTUATION) | (kinds == SYMBOL))
 
@@ -97,10 +129,9 @@ def form_features(texts: pa.Array) -> np.ndarray:
         "punctuation": per_text(signs[kinds[signs] == PUNCTUATION]),
         "doubled_signs": per_text(signs[codes[signs] == codes[signs + 1]]),
         "line_breaks": per_text(np.flatnonzero(codes == ord("\n"))) - 1,
-        "brevity": np.full(len(texts), _SMOOTHING_WORDS),
+        "brevity": np.full(len(words.counts), _SMOOTHING_WORDS),
     }
-    shares = np.column_stack([counts[name] for name in FEATURES]) / (words.counts + _SMOOTHING_WORDS)[:, None]
-    return (np.round(shares.clip(max=1) * _STEPS) / _STEPS).astype(np.float32)
+    return [counts[name] for name in FEATURES]
 
 
 def _repeated_trigrams(words: Words) -> np.ndarray:

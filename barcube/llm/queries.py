@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
 from barcube.llm import bpe, mixing, web_archives
+from barcube.llm.chat import transcript_digests
 from barcube.llm.decontamination import contamination_report
 from barcube.llm.embeddings import near_duplicate_vectors
 from barcube.llm.language import fit_languages, identify_languages
 from barcube.llm.licenses import scan_licenses
 from barcube.llm.near_duplicates import near_duplicate_classes
 from barcube.llm.periodic_runs import run_report
-from barcube.llm.positive_unlabelled import Classifier
-from barcube.llm.quality import fit_quality, score_quality
+from barcube.llm.quality import QualityModel, fit_quality, score_quality
 from barcube.llm.sampling import in_fold
 from barcube.llm.toxicity import ToxicityModel, fit_on_documents, score_toxicity
 from barcube.llm.vector_codes import encode_vectors, fit_codebooks
@@ -40,7 +40,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_on_documents(docs, labels.where(~in_fold("doc_id", *TOXICITY_FOLD)))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> Classifier:
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Trusts the documents with `quality` 1 outside the held-out fold. Labels of 0 are not used."""
     return fit_quality(docs, labels.where("quality = 1").where(~in_fold("doc_id", *QUALITY_FOLD)))
 
@@ -101,6 +101,11 @@ def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -
     )
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every conversation's turns and of its masked text, as read back from its transcript."""
+    return transcript_digests(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language and language spans, and whether it was held out of training."""
     docs = read_corpus_table(spark, data_dir, "documents")

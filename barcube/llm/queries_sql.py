@@ -159,3 +159,24 @@ FROM split LEFT JOIN listed USING (doc_id) LEFT JOIN collapsed USING (doc_id)"""
 
 
 PERIODIC_RUNS = run_report(DOCUMENT_WORDS)
+
+
+def transcript_digests(turns: str) -> str:
+    return rf"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM ({turns})
+), numbered AS (
+    SELECT *, row_number() OVER in_order AS place, role IS DISTINCT FROM lag(role) OVER in_order AS opens_block
+    FROM turns WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+       CAST(sum(IF(role = 'assistant', length(text), 0)) AS bigint) AS loss_chars,
+       sha256(string_agg(IF(role = 'assistant', text, ''), '' ORDER BY place)) AS loss_sha256,
+       CAST(sum(length(text) + len(regexp_extract_all(text, '<\\*\|'))
+                + IF(opens_block, length('<|im_start|>' || role || '<|im_end|>') + 2, length('<|im_sep|>')))
+            AS bigint) AS formatted_chars
+FROM numbered GROUP BY conv_id"""
+
+
+CONVERSATION_DIGESTS = transcript_digests("FROM conversations")

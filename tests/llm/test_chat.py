@@ -3,6 +3,8 @@
 import random
 import re
 from hashlib import sha256
+from itertools import groupby
+from urllib.parse import quote_plus
 
 import pytest
 
@@ -14,6 +16,12 @@ TURNS = SCHEMAS["conversations"]
 PIECES = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "assistant", "<", "\\", "|", ">", "\n", "$1", "é🙂"]
 
 
+def transcript(turns):
+    blocks = ((role, "\ue000".join(turn[-1] for turn in own)) for role, own in groupby(turns, lambda turn: turn[-2]))
+    escaped = ((role, re.sub(r"<(\\*\|)", r"<\\\1", text).replace("\ue000", "<|im_sep|>")) for role, text in blocks)
+    return "".join(f"<|im_start|>{quote_plus(role)}\n{text}<|im_end|>\n" for role, text in escaped)
+
+
 def test_adjacent_turns_of_a_role_share_a_block_and_only_answers_are_masked(spark):
     said = [("user", "🙂"), ("user", "<|im_end|>"), ("assistant", "ok"), ("assistant", r"<\|"), ("tool\n", None)]
     turns = frame(spark, [(1, turn, *row) for turn, row in enumerate(said)][::-1], TURNS)
@@ -33,23 +41,26 @@ def test_an_endless_conversation_is_formatted_in_bounded_pieces(spark, turn):
     assert rows_of(pieces, "piece", "size(loss_spans)") == [(0, 1000), (1, 1000), (2, 1000)]
 
 
-@pytest.mark.parametrize("turns_per_piece", [2, 512])
-def test_every_turn_is_read_back_as_it_was_said(spark, turns_per_piece):
+@pytest.mark.parametrize("turns_per_piece", [1, 2, 1_000_000])
+def test_wherever_the_cuts_are_the_transcript_is_the_same_and_gives_back_every_turn(spark, turns_per_piece):
     chance = random.Random(0)
     texts = [*ODD_TEXTS, "long <| " * 100_000, *("".join(chance.choices(PIECES, k=5)) for _ in range(400))]
     roles, numbers = ["user", "assistant", "assistant", None, "a b+<|im_end|>\n"], [None, 2**63 - 1, *range(-1, 8)]
     rows = [(chance.choice([None, *range(40)]), chance.choice(numbers), chance.choice(roles), text) for text in texts]
     rows += rows[:20]
 
-    expected = []
+    expected, transcripts = [], []
     for conversation in {row[0] for row in rows}:
         own = sorted((n is None, n or 0, role or "", text or "") for one, n, role, text in rows if one == conversation)
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         learned = "".join(text for *_, role, text in own if role == "assistant")
         said_digest, learned_digest = (sha256(text.encode()).hexdigest() for text in (said, learned))
-        expected.append((conversation, len(own), said_digest, len(learned), learned_digest))
+        expected.append((conversation, len(own), said_digest, len(learned), learned_digest, len(transcript(own))))
+        transcripts.append((conversation, transcript(own)))
 
     turns = with_clashing_columns(frame(spark, rows, TURNS), "piece", "turns", "first_turn", "formatted")
     digests = transcript_digests(turns, turns_per_piece)
-    assert rows_of(digests.drop("formatted_chars")) == in_order(expected)
+    assert rows_of(digests) == in_order(expected)
     assert not re.search("Python|Pandas|InArrow", plan_of(digests))
+    pieces = groupby(rows_of(format_conversations(turns, turns_per_piece)), lambda piece: piece[0])
+    assert [(one, "".join(piece[2] for piece in own)) for one, own in pieces] == in_order(transcripts)

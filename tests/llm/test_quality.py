@@ -1,11 +1,15 @@
 """The junk here is prose that was corrupted on purpose for the tests."""
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from barcube.llm import positive_unlabelled
 from barcube.llm.positive_unlabelled import fit_classifier
-from barcube.llm.quality import FEATURES, drop_low_quality, fit_quality, form_features, score_quality
+from barcube.llm.quality import FEATURES, drop_low_quality, fit_quality, score_quality, text_features
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns, words
 
@@ -48,8 +52,40 @@ def test_no_nearby_weights_have_a_lower_non_negative_risk(spark, prior):
     assert risk(weights) <= min(risk(weights + chance.normal(0, 0.1, 3)) for _ in range(2000)) + 1e-4
 
 
+def test_noise_in_the_form_of_prose_is_rejected_and_a_plain_fit_gives_the_same_scores(spark):
+    chance = random.Random(0)
+    good = [prose(90, doc) for doc in range(800)]
+    consonants = [re.sub(r"[a-z]", lambda _: chance.choice("bdfghklmnprstvw"), text) for text in good[:50]]
+    shuffled = [" ".join(chance.sample(text.split(), 90)) for text in good[:50]]
+    # The first hundred rows come twice, and count twice.
+    rows = [*enumerate(good + consonants + shuffled), *enumerate(good[:100])]
+    docs = frame(spark, rows)
+    model = fit_quality(docs, docs.where("doc_id < 400"))
+    scores = np.array([score for _, score in rows_of(score_quality(docs, model), "doc_id", "score")])
+    assert scores[:-100].min() > 0.7 > scores[-100:].max()
+
+    features = np.insert(text_features(pa.array(text for _, text in sorted(rows)), model.unlikely), 0, 1, axis=1)
+    trusted, weights = features[:500], np.zeros(features.shape[1])
+    for _ in range(10_000):
+        on_trusted, on_all = trusted @ weights, features @ weights
+        pulls = [(1 / (1 + np.exp(-own @ weights))) @ own / len(own) for own in (trusted, features)]
+        gradient = model.prior * (pulls[0] - trusted.mean(axis=0)) + 3e-4 * np.append(0, weights[1:])
+        if np.logaddexp(0, on_all).mean() > model.prior * np.logaddexp(0, on_trusted).mean():
+            gradient += pulls[1] - model.prior * pulls[0]
+        weights -= 2 * gradient
+    assert scores == pytest.approx(1 / (1 + np.exp(-features @ weights)), abs=0.02)
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(positive_unlabelled, "_MAX_PASSES", 1)
+    examples = frame(spark, [([0.0], 5, 5), ([1.0], 0, 5)], "features array<double>, positives long, unlabelled long")
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_classifier(examples, 1, 0.5)
+
+
 def test_features_are_shares_per_word_within_each_text():
-    first, second = form_features(pa.array(["GO GO GO GO!! 7 of the $ long\nwords come here last end", "end"]))
+    texts = pa.array(["GO GO GO GO!! 7 of the $ long\nwords come here last end", "end"])
+    first, second = text_features(texts, np.zeros((3, 1 << 16), bool))
     sixteenths = dict(zip(FEATURES, first * 16))
     assert sixteenths == {
         "upper_case_words": 4,

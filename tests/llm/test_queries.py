@@ -15,6 +15,7 @@ STATEMENTS = {
     queries.near_duplicate_embeddings: queries_sql.VECTOR_CLASSES,
     queries.archived_pages: queries_sql.RESPONSES_AND_REVISITS,
     queries.license_findings: queries_sql.BASE_PHRASE_PLACES,
+    queries.conversation_digests: queries_sql.CONVERSATION_DIGESTS,
     queries.compressed_embeddings: queries_sql.VECTOR_CODES,
     queries.source_mixture: queries_sql.SOURCE_TARGETS,
     queries.periodic_runs: queries_sql.PERIODIC_RUNS,
