@@ -28,6 +28,7 @@ _MAX_CHUNKS = 64
 _KEYS_PER_TASK = 1_000_000
 _PROBE_STRIDE = 64
 BLOCK_ROWS = 1024
+PAIRS = "low long, high long, firsts array<long>, seconds array<long>"
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,11 @@ class HammingIndex:
         symbols = (chunks[:, :, None] >> self._shifts()) & largest
         return symbols.reshape(len(chunks), self.symbols).astype(np.min_scalar_type(largest))
 
+    def close_pairs(self, symbols: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the pairs of rows that are within `max_distance`."""
+        near = (symbols[first] != symbols[second]).sum(axis=1, dtype=np.uint16) <= self.max_distance
+        return first[near], second[near]
+
     def _shifts(self) -> np.ndarray:
         return np.arange(self.chunk_symbols) * self.symbol_bits
 
@@ -126,42 +132,41 @@ def hamming_join(crowd: DataFrame, index: HammingIndex, block_rows: int = BLOCK_
     blocks may have several rows, but each pair is listed once.
     """
     members = crowd.selectExpr("explode(keys) AS key", "doc", "signature", "component", "block")
-    members = lookup(members, _open_buckets(members), ["key"], "inner")
-    members = derive(members, passive="component = main_component").drop("main_component")
-    schema = "low long, high long, firsts array<long>, seconds array<long>"
-    return map_tiles(members, ["key"], "doc", block_rows, partial(_match_tile, index), schema)
-
+    return map_tiles(in_open_buckets(members), ["key"], "doc", block_rows, partial(_match_tile, index), PAIRS)
 
-def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
-    """Each `doc` with every `key` that it is indexed under."""
-    masks = index.masks()
-    keys = ", ".join(
-        f"(chunk & {mask}L) | shiftleft(bigint(chunk_no * {len(masks)} + {choice}), {_CHUNK_BITS})"
-        for choice, mask in enumerate(masks)
-    )
-    chunks = signatures.selectExpr("doc", "posexplode(signature) AS (chunk_no, chunk)")
-    return chunks.selectExpr("doc", f"explode(array({keys})) AS key")
 
+def in_open_buckets(members: DataFrame, camp: str = "component") -> DataFrame:
+    """The (`key`, `doc`) rows of buckets that span several camps, for `map_tiles`. The largest camp is passive.
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """Buckets that span components, with their largest one. Of equal buckets, only the first."""
-    parts = summarize(
-        members, ["key", "component"], size="count(*)", least="min(doc)", digest="bit_xor(xxhash64(doc))"
-    )
+    Of buckets with the same members, only that of the least key is left.
+    """
+    sizes = {"size": "count(*)", "least": "min(doc)", "digest": "bit_xor(xxhash64(doc))"}
     buckets = summarize(
-        parts,
+        summarize(members, ["key", f"{camp} AS camp"], **sizes),
         ["key"],
         size="sum(size)",
-        main="max(struct(size, component))",
+        main="max(struct(size, camp))",
         least="min(least)",
         digest="bit_xor(digest)",
     ).where("main.size < size")
-    return summarize(buckets, ["least", "size", "digest"], bucket="min(struct(key, main))").selectExpr(
+    distinct = summarize(buckets, ["least", "size", "digest"], bucket="min(struct(key, main))").selectExpr(
         "bucket.key",
-        "bucket.main.component AS main_component",
+        "bucket.main.camp AS main_camp",
         "size - bucket.main.size AS active_rows",
         "bucket.main.size AS passive_rows",
     )
+    return derive(lookup(members, distinct, ["key"], "inner"), passive=f"{camp} <=> main_camp").drop("main_camp")
+
+
+def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+    """Each `doc` with every `key` that it is indexed under."""
+    masks = index.masks()
+    keys = ", ".join(
+        f"(chunk & {mask}L) | shiftleft(bigint(chunk_no * {len(masks)} + {choice}), {_CHUNK_BITS})"
+        for choice, mask in enumerate(masks)
+    )
+    chunks = signatures.selectExpr("doc", "posexplode(signature) AS (chunk_no, chunk)")
+    return chunks.selectExpr("doc", f"explode(array({keys})) AS key")
 
 
 def _match_tile(index: HammingIndex, tile: pa.RecordBatch, left: slice, right: slice) -> pa.RecordBatch | None:
@@ -173,21 +178,19 @@ def _match_tile(index: HammingIndex, tile: pa.RecordBatch, left: slice, right: s
     found = []
     for rows, columns in slabs(left, right):
         first, second = ordered_pairs(components[rows, None] != components[columns], rows, columns)
-        near = (symbols[first] != symbols[second]).sum(axis=1, dtype=np.uint16) <= index.max_distance
-        first, second = first[near], second[near]
+        first, second = index.close_pairs(symbols, first, second)
         # A close pair shares many keys. Only the bucket of the first one reports it.
         differences = chunks[first, : chunk_no + 1] ^ chunks[second, : chunk_no + 1]
         for earlier, mask in enumerate(masks):
             new = (differences[:, : chunk_no + (earlier < choice)] & mask).all(axis=1)
             first, second, differences = first[new], second[new], differences[new]
         if len(first):
-            found.append(_packed_by_blocks(docs, blocks, first, second))
+            found.append(packed_by_blocks(docs, blocks, first, second))
     return pa.concat_batches(found) if found else None
 
 
-def _packed_by_blocks(
-    docs: np.ndarray, blocks: np.ndarray, first: np.ndarray, second: np.ndarray
-) -> pa.RecordBatch:
+def packed_by_blocks(docs: np.ndarray, blocks: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+    """Pairs of a tile's rows as rows of `PAIRS`."""
     low, high = np.minimum(blocks[first], blocks[second]), np.maximum(blocks[first], blocks[second])
     order = np.lexsort((high, low))
     bounds = run_bounds(low[order], high[order])

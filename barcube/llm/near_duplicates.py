@@ -1,10 +1,11 @@
 """Classes of near-duplicate texts, by MinHash signatures and a multi-index Hamming join.
 
 1. Texts with equal shingle sets are folded into one *original*.
-2. Originals that share an index key form the *crowd*. Only their texts are ever shuffled.
+2. Originals that share an index key form the *crowd*. The texts of all others are sifted out unshuffled.
 3. Each is compared with its *anchor*, the most central member of its buckets. That connects even
    a huge group of close copies with one comparison per member.
-4. The Hamming join then lists every close pair that is not connected yet.
+4. The Hamming join then lists every close pair that is not connected yet. Texts that crowd many buckets
+   together would meet in each of them, so they form a *family*, which `hot_groups` prunes as a whole.
 
 Every link is confirmed on the full shingle sets. Texts meet in blocks for that, so one that has
 thousands of candidates travels once per block and not once per pair.
@@ -26,14 +27,19 @@ from barcube.functions.columns import derive, summarize
 from barcube.llm.arrays import run_bounds
 from barcube.llm.components import LINKS, connected_components, spanning_links
 from barcube.llm.hamming import BLOCK_ROWS, HammingIndex, hamming_join, with_shared_keys
+from barcube.llm.hot_groups import group_candidates
 from barcube.llm.minhash import SKETCH, shingle_sets, sketch
 from barcube.llm.text import text_function
 from barcube.llm.tiles import map_groups
-from barcube.operators.joins import by_size, lookup
-from barcube.sources.scratch import materialize, materialize_from
+from barcube.operators.joins import lookup, sift
+from barcube.session import side_by_side
+from barcube.sources.scratch import materialize, materialize_and_measure, materialize_from
 
 # Where a signature takes one row of a block, a text takes one for so many shingles, and at least four.
-_SHINGLES_PER_ROW = 250
+_WEIGHT = "greatest(4, n_shingles DIV 250)"
+# Comparing all members of a bucket is cheap up to this size.
+_HOT_BUCKET = 64
+_VERSION = "struct(doc, text_hash) AS version"
 
 
 def near_duplicate_classes(
@@ -54,7 +60,8 @@ def near_duplicate_classes(
     is missed with at most `miss_rate`.
 
     A null or blank text has no shingles and no links. Rows without an id are left out, and rows
-    with one id are one document, which has the text with the least hash if they differ.
+    with one id are one document, which has the text with the least hash if they differ. Texts of any
+    length count whole, other columns are ignored whatever their names, and no documents give no rows.
     """
     classes = _classes(docs, similarity, shingle_words, miss_rate, block_rows, id_col, text_col)
     kept = F.expr("doc = component_id AS kept")
@@ -73,14 +80,12 @@ def drop_near_duplicates(
     """One row of `docs` for each of the `near_duplicate_classes`. Rows without an id all stay."""
     classes = _classes(docs, similarity, shingle_words, miss_rate, BLOCK_ROWS, id_col, text_col)
     exceptions = materialize(classes.where("doc != component_id OR n_rows > 1"))
-    ids = by_size(exceptions.select("doc"))
-    single = docs.join(ids, docs[id_col] == ids["doc"], "left_anti")
+    single = sift(docs, docs[id_col], exceptions.select("doc"), "anti")
     repeated = exceptions.where("doc = component_id")
     if repeated.isEmpty():
         return single
-    chosen = by_size(repeated.select("doc", "text_hash"))
-    is_chosen = (docs[id_col] == chosen["doc"]) & (F.xxhash64(docs[text_col]) == chosen["text_hash"])
-    return single.union(docs.join(chosen, is_chosen, "left_semi").dropDuplicates([id_col]))
+    chosen = sift(docs, F.struct(docs[id_col], F.xxhash64(docs[text_col])), repeated.selectExpr(_VERSION), "semi")
+    return single.union(chosen.dropDuplicates([id_col]))
 
 
 def _classes(
@@ -118,25 +123,49 @@ def _roots(
 ) -> DataFrame:
     """The `connected_components` of the confirmed links between originals."""
     crowd = materialize(with_shared_keys(originals.drop("fingerprint"), index))
-    crowd_texts = texts.join(by_size(crowd.select("doc", "text_hash")), ["doc", "text_hash"], "left_semi")
-    crowd_texts = materialize(crowd_texts.select("doc", "text").dropDuplicates(["doc"]))
+    votes = _votes(crowd)
+    crowd_texts = sift(texts, F.struct("doc", "text_hash"), crowd.selectExpr(_VERSION), "semi")
+    crowd_texts, anchors, families = side_by_side(
+        crowd.sparkSession,
+        lambda: materialize(crowd_texts.select("doc", "text").dropDuplicates(["doc"])),
+        lambda: materialize(_anchors(votes, block_rows)),
+        lambda: _families(votes),
+    )
     confirm = partial(_confirmed_links, crowd_texts, width, threshold)
 
-    anchors = materialize(_anchors(crowd, block_rows))
     stars = connected_components(confirm(_anchor_candidates(anchors)))
     placed = crowd.join(anchors, "doc").join(stars.withColumnRenamed("node", "doc"), "doc", "left")
-    placed = materialize(placed.selectExpr("doc", "signature", "keys", "block", "coalesce(other, doc) component"))
-    return connected_components(stars.union(confirm(hamming_join(placed, index, block_rows))))
+    placed = derive(placed.join(families, "doc", "left"), component="coalesce(other, doc)", weight=_WEIGHT)
+    placed, counts = materialize_and_measure(
+        placed.select("doc", "signature", "keys", "block", "component", "family", "n_shingles", "weight"),
+        in_families="count(family)",
+    )
+    apart = derive(placed, component="IF(family IS NULL, component, xxhash64('family', family))")
+    candidates = hamming_join(apart, index, block_rows)
+    if counts["in_families"]:
+        within = group_candidates(placed.where("family IS NOT NULL"), crowd_texts, index, width, threshold, block_rows)
+        candidates = candidates.union(within)
+    return connected_components(stars.union(confirm(candidates)))
 
 
-def _anchors(crowd: DataFrame, block_rows: int) -> DataFrame:
-    """Each `doc` with the `anchor` that leads most of its buckets, and a `block` of that anchor's docs."""
+def _votes(crowd: DataFrame) -> DataFrame:
+    """Each `doc` with the `leader` of each of its buckets, the member with the most company, and if that `is_hot`."""
     members = crowd.selectExpr("explode(keys) AS key", "doc", "n_shingles", "crowding")
-    leaders = summarize(members, ["key"], leader="max(struct(crowding, doc)).doc")
-    votes = lookup(members, leaders, ["key"], "inner")
+    leaders = summarize(members, ["key"], leader="max(struct(crowding, doc)).doc", is_hot=f"count(*) > {_HOT_BUCKET}")
+    return lookup(members, materialize(leaders), ["key"], "inner")
+
+
+def _families(votes: DataFrame) -> DataFrame:
+    """Each `doc` of a hot bucket with its `family`: the least one that such buckets connect it with."""
+    roots = connected_components(votes.where("is_hot").selectExpr("doc AS node", "leader AS other").distinct())
+    return roots.selectExpr("explode(array(node, other)) AS doc", "other AS family").distinct()
+
+
+def _anchors(votes: DataFrame, block_rows: int) -> DataFrame:
+    """Each `doc` with the `anchor` that leads most of its buckets, and a `block` of that anchor's docs."""
     anchors = materialize(summarize(votes, ["doc", "n_shingles"], anchor="mode(leader, true)"))
-    blocks = f"ceil(sum(greatest(4, n_shingles / {_SHINGLES_PER_ROW})) / {block_rows})"
-    anchors = lookup(anchors, summarize(anchors, ["anchor"], blocks=blocks), ["anchor"], "inner")
+    blocks = summarize(anchors, ["anchor"], blocks=f"ceil(sum({_WEIGHT}) / {block_rows})")
+    anchors = lookup(anchors, blocks, ["anchor"], "inner")
     return anchors.selectExpr("doc", "anchor", "xxhash64(anchor, pmod(xxhash64(doc), blocks)) AS block")
 
 
@@ -162,8 +191,8 @@ def _confirmed_links(texts: DataFrame, width: int, threshold: Fraction, candidat
 
 def _confirm_tile(width: int, threshold: Fraction, tile: pa.RecordBatch) -> pa.RecordBatch:
     docs, pairs = tile["doc"].to_numpy(), tile["pairs"].flatten()
-    ends = np.stack([docs.searchsorted(pairs.field(end).flatten().to_numpy()) for end in ("firsts", "seconds")])
-    first, second = ends[:, ends[0].argsort()]
+    ends = np.sort([docs.searchsorted(pairs.field(end).flatten().to_numpy()) for end in ("firsts", "seconds")], axis=0)
+    first, second = np.divmod(np.unique(ends[0] * len(docs) + ends[1]), len(docs))
     shingles, bounds = shingle_sets(tile["text"], width)
     sets = np.split(pc.dictionary_encode(pa.array(shingles)).indices.to_numpy().astype(np.intp), bounds[1:-1])
 

@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barcube.llm import near_duplicates, tiles
 from barcube.llm.components import LINKS, connected_components
 from barcube.llm.hamming import HammingIndex, hamming_join, with_shared_keys
 from barcube.llm.minhash import shingle_sets, sketch
 from barcube.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tests.comparing import rows_of
+from barcube.sources.scratch import materialize
+from tests.comparing import rows_of, rows_shuffled_with
 from tests.llm.corpus import ODD_TEXTS, frame, least_reachable, with_clashing_columns, words
 
 
@@ -54,6 +56,56 @@ def test_classes_match_brute_force_in_a_hot_group_cut_into_small_blocks(spark):
     assert rows_of(near_duplicate_classes(docs, 0.85, block_rows=8)) == classes_by_brute_force(texts, 85)
 
 
+def test_families_with_shared_edits_variants_and_a_common_passage_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_HOT_BUCKET", 12)
+    chance, base, passage = random.Random(0), words(120, "base"), words(90, "passage")
+
+    def reworded(text, edits):
+        copy = list(text)
+        for place in sorted(chance.sample(range(0, len(text), 9), edits), reverse=True):
+            copy[place : place + 1] = chance.choice([[], ["of"], [copy[place], "the"]])
+        return " ".join(copy)
+
+    variant = base[:95] + words(25, "variant")
+    texts = [
+        *(reworded(base, chance.randint(3, 5)) for _ in range(260)),
+        *(reworded(variant, chance.randint(0, 4)) for _ in range(60)),
+        *(reworded(passage + words(5 + doc // 2, doc // 2), doc % 2) for doc in range(90)),
+    ]
+    expected = classes_by_brute_force(texts, 80)
+    assert 0.2 < np.mean([kept for *_, kept in expected]) < 0.8
+    assert rows_of(near_duplicate_classes(frame(spark, enumerate(texts)), block_rows=16)) == expected
+
+
+def test_doubling_a_group_of_near_copies_that_seldom_link_about_doubles_the_work(spark, monkeypatch):
+    map_groups, confirmed_links, work = tiles.map_groups, near_duplicates._confirmed_links, []
+
+    def count_rows(rows, *arguments, **options):
+        work[-1]["rows"] += (rows := materialize(rows)).count()
+        return map_groups(rows, *arguments, **options)
+
+    def count_pairs(*arguments):
+        candidates = materialize(arguments[-1])
+        pairs = candidates.selectExpr("explode(zip_with(firsts, seconds, (a, b) -> sort_array(array(a, b))))")
+        work[-1]["pairs"] += pairs.distinct().count()
+        return confirmed_links(*arguments[:-1], candidates)
+
+    monkeypatch.setattr(tiles, "map_groups", count_rows)
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", count_pairs)
+    base = words(200, "base")
+    for copies in (2000, 4000):
+        work.append({"rows": 0, "pairs": 0})
+        near_duplicate_classes(frame(spark, ((seed, edited(base, 4, seed)) for seed in range(copies))))
+    assert all(0 < work[1][kind] < 2.5 * work[0][kind] for kind in ("rows", "pairs")), work
+    assert work[1]["pairs"] < 2 * 4000
+
+
+def test_where_nothing_is_broadcast_only_the_dropped_texts_are_shuffled(spark, forbid_broadcasts):
+    forbid_broadcasts()
+    kept = drop_near_duplicates(frame(spark, ((doc, " ".join(words(30, doc % 950))) for doc in range(1000))))
+    assert 50 <= rows_shuffled_with(kept, "text") < 55 and kept.count() == 950
+
+
 def test_dropping_keeps_one_row_per_class_and_all_rows_without_an_id(spark):
     base = words(100, "base")
     rows = [(5, edited(base, 1, 0)), *[(3, " ".join(base))] * 3, (None, " ".join(base)), (7, None), (8, None)]
