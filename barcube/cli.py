@@ -20,10 +20,11 @@ from barcube.operators.window_queries import read_catalog
 from barcube.session import start_session
 from barcube.settings import LoadSettings
 from barcube.sources.database import Database, publish_cuboids
-from barcube.sources.lines import watch_files
 from barcube.sources.scratch import scratch_scope
+from barcube.streaming.files import FILES_PER_COMMIT, watch_files
 from barcube.streaming.warehouse import file_load, warehouse_load
 from barcube.warehouse import Warehouse
+from barcube.warehouse.replica import sync_report
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Load bar CSV files, master CSV files and preset stocks."""
     warehouse = _warehouse(spark, arguments)
-    return asdict(warehouse.load_files(arguments.bars, arguments.master, arguments.presets, arguments.recheck))
+    return asdict(warehouse.load_files(arguments.bars, arguments.master, arguments.presets))
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -53,7 +54,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     if arguments.master or arguments.presets:
         warehouse.load_stocks(arguments.master, arguments.presets)
     if arguments.bars:
-        job, feed = file_load(warehouse.settings), watch_files(spark, arguments.bars)
+        job, feed = file_load(warehouse.settings, arguments.files_per_commit), watch_files(spark, arguments.bars)
     else:
         job = warehouse_load(warehouse.settings)
         feed = spark.readStream.schema(schemas.BARS).parquet(arguments.feed)
@@ -91,9 +92,9 @@ def _check(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return _warehouse(spark, arguments).key_findings()
 
 
-def _unused(spark: SparkSession, arguments: argparse.Namespace) -> list[str]:
-    """List what earlier runs left behind that no table uses any more."""
-    return _warehouse(spark, arguments).store.unused_paths()
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> list[dict]:
+    """List what earlier runs left behind and may be deleted at any time, with its size."""
+    return [unused._asdict() for unused in _warehouse(spark, arguments).store.reclaimable(arguments.grace_seconds)]
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> dict:
@@ -102,6 +103,18 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     return {"rows_published": publish_cuboids(_warehouse(spark, arguments).lattice(), database)}
 
 
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Bring a database's copy of the star and the cuboids up to date, writing only what differs."""
+    database = Database(arguments.url, arguments.user, arguments.password_variable)
+    return sync_report(spark, database, _warehouse(spark, arguments).sync(database))
+
+
+def _facts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """The stored facts of a company, a ticker or some windows."""
+    criteria = {name: getattr(arguments, name) for name in ("company", "ticker", "window_ids", "window_nos")}
+    return _warehouse(spark, arguments).find_facts(**criteria).orderBy("bar_key")
+
+
 def _series(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """A metric per minute over the stored facts."""
     return _warehouse(spark, arguments).series(_request(spark, arguments)).orderBy("tick_no")
@@ -181,13 +194,13 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add(_load, warehouse, stocks)
     load.add_argument("--bars", required=True, help="a CSV file, folder or glob")
-    load.add_argument("--recheck", action="store_true", help="also read files of unchanged length and time")
 
     stream = add(_stream, warehouse, stocks)
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--bars", help="a folder of CSV files")
     source.add_argument("--feed", help="a folder of Parquet files")
     stream.add_argument("--interval", default="5 seconds")
+    stream.add_argument("--files-per-commit", type=int, default=FILES_PER_COMMIT)
     stream.add_argument("--once", action="store_true", help="stop after catching up")
 
     add(_backfill, warehouse).add_argument("--late", required=True)
@@ -195,12 +208,19 @@ def _parser() -> argparse.ArgumentParser:
     add(_empty, warehouse)
     add(_prune, warehouse).add_argument("--keep", type=int, required=True)
     add(_check, warehouse, rows)
-    add(_unused, warehouse)
-
-    publish = add(_publish, warehouse)
-    publish.add_argument("--url", required=True, help="a JDBC URL")
-    publish.add_argument("--user")
-    publish.add_argument("--password-variable", default=Database.password_variable)
+    add(_unused, warehouse).add_argument("--grace-seconds", type=float, help="how long readers may take")
+
+    for command in (_publish, _sync):
+        target = add(command, warehouse, rows)
+        target.add_argument("--url", required=True, help="a JDBC URL")
+        target.add_argument("--user")
+        target.add_argument("--password-variable", default=Database.password_variable)
+
+    facts = add(_facts, warehouse, rows)
+    facts.add_argument("--company")
+    facts.add_argument("--ticker")
+    facts.add_argument("--window-ids", type=int, nargs="+", help="counted across all tickers")
+    facts.add_argument("--window-nos", type=int, nargs="+", help="counted within the ticker")
 
     for query in (_series, _options, _slice):
         add(query, warehouse, request, rows)

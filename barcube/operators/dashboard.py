@@ -72,15 +72,34 @@ def request_totals(
 
     `tickers` lists, once each, at least the tickers of those bars.
     """
-    minutes = summarize(
+    described = with_attributes(tickers, stocks, *DIMENSIONS)
+    return _total_by_request(minute_totals(placed), described, "ticker", requests)
+
+
+def minute_totals(placed: DataFrame, ticks_type: str = "DOUBLE") -> DataFrame:
+    """The `SERIES_TOTALS` per ticker and `minute_no` of the facts that placed bars stand for."""
+    return summarize(
         placed,
         ["ticker", f"{minute_number('ts')} AS minute_no"],
         row_count=f"sum{WINDOWS_HOLDING_BAR}",
         volume_sum=f"sum(volume * {WINDOWS_HOLDING_BAR})",
-        sma_ticks=f"sum(double(sma_20_ticks) * {WINDOWS_HOLDING_BAR})",
+        sma_ticks=f"sum(CAST(sma_20_ticks AS {ticks_type}) * {WINDOWS_HOLDING_BAR})",
     )
-    described = with_attributes(tickers, stocks, *DIMENSIONS)
-    return _total_by_request(minutes, described, "ticker", requests)
+
+
+def selection_changes(signed: DataFrame, requests: DataFrame) -> DataFrame:
+    """The selections that each ticker enters, with `sign` 1, or leaves, with -1.
+
+    `signed` has the ticker's `DIMENSIONS` as they are now with sign 1, and any that it had before with -1.
+    """
+    fitting = _members(signed, _with_selection_ids(requests))
+    return summarize(fitting, ["ticker", "selection_id"], sign="sum(sign)").where("sign <> 0")
+
+
+def signed_request_totals(minutes: DataFrame, changes: DataFrame, requests: DataFrame) -> DataFrame:
+    """What the `minute_totals` of tickers with `selection_changes` add to each request's totals, or take away."""
+    signed = {name: f"IF(sign > 0, {name}, -{name})" for name in SERIES_TOTALS}
+    return _per_request(derive(minutes.join(changes, "ticker"), **signed), _with_selection_ids(requests))
 
 
 def stored_request_totals(
@@ -156,17 +175,24 @@ def _fitting_selections(values: Sequence[str]) -> str:
     return f"explode(array_distinct(array({', '.join(f'array({s})' for s in selections)})))"
 
 
-def _total_by_request(
-    minutes: DataFrame, described: DataFrame, key: str, requests: DataFrame
-) -> DataFrame:
-    """Total once per distinct selection, however many requests share it."""
-    asked = derive(
-        applied_requests(requests), selection_id="min(request_id) OVER (PARTITION BY selection)"
-    )
+def _total_by_request(minutes: DataFrame, described: DataFrame, key: str, requests: DataFrame) -> DataFrame:
+    asked = _with_selection_ids(requests)
+    return _per_request(minutes.join(_members(described, asked).select(key, "selection_id"), key), asked)
+
+
+def _with_selection_ids(requests: DataFrame) -> DataFrame:
+    return derive(applied_requests(requests), selection_id="min(request_id) OVER (PARTITION BY selection)")
+
+
+def _members(described: DataFrame, asked: DataFrame) -> DataFrame:
+    """Rows with the `DIMENSIONS`, once for each `selection_id` that they fit."""
     selections = asked.where("request_id = selection_id").select("selection", "selection_id")
-    fitting = derive(described, selection=_fitting_selections(DIMENSIONS))
-    members = fitting.join(selections, "selection").select(key, "selection_id")
-    totals = summarize(minutes.join(members, key), ["selection_id", "minute_no"], **SERIES_TOTALS)
+    return derive(described, selection=_fitting_selections(DIMENSIONS)).join(selections, "selection")
+
+
+def _per_request(selected: DataFrame, asked: DataFrame) -> DataFrame:
+    """Total once per distinct selection, however many requests share it."""
+    totals = summarize(selected, ["selection_id", "minute_no"], **SERIES_TOTALS)
     return totals.join(asked, "selection_id").selectExpr(
         "request_id", f"{minute_start('minute_no')} AS minute_ts", "metric", *SERIES_TOTALS
     )

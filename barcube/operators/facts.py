@@ -23,6 +23,7 @@ ORIGIN = ("seq", "file_id", "line_no")
 
 _MAX_ROWS_FOR_LIMIT = 100_000
 _PAGE = 32
+_STOCKS_TOGETHER = 8192
 
 
 def origin_columns(*tables: DataFrame | None) -> list[str]:
@@ -41,7 +42,7 @@ def build_facts(
 
     `bar_key` is the bar's place in its window, after `geometry.size` keys for each earlier window.
     A bar is shuffled with the short list of its windows, and only then multiplied. The facts come
-    out gathered by `trade_date`, ready to be written.
+    out gathered by `trade_date` and ranges of stocks, ready to be written.
     """
     kept = [*origin_columns(placed), *BAR_VALUES, *MEASURES]
     members = _with_window_lists(placed, registry, stocks, geometry).selectExpr(
@@ -49,7 +50,8 @@ def build_facts(
         f"{trade_date('ts')} AS trade_date",
         *("bar_no", "stock_key", "windows", *kept),
     )
-    facts = members.hint("rebalance", "trade_date").selectExpr("*", "inline(windows)")
+    members = derive(members, stock_range=f"stock_key DIV {_STOCKS_TOGETHER}")
+    facts = members.hint("rebalance", "trade_date", "stock_range").selectExpr("*", "inline(windows)")
     last_bar = closing_bar("window_no", geometry)
     place = f"(bar_no - greatest({last_bar} - {geometry.size}, 0))"
     return facts.selectExpr(

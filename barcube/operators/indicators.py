@@ -56,13 +56,12 @@ def rsi(series: Series, name: str, periods: int, price: str = "close_price") ->
             {previous: series.lag(_ticks(price))},
             {change: f"coalesce({relative_change(_ticks(price), previous)}, 0)"},
         ]
+    gain_sums = series.trailing_real_sum(gains, f"greatest({change}, 0)", periods)
+    loss_sums = series.trailing_real_sum(losses, f"greatest(-{change}, 0)", periods)
     thousandths = f"IF({losses} = 0, 100000, floor(1e5 * {gains} / ({gains} + {losses}) + 0.5))"
     return [
         *passes,
-        {
-            gains: series.trailing(f"sum(greatest({change}, 0))", periods),
-            losses: series.trailing(f"sum(greatest(-{change}, 0))", periods),
-        },
+        *(of_gains | of_losses for of_gains, of_losses in zip(gain_sums, loss_sums)),
         {name: thousandths},
         {name: f"CAST({name} * 0.001 AS DECIMAL(6,3))"},
     ]

@@ -30,6 +30,10 @@ _MAX_ROWS_PER_TASK = 4_000_000
 _MIN_BLOCK_ROWS = 10_000
 _ROWS_PER_PARTITION = 1_000_000
 _MAX_LISTED_KEYS = 1_000
+# Up to this many rows, adding them all up again is cheaper than keeping running sums.
+_SHORT_LOOKBACK = 24
+# The place values of the digits of a double. The digits of a hundred million rows add up within a long.
+_PLACE_VALUES = (2.0**4, 2.0**-33, 2.0**-70)
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -193,6 +197,22 @@ class Series:
             {name: f"{name} - {self.lag(name, rows, '0')}"},
         ]
 
+    def trailing_real_sum(self, name: str, value: str, rows: int) -> Passes:
+        """The same for a double below 2^41, to within 2^-70 a row, at a cost that doesn't grow with `rows`.
+
+        The difference of two running sums of doubles would lose small values after one large one, and leave a
+        residue where the sum is zero. So the value is cut into whole digits, whose running sums are exact.
+        """
+        if rows <= _SHORT_LOOKBACK:
+            return [{name: self.trailing(f"sum({value})", rows)}]
+        running, trailing, terms, rest = {}, {}, [], f"({value})"
+        for place, unit in enumerate(_PLACE_VALUES):
+            sums, differences = self.trailing_sum(f"{name}_{place}", f"bigint(rint({rest} / {unit!r}D))", rows)
+            running, trailing = running | sums, trailing | differences
+            terms.append(f"{name}_{place} * {unit!r}D")
+            rest = f"({value} - rint(({value}) / {unit!r}D) * {unit!r}D)"
+        return [running, trailing, {name: " + ".join(terms)}]
+
     def derive(self, /, **columns: str | Running | Decayed) -> Series:
         """Add or replace columns, in one pass over the rows."""
         whole = derive(self.whole, **{name: self._in_whole(column) for name, column in columns.items()})

@@ -4,7 +4,8 @@ A query reads the warehouse's tables and the request tables by name, and `reques
 columns `request_id`, `win_id` and `window_id`. What that holds depends on the query's scope:
 
 - `window`: each requested window, as both `win_id` and `window_id`;
-- `predecessor`: these rows, and under the same `win_id` the ticker's window before it;
+- `predecessor`: these rows, and under the same `win_id` the window before, counted as the request counts:
+  across all tickers if it names ids, and within its ticker if it names numbers;
 - `set`: each requested window as `window_id`, with a null `win_id`, so a request has one answer.
 
 It returns `request_id`, `win_id`, `label` and `measure`, and may use its `params` as `:name`.
@@ -13,16 +14,20 @@ It returns `request_id`, `win_id`, `label` and `measure`, and may use its `param
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive
-from barcube.operators.joins import by_size, lookup
+from barcube.operators.joins import by_size, lookup, skim
 from barcube.operators.window_queries import missing_facts, requested_windows
+from barcube.session import side_by_side
 from barcube.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -34,77 +39,86 @@ _SCOPES = {
     "predecessor": ("true", "win_id"),
     "set": ("window_id = win_id", "bigint(NULL)"),
 }
+# A parameter, or something in which a colon is none: quoted text, a comment or a cast.
+_PARAMETER = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|::|:([^\W\d]\w*)""", re.S)
+_QUERIES_AT_ONCE = 8
 
 
 def run_stored_catalog(catalog: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The answers of every query that isn't disabled, after its `query_id` and `query_name`.
 
-    `tables` are the four tables of the star schema, `window_requests` and `window_id_requests`.
-    A query without a known scope, or without SQL that Spark can plan, gives one row that names its
-    `problem` and stops no other. So does each answer that would rest on a window whose facts were pruned.
+    `tables` are the four tables of the star schema, `window_requests` and `window_id_requests`. Each answer is
+    written on its own before it is returned, so a query that can't answer stops no other and leaves no part of
+    an answer. It gives one row whose `problem` is the first of 'bad_scope', 'missing_parameter' and 'bad_sql'.
+    An answer that would rest on a window whose facts were pruned gives way to a row with 'facts_pruned'.
     """
-    facts, windows = tables["fact_stock_bar"], tables["dim_window"]
-    asked = materialize(_with_predecessors(_requested_ids(tables), windows))
+    spark, windows = catalog.sparkSession, derive(tables["dim_window"], window_key="window_id")
+    asked = materialize(_with_predecessors(tables["window_requests"], tables["window_id_requests"], windows))
     keys = by_size(asked.selectExpr("window_id AS window_key").distinct())
+    facts = skim(tables["fact_stock_bar"], keys, "window_key")
     pruned = by_size(missing_facts(facts.join(keys, "window_key", "semi"), windows.join(keys, "window_key", "semi")))
+    outcome = partial(_outcome, tables, asked, None if pruned.isEmpty() else pruned)
 
-    answers = [_problem(catalog.limit(0), "")]
-    for query in catalog.where("enabled IS NOT FALSE").toLocalIterator():
-        own_row = catalog.where(F.col("query_id") == query.query_id)
-        if query.scope not in _SCOPES or query.sql_text is None:
-            answers.append(_problem(own_row, "no SQL" if query.scope in _SCOPES else "unknown scope"))
-            continue
-        seen, win_id = _SCOPES[query.scope]
-        scoped = derive(asked.where(seen), win_id=win_id)
-        try:
-            answer = _answer(query, {**tables, "requested_windows": scoped})
-        except AnalysisException as error:
-            log.warning("query %s can't be run: %s", query.query_id, error.getMessage().partition("\n")[0])
-            answers.append(_problem(own_row, "invalid SQL"))
-            continue
-        name = F.lit(query.query_name).cast("string")
-        named = {"query_id": F.lit(query.query_id).cast("bigint"), "query_name": name}
-        answers.append(_unless_pruned(answer, scoped, pruned).withColumns(named))
-    return reduce(DataFrame.unionByName, answers)
-
-
-def _requested_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct `request_id` and `window_id` of both kinds of request."""
-    by_number = requested_windows(tables["window_requests"])
-    by_number = lookup(by_number, tables["dim_window"].hint("merge"), ["ticker", "window_no"], "inner")
-    by_id = tables["window_id_requests"].selectExpr("request_id", "explode(window_ids) AS window_id")
-    return by_id.union(by_number.select(by_id.columns)).distinct()
-
-
-def _with_predecessors(requested: DataFrame, windows: DataFrame) -> DataFrame:
-    numbers = windows.select("window_id", "ticker", "window_no").hint("merge")
-    found = lookup(requested, numbers, ["window_id"], "inner").selectExpr(
-        "request_id", "window_id AS win_id", "ticker", "explode(array(window_no, window_no - 1)) AS window_no"
-    )
-    return lookup(found, numbers, ["ticker", "window_no"], "inner").select("request_id", "win_id", "window_id")
+    answers = [derive(_problem(asked, ""), query_id="0L", query_name="''").limit(0)]
+    for queries in batched(catalog.where("enabled IS NOT FALSE").toLocalIterator(), _QUERIES_AT_ONCE):
+        for query, rows in zip(queries, side_by_side(spark, *(partial(outcome, query) for query in queries))):
+            name = F.lit(query.query_name).cast("string")
+            answers.append(derive(rows, query_id=F.lit(query.query_id).cast("bigint"), query_name=name))
+    return reduce(DataFrame.unionByName, answers).select("query_id", "query_name", *_ANSWER, "problem")
 
 
-def _answer(query: Row, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """As a subquery, the text can only read, and the tables' names hold for it alone.
+def _with_predecessors(by_number: DataFrame, by_id: DataFrame, windows: DataFrame) -> DataFrame:
+    """The distinct rows of the scope `predecessor`. Entries that name no window are ignored."""
+    numbers = windows.select("window_id", "ticker", "window_no").hint("merge")
 
-    Of parameters with one name, the first counts.
-    """
-    values = {param.name: param.value for param in reversed(query.params or []) if param and param.name}
+    def resolved(entries: DataFrame, counter: str, *within: str) -> DataFrame:
+        found = lookup(entries, numbers, [*within, counter], "inner")
+        both = f"explode(array({counter}, {counter} - 1)) AS {counter}"
+        paired = found.selectExpr("request_id", "window_id AS win_id", *within, both)
+        return lookup(paired, numbers, [*within, counter], "inner").select("request_id", "win_id", "window_id")
+
+    ids = by_id.selectExpr("request_id", "explode(window_ids) AS window_id")
+    return resolved(ids, "window_id").union(resolved(requested_windows(by_number), "window_no", "ticker")).distinct()
+
+
+def _outcome(tables: Mapping[str, DataFrame], asked: DataFrame, pruned: DataFrame | None, query: Row) -> DataFrame:
+    """A query's whole answer, or its problem. Of parameters with one name, the first counts."""
+    if query.scope not in _SCOPES:
+        return _problem(asked, "bad_scope")
+    given = {param.name: param.value for param in reversed(query.params or []) if param}
+    used = set(_PARAMETER.findall(query.sql_text or "")) - {""}
+    if not used <= given.keys():
+        return _problem(asked, "missing_parameter")
+    if query.sql_text is None:
+        return _problem(asked, "bad_sql")
+
+    seen, win_id = _SCOPES[query.scope]
+    scoped = derive(asked.where(seen), win_id=win_id)
+    try:
+        answer = _answer(query.sql_text, {name: given[name] for name in used}, {**tables, "requested_windows": scoped})
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("query %s has failed: %s", query.query_id, str(error).strip().partition("\n")[0])
+        return _problem(asked, "bad_sql")
+    return derive(answer, problem="string(NULL)") if pruned is None else _unless_pruned(answer, scoped, pruned)
+
+
+def _answer(sql: str, values: dict[str, float | None], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """As a subquery, the text can only read, and the tables' names hold for it alone."""
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    text = query.sql_text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    text = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in _ANSWER.items())
     spark = tables["requested_windows"].sparkSession
-    return spark.sql(f"WITH {names} SELECT {columns} FROM (\n{text}\n)", args=values, **tables)
+    return materialize(spark.sql(f"WITH {names} SELECT {columns} FROM (\n{text}\n)", args=values, **tables))
 
 
 def _unless_pruned(answer: DataFrame, scoped: DataFrame, pruned: DataFrame) -> DataFrame:
     lacking = scoped.join(pruned, F.expr("window_id = window_key"), "semi")
     lacking = lacking.selectExpr("struct(request_id, win_id) AS lacking").distinct()
     whole = answer.join(lacking, F.expr("struct(request_id, win_id) = lacking"), "anti")
-    refused = lacking.selectExpr("lacking.*", "'facts pruned' AS problem")
+    refused = lacking.selectExpr("lacking.*", "'facts_pruned' AS problem")
     return whole.unionByName(refused, allowMissingColumns=True)
 
 
-def _problem(queries: DataFrame, problem: str) -> DataFrame:
+def _problem(beside: DataFrame, problem: str) -> DataFrame:
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _ANSWER.items())
-    return queries.selectExpr("query_id", "query_name", *nulls, f"'{problem}' AS problem")
+    return beside.sparkSession.sql(f"SELECT {', '.join(nulls)}, '{problem}' AS problem")

@@ -86,6 +86,21 @@ def window_parts(bars: DataFrame, size: int, slide: int, columns: Sequence[str])
     )
 
 
+def watermarked_windows(bars: DataFrame, size: int, slide: int, wait: int, columns: Sequence[str]) -> DataFrame:
+    """The whole windows of `window_parts` as a streaming aggregation whose watermark lags by `wait` minutes.
+
+    A watermark needs an instant after 1970. The clock minute's number serves as one, in any time zone.
+    """
+    timed = derive(usable_bars(bars), instant=f"timestamp_seconds(60 * {clock.minute_number('ts')})")
+    totals = summarize(
+        timed.withWatermark("instant", f"{wait} minutes"),
+        ["ticker", f"window(instant, '{size} minutes', '{slide} minutes')"],
+        **{name: _CANDLE_OF_BARS[name] for name in columns},
+    )
+    start, end = (clock.minute_start(f"unix_seconds(window.{bound}) DIV 60") for bound in ("start", "end"))
+    return totals.selectExpr("ticker", f"{start} AS window_start_ts", f"{end} AS window_end_ts", *columns)
+
+
 def trading_sessions(bars: DataFrame, hours: TradingHours = TradingHours()) -> DataFrame:
     """A candle and VWAP per ticker, date and trading session."""
     keys = [

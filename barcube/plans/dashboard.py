@@ -19,6 +19,7 @@ from barcube.sources.dataset import read_table, read_tables
 from barcube.sources.scratch import materialize
 
 _PLACEMENT = ("ticker", "ts", "volume", "sma_20_ticks", "first_window", "last_window")
+_ALL_FACTS = replace(WITHOUT_RETENTION, maintain_cuboids=False)
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,22 +54,36 @@ def cuboid_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.slice_lattice(fact_lattice(fact_totals(windowed_bars(bars)), stocks), requests)
 
 
-def run_query_catalog(
+def drill_through_facts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load a warehouse and list the facts behind the requested companies and windows, with how many ask for each."""
+    warehouse = loaded_warehouse(spark, data_dir, out, _ALL_FACTS)
+    requests = read_tables(spark, data_dir, "dashboard_requests", "window_id_requests", "window_requests")
+    return warehouse.drill_through(*requests).select(
+        *("lookup", "bar_key", "request_count", "ticker", "company_name", "stock_key", "window_key", "time_key"),
+        *("seq", "close_price", "volume", "sma_20"),
+    )
+
+
+def run_standard_catalog(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
     catalog: Sequence[CatalogQuery] | None = None,
 ) -> DataFrame:
-    """Load a warehouse and run a catalog of named queries for every window request."""
-    settings = replace(WITHOUT_RETENTION, maintain_cuboids=False)
-    warehouse = loaded_warehouse(spark, data_dir, out, settings)
+    """Load a warehouse and run a catalog of named queries, by default the library's own, for every window request."""
+    warehouse = loaded_warehouse(spark, data_dir, out, _ALL_FACTS)
     requests = read_table(spark, data_dir, "window_requests")
     return warehouse.run_catalog(catalog or standard_catalog(), requests)
 
 
-def run_stored_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load a warehouse and run the queries of `query_catalog` for the requests by window number and by id."""
-    warehouse = loaded_warehouse(spark, data_dir, out, replace(WITHOUT_RETENTION, maintain_cuboids=False))
+def run_query_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the queries of `query_catalog` over all facts, for the requests by window number and by id."""
+    return run_stored_catalog(spark, data_dir, out, keep=0)
+
+
+def run_stored_catalog(spark: SparkSession, data_dir: str, out: str | None = None, keep: int = 30) -> DataFrame:
+    """The same on a warehouse that retains `keep` facts, which shows the answers that retention has cost."""
+    warehouse = loaded_warehouse(spark, data_dir, out, replace(_ALL_FACTS, keep_latest=keep))
     inputs = read_tables(spark, data_dir, "query_catalog", "window_requests", "window_id_requests")
     return warehouse.run_stored_catalog(*inputs)
 

@@ -1,6 +1,6 @@
 """The dashboard jobs' results in DuckDB SQL."""
 
-from barcube.plans.loads_sql import NEWEST_FACTS
+from barcube.plans.loads_sql import NEWEST_FACTS, STOCK_KEYS
 from barcube.plans.shared_sql import SESSION, WITH_BARS, lattice, strip
 
 _REQUESTS = f"""(
@@ -19,13 +19,13 @@ _MATCHES = """(chosen_company IS NULL OR chosen_company = company_name)
     AND (chosen_industry IS NULL OR chosen_industry = industry)"""
 
 
-def series_of(facts: str) -> str:
+def series_of(facts: str, stocks: str = "stocks") -> str:
     return f"""
         SELECT request_id, minute_ts, metric,
                row_number() OVER (PARTITION BY request_id ORDER BY minute_ts) AS tick_no,
                CASE metric WHEN 'volume_sum' THEN sum(volume)::DOUBLE WHEN 'volume_avg' THEN avg(volume)
                            WHEN 'sma_sum' THEN sum(sma_20)::DOUBLE ELSE avg(sma_20) END AS metric_value
-        FROM {facts} JOIN stocks USING (ticker), {_REQUESTS}
+        FROM {facts} JOIN {stocks} USING (ticker), {_REQUESTS}
         WHERE {_MATCHES} GROUP BY request_id, minute_ts, metric"""
 
 
@@ -52,6 +52,22 @@ LATTICE_SLICES = f"""{WITH_BARS}
     FROM ({lattice("facts JOIN stocks USING (ticker)")}) JOIN {_REQUESTS} USING (cuboid)
     WHERE {_MATCHES}"""
 
+REQUESTED_FACTS = f"""{WITH_BARS},
+    finds AS (
+        SELECT 'company' AS lookup, request_id, bar_key FROM facts JOIN stocks USING (ticker)
+        JOIN (SELECT request_id, nullif({strip("company_name")}, '') AS company_name FROM dashboard_requests)
+            USING (company_name)
+        UNION SELECT 'window', request_id, bar_key FROM facts
+        JOIN (SELECT request_id, unnest(window_ids) AS window_key FROM window_id_requests) USING (window_key)
+        UNION SELECT 'stock_window', request_id, bar_key FROM facts
+        JOIN (SELECT request_id, upper({strip("ticker")}) AS ticker, unnest(window_nos) AS window_no, min_volume
+              FROM window_requests) USING (ticker, window_no)
+        WHERE volume >= coalesce(min_volume, volume))
+    SELECT lookup, bar_key, count(*) AS request_count, ticker, company_name, stock_key, window_key, time_key,
+           seq, close_price, volume, sma_20
+    FROM finds JOIN facts USING (bar_key) JOIN stocks USING (ticker) JOIN {STOCK_KEYS} USING (ticker)
+    GROUP BY ALL"""
+
 STANDARD_CATALOG_ANSWERS = f"""{WITH_BARS},
     asked AS (
         SELECT DISTINCT * FROM (SELECT request_id, upper({strip("ticker")}) AS ticker, min_volume,
@@ -74,3 +90,17 @@ STANDARD_CATALOG_ANSWERS = f"""{WITH_BARS},
     FROM (SELECT *, sector || ' / ' || {SESSION} AS label
           FROM asked JOIN facts USING (ticker, window_no) JOIN stocks USING (ticker))
     WHERE volume >= coalesce(min_volume, 1) GROUP BY request_id, label"""
+
+# What the queries of a stored catalog see as `requested_windows`, for each scope.
+REQUESTED_WINDOWS = f"""{WITH_BARS},
+    named AS (
+        SELECT request_id, window_key AS window_id, nullif(window_key - 1, 0) AS previous_id
+        FROM window_id_requests JOIN registry ON list_contains(window_ids, window_key)
+        UNION SELECT request_id, window_key, previous_id
+        FROM (SELECT * REPLACE (upper({strip("ticker")}) AS ticker) FROM window_requests)
+        JOIN (SELECT *, lag(window_key) OVER (PARTITION BY ticker ORDER BY window_no) AS previous_id FROM registry)
+            USING (ticker)
+        WHERE list_contains(window_nos, window_no))
+    SELECT unnest(['window', 'predecessor']) AS scope, request_id, window_id AS win_id, window_id FROM named
+    UNION SELECT 'predecessor', request_id, window_id, previous_id FROM named WHERE previous_id IS NOT NULL
+    UNION SELECT 'set', request_id, NULL, window_id FROM named"""

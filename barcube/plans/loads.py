@@ -15,11 +15,13 @@ from barcube.operators.count_windows import expected_load
 from barcube.operators.lattice import lattice_changes
 from barcube.plans import CUTOVER, RUN_DATE
 from barcube.settings import LoadSettings
+from barcube.sources.database import Database
 from barcube.sources.dataset import read_table, read_tables, table_path
 from barcube.sources.scratch import materialize, materialize_from, scratch_scope
 from barcube.sources.store import TableStore
 from barcube.warehouse import Warehouse
 from barcube.warehouse.load import stage_bars
+from barcube.warehouse.replica import sync_report
 from barcube.warehouse.tables import CUBOIDS, DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS
 
 WITH_RETENTION = LoadSettings(run_date=RUN_DATE)
@@ -132,6 +134,27 @@ def backfill_warehouse(spark: SparkSession, data_dir: str, out: str | None = Non
     return materialize_from(spark, load_and_backfill)
 
 
+def sync_warehouse_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    database: Database | None = None,
+    cuts: tuple[date, ...] = _DRILL_CUTS,
+) -> DataFrame:
+    """Load the bars in deliveries and sync a database after each, and after the last once more.
+
+    Returns per sync and table the rows that it changed, and the rows and sums that the database then had.
+    """
+    bars, stocks = read_tables(spark, data_dir, "bars", "stored_stocks")
+    warehouse, database = empty_warehouse(spark, out, WITH_RETENTION), database or Database.of_session(spark)
+    warehouse.import_stocks(stocks)
+    deliveries, reports = _deliveries(bars, *cuts), []
+    for sync_no, (name, delivery) in enumerate([*deliveries, deliveries[-1]], 1):
+        warehouse.load_bars(delivery, name)
+        reports.append(sync_report(spark, database, warehouse.sync(database)).selectExpr(f"{sync_no} AS sync_no", "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load, apply the master, then empty and reload, so that all totals follow the new attributes."""
     bars, master = read_tables(spark, data_dir, "bars", "stock_master")

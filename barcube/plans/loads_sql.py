@@ -36,14 +36,13 @@ LOAD_COUNTS = f"""{WITH_BARS}
            (SELECT count(DISTINCT seq) FROM facts) AS bars_in_windows,
            (SELECT count(*) FROM used ANTI JOIN facts USING (seq)) AS bars_outside_windows"""
 
-FACT_TABLE = f"""{WITH_BARS},
-    stock_keys AS (
-        SELECT * FROM (SELECT ticker, stock_key FROM current_stocks
-                       UNION ALL SELECT ticker, stock_key FROM ({STUBS})))
+STOCK_KEYS = f"(SELECT ticker, stock_key FROM current_stocks UNION ALL SELECT ticker, stock_key FROM ({STUBS}))"
+
+FACT_TABLE = f"""{WITH_BARS}
     SELECT bar_key, time_key, stock_key, window_key, seq, {BAR_VALUES}, {MEASURES},
            place = 1 AS is_window_first_bar, place = 30 AS is_window_last_bar,
            window_end_ts AS ingestion_ts
-    FROM facts JOIN stock_keys USING (ticker)"""
+    FROM facts JOIN {STOCK_KEYS} USING (ticker)"""
 
 RETAINED_FACTS = f"""{WITH_BARS}
     SELECT bar_key, time_key, window_key, ticker, seq, close_price, volume FROM ({NEWEST_FACTS})"""
@@ -81,3 +80,39 @@ ROWS_PER_TABLE = f"""{WITH_BARS}
         UNION ALL SELECT 'dim_window', count(*) FROM windows
         UNION ALL SELECT 'fact_stock_bar', count(*) FROM ({NEWEST_FACTS})
         UNION ALL SELECT 'cuboids', count(*) FROM ({lattice("facts JOIN stocks USING (ticker)")}))"""
+
+_DELIVERED = {1: "2024-12-31", 2: "2025-01-03", 3: "infinity", 4: "infinity"}
+
+
+def _database_rows(sync_no: int) -> str:
+    """Each row that the database holds after a sync. Only a cuboid's rows ever change, with their count of facts."""
+    closed = f"window_end_ts < '{_DELIVERED[sync_no]}'"
+    return f"""
+        SELECT {sync_no} AS sync_no, * FROM (
+            SELECT 'fact_stock_bar' AS table_name, bar_key::VARCHAR AS row_key, 0 AS version, volume, sma_20
+            FROM (FROM facts WHERE {closed} ORDER BY time_key DESC, bar_key DESC LIMIT 30)
+            UNION ALL SELECT cuboid, to_json([company_name, sector, industry])::VARCHAR, row_count, volume_sum, sma_sum
+            FROM ({lattice(f"facts JOIN stocks USING (ticker) WHERE {closed}")})
+            UNION ALL SELECT 'dim_window', window_key::VARCHAR, 0, NULL, NULL FROM registry WHERE {closed}
+            UNION ALL SELECT DISTINCT 'dim_time', date_trunc('minute', ts)::VARCHAR, 0, NULL::INT, NULL::INT
+            FROM bars WHERE ts < '{_DELIVERED[sync_no]}'
+            UNION ALL SELECT 'dim_stock', stock_key::VARCHAR, 0, NULL, NULL FROM stored_stocks
+            UNION ALL SELECT 'dim_stock', 'stub ' || ticker, 0, NULL, NULL
+            FROM windows ANTI JOIN current_stocks USING (ticker) WHERE window_no = 1 AND {closed})"""
+
+
+CHANGES_PER_SYNC = f"""{WITH_BARS},
+    held AS (FROM ({" UNION ALL ".join(map(_database_rows, _DELIVERED))})),
+    compared AS (
+        FROM held FULL JOIN (SELECT sync_no + 1 AS sync_no, table_name, row_key, version AS was FROM held)
+        USING (sync_no, table_name, row_key))
+    SELECT sync_no::INT AS sync_no, table_name, count(version) FILTER (was IS NULL) AS rows_inserted,
+           count(*) FILTER (was <> version) AS rows_updated, count(was) FILTER (version IS NULL) AS rows_deleted,
+           count(version) AS row_count,
+           if(table_name LIKE 'dim%', NULL, coalesce(sum(volume), 0))::BIGINT AS volume_sum,
+           if(table_name LIKE 'dim%', NULL, coalesce(sum(sma_20), 0))::DECIMAL(38,4) AS sma_sum
+    FROM (SELECT range AS sync_no, unnest([
+              'dim_stock', 'dim_time', 'dim_window', 'fact_stock_bar', 'apex', 'company', 'sector', 'industry',
+              'company_sector', 'company_industry', 'sector_industry', 'company_sector_industry']) AS table_name
+          FROM range(1, 5))
+    LEFT JOIN compared USING (sync_no, table_name) GROUP BY sync_no, table_name"""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barcube.functions.columns import derive
-from barcube.plans.loads import WITH_RETENTION, empty_warehouse
+from barcube.plans.loads import WITH_RETENTION, WITHOUT_RETENTION, empty_warehouse
 from barcube.schemas import MEASURES
 from barcube.settings import LoadSettings
 from barcube.sources.dataset import read_table, read_tables
 from barcube.sources.store import TableStore
-from barcube.streaming import StreamJob, indicators, intake, replay, warehouse, windows
+from barcube.streaming import StreamJob, indicators, intake, replay, replay_together, stock_changes, warehouse, windows
 
 
 def stream_warehouse_load(
@@ -31,6 +31,17 @@ def stream_dashboard_series(spark: SparkSession, data_dir: str, out: str | None
     return warehouse.read_dashboard_series(store.snapshot())
 
 
+def stream_series_with_stock_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The same series while master rows arrive too, each of which moves its stock's whole history."""
+    tables = ("bars", "stock_master", "stored_stocks", "dashboard_requests")
+    bars, master, stocks, requests = read_tables(spark, data_dir, *tables)
+    star = empty_warehouse(spark, out, WITHOUT_RETENTION)
+    star.import_stocks(stocks)
+    job = stock_changes.series_with_stock_changes(requests, star.settings)
+    replay_together(job, {"seq": bars, "row_id": master}, star.store)
+    return stock_changes.read_current_series(star.store.snapshot())
+
+
 def stream_validate_bars(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each arriving bar's status: accepted, faulty or late."""
     store = _replay_bars(spark, data_dir, out, intake.validate_bars())
@@ -98,6 +109,14 @@ def stream_time_sliding_windows(
     return windows.read_sliding_windows(store.snapshot())
 
 
+def stream_final_windows(
+    spark: SparkSession, data_dir: str, out: str | None = None, wait_minutes: int = 10
+) -> DataFrame:
+    """The same windows, each as it was emitted for good when the feed had passed its end by `wait_minutes`."""
+    store = _replay_bars(spark, data_dir, out, windows.final_windows(wait_minutes=wait_minutes))
+    return store.read(windows.FINAL_WINDOWS).drop("trade_date")
+
+
 def stream_session_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each ticker's bursts of trading between pauses of more than five minutes."""
     store = _replay_bars(spark, data_dir, out, windows.bursts())

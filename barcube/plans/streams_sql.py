@@ -17,6 +17,8 @@ LATTICE_BY_ARRIVAL = f"{WITH_ARRIVALS} {lattice('facts JOIN stocks USING (ticker
 
 SERIES_BY_ARRIVAL = f"{WITH_ARRIVALS} SELECT * EXCLUDE (tick_no) FROM ({series_of('facts')})"
 
+RECLASSIFIED_SERIES = f"{WITH_ARRIVALS} SELECT * EXCLUDE (tick_no) FROM ({series_of('facts', 'reclassified')})"
+
 BAR_STATUSES = f"""{WITH_ARRIVALS}
     SELECT seq, ticker, ts,
            coalesce(fault, if(ts < max(ts) FILTER (fault IS NULL) OVER (PARTITION BY ticker ORDER BY seq),
@@ -68,6 +70,17 @@ SLIDING_WINDOWS = f"""{WITH_ARRIVALS}
           FROM used, range(0, 30, 5) steps(back))
     GROUP BY 1, 2 HAVING count(*) >= 20"""
 
+# The final windows by their timely bars alone. Each of a window's `late_bars` may count as well.
+TIMELY_WINDOWS = f"""{WITH_ARRIVALS}
+    SELECT ticker, window_start_ts, window_start_ts + INTERVAL 30 MINUTE AS window_end_ts,
+           count(*) FILTER (is_timely) AS bar_count, (sum(volume) FILTER (is_timely))::BIGINT AS volume_sum,
+           avg(close_price) FILTER (is_timely) AS close_avg, max(high_price) FILTER (is_timely) AS high_price,
+           min(low_price) FILTER (is_timely) AS low_price, count(*) FILTER (NOT is_timely) AS late_bars
+    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) - to_minutes(back) AS window_start_ts,
+                 feed_ts < window_start_ts + INTERVAL 40 MINUTE AS is_timely
+          FROM (SELECT *, max(ts) OVER (ORDER BY seq) AS feed_ts FROM used), range(0, 30, 5) steps(back))
+    WHERE window_start_ts + INTERVAL 40 MINUTE <= (SELECT max(ts) FROM used) GROUP BY 1, 2"""
+
 BURSTS = f"""{WITH_ARRIVALS}
     SELECT ticker, min(ts) AS window_start_ts, max(ts) AS window_end_ts, count(*) AS bar_count,
            sum(volume)::BIGINT AS volume_sum

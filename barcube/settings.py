@@ -1,4 +1,4 @@
-"""What a user can tune: window geometry, indicator periods, trading hours and retention."""
+"""What a user can tune: window geometry, indicator periods, trading hours, file intake and retention."""
 
 from __future__ import annotations
 
@@ -96,6 +96,23 @@ class TradingHours:
             raise ValueError(f"session bounds are out of order: {self}")
 
 
+@dataclass(frozen=True)
+class FileRules:
+    """How far delivered files are trusted.
+
+    A last line without a line end may still be in the writing, and so may the end of a compressed file. Either is
+    taken only once the file has been left alone for `settle_seconds`; 0 says that files are complete when they
+    appear. Known files are compared by content, unless `trust_stamps` lets an equal length and time stand for that.
+    """
+
+    settle_seconds: float = 60
+    trust_stamps: bool = False
+
+    def __post_init__(self) -> None:
+        if self.settle_seconds < 0:
+            raise ValueError("settle_seconds must not be negative")
+
+
 @dataclass(frozen=True)
 class LoadSettings:
     """How bars are loaded into a warehouse.
@@ -118,6 +135,7 @@ class LoadSettings:
     load_time: datetime | Literal["now"] | None = None
     check_keys: bool = False
     allow_backfill: bool = False
+    files: FileRules = FileRules()
 
     def __post_init__(self) -> None:
         if self.allow_backfill and self.keep_latest > 0:
@@ -131,11 +149,12 @@ class LoadSettings:
 
     @classmethod
     def from_toml(cls, text: str) -> LoadSettings:
-        """Read settings from TOML, with a table each for `window`, `indicators` and `hours`."""
+        """Read settings from TOML, with a table each for `window`, `indicators`, `hours` and `files`."""
         values = tomllib.loads(text)
         return cls(
             window=WindowGeometry(**values.pop("window", {})),
             indicators=IndicatorPeriods(**values.pop("indicators", {})),
             hours=TradingHours(**values.pop("hours", {})),
+            files=FileRules(**values.pop("files", {})),
             **values,
         )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation
@@ -40,7 +41,9 @@ class Buckets:
         self._partition = [within, "bucket"] if within else ["bucket"]
         self._count = transaction.notes.get(f"{table}_buckets", 1)
         self._exists = table in transaction.table_names()
-        self._touched = self._find(changes) if transaction.partitions(table) else set()
+        self._changes, self._stored = changes, transaction.partitions(table)
+        if any(not value or value.count("/") + 1 != len(self._partition) for value in self._stored):
+            raise ValueError(f"{table} was written without buckets; empty the store and reload")
 
     def read(self) -> DataFrame | None:
         """The rows in these buckets, or None if there is no such table yet."""
@@ -56,24 +59,31 @@ class Buckets:
             placed = placed.hint("rebalance", *self._partition)
         return self._write(placed, lambda rows: self._transaction.append(self._table, rows, self._partition))
 
+    def append(self) -> int:
+        """Add the `changes` to their buckets, and return their number. They should be gathered by `within`."""
+        placed = self._placed(self._changes)
+        placed = placed.hint("rebalance", *self._partition) if self._count > 1 else placed
+        return self._write(placed, lambda rows: self._transaction.append(self._table, rows, self._partition), set())
+
     def route(self, rows: DataFrame, condition: str, columns: Sequence[str], *others: Route) -> dict[str, int]:
         """`replace` by the rows that meet `condition`, and serve other routes in the same pass."""
         own = Route(self._table, condition, [*columns, "bucket"], partition="bucket")
         return self._write(self._placed(rows), lambda rows: self._transaction.route(rows, own, *others))
 
-    def _find(self, changes: DataFrame) -> set[str]:
+    @cached_property
+    def _touched(self) -> set[str]:
+        changes, stored = self._changes, self._stored
         columns = [name for name in self._partition if name in (*changes.columns, "bucket")]
-        stored = self._transaction.partitions(self._table)
-        if self._count == 1 and columns == ["bucket"]:
-            return set() if changes.isEmpty() else stored
+        if not stored or self._count == 1 and columns == ["bucket"]:
+            return set() if not stored or changes.isEmpty() else stored
         wanted = {tuple(map(str, row)) for row in self._placed(changes).select(columns).distinct().collect()}
         return {partition for partition in stored if tuple(partition.split("/")[-len(columns) :]) in wanted}
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return derive(rows, bucket=f"pmod(hash({self._key}), {self._count})" if self._count > 1 else "0")
 
-    def _write(self, placed: DataFrame, append: Callable[[DataFrame], T]) -> T:
-        self._transaction.drop_partitions(self._table, self._touched)
+    def _write(self, placed: DataFrame, append: Callable[[DataFrame], T], replaced: set[str] | None = None) -> T:
+        self._transaction.drop_partitions(self._table, self._touched if replaced is None else replaced)
         seen = Observation()
         spread = named(keys=f"approx_count_distinct({self._key})", buckets="approx_count_distinct(bucket)")
         result = append(placed.observe(seen, *spread))

@@ -1,4 +1,4 @@
-"""Publishing the cuboids to a relational database, a table each, and reading them back.
+"""Connecting to a relational database, publishing the cuboids to it, a table each, and reading them back.
 
 Executors fill a staging table in parallel. One database transaction then swaps its rows into
 the eight tables, so the dashboard sees either the old totals or the new ones.
@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,7 +27,7 @@ _MEASURES = ("row_count", *METRICS, "tick_timestamp")
 _BUCKETS = 1024
 _STAGING_ATTEMPTS = 3
 # The widest decimal that all common databases take.
-_PORTABLE_DECIMAL = "DECIMAL(31,4)"
+MAX_DIGITS = 31
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,76 @@ class Database:
         given = {"user": self.user, "password": os.environ.get(self.password_variable)}
         return {name: value for name, value in given.items() if value}
 
+    @contextmanager
+    def connect(self, spark: SparkSession) -> Iterator[Connection]:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self.credentials())
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as jdbc:
+            yield Connection(spark, self, jdbc)
+
+
+class Connection:
+    """For the statements that Spark's JDBC source can't issue. Rows never pass through it."""
+
+    def __init__(self, spark: SparkSession, database: Database, jdbc) -> None:
+        self.spark, self.database, self._jdbc = spark, database, jdbc
+        self._quote = jdbc.getMetaData().getIdentifierQuoteString()
+
+    def quoted(self, *columns: str) -> str:
+        return ", ".join(f"{self._quote}{name}{self._quote}" for name in columns)
+
+    def execute(self, sql: str) -> int:
+        """Returns the number of rows that the statement has changed."""
+        with closing(self._jdbc.createStatement()) as statement:
+            return statement.executeUpdate(sql)
+
+    def query(self, sql: str) -> DataFrame:
+        """A query that the database runs, and an executor reads."""
+        return self.spark.read.load(format="jdbc", url=self.database.url, query=sql, **self.database.credentials())
+
+    def as_timestamp(self, text: str, table: str, column: str) -> str:
+        """SQL that converts text for a timestamp column. A cast in Derby would pass through its JVM's time zone."""
+        if self._jdbc.getMetaData().getDatabaseProductName() == "Apache Derby":
+            return f"TIMESTAMP({text})"
+        with closing(self._jdbc.createStatement()) as statement:
+            nothing = statement.executeQuery(f"SELECT {self.quoted(column)} FROM {table} WHERE 1 = 0")
+            return f"CAST({text} AS {nothing.getMetaData().getColumnTypeName(1)})"
+
+    def has_primary_key(self, table: str) -> bool:
+        jdbc, catalog = self._jdbc, self._jdbc.getMetaData()
+        name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+        with closing(catalog.getPrimaryKeys(jdbc.getCatalog(), jdbc.getSchema(), name)) as keys:
+            return keys.next()
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        self._jdbc.setAutoCommit(False)
+        try:
+            yield
+            self._jdbc.commit()
+        except BaseException:
+            self._jdbc.rollback()
+            raise
+        self._jdbc.setAutoCommit(True)
+
+    def stage(self, rows: DataFrame, table: str, expected: int, short_texts: Sequence[str]) -> None:
+        """Let executors make `rows` a staging table, again if a task that was retried has left its rows twice.
+
+        `short_texts` must not be null. Timestamps travel as such, since JDBC would shift them by the JVM's zone.
+        """
+        options = {
+            **self.database.credentials(),
+            "numPartitions": str(self.database.connections),
+            "createTableColumnTypes": ", ".join(f"{name} VARCHAR(30)" for name in short_texts),
+        }
+        for _ in range(_STAGING_ATTEMPTS):
+            rows.write.jdbc(self.database.url, table, "overwrite", options)
+            with closing(self._jdbc.createStatement()) as statement:
+                count = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+                if count.next() and count.getLong(1) == expected:
+                    return
+        raise RuntimeError(f"{table} doesn't hold the {expected} rows that were written")
+
 
 def publish_cuboids(lattice: DataFrame, database: Database) -> int:
     """Replace the rows of all eight tables, creating them if absent. Returns the number of rows."""
@@ -62,7 +133,7 @@ def publish_cuboids(lattice: DataFrame, database: Database) -> int:
     rows, counts = materialize_and_measure(
         derive(
             lattice,
-            sma_sum=f"CAST(sma_sum AS {_PORTABLE_DECIMAL})",
+            sma_sum=f"CAST(sma_sum AS DECIMAL({MAX_DIGITS},4))",
             bucket=f"pmod(hash({', '.join(DIMENSIONS)}), {_BUCKETS})",
             tick_text="string(tick_timestamp)",
         ),
@@ -73,12 +144,10 @@ def publish_cuboids(lattice: DataFrame, database: Database) -> int:
             database.url, database.table_prefix + cuboid, "ignore", database.credentials()
         )
 
-    properties = spark._jvm.java.util.Properties()
-    properties.putAll(database.credentials())
-    connect = spark._jvm.java.sql.DriverManager.getConnection
-    with closing(connect(database.url, properties)) as connection:
-        staging = _stage(rows, counts["rows"], database, connection)
-        _swap_in(staging, database, connection)
+    staging = f"{database.table_prefix}staging"
+    with database.connect(spark) as connection:
+        connection.stage(rows.drop("tick_timestamp"), staging, counts["rows"], ["cuboid", "tick_text"])
+        _swap_in(staging, connection)
     return counts["rows"]
 
 
@@ -100,47 +169,14 @@ def read_cuboids(spark: SparkSession, database: Database) -> DataFrame:
     return lattice.selectExpr("cuboid", *DIMENSIONS, *_MEASURES)
 
 
-def _stage(rows: DataFrame, expected: int, database: Database, connection) -> str:
-    """Fill the staging table, again if a task that was retried has left its rows twice.
-
-    Timestamps travel as text, because JDBC would shift them by the JVM's time zone.
-    """
-    staging = f"{database.table_prefix}staging"
-    options = {
-        **database.credentials(),
-        "numPartitions": str(database.connections),
-        "createTableColumnTypes": "cuboid VARCHAR(30), tick_text VARCHAR(30)",
-    }
-    for _ in range(_STAGING_ATTEMPTS):
-        rows.drop("tick_timestamp").write.jdbc(database.url, staging, "overwrite", options)
-        with closing(connection.createStatement()) as statement:
-            count = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-            if count.next() and count.getLong(1) == expected:
-                return staging
-    raise RuntimeError(f"{staging} doesn't hold the {expected} rows that were written")
-
-
-def _swap_in(staging: str, database: Database, connection) -> None:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-
-    def listed(*columns: str) -> str:
-        return ", ".join(f"{quote}{name}{quote}" for name in columns)
-
-    connection.setAutoCommit(False)
-    try:
-        with closing(connection.createStatement()) as statement:
-            probe = f"SELECT {listed('tick_timestamp')} FROM {database.table_prefix}apex"
-            timestamp_type = statement.executeQuery(probe).getMetaData().getColumnTypeName(1)
-            for cuboid, dimensions in CUBOIDS.items():
-                table = database.table_prefix + cuboid
-                copied = listed(*dimensions, "row_count", *METRICS, "bucket", "tick_text")
-                statement.executeUpdate(f"DELETE FROM {table}")
-                statement.executeUpdate(
-                    f"INSERT INTO {table} ({copied}, {listed('tick_timestamp')}) "
-                    f"SELECT {copied}, CAST({listed('tick_text')} AS {timestamp_type}) "
-                    f"FROM {staging} WHERE {listed('cuboid')} = '{cuboid}'"
-                )
-        connection.commit()
-    except Exception:
-        connection.rollback()
-        raise
+def _swap_in(staging: str, connection: Connection) -> None:
+    prefix, quoted = connection.database.table_prefix, connection.quoted
+    timestamp = connection.as_timestamp(quoted("tick_text"), f"{prefix}apex", "tick_timestamp")
+    with connection.transaction():
+        for cuboid, dimensions in CUBOIDS.items():
+            copied = quoted(*dimensions, "row_count", *METRICS, "bucket", "tick_text")
+            connection.execute(f"DELETE FROM {prefix}{cuboid}")
+            connection.execute(
+                f"INSERT INTO {prefix}{cuboid} ({copied}, {quoted('tick_timestamp')}) "
+                f"SELECT {copied}, {timestamp} FROM {staging} WHERE {quoted('cuboid')} = '{cuboid}'"
+            )

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_GROUP_SETTING = "spark.barcube.rowsPerLookupGroup"
+_ROWS_PER_GROUP = 32_768
 
-def write_parquet(rows: DataFrame, folder: str, partition: str | Sequence[str] = ()) -> None:
+
+def write_parquet(
+    rows: DataFrame, folder: str, partition: str | Sequence[str] = (), looked_up: Sequence[str] = ()
+) -> None:
     """Write to a folder that doesn't exist yet, with subfolders for the values of `partition`.
 
     Neighbouring prices, times and keys are close, so delta encoding halves their size and is
     faster than building dictionaries. Only text keeps those. Row groups stay short, so that
     several tasks can share a file however well it compresses.
+
+    Rows that are sorted by columns which are to be `looked_up` get still shorter row groups and pages,
+    and a Bloom filter on each of these columns, so that a reader can pass over most of them.
     """
     options = {
         "parquet.writer.version": "v2",
@@ -24,6 +31,12 @@ def write_parquet(rows: DataFrame, folder: str, partition: str | Sequence[str] =
     for name, kind in rows.dtypes:
         if kind == "string":
             options[f"parquet.enable.dictionary#{name}"] = "true"
+    if looked_up:
+        group = int(rows.sparkSession.conf.get(ROWS_PER_GROUP_SETTING, str(_ROWS_PER_GROUP)))
+        options |= {"parquet.block.row.count.limit": group, "parquet.page.row.count.limit": group // 4 + 1}
+        for name in looked_up:
+            options[f"parquet.bloom.filter.enabled#{name}"] = "true"
+            options[f"parquet.bloom.filter.expected.ndv#{name}"] = group // 4 + 1
     rows.write.options(**options).parquet(folder, partitionBy=partition or None)
 
 
@@ -53,6 +66,13 @@ class FileSystem:
         summary = self._hadoop.getContentSummary(self._path(path))
         return summary.getFileCount(), summary.getLength()
 
+    def modified(self, path: str) -> float:
+        """When the last file at or below a path was written, in seconds since 1970. Folders may have no time."""
+        files, times = self._hadoop.listFiles(self._path(path), True), []
+        while files.hasNext():
+            times.append(files.next().getModificationTime())
+        return max(times or [self._hadoop.getFileStatus(self._path(path)).getModificationTime()]) / 1000
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -68,10 +88,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def touch(self, path: str) -> None:
-        """Set a file's modification time to now."""
-        self._hadoop.setTimes(self._path(path), time.time_ns() // 1_000_000, -1)
-
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

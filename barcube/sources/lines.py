@@ -7,8 +7,6 @@ table that already holds such rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -18,28 +16,13 @@ from barcube import schemas
 from barcube.functions.columns import derive, summarize
 from barcube.functions.text import literal
 from barcube.operators.joins import by_size
-from barcube.session import side_by_side
 from barcube.sources.scratch import materialize
-from barcube.sources.store import Transaction
 
-T = TypeVar("T")
-
-LOADED_FILES = "loaded_files"
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = ("path", "length", "unix_millis(modificationTime) AS modified")
-# A last line gets its carriage return only when another is appended.
-_TEXT = r"trim(TRAILING '\r' FROM coalesce(line, ''))"
-_LINE_DIGEST = f"xxhash64(line_no, {_TEXT})"
-_CONTENT = {
-    "line_count": "max(line_no)",
-    "digest": f"bit_xor({_LINE_DIGEST})",
-    "last_line_chars": f"max_by(length({_TEXT}), line_no)",
-}
+LISTING = ("path", "_metadata.file_path AS uri", "length", "unix_millis(modificationTime) AS modified")
 
 
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `path`, `length` and time `modified` of the files at a location. A table is listed as one."""
+    """The `path`, `uri`, `length` and time `modified` of the files at a location. A table is listed as one."""
     try:
         files = spark.read.format("binaryFile").load(location)
     except AnalysisException as error:
@@ -48,69 +31,19 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         raise FileNotFoundError(f"no input at {location}") from None
     if not files.inputFiles():
         raise FileNotFoundError(f"no input at {location}")
-    files = files.selectExpr(*_LISTING)
+    files = files.selectExpr(*LISTING)
     if not is_table(location):
         return files
     return summarize(files, [], path=literal(location.rstrip("/")), length="sum(length)", modified="max(modified)")
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = 1000) -> DataFrame:
-    """`list_files` as a stream of the text files that arrive, whole, in a folder, oldest first."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder).selectExpr(*_LISTING)
-
-
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """All lines at a location. Text files are numbered from 1 in the order of their paths."""
     files = list_files(spark, location)
     if is_table(location):
         return spark.read.schema(schemas.LINES).parquet(location)
-    return _read_text(spark, _numbered(files.toArrow(), after=0))
-
-
-def take_new_lines(
-    transaction: Transaction, files: DataFrame, use: Callable[[DataFrame], T], recheck: bool = False
-) -> T | None:
-    """`use` the lines of the listed files that the store hasn't taken yet. None if no file has changed.
-
-    `LOADED_FILES` notes each path's number of lines and a digest of them. A file that still begins
-    with those lines has grown: it keeps its id, and gives its header and the added lines. If its last
-    line was unfinished, that comes again in full. Any other content is a new file with a new id.
-
-    A file whose length and modification time are both unchanged isn't opened, unless `recheck` is set.
-    """
-    spark, taken = transaction.store.spark, _last_versions(transaction)
-    if taken is not None:
-        stamps = summarize(taken, ["path"], was="max_by(struct(length, modified), taken_in)")
-        files = files.join(stamps, "path", "left").where(f"{recheck} OR NOT was <=> struct(length, modified)")
-    changed = files.toArrow()
-    if not len(changed):
-        return None
-    any_known = taken is not None and changed["was"].null_count < len(changed)
-    changed = changed.select(["path", "length", "modified"])
-
-    if is_table(location := changed["path"][0].as_py()):
-        lines = spark.read.schema(schemas.LINES).parquet(location)
-        stamp = {name: f"{changed[name][0]}L" for name in ("length", "modified")}
-        entries = derive(summarize(lines, ["file_id"], **_CONTENT), path=literal(location), part="file_id", **stamp)
-    else:
-        changed = _numbered(changed, after=transaction.notes.get("files_taken", 0))
-        transaction.notes["files_taken"] = changed["file_id"][-1].as_py()
-        lines = _read_text(spark, changed)
-        entries = spark.createDataFrame(changed).join(summarize(lines, ["file_id"], **_CONTENT), "file_id", "left")
-        entries = derive(entries, part="0L")
-
-    if any_known:
-        entries = materialize(entries)
-        grown = _grown_files(lines, entries, taken)
-        lines = lines.join(grown, "file_id", "left").where("line_no = 1 OR line_no > coalesce(lines_taken, 0)")
-        lines = lines.selectExpr("coalesce(earlier_id, file_id) AS file_id", "line_no", "line")
-        entries = derive(entries.join(grown, "file_id", "left"), file_id="coalesce(earlier_id, file_id)")
-    noted = ["file_id", "path", "part", "length", "modified", *_CONTENT, f"{transaction.version + 1}L AS taken_in"]
-    entries = entries.selectExpr(*noted)
-    return side_by_side(spark, lambda: use(lines), lambda: transaction.append(LOADED_FILES, entries))[0]
+    paths = files.select("path").toArrow().sort_by("path")
+    return _read_text(spark, paths.append_column("file_id", pa.array(range(1, len(paths) + 1), pa.int64())))
 
 
 def is_table(location: str) -> bool:
@@ -118,35 +51,6 @@ def is_table(location: str) -> bool:
     return re.search(r"\.parquet(/[^/]*)?\Z", location) is not None
 
 
-def _last_versions(transaction: Transaction) -> DataFrame | None:
-    """What was last taken of each file: of a `path`, or of one `part` of a table there."""
-    if LOADED_FILES not in transaction.table_names():
-        return None
-    entry = f"struct(file_id, length, modified, taken_in, {', '.join(_CONTENT)})"
-    latest = summarize(transaction.read(LOADED_FILES), ["path", "part"], entry=f"max_by({entry}, taken_in)")
-    return latest.select("path", "part", "entry.*")
-
-
-def _grown_files(lines: DataFrame, entries: DataFrame, taken: DataFrame) -> DataFrame:
-    """The files that begin with what was taken of their path, with its `earlier_id` and `lines_taken`."""
-    earlier = taken.withColumnRenamed("file_id", "earlier_id")
-    earlier = by_size(entries.select("file_id", "path", "part").join(earlier, ["path", "part"]).drop("path"))
-    beginnings = lines.join(earlier, "file_id").where("line_no <= line_count")
-    as_it_was = f"IF(line_no = line_count, left({_TEXT}, last_line_chars), {_TEXT})"
-    compared = summarize(
-        beginnings,
-        ["file_id", "earlier_id", "digest"],
-        found=f"bit_xor(xxhash64(line_no, {as_it_was}))",
-        lines_taken=f"max(IF({as_it_was} = {_TEXT}, line_no, 0))",
-    )
-    return by_size(compared.where("found = digest").select("file_id", "earlier_id", "lines_taken"))
-
-
-def _numbered(files: pa.Table, after: int) -> pa.Table:
-    ids = pa.array(range(after + 1, after + 1 + len(files)), pa.int64())
-    return files.sort_by("path").append_column("file_id", ids)
-
-
 def _read_text(spark: SparkSession, files: pa.Table) -> DataFrame:
     """Large files are read in parallel splits. The sizes of the splits then give line numbers."""
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files["path"].to_pylist()]

@@ -10,6 +10,7 @@ period. One job at a time may write to a store.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
@@ -50,6 +51,12 @@ class Route(NamedTuple):
     partition: str | None = None
 
 
+class Unused(NamedTuple):
+    path: str
+    files: int
+    bytes: int
+
+
 class Snapshot:
     """The tables as of one commit, and `notes`: small values that were committed with them."""
 
@@ -59,6 +66,7 @@ class Snapshot:
         self.notes: dict[str, Any] = content.get("notes", {})
         self._tables: dict[str, dict] = content.get("tables", {})
         self._deliveries: dict[str, int] = content.get("deliveries", {})
+        self._clustering: dict[str, list[str]] = content.get("clustering", {})
 
     @property
     def generation(self) -> int:
@@ -127,6 +135,10 @@ class Transaction(Snapshot):
         self._combiners: dict[str, Combine] = {}
         self._paths: list[str] = []
 
+    def cluster(self, table: str, *columns: str) -> None:
+        """From now on, write the table's files sorted by these columns and ready for look-ups by them."""
+        self._clustering[table] = list(columns)
+
     def append(self, table: str, rows: DataFrame, partition: Partition = (), combine: Combine | None = None) -> int:
         """Add rows, in a folder per value of `partition`.
 
@@ -145,16 +157,11 @@ class Transaction(Snapshot):
         return count
 
     def replace_partitions(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition: Partition,
-        sort: Sequence[str] = (),
-        also_drop: Collection[str] = (),
+        self, table: str, rows: DataFrame, partition: Partition, sort: Sequence[str] = ()
     ) -> int:
-        """Replace the partitions that `rows` fall into, each file in `sort` order, and `also_drop` others."""
+        """Replace the partitions that `rows` fall into, each file in `sort` order."""
         parts, count = self._write(table, rows, partition, sort)
-        self.drop_partitions(table, {*map(_partition_value, parts), *also_drop})
+        self.drop_partitions(table, set(map(_partition_value, parts)))
         self._register(table, rows.schema, parts)
         return count
 
@@ -231,6 +238,7 @@ class Transaction(Snapshot):
         if delivery is not None:
             self._deliveries[delivery.source] = delivery.number
         content = {"tables": self._tables, "notes": self.notes, "deliveries": self._deliveries}
+        content["clustering"] = self._clustering
         draft = self._own(f"_staging/{uuid.uuid4().hex}.json")
         self.store.files.write_text(draft, json.dumps(content))
         published = self.store.commit_file(self.version + 1)
@@ -259,9 +267,10 @@ class Transaction(Snapshot):
         columns = [partition] if isinstance(partition, str) else list(partition)
         written = Observation()
         rows = rows.observe(written, *named(row_count="count(*)"))
-        if sort:
-            rows = rows.sortWithinPartitions(*columns, *sort)
-        write_parquet(rows, self._own(f"{table}/{load}"), columns)
+        clustering = self._clustering.get(table, [])
+        if sort or clustering:
+            rows = rows.sortWithinPartitions(*columns, *clustering, *sort)
+        write_parquet(rows, self._own(f"{table}/{load}"), columns, clustering)
         count = written.get["row_count"]
         return self._parts_of(table, load, columns) if count else [], count
 
@@ -319,15 +328,16 @@ class TableStore:
                 store.apply(Transaction.start_over)
         return store
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self, *self._last_commit())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as of the last commit, or of an earlier one whose files are still there."""
+        return Snapshot(self, *self._commit(version))
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later commits don't affect the returned DataFrame."""
         return self.snapshot().read(table)
 
     def begin(self) -> Transaction:
-        return Transaction(self, *self._last_commit())
+        return Transaction(self, *self._commit())
 
     def apply(
         self, change: Callable[[Transaction], T], delivery: Delivery | None = None
@@ -362,9 +372,9 @@ class TableStore:
         freed = self.own_writes.remove_unused(self.files, grace_seconds)
         return replace(freed, left_over=tuple(path for path in self.unused_paths() if path not in self.own_writes))
 
-    def unused_paths(self) -> list[str]:
+    def unused_paths(self, version: int | None = None) -> list[str]:
         """Superseded and abandoned writes of all runs, which may be deleted while no job uses the store."""
-        in_use = self.snapshot().paths_in_use()
+        in_use = self.snapshot(version).paths_in_use()
 
         def unused_in(folder: str) -> Iterator[str]:
             for name in self.files.names_in(folder):
@@ -380,6 +390,26 @@ class TableStore:
         found = (path for folder in folders for path in unused_in(folder))
         return [path for path in found if any(mark in path.removeprefix(self.folder) for mark in ours)]
 
+    def reclaimable(self, grace_seconds: float | None = None) -> list[Unused]:
+        """Those `unused_paths` that may be deleted even while jobs and readers are at work, with their sizes.
+
+        It goes by the stored commits alone, so any process can tell. It spares what a commit uses that was
+        current within the grace period, and what was written since the last one and may yet be committed.
+        """
+        if not (last := self.last_version()):
+            return []
+        opened_since = time.time() - (self._grace_seconds() if grace_seconds is None else grace_seconds)
+        committed_at = superseded_at = self.files.modified(self.commit_file(last))
+        spared = set()
+        for version in range(last - 1, 0, -1):
+            if superseded_at <= opened_since:
+                break
+            if self.files.exists(commit := self.commit_file(version)):
+                spared |= self.snapshot(version).paths_in_use()
+                superseded_at = self.files.modified(commit)
+        unused = (path for path in self.unused_paths(version=last) if path not in spared)
+        return [Unused(path, *self.files.usage(path)) for path in unused if self.files.modified(path) < committed_at]
+
     def rows_on_disk(self, table: str) -> DataFrame:
         """The rows of all files under a table's folder, in use or not. Partition columns are null."""
         reader = self.spark.read.schema(self.read(table).schema).option("recursiveFileLookup", True)
@@ -394,8 +424,8 @@ class TableStore:
         names = self.files.names_in(commits) if self.files.exists(commits) else []
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def _last_commit(self) -> tuple[int, dict]:
-        version = self.last_version()
+    def _commit(self, version: int | None = None) -> tuple[int, dict]:
+        version = self.last_version() if version is None else version
         return version, json.loads(self.files.read_text(self.commit_file(version))) if version else {}
 
     def _grace_seconds(self) -> float:

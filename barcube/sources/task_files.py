@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 import sys
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -17,4 +19,4 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a URI as Spark gives it. Credentials come from the executor's environment."""
     scheme, colon, rest = uri.partition(":")
-    return FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
+    return FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + quote(rest, safe=string.punctuation))

@@ -2,10 +2,11 @@
 
 A job keeps its state in tables beside its output, and commits both with the batch's number.
 Unlike a keyed state operator, this spreads a hot ticker over many tasks, shares all arithmetic
-with the batch jobs, and can revise results however late a bar comes.
+with the batch jobs, and can revise results however late a bar comes. Only windows that are to
+become final use a watermark and the state of Spark itself.
 """
 
-from barcube.streaming.job import StreamJob
-from barcube.streaming.replay import replay
+from barcube.streaming.job import StreamJob, interleaved
+from barcube.streaming.replay import replay, replay_together
 
-__all__ = ["StreamJob", "replay"]
+__all__ = ["StreamJob", "interleaved", "replay", "replay_together"]

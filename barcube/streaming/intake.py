@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from barcube.functions.clock import trade_date
@@ -12,10 +14,12 @@ from barcube.operators.series import Running, Series
 from barcube.operators.stocks import clean_master
 from barcube.schemas import BAR_VALUES, STOCK_ATTRIBUTES
 from barcube.session import side_by_side
+from barcube.settings import FileRules
 from barcube.sources.bar_files import ingest_bar_lines
 from barcube.sources.buckets import Buckets
-from barcube.sources.lines import take_new_lines
+from barcube.sources.new_lines import take_new_lines
 from barcube.sources.store import Route, Transaction
+from barcube.streaming.files import FILES_PER_COMMIT, FileJob
 from barcube.streaming.job import StreamJob
 from barcube.warehouse.bar_tables import by_date, dates_of
 
@@ -27,13 +31,14 @@ CURRENT_STOCKS = "current_stocks"
 _LATEST_TIMES = "latest_valid_times"
 
 
-def ingest_bar_files() -> StreamJob:
+def ingest_bar_files(files_per_commit: int = FILES_PER_COMMIT) -> FileJob:
     """For a stream from `watch_files`: append each file's bars and rejected lines, once."""
 
     def step(transaction: Transaction, files: DataFrame) -> dict[str, int] | None:
-        return take_new_lines(transaction, files, lambda lines: ingest_bar_lines(transaction, lines))
+        ingest = partial(ingest_bar_lines, transaction)
+        return take_new_lines(transaction, files, ingest, FileRules(settle_seconds=0)).result
 
-    return StreamJob("ingest_bar_files", step)
+    return FileJob("ingest_bar_files", step, files_per_commit=files_per_commit)
 
 
 def validate_bars() -> StreamJob:

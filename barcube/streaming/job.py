@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,22 @@ from barcube.sources.store import Delivery, TableStore, Transaction
 log = logging.getLogger(__name__)
 
 
+def interleaved(*streams: DataFrame) -> DataFrame:
+    """One stream for a job that follows several. A row has nulls in the columns of the others."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """`step` writes what one batch changes. A batch is committed whole, and skipped if replayed.
 
-    Batches must follow the order of arrival; within a batch, rows may be in any order.
+    Batches must follow the order of arrival; within a batch, rows may be in any order. `prepare`
+    transforms the stream before it is cut into batches, and may use Spark's own state.
     """
 
     name: str
     step: Callable[[Transaction, DataFrame], Any]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, stream: DataFrame, store: TableStore, interval: str = "5 seconds") -> StreamingQuery:
         """Run continuously, from where the job last stopped, refreshing every `interval`."""
@@ -36,11 +44,19 @@ class StreamJob:
     def has_fed(self, store: TableStore) -> bool:
         return store.snapshot().has_applied(Delivery(self.name))
 
-    def _writer(self, stream: DataFrame, store: TableStore) -> DataStreamWriter:
-        def commit_batch(batch: DataFrame, number: int) -> None:
-            outcome = store.apply(lambda tx: self.step(tx, batch), Delivery(self.name, number))
-            log.info("%s, batch %d: %s", self.name, number, outcome)
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        return self.prepare(rows) if self.prepare else rows
 
+    def commit_batch(self, store: TableStore, batch: DataFrame, number: int) -> None:
+        delivery = Delivery(self.name, number)
+        if self.prepare and store.snapshot().has_applied(delivery):
+            # Spark saves its state only while a batch is computed, so a replayed one must be computed too.
+            batch.write.format("noop").mode("append").save()
+        outcome = store.apply(lambda tx: self.step(tx, batch), delivery)
+        log.info("%s, batch %d: %s", self.name, number, outcome)
+
+    def _writer(self, stream: DataFrame, store: TableStore) -> DataStreamWriter:
         # The position in the stream is kept with the tables, so neither outlives the other.
         position = f"{store.folder}/_streams/{self.name}-{store.snapshot().generation}"
-        return stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", position)
+        writer = self.prepared(stream).writeStream.option("checkpointLocation", position)
+        return writer.foreachBatch(partial(self.commit_batch, store))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import product
+
 from pyspark.sql import DataFrame
 
 from barcube.functions.columns import derive, summarize
 from barcube.sources.files import FileSystem, write_parquet
 from barcube.sources.scratch import new_folder, scratch_scope
 from barcube.sources.store import TableStore
-from barcube.streaming.job import StreamJob
+from barcube.streaming.job import StreamJob, interleaved
 
 
 def delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> str:
@@ -27,17 +30,24 @@ def replay(
     The deliveries land in a watched folder one after the other. After each, the job is started
     from its checkpoint and catches up.
     """
+    replay_together(job, {arrival: rows}, store, deliveries)
+
+
+def replay_together(job: StreamJob, feeds: Mapping[str, DataFrame], store: TableStore, deliveries: int = 3) -> None:
+    """`replay` several feeds, each named by its column of arrival, as `interleaved` streams that take turns."""
     if job.has_fed(store):
         raise ValueError(f"{job.name} has already written to {store.folder}")
-    spark = rows.sparkSession
+    spark = store.spark
     with scratch_scope(spark):
         folder = new_folder(spark, "feed")
         files = FileSystem(spark, folder)
-        cut = derive(rows, delivery=delivery_number(rows, arrival, deliveries))
-        write_parquet(cut, f"{folder}/pending", "delivery")
-        pending = [n for n in range(deliveries) if files.exists(f"{folder}/pending/delivery={n}")]
-        if not pending:
-            store.apply(lambda transaction: job.step(transaction, rows))
-        for number in pending:
-            files.move(f"{folder}/pending/delivery={number}", f"{folder}/arrived/{number}")
-            job.catch_up(spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived/*"), store)
+        for arrival, rows in feeds.items():
+            cut = derive(rows, delivery=delivery_number(rows, arrival, deliveries))
+            write_parquet(cut, f"{folder}/{arrival}/pending", "delivery")
+        streams = [spark.readStream.schema(feeds[name].schema).parquet(f"{folder}/{name}/arrived/*") for name in feeds]
+        for number, name in product(range(deliveries), feeds):
+            if files.exists(pending := f"{folder}/{name}/pending/delivery={number}"):
+                files.move(pending, f"{folder}/{name}/arrived/{number}")
+                job.catch_up(interleaved(*streams), store)
+        if not job.has_fed(store):
+            store.apply(lambda transaction: job.step(transaction, job.prepared(interleaved(*feeds.values()))))

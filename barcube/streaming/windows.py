@@ -2,7 +2,7 @@
 
 Clock windows and bursts live in tables with a folder per date. Those are all their state, so a bar
 counts however late it comes. A batch only appends its own part of each clock window. The parts are
-merged when a date is compacted, and on reading.
+merged when a date is compacted, and on reading. `final_windows` instead waits for late bars only so long.
 """
 
 from __future__ import annotations
@@ -27,9 +27,11 @@ from barcube.warehouse.bar_tables import by_date
 COUNT_WINDOWS = "count_windows"
 TUMBLING_WINDOWS = "tumbling_windows"
 SLIDING_WINDOWS = "sliding_windows"
+FINAL_WINDOWS = "final_windows"
 BURSTS = "bursts"
 
 _BOUNDS = ("ticker", "window_start_ts", "window_end_ts")
+_SLIDING_TOTALS = ("bar_count", "volume_sum", "close_sum", "high_price", "low_price")
 
 
 def count_windows_on_arrival(geometry: WindowGeometry = WindowGeometry()) -> StreamJob:
@@ -65,24 +67,37 @@ def read_tumbling_windows(snapshot: Snapshot) -> DataFrame:
 
 def sliding_windows(minutes: int = 30, slide_minutes: int = 5) -> StreamJob:
     """Keep totals per ticker and overlapping window current in `SLIDING_WINDOWS`."""
-    columns = ("bar_count", "volume_sum", "close_sum", "high_price", "low_price")
-    return _clock_windows(SLIDING_WINDOWS, minutes, slide_minutes, columns)
+    return _clock_windows(SLIDING_WINDOWS, minutes, slide_minutes, _SLIDING_TOTALS)
 
 
 def read_sliding_windows(snapshot: Snapshot, min_bars: int = WindowGeometry().min_bars) -> DataFrame:
     """The sliding windows with enough bars. Thinner ones are stored too, as late bars may fill them."""
-    return (
-        _merge_parts(snapshot.read(SLIDING_WINDOWS))
-        .where(f"bar_count >= {min_bars}")
-        .selectExpr(
-            *_BOUNDS,
-            "bar_count",
-            "volume_sum",
-            "double(close_sum) / bar_count AS close_avg",
-            "high_price",
-            "low_price",
-        )
-    )
+    return _full_windows(_merge_parts(snapshot.read(SLIDING_WINDOWS)), min_bars)
+
+
+def final_windows(
+    minutes: int = 30, slide_minutes: int = 5, wait_minutes: int = 10, min_bars: int = WindowGeometry().min_bars
+) -> StreamJob:
+    """Append each sliding window with enough bars to `FINAL_WINDOWS` once, and never change it.
+
+    A window is final when a usable bar of any ticker is `wait_minutes` past its end. Spark then emits it with
+    the next batch and forgets it, so state is only the open windows. All bars that came before count; later
+    ones count only if they make it into that batch. The wait may change between runs.
+
+    One bar that is dated far ahead ends all windows before it, so screen such bars out first.
+    """
+    if wait_minutes < 0 or not 0 < slide_minutes <= minutes:
+        raise ValueError("windows must slide by at most their length, and the wait must not be negative")
+
+    def prepare(bars: DataFrame) -> DataFrame:
+        totals = time_windows.watermarked_windows(bars, minutes, slide_minutes, wait_minutes, _SLIDING_TOTALS)
+        return derive(_full_windows(totals, min_bars), trade_date=trade_date("window_start_ts"))
+
+    def step(transaction: Transaction, final: DataFrame) -> int:
+        transaction.keep_constant(**{FINAL_WINDOWS: [minutes, slide_minutes]})
+        return transaction.append(FINAL_WINDOWS, by_date(final), "trade_date")
+
+    return StreamJob(FINAL_WINDOWS, step, prepare)
 
 
 def bursts(gap_minutes: int = 5) -> StreamJob:
@@ -121,5 +136,11 @@ def _clock_windows(table: str, size: int, slide: int, columns: Sequence[str]) ->
     return StreamJob(table, step)
 
 
+def _full_windows(totals: DataFrame, min_bars: int) -> DataFrame:
+    return totals.where(f"bar_count >= {min_bars}").selectExpr(
+        *_BOUNDS, "bar_count", "volume_sum", "double(close_sum) / bar_count AS close_avg", "high_price", "low_price"
+    )
+
+
 def _merge_parts(parts: DataFrame) -> DataFrame:
     return time_windows.merge_candles(parts, [*_BOUNDS, "trade_date"])

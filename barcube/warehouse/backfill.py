@@ -2,7 +2,7 @@
 
 A late bar shifts all later bars of its ticker by one, and with them their windows and indicators. So
 the tickers with late bars are measured again, and their facts replaced from the first shifted window on.
-Only the dates that those lie on are rewritten.
+Only those tickers' buckets are read, and of these only the dates that the shifted bars lie on are rewritten.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from barcube.operators.bars import usable_bars
 from barcube.operators.count_windows import IS_IN_A_WINDOW, WINDOWS_HOLDING_BAR
 from barcube.operators.facts import build_facts, origin_columns
 from barcube.operators.indicators import STATE, measured_series
-from barcube.operators.joins import by_size
+from barcube.operators.joins import by_size, skim
 from barcube.operators.lattice import DIMENSIONS, cube_totals, fact_totals
 from barcube.operators.stocks import with_attributes
 from barcube.schemas import BAR_VALUES, MEASURES
@@ -27,10 +27,12 @@ from barcube.sources.buckets import Buckets
 from barcube.sources.scratch import materialize, materialize_and_measure
 from barcube.sources.store import Transaction
 from barcube.warehouse import dimensions, load
-from barcube.warehouse.bar_tables import by_date, dated, dates_of
-from barcube.warehouse.cuboids import replace_cuboids
+from barcube.warehouse.bar_tables import dated, dates_of
+from barcube.warehouse.cuboids import replace_groups
 from barcube.warehouse.tables import DIM_STOCK, DIM_WINDOW, FACTS, LOADED_BARS, TAILS, TICKER_TOTALS
 
+_DAY = ["ticker", "trade_date"]
+
 
 @dataclass(frozen=True)
 class BackfillReport:
@@ -50,40 +52,43 @@ def stage_backfill(transaction: Transaction, late: DataFrame, settings: LoadSett
     """
     if not settings.allow_backfill:
         raise ValueError("late bars can only be backfilled with the setting allow_backfill")
+    if LOADED_BARS not in transaction.table_names():
+        raise LookupError("nothing has been loaded that bars could be late for")
     load.hold_settings(transaction, settings)
     spark, notes = transaction.store.spark, transaction.notes
     late = dated(usable_bars(late)).select("seq", "ticker", "ts", *BAR_VALUES, "trade_date")
-    loaded = transaction.read(LOADED_BARS, dates_of(late)).unionByName(late.limit(0), allowMissingColumns=True)
+    loaded = load.backfill_buckets(transaction, LOADED_BARS, late).with_stored(late.limit(0))
     late, inserted = materialize_and_measure(late.join(loaded.hint("merge"), "seq", "anti"), bars="count(*)")
     if not inserted["bars"]:
         return BackfillReport()
 
     tickers = by_size(late.select("ticker").distinct())
-    history = transaction.read(LOADED_BARS).join(tickers, "ticker", "semi").withColumnRenamed("bar_no", "was_no")
+    history = skim(load.backfill_buckets(transaction, LOADED_BARS, tickers).read(), tickers, "ticker")
+    history = history.join(tickers, "ticker", "semi").withColumnRenamed("bar_no", "was_no")
     measured = _measure_again(history.unionByName(late, allowMissingColumns=True), settings)
     recut, written = materialize_and_measure(
         _from_first_shift(measured, settings.window), facts=f"sum(greatest({WINDOWS_HOLDING_BAR}, 0))"
     )
-    placed, dates = recut.where(IS_IN_A_WINDOW), dates_of(recut)
+    placed, days = recut.where(IS_IN_A_WINDOW), by_size(recut.select(_DAY).distinct())
     stocks = dimensions.stored_stocks(transaction)
     closings = load.first_closings_of(placed, count_windows.CLOSING_ORDER)
     (windows, added), minutes, stubs, *_ = side_by_side(
         spark,
-        lambda: _recut_windows(transaction, placed, settings.window, dates),
+        lambda: _recut_windows(transaction, placed, settings.window, days),
         lambda: dimensions.add_minutes(transaction, late, settings.hours),
         lambda: dimensions.add_stubs(transaction, closings, settings.run_date),
-        lambda: _renumber_bars(transaction, measured, tickers, dates),
+        lambda: _renumber_bars(transaction, measured, days),
         lambda: _replace_tails(transaction, measured, tickers, settings),
         lambda: settings.maintain_cuboids and _correct_cuboids(transaction, measured, tickers, stocks),
     )
 
     facts = build_facts(placed, windows, transaction.read(DIM_STOCK), settings.window, settings.stamp())
-    stored = transaction.read(FACTS, dates)
-    kept = by_date(stored.join(by_size(windows.select("window_key")), "window_key", "anti"))
-    everything = kept.select(stored.columns).unionByName(facts, allowMissingColumns=True)
-    growth = transaction.replace_partitions(FACTS, everything, "trade_date", also_drop=dates) - stored.count()
+    buckets = load.backfill_buckets(transaction, FACTS, transaction.read(DIM_STOCK).join(days, "ticker"))
+    stored = buckets.read()
+    kept = stored.join(by_size(windows.select("window_key")), "window_key", "anti").select(stored.columns)
+    growth = buckets.replace(kept.unionByName(facts, allowMissingColumns=True)) - stored.count()
     if settings.check_keys:
-        load.require_sound_keys(transaction, transaction.read(FACTS, dates))
+        load.require_sound_keys(transaction, transaction.read(FACTS, dates_of(days)))
     notes["loads"] += 1
     notes["windows_closed"] += added
     notes["facts_stored"] += growth
@@ -109,23 +114,23 @@ def _from_first_shift(measured: DataFrame, geometry: WindowGeometry) -> DataFram
 
 
 def _recut_windows(
-    transaction: Transaction, placed: DataFrame, geometry: WindowGeometry, dates: set[str]
+    transaction: Transaction, placed: DataFrame, geometry: WindowGeometry, days: DataFrame
 ) -> tuple[DataFrame, int]:
-    """Register the changed windows, which start on `dates`. Returns their rows, and how many are new."""
-    stored, key, notes = transaction.read(DIM_WINDOW, dates).hint("merge"), ["ticker", "window_no"], transaction.notes
+    """Register the changed windows, which start on `days`. Returns their rows, and how many are new."""
+    buckets = load.backfill_buckets(transaction, DIM_WINDOW, days)
+    stored, key, notes = buckets.read().hint("merge"), ["ticker", "window_no"], transaction.notes
     closing = derive(placed.where("window_start_ts IS NOT NULL"), window_no="first_window")
     new, added = count_windows.register_windows(closing.join(stored, key, "anti"), geometry, notes["windows_closed"])
     known = count_windows.describe_windows(closing.join(stored.select(*key, "window_id"), key), geometry)
     windows = materialize(derive(new.union(known), window_key="window_id", load_no=str(notes["loads"] + 1)))
-    everything = by_date(windows.unionByName(stored.join(windows, "window_id", "anti")))
-    transaction.replace_partitions(DIM_WINDOW, everything, "trade_date", also_drop=dates)
+    buckets.replace(windows.unionByName(stored.join(windows, "window_id", "anti")))
     return windows, added
 
 
-def _renumber_bars(transaction: Transaction, measured: DataFrame, tickers: DataFrame, dates: set[str]) -> None:
-    others = transaction.read(LOADED_BARS, dates).join(tickers, "ticker", "anti")
-    own = load.numbered_bars(measured.where(measured.trade_date.cast("string").isin(dates)))
-    transaction.replace_partitions(LOADED_BARS, by_date(own.unionByName(others, True)), "trade_date")
+def _renumber_bars(transaction: Transaction, measured: DataFrame, days: DataFrame) -> None:
+    buckets = load.backfill_buckets(transaction, LOADED_BARS, days)
+    own = load.numbered_bars(measured.join(days, _DAY, "semi"))
+    buckets.replace(own.unionByName(buckets.read().join(days, _DAY, "anti"), allowMissingColumns=True))
 
 
 def _replace_tails(transaction: Transaction, measured: DataFrame, tickers: DataFrame, settings: LoadSettings) -> None:
@@ -135,8 +140,9 @@ def _replace_tails(transaction: Transaction, measured: DataFrame, tickers: DataF
 
 
 def _correct_cuboids(transaction: Transaction, measured: DataFrame, tickers: DataFrame, stocks: DataFrame) -> None:
-    """A latest time can't be subtracted, so the cuboids are added up again from a row per ticker."""
+    """A latest time can't be subtracted, so the tickers' groups are added up again from a row per ticker."""
     own = with_attributes(fact_totals(measured.where(IS_IN_A_WINDOW)), stocks, *DIMENSIONS)
-    others = transaction.read(TICKER_TOTALS).join(tickers, "ticker", "anti")
-    transaction.replace(TICKER_TOTALS, load.add_ticker_totals(own.unionByName(others)))
-    replace_cuboids(transaction, cube_totals(transaction.read(TICKER_TOTALS)))
+    buckets = Buckets(transaction, TICKER_TOTALS, tickers)
+    before, others = (buckets.read().join(tickers, "ticker", how) for how in ("semi", "anti"))
+    buckets.replace(load.add_ticker_totals(own.unionByName(others)))
+    replace_groups(transaction, cube_totals(own.unionByName(before)), cube_totals(transaction.read(TICKER_TOTALS)))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from barcube.functions.clock import trade_date
 from barcube.functions.columns import derive, summarize
-from barcube.operators.bars import usable_bars
+from barcube.operators.bars import TIME_ORDER, usable_bars
 from barcube.operators.indicators import bars_to_remember, measured_series
 from barcube.operators.joins import by_size
 from barcube.operators.numbering import mark_order, number_marked
+from barcube.operators.series import Series
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.session import side_by_side
 from barcube.settings import IndicatorPeriods
@@ -129,7 +130,7 @@ def dated(bars: DataFrame) -> DataFrame:
 
 def _tails(earlier_dates: DataFrame, periods: IndicatorPeriods) -> DataFrame:
     """Each ticker's last bars, to go on from on a new date. That needs the EMA but no VWAP sums."""
-    aged = derive(earlier_dates, age="row_number() OVER (PARTITION BY ticker ORDER BY ts DESC, seq DESC)")
-    last = derive(aged.where(f"age <= {bars_to_remember(periods)}"), bar_total="count(*) OVER (PARTITION BY ticker)")
-    state = ("IF(age = 1, ema_9_ticks, NULL) AS ema_state", "0 AS turnover_state", "0 AS volume_state")
-    return materialize(last.selectExpr(*_BAR, *MEASURES, "bar_total + 1 - age AS bar_no", "bar_total", *state))
+    numbered = Series.of(earlier_dates, ["ticker"], TIME_ORDER).rows()
+    last = numbered.where(f"row_no > row_total - {bars_to_remember(periods)}")
+    state = ("IF(row_no = row_total, ema_9_ticks, NULL) AS ema_state", "0 AS turnover_state", "0 AS volume_state")
+    return materialize(last.selectExpr(*_BAR, *MEASURES, "row_no AS bar_no", "row_total AS bar_total", *state))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from barcube.functions.columns import derive
 from barcube.operators.lattice import DIMENSIONS, merge_lattices
 from barcube.sources.buckets import Buckets
 from barcube.sources.scratch import materialize
@@ -19,10 +20,19 @@ def add_to_cuboids(transaction: Transaction, delta: DataFrame) -> int:
     """Merge the lattice of new windows into the buckets of its groups. No earlier fact is read."""
     is_first = not transaction.partitions(CUBOIDS)
     delta = delta if is_first else materialize(delta)
-    groups = Buckets(transaction, CUBOIDS, delta, key=f"xxhash64({', '.join(DIMENSIONS)})", within="cuboid")
+    groups = _buckets_of(transaction, delta)
     return groups.replace(delta if is_first else merge_lattices(groups.with_stored(delta)))
 
 
-def replace_cuboids(transaction: Transaction, lattice: DataFrame) -> int:
-    transaction.empty(CUBOIDS)
-    return add_to_cuboids(transaction, lattice)
+def replace_groups(transaction: Transaction, changed: DataFrame, lattice: DataFrame) -> int:
+    """Give the `changed` groups the rows that they have in `lattice`, if any, and rewrite no other bucket."""
+    group = f"struct(cuboid, {', '.join(DIMENSIONS)})"
+    changed = materialize(derive(changed.select("cuboid", *DIMENSIONS), group=group))
+    groups = _buckets_of(transaction, changed)
+    stored, fresh = (derive(rows, group=group) for rows in (groups.read(), lattice))
+    rows = fresh.join(changed, "group", "semi").unionByName(stored.join(changed, "group", "anti"))
+    return groups.replace(rows.drop("group"))
+
+
+def _buckets_of(transaction: Transaction, groups: DataFrame) -> Buckets:
+    return Buckets(transaction, CUBOIDS, groups, key=f"xxhash64({', '.join(DIMENSIONS)})", within="cuboid")

@@ -13,8 +13,9 @@ from barcube.operators.stocks import latest_per_ticker, refresh_stocks
 from barcube.session import side_by_side
 from barcube.settings import LoadSettings
 from barcube.sources import bar_files
-from barcube.sources.lines import read_lines, take_new_lines
+from barcube.sources.lines import read_lines
 from barcube.sources.master_files import parse_master_lines
+from barcube.sources.new_lines import take_new_lines
 from barcube.sources.presets import read_presets
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Transaction
@@ -33,19 +34,19 @@ def stage_files(
     files: DataFrame,
     master_location: str | None = None,
     preset_location: str | None = None,
-    recheck: bool = False,
     order: Sequence[str] = ("ts", *FILE_ORDER),
 ) -> LoadReport:
     """Refresh the stocks, and load the lines of the listed bar `files` that the warehouse hasn't taken."""
-    taken, _ = side_by_side(
+    (taken, waiting), _ = side_by_side(
         transaction.store.spark,
-        lambda: take_new_lines(transaction, files, partial(_take_in, transaction, settings, order), recheck),
+        lambda: take_new_lines(transaction, files, partial(_take_in, transaction, settings, order), settings.files),
         lambda: stage_stocks(transaction, settings, master_location, preset_location),
     )
     if taken is None:
-        return LoadReport(facts_stored=transaction.notes.get("facts_stored", 0))
+        return LoadReport(facts_stored=transaction.notes.get("facts_stored", 0), lines_waiting=waiting)
     (measured, breaches), rejected, minutes = taken
-    return replace(stage_measured(transaction, measured).with_intake(rejected, minutes), breaches=breaches)
+    report = stage_measured(transaction, measured).with_intake(rejected, minutes)
+    return replace(report, breaches=breaches, lines_waiting=waiting)
 
 
 def _take_in(transaction: Transaction, settings: LoadSettings, order: Sequence[str], lines: DataFrame) -> list:

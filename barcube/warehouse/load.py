@@ -50,7 +50,10 @@ from barcube.warehouse.tables import (
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one delivery did. `facts_stored` counts the whole fact table afterwards."""
+    """What one delivery did. `facts_stored` counts the whole fact table afterwards.
+
+    `lines_waiting` are unfinished last lines of files, which a later load takes.
+    """
 
     rows_read: int = 0
     rows_rejected: int = 0
@@ -61,6 +64,7 @@ class LoadReport:
     facts_removed: int = 0
     facts_stored: int = 0
     breaches: dict[str, int] = field(default_factory=dict)
+    lines_waiting: int = 0
 
     def with_intake(self, rejected: int, minutes: int) -> LoadReport:
         return replace(self, rows_read=self.rows_read + rejected, rows_rejected=rejected, minutes_added=minutes)
@@ -177,6 +181,8 @@ def prune_facts(transaction: Transaction, keep: int) -> int:
     before = transaction.notes.get("facts_stored", 0)
     if not 0 < keep < before:
         return 0
+    if transaction.notes["allow_backfill"]:
+        raise ValueError("a warehouse that allows backfills must keep all its facts")
     return before - _store_facts(transaction, transaction.read(FACTS).limit(0), keep, 0)
 
 
@@ -192,6 +198,11 @@ def require_sound_keys(transaction: Transaction, facts: DataFrame) -> None:
         raise ValueError(f"the facts' keys are not sound, for example: {findings}")
 
 
+def backfill_buckets(transaction: Transaction, table: str, changes: DataFrame) -> Buckets:
+    """Bars, windows and facts that a backfill may change lie by date and stock, so that it can leave others alone."""
+    return Buckets(transaction, table, changes, "stock_key" if table == FACTS else "ticker", within="trade_date")
+
+
 def tails_of(measured: DataFrame, settings: LoadSettings) -> DataFrame:
     return last_bars(measured, _tail_length(settings), _details(measured))
 
@@ -232,29 +243,33 @@ def _update_cuboids(
     totals = with_attributes(fact_totals(placed), stocks, *DIMENSIONS)
     add_to_cuboids(transaction, cube_totals(totals))
     if settings.allow_backfill:
-        transaction.append(TICKER_TOTALS, add_ticker_totals(totals), combine=add_ticker_totals)
+        tickers = Buckets(transaction, TICKER_TOTALS, placed)
+        tickers.replace(add_ticker_totals(tickers.with_stored(totals)))
 
 
 def _keep_bars(transaction: Transaction, measured: DataFrame, settings: LoadSettings) -> None:
     if settings.allow_backfill:
-        transaction.append(LOADED_BARS, by_date(numbered_bars(measured.where("is_new"))), "trade_date")
+        transaction.cluster(LOADED_BARS, "ticker")
+        backfill_buckets(transaction, LOADED_BARS, by_date(numbered_bars(measured.where("is_new")))).append()
 
 
 def _store_windows(transaction: Transaction, registry: DataFrame, settings: LoadSettings) -> None:
-    """Windows that a backfill may recut get a folder per date, so that it can leave the other dates alone."""
     if settings.allow_backfill:
-        transaction.append(DIM_WINDOW, by_date(registry), "trade_date")
+        backfill_buckets(transaction, DIM_WINDOW, by_date(registry)).append()
     else:
         transaction.append(DIM_WINDOW, registry)
 
 
 def _store_facts(transaction: Transaction, facts: DataFrame, keep: int, count: int) -> int:
     """Add a delivery's `count` facts and apply retention. Those that it would remove at once are never written."""
-    if 0 < keep < transaction.notes.get("facts_stored", 0) + count:
+    transaction.cluster(FACTS, "stock_key", "window_key")
+    stored = transaction.notes.get("facts_stored", 0)
+    if 0 < keep < stored + count:
         kept = newest_facts(transaction.with_stored(FACTS, facts), keep)
         stored = transaction.replace(FACTS, kept, partition="trade_date")
+    elif transaction.notes["allow_backfill"]:
+        stored += backfill_buckets(transaction, FACTS, facts).append()
     else:
-        stored = transaction.notes.get("facts_stored", 0)
         stored += transaction.append(FACTS, facts, partition="trade_date")
     transaction.notes["facts_stored"] = stored
     return stored

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcube.operators import dashboard, lattice, quality
+from barcube.operators import dashboard, drill_through, lattice, quality
 from barcube.operators.facts import stored_totals
 from barcube.operators.stocks import latest_master, merge_with_history, refresh_stocks
 from barcube.operators.stored_catalog import run_stored_catalog
@@ -16,6 +16,8 @@ from barcube.operators.window_queries import CatalogQuery, run_catalog
 from barcube.schemas import STOCK_COLUMNS
 from barcube.settings import LoadSettings
 from barcube.sources.cleanup import Freed
+from barcube.sources.database import Database
+from barcube.sources.database_sync import Changes
 from barcube.sources.lines import list_files
 from barcube.sources.store import Delivery, TableStore, Transaction
 from barcube.warehouse.backfill import BackfillReport, stage_backfill
@@ -23,7 +25,8 @@ from barcube.warehouse.cuboids import stored_lattice
 from barcube.warehouse.dimensions import link_minutes, replace_stocks, stored_stocks, unlink_minutes
 from barcube.warehouse.file_load import stage_files, stage_stocks
 from barcube.warehouse.load import LoadReport, prune_facts, stage_bars
-from barcube.warehouse.tables import CUBOIDS, DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS
+from barcube.warehouse.replica import sync_replica
+from barcube.warehouse.tables import CUBOIDS, DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS, declared_star
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +43,14 @@ class Warehouse:
         self.store = TableStore.at(spark, folder)
         self.settings = settings or LoadSettings()
 
-    def load_files(
-        self, bars: str, master: str | None = None, presets: str | None = None, recheck: bool = False
-    ) -> LoadReport:
+    def load_files(self, bars: str, master: str | None = None, presets: str | None = None) -> LoadReport:
         """Load bar CSV files, master CSV files and preset XML. Missing bars raise `FileNotFoundError`.
 
         Every bar line is taken once: of a file that grew only the added lines, and of a replaced one all.
-        `recheck` also compares files whose length and modification time haven't changed.
+        A line that may still be in the writing waits for a later load; see `FileRules`.
         """
         files = list_files(self.store.spark, bars)
-        report = self.store.apply(lambda tx: stage_files(tx, self.settings, files, master, presets, recheck))
+        report = self.store.apply(lambda tx: stage_files(tx, self.settings, files, master, presets))
         log.info("loaded %s: %s", bars, report)
         return report
 
@@ -120,8 +121,14 @@ class Warehouse:
         log.info("freed %d files of %d bytes; other runs left %d", freed.files, freed.bytes, len(freed.left_over))
         return freed
 
+    def sync(self, database: Database) -> dict[str, Changes]:
+        """Bring a database's copy of the star and the cuboids up to date, writing only the rows that differ."""
+        changes = sync_replica(self.store.snapshot(), database)
+        log.info("synced: %s", changes)
+        return changes
+
     def table(self, name: str) -> DataFrame:
-        return self.store.read(name)
+        return self.store.read(name).drop("bucket")
 
     def lattice(self) -> DataFrame:
         """All eight cuboids."""
@@ -151,6 +158,15 @@ class Warehouse:
     def slices(self, requests: DataFrame) -> DataFrame:
         return dashboard.slice_lattice(self.lattice(), requests)
 
+    def find_facts(self, **criteria: Any) -> DataFrame:
+        """The stored facts of a `company`, a `ticker`, `window_ids` or `window_nos`, reading little else."""
+        return drill_through.find_facts(*self._tables(FACTS, DIM_STOCK, DIM_WINDOW), **criteria)
+
+    def drill_through(self, by_company: DataFrame, by_window_id: DataFrame, by_window_no: DataFrame) -> DataFrame:
+        """The facts that tables of dashboard requests, and of window requests by id and by number, find."""
+        star = self._tables(FACTS, DIM_STOCK, DIM_WINDOW)
+        return drill_through.drill_through(*star, by_company, by_window_id, by_window_no)
+
     def run_catalog(
         self,
         catalog: Sequence[CatalogQuery],
@@ -163,9 +179,8 @@ class Warehouse:
 
     def run_stored_catalog(self, catalog: DataFrame, by_number: DataFrame, by_id: DataFrame) -> DataFrame:
         """The answers of a table of queries, for requests by a ticker's window numbers and by window ids."""
-        names = (FACTS, DIM_WINDOW, DIM_STOCK, DIM_TIME)
         requests = {"window_requests": by_number, "window_id_requests": by_id}
-        return run_stored_catalog(catalog, dict(zip(names, self._tables(*names))) | requests)
+        return run_stored_catalog(catalog, declared_star(self.store.snapshot()) | requests)
 
     def progress(self) -> DataFrame:
         """Per ticker, the windows and facts that readers see now."""
@@ -177,4 +192,4 @@ class Warehouse:
 
     def _tables(self, *names: str) -> list[DataFrame]:
         snapshot = self.store.snapshot()
-        return [snapshot.read(name) for name in names]
+        return [snapshot.read(name).drop("bucket") for name in names]

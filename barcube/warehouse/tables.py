@@ -1,4 +1,11 @@
-"""The names of a warehouse's tables."""
+"""The names of a warehouse's tables, and the star as its users know it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from barcube.operators.coverage import LINKS
+from barcube.sources.store import Snapshot
 
 DIM_STOCK = "dim_stock"
 DIM_TIME = "dim_time"
@@ -16,3 +23,11 @@ TICKER_TOTALS = "ticker_totals"
 
 INCOMPLETE_BARS = "incomplete_bars"
 RULE_BREACHES = "rule_breaches"
+
+# Columns that only serve the layout and the loads, or that are added on request.
+_UNDECLARED = {DIM_STOCK: (), DIM_TIME: LINKS, DIM_WINDOW: ("window_key", "load_no"), FACTS: ("trade_date",)}
+
+
+def declared_star(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """The facts and the three dimensions by name, with just the columns that the schema declares."""
+    return {table: snapshot.read(table).drop("bucket", *others) for table, others in _UNDECLARED.items()}

@@ -124,6 +124,7 @@ def awkward_tables(seed=0):
             (5, "EDGE65", None, None),
             (6, "EDGE65", [2], None),
         ],
+        "window_id_requests": [*[(1, [1, 2, 2, None, 0, -(2**63), 2**62])] * 2, (7, [2, 9]), (8, None), (9, [])],
         "dashboard_requests": [
             (1, None, None, "Hub Works", None, None),
             (2, "company", "sma_sum", f"{NO_BREAK}Hub Works ", "Food", None),

@@ -105,3 +105,7 @@ def csv_lines(bars):
     columns = ("ts", "ticker", *schemas.BAR_VALUES)
     body = [",".join("" if row[c] is None else str(row[c]) for c in columns) for row in bars]
     return ["timestamp,ticker,open,high,low,close,volume,trade_count", *body]
+
+
+def csv_text(bars):
+    return "".join(f"{line}\n" for line in csv_lines(bars))

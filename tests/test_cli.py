@@ -6,7 +6,7 @@ import pytest
 
 from barcube import cli, schemas
 from barcube.settings import LoadSettings, TradingHours, WindowGeometry
-from tests.building import arriving, arrow_table, bar, csv_lines
+from tests.building import arriving, arrow_table, bar, csv_text
 
 SETTINGS = """
 keep_latest = 0
@@ -48,7 +48,7 @@ def test_settings_are_read_from_toml():
 def test_a_warehouse_is_loaded_from_files_continued_by_a_stream_and_queried(run, tmp_path):
     bars = arriving(bar("A", minute, volume=10 + minute) for minute in range(4))
     (tmp_path / "settings.toml").write_text(SETTINGS)
-    (tmp_path / "bars.csv").write_text("\n".join(csv_lines(bars[:3])))
+    (tmp_path / "bars.csv").write_text(csv_text(bars[:3]))
     (tmp_path / "feed").mkdir()
     pq.write_table(arrow_table(bars[3:], schemas.BARS), tmp_path / "feed/1.parquet")
     warehouse = [tmp_path / "warehouse", "--settings", tmp_path / "settings.toml"]
@@ -60,6 +60,9 @@ def test_a_warehouse_is_loaded_from_files_continued_by_a_stream_and_queried(run,
                 WHERE window_id = :n - 1"""
     assert "|21 " in run("sql", *warehouse, before, "--parameters", '{"n": 2}')
     assert "|UNKNOWN" in run("sql", *warehouse, "SELECT sector FROM cuboid_sector")
+    run("facts", *warehouse, "--ticker", "a", "--window-nos", 2, "--result", tmp_path / "facts")
+    assert pq.read_table(tmp_path / "facts")["volume"].to_pylist() == [12, 13]
+    assert json.loads(run("unused", *warehouse)) == [] != json.loads(run("unused", *warehouse, "--grace-seconds", 0))
     assert json.loads(run("prune", *warehouse, "--keep", 3)) == {"facts_removed": 1}
     run("series", *warehouse, "--result", tmp_path / "series")
     assert pq.read_table(tmp_path / "series")["metric_value"].to_pylist() == [11, 12, 13]

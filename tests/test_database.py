@@ -1,13 +1,16 @@
-"""Publishing over JDBC, to a Derby database inside the test's own process."""
+"""Publishing and syncing over JDBC, to a Derby database inside the test's own process."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from barcube import schemas
 from barcube.operators.lattice import fact_lattice, fact_totals, windowed_bars
-from barcube.sources.database import Database, publish_cuboids, read_cuboids
+from barcube.sources import database_sync
+from barcube.sources.database import Connection, Database, publish_cuboids, read_cuboids
+from barcube.sources.database_sync import Changes, KeyedTable, sync_tables
 from barcube.sources.scratch import materialize
 from tests.building import arriving, frame, random_walk, stock
 from tests.comparing import rows_of
@@ -50,6 +53,66 @@ def test_a_failed_publication_leaves_the_old_rows(spark, lattice):
     assert spark.read.jdbc(database.url, "cuboid_company").count() == 3
 
 
+def numbered(spark, start, end, **columns):
+    return spark.range(start, end).selectExpr("id", *(f"{sql} AS {name}" for name, sql in columns.items()))
+
+
+@pytest.mark.usefixtures("jvm_in_new_york")
+def test_a_sync_notices_every_kind_of_change_and_keeps_values_as_they_are(spark):
+    database, schema = Database.of_session(spark), "id long, a string, b string, sum decimal(38,4), ts timestamp_ntz"
+    skipped, large = datetime(2025, 3, 9, 2, 30, 0, 123456), Decimal("123456789012345678901234.5678")
+    before = [(key, "b", None, large, skipped) for key in range(-1, 8)]
+    texts = [("b", None), ("B", None), ("b ", None), (None, "b"), ("b", ""), ("Ø'\"商会 " * 4000, None)]
+    after = [(key, *own, large, skipped) for key, own in enumerate(texts)]
+    after += [(6, "b", None, large + Decimal("0.0001"), skipped), (7, "b", None, large, None), (2**62, *[None] * 4)]
+    for rows, changes in [(before, Changes(inserted=9)), (after, Changes(inserted=1, updated=7, deleted=1))]:
+        assert sync_tables([KeyedTable("t", spark.createDataFrame(rows, schema), "id")], database) == {"t": changes}
+
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("UTC"))
+    stored = spark.read.jdbc(database.url, "t", properties={"preferTimestampNTZ": "true"})
+    assert rows_of(stored, "id", "a", "b", "sum", "ts") == after
+
+
+def test_a_sync_fetches_only_stale_buckets_writes_only_changed_rows_and_a_replay_nothing(spark, monkeypatch):
+    database, fetch, fetched = Database.of_session(spark), database_sync._fetch, []
+    sync_tables([KeyedTable("t", numbered(spark, 0, 20_000, value="id"), "id")], database)
+    with database.connect(spark) as connection:
+        assert connection.has_primary_key("t")
+        connection.execute('DELETE FROM t WHERE "id" = 7')
+        connection.execute("CREATE TABLE written (id BIGINT)")
+        for event, side in [("INSERT", "NEW"), ("UPDATE", "NEW"), ("DELETE", "OLD")]:
+            on_row = f'REFERENCING {side} AS r FOR EACH ROW INSERT INTO written VALUES (r."id")'
+            connection.execute(f"CREATE TRIGGER on_{event} AFTER {event} ON t {on_row}")
+
+    monkeypatch.setattr(database_sync, "_fetch", lambda *arguments: fetched.extend(arguments[1]) or fetch(*arguments))
+    grown = KeyedTable("t", numbered(spark, 0, 20_001, value="IF(id = 9, 0, id)"), "id")
+    assert sync_tables([grown], database) == {"t": Changes(inserted=2, updated=1)}
+    assert rows_of(spark.read.jdbc(database.url, "written")) == [(7,), (9,), (20_000,)]
+    for method in ("execute", "stage"):
+        monkeypatch.setattr(Connection, method, lambda *_: pytest.fail("a replay has written"))
+    assert sync_tables([grown], database) == {"t": Changes()} and sorted(fetched) == [0, 4]
+
+
+def test_a_sync_that_stops_changes_no_table_and_can_be_run_again(spark, monkeypatch):
+    database, apply = Database.of_session(spark), database_sync._apply
+
+    def sync(start):
+        return sync_tables([KeyedTable(name, numbered(spark, start, start + 2), "id") for name in "ab"], database)
+
+    def stop_at_second(table, *arguments):
+        if table.name == "b":
+            raise ConnectionError
+        return apply(table, *arguments)
+
+    sync(0)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(database_sync, "_apply", stop_at_second)
+        sync(1)
+    assert rows_of(spark.read.jdbc(database.url, "a"), "id") == [(0,), (1,)]
+    assert sync(1) == dict.fromkeys("ab", Changes(inserted=1, deleted=1))
+
+
 def test_the_password_comes_from_the_environment(monkeypatch):
     # The address, user and password are made up for the test.
     database = Database("jdbc:example://nowhere/stocks", user="reader", password_variable="SOME_PASSWORD")

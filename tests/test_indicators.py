@@ -1,8 +1,9 @@
+import re
 from decimal import Decimal
 
 import pytest
 
-from barcube.operators.indicators import measure_bars
+from barcube.operators.indicators import indicators_per_price, measure_bars
 from barcube.operators.quality import conform_measures
 from barcube.schemas import MEASURES
 from barcube.settings import IndicatorPeriods
@@ -36,6 +37,28 @@ def test_values_worked_out_by_hand(spark):
     ]
 
 
+def test_each_price_column_has_indicators_of_its_own_worked_out_by_hand(spark):
+    bars = [bar("A", 0, 10, 100, high=20, low=8), bar("A", 1, 10, 300, high=10, low=10)]
+    bars = arriving([*bars, {**bar("A", 2, 12, 100, high=25, low=5), "open_price": Decimal(6)}])
+    last = indicators_per_price(frame(spark, bars)).where(f"seq = {bars[-1]['seq']}")
+    assert [(row[0], *map(float, row[1:])) for row in rows_of(last, "price_column", *MEASURES[3:])] == [
+        ("close_price", 10.4, 10.6667, 10.4, 100),
+        ("high_price", 15, 18.3333, 19.4, 75),
+        ("low_price", 8.6, 7.6667, 7.72, 33.333),
+        ("open_price", 9.2, 8.6667, 9.2, 0),
+    ]
+
+
+@pytest.mark.usefixtures("either_way")
+def test_a_long_rsi_period_takes_no_sliding_frame_and_forgets_huge_returns_without_a_trace(spark):
+    # Returns of 10^12 are followed by ones of 10^-12, and those by none.
+    extremes = [0.0001, *(99_999_999 + 0.0001 * (n * n % 7) for n in range(70)), *[5] * 50]
+    bars = arriving([*random_walk("A", 250), *(bar("A", 300 + n, close) for n, close in enumerate(extremes))])
+    result = measure_bars(frame(spark, bars), IndicatorPeriods(rsi=40)).select("seq", "rsi_14")
+    assert rows_of(result) == [(row[0], row[-1]) for row in brute_force.all_measures(bars, IndicatorPeriods(rsi=40))]
+    assert not re.search(r"RowFrame, -\d+, currentrow", result._jdf.queryExecution().executedPlan().toString())
+
+
 def test_exact_halves_round_away_from_zero(spark):
     closes = {"UP": [200, 200.0001], "DOWN": [200, 199.9999], "BELOW": [-200, -200.0001]}
     bars = [bar(ticker, n, close) for ticker, pair in closes.items() for n, close in enumerate(pair)]

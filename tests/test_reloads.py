@@ -1,72 +1,12 @@
-"""Input that changes between runs is neither lost nor counted twice."""
+"""Jobs that are run again, in the same folder or on other files, answer for the input as it is then."""
 
-import os
-
-import pyarrow.parquet as pq
 import pytest
 
-from barcube import schemas
 from barcube.plans import intake, loads
-from barcube.sources.lines import list_files, take_new_lines
-from barcube.warehouse import Warehouse
-from tests.building import arriving, arrow_table, bar, csv_lines, file_lines, write_dataset
+from tests.building import arriving, bar, csv_lines, write_dataset
 from tests.comparing import rows_of
 
 
-@pytest.fixture
-def claim(spark, store):
-    """The data lines at a location that the store hasn't taken yet."""
-
-    def take(location, recheck=False):
-        files = list_files(spark, str(location))
-        lines = store.apply(lambda transaction: take_new_lines(transaction, files, rows_of, recheck))
-        return [line for line in lines or [] if line[1] > 1]
-
-    return take
-
-
-def test_a_file_that_grows_and_is_then_replaced_at_equal_length(spark, tmp_path):
-    path, warehouse = tmp_path / "bars.csv", Warehouse(spark)
-
-    def load(minutes):
-        path.write_text("\n".join(csv_lines([bar("A", minute) for minute in minutes])))
-        report = warehouse.load_files(str(path))
-        return report.rows_read, report.breaches["timestamp_asc"], warehouse.cuboid("apex").first().row_count
-
-    assert load(range(70)) == (70, 0, 60)
-    assert load(range(75)) == (5, 0, 90)
-    assert load(range(5, 80)) == (75, 1, 540)
-
-
-def test_lines_are_taken_once_whatever_happens_to_their_file(claim, tmp_path):
-    path = tmp_path / "a+b é.csv"
-    steps = [
-        ("", []),
-        ("head\r\none", [(1, 2, "one")]),
-        ("head\r\none\r\ntw", [(1, 3, "tw")]),
-        ("head\r\none\r\ntwo\nthree", [(1, 3, "two"), (1, 4, "three")]),
-        ("head\r\none\r\ntwo\nthree\n", []),
-        ("head\r\nfour", [(5, 2, "four")]),
-    ]
-    for content, expected in steps:
-        path.write_bytes(content.encode())
-        assert claim(path) == expected
-
-    before = path.stat()
-    path.write_bytes(b"head\r\nfive")
-    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
-    assert claim(path, recheck=True) == [(6, 2, "five")]
-
-
-def test_a_table_of_lines_is_followed_file_by_file(claim, tmp_path):
-    path = tmp_path / "lines.parquet"
-    pq.write_table(arrow_table(file_lines(["h", "a"], ["h", "b"], ["h", "c"]), schemas.LINES), path)
-    assert len(claim(path)) == 3
-    pq.write_table(arrow_table(file_lines(["h", "a", "a"], ["h", "x"], ["h", "c"], ["h", "d"]), schemas.LINES), path)
-    assert claim(path) == [(100, 3, "a"), (200, 2, "x"), (400, 2, "d")]
-    assert claim(path) == claim(path, recheck=True) == []
-
-
 @pytest.mark.parametrize(("job", "rows"), [(intake.validate_bars, 65), (loads.retain_latest_facts, 30)])
 def test_a_job_that_runs_again_in_its_folder_answers_for_the_new_input(spark, tmp_path, job, rows):
     for count, volume, expected in [(64, 1, 0), (65, 0, rows)]:

@@ -13,7 +13,7 @@ from barcube.sources.cleanup import Freed, OwnWrites
 from barcube.sources.store import GRACE_SETTING, TableStore
 from barcube.streaming import indicators, windows
 from barcube.streaming.warehouse import warehouse_load
-from barcube.warehouse import bar_tables, tables
+from barcube.warehouse import Warehouse, bar_tables, tables
 from tests import brute_force
 from tests.building import arriving, bar, frame, random_walk
 from tests.comparing import rows_of
@@ -96,6 +96,27 @@ def test_a_late_bar_restates_only_the_dates_that_it_still_affects(spark, store,
     assert rows_of(restated, "seq", *MEASURES) == brute_force.all_measures(bars[:720])
 
 
+def test_one_late_bar_reads_and_rewrites_only_its_own_buckets_of_a_warehouse(spark, store, set_conf):
+    set_conf(KEYS_PER_BUCKET_SETTING, 3)
+    settings = LoadSettings(window=WindowGeometry(2, 1, 0, 2), keep_latest=0, allow_backfill=True)
+    warehouse, minutes = Warehouse(spark, store.folder, settings), (0, 1, DAY, DAY + 1, DAY + 3)
+    bars = arriving([*(bar(ticker, minute) for ticker in TICKERS for minute in minutes), bar("C", DAY + 2, volume=1)])
+    warehouse.load_bars(frame(spark, bars[:-1]), "punctual")
+    before = store.snapshot()
+    [(own,)] = rows_of(before.read(tables.LOADED_BARS).where("ticker = 'C'").select("bucket").distinct())
+    for path in Path(store.folder, tables.LOADED_BARS).rglob("*.parquet"):
+        if path.parent.name != f"bucket={own}":
+            path.write_text("damaged on purpose, so that reading it fails")
+
+    warehouse.backfill(frame(spark, bars[-1:]))
+    for table in (tables.FACTS, tables.DIM_WINDOW, tables.LOADED_BARS, tables.TICKER_TOTALS, tables.CUBOIDS):
+        gone = set(before.folders(table)) - set(store.snapshot().folders(table))
+        assert len(gone) == (8 if table == tables.CUBOIDS else 1) < len(before.folders(table)) / 2
+    totals = rows_of(warehouse.cuboid("company"), "company_name", "row_count", "volume_sum")
+    assert totals == [(name, 10, 802) if name == "C" else (name, 8, 800) for name in TICKERS]
+    assert rows_of(warehouse.progress(), "ticker", "fact_rows", "volume_sum") == totals
+
+
 def test_files_on_disk_stay_bounded_over_many_batches(spark, store, set_conf):
     set_conf(GRACE_SETTING, 0)
     counts = set()
@@ -135,3 +156,20 @@ def test_what_other_runs_wrote_is_listed_and_never_deleted(spark, store):
     OwnWrites.of.cache_clear()
     assert TableStore(spark, store.folder).vacuum(grace_seconds=0) == Freed(left_over=tuple(superseded))
     assert len(superseded) == 2 and files_in(store) == before
+
+
+def test_a_later_process_can_tell_what_is_safe_to_delete_while_jobs_run(spark, store):
+    store.apply(lambda tx: tx.replace("a", spark.range(1)))
+    [superseded] = store.snapshot().folders("a")
+    crashed, running = store.begin(), store.begin()
+    crashed.append("b", spark.range(1))
+    OwnWrites.of.cache_clear()
+    later = TableStore(spark, store.folder)
+    later.apply(lambda tx: tx.replace("a", spark.range(2)))
+    running.append("c", spark.range(1))
+    Path(store.folder, "a", "notes.txt").write_text("not the store's")
+
+    assert [unused.path for unused in later.reclaimable(grace_seconds=600)] == crashed.folders("b")
+    everything = later.reclaimable(grace_seconds=0)
+    assert [unused.path for unused in everything] == [store.commit_file(1), superseded, *crashed.folders("b")]
+    assert all(unused.files > 0 and unused.bytes > 0 and Path(unused.path).exists() for unused in everything)

@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from barcube import schemas
 from barcube.settings import LoadSettings, WindowGeometry
 from barcube.sources.bar_files import file_totals
-from barcube.sources.lines import watch_files
 from barcube.sources.store import TableStore
 from barcube.streaming import indicators, intake, replay, windows
+from barcube.streaming.files import watch_files
 from barcube.streaming.warehouse import file_load, warehouse_load
 from barcube.warehouse import tables
 from tests import brute_force

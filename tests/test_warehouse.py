@@ -15,7 +15,7 @@ from barcube.warehouse import LoadReport, Warehouse, load
 from barcube.warehouse.backfill import BackfillReport
 from barcube.warehouse.tables import DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS, TAILS
 from tests import brute_force
-from tests.building import arriving, bar, csv_lines, frame, random_walk, stock
+from tests.building import arriving, bar, csv_text, frame, random_walk, stock
 from tests.comparing import in_order, rows_of
 
 KEEP_30 = LoadSettings(run_date=date(2025, 2, 3))
@@ -37,7 +37,7 @@ def test_load_from_csv_and_xml_files(spark, tmp_path):
     bars = [bar(ticker, n, volume=n) for n in range(70) for ticker in ("PRE", "LST", "STUB")]
     (tmp_path / "bars").mkdir()
     # The last line is made up to be rejected.
-    (tmp_path / "bars/1.csv").write_text("\n".join([*csv_lines(bars[:198]), "cut off"]))
+    (tmp_path / "bars/1.csv").write_text(csv_text(bars[:198]) + "cut off\n")
     (tmp_path / "master.csv").write_text(MASTER_CSV)
     (tmp_path / "presets.xml").write_text(PRESETS_XML)
     inputs = [str(tmp_path / name) for name in ("bars", "master.csv", "presets.xml")]
@@ -61,7 +61,7 @@ def test_load_from_csv_and_xml_files(spark, tmp_path):
     assert warehouse.load_files(*inputs) == LoadReport(facts_stored=30)
     assert contents(warehouse) == loaded
 
-    (tmp_path / "bars/2.csv").write_text("\n".join(csv_lines(bars[198:])))
+    (tmp_path / "bars/2.csv").write_text(csv_text(bars[198:]))
     assert warehouse.load_files(inputs[0], master=str(tmp_path / "absent")).windows_closed == 3
     assert rows_of(warehouse.cuboid("sector"), "sector", "row_count", "volume_sum") == [
         (sector, 60, 3120) for sector in ("Food", "Tools", "UNKNOWN")
@@ -213,19 +213,22 @@ def test_a_stored_catalog_answers_requests_by_id_and_survives_its_broken_queries
         (4, "unbound", "window", True, volume, [{"name": "FLOOR", "value": 1}]),
         (5, "harmful", "set", True, "DROP TABLE dim_stock", None),
         (6, None, "set", True, None, None),
-        (7, "off", "set", False, volume, floor),
+        (7, "failing midway", "window", True, volume.replace("sum(volume)", "1 / (sum(volume) - 129)"), floor),
+        (8, "unbound and garbled", "set", True, "SELEC :what", floor),
+        (9, "off", "set", False, volume, floor),
     ]
     answers = warehouse.run_stored_catalog(
         frame(spark, catalog, schemas.QUERY_CATALOG),
         frame(spark, [(10, " b", [2], None)] * 2, schemas.WINDOW_REQUESTS),
-        frame(spark, [(20, [3, 9, 9, None, 99]), (30, None)], schemas.WINDOW_ID_REQUESTS),
+        frame(spark, [(20, [2, 9, 9, None, 99]), (30, None)], schemas.WINDOW_ID_REQUESTS),
     )
+    problems = ["bad_scope", "missing_parameter", *["bad_sql"] * 3, "missing_parameter"]
     first, second = 64 + 65, sum(range(64, 71))
     assert rows_of(answers, "query_id", "request_id", "win_id", "int(measure)", "problem") == [
-        *[(0, 10, 10, second, None), (0, 20, 3, first, None), (0, 20, 9, second, None)],
-        *[(1, 10, 10, first + second, None), (1, 20, 3, first, None), (1, 20, 9, None, "facts pruned")],
+        *[(0, 10, 10, second, None), (0, 20, 2, first, None), (0, 20, 9, second, None)],
+        *[(1, 10, 10, first + second, None), (1, 20, 2, None, "facts_pruned"), (1, 20, 9, first + second, None)],
         *[(2, 10, None, second, None), (2, 20, None, first + second, None)],
-        *((n, None, None, None, why) for n, why in enumerate(["unknown scope", *["invalid SQL"] * 2, "no SQL"], 3)),
+        *((n, None, None, None, why) for n, why in enumerate(problems, 3)),
     ]
 
 
@@ -254,7 +257,7 @@ def test_a_backfill_recuts_windows_keeps_other_keys_and_lets_loading_go_on(spark
     assert (report.bars_inserted, report.stubs_added, report.windows_added, report.facts_withdrawn) == (3, 1, 2, 42)
     assert keys < set(rows_of(warehouse.table(DIM_WINDOW), "window_key", "ticker", "window_no"))
     for table in (FACTS, DIM_WINDOW):
-        [quiet_day] = [folder for folder in before.folders(table) if folder.endswith("12-31")]
+        [quiet_day] = [folder for folder in before.folders(table) if "=2024-12-31/" in folder]
         assert quiet_day in warehouse.store.snapshot().folders(table)
     assert warehouse.backfill(frame(spark, late)) == BackfillReport()
 
