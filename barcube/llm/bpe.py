@@ -131,7 +131,10 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids_col: str = "token_ids",
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, text_col: str = "text") -> DataFrame:
-    """`encode` and then `decode` in one Python worker. Adds packed `token_ids` and the `decoded` text."""
+    """`encode` and then `decode` in one Python worker. Adds packed `token_ids` and the `decoded` text.
+
+    Every row gives a row, and no rows give none.
+    """
     in_task = tokenizer.shared(docs.sparkSession)
 
     @F.arrow_udf("struct<token_ids: binary, decoded: string>")

@@ -46,7 +46,7 @@ def scan_licenses(
     - `matches`, each with its `word`, `label` and `score`.
 
     A null text is empty. Rows with one id and text are one document; other texts under that id get
-    rows of their own.
+    rows of their own. Other columns are ignored whatever their names, and no documents give no rows.
     """
     files = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
     files = files.selectExpr("doc", "xxhash64(text) AS text_hash", f"{_words('text')} AS words")

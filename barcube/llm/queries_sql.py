@@ -142,7 +142,8 @@ WITH split AS MATERIALIZED ({word_lists}), placed AS MATERIALIZED (
           FROM passages a JOIN passages b USING (doc_id, passage) WHERE a.place < b.place)
     GROUP BY doc_id, period, stretch
 ), runs AS MATERIALIZED (
-    SELECT doc_id, start, length, min(period) AS period FROM stretches WHERE length >= 2 * period GROUP BY ALL
+    SELECT doc_id, start, length, min(period) AS period FROM stretches
+    WHERE length >= greatest(12, 2 * period) GROUP BY ALL
 ), listed AS (
     SELECT doc_id, count(*) AS n_runs, first(runs ORDER BY length DESC, start, period) AS longest,
            string_agg(concat(start, ',', length, ',', period, chr(10)), '' ORDER BY start, period) AS lines

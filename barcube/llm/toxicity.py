@@ -97,7 +97,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     """Add `score`, from 0 to 1, and `spans`, replacing columns of those names.
 
     A span has `start` and `end` in code points from 0, and the highest marginal `probability` of its
-    words. A text that is null or has no words scores 0. Every row is scored on its own.
+    words. A text that is null or has no words scores 0. Every row is scored on its own, over its whole
+    text however long, and no rows give no rows.
     """
     result = _toxicity(docs, model, text_col)
     return docs.withColumns({"score": result["score"], "spans": result["spans"]})

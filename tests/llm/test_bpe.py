@@ -1,6 +1,7 @@
 import json
 import os
 import random
+from hashlib import sha256
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -11,9 +12,9 @@ import tokenizers
 from barcube.llm import bpe
 from barcube.llm.arrays import offsets
 from barcube.llm.bpe_automaton import compile_merges
-from barcube.llm.queries import TOKENIZER_FILE
+from barcube.llm.queries import TOKENIZER_FILE, token_digests
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, with_clashing_columns, write_tables
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 PIECES = [*"  \n\t\r\xa0\x85\x1c'''sStrevmld1²٣é́.!日🙂", "'ll", "'re", " the", "<|endoftext|>", "<|endof", "text|>"]
@@ -98,3 +99,12 @@ def test_tokenizers_that_would_give_other_ids_are_refused(library, tmp_path):
         bpe.Tokenizer.from_file("lower.json", str(tmp_path))
     with pytest.raises(ValueError, match="earlier ones"):
         compile_merges(BYTES | {b"ab": 256, b"abc": 257}, [(b"ab", b"c"), (b"a", b"b")])
+
+
+def test_the_job_counts_and_digests_the_tokens_of_the_tokenizers_library(spark, tmp_path, library):
+    documents, expected = [*enumerate([*ODD_TEXTS, "".join(PIECES), prose(3000, 0)])], []
+    for doc, text in documents:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        contents = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
+        expected.append((doc, len(ids), *(sha256(content).hexdigest() for content in contents)))
+    assert rows_of(token_digests(spark, write_tables(tmp_path, documents=documents))) == expected

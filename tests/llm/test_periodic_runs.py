@@ -6,10 +6,11 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
+from barcube.llm import queries, queries_sql
 from barcube.llm.periodic_runs import find_runs, run_report, runs_in
 from barcube.llm.suffix_trees import Extensions
-from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, frame, plan_of, with_clashing_columns
+from tests.comparing import assert_same_table, rows_of
+from tests.llm.corpus import ODD_TEXTS, frame, plan_of, run_sql, with_clashing_columns, write_tables
 
 
 def runs_by_brute_force(words, min_words):
@@ -64,6 +65,11 @@ def test_overlapping_runs_and_collapsed_texts_match_brute_force(spark):
     assert "Exchange" not in plan_of(found)
 
 
+def test_the_job_matches_its_statement_on_texts_full_of_short_and_nested_repeats(spark, tmp_path):
+    data_dir = write_tables(tmp_path, documents=enumerate([*(" ".join(looping(n)) for n in range(40)), *ODD_TEXTS]))
+    assert_same_table(queries.periodic_runs(spark, data_dir).toArrow(), run_sql(queries_sql.PERIODIC_RUNS, data_dir))
+
+
 def test_very_long_texts_with_short_and_long_periods(spark):
     passage = [f"w{place}" for place in range(70_000)]
     texts = ["so " * 200_000 + "end", " ".join(["start", *passage, *passage]), " ".join(passage + passage[:-1])]

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from barcube.llm import queries, queries_sql
 from barcube.sources.scratch import materialize
-from tests.comparing import assert_same_table, rows_of
+from tests.comparing import assert_same_table, in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, prose, run_sql, with_clashing_columns, words, write_tables
 
 STATEMENTS = {
@@ -107,5 +107,19 @@ def test_each_pipeline_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path
     assert name == "tokenization" or kept.schema == docs.schema
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_quality, corpus_pipeline.keep_non_toxic])
+def test_the_learning_stages_take_odd_rows_among_their_labelled_ones(spark, tmp_path, stage):
+    # The junk is corrupted on purpose, and the insult is a nonsense word.
+    bad = [(doc, "!! ".join([*words(60, doc), "grobnak"]).upper()) for doc in range(40)]
+    good = [*((doc, prose(120, doc)) for doc in range(40, 240)), (240, prose(100_000, "long")), (None, prose(120, 0))]
+    odd = [*enumerate(ODD_TEXTS, 300)]
+    labels = [*((doc, int(doc >= 40), int(doc < 40)) for doc in [*range(320), 0, 50]), (None, 1, 1), (60, None, None)]
+    rows = [*bad, *good, *odd, bad[0], good[0], (None, bad[1][1])]
+    docs = with_clashing_columns(frame(spark, rows), "id", "label", "score", "features", "positive")
+    kept = stage(spark, docs, write_tables(tmp_path, labels=labels))
+    assert kept.schema == docs.schema
+    assert [row for row in rows_of(kept, "doc_id", "text") if row not in odd] == in_order([*good, good[0]])
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []

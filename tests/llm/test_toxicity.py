@@ -1,15 +1,17 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import random
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barcube.functions.columns import summarize
-from barcube.llm.crf import forward_backward
+from barcube.llm.crf import FEATURE_BITS, Tagger, forward_backward, spelling_features
 from barcube.llm.sampling import labelled_sample
-from barcube.llm.toxicity import drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
+from barcube.llm.text import Characters, Words
+from barcube.llm.toxicity import ToxicityModel, drop_toxic, fit_on_documents, fit_on_spans, score_toxicity
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, with_clashing_columns, words
 
@@ -40,6 +42,25 @@ def test_forward_backward_matches_summing_over_all_taggings(coupling):
     assert [*found.inside, found.log_partition, found.adjacent] == pytest.approx([*inside, log_partition, adjacent])
 
 
+def test_scores_and_spans_follow_from_summing_over_all_taggings_of_each_text(spark):
+    weights, curve = np.append(0, np.random.default_rng(0).normal(0, 1.5, (1 << FEATURE_BITS) - 1)), [-3, 2, 1, 0.5]
+    texts = [" ".join(words(1 + seed % 10, seed)) for seed in range(60)]
+    model = ToxicityModel(Tagger(weights, -2.0, 1.5), np.array(curve))
+    for row in score_toxicity(frame(spark, enumerate(texts)).coalesce(1), model).collect():
+        own = Words(Characters(pa.array([row.text])))
+        features = np.vstack([spelling_features(own, np.arange(len(own))), own.pair_hashes()]) >> 64 - FEATURE_BITS
+        tags = np.array(list(product([0, 1], repeat=len(own))))
+        odds = np.exp(tags @ (weights[features].sum(axis=0) - 2) + 1.5 * (tags[:, 1:] * tags[:, :-1]).sum(axis=1))
+        marginals = odds @ tags / odds.sum()
+
+        suspect = marginals * (marginals > 0.02)
+        summary = [1, suspect.max(), np.log1p(suspect.sum()), np.log1p(suspect.sum() / (1 + len(own) / 100))]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-np.dot(summary, curve))), abs=1e-4)
+        spans = groupby(zip(row.text.split(), marginals), lambda word: word[1] >= 0.5)
+        expected = [" ".join(word for word, _ in span) for is_toxic, span in spans if is_toxic]
+        assert [row.text[span.start : span.end] for span in row.spans] == expected
+
+
 def test_document_labels_teach_spans_and_scores_for_unseen_texts(spark):
     texts = [insulting(doc) if doc % 4 == 0 else prose(60, doc) for doc in range(800)]
     # Near copies of one toxic text must not make its harmless words look toxic.
