@@ -11,8 +11,8 @@ WHITE_SPACE = (
 
 
 def literal(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string literal, in which Spark finds no `${variable}` to substitute."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def trimmed(text: str) -> str:

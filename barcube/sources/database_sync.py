@@ -12,9 +12,9 @@ One sync at a time may write to a database.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from barcube.functions.columns import derive, summarize
-from barcube.session import side_by_side
 from barcube.sources.database import MAX_DIGITS, Connection, Database
 from barcube.sources.scratch import materialize, scratch_scope
 
@@ -76,8 +75,8 @@ def sync_tables(tables: Sequence[KeyedTable], database: Database) -> dict[str, C
         expected = {name: Changes(*own) for name, *own in summarize(differences, ["table_name"], **counts).collect()}
 
         changed = [table for table in tables if table.name in expected]
-        for together in batched(changed, database.connections):
-            side_by_side(spark, *(partial(_stage, table, differences, expected, database) for table in together))
+        for table in changed:
+            _stage(table, differences, expected[table.name], connection)
         with connection.transaction():
             for table in changed:
                 if _apply(table, connection, expected[table.name]) != expected[table.name]:
@@ -134,14 +133,12 @@ def _fetch(table: KeyedTable, buckets: Sequence[int], connection: Connection) ->
     return _tagged(table, stored, ["row_hash"])
 
 
-def _stage(table: KeyedTable, differences: DataFrame, expected: Mapping[str, Changes], database: Database) -> None:
+def _stage(table: KeyedTable, differences: DataFrame, expected: Changes, connection: Connection) -> None:
     own = differences.where(f"table_name = '{table.name}'").selectExpr(f"row_key AS {table.key}", "change")
     rows = own.join(table.portable().join(own, table.key, "semi"), table.key, "left")
     as_text = derive(rows, **{name: f"coalesce(string({name}), '')" for name in table.timestamps})
-    with database.connect(rows.sparkSession) as connection:
-        connection.stage(as_text, table.staging, sum(expected[table.name]), ["change", *table.timestamps])
-        key = connection.quoted(table.key)
-        connection.execute(f"CREATE UNIQUE INDEX {table.staging}_key ON {table.staging} ({key})")
+    connection.stage(as_text, table.staging, sum(expected), ["change", *table.timestamps])
+    connection.execute(f"CREATE UNIQUE INDEX {table.staging}_key ON {table.staging} ({connection.quoted(table.key)})")
 
 
 def _apply(table: KeyedTable, connection: Connection, expected: Changes) -> Changes:

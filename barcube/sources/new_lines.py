@@ -60,14 +60,17 @@ def take_new_lines(
     transaction: Transaction, files: DataFrame, use: Callable[[DataFrame], Any], rules: FileRules = FileRules()
 ) -> Taken:
     """`use` the lines of the listed files that the store hasn't taken yet, each file's with its header."""
-    files, listed = materialize_and_measure(files, first="min(path)", cost=f"sum(length + {_OPEN_COST_BYTES})")
-    if listed["first"] is None:
+    files, listed = materialize_and_measure(
+        files, path="min(path)", length="sum(length)", modified="max(modified)", count="count(*)"
+    )
+    if not (count := listed.pop("count")):
         return Taken()
-    if is_table(listed["first"]):
-        lines, entries, waiting = _new_in_table(transaction, files, rules)
+    if is_table(listed["path"]):
+        lines, entries, waiting = _new_in_table(transaction, rules, **listed)
     else:
         cores = transaction.store.spark.sparkContext.defaultParallelism
-        tasks = max(listed["cost"] // _TASK_BYTES, min(listed["cost"] // byte_ranges.BLOCK_BYTES + 1, cores))
+        cost = listed["length"] + count * _OPEN_COST_BYTES
+        tasks = max(cost // _TASK_BYTES, min(cost // byte_ranges.BLOCK_BYTES + 1, cores))
         lines, entries, waiting = _new_in_files(transaction, files, rules, tasks)
 
     def note() -> None:
@@ -117,13 +120,13 @@ def _new_in_files(transaction: Transaction, files: DataFrame, rules: FileRules,
     )
     if found["abandoned"]:
         log.warning("%d files were replaced before their last line was finished", found["abandoned"])
+    if not found["noted"]:
+        return _New(waiting=found["waiting"])
 
     lines, entries = None, derive(blocks.where(is_noted), line_count="bigint(NULL)", is_ended="boolean(NULL)")
     if found["grown"]:
         lines, last_lines = _read_new_lines(blocks, tasks)
         entries = blocks.where(is_noted).join(last_lines, "file_id", "left")
-    if not found["noted"]:
-        return _New(waiting=found["waiting"])
     transaction.notes["files_taken"] = ids_used + count
     entries = derive(
         entries,
@@ -187,12 +190,11 @@ def _read_new_lines(blocks: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame
     return lines.drop("is_ended"), last_lines
 
 
-def _new_in_table(transaction: Transaction, files: DataFrame, rules: FileRules) -> _New:
+def _new_in_table(transaction: Transaction, rules: FileRules, path: str, length: int, modified: int) -> _New:
     """The files in a table are followed by a digest of their rows, which are always finished."""
-    path, length, modified = files.select("path", "length", "modified").first()
     lines = transaction.store.spark.read.schema(schemas.LINES).parquet(path)
     stamp = {"length": f"{length}L", "modified": f"{modified}L"}
-    noted = {"path": literal(path), "part": "file_id", "taken_bytes": "NULL", "is_ended": "true", **stamp}
+    noted = {"path": literal(path), "part": "file_id", "taken_bytes": "bigint(NULL)", "is_ended": "true", **stamp}
     content = {"line_count": "max(line_no)", "digest": f"bit_xor({_LINE_DIGEST})"}
     if not transaction.partitions(LOADED_FILES):
         return _New(lines, derive(summarize(lines, ["file_id"], **content), **noted))
@@ -209,7 +211,7 @@ def _new_in_table(transaction: Transaction, files: DataFrame, rules: FileRules)
         lines_taken=f"IF({beginning} = was.digest, was.line_count, 0)",
     )
     changed = derive(compared, **noted).where(f"line_count > lines_taken OR NOT ({_SAME_STAMP})")
-    entries, found = materialize_and_measure(changed.drop("taken_bytes"), grown="count_if(line_count > lines_taken)")
+    entries, found = materialize_and_measure(changed, grown="count_if(line_count > lines_taken)")
     grown = by_size(entries.where("line_count > lines_taken").select("file_id", "lines_taken"))
     added = lines.join(grown, "file_id").where("line_no = 1 OR line_no > lines_taken").drop("lines_taken")
-    return _New(added if found["grown"] else None, derive(entries, **noted))
+    return _New(added if found["grown"] else None, entries)

@@ -157,11 +157,16 @@ class Transaction(Snapshot):
         return count
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Partition, sort: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Partition,
+        sort: Sequence[str] = (),
+        also_drop: Collection[str] = (),
     ) -> int:
-        """Replace the partitions that `rows` fall into, each file in `sort` order."""
+        """Replace the partitions that `rows` fall into, each file in `sort` order, and `also_drop` others."""
         parts, count = self._write(table, rows, partition, sort)
-        self.drop_partitions(table, set(map(_partition_value, parts)))
+        self.drop_partitions(table, {*map(_partition_value, parts), *also_drop})
         self._register(table, rows.schema, parts)
         return count
 

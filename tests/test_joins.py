@@ -20,6 +20,12 @@ def test_sifting_by_a_long_list_is_exact_and_shuffles_few_other_rows(
     assert 10_000 <= rows_shuffled_with(kept.select(F.max("bitmap")), "bitmap") <= most_shuffled
 
 
+def test_skimming_takes_any_text_as_a_key(spark):
+    keys = ["it's", "a\\", "${spark.master}", "%", "é\n", ""]
+    stored = spark.createDataFrame([(key,) for key in [*keys, "other", None]], "key string")
+    assert rows_of(joins.skim(stored, stored.where("NOT key <=> 'other'"), "key")) == sorted(zip(keys))
+
+
 def test_tasks_understand_the_schemes_of_hadoop():
     # The bucket is made up, and nothing is fetched.
     files, path = arrow_location("s3a://example-bucket/some%20folder/bars.csv?region=eu-west-1")
