@@ -6,7 +6,7 @@ orders of words it is the longest that starts in its place (Bannai et al., "The
 So each position proposes two periods. The `suffix_trees` of the text and of its reversal say how far
 each proposal extends to the right and to the left, which finds all runs of any period in one pass.
 
-Texts are taken whole and each on its own, without a shuffle. A task needs about 400 bytes per word of its
+Texts are taken whole and each on its own, without a shuffle. A task needs about 550 bytes per word of its
 longest text.
 """
 
