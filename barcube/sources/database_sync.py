@@ -135,7 +135,7 @@ def _fetch(table: KeyedTable, buckets: Sequence[int], connection: Connection) ->
 
 def _stage(table: KeyedTable, differences: DataFrame, expected: Changes, connection: Connection) -> None:
     own = differences.where(f"table_name = '{table.name}'").selectExpr(f"row_key AS {table.key}", "change")
-    rows = own.join(table.portable().join(own, table.key, "semi"), table.key, "left")
+    rows = table.portable().join(own, table.key).unionByName(own.where("change = 'deleted'"), allowMissingColumns=True)
     as_text = derive(rows, **{name: f"coalesce(string({name}), '')" for name in table.timestamps})
     connection.stage(as_text, table.staging, sum(expected), ["change", *table.timestamps])
     connection.execute(f"CREATE UNIQUE INDEX {table.staging}_key ON {table.staging} ({connection.quoted(table.key)})")

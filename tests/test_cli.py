@@ -6,6 +6,7 @@ import pytest
 
 from barcube import cli, schemas
 from barcube.settings import LoadSettings, TradingHours, WindowGeometry
+from barcube.sources.database import Database
 from tests.building import arriving, arrow_table, bar, csv_text
 
 SETTINGS = """
@@ -45,7 +46,7 @@ def test_settings_are_read_from_toml():
         LoadSettings.from_toml("keep_last = 3")
 
 
-def test_a_warehouse_is_loaded_from_files_continued_by_a_stream_and_queried(run, tmp_path):
+def test_a_warehouse_is_loaded_from_files_continued_by_a_stream_and_queried(spark, run, tmp_path):
     bars = arriving(bar("A", minute, volume=10 + minute) for minute in range(4))
     (tmp_path / "settings.toml").write_text(SETTINGS)
     (tmp_path / "bars.csv").write_text(csv_text(bars[:3]))
@@ -66,6 +67,9 @@ def test_a_warehouse_is_loaded_from_files_continued_by_a_stream_and_queried(run,
     assert json.loads(run("prune", *warehouse, "--keep", 3)) == {"facts_removed": 1}
     run("series", *warehouse, "--result", tmp_path / "series")
     assert pq.read_table(tmp_path / "series")["metric_value"].to_pylist() == [11, 12, 13]
+    run("sync", *warehouse, "--url", Database.of_session(spark).url, "--result", tmp_path / "synced")
+    synced = {row["table_name"]: row["volume_sum"] for row in pq.read_table(tmp_path / "synced").to_pylist()}
+    assert (len(synced), synced["fact_stock_bar"], synced["apex"]) == (12, 36, 46)
 
 
 def test_a_ready_made_job_is_run_by_name(run, data_root):

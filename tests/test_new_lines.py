@@ -1,9 +1,9 @@
 """Files that change between runs: no line is lost, counted twice or taken half-written."""
 
-import gzip
 import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
@@ -115,12 +115,18 @@ def test_files_of_many_blocks_may_be_cut_anywhere_and_only_added_lines_are_copie
     assert sorted(taken) == expected
 
 
-def test_a_compressed_file_waits_until_it_has_settled_and_may_grow_by_members(take, tmp_path):
-    path = tmp_path / "bars.csv.gz"
-    path.write_bytes(first := gzip.compress(b"head\none\n"))
+@pytest.mark.parametrize(("ending", "codec"), byte_ranges.CODECS.items())
+def test_a_compressed_file_waits_until_it_has_settled_and_may_grow_by_members(take, tmp_path, ending, codec):
+    path = tmp_path / f"bars.csv.{ending}"
+
+    def append(text):
+        with pa.CompressedOutputStream(path.open("ab"), codec) as member:
+            member.write(text)
+
+    append(b"head\none\n")
     assert take(path, rows_of) is None
     assert take(path, rows_of, COMPLETE) == [(1, 1, "head"), (1, 2, "one")]
-    path.write_bytes(first + gzip.compress(b"two"))
+    append(b"two")
     assert take(path, rows_of, COMPLETE) == [(1, 1, "head"), (1, 3, "two")]
 
 
