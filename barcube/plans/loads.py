@@ -165,6 +165,14 @@ def full_refresh(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return warehouse.lattice()
 
 
+def restate_warehouse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load with retention, then apply the master without a reload. Returns the cuboids, with what that changed."""
+    warehouse = loaded_warehouse(spark, data_dir, out, replace(WITH_RETENTION, follow_stocks=True))
+    before = materialize(warehouse.lattice())
+    warehouse.apply_master(read_table(spark, data_dir, "stock_master"))
+    return lattice_changes(warehouse.lattice(), before)
+
+
 def empty_warehouse(spark: SparkSession, out: str | None, settings: LoadSettings) -> Warehouse:
     return Warehouse(spark, TableStore.for_results(spark, out, "warehouse_jobs").folder, settings)
 

@@ -62,16 +62,25 @@ PROGRESS_BY_STAGE = f"""{WITH_BARS}
 
 RESTATED_LATTICE = f"{WITH_BARS} {lattice('facts JOIN reclassified USING (ticker)')}"
 
-BACKFILLED_LATTICE = f"""{WITH_BARS},
-    punctual AS (SELECT * FROM used QUALIFY ts = max(ts) OVER (PARTITION BY ticker ORDER BY seq)),
-    earlier AS (WITH {windowed("punctual", "ts, seq")} {lattice("facts JOIN stocks USING (ticker)")})
+
+def lattice_changes(later: str, earlier: str) -> str:
+    return f"""
     SELECT later.*, later.row_count - coalesce(earlier.row_count, 0) AS row_count_change,
            later.volume_sum - coalesce(earlier.volume_sum, 0) AS volume_change,
            later.sma_sum - coalesce(earlier.sma_sum, 0) AS sma_change
-    FROM ({lattice("facts JOIN stocks USING (ticker)")}) later LEFT JOIN earlier
+    FROM ({later}) later LEFT JOIN ({earlier}) earlier
       ON [later.cuboid, later.company_name, later.sector, later.industry]
          IS NOT DISTINCT FROM [earlier.cuboid, earlier.company_name, earlier.sector, earlier.industry]"""
 
+
+_LOADED_LATTICE = lattice("facts JOIN stocks USING (ticker)")
+
+MOVED_LATTICE = f"{WITH_BARS} {lattice_changes(lattice('facts JOIN reclassified USING (ticker)'), _LOADED_LATTICE)}"
+
+BACKFILLED_LATTICE = f"""{WITH_BARS},
+    punctual AS (SELECT * FROM used QUALIFY ts = max(ts) OVER (PARTITION BY ticker ORDER BY seq))
+    {lattice_changes(_LOADED_LATTICE, f"WITH {windowed('punctual', 'ts, seq')} {_LOADED_LATTICE}")}"""
+
 ROWS_PER_TABLE = f"""{WITH_BARS}
     SELECT *, row_count AS rows_on_disk FROM (
         SELECT 'dim_stock' AS table_name, count(*) + (SELECT count(*) FROM ({STUBS})) AS row_count

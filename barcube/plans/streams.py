@@ -42,6 +42,15 @@ def stream_series_with_stock_changes(spark: SparkSession, data_dir: str, out: st
     return stock_changes.read_current_series(star.store.snapshot())
 
 
+def stream_lattice_with_stock_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The continuous load with retention while master rows arrive too. Returns cuboids that have followed them."""
+    bars, master, stocks = read_tables(spark, data_dir, "bars", "stock_master", "stored_stocks")
+    star = empty_warehouse(spark, out, WITH_RETENTION)
+    star.import_stocks(stocks)
+    replay_together(stock_changes.load_with_stock_changes(star.settings), {"seq": bars, "row_id": master}, star.store)
+    return star.lattice()
+
+
 def stream_validate_bars(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each arriving bar's status: accepted, faulty or late."""
     store = _replay_bars(spark, data_dir, out, intake.validate_bars())

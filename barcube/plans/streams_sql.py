@@ -15,6 +15,8 @@ from barcube.plans.shared_sql import (
 
 LATTICE_BY_ARRIVAL = f"{WITH_ARRIVALS} {lattice('facts JOIN stocks USING (ticker)')}"
 
+RECLASSIFIED_LATTICE = f"{WITH_ARRIVALS} {lattice('facts JOIN reclassified USING (ticker)')}"
+
 SERIES_BY_ARRIVAL = f"{WITH_ARRIVALS} SELECT * EXCLUDE (tick_no) FROM ({series_of('facts')})"
 
 RECLASSIFIED_SERIES = f"{WITH_ARRIVALS} SELECT * EXCLUDE (tick_no) FROM ({series_of('facts', 'reclassified')})"

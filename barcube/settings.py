@@ -123,7 +123,8 @@ class LoadSettings:
     its window, which makes loads reproducible.
 
     With `check_keys`, facts whose keys aren't sound stop a load before its commit. `allow_backfill`
-    keeps every bar and each ticker's totals, which putting late bars in their places needs.
+    keeps every bar and each ticker's totals, which putting late bars in their places needs. With
+    `follow_stocks`, a reclassified stock takes its whole history along to its new groups in the cuboids.
     """
 
     window: WindowGeometry = WindowGeometry()
@@ -136,6 +137,7 @@ class LoadSettings:
     check_keys: bool = False
     allow_backfill: bool = False
     files: FileRules = FileRules()
+    follow_stocks: bool = False
 
     def __post_init__(self) -> None:
         if self.allow_backfill and self.keep_latest > 0:

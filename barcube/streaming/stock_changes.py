@@ -1,4 +1,4 @@
-"""The dashboard's live series, kept true to a stock dimension that changes while bars arrive.
+"""The live cuboids and the dashboard's series, kept true to a stock dimension that changes while bars arrive.
 
 The series is stored as totals that add up. Beside it, each ticker's own totals per minute are kept, sorted
 by ticker. When a master row moves a ticker out of a request's selection or into it, those totals are
@@ -8,7 +8,7 @@ the moved totals are committed together with the stock dimension.
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +24,35 @@ from barcube.settings import LoadSettings
 from barcube.sources.scratch import materialize, materialize_and_measure
 from barcube.sources.store import Snapshot, Transaction
 from barcube.streaming.job import StreamJob
-from barcube.streaming.warehouse import add_series_totals, place_batch
+from barcube.streaming.warehouse import add_series_totals, place_batch, warehouse_load
 from barcube.warehouse.bar_tables import by_date
 from barcube.warehouse.dimensions import add_stubs, replace_stocks, stored_stocks
+from barcube.warehouse.load import hold_settings
 
 CURRENT_SERIES = "current_series"
 TICKER_MINUTES = "ticker_minutes"
 
 
+def load_with_stock_changes(settings: LoadSettings) -> StreamJob:
+    """For bars and master rows that are `interleaved`: the continuous load, with cuboids that follow the stocks.
+
+    After every batch the cuboids are those of a full reload under the stocks as they are then, also with retention.
+    """
+    settings = replace(settings, follow_stocks=True)
+
+    def step(transaction: Transaction, batch: DataFrame) -> dict[str, int]:
+        hold_settings(transaction, settings)
+        counts, bars, master = _taken_apart(batch)
+        if counts["master_rows"]:
+            stocks, latest = stored_stocks(transaction), materialize(latest_master(master))
+            replace_stocks(transaction, refresh_stocks(stocks, settings.run_date, master=latest))
+        if counts["bars"] or "loads" not in transaction.notes:
+            warehouse_load(settings).step(transaction, bars)
+        return counts
+
+    return StreamJob("load_with_stock_changes", step)
+
+
 def series_with_stock_changes(requests: DataFrame, settings: LoadSettings) -> StreamJob:
     """For bars and master rows that are `interleaved`: keep `dim_stock` and every request's series current.
 
@@ -50,11 +71,10 @@ def series_with_stock_changes(requests: DataFrame, settings: LoadSettings) -> St
             _add_to_series(transaction, transaction.read(TICKER_MINUTES), stored_stocks(transaction), requests)
         transaction.notes["series_requests"] = fingerprint
 
-        counts = summarize(batch, [], bars="count(seq)", master_rows="count(row_id)").first().asDict()
+        counts, bars, master = _taken_apart(batch)
         if counts["master_rows"]:
-            _apply_master(transaction, batch.where("row_id IS NOT NULL"), requests, settings)
+            _apply_master(transaction, master, requests, settings)
         if counts["bars"] or is_first:
-            bars = batch.where("seq IS NOT NULL").select("seq", "ts", "ticker", *BAR_VALUES)
             _apply_bars(transaction, bars, requests, settings)
         return counts
 
@@ -68,6 +88,13 @@ def read_current_series(snapshot: Snapshot) -> DataFrame:
     return values.select("request_id", "minute_ts", "metric", "metric_value")
 
 
+def _taken_apart(batch: DataFrame) -> tuple[dict[str, int], DataFrame, DataFrame]:
+    """How many `bars` and `master_rows` a batch has, and the rows of each kind."""
+    counts = summarize(batch, [], bars="count(seq)", master_rows="count(row_id)").first().asDict()
+    bars = batch.where("seq IS NOT NULL").select("seq", "ts", "ticker", *BAR_VALUES)
+    return counts, bars, batch.where("row_id IS NOT NULL")
+
+
 def _apply_master(transaction: Transaction, rows: DataFrame, requests: DataFrame, settings: LoadSettings) -> None:
     stocks, master = stored_stocks(transaction), materialize(latest_master(rows))
 

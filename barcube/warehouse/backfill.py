@@ -18,7 +18,7 @@ from barcube.operators.count_windows import IS_IN_A_WINDOW, WINDOWS_HOLDING_BAR
 from barcube.operators.facts import build_facts, origin_columns
 from barcube.operators.indicators import STATE, measured_series
 from barcube.operators.joins import by_size, skim
-from barcube.operators.lattice import DIMENSIONS, cube_totals, fact_totals
+from barcube.operators.lattice import DIMENSIONS, fact_totals
 from barcube.operators.stocks import with_attributes
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.session import side_by_side
@@ -28,8 +28,8 @@ from barcube.sources.scratch import materialize, materialize_and_measure
 from barcube.sources.store import Transaction
 from barcube.warehouse import dimensions, load
 from barcube.warehouse.bar_tables import dated, dates_of
-from barcube.warehouse.cuboids import replace_groups
-from barcube.warehouse.tables import DIM_STOCK, DIM_WINDOW, FACTS, LOADED_BARS, TAILS, TICKER_TOTALS
+from barcube.warehouse.cuboids import replace_ticker_totals
+from barcube.warehouse.tables import DIM_STOCK, DIM_WINDOW, FACTS, LOADED_BARS, TAILS
 
 _DAY = ["ticker", "trade_date"]
 
@@ -140,9 +140,5 @@ def _replace_tails(transaction: Transaction, measured: DataFrame, tickers: DataF
 
 
 def _correct_cuboids(transaction: Transaction, measured: DataFrame, tickers: DataFrame, stocks: DataFrame) -> None:
-    """A latest time can't be subtracted, so the tickers' groups are added up again from a row per ticker."""
     own = with_attributes(fact_totals(measured.where(IS_IN_A_WINDOW)), stocks, *DIMENSIONS)
-    buckets = Buckets(transaction, TICKER_TOTALS, tickers)
-    before, others = (buckets.read().join(tickers, "ticker", how) for how in ("semi", "anti"))
-    buckets.replace(load.add_ticker_totals(own.unionByName(others)))
-    replace_groups(transaction, cube_totals(own.unionByName(before)), cube_totals(transaction.read(TICKER_TOTALS)))
+    replace_ticker_totals(transaction, tickers, own)

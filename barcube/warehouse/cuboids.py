@@ -1,15 +1,21 @@
-"""The stored cuboids: one table with a folder per cuboid, so that each can be read alone."""
+"""The stored cuboids: one table with a folder per cuboid, so that each can be read alone.
+
+A warehouse that allows backfills or follows its stocks also keeps each ticker's share of them. Totals can
+then be corrected and moved between groups without reading a fact, even one that retention has removed.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barcube.functions.columns import derive
-from barcube.operators.lattice import DIMENSIONS, merge_lattices
+from barcube.functions.columns import derive, summarize
+from barcube.operators.joins import by_size
+from barcube.operators.lattice import ADD_FACT_TOTALS, DIMENSIONS, cube_totals, merge_lattices
+from barcube.operators.stocks import with_attributes
 from barcube.sources.buckets import Buckets
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Snapshot, Transaction
-from barcube.warehouse.tables import CUBOIDS
+from barcube.warehouse.tables import CUBOIDS, TICKER_TOTALS
 
 
 def stored_lattice(snapshot: Snapshot) -> DataFrame:
@@ -24,7 +30,49 @@ def add_to_cuboids(transaction: Transaction, delta: DataFrame) -> int:
     return groups.replace(delta if is_first else merge_lattices(groups.with_stored(delta)))
 
 
-def replace_groups(transaction: Transaction, changed: DataFrame, lattice: DataFrame) -> int:
+def add_to_ticker_totals(transaction: Transaction, tickers: DataFrame, totals: DataFrame) -> None:
+    """Add the `totals` of new windows to the shares of their `tickers`."""
+    buckets = Buckets(transaction, TICKER_TOTALS, tickers)
+    buckets.replace(_shares(buckets.with_stored(totals)))
+
+
+def replace_ticker_totals(transaction: Transaction, tickers: DataFrame, totals: DataFrame) -> None:
+    """Make `totals` the whole shares of `tickers`, and correct the groups that they were or now are in.
+
+    A latest time can't be subtracted, so those groups are added up again from a row per ticker.
+    """
+    buckets = Buckets(transaction, TICKER_TOTALS, tickers)
+    before, others = (buckets.read().join(tickers, "ticker", how) for how in ("semi", "anti"))
+    buckets.replace(_shares(totals.unionByName(others)))
+    _replace_groups(transaction, cube_totals(totals.unionByName(before)), cube_totals(transaction.read(TICKER_TOTALS)))
+
+
+def restate_cuboids(transaction: Transaction, stocks: DataFrame) -> int:
+    """Move all totals to the groups of their current `stocks`, and return how many tickers had to move.
+
+    A group that loses its last ticker disappears. If no ticker moves, nothing is written.
+    """
+    if not transaction.partitions(CUBOIDS):
+        return 0
+    if not transaction.partitions(TICKER_TOTALS):
+        raise ValueError("cuboids can only be restated if they were loaded with follow_stocks or allow_backfill")
+    groups = f"struct({', '.join(DIMENSIONS)})"
+    counted = transaction.read(TICKER_TOTALS).selectExpr("ticker", f"{groups} AS was")
+    misplaced = with_attributes(counted, stocks, *DIMENSIONS).where(f"NOT was <=> {groups}")
+    tickers = by_size(misplaced.select("ticker").distinct())
+    if moved := tickers.count():
+        shares = Buckets(transaction, TICKER_TOTALS, tickers).read().join(tickers, "ticker", "semi")
+        totals = with_attributes(summarize(shares, ["ticker"], **ADD_FACT_TOTALS), stocks, *DIMENSIONS)
+        replace_ticker_totals(transaction, tickers, materialize(totals))
+    return moved
+
+
+def _shares(totals: DataFrame) -> DataFrame:
+    """The rows of `TICKER_TOTALS`: one for each ticker and set of attributes that it is counted under."""
+    return summarize(totals, ["ticker", *DIMENSIONS], **ADD_FACT_TOTALS)
+
+
+def _replace_groups(transaction: Transaction, changed: DataFrame, lattice: DataFrame) -> int:
     """Give the `changed` groups the rows that they have in `lattice`, if any, and rewrite no other bucket."""
     group = f"struct(cuboid, {', '.join(DIMENSIONS)})"
     changed = materialize(derive(changed.select("cuboid", *DIMENSIONS), group=group))

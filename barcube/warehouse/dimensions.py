@@ -15,6 +15,7 @@ from barcube.operators.stocks import stub_stocks, unknown_tickers
 from barcube.settings import TradingHours
 from barcube.sources.scratch import materialize_and_measure
 from barcube.sources.store import Snapshot, Transaction
+from barcube.warehouse.cuboids import restate_cuboids
 from barcube.warehouse.tables import DIM_STOCK, DIM_TIME
 
 log = logging.getLogger(__name__)
@@ -29,11 +30,17 @@ def stored_stocks(snapshot: Snapshot) -> DataFrame:
 
 
 def replace_stocks(transaction: Transaction, changed: DataFrame) -> dict[str, int]:
-    """Store a whole dimension whose rows have an `action`, and count the rows per action."""
+    """Store a whole dimension whose rows have an `action`, and count the rows per action.
+
+    Cuboids that were loaded with `follow_stocks` are restated in the same transaction.
+    """
     actions = Observation()
     counts = named(**{action: f"count_if(action = '{action}')" for action in _ACTIONS})
     transaction.replace(DIM_STOCK, changed.observe(actions, *counts).drop("action"))
     log.info("stock dimension: %s", actions.get)
+    if transaction.notes.get("follow_stocks"):
+        moved = restate_cuboids(transaction, transaction.read(DIM_STOCK))
+        log.info("%d tickers moved to other groups", moved)
     return actions.get
 
 

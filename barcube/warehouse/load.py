@@ -23,7 +23,7 @@ from barcube.operators.facts import (
     origin_columns,
 )
 from barcube.operators.indicators import STATE, bars_to_remember, measured_series
-from barcube.operators.lattice import ADD_FACT_TOTALS, DIMENSIONS, cube_totals, fact_totals
+from barcube.operators.lattice import DIMENSIONS, cube_totals, fact_totals
 from barcube.operators.quality import star_findings
 from barcube.operators.series import Series
 from barcube.operators.stocks import with_attributes
@@ -35,17 +35,8 @@ from barcube.sources.scratch import materialize_and_measure
 from barcube.sources.store import Transaction
 from barcube.warehouse import dimensions
 from barcube.warehouse.bar_tables import by_date, dated
-from barcube.warehouse.cuboids import add_to_cuboids
-from barcube.warehouse.tables import (
-    DIM_STOCK,
-    DIM_TIME,
-    DIM_WINDOW,
-    FACTS,
-    INCOMPLETE_BARS,
-    LOADED_BARS,
-    TAILS,
-    TICKER_TOTALS,
-)
+from barcube.warehouse.cuboids import add_to_cuboids, add_to_ticker_totals
+from barcube.warehouse.tables import DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS, INCOMPLETE_BARS, LOADED_BARS, TAILS
 
 
 @dataclass(frozen=True)
@@ -188,8 +179,14 @@ def prune_facts(transaction: Transaction, keep: int) -> int:
 
 def hold_settings(transaction: Transaction, settings: LoadSettings) -> None:
     """Raise if the stored rows were built with settings that these can't continue."""
+    # What was loaded without a note on following stocks has no totals per ticker.
+    if "loads" in transaction.notes:
+        transaction.notes.setdefault("follow_stocks", False)
     transaction.keep_constant(
-        window=asdict(settings.window), indicators=asdict(settings.indicators), allow_backfill=settings.allow_backfill
+        window=asdict(settings.window),
+        indicators=asdict(settings.indicators),
+        allow_backfill=settings.allow_backfill,
+        follow_stocks=settings.follow_stocks,
     )
 
 
@@ -212,11 +209,6 @@ def numbered_bars(measured: DataFrame) -> DataFrame:
     return dated(measured.select("ticker", "bar_no", "ts", *origin_columns(measured), *BAR_VALUES))
 
 
-def add_ticker_totals(totals: DataFrame) -> DataFrame:
-    """The rows of `TICKER_TOTALS`: one for each ticker and set of attributes that it was loaded under."""
-    return summarize(totals, ["ticker", *DIMENSIONS], **ADD_FACT_TOTALS)
-
-
 def _details(*sources: DataFrame | None) -> list[str]:
     return [*origin_columns(*sources), *BAR_VALUES, *MEASURES, *STATE]
 
@@ -242,9 +234,8 @@ def _update_cuboids(
         return
     totals = with_attributes(fact_totals(placed), stocks, *DIMENSIONS)
     add_to_cuboids(transaction, cube_totals(totals))
-    if settings.allow_backfill:
-        tickers = Buckets(transaction, TICKER_TOTALS, placed)
-        tickers.replace(add_ticker_totals(tickers.with_stored(totals)))
+    if settings.allow_backfill or settings.follow_stocks:
+        add_to_ticker_totals(transaction, placed, totals)
 
 
 def _keep_bars(transaction: Transaction, measured: DataFrame, settings: LoadSettings) -> None:

@@ -21,7 +21,7 @@ from barcube.sources.database_sync import Changes
 from barcube.sources.lines import list_files
 from barcube.sources.store import Delivery, TableStore, Transaction
 from barcube.warehouse.backfill import BackfillReport, stage_backfill
-from barcube.warehouse.cuboids import stored_lattice
+from barcube.warehouse.cuboids import restate_cuboids, stored_lattice
 from barcube.warehouse.dimensions import link_minutes, replace_stocks, stored_stocks, unlink_minutes
 from barcube.warehouse.file_load import stage_files, stage_stocks
 from barcube.warehouse.load import LoadReport, prune_facts, stage_bars
@@ -81,7 +81,7 @@ class Warehouse:
     def apply_master(self, master: DataFrame, keep_history: bool = False) -> dict[str, int]:
         """Merge raw master rows into the stock dimension, and count the rows per action.
 
-        Stored totals stay under the old attributes until `empty_facts` and a reload.
+        Without `follow_stocks`, stored totals stay under the old attributes until `restate` or a reload.
         """
         latest, run_date = latest_master(master), self.settings.run_date
 
@@ -93,6 +93,10 @@ class Warehouse:
 
         return self.store.apply(merge)
 
+    def restate(self) -> int:
+        """Move the cuboids' totals to their stocks' current groups, reading no fact. Returns the tickers moved."""
+        return self.store.apply(lambda tx: restate_cuboids(tx, stored_stocks(tx)))
+
     def prune_facts(self, keep: int) -> int:
         """Leave only the `keep` newest facts, or all if `keep` <= 0. Returns how many went."""
         removed = self.store.apply(lambda tx: prune_facts(tx, keep))
