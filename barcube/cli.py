@@ -22,7 +22,7 @@ from barcube.settings import LoadSettings
 from barcube.sources.database import Database, publish_cuboids
 from barcube.sources.scratch import scratch_scope
 from barcube.streaming.files import FILES_PER_COMMIT, watch_files
-from barcube.streaming.warehouse import file_load, warehouse_load
+from barcube.streaming.warehouse import file_load, synced_to, warehouse_load
 from barcube.warehouse import Warehouse
 from barcube.warehouse.replica import sync_report
 
@@ -58,6 +58,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     else:
         job = warehouse_load(warehouse.settings)
         feed = spark.readStream.schema(schemas.BARS).parquet(arguments.feed)
+    if arguments.url:
+        job = synced_to(job, _database(arguments))
     if arguments.once:
         job.catch_up(feed, warehouse.store)
     else:
@@ -82,6 +84,11 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     return asdict(_warehouse(spark, arguments).backfill(late))
 
 
+def _restate(spark: SparkSession, arguments: argparse.Namespace) -> dict:
+    """Move the cuboids' totals to their stocks' current groups, without a reload."""
+    return {"tickers_moved": _warehouse(spark, arguments).restate()}
+
+
 def _link(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Note in the time dimension which windows cover each minute."""
     return {"minutes_linked": _warehouse(spark, arguments).link_minutes()}
@@ -99,13 +106,12 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> list[dict]:
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> dict:
     """Copy the cuboids to a relational database."""
-    database = Database(arguments.url, arguments.user, arguments.password_variable)
-    return {"rows_published": publish_cuboids(_warehouse(spark, arguments).lattice(), database)}
+    return {"rows_published": publish_cuboids(_warehouse(spark, arguments).lattice(), _database(arguments))}
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Bring a database's copy of the star and the cuboids up to date, writing only what differs."""
-    database = Database(arguments.url, arguments.user, arguments.password_variable)
+    database = _database(arguments)
     return sync_report(spark, database, _warehouse(spark, arguments).sync(database))
 
 
@@ -159,6 +165,10 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, LoadSettings.from_toml(text))
 
 
+def _database(arguments: argparse.Namespace) -> Database:
+    return Database(arguments.url, arguments.user, arguments.password_variable)
+
+
 def _request(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     selection = {name: getattr(arguments, name) for name in DIMENSIONS}
     return single_request(spark, arguments.cuboid, arguments.metric, **selection)
@@ -204,15 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop after catching up")
 
     add(_backfill, warehouse).add_argument("--late", required=True)
+    add(_restate, warehouse)
     add(_link, warehouse)
     add(_empty, warehouse)
     add(_prune, warehouse).add_argument("--keep", type=int, required=True)
     add(_check, warehouse, rows)
     add(_unused, warehouse).add_argument("--grace-seconds", type=float, help="how long readers may take")
 
-    for command in (_publish, _sync):
-        target = add(command, warehouse, rows)
-        target.add_argument("--url", required=True, help="a JDBC URL")
+    for target in (stream, add(_publish, warehouse, rows), add(_sync, warehouse, rows)):
+        target.add_argument("--url", required=target is not stream, help="the JDBC URL of a database to write to")
         target.add_argument("--user")
         target.add_argument("--password-variable", default=Database.password_variable)
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barcube.sources.store import Delivery, TableStore, Transaction
+from barcube.sources.store import Delivery, Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,15 @@ class StreamJob:
     name: str
     step: Callable[[Transaction, DataFrame], Any]
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    follow_ups: tuple[Callable[[Snapshot], Any], ...] = field(default=(), kw_only=True)
+
+    def followed_by(self, action: Callable[[Snapshot], Any]) -> Self:
+        """The job with an `action` on the tables after each batch, such as syncing a database.
+
+        A batch counts as done only once its actions have ended. After a stop in between, the batch is skipped and
+        the actions are run again, so they must be safe to repeat.
+        """
+        return replace(self, follow_ups=(*self.follow_ups, action))
 
     def start(self, stream: DataFrame, store: TableStore, interval: str = "5 seconds") -> StreamingQuery:
         """Run continuously, from where the job last stopped, refreshing every `interval`."""
@@ -55,8 +64,17 @@ class StreamJob:
         outcome = store.apply(lambda tx: self.step(tx, batch), delivery)
         log.info("%s, batch %d: %s", self.name, number, outcome)
 
+    def follow_up(self, store: TableStore) -> None:
+        for action in self.follow_ups:
+            outcome = action(store.snapshot())
+            log.info("%s, follow-up: %s", self.name, outcome)
+
     def _writer(self, stream: DataFrame, store: TableStore) -> DataStreamWriter:
         # The position in the stream is kept with the tables, so neither outlives the other.
         position = f"{store.folder}/_streams/{self.name}-{store.snapshot().generation}"
         writer = self.prepared(stream).writeStream.option("checkpointLocation", position)
-        return writer.foreachBatch(partial(self.commit_batch, store))
+        return writer.foreachBatch(partial(self._take_batch, store))
+
+    def _take_batch(self, store: TableStore, batch: DataFrame, number: int) -> None:
+        self.commit_batch(store, batch, number)
+        self.follow_up(store)

@@ -51,3 +51,4 @@ def replay_together(job: StreamJob, feeds: Mapping[str, DataFrame], store: Table
                 job.catch_up(interleaved(*streams), store)
         if not job.has_fed(store):
             store.apply(lambda transaction: job.step(transaction, job.prepared(interleaved(*feeds.values()))))
+            job.follow_up(store)

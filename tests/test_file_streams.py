@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barcube.settings import LoadSettings
+from barcube.sources.database import Database
 from barcube.streaming.files import FileJob, watch_files
-from barcube.streaming.warehouse import file_load
+from barcube.streaming.warehouse import file_load, synced_to
 from tests.building import bar, csv_text
 from tests.comparing import rows_of
 
@@ -52,3 +53,16 @@ def test_a_job_that_stops_between_commits_goes_on_after_the_last_path(spark, sto
     for _ in range(2):
         replace(job, files_per_commit=3).catch_up(watch_files(spark, folder), store)
     assert store.snapshot().notes["lots"] == ["ab", "cde", "fg", "0"]
+
+
+def test_a_database_that_was_down_catches_up_at_the_restart_and_no_bar_is_loaded_twice(spark, store, drop):
+    folder = drop("1.csv", csv_text(bar("A", minute, volume=2) for minute in range(65)))
+    job, database = file_load(LoadSettings()), Database.of_session(spark)
+    # The address is made up for the test.
+    with pytest.raises(StreamingQueryException):
+        synced_to(job, Database("jdbc:example://nowhere")).catch_up(watch_files(spark, folder), store)
+    assert store.snapshot().version == 1
+
+    synced_to(job, database).catch_up(watch_files(spark, folder), store)
+    assert rows_of(spark.read.jdbc(database.url, "apex"), "row_count", "volume_sum") == [(30, 60)]
+    assert store.snapshot().version == 1
