@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcube.functions.columns import summarize
@@ -24,6 +24,7 @@ from barcube.llm.arrays import lists, structs
 from barcube.llm.slice_search import SliceIndex
 
 _MAX_ENTRIES = 256
+_STORED = "digest string, dimensions int, scale long, shape array<int>, components array<long>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,24 @@ class Codebooks:
         """The SHA-256 of all entries' decimal components, joined by commas. It names what codes belong to."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row to store beside the codes, so that later sessions can decode them and encode further vectors."""
+        row = (self.digest(), self.dimensions, self.scale, list(self.entries.shape), self.entries.ravel().tolist())
+        return spark.createDataFrame([row], _STORED).coalesce(1)
+
+    @classmethod
+    def from_table(cls, stored: DataFrame, digest: str | None = None) -> Codebooks:
+        """Read what `to_table` gave. Of a table with several fits, `digest` must name one."""
+        chosen = stored if digest is None else stored.where(F.col("digest") == digest)
+        found = chosen.select("digest", "dimensions", "scale", "shape", "components").distinct().take(2)
+        if len(found) != 1:
+            raise LookupError("the table holds several codebooks" if found else "the table holds no such codebooks")
+        [row] = found
+        codebooks = cls(np.array(row.components, np.int64).reshape(row.shape), row.dimensions, row.scale)
+        if codebooks.digest() != row.digest:
+            raise ValueError("the stored entries don't match their digest")
+        return codebooks
+
     def quantize(self, vectors: pa.Array) -> np.ndarray:
         """Integers by part, vector and position within the part. Zeros fill up the last parts."""
         parts, _, width = self.entries.shape

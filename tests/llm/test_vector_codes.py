@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from barcube.llm.slice_search import SliceIndex
-from barcube.llm.vector_codes import decode_vectors, encode_vectors, fit_codebooks
+from barcube.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, fit_codebooks
 from tests.comparing import rows_of
 from tests.llm.corpus import frame, plan_of, with_clashing_columns
 
@@ -93,3 +93,24 @@ def test_components_that_would_overflow_the_error_are_refused(spark):
     rows = frame(spark, [(1, [1.0]), (2, [1e30])], VECTORS)
     with pytest.raises(PythonException, match="would overflow"):
         fit_codebooks(rows, parts=1, entries=1)
+
+
+def test_stored_codebooks_encode_and_decode_as_the_fitted_ones_do(spark, tmp_path):
+    vectors = frame(spark, enumerate(np.random.default_rng(0).standard_normal((60, 7)).tolist()), VECTORS)
+    fitted, empty = fit_codebooks(vectors, parts=2, entries=5, rounds=1), fit_codebooks(vectors.limit(0))
+    for codebooks in (fitted, fitted, empty):
+        codebooks.to_table(spark).write.mode("append").parquet(str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path))
+
+    def round_trip(codebooks):
+        return rows_of(decode_vectors(encode_vectors(vectors, codebooks), codebooks))
+
+    assert round_trip(Codebooks.from_table(stored, fitted.digest())) == round_trip(fitted)
+    assert round_trip(Codebooks.from_table(stored.where("dimensions = 0"))) == []
+    for digest in (None, "unknown"):
+        with pytest.raises(LookupError):
+            Codebooks.from_table(stored, digest)
+    # The damage is made up for the test.
+    damaged = stored.selectExpr("* EXCEPT (components)", "reverse(components) AS components")
+    with pytest.raises(ValueError, match="digest"):
+        Codebooks.from_table(damaged, fitted.digest())
