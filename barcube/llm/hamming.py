@@ -4,11 +4,15 @@ A signature is cut into m chunks. By the pigeonhole principle, two signatures th
 than m * (e + 1) symbols have a chunk with at most e errors. Each chunk is therefore indexed once for
 every choice of e symbols, with those blanked, and such a pair is certain to share a key. See
 Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
+
+The principle applies once more within a chunk: of e + 1 pieces, every key leaves one whole. That piece is
+the key's *route*. A chunk is shuffled once per route, and its keys are only made where it arrives.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -16,6 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcube.functions.columns import derive, summarize
 from barcube.llm.arrays import lists, run_bounds
@@ -27,6 +32,9 @@ _CHUNK_BITS = 48
 _MAX_CHUNKS = 64
 _KEYS_PER_TASK = 1_000_000
 _PROBE_STRIDE = 64
+_IS_PROBED = f"pmod(xxhash64(doc), {_PROBE_STRIDE}) = 0"
+# A route with more signatures than this doesn't go to one task.
+_HOT_ROUTE = 50_000
 BLOCK_ROWS = 1024
 PAIRS = "low long, high long, firsts array<long>, seconds array<long>"
 
@@ -82,9 +90,18 @@ class HammingIndex:
 
     def masks(self) -> list[int]:
         """For each choice of symbols that may differ, the bits of a chunk that must agree."""
-        fields = [(1 << self.symbol_bits) - 1 << self.symbol_bits * at for at in range(self.chunk_symbols)]
+        fields = self._fields()
         return [sum(fields) - sum(blanked) for blanked in combinations(fields, self.chunk_errors)]
 
+    def pieces(self) -> list[int]:
+        """The bits of each piece of a chunk. There is one piece more than there may be errors."""
+        count = self.chunk_errors + 1
+        return [sum(self._fields()[first::count]) for first in range(count)]
+
+    def routes(self) -> list[int]:
+        """For each of the `masks`, the number of the first piece that it leaves whole."""
+        return [[piece & mask == piece for piece in self.pieces()].index(True) for mask in self.masks()]
+
     def pack(self, symbols: np.ndarray) -> np.ndarray:
         """Rows of chunks from rows of symbols."""
         grouped = symbols.astype(np.int64).reshape(len(symbols), self.chunks, self.chunk_symbols)
@@ -100,6 +117,9 @@ class HammingIndex:
         near = (symbols[first] != symbols[second]).sum(axis=1, dtype=np.uint16) <= self.max_distance
         return first[near], second[near]
 
+    def _fields(self) -> list[int]:
+        return [(1 << self.symbol_bits) - 1 << self.symbol_bits * at for at in range(self.chunk_symbols)]
+
     def _shifts(self) -> np.ndarray:
         return np.arange(self.chunk_symbols) * self.symbol_bits
 
@@ -110,16 +130,19 @@ def with_shared_keys(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     Adds these `keys`, and as `crowding` about the total size of their buckets. `doc` must be unique,
     and `signatures` cheap to read several times.
 
-    Buckets are counted in one shuffle. A hot one needn't come together for that: it shows in a
-    fraction of the rows, which proves that its key is shared, so its members are spread out.
+    Buckets are counted in one shuffle, by route. A route that is too large for one task shows in a fraction
+    of the rows, and is taken apart into its keys.
     """
-    probe = _postings(signatures.where(f"pmod(xxhash64(doc), {_PROBE_STRIDE}) = 0"), index)
-    hot = summarize(probe, ["key"], estimate=f"{_PROBE_STRIDE} * count(*)").where(f"estimate > {2 * _PROBE_STRIDE}")
+    probed = summarize(_routed(signatures.where(_IS_PROBED), index), ["route"], seen="count(*)")
+    hot = by_size(probed.where(f"seen > {_HOT_ROUTE // _PROBE_STRIDE}").select("route"))
     tasks = signatures.count() * index.probes // _KEYS_PER_TASK + 1
     tasks = max(tasks, signatures.sparkSession.sparkContext.defaultParallelism)
-    postings = _postings(signatures.repartition(tasks, "doc"), index).join(by_size(hot), "key", "left")
-    members = "coalesce(estimate, count(*) OVER (PARTITION BY key, IF(estimate IS NULL, 0, doc)))"
-    shared = derive(postings, members=members).where("members > 1")
+    routed = _routed(signatures.repartition(tasks, "doc"), index)
+
+    ordinary = routed.join(hot, "route", "anti").drop("route").repartition(tasks, F.expr(_route(index)))
+    shared = ordinary.mapInArrow(partial(_count_buckets, index), "doc long, key long, members long")
+    if not hot.isEmpty():
+        shared = shared.unionByName(_count_hot_buckets(routed.join(hot, "route", "semi"), index))
     return summarize(shared, ["doc"], keys="collect_list(key)", crowding="sum(members)").join(signatures, "doc")
 
 
@@ -158,15 +181,54 @@ def in_open_buckets(members: DataFrame, camp: str = "component") -> DataFrame:
     return derive(lookup(members, distinct, ["key"], "inner"), passive=f"{camp} <=> main_camp").drop("main_camp")
 
 
-def _postings(signatures: DataFrame, index: HammingIndex) -> DataFrame:
-    """Each `doc` with every `key` that it is indexed under."""
+def _routed(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+    """Each `doc` with every `route` of its chunks. A `parcel` is a chunk below the number of one of its pieces."""
+    count = len(index.pieces())
+    parcels = (f"chunk | shiftleft(bigint(chunk_no * {count} + {piece}), {_CHUNK_BITS})" for piece in range(count))
+    chunks = signatures.selectExpr("doc", "posexplode(signature) AS (chunk_no, chunk)")
+    return derive(chunks.selectExpr("doc", f"explode(array({', '.join(parcels)})) AS parcel"), route=_route(index))
+
+
+def _route(index: HammingIndex) -> str:
+    """SQL for a `parcel` with the other pieces of its chunk blanked."""
+    cases = (f"WHEN {number} THEN {piece | -1 << _CHUNK_BITS}L" for number, piece in enumerate(index.pieces()))
+    return f"parcel & CASE shiftright(parcel, {_CHUNK_BITS}) % {len(index.pieces())} {' '.join(cases)} END"
+
+
+def _count_buckets(index: HammingIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shared keys of one task's routes: each `doc` with the `key` and the `members` of its bucket."""
+    if not (arrived := list(batches)):
+        return
+    docs, parcels = (np.concatenate([batch[name].to_numpy() for batch in arrived]) for name in ("doc", "parcel"))
+    chunk_no, piece = np.divmod(parcels >> _CHUNK_BITS, len(index.pieces()))
     masks = index.masks()
+    for choice, (mask, route) in enumerate(zip(masks, index.routes())):
+        own = np.flatnonzero(piece == route)
+        keys = (parcels[own] & mask) | ((chunk_no[own] * len(masks) + choice) << _CHUNK_BITS)
+        order = keys.argsort()
+        sizes = np.diff(run_bounds(keys[order])) if len(own) else own
+        members = np.repeat(sizes, sizes).astype(np.int64)
+        shared = order[members > 1]
+        yield pa.record_batch({"doc": docs[own[shared]], "key": keys[shared], "members": members[members > 1]})
+
+
+def _count_hot_buckets(routed: DataFrame, index: HammingIndex) -> DataFrame:
+    """`_count_buckets` for routes of any size, by a shuffle of their keys.
+
+    A hot bucket needn't come together either. It shows in a fraction of the rows, which proves that its key is
+    shared and gives about its size, so its members are spread out.
+    """
+    masks, count, number = index.masks(), len(index.pieces()), f"shiftright(parcel, {_CHUNK_BITS})"
     keys = ", ".join(
-        f"(chunk & {mask}L) | shiftleft(bigint(chunk_no * {len(masks)} + {choice}), {_CHUNK_BITS})"
-        for choice, mask in enumerate(masks)
+        f"""IF({number} % {count} = {route},
+               (parcel & {mask}L) | shiftleft({number} DIV {count} * {len(masks)} + {choice}, {_CHUNK_BITS}), NULL)"""
+        for choice, (mask, route) in enumerate(zip(masks, index.routes()))
     )
-    chunks = signatures.selectExpr("doc", "posexplode(signature) AS (chunk_no, chunk)")
-    return chunks.selectExpr("doc", f"explode(array({keys})) AS key")
+    postings = routed.selectExpr("doc", f"explode(array({keys})) AS key").where("key IS NOT NULL")
+    probed = summarize(postings.where(_IS_PROBED), ["key"], estimate=f"{_PROBE_STRIDE} * count(*)")
+    postings = postings.join(by_size(probed.where(f"estimate > {2 * _PROBE_STRIDE}")), "key", "left")
+    members = "coalesce(estimate, count(*) OVER (PARTITION BY key, IF(estimate IS NULL, 0, doc)))"
+    return postings.selectExpr("doc", "key", f"{members} AS members").where("members > 1")
 
 
 def _match_tile(index: HammingIndex, tile: pa.RecordBatch, left: slice, right: slice) -> pa.RecordBatch | None:

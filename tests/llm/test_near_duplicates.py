@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -150,3 +151,20 @@ def test_components_are_the_same_however_many_tasks_share_the_links(spark, links
     least = least_reachable(order, links)
     found = connected_components(frame(spark, [*links, links[0], (3, 3)], LINKS), links_per_task)
     assert rows_of(found) == sorted((node, root) for node, root in least.items() if node != root)
+
+
+@pytest.mark.parametrize("hot_route", [50_000, 64, 0])
+@pytest.mark.parametrize("index", [HammingIndex(3), HammingIndex(2, 5, 4, 2), HammingIndex(2, 3, 5, 0)], ids=str)
+def test_shared_keys_match_brute_force_whichever_routes_are_hot(spark, monkeypatch, index, hot_route):
+    monkeypatch.setattr("barcube.llm.hamming._HOT_ROUTE", hot_route)
+    chance = np.random.default_rng(0)
+    symbols = chance.integers(1 << index.symbol_bits, size=(1500, index.symbols))
+    symbols[:600] = np.where(chance.random((600, index.symbols)) < 0.8, symbols[0], symbols[:600])
+    signatures, masks, buckets = index.pack(symbols).tolist(), index.masks(), defaultdict(list)
+    for doc, chunks in enumerate(signatures):
+        for probe, value in enumerate(chunk & mask for chunk in chunks for mask in masks):
+            buckets[probe << 48 | value].append(doc)
+    expected = sorted((doc, key) for key, docs in buckets.items() if len(docs) > 1 for doc in docs)
+
+    found = with_shared_keys(frame(spark, enumerate(signatures), "doc long, signature array<long>"), index)
+    assert rows_of(found, "doc", "explode(keys)") == expected
