@@ -6,7 +6,8 @@ highest-IDF words of each such template are looked up, and every occurrence impl
 template would start. The postings that agree on a start give its score, and the mandatory key phrases
 are then verified around it.
 
-There are two passes over the texts, one to count and one to match. Only findings are shuffled.
+One pass over the texts counts `word_frequencies`, and one matches. With a stored table of the former, a scan
+reads each text once. Only findings are shuffled.
 """
 
 from __future__ import annotations
@@ -23,11 +24,33 @@ from barcube.functions.columns import derive, summarize
 from barcube.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from barcube.operators.joins import by_size
 
+TEMPLATES = (*BASE_PHRASES, *NOTICES)
+# No word is empty, so the empty string can count all files in the same pass.
+_ANY_WORD = ""
+
+
+def word_frequencies(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, text_col: str = "text"
+) -> DataFrame:
+    """Every `word` of the templates with the number of `files` that have it. The empty word counts all files.
+
+    Every row is a file, also a repeated one or one with a null text, and without rows all counts are 0. The
+    tables of several deliveries may be appended to each other, as `scan_licenses` adds them up.
+    """
+    vocabulary = F.lit(_vocabulary(_parsed(docs.sparkSession, templates))).cast("array<string>")
+    files = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
+    present = F.array_append(F.array_intersect(F.expr(_words("text")), vocabulary), _ANY_WORD)
+    seen = files.select(F.explode(present).alias("word"), F.lit(1).alias("files"))
+    one_row = docs.sparkSession.range(1, numPartitions=1)
+    listed = one_row.select(F.explode(F.array_append(vocabulary, _ANY_WORD)), F.lit(0))
+    return summarize(seen.union(listed), ["word"], files="sum(files)")
+
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[Template] = (*BASE_PHRASES, *NOTICES),
+    templates: Sequence[Template] = TEMPLATES,
     *,
+    frequencies: DataFrame | None = None,
     rare_words: int = 3,
     min_score: float = 0.5,
     id_col: str = "doc_id",
@@ -45,12 +68,17 @@ def scan_licenses(
     - `score`, the best share of a template's IDF that stands in place, or 0. A notice needs `min_score`;
     - `matches`, each with its `word`, `label` and `score`.
 
+    The IDF comes from `frequencies`, by default the `word_frequencies` of `docs`. A table that was counted
+    for other templates, and so lacks some of their words, raises an error.
+
     A null text is empty. Rows with one id and text are one document; other texts under that id get
     rows of their own. Other columns are ignored whatever their names, and no documents give no rows.
     """
     files = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
     files = files.selectExpr("doc", "xxhash64(text) AS text_hash", f"{_words('text')} AS words")
-    index = by_size(_index(_parsed(docs.sparkSession, templates), files))
+    if frequencies is None:
+        frequencies = word_frequencies(docs, templates, text_col=text_col)
+    index = by_size(_index(_parsed(docs.sparkSession, templates), frequencies))
 
     gates = F.lit(sorted({row.gate for row in index.select("gate").collect()})).cast("array<string>")
     probes = files.withColumn("gate", F.explode_outer(F.array_intersect("words", gates)))
@@ -99,16 +127,20 @@ def _parsed(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     )
 
 
-def _index(templates: DataFrame, files: DataFrame) -> DataFrame:
+def _vocabulary(templates: DataFrame) -> list[str]:
+    return sorted({word for row in templates.select("wording").collect() for word in row.wording})
+
+
+def _index(templates: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The templates with their `postings` from the rarest word down, and that of the phrases as `gate`."""
-    vocabulary = sorted({word for row in templates.select("wording").collect() for word in row.wording})
-    # No word is empty, so the empty string can count the files in the same pass.
-    present = F.array_append(F.array_intersect("words", F.lit(vocabulary).cast("array<string>")), "")
-    frequencies = dict(files.select(F.explode(present).alias("word")).groupBy("word").count().collect())
-    files_with = F.from_json(F.lit(json.dumps(frequencies)), "map<string, long>")
+    needed = [_ANY_WORD, *_vocabulary(templates)]
+    counts = dict(summarize(frequencies.where(F.col("word").isin(needed)), ["word"], files="sum(files)").collect())
+    if uncounted := [word for word in needed if word not in counts]:
+        raise ValueError(f"the frequencies were counted for other templates, and lack words such as {uncounted[:3]}")
+    files_with = F.from_json(F.lit(json.dumps(counts)), "map<string, long>")
 
     def posting(word, position):
-        idf = F.log((frequencies.get("", 0) + 2) / (F.coalesce(F.try_element_at(files_with, word), F.lit(0)) + 1))
+        idf = F.log((counts[_ANY_WORD] + 2) / (F.element_at(files_with, word) + 1))
         return F.struct((1 + idf).alias("idf"), word.alias("word"), position.alias("position"))
 
     index = templates.withColumn("postings", F.sort_array(F.transform("wording", posting), asc=False))

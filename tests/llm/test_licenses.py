@@ -1,8 +1,10 @@
 import random
 import re
 
+import pytest
+
 from barcube.llm.license_templates import NOTICES, Template
-from barcube.llm.licenses import scan_licenses
+from barcube.llm.licenses import scan_licenses, word_frequencies
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, with_clashing_columns
 
@@ -60,3 +62,22 @@ def test_own_templates_replace_the_default_ones(spark):
     docs = frame(spark, [(1, "For the café's use only. All rights reserved.")])
     found = scan_licenses(docs, [Template("house", "CAFé's use only"), Template("nothing", "...")])
     assert rows_of(found, "labels", "first_word") == [("house", 2)]
+
+
+def test_stored_frequencies_of_two_deliveries_give_the_scores_of_the_whole_corpus(spark, tmp_path, monkeypatch):
+    bsd = next(notice.text for notice in NOTICES if notice.label == "bsd")
+    texts = [bsd.replace("following", "next"), None, *["following conditions"] * 20, *ODD_TEXTS]
+    docs = with_clashing_columns(frame(spark, enumerate(texts)), "word", "files")
+    first, second, stored = docs.where("doc_id < 2"), docs.where("doc_id >= 2"), str(tmp_path / "frequencies")
+    for delivery in (first, second, docs.limit(0)):
+        word_frequencies(delivery).write.mode("append").parquet(stored)
+    frequencies = spark.read.parquet(stored)
+    counts = dict(frequencies.groupBy("word").sum("files").collect())
+    assert (counts[""], counts["following"], counts["conditions"], counts["gnu"]) == (len(texts), 20, 21, 0)
+
+    expected = rows_of(scan_licenses(docs).where("doc_id < 2"), "doc_id", "labels", "score")
+    assert rows_of(scan_licenses(first), "doc_id", "labels", "score") != expected
+    monkeypatch.delattr("barcube.llm.licenses.word_frequencies")
+    assert rows_of(scan_licenses(first, frequencies=frequencies), "doc_id", "labels", "score") == expected
+    with pytest.raises(ValueError, match="other templates"):
+        scan_licenses(first, [Template("house", "staff eyes only")], frequencies=frequencies)
