@@ -5,13 +5,15 @@ emits each document floor(rate) times, and once more with a probability of the r
 draw is a hash of the document, so reruns and retried tasks agree.
 
 Sizes are added up before they are shuffled, so a hot source costs nothing extra. Sources stay in a table
-and may be as many as there are web sites.
+and may be as many as there are web sites. The rates of those with most documents are broadcast, so their
+texts are never shuffled, and each of the others is too small to overload a task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from barcube.operators.series import Series
 from barcube.sources.scratch import materialize, materialize_and_measure
 
 _DRAW_BITS = 53
+_BROADCAST_SOURCES = 50_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -49,7 +52,7 @@ def plan_mix(
     size: Column | str | None = None,
     source_col: str = "source",
 ) -> DataFrame:
-    """Per `source` of `docs` its `source_size`, `weight`, the `target` of tokens to take and the `rate`.
+    """Per `source` of `docs` its `documents`, `source_size` and `weight`, the `target` of tokens and the `rate`.
 
     The sources divide `share` times all tokens by their `weights` (`source`, `weight`). A target stops at
     `max_repeats` times its source's size, and the excess is divided among the others until none is above.
@@ -62,13 +65,12 @@ def plan_mix(
     if not (0 <= share < math.inf and 0 < max_repeats < math.inf):
         raise ValueError("share must not be negative, max_repeats must be positive, and both finite")
     sized = docs.select(source_col, word_count("text") if size is None else size).toDF("source", "size")
-    sizes = summarize(sized, ["source"], source_size="coalesce(sum(size), 0)")
+    sizes = summarize(sized, ["source"], documents="count(*)", source_size="coalesce(sum(size), 0)")
     usable = weights.where("weight > 0 AND weight < double('inf')")
     given = summarize(usable, ["source AS weighted"], weight="double(max(weight))")
     sources = sizes.join(given, F.expr("source <=> weighted"), "left")
-    sources, whole = materialize_and_measure(
-        sources.selectExpr("source", "source_size", "coalesce(weight, 0) AS weight"), size="sum(source_size)"
-    )
+    sources = sources.selectExpr("source", "documents", "source_size", "coalesce(weight, 0) AS weight")
+    sources, whole = materialize_and_measure(sources, size="sum(source_size)")
 
     limit = F.col("source_size") * float(max_repeats)
     asked = F.col("weight") * _tokens_per_weight(sources, limit, share * (whole["size"] or 0))
@@ -85,7 +87,24 @@ def mix_sources(
     both, repeated ones and those without an id among them, get equally many copies. Texts aren't looked at,
     and empty ones are repeated like any other. Sources that `plan` lacks are left out.
     """
-    rates = by_size(plan.where("rate > 0").select("source", "rate"))
+    rates, found = materialize_and_measure(plan.where("rate > 0"), sources="count(*)")
+    repeat = partial(_repeated, seed=seed, id_col=id_col, source_col=source_col)
+    if found["sources"] <= _BROADCAST_SOURCES:
+        return repeat(docs, rates)
+
+    counted = rates if "documents" in rates.columns else _documents_per_source(docs, source_col)
+    large = by_size(counted.orderBy(F.desc("documents"), "source").limit(_BROADCAST_SOURCES).select("source"))
+    large_rates = rates.join(large, rates["source"].eqNullSafe(large["source"]), "semi")
+    other_docs = docs.join(large, docs[source_col].eqNullSafe(large["source"]), "anti")
+    return repeat(docs, large_rates).union(repeat(other_docs, rates))
+
+
+def _documents_per_source(docs: DataFrame, source_col: str) -> DataFrame:
+    return summarize(docs.select(F.col(source_col).alias("source")), ["source"], documents="count(*)")
+
+
+def _repeated(docs: DataFrame, rates: DataFrame, *, seed: int, id_col: str, source_col: str) -> DataFrame:
+    rates = by_size(rates.select("source", "rate"))
     lot = F.xxhash64(F.lit(seed).cast("long"), docs[source_col], docs[id_col])
     draw = F.shiftrightunsigned(lot, 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     whole = F.floor(rates["rate"])

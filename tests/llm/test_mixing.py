@@ -8,7 +8,7 @@ from barcube.functions.columns import summarize
 from barcube.llm import queries
 from barcube.llm.mixing import mix_sources, plan_mix, weights_in_turn, word_count
 from barcube.operators.series import ROWS_PER_TASK_SETTING
-from tests.comparing import rows_of
+from tests.comparing import rows_of, rows_shuffled_with
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, with_clashing_columns, write_tables
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -87,3 +87,18 @@ def test_the_job_lists_documents_that_are_not_taken_and_runs_no_python(spark, tm
     assert found[:2] == [(1, 1, 1, 3.0, 3), (2, 0, 0, 0.0, 0)]
     assert {row[1:] for row in found[2:]} <= {(3, 18, 16.0, 0), (3, 18, 16.0, 3)} and len(found) == 8
     assert not re.search("Python|Pandas|InArrow", plan_of(result))
+
+
+@pytest.mark.parametrize("columns", [["source", "rate", "documents"], ["source", "rate"]])
+def test_among_too_many_sources_to_broadcast_the_hot_ones_are_not_shuffled(spark, monkeypatch, set_conf, columns):
+    sources = ["hot"] * 1000 + [None] * 1000 + [f"site{number % 200}" for number in range(1000)]
+    docs = frame(spark, [(doc, "two words", source) for doc, source in enumerate(sources)], DOCUMENTS)
+    docs = with_clashing_columns(docs, "rate", "documents")
+    plan = plan_mix(docs, weights_in_turn(docs, [5, 2, 1])).select(columns)
+    expected = rows_of(mix_sources(docs, plan))
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("barcube.operators.joins.MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("barcube.llm.mixing._BROADCAST_SOURCES", 4)
+    assert rows_of(mix_sources(docs, plan)) == expected
+    assert rows_shuffled_with(mix_sources(docs, plan), "text") == 990
