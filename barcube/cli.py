@@ -21,8 +21,8 @@ from barcube.session import start_session
 from barcube.settings import LoadSettings
 from barcube.sources.database import Database, publish_cuboids
 from barcube.sources.scratch import scratch_scope
-from barcube.streaming.files import FILES_PER_COMMIT, watch_files
-from barcube.streaming.warehouse import file_load, synced_to, warehouse_load
+from barcube.streaming.files import FILES_PER_COMMIT, poll_files, watch_files
+from barcube.streaming.warehouse import file_load, growing_file_load, synced_to, warehouse_load
 from barcube.warehouse import Warehouse
 from barcube.warehouse.replica import sync_report
 
@@ -55,6 +55,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> dict:
         warehouse.load_stocks(arguments.master, arguments.presets)
     if arguments.bars:
         job, feed = file_load(warehouse.settings, arguments.files_per_commit), watch_files(spark, arguments.bars)
+    elif arguments.follow:
+        job = growing_file_load(warehouse.settings, arguments.files_per_commit)
+        feed = poll_files(spark, arguments.follow)
     else:
         job = warehouse_load(warehouse.settings)
         feed = spark.readStream.schema(schemas.BARS).parquet(arguments.feed)
@@ -207,7 +210,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add(_stream, warehouse, stocks)
     source = stream.add_mutually_exclusive_group(required=True)
-    source.add_argument("--bars", help="a folder of CSV files")
+    source.add_argument("--bars", help="a folder of CSV files that arrive whole")
+    source.add_argument("--follow", help="a file, folder or glob of CSV files that are written in place")
     source.add_argument("--feed", help="a folder of Parquet files")
     stream.add_argument("--interval", default="5 seconds")
     stream.add_argument("--files-per-commit", type=int, default=FILES_PER_COMMIT)

@@ -24,7 +24,7 @@ from barcube.settings import FileRules
 from barcube.sources import byte_ranges
 from barcube.sources.lines import is_table
 from barcube.sources.scratch import materialize, materialize_and_measure
-from barcube.sources.store import Transaction
+from barcube.sources.store import Snapshot, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +44,8 @@ _ENTRY = {
     "taken_in": "bigint",
 }
 _SAME_STAMP = "was.length <=> length AND was.modified <=> modified"
+_HAS_NEWS = "(taken_bytes > offset)"
+_IS_NOTED = f"start = 0 AND ({_HAS_NEWS} OR NOT ({_SAME_STAMP}))"
 _LINE_DIGEST = r"xxhash64(line_no, trim(TRAILING '\r' FROM coalesce(line, '')))"
 _TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 1 << 20
@@ -61,17 +63,14 @@ def take_new_lines(
 ) -> Taken:
     """`use` the lines of the listed files that the store hasn't taken yet, each file's with its header."""
     files, listed = materialize_and_measure(
-        files, path="min(path)", length="sum(length)", modified="max(modified)", count="count(*)"
+        _timed(files), path="min(path)", length="sum(length)", modified="max(modified)", count="count(*)"
     )
     if not (count := listed.pop("count")):
         return Taken()
     if is_table(listed["path"]):
         lines, entries, waiting = _new_in_table(transaction, rules, **listed)
     else:
-        cores = transaction.store.spark.sparkContext.defaultParallelism
-        cost = listed["length"] + count * _OPEN_COST_BYTES
-        tasks = max(cost // _TASK_BYTES, min(cost // byte_ranges.BLOCK_BYTES + 1, cores))
-        lines, entries, waiting = _new_in_files(transaction, files, rules, tasks)
+        lines, entries, waiting = _new_in_files(transaction, files, rules, _tasks_for(files, count, listed["length"]))
 
     def note() -> None:
         if entries is not None:
@@ -82,22 +81,43 @@ def take_new_lines(
     return Taken(result, waiting)
 
 
+def changed_files(snapshot: Snapshot, files: DataFrame, rules: FileRules = FileRules()) -> DataFrame:
+    """Those of the listed text files that `take_new_lines` has something to do for, each with its `turn`.
+
+    Grown files come first, in the order in which they were first taken, and then new and replaced ones by path.
+    Taking them in lots by `turn` gives their lines the order that they have when all are taken at once.
+    """
+    files, listed = materialize_and_measure(_timed(files), length="coalesce(sum(length), 0)", count="count(*)")
+    blocks, _ = _survey(snapshot, files, rules, _tasks_for(files, **listed))
+    return blocks.where(_IS_NOTED).selectExpr(*files.columns, "file_id AS turn")
+
+
 class _New(NamedTuple):
     lines: DataFrame | None = None
     entries: DataFrame | None = None
     waiting: int = 0
 
 
-def _last_entries(transaction: Transaction) -> DataFrame:
+def _timed(files: DataFrame) -> DataFrame:
+    """A length counts as final only if the file had settled when it was listed, however much later it is read."""
+    return files if "listed_at" in files.columns else derive(files, listed_at=f"{int(time.time() * 1000)}L")
+
+
+def _tasks_for(files: DataFrame, count: int, length: int) -> int:
+    cost, cores = length + count * _OPEN_COST_BYTES, files.sparkSession.sparkContext.defaultParallelism
+    return max(cost // _TASK_BYTES, min(cost // byte_ranges.BLOCK_BYTES + 1, cores))
+
+
+def _last_entries(snapshot: Snapshot) -> DataFrame:
     """Each `path` and `part` with what `was` last noted of it."""
-    blank = transaction.store.spark.read.schema(", ".join(map(" ".join, _ENTRY.items()))).parquet()
+    blank = snapshot.store.spark.read.schema(", ".join(map(" ".join, _ENTRY.items()))).parquet()
     latest = f"max_by(struct({', '.join(_ENTRY)}), taken_in)"
-    return summarize(transaction.with_stored(LOADED_FILES, blank), ["path", "part"], was=latest)
+    return summarize(snapshot.with_stored(LOADED_FILES, blank), ["path", "part"], was=latest)
 
 
-def _new_in_files(transaction: Transaction, files: DataFrame, rules: FileRules, tasks: int) -> _New:
-    ids_used = transaction.notes.get("files_taken", 0)
-    files = derive(files.where("length > 0"), part="0L").join(_last_entries(transaction), ["path", "part"], "left")
+def _survey(snapshot: Snapshot, files: DataFrame, rules: FileRules, tasks: int) -> tuple[DataFrame, int]:
+    """The blocks of the files that have to be opened, `_with_ranges`, and the number of those files."""
+    files = derive(files.where("length > 0"), part="0L").join(_last_entries(snapshot), ["path", "part"], "left")
     if rules.trust_stamps:
         files = files.where(f"NOT ({_SAME_STAMP} AND was.taken_bytes <=> length)")
     without_offset = "raise_error(path || ' was loaded before byte offsets were kept; empty the store and reload')"
@@ -105,16 +125,20 @@ def _new_in_files(transaction: Transaction, files: DataFrame, rules: FileRules,
         derive(files, known_bytes=f"IF(was IS NULL, 0, coalesce(was.taken_bytes, {without_offset}))"),
         ["path"],
         "file_id",
-        after=ids_used,
+        after=snapshot.notes.get("files_taken", 0),
     )
+    return _with_ranges(byte_ranges.survey_blocks(files, tasks).join(files, "file_id"), rules), count
+
+
+def _new_in_files(transaction: Transaction, files: DataFrame, rules: FileRules, tasks: int) -> _New:
+    blocks, count = _survey(transaction, files, rules, tasks)
     if not count:
         return _New()
 
-    has_news, is_noted = "(taken_bytes > offset)", f"start = 0 AND (taken_bytes > offset OR NOT ({_SAME_STAMP}))"
     blocks, found = materialize_and_measure(
-        _with_ranges(byte_ranges.survey_blocks(files, tasks).join(files, "file_id"), rules),
-        grown=f"count_if({has_news})",
-        noted=f"count_if({is_noted})",
+        blocks,
+        grown=f"count_if({_HAS_NEWS})",
+        noted=f"count_if({_IS_NOTED})",
         waiting="count_if(start = 0 AND taken_bytes < length)",
         abandoned="count_if(start = 0 AND NOT goes_on AND was.taken_bytes < was.length)",
     )
@@ -123,16 +147,16 @@ def _new_in_files(transaction: Transaction, files: DataFrame, rules: FileRules,
     if not found["noted"]:
         return _New(waiting=found["waiting"])
 
-    lines, entries = None, derive(blocks.where(is_noted), line_count="bigint(NULL)", is_ended="boolean(NULL)")
+    lines, entries = None, derive(blocks.where(_IS_NOTED), line_count="bigint(NULL)", is_ended="boolean(NULL)")
     if found["grown"]:
         lines, last_lines = _read_new_lines(blocks, tasks)
-        entries = blocks.where(is_noted).join(last_lines, "file_id", "left")
-    transaction.notes["files_taken"] = ids_used + count
+        entries = blocks.where(_IS_NOTED).join(last_lines, "file_id", "left")
+    transaction.notes["files_taken"] = transaction.notes.get("files_taken", 0) + count
     entries = derive(
         entries,
         line_count="coalesce(line_count, lines_taken)",
         is_ended="coalesce(is_ended, lines_taken = 0 OR was.is_ended)",
-        digest=f"IF({has_news} OR NOT goes_on, file_digest, was.digest)",
+        digest=f"IF({_HAS_NEWS} OR NOT goes_on, file_digest, was.digest)",
     )
     return _New(lines, entries, found["waiting"])
 
@@ -144,7 +168,7 @@ def _with_ranges(blocks: DataFrame, rules: FileRules) -> DataFrame:
     """
     own, size = "OVER (PARTITION BY path)", byte_ranges.BLOCK_BYTES
     earlier = "OVER (PARTITION BY path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    is_settled = f"modified <= {int((time.time() - rules.settle_seconds) * 1000)}" if rules.settle_seconds else "true"
+    is_settled = f"modified <= listed_at - {int(rules.settle_seconds * 1000)}" if rules.settle_seconds else "true"
     is_plain = f"substring_index(path, '.', -1) NOT IN {tuple(byte_ranges.CODECS)}"
     takes_rest = f"({is_settled} AND start + {size} >= length)"
     blocks = derive(

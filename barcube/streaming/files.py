@@ -3,6 +3,9 @@
 Spark's file source fills a limited batch by modification time, so a limit there would change the order.
 Here the source only discovers files, without a limit. A job then works through each discovery in path order,
 a few files to a commit, and its position is the discovery's number with the last path that it has taken.
+
+That source sees each path once, so it suits files that arrive whole. Files that are written in place are polled
+instead. Their position is the byte offset per file that is committed with the tables.
 """
 
 from __future__ import annotations
@@ -12,8 +15,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barcube.sources.lines import LISTING
+from barcube.settings import FileRules
+from barcube.sources.lines import LISTING, is_table, list_files
+from barcube.sources.new_lines import changed_files
 from barcube.sources.scratch import materialize_and_measure, scratch_scope
 from barcube.sources.store import TableStore, Transaction
 from barcube.streaming.job import StreamJob
@@ -33,6 +39,14 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).selectExpr(*LISTING)
 
 
+def poll_files(spark: SparkSession, location: str) -> DataFrame:
+    """A stream that has a `PollingJob` look at a text file, folder or glob once per trigger. It need not exist yet."""
+    if is_table(location):
+        raise ValueError(f"{location} is a table of lines; only text files can be polled")
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return ticks.select(F.lit(location).alias("location"))
+
+
 @dataclass(frozen=True)
 class FileJob(StreamJob):
     """A job for a stream from `watch_files`. `files_per_commit` may change between runs, and changes no result.
@@ -65,3 +79,34 @@ class FileJob(StreamJob):
         log.info("%s, up to %s: %s", self.name, lot["last"], self.step(transaction, files))
         transaction.notes[self._position] = [number, lot["last"]]
         return lot["last"]
+
+
+@dataclass(frozen=True)
+class PollingJob(FileJob):
+    """A job for a stream from `poll_files`, whose step uses `take_new_lines` under the same `rules`.
+
+    A poll takes the `changed_files` in their turns, and commits nothing if there are none. One that was stopped
+    half-way needs no replay, as the next finds what is left. Files are known by their paths, so one that is
+    renamed counts as new: rotate files to a name outside the location, once their last lines have been taken.
+    """
+
+    rules: FileRules = FileRules()
+
+    def commit_batch(self, store: TableStore, batch: DataFrame, number: int) -> None:
+        try:
+            listed = list_files(store.spark, batch.first().location)
+        except FileNotFoundError as nothing:
+            log.info("%s, poll %d: %s", self.name, number, nothing)
+            return
+        with scratch_scope(store.spark):
+            changed = changed_files(store.snapshot(), listed, self.rules)
+            waiting, found = materialize_and_measure(changed, files="count(*)")
+            last_turn = 0
+            for _ in range(0, found["files"], self.files_per_commit):
+                last_turn = store.apply(partial(self._take_turns, waiting.where(f"turn > {last_turn}"), number))
+
+    def _take_turns(self, waiting: DataFrame, number: int, transaction: Transaction) -> int:
+        files, lot = materialize_and_measure(waiting.orderBy("turn").limit(self.files_per_commit), last="max(turn)")
+        outcome = self.step(transaction, files.drop("turn"))
+        log.info("%s, poll %d: %s", self.name, number, outcome)
+        return lot["last"]
