@@ -143,13 +143,15 @@ def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes of every document, beside its source's target.
 
-    Sources take the `SOURCE_WEIGHTS` in turn, and none is repeated more than three times.
+    Sources take the `SOURCE_WEIGHTS` in turn, and none is repeated more than three times. Every row gives a row,
+    also one that is repeated or has no id, and counts only its own copies.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
+    sized = materialize(derive(sized, row="monotonically_increasing_id()"))
     plan = mixing.plan_mix(sized, mixing.weights_in_turn(sized, SOURCE_WEIGHTS), share=1, max_repeats=3, size="size")
     with_copies = sized.unionByName(mixing.mix_sources(sized, plan), allowMissingColumns=True)
-    taken = summarize(with_copies, ["doc_id", "source", "size"], copies="count(copy)")
+    taken = summarize(with_copies, ["row", "doc_id", "source", "size"], copies="count(copy)")
     placed = lookup(*(derive(rows, origin="struct(source)") for rows in (taken, plan)), ["origin"], "inner")
     return placed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 

@@ -102,3 +102,10 @@ def test_among_too_many_sources_to_broadcast_the_hot_ones_are_not_shuffled(spark
     monkeypatch.setattr("barcube.llm.mixing._BROADCAST_SOURCES", 4)
     assert rows_of(mix_sources(docs, plan)) == expected
     assert rows_shuffled_with(mix_sources(docs, plan), "text") == 990
+
+
+def test_repeated_rows_and_rows_without_an_id_each_stay_within_three_times_their_size(spark, tmp_path):
+    documents = [*[(1, "a b", None, "rare"), (None, "a", None, "rare")] * 2, (2, "word " * 100, None, "usual")]
+    result = queries.source_mixture(spark, write_tables(tmp_path, documents=documents))
+    found = rows_of(result, "doc_id", "size", "target", "taken")
+    assert found[:-1] == [(None, 1, 18.0, 3)] * 2 + [(1, 2, 18.0, 6)] * 2
