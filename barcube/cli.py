@@ -115,7 +115,7 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> dict:
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Bring a database's copy of the star and the cuboids up to date, writing only what differs."""
     database = _database(arguments)
-    return sync_report(spark, database, _warehouse(spark, arguments).sync(database))
+    return sync_report(spark, database, _warehouse(spark, arguments).sync(database, arguments.changes_only))
 
 
 def _facts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -225,7 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_check, warehouse, rows)
     add(_unused, warehouse).add_argument("--grace-seconds", type=float, help="how long readers may take")
 
-    for target in (stream, add(_publish, warehouse, rows), add(_sync, warehouse, rows)):
+    sync = add(_sync, warehouse, rows)
+    sync.add_argument("--changes-only", action="store_true", help="read only what has changed since the last sync")
+    for target in (stream, add(_publish, warehouse, rows), sync):
         target.add_argument("--url", required=target is not stream, help="the JDBC URL of a database to write to")
         target.add_argument("--user")
         target.add_argument("--password-variable", default=Database.password_variable)

@@ -8,9 +8,11 @@ from barcube.functions.columns import derive
 from barcube.plans.loads import WITH_RETENTION, WITHOUT_RETENTION, empty_warehouse
 from barcube.schemas import MEASURES
 from barcube.settings import LoadSettings
+from barcube.sources.database import Database
 from barcube.sources.dataset import read_table, read_tables
 from barcube.sources.store import TableStore
 from barcube.streaming import StreamJob, indicators, intake, replay, replay_together, stock_changes, warehouse, windows
+from barcube.warehouse.replica import replica_lattice
 
 
 def stream_warehouse_load(
@@ -24,6 +26,17 @@ def stream_warehouse_load(
     return star.lattice()
 
 
+def stream_warehouse_to_database(
+    spark: SparkSession, data_dir: str, out: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """The continuous load, with a database that takes each batch's changes. Returns the database's cuboids."""
+    bars, stocks = read_tables(spark, data_dir, "bars", "stored_stocks")
+    star, database = empty_warehouse(spark, out, WITH_RETENTION), database or Database.of_session(spark)
+    star.import_stocks(stocks)
+    replay(warehouse.synced_to(warehouse.warehouse_load(star.settings), database), bars, star.store)
+    return replica_lattice(star.store.snapshot(), database)
+
+
 def stream_dashboard_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every dashboard request's per-minute series, kept current while bars arrive."""
     stocks, requests = read_tables(spark, data_dir, "stored_stocks", "dashboard_requests")

@@ -79,6 +79,12 @@ class Connection:
         with closing(self._jdbc.createStatement()) as statement:
             return statement.executeUpdate(sql)
 
+    def value(self, sql: str) -> str | None:
+        """The first column of a query's first row as text, if it has one."""
+        with closing(self._jdbc.createStatement()) as statement:
+            rows = statement.executeQuery(sql)
+            return rows.getString(1) if rows.next() else None
+
     def query(self, sql: str) -> DataFrame:
         """A query that the database runs, and an executor reads."""
         return self.spark.read.load(format="jdbc", url=self.database.url, query=sql, **self.database.credentials())

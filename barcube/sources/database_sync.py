@@ -7,6 +7,9 @@ Executors write the differing rows to staging tables in parallel, and one transa
 Nothing but the two states decides what is written. So a sync can be repeated after a stop, deliveries may be
 skipped, rows that were deleted by hand come back, and a database that is current isn't written to at all.
 One sync at a time may write to a database.
+
+That comparison reads all rows on Spark's side. A caller that knows which rows have come and gone since a named
+state can `patch_tables` instead, and read only those. The database notes the name together with the rows.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from barcube.functions.columns import derive, summarize
@@ -28,6 +32,13 @@ from barcube.sources.scratch import materialize, scratch_scope
 _KEYS_TOGETHER = 4096
 _BUCKETS = 1 << 14
 _BUCKETS_PER_QUERY = 500
+_STATE_TABLE = "barcube_sync_state"
+# The class of SQLSTATE codes for a violated constraint.
+_CONSTRAINT_VIOLATED = "23"
+
+
+class Diverged(RuntimeError):
+    """The database doesn't hold the rows that the changes were worked out for. None of them has been applied."""
 
 
 class Changes(NamedTuple):
@@ -64,28 +75,82 @@ class KeyedTable:
         return derive(self.rows, **narrowed, row_hash=f"xxhash64({values})", bucket=bucket)
 
 
-def sync_tables(tables: Sequence[KeyedTable], database: Database) -> dict[str, Changes]:
-    """Make the database hold these tables, all or none, and count per table the rows that this took."""
+def sync_tables(tables: Sequence[KeyedTable], database: Database, state: str | None = None) -> dict[str, Changes]:
+    """Make the database hold these tables, all or none, and count per table the rows that this took.
+
+    A `state`, of up to 100 characters, becomes the database's `held_state` in the same transaction.
+    """
     spark = tables[0].rows.sparkSession
     with database.connect(spark) as connection, scratch_scope(spark):
         for table in tables:
             _create_if_absent(table, connection)
-        differences = _differences(tables, connection)
-        counts = {change: f"count_if(change = '{change}')" for change in Changes._fields}
-        expected = {name: Changes(*own) for name, *own in summarize(differences, ["table_name"], **counts).collect()}
+        return _write(tables, _differences(tables, connection), connection, state)
 
-        changed = [table for table in tables if table.name in expected]
-        for table in changed:
-            _stage(table, differences, expected[table.name], connection)
-        with connection.transaction():
-            for table in changed:
-                if _apply(table, connection, expected[table.name]) != expected[table.name]:
-                    raise RuntimeError(f"someone else has changed {table.name} during the sync")
+
+def patch_tables(
+    gone: Sequence[KeyedTable], come: Sequence[KeyedTable], database: Database, state: str
+) -> dict[str, Changes]:
+    """Get from the `held_state` to `state`, given the rows that have `gone` since and those that have `come`.
+
+    Both name the same tables, and a row that is in both isn't written. No other row is read on either side, so
+    damage to those goes unnoticed. If a row to be changed is missing, or a new one is there, it raises `Diverged`.
+    """
+    spark = come[0].rows.sparkSession
+    with database.connect(spark) as connection, scratch_scope(spark):
+        if missing := [table.name for table in come if not connection.has_primary_key(table.name)]:
+            raise Diverged(f"the database lacks {', '.join(missing)}")
+        stored, wanted = (_union(_tagged(t, t.portable(), ["row_hash"]) for t in side) for side in (gone, come))
+        return _write(come, _compare(wanted, stored), connection, state)
+
+
+def held_state(spark: SparkSession, database: Database) -> str | None:
+    """The last state that a sync or patch has named."""
+    with database.connect(spark) as connection:
+        return _held_state(connection)
+
+
+def read_back(table: KeyedTable, database: Database) -> DataFrame:
+    """What the database holds of a table, in its columns and types, read over several connections."""
+    spark = table.rows.sparkSession
+    with database.connect(spark) as connection:
+        selected = {name: connection.quoted(name) for name in [*table.rows.columns, "bucket"]}
+    selected |= {name: f"CAST({selected[name]} AS CHAR(30)) AS {selected[name]}" for name in table.timestamps}
+    query = f"(SELECT {', '.join(selected.values())} FROM {table.name}) held"
+    properties = {**database.credentials(), "fetchsize": "10000"}
+    held = spark.read.jdbc(database.url, query, "bucket", 0, _BUCKETS, database.connections, properties=properties)
+    return held.select([held[field.name].cast(field.dataType) for field in table.rows.schema])
+
+
+def _write(
+    tables: Sequence[KeyedTable], differences: DataFrame, connection: Connection, state: str | None
+) -> dict[str, Changes]:
+    counts = {change: f"count_if(change = '{change}')" for change in Changes._fields}
+    expected = {name: Changes(*own) for name, *own in summarize(differences, ["table_name"], **counts).collect()}
+
+    changed = [table for table in tables if table.name in expected]
+    for table in changed:
+        _stage(table, differences, expected[table.name], connection)
+    if state and not connection.has_primary_key(_STATE_TABLE):
+        connection.execute(f"CREATE TABLE {_STATE_TABLE} (state_name VARCHAR(100) NOT NULL PRIMARY KEY)")
+    is_new_state = state and state != _held_state(connection)
+    with connection.transaction():
         for table in changed:
-            connection.execute(f"DROP TABLE {table.staging}")
+            if _apply(table, connection, expected[table.name]) != expected[table.name]:
+                raise Diverged(f"someone else has changed {table.name}")
+        if is_new_state:
+            escaped = state.replace("'", "''")
+            connection.execute(f"DELETE FROM {_STATE_TABLE}")
+            connection.execute(f"INSERT INTO {_STATE_TABLE} VALUES ('{escaped}')")
+    for table in changed:
+        connection.execute(f"DROP TABLE {table.staging}")
     return {table.name: expected.get(table.name, Changes()) for table in tables}
 
 
+def _held_state(connection: Connection) -> str | None:
+    is_noted = connection.has_primary_key(_STATE_TABLE)
+    return connection.value(f"SELECT state_name FROM {_STATE_TABLE}") if is_noted else None
+
+
 def _create_if_absent(table: KeyedTable, connection: Connection) -> None:
     """Spark knows each database's types, and declares a column NOT NULL that it knows to be so."""
     if not connection.has_primary_key(table.name):
@@ -117,9 +182,11 @@ def _differences(tables: Sequence[KeyedTable], connection: Connection) -> DataFr
         to_fetch[row.table_name].append(row.bucket)
     fetched = (_fetch(table, to_fetch[table.name], connection) for table in tables if table.name in to_fetch)
     stored = _union([wanted.drop("bucket").limit(0), *fetched]).coalesce(connection.database.connections)
-    compared = wanted.join(stale, place, "semi").join(
-        stored.withColumnRenamed("row_hash", "stored_hash"), ["table_name", "row_key"], "full"
-    )
+    return _compare(wanted.join(stale, place, "semi"), stored)
+
+
+def _compare(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    compared = wanted.join(stored.withColumnRenamed("row_hash", "stored_hash"), ["table_name", "row_key"], "full")
     change = "CASE WHEN stored_hash IS NULL THEN 'inserted' WHEN row_hash IS NULL THEN 'deleted' ELSE 'updated' END"
     differing = compared.where("NOT row_hash <=> stored_hash")
     return materialize(differing.selectExpr("table_name", "row_key", f"{change} AS change"))
@@ -159,7 +226,12 @@ def _apply(table: KeyedTable, connection: Connection, expected: Changes) -> Chan
         f"UPDATE {name} SET {assignments} WHERE {key} IN (SELECT {key} {staged} {change} = 'updated')",
         f"DELETE FROM {name} WHERE {key} IN (SELECT {key} {staged} {change} = 'deleted')",
     )
-    return Changes(*(count and connection.execute(sql) for count, sql in zip(expected, statements)))
+    try:
+        return Changes(*(count and connection.execute(sql) for count, sql in zip(expected, statements)))
+    except Py4JJavaError as error:
+        if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATED):
+            raise Diverged(f"{name} refuses rows that it was thought to lack") from error
+        raise
 
 
 def _tagged(table: KeyedTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ period. One job at a time may write to a store.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -73,6 +74,19 @@ class Snapshot:
         """How often the store has started over."""
         return self.notes.get("generation", 0)
 
+    @property
+    def state_name(self) -> str:
+        """Names this commit of this store, for `TableStore.find_state`. Folder names are unique across stores."""
+        return f"{self.version}-{hashlib.sha256(json.dumps(self._tables, sort_keys=True).encode()).hexdigest()}"
+
+    def without(self, other: Snapshot) -> Snapshot:
+        """The tables with only those folders that `other` lacks. Folders never change, so the rest is in both."""
+        tables = {}
+        for table, entry in self._tables.items():
+            shared = set(other._tables.get(table, {}).get("parts", []))
+            tables[table] = entry | {"parts": [part for part in entry["parts"] if part not in shared]}
+        return Snapshot(self.store, self.version, {"tables": tables})
+
     def has_applied(self, delivery: Delivery) -> bool:
         last = self._deliveries.get(delivery.source)
         return last is not None and last >= delivery.number
@@ -337,6 +351,14 @@ class TableStore:
         """The tables as of the last commit, or of an earlier one whose files are still there."""
         return Snapshot(self, *self._commit(version))
 
+    def find_state(self, state_name: str) -> Snapshot | None:
+        """The snapshot with that `state_name`, unless it is another store's or its commit has been removed."""
+        version = int(state_name.partition("-")[0])
+        if not self.files.exists(self.commit_file(version)):
+            return None
+        snapshot = self.snapshot(version)
+        return snapshot if snapshot.state_name == state_name else None
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later commits don't affect the returned DataFrame."""
         return self.snapshot().read(table)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,22 @@ from barcube.functions.columns import derive
 from barcube.operators import lattice
 from barcube.operators.facts import ORIGIN
 from barcube.sources.database import Database
-from barcube.sources.database_sync import Changes, KeyedTable, sync_tables
+from barcube.sources.database_sync import (
+    Changes,
+    Diverged,
+    KeyedTable,
+    held_state,
+    patch_tables,
+    read_back,
+    sync_tables,
+)
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Snapshot
+from barcube.warehouse.cuboids import stored_lattice
 from barcube.warehouse.tables import CUBOIDS, DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS, declared_star
 
+log = logging.getLogger(__name__)
+
 _KEYS = {DIM_STOCK: "stock_key", DIM_TIME: "time_key", DIM_WINDOW: "window_id", FACTS: "bar_key"}
 # The columns that hold a table's volume and SMA.
 _SUMMED = {FACTS: ("volume", "sma_20")} | dict.fromkeys(lattice.CUBOIDS, ("volume_sum", "sma_sum"))
@@ -27,16 +39,43 @@ def sync_replica(snapshot: Snapshot, database: Database) -> dict[str, Changes]:
     Databases may ignore case and trailing spaces when they compare text, so a cuboid's key is `group_key`, a
     hash of the group.
     """
-    star = declared_star(snapshot)
-    # Facts from a feed and facts from files may follow each other, so the table has the columns of both.
-    absent = {name: "bigint(NULL)" for name in ORIGIN if name not in star[FACTS].columns}
-    star[FACTS] = derive(star[FACTS], **absent).select(*star[FACTS].drop(*ORIGIN).columns, *ORIGIN)
-    tables = [KeyedTable(name, star[name], key) for name, key in _KEYS.items()]
-    for name, dimensions in lattice.CUBOIDS.items() if CUBOIDS in snapshot.table_names() else ():
-        groups = lattice.one_cuboid(snapshot.read(CUBOIDS, {name}).drop("bucket"), name)
-        key = f"xxhash64({', '.join([repr(name), *dimensions])}) AS group_key"
-        tables.append(KeyedTable(name, groups.selectExpr(key, "*"), "group_key"))
-    return sync_tables(tables, database)
+    return sync_tables(_keyed(snapshot, _replicated(snapshot)), database, snapshot.state_name)
+
+
+def advance_replica(snapshot: Snapshot, database: Database) -> dict[str, Changes]:
+    """`sync_replica` at the cost of the change: it reads only the folders that were added or superseded meanwhile.
+
+    It compares everything if the database is new or another warehouse's, if the superseded folders have outlived
+    their grace period, or if the changes don't fit its rows. Other edits by hand stay until a `sync_replica`.
+    """
+    names, state = _replicated(snapshot), held_state(snapshot.store.spark, database)
+    unchanged = dict.fromkeys(names, Changes())
+    if state == snapshot.state_name:
+        return unchanged
+    held = snapshot.store.find_state(state) if state else None
+    if held is None or _replicated(held) != names:
+        return sync_replica(snapshot, database)
+
+    gone, come = held.without(snapshot), snapshot.without(held)
+    superseded = (folder for table in {*_KEYS, CUBOIDS} & {*gone.table_names()} for folder in gone.folders(table))
+    if not all(map(snapshot.store.files.exists, superseded)):
+        log.info("the files of commit %d are gone, so all rows are compared", held.version)
+        return sync_replica(snapshot, database)
+    # A commit that touched none of these tables must be noted too, before the one that is held expires.
+    touched = [name for name in names if _has_rows(gone, name) or _has_rows(come, name)] or names[:1]
+    try:
+        return unchanged | patch_tables(_keyed(gone, touched), _keyed(come, touched), database, snapshot.state_name)
+    except Diverged as reason:
+        log.warning("%s, so all rows are compared", reason)
+        return sync_replica(snapshot, database)
+
+
+def replica_lattice(snapshot: Snapshot, database: Database) -> DataFrame:
+    """All eight cuboids as the database holds them. The snapshot only gives their columns."""
+    tables = _keyed(snapshot, list(lattice.CUBOIDS))
+    cuboids = (derive(read_back(table, database), cuboid=repr(table.name)) for table in tables)
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), cuboids)
+    return united.select(stored_lattice(snapshot).columns)
 
 
 def sync_report(spark: SparkSession, database: Database, changes: Mapping[str, Changes]) -> DataFrame:
@@ -57,3 +96,27 @@ def sync_report(spark: SparkSession, database: Database, changes: Mapping[str, C
                 )
             )
     return materialize(reduce(DataFrame.union, reports).coalesce(database.connections))
+
+
+def _replicated(snapshot: Snapshot) -> list[str]:
+    return [*_KEYS, *(lattice.CUBOIDS if CUBOIDS in snapshot.table_names() else ())]
+
+
+def _has_rows(snapshot: Snapshot, name: str) -> bool:
+    if name in _KEYS:
+        return bool(snapshot.partitions(name))
+    return any(partition.split("/")[0] == name for partition in snapshot.partitions(CUBOIDS))
+
+
+def _keyed(snapshot: Snapshot, names: Sequence[str]) -> list[KeyedTable]:
+    star = declared_star(snapshot)
+    # Facts from a feed and facts from files may follow each other, so the table has the columns of both.
+    absent = {name: "bigint(NULL)" for name in ORIGIN if name not in star[FACTS].columns}
+    star[FACTS] = derive(star[FACTS], **absent).select(*star[FACTS].drop(*ORIGIN).columns, *ORIGIN)
+    return [KeyedTable(name, star[name], _KEYS[name]) if name in _KEYS else _cuboid(snapshot, name) for name in names]
+
+
+def _cuboid(snapshot: Snapshot, name: str) -> KeyedTable:
+    groups = lattice.one_cuboid(snapshot.read(CUBOIDS, {name}).drop("bucket"), name)
+    key = f"xxhash64({', '.join([repr(name), *lattice.CUBOIDS[name]])}) AS group_key"
+    return KeyedTable(name, groups.selectExpr(key, "*"), "group_key")

@@ -25,7 +25,7 @@ from barcube.warehouse.cuboids import restate_cuboids, stored_lattice
 from barcube.warehouse.dimensions import link_minutes, replace_stocks, stored_stocks, unlink_minutes
 from barcube.warehouse.file_load import stage_files, stage_stocks
 from barcube.warehouse.load import LoadReport, prune_facts, stage_bars
-from barcube.warehouse.replica import sync_replica
+from barcube.warehouse.replica import advance_replica, sync_replica
 from barcube.warehouse.tables import CUBOIDS, DIM_STOCK, DIM_TIME, DIM_WINDOW, FACTS, declared_star
 
 log = logging.getLogger(__name__)
@@ -125,9 +125,12 @@ class Warehouse:
         log.info("freed %d files of %d bytes; other runs left %d", freed.files, freed.bytes, len(freed.left_over))
         return freed
 
-    def sync(self, database: Database) -> dict[str, Changes]:
-        """Bring a database's copy of the star and the cuboids up to date, writing only the rows that differ."""
-        changes = sync_replica(self.store.snapshot(), database)
+    def sync(self, database: Database, changes_only: bool = False) -> dict[str, Changes]:
+        """Bring a database's copy of the star and the cuboids up to date, writing only the rows that differ.
+
+        With `changes_only`, the copy is trusted to be as the last sync left it, and only what has changed is read.
+        """
+        changes = (advance_replica if changes_only else sync_replica)(self.store.snapshot(), database)
         log.info("synced: %s", changes)
         return changes
 
