@@ -12,6 +12,7 @@ longest text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from itertools import compress, count
 
@@ -26,6 +27,7 @@ from barcube.llm.suffix_trees import Extensions
 from barcube.llm.text import as_bytes, text_function
 
 MIN_RUN_WORDS = 12
+_WORD = re.compile(rb"(\S+)")
 _RESULT = "struct<runs: array<struct<start: long, length: long, period: long>>, collapsed: binary>"
 
 
@@ -52,6 +54,30 @@ def find_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS, *, text_col: str
     return docs.withColumns({"runs": result["runs"], "collapsed": result["collapsed"].cast("string")})
 
 
+def cut_repeats(docs: DataFrame, min_words: int = MIN_RUN_WORDS, *, text_col: str = "text") -> DataFrame:
+    """Cut from each text the words that `find_runs` collapses, and add or replace their number, `words_cut`.
+
+    A word goes with the white space before it. All other bytes stay, so line breaks and indentation survive,
+    and a text without runs, be it null, blank or very long, is unchanged. A repeat that only the cuts bring about
+    stays too. Every row gives a row, and no rows give none.
+    """
+
+    def cut(texts: pa.Array) -> pa.Array:
+        shortened, counts = [], []
+        for text in as_bytes(texts):
+            words, kept = text.split(), []
+            if len(runs := runs_in(words, min_words)):
+                kept, gaps = _is_kept(runs, len(words)), _WORD.split(text)[::2]
+                text = b"".join(compress(map(bytes.__add__, gaps, words), kept)) + gaps[-1]
+            shortened.append(text)
+            counts.append(kept.count(False))
+        return structs(text=pa.array(shortened, pa.binary()), words=pa.array(counts, pa.int64()))
+
+    result = text_function(cut, "struct<text: binary, words: long>")(text_col)
+    text = F.when(result["words"] > 0, result["text"].cast("string")).otherwise(F.col(text_col))
+    return docs.withColumns({text_col: text, "words_cut": result["words"]})
+
+
 def run_report(
     docs: DataFrame, min_words: int = MIN_RUN_WORDS, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

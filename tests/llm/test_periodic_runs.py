@@ -1,4 +1,5 @@
 import random
+import re
 from hashlib import sha256
 from itertools import combinations, groupby, product
 from os.path import commonprefix
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from barcube.llm import queries, queries_sql
-from barcube.llm.periodic_runs import find_runs, run_report, runs_in
+from barcube.llm.periodic_runs import cut_repeats, find_runs, run_report, runs_in
 from barcube.llm.suffix_trees import Extensions
 from tests.comparing import assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, run_sql, with_clashing_columns, write_tables
@@ -85,3 +86,20 @@ def test_the_report_takes_the_first_of_the_longest_runs_and_digests_all(spark):
     docs = with_clashing_columns(frame(spark, [(1, text), (1, text), (None, None)]), "id", "longest", "length")
     looped = (1, 3, 12, 14, 2, 7000, digest("0,12,1\n12,14,2\n27,14,3\n"), digest("x a é A b c d" + " y" * 11))
     assert rows_of(run_report(docs)) == [(None, 0, None, None, None, None, digest(""), digest("")), looped, looped]
+
+
+def test_cutting_repeats_matches_brute_force_and_keeps_the_layout(spark):
+    chance = random.Random(0)
+    spaced = ["".join(c + chance.choice([" ", "\n", "\r\n\t", "\x0b "]) for c in looping(seed)) for seed in range(40)]
+    texts, expected = ["Title\n\n  " + "très bien " * 7 + "très\nThe end\n", *spaced, *ODD_TEXTS * 2], []
+    for doc, text in enumerate(texts):
+        pieces = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+        runs = runs_by_brute_force((text or "").encode().split(), 12)
+        dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+        expected.append((doc, text and "".join(p for at, p in enumerate(pieces) if at not in dropped), len(dropped)))
+    assert expected[0] == (0, "Title\n\n  très bien\nThe end\n", 13)
+
+    docs = with_clashing_columns(frame(spark, enumerate(texts)), "words_cut", "words")
+    cut = cut_repeats(docs)
+    assert cut.columns == docs.columns and rows_of(cut, "doc_id", "text", "words_cut") == expected
+    assert "Exchange" not in plan_of(cut) and cut_repeats(docs.limit(0)).isEmpty()
