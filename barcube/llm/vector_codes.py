@@ -86,7 +86,7 @@ def fit_codebooks(
 ) -> Codebooks:
     """Start from the vectors with the least ids, and move each entry `rounds` times to the floor of its parts' mean.
 
-    Every usable vector counts, repeated ones repeatedly, and `rows` is read once per round. An entry that
+    Every usable vector counts, repeated ones repeatedly, and `rows` is read as in `refine_codebooks`. An entry that
     no part is nearest to stays. Fewer vectors than `entries` give that many entries, and none give none.
     Rows without an id come last, and rows with one id go by their vectors.
 
@@ -105,8 +105,21 @@ def fit_codebooks(
     vectors = vectors.where(f"size(vector) = {dimensions}")
     seeds = vectors.orderBy(F.asc_nulls_last("id"), "vector").limit(entries).collect()
     codebooks = replace(codebooks, entries=codebooks.quantize(pa.array([seed.vector for seed in seeds])))
-    for _ in range(rounds):
-        codebooks = _improved(codebooks, vectors.select("vector"))
+    return refine_codebooks(rows, codebooks, rounds, vector_col=vector_col)
+
+
+def refine_codebooks(rows: DataFrame, codebooks: Codebooks, rounds: int, *, vector_col: str = "embedding") -> Codebooks:
+    """Go on for more `rounds`, to resume a stored fit or to adapt it to other vectors. Old codes no longer apply.
+
+    On the same rows, rounds give the same entries however they are divided among calls. Each reads `rows` once,
+    until one moves no entry, as then no later one can. Vectors are usable as in `encode_vectors`, and without
+    any the codebooks stay as they are.
+    """
+    vectors = _usable(rows, codebooks, vector_col).select(F.col(vector_col).alias("vector"))
+    for _ in range(rounds if codebooks.dimensions else 0):
+        before, codebooks = codebooks, _improved(codebooks, vectors)
+        if np.array_equal(before.entries, codebooks.entries):
+            break
     return codebooks
 
 
@@ -123,7 +136,7 @@ def encode_vectors(rows: DataFrame, codebooks: Codebooks, *, vector_col: str = "
         code = pa.Array.from_buffers(pa.binary(len(codes)), len(vectors), [None, packed])
         return structs(code=code.cast(pa.binary()), error=errors.sum(axis=0))
 
-    usable = rows.where(_is_finite(vector_col) & (F.array_size(vector_col) == (codebooks.dimensions or None)))
+    usable = _usable(rows, codebooks, vector_col)
     encoded = F.arrow_udf(encode, "struct<code: binary, error: long>")(vector_col)
     return usable.withColumns({"code": encoded["code"], "error": encoded["error"]})
 
@@ -142,6 +155,10 @@ def decode_vectors(rows: DataFrame, codebooks: Codebooks, *, code_col: str = "co
     return rows.withColumn("decoded", F.when(F.isnotnull(code_col), F.arrow_udf(decode, "array<float>")(code_col)))
 
 
+def _usable(rows: DataFrame, codebooks: Codebooks, vector_col: str) -> DataFrame:
+    return rows.where(_is_finite(vector_col) & (F.array_size(vector_col) == (codebooks.dimensions or None)))
+
+
 def _is_finite(vector: str) -> Column:
     """Spark sorts NaN above infinity, and a null makes the whole test null."""
     return F.forall(vector, lambda component: F.abs(component) < math.inf)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from barcube.llm.slice_search import SliceIndex
-from barcube.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, fit_codebooks
+from barcube.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, fit_codebooks, refine_codebooks
 from tests.comparing import rows_of
 from tests.llm.corpus import frame, plan_of, with_clashing_columns
 
@@ -114,3 +114,12 @@ def test_stored_codebooks_encode_and_decode_as_the_fitted_ones_do(spark, tmp_pat
     damaged = stored.selectExpr("* EXCEPT (components)", "reverse(components) AS components")
     with pytest.raises(ValueError, match="digest"):
         Codebooks.from_table(damaged, fitted.digest())
+
+
+def test_a_resumed_fit_equals_brute_force_and_ends_once_no_entry_moves(spark):
+    points = np.array([[0], [1], [2], [4], [9], [30], [31]])
+    rows = frame(spark, [*enumerate(points.astype(float).tolist()), (7, None), (8, [1.0, 2.0])], VECTORS)
+    begun = fit_codebooks(rows, parts=1, entries=2, rounds=1, scale=1)
+    assert (refine_codebooks(rows, begun, 1).entries == codebook_by_brute_force(points, 2, 2)).all()
+    assert (refine_codebooks(rows, begun, 10**9).entries == codebook_by_brute_force(points, 2, 50)).all()
+    assert refine_codebooks(rows.where("vec_id >= 7"), begun, 3).digest() == begun.digest()
