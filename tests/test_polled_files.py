@@ -85,3 +85,16 @@ def test_the_stream_command_closes_a_window_with_a_bar_that_it_first_saw_cut_off
 def test_a_table_of_lines_is_refused(spark):
     with pytest.raises(ValueError, match="only text files"):
         poll_files(spark, "bar_lines.parquet")
+
+
+def test_a_running_stream_picks_up_what_is_appended(spark, store, folder):
+    query = PollingJob("noting", note_lines).start(poll_files(spark, str(folder)), store, interval="1 second")
+    try:
+        for added, expected in [("head\na1\na", ["a1"]), ("2\n", ["a1", "a2"])]:
+            with (folder / "a").open("a") as file:
+                file.write(added)
+            deadline = time.monotonic() + 120
+            while store.snapshot().notes.get("lines") != expected:
+                assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        query.stop()
