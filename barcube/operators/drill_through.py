@@ -2,6 +2,7 @@
 
 The dimensions turn a request into stock keys or window keys. Those reach the Parquet reader, and since a
 warehouse stores its facts sorted by both, with Bloom filters, it passes over nearly all row groups.
+Keys that are too many for that are tested as the facts are read, so only the facts found are ever shuffled.
 """
 
 from __future__ import annotations
@@ -82,7 +83,9 @@ def drill_through(
         wanted = by_size(summarize(requested_windows(by_window_no), [*place, "min_volume"], requests="count(*)"))
         keyed = skim(windows, wanted, "ticker").join(wanted, place).select("window_key", "min_volume", "requests")
         found = _matching(facts, keyed, "window_key").where("min_volume IS NULL OR volume >= min_volume")
-        return summarize(found, facts.columns, request_count="sum(requests)")
+        keys = ["window_key", "bar_key"]
+        values = {name: f"first({name})" for name in facts.columns if name not in keys}
+        return summarize(found, keys, **values, request_count="sum(requests)")
 
     kinds = {"company": of_companies, "window": of_windows, "stock_window": of_stock_windows}
     found = zip(kinds, side_by_side(facts.sparkSession, *kinds.values()))

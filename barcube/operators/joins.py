@@ -22,6 +22,9 @@ _PAGE_BITS = 1 << 15
 _BITS_PER_KEY = 32
 _BIT_SHIFTS = (19, 34, 49)
 
+# A bitmap of whole numbers has up to 32 MB, in pages of 64 words of 64 bits. Larger numbers wrap around.
+_MAX_BITMAP_PAGES = 1 << 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which no single task has to take all rows of a hot key.
@@ -50,15 +53,31 @@ def skim(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least the rows of a Parquet table whose `key`, a text or a whole number, is in `wanted`; join next.
 
     A short list of keys reaches the reader, which passes over the row groups and pages that can't hold any.
-    A long list would leave it few to pass over.
+    A long list would leave it few to pass over, so many numbers are tested against a bitmap, as in `sieve`.
     """
     keys = [row[0] for row in wanted.select(key).dropna().distinct().limit(_MAX_PUSHED_KEYS + 1).collect()]
     if len(keys) > _MAX_PUSHED_KEYS:
-        return stored
+        if isinstance(keys[0], str):
+            return stored
+        bitmap, is_marked, _ = _bitmap(wanted, key)
+        return stored.join(bitmap, is_marked, "semi")
     listed = ", ".join(literal(value) if isinstance(value, str) else f"{value}L" for value in keys)
     return stored.where(f"{key} IN ({listed})" if keys else "false")
 
 
+def sieve(rows: DataFrame, listed: DataFrame, key: str, how: str) -> DataFrame:
+    """A 'semi' or 'anti' join on a whole number that leaves `rows` where they are, however many keys are `listed`.
+
+    The keys are broadcast as a bitmap of bounded size. If they span more numbers than it has bits,
+    it can only rule rows out, and the others are shuffled to be sure.
+    """
+    bitmap, is_marked, is_exact = _bitmap(listed, key)
+    if is_exact:
+        return rows.join(bitmap, is_marked, how)
+    exact = rows.join(bitmap, is_marked, "semi").join(listed.select(key).hint("merge"), key, how).select(rows.columns)
+    return exact if how == "semi" else exact.union(rows.join(bitmap, is_marked, "anti"))
+
+
 def sift(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
     """A 'semi' or 'anti' join of wide rows, such as texts, with the one column of `listed`.
 
@@ -84,6 +103,28 @@ def sift(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame
     return exact if how == "semi" else exact.union(rows.join(bloom.hint("broadcast"), may_be_listed, "anti"))
 
 
+def _bitmap(listed: DataFrame, key: str) -> tuple[DataFrame, Column, bool]:
+    """The pages of a bitmap of `key`, the condition to join them on, and whether only listed keys meet it."""
+    page = f"shiftright({key}, 12) & {_MAX_BITMAP_PAGES - 1}"
+    word, bit = f"int(shiftright({key}, 6) & 63)", f"int({key} & 63)"
+    words = summarize(
+        listed.where(f"{key} IS NOT NULL"),
+        [f"{page} AS _page", f"{word} AS word"],
+        bits=f"bit_or(shiftleft(1L, {bit}))",
+        least=f"min({key})",
+        most=f"max({key})",
+    )
+    entries = "map_from_entries(collect_list(struct(word, bits)))"
+    pages = summarize(words, ["_page"], _words=entries, least="min(least)", most="max(most)")
+    pages = derive(pages, _words="transform(sequence(0, 63), word -> coalesce(try_element_at(_words, word), 0L))")
+    pages, span = materialize_and_measure(pages, least="coalesce(min(least), 0)", most="coalesce(max(most), 0)")
+
+    in_span = f"{key} >= {span['least']}L AND {key} <= {span['most']}L"
+    is_marked = F.expr(f"({page}) = _page AND {in_span} AND getbit(_words[{word}], {bit}) = 1")
+    is_exact = span["most"] - span["least"] < _MAX_BITMAP_PAGES << 12
+    return pages.select("_page", "_words").hint("broadcast"), is_marked, is_exact
+
+
 def _filter_places(key: Column, pages: int) -> tuple[Column, list[Column]]:
     hashed = F.xxhash64(key)
     bits = [F.shiftrightunsigned(hashed, shift).bitwiseAND(_PAGE_BITS - 1).cast("int") for shift in _BIT_SHIFTS]
