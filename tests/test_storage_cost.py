@@ -10,6 +10,7 @@ from barcube.schemas import MEASURES
 from barcube.settings import LoadSettings, WindowGeometry
 from barcube.sources.buckets import KEYS_PER_BUCKET_SETTING
 from barcube.sources.cleanup import Freed, OwnWrites
+from barcube.sources.files import write_parquet
 from barcube.sources.store import GRACE_SETTING, TableStore
 from barcube.streaming import indicators, windows
 from barcube.streaming.warehouse import warehouse_load
@@ -173,3 +174,26 @@ def test_a_later_process_can_tell_what_is_safe_to_delete_while_jobs_run(spark, s
     everything = later.reclaimable(grace_seconds=0)
     assert [unused.path for unused in everything] == [store.commit_file(1), superseded, *crashed.folders("b")]
     assert all(unused.files > 0 and unused.bytes > 0 and Path(unused.path).exists() for unused in everything)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The names of the tables written from now on, once for each write."""
+    names = []
+
+    def noted(rows, folder, *layout):
+        names.append(Path(folder).parent.name)
+        write_parquet(rows, folder, *layout)
+
+    monkeypatch.setattr("barcube.sources.store.write_parquet", noted)
+    return names
+
+
+def test_a_first_load_of_many_tickers_writes_what_a_backfill_needs_once(spark, store, set_conf, written):
+    set_conf(KEYS_PER_BUCKET_SETTING, 3)
+    settings = LoadSettings(window=WindowGeometry(2, 1, 0, 2), keep_latest=0, allow_backfill=True)
+    bars = arriving(bar(ticker, minute) for ticker in TICKERS for minute in range(3))
+    Warehouse(spark, store.folder, settings).load_bars(frame(spark, bars), "punctual")
+    for table, rows in {tables.FACTS: 48, tables.DIM_WINDOW: 24, tables.LOADED_BARS: 36}.items():
+        assert len(store.snapshot().folders(table)) > 2
+        assert (written.count(table), store.read(table).count()) == (1, rows)
