@@ -5,6 +5,7 @@ import pytest
 from barcube import schemas
 from barcube.operators import joins
 from barcube.settings import LoadSettings
+from barcube.sources.scratch import materialize
 from barcube.warehouse import Warehouse
 from tests.building import arriving, frame, random_walk
 from tests.comparing import rows_of, rows_shuffled_with
@@ -41,3 +42,37 @@ def test_drilling_through_shuffles_only_the_facts_found(spark, warehouse):
         ("company", 1, 1200),
         *((lookup, requests, 30) for lookup in ("stock_window", "window") for requests in (1, 2)),
     ]
+
+
+@pytest.fixture
+def facts_shuffled_in(monkeypatch):
+    """For each scratch table that a module goes on to write, the rows with a `volume` that it takes shuffling."""
+
+    def watch(module):
+        counts = []
+
+        def counted(rows):
+            counts.append(rows_shuffled_with(rows, "volume"))
+            return materialize(rows)
+
+        monkeypatch.setattr(f"barcube.operators.{module}.materialize", counted)
+        return counts
+
+    return watch
+
+
+def test_stored_queries_shuffle_only_requested_facts_yet_see_all(spark, warehouse, facts_shuffled_in):
+    requested = """SELECT request_id, win_id, '' AS label, count_if(volume > 0) AS measure
+        FROM requested_windows JOIN fact_stock_bar ON window_key = window_id GROUP BY request_id, win_id"""
+    everything = "SELECT 0 AS request_id, 0 AS win_id, '' AS label, count(*) AS measure FROM fact_stock_bar"
+    queries = [(1, "a", "predecessor", True, requested), (2, "b", "set", True, requested)]
+    threshold = "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold"
+    shuffled, before = facts_shuffled_in("stored_catalog"), spark.conf.get(threshold)
+    answers = warehouse.run_stored_catalog(
+        frame(spark, [*queries, (3, "c", "set", True, everything)], schemas.QUERY_CATALOG),
+        frame(spark, [], schemas.WINDOW_REQUESTS),
+        frame(spark, [(7, [1, 800])], schemas.WINDOW_ID_REQUESTS),
+    )
+    assert rows_of(answers, "query_id", "win_id", "measure") == [(1, 1, 30), (1, 800, 60), (2, None, 60), (3, 0, 24000)]
+    assert len(shuffled) == 3 and max(shuffled) < 1000
+    assert spark.conf.get(threshold) == before
