@@ -15,7 +15,7 @@ from barcube.functions.text import literal
 from barcube.operators.bars import ticker_series, with_clean_tickers
 from barcube.operators.count_windows import closing_bar, per_stretch, place_in_windows
 from barcube.operators.facts import star_join
-from barcube.operators.joins import by_size, lookup
+from barcube.operators.joins import by_size, lookup, sieve
 from barcube.settings import WindowGeometry
 from barcube.sources.scratch import materialize
 
@@ -103,7 +103,8 @@ def run_catalog(
 ) -> DataFrame:
     """Run every enabled query for every request: one row per answer, label and measure.
 
-    `parameters` override those of the queries. The fact table is read once for all of them.
+    `parameters` override those of the queries. The fact table is read once for all of them,
+    and only the facts of requested windows are shuffled.
     An answer that would rest on a window whose facts were pruned is replaced by one measure, the
     number of `missing_facts`.
     """
@@ -120,7 +121,7 @@ def run_catalog(
         window_no=f"explode(array({needed}))",
     )
     asked = by_size(lookup(asked, keys, ["ticker", "window_no"], "inner").drop("ticker"))
-    wanted = materialize(star_join(facts.join(asked, "window_key", "semi"), stocks, times))
+    wanted = materialize(star_join(sieve(facts, asked, "window_key", "semi"), stocks, times))
     pruned = by_size(missing_facts(wanted, windows.join(asked, "window_key", "semi")))
 
     answers = []

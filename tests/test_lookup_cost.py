@@ -4,6 +4,7 @@ import pytest
 
 from barcube import schemas
 from barcube.operators import joins
+from barcube.operators.window_queries import CatalogQuery
 from barcube.settings import LoadSettings
 from barcube.sources.scratch import materialize
 from barcube.warehouse import Warehouse
@@ -76,3 +77,11 @@ def test_stored_queries_shuffle_only_requested_facts_yet_see_all(spark, warehous
     assert rows_of(answers, "query_id", "win_id", "measure") == [(1, 1, 30), (1, 800, 60), (2, None, 60), (3, 0, 24000)]
     assert len(shuffled) == 3 and max(shuffled) < 1000
     assert spark.conf.get(threshold) == before
+
+
+def test_named_queries_shuffle_only_requested_facts(spark, warehouse, facts_shuffled_in):
+    shuffled = facts_shuffled_in("window_queries")
+    query = CatalogQuery("facts", "SELECT request_id, count(*) AS fact_rows FROM {facts} GROUP BY request_id", "set")
+    answers = warehouse.run_catalog([query], frame(spark, [(7, "T05", [1, 40], None)], schemas.WINDOW_REQUESTS))
+    assert rows_of(answers, "request_id", "value") == [(7, 60)]
+    assert 0 < sum(shuffled) <= 3 * 60
