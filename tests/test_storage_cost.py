@@ -197,3 +197,17 @@ def test_a_first_load_of_many_tickers_writes_what_a_backfill_needs_once(spark, s
     for table, rows in {tables.FACTS: 48, tables.DIM_WINDOW: 24, tables.LOADED_BARS: 36}.items():
         assert len(store.snapshot().folders(table)) > 2
         assert (written.count(table), store.read(table).count()) == (1, rows)
+
+
+def test_indicators_are_stored_once_and_a_restatement_keeps_its_neighbours(
+    spark, store, set_conf, forbid_broadcasts, written
+):
+    set_conf(KEYS_PER_BUCKET_SETTING, 3)
+    punctual = [bar(ticker, minute) for ticker in TICKERS for minute in (0, 2, DAY, 3 * DAY)]
+    late = [*(bar(ticker, 1) for ticker in TICKERS[:6]), bar("G", 2 * DAY, 12), bar("H", DAY + 1, 12)]
+    bars = arriving(punctual + late)
+    store.apply(partial(bar_tables.store_indicators, bars=frame(spark, bars[:48])))
+    assert written == [bar_tables.INDICATORS]
+    forbid_broadcasts()
+    store.apply(partial(bar_tables.backfill_indicators, late=frame(spark, bars[48:])))
+    assert rows_of(store.read(bar_tables.INDICATORS), "seq", *MEASURES) == brute_force.all_measures(bars)
