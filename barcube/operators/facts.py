@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +18,17 @@ from barcube.operators.numbering import number_rows
 from barcube.operators.stocks import current_stocks
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.settings import WindowGeometry
+from barcube.sources.scratch import materialize
 
 # Columns that say where a bar came from: its place in a feed, or its line in a file.
 ORIGIN = ("seq", "file_id", "line_no")
 
 _MAX_ROWS_FOR_LIMIT = 100_000
 _PAGE = 32
-_STOCKS_TOGETHER = 8192
+_PAGES_TOGETHER = 32
+# A task sorts the facts that it writes. A million of them take about 250 MB of memory.
+_MAX_FACTS_PER_TASK = 1_000_000
+_MIN_FACTS_PER_TASK = 100_000
 
 
 def origin_columns(*tables: DataFrame | None) -> list[str]:
@@ -41,17 +46,13 @@ def build_facts(
     """Facts from measured bars that are placed in windows, the window registry and the stocks.
 
     `bar_key` is the bar's place in its window, after `geometry.size` keys for each earlier window.
-    A bar is shuffled with the short list of its windows, and only then multiplied. The facts come
-    out gathered by `trade_date` and ranges of stocks, ready to be written.
+    A bar is shuffled once, to the task that will write its facts, and only there multiplied. The facts
+    come out gathered by `trade_date` and stock, in tasks that can sort them in memory.
     """
     kept = [*origin_columns(placed), *BAR_VALUES, *MEASURES]
-    members = _with_window_lists(placed, registry, stocks, geometry).selectExpr(
-        f"{time_key('ts')} AS time_key",
-        f"{trade_date('ts')} AS trade_date",
-        *("bar_no", "stock_key", "windows", *kept),
-    )
-    members = derive(members, stock_range=f"stock_key DIV {_STOCKS_TOGETHER}")
-    facts = members.hint("rebalance", "trade_date", "stock_range").selectExpr("*", "inline(windows)")
+    bars = placed.select("ticker", "ts", "bar_no", "first_window", "last_window", *kept)
+    members = derive(_with_window_lists(bars, registry, stocks, geometry), time_key=time_key("ts"))
+    facts = members.selectExpr("time_key", "trade_date", "bar_no", "stock_key", *kept, "inline(windows)")
     last_bar = closing_bar("window_no", geometry)
     place = f"(bar_no - greatest({last_bar} - {geometry.size}, 0))"
     return facts.selectExpr(
@@ -134,19 +135,45 @@ def bars_worth_keeping(placed: DataFrame, keep: int) -> DataFrame:
 def _with_window_lists(
     placed: DataFrame, registry: DataFrame, stocks: DataFrame, geometry: WindowGeometry
 ) -> DataFrame:
-    """Placed bars with their `stock_key` and the array of their `windows`.
+    """Placed bars with their `trade_date`, their `stock_key` and the array of their `windows`.
 
-    A ticker's windows are listed in short pages, which spread a busy ticker evenly over the join.
-    Pages overlap, so the page of a bar's first window has all its others too.
+    A ticker's windows are listed in short pages, which spread a busy ticker evenly over the tasks.
+    Pages overlap, so the page of a bar's first window has all its others too. The bars of one page and
+    date form a stretch. Only a header per stretch is joined; it travels with the bars and is sorted before them.
     """
     overlap = (geometry.size - 1) // geometry.slide
     first, last = f"greatest(window_no - {overlap}, 0) DIV {_PAGE}", f"window_no DIV {_PAGE}"
     pages = summarize(
         derive(registry, page=f"explode(sequence({first}, {last}))"),
         ["ticker", "page"],
-        listed="sort_array(collect_list(struct(window_no, window_id, window_end_ts)))",
+        windows="sort_array(collect_list(struct(window_no, window_id, window_end_ts)))",
     )
-    pages = lookup(pages, current_stocks(stocks), ["ticker"]).hint("merge")
-    paged = derive(placed, page=f"first_window DIV {_PAGE}").join(pages, ["ticker", "page"])
-    start = "int(first_window - listed[0].window_no + 1)"
-    return derive(paged, windows=f"slice(listed, {start}, int{WINDOWS_HOLDING_BAR})")
+    own_windows = f"slice(windows, int(first_window - windows[0].window_no + 1), int{WINDOWS_HOLDING_BAR})"
+    paged = derive(placed, page=f"first_window DIV {_PAGE}", trade_date=trade_date("ts"))
+    stretch = ["ticker", "page", "trade_date"]
+    bounds = {"first_window": "min(first_window)", "last_window": "max(last_window)"}
+    stretches = materialize(summarize(paged, stretch, **bounds, facts=f"sum{WINDOWS_HOLDING_BAR}"))
+    headers = stretches.join(pages.hint("merge"), ["ticker", "page"]).selectExpr(*stretch, f"{own_windows} AS windows")
+    headers = lookup(headers, current_stocks(stocks), ["ticker"])
+
+    rows = _in_even_tasks(paged.unionByName(headers, allowMissingColumns=True), stretches)
+    so_far = f"OVER (PARTITION BY {', '.join(stretch)}, task ORDER BY bar_no NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    rows = derive(rows, windows=f"first(windows) {so_far}", stock_key=f"first(stock_key) {so_far}")
+    return derive(rows.where("bar_no IS NOT NULL"), windows=own_windows)
+
+
+def _in_even_tasks(rows: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Shuffle rows to a `task` each. Tasks get about equally many `facts` of the `stretches`, of neighbouring dates.
+
+    Spark would size them by the shuffled bytes, which say little about the facts that the bars become.
+    """
+    spark = rows.sparkSession
+    dates = summarize(stretches, ["trade_date"], date_facts="sum(facts)").toArrow().sort_by("trade_date")
+    sizes = dates["date_facts"].to_numpy()
+    total = int(sizes.sum())
+    share = math.ceil(total / spark.sparkContext.defaultParallelism)
+    per_task = min(max(share, _MIN_FACTS_PER_TASK), _MAX_FACTS_PER_TASK)
+    dates = spark.createDataFrame(dates.append_column("earlier_facts", pa.array(sizes.cumsum() - sizes, pa.int64())))
+    place = f"earlier_facts + pmod(xxhash64(ticker, page DIV {_PAGES_TOGETHER}), date_facts)"
+    rows = derive(rows.join(dates.hint("broadcast"), "trade_date"), task=f"int(({place}) DIV {per_task})")
+    return rows.drop("earlier_facts", "date_facts").repartitionById(max(math.ceil(total / per_task), 1), "task")

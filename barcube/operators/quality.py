@@ -12,7 +12,6 @@ from barcube.functions.clock import minute_number, minute_start
 from barcube.functions.columns import derive, one_row_each, struct_of, summarize
 from barcube.functions.text import has_text, literal, trimmed
 from barcube.operators.bars import ARRIVAL_ORDER, IS_COMPLETE, usable_bars, with_clean_tickers
-from barcube.operators.joins import by_size
 from barcube.operators.series import Profile, Series
 from barcube.schemas import STOCK_ATTRIBUTES
 from barcube.sources.scratch import materialize, materialize_and_measure
@@ -142,13 +141,12 @@ def star_findings(
     """Each repeated `bar_key`, and each time, stock or window key that has no dimension row.
 
     One pass reduces the facts to about a row per window, with sixty-four neighbouring keys as one
-    bitmap. Only where a bitmap has fewer bits than rows are the facts read again.
+    bitmap, and another to a row per minute. Only where a bitmap has fewer bits than rows are they read again.
     """
     facts = derive(facts, word="shiftright(bar_key, 6)")
-    minutes = times.selectExpr("time_key", "true AS has_minute").distinct()
     summary = summarize(
-        facts.join(by_size(minutes), "time_key", "left"),
-        ["word", "stock_key", "window_key", "has_minute", "IF(has_minute, NULL, time_key) AS time_key"],
+        facts,
+        ["word", "stock_key", "window_key"],
         row_count="count(*)",
         bitmap="bit_or(shiftleft(1L, int(bar_key & 63)))",
     )
@@ -161,7 +159,7 @@ def star_findings(
 
     findings = repeated.selectExpr("'repeated'", "'bar_key'", "*")
     for name, orphans in {
-        "time_key": summary.where("has_minute IS NULL"),
+        "time_key": summarize(facts, ["time_key"], row_count="count(*)").join(times, "time_key", "anti"),
         "stock_key": summary.join(stocks, "stock_key", "anti"),
         "window_key": summary.join(windows.hint("merge"), "window_key", "anti"),
     }.items():
