@@ -37,3 +37,15 @@ def test_bars_are_shuffled_once_to_tasks_with_an_even_share_of_the_facts(built,
     sizes = [size for _, size in rows_of(rows.groupBy("task").count())]
     assert len(sizes) == 4 and max(sizes) < 27_000
     assert rows.select("task", "trade_date").distinct().count() <= 5
+
+
+def test_bars_that_windows_repeat_take_little_more_room(built, store):
+    rows = materialize(built()).coalesce(1).sortWithinPartitions("stock_key", "bar_key")
+
+    def write_both(transaction):
+        transaction.cluster("clustered", "stock_key", "window_key")
+        return transaction.append("clustered", rows), transaction.append("sorted", rows)
+
+    assert store.apply(write_both) == (72_000, 72_000)
+    clustered, only_sorted = (store.files.usage(f"{store.folder}/{table}")[1] for table in ("clustered", "sorted"))
+    assert clustered < 0.6 * only_sorted
