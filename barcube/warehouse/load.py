@@ -147,7 +147,7 @@ def stage_measured(transaction: Transaction, delivery: Measured) -> LoadReport:
         lambda: dimensions.add_stubs(transaction, first_closings_of(placed, closing_order), settings.run_date),
         lambda: bars_worth_keeping(placed, settings.keep_latest),
         lambda: _update_cuboids(transaction, placed, stocks, settings),
-        lambda: delivery.source.tails.replace(tails_of(measured, settings)),
+        lambda: delivery.source.tails.sized_for(delivery.tickers).replace(tails_of(measured, settings)),
         lambda: _keep_bars(transaction, measured, settings, delivery.tickers),
     )
 

@@ -211,3 +211,11 @@ def test_indicators_are_stored_once_and_a_restatement_keeps_its_neighbours(
     forbid_broadcasts()
     store.apply(partial(bar_tables.backfill_indicators, late=frame(spark, bars[48:])))
     assert rows_of(store.read(bar_tables.INDICATORS), "seq", *MEASURES) == brute_force.all_measures(bars)
+
+
+def test_a_first_load_of_many_tickers_writes_their_tails_once(spark, store, set_conf, written):
+    set_conf(KEYS_PER_BUCKET_SETTING, 3)
+    warehouse = Warehouse(spark, store.folder, LoadSettings(keep_latest=0, maintain_cuboids=False))
+    warehouse.load_bars(frame(spark, arriving(bar(ticker, 0) for ticker in TICKERS)), "first")
+    assert len(store.snapshot().folders(tables.TAILS)) > 2
+    assert (written.count(tables.TAILS), store.read(tables.TAILS).count()) == (1, len(TICKERS))
