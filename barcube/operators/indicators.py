@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barcube.functions.clock import trade_date
-from barcube.functions.columns import one_row_each, struct_of
+from barcube.functions.columns import derive, one_row_each, struct_of
 from barcube.functions.exact import (
     TICKS_PER_UNIT,
     dollar_volume,
@@ -118,7 +118,8 @@ def measured_series(
     """
     continued, weight = tails is not None, _vwap_weight(periods.vwap_prices)
     if continued:
-        tails = tails.withColumnsRenamed({name: f"_earlier_{name}" for name in MEASURES})
+        # In a struct, these cost each new bar only one null in every pass.
+        tails = derive(tails, _earlier=f"struct({', '.join(MEASURES)})").drop(*MEASURES)
         weight = _continued(weight, "abs(double(turnover_state)) + 3 * abs(double(volume_state))")
     series = ticker_series(bars, order, max(lookback, bars_to_remember(periods)), tails=tails, weight=weight)
     series = series.compute(
@@ -135,7 +136,7 @@ def measured_series(
     )
     if continued:
         series = series.derive(
-            **{name: f"IF(earlier_total IS NULL, {name}, _earlier_{name})" for name in MEASURES}
+            **{name: f"IF(earlier_total IS NULL, {name}, _earlier.{name})" for name in MEASURES}
         )
     return series.derive(
         ema_state="IF(row_no = row_total, ema_9_ticks, NULL)",

@@ -23,6 +23,12 @@ _OPTIONAL = ("trade_count",)
 _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?"
 _WHOLE_NUMBER = r"[+-]?\d++"
+_FORMS = {
+    "timestamp": _TIMESTAMP,
+    **dict.fromkeys(("open", "high", "low", "close"), _NUMBER),
+    "volume": _WHOLE_NUMBER,
+    "coalesce(trade_count, '')": f"(?:{_NUMBER})?",
+}
 
 
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
@@ -33,16 +39,19 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """
     columns = (*_REQUIRED, *_OPTIONAL)
     records = read_records(lines, read_headers(lines, _REQUIRED, _OPTIONAL, trim_names=True), columns)
+    any_count = f"TRY_CAST({_parsed('trade_count', 'DECIMAL(38,28)')} AS INT)"
     typed = derive(
-        records,
-        ts=_parsed("timestamp", _TIMESTAMP, "TIMESTAMP_NTZ"),
+        derive(records, is_well_formed=_is_well_formed()),
+        ts=_parsed("timestamp", "TIMESTAMP_NTZ"),
         ticker=symbol("ticker"),
-        open_price=_parsed("open", _NUMBER, "DECIMAL(12,4)"),
-        high_price=_parsed("high", _NUMBER, "DECIMAL(12,4)"),
-        low_price=_parsed("low", _NUMBER, "DECIMAL(12,4)"),
-        close_price=_parsed("close", _NUMBER, "DECIMAL(12,4)"),
-        volume=_parsed("volume", _WHOLE_NUMBER, "BIGINT"),
-        trade_count=f"TRY_CAST({_parsed('trade_count', _NUMBER, 'DECIMAL(38,28)')} AS INT)",
+        open_price=_parsed("open", "DECIMAL(12,4)"),
+        high_price=_parsed("high", "DECIMAL(12,4)"),
+        low_price=_parsed("low", "DECIMAL(12,4)"),
+        close_price=_parsed("close", "DECIMAL(12,4)"),
+        volume=_parsed("volume", "BIGINT"),
+        trade_count=rf"""CASE
+            WHEN trade_count RLIKE r'\A\d{{1,9}}\z' THEN TRY_CAST(trade_count AS INT)
+            WHEN trade_count <> '' THEN {any_count} END""",
         lacks_count="coalesce(trade_count, '') = ''",
     )
     has_values = " AND ".join(
@@ -88,7 +97,12 @@ def file_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _parsed(text: str, pattern: str, to_type: str) -> str:
-    """The value of text in exactly this form, or null. A cast alone would accept much more."""
-    whole = literal(rf"\A{pattern}\z")
-    return f"TRY_CAST(IF({text} RLIKE {whole}, {text}, NULL) AS {to_type})"
+def _is_well_formed() -> str:
+    """Whether all fields have exactly their forms. No form holds a comma, so one match serves for them all."""
+    whole = literal(rf"\A{','.join(_FORMS.values())}\z")
+    return f"concat_ws(',', {', '.join(_FORMS)}) RLIKE {whole}"
+
+
+def _parsed(text: str, to_type: str) -> str:
+    """A field's value in a well-formed record, or else null. A cast alone would accept much more."""
+    return f"TRY_CAST(IF(is_well_formed, {text}, NULL) AS {to_type})"

@@ -20,7 +20,9 @@ _LINES_TOGETHER = 1000
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _UNMARKED = f"replace(line, '{_BYTE_ORDER_MARK}', '')"
-_TEXT = rf"IF(endswith(line, '\r'), left({_UNMARKED}, length({_UNMARKED}) - 1), {_UNMARKED})"
+_TEXT = r"IF(endswith(line, '\r'), left(text, length(text) - 1), text)"
+# A visible first character settles it without a search for the mark.
+_HAS_TEXT = f"(line >= '!' AND line <= '~' OR {has_text(_UNMARKED)})"
 
 # A field after its comma. Quotes may hold commas and doubled quotes; an open one runs to the end.
 _QUOTED = r'\p{IsWhite_Space}*+"([^"]*+(?:""[^"]*+)*+)"?'
@@ -31,8 +33,8 @@ def read_headers(
     lines: DataFrame, required: Sequence[str], optional: Sequence[str], trim_names: bool
 ) -> DataFrame:
     """Per file with a first line: its `width`, each column's place, and the `missing` columns."""
-    text = f"coalesce({_TEXT}, '')"
-    names = lines.where("line_no = 1").selectExpr("file_id", f"{_fields(text, trim_names)} AS names")
+    text = "coalesce(text, '')"
+    names = _with_text(lines.where("line_no = 1")).selectExpr("file_id", f"{_fields(text, trim_names)} AS names")
     headers = names.selectExpr(
         "file_id",
         "size(names) AS width",
@@ -52,7 +54,7 @@ def read_records(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -
     if lines.rdd.getNumPartitions() < cores // 2:
         # Text compresses so well that few splits can hide a lot of parsing.
         lines = lines.repartition(cores, F.expr(f"xxhash64(file_id, line_no DIV {_LINES_TOGETHER})"))
-    body = derive(lines.where(f"line_no > 1 AND {has_text(_UNMARKED)}"), text=_TEXT)
+    body = _with_text(lines.where(f"line_no > 1 AND {_HAS_TEXT}"))
     return derive(lookup(body, headers, ["file_id"]), fields=_fields("text", trim=True)).selectExpr(
         "file_id",
         "line_no",
@@ -63,6 +65,10 @@ def read_records(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -
     )
 
 
+def _with_text(lines: DataFrame) -> DataFrame:
+    return derive(derive(lines, text=_UNMARKED), text=_TEXT)
+
+
 def _fields(text: str, trim: bool) -> str:
     """A line's unquoted fields. Most lines are ASCII without quotes or padding, and just split."""
     is_plain = (
