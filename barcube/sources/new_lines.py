@@ -63,7 +63,7 @@ def take_new_lines(
 ) -> Taken:
     """`use` the lines of the listed files that the store hasn't taken yet, each file's with its header."""
     files, listed = materialize_and_measure(
-        _timed(files), path="min(path)", length="sum(length)", modified="max(modified)", count="count(*)"
+        timed(files), path="min(path)", length="sum(length)", modified="max(modified)", count="count(*)"
     )
     if not (count := listed.pop("count")):
         return Taken()
@@ -87,22 +87,27 @@ def changed_files(snapshot: Snapshot, files: DataFrame, rules: FileRules = FileR
     Grown files come first, in the order in which they were first taken, and then new and replaced ones by path.
     Taking them in lots by `turn` gives their lines the order that they have when all are taken at once.
     """
-    files, listed = materialize_and_measure(_timed(files), length="coalesce(sum(length), 0)", count="count(*)")
+    files, listed = materialize_and_measure(timed(files), length="coalesce(sum(length), 0)", count="count(*)")
     blocks, _ = _survey(snapshot, files, rules, _tasks_for(files, **listed))
     return blocks.where(_IS_NOTED).selectExpr(*files.columns, "file_id AS turn")
 
 
-class _New(NamedTuple):
-    lines: DataFrame | None = None
-    entries: DataFrame | None = None
-    waiting: int = 0
+def any_new_stamp(snapshot: Snapshot, files: DataFrame) -> bool:
+    """Whether the listing alone shows that there are `changed_files`, by a new path, length or time."""
+    return not _with_last_entries(snapshot, files).where(f"NOT ({_SAME_STAMP})").isEmpty()
 
 
-def _timed(files: DataFrame) -> DataFrame:
+def timed(files: DataFrame) -> DataFrame:
     """A length counts as final only if the file had settled when it was listed, however much later it is read."""
     return files if "listed_at" in files.columns else derive(files, listed_at=f"{int(time.time() * 1000)}L")
 
 
+class _New(NamedTuple):
+    lines: DataFrame | None = None
+    entries: DataFrame | None = None
+    waiting: int = 0
+
+
 def _tasks_for(files: DataFrame, count: int, length: int) -> int:
     cost, cores = length + count * _OPEN_COST_BYTES, files.sparkSession.sparkContext.defaultParallelism
     return max(cost // _TASK_BYTES, min(cost // byte_ranges.BLOCK_BYTES + 1, cores))
@@ -115,9 +120,13 @@ def _last_entries(snapshot: Snapshot) -> DataFrame:
     return summarize(snapshot.with_stored(LOADED_FILES, blank), ["path", "part"], was=latest)
 
 
+def _with_last_entries(snapshot: Snapshot, files: DataFrame) -> DataFrame:
+    return derive(files.where("length > 0"), part="0L").join(_last_entries(snapshot), ["path", "part"], "left")
+
+
 def _survey(snapshot: Snapshot, files: DataFrame, rules: FileRules, tasks: int) -> tuple[DataFrame, int]:
     """The blocks of the files that have to be opened, `_with_ranges`, and the number of those files."""
-    files = derive(files.where("length > 0"), part="0L").join(_last_entries(snapshot), ["path", "part"], "left")
+    files = _with_last_entries(snapshot, files)
     if rules.trust_stamps:
         files = files.where(f"NOT ({_SAME_STAMP} AND was.taken_bytes <=> length)")
     without_offset = "raise_error(path || ' was loaded before byte offsets were kept; empty the store and reload')"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barcube.settings import FileRules
 from barcube.sources.lines import LISTING, is_table, list_files
-from barcube.sources.new_lines import changed_files
+from barcube.sources.new_lines import any_new_stamp, changed_files, timed
 from barcube.sources.scratch import materialize_and_measure, scratch_scope
 from barcube.sources.store import TableStore, Transaction
 from barcube.streaming.job import StreamJob
@@ -88,17 +88,23 @@ class PollingJob(FileJob):
     A poll takes the `changed_files` in their turns, and commits nothing if there are none. One that was stopped
     half-way needs no replay, as the next finds what is left. Files are known by their paths, so one that is
     renamed counts as new: rotate files to a name outside the location, once their last lines have been taken.
+
+    Files that fit one commit need no turns. If their listing shows a change, the step gets them all unopened.
     """
 
     rules: FileRules = FileRules()
 
     def commit_batch(self, store: TableStore, batch: DataFrame, number: int) -> None:
         try:
-            listed = list_files(store.spark, batch.first().location)
+            listed = timed(list_files(store.spark, batch.first().location))
         except FileNotFoundError as nothing:
             log.info("%s, poll %d: %s", self.name, number, nothing)
             return
         with scratch_scope(store.spark):
+            listed, found = materialize_and_measure(listed, files="count(*)")
+            if found["files"] <= self.files_per_commit and any_new_stamp(store.snapshot(), listed):
+                store.apply(partial(self._take, listed, number))
+                return
             changed = changed_files(store.snapshot(), listed, self.rules)
             waiting, found = materialize_and_measure(changed, files="count(*)")
             last_turn = 0
@@ -107,6 +113,9 @@ class PollingJob(FileJob):
 
     def _take_turns(self, waiting: DataFrame, number: int, transaction: Transaction) -> int:
         files, lot = materialize_and_measure(waiting.orderBy("turn").limit(self.files_per_commit), last="max(turn)")
-        outcome = self.step(transaction, files.drop("turn"))
-        log.info("%s, poll %d: %s", self.name, number, outcome)
+        self._take(files.drop("turn"), number, transaction)
         return lot["last"]
+
+    def _take(self, files: DataFrame, number: int, transaction: Transaction) -> None:
+        outcome = self.step(transaction, files)
+        log.info("%s, poll %d: %s", self.name, number, outcome)

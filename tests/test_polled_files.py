@@ -98,3 +98,20 @@ def test_a_running_stream_picks_up_what_is_appended(spark, store, folder):
                 assert not query.awaitTermination(1) and time.monotonic() < deadline
     finally:
         query.stop()
+
+
+def test_files_that_fit_one_commit_are_surveyed_once_per_poll(spark, store, folder, monkeypatch):
+    surveys, survey_blocks = [], new_lines.byte_ranges.survey_blocks
+    monkeypatch.setattr(new_lines.byte_ranges, "survey_blocks", lambda *args: surveys.append(1) or survey_blocks(*args))
+    for text in ("head\na1\n", "head\na1\na2\n"):
+        (folder / "a").write_text(text)
+        PollingJob("noting", note_lines).catch_up(poll_files(spark, str(folder)), store)
+    assert (len(surveys), store.snapshot().notes["lines"]) == (2, ["a1", "a2"])
+
+
+def test_a_poll_finds_a_file_replaced_at_equal_length_and_time(spark, store, folder):
+    for text in ("head\na1\n", "head\nb1\n"):
+        (folder / "a").write_text(text)
+        os.utime(folder / "a", (0, 1_000_000))
+        PollingJob("noting", note_lines).catch_up(poll_files(spark, str(folder)), store)
+    assert store.snapshot().notes["lines"] == ["a1", "b1"]
