@@ -14,9 +14,9 @@ MINUTE_NUMBER = clock.minute_number("CAST(concat(trade_date, ' ', trade_time) AS
 
 def time_dimension(bars: DataFrame, hours: TradingHours = TradingHours()) -> DataFrame:
     """One row per clock minute that any row of the feed falls in, whether usable or not."""
-    minutes = summarize(
-        bars.where("ts IS NOT NULL"), [f"{clock.minute_number('ts')} AS minute_no"], ts="min(ts)"
-    )
+    # A time window is plain arithmetic, while a minute's number goes through the calendar for every row.
+    timed = bars.where("ts IS NOT NULL").selectExpr("ts", "window(ts, '1 minute').start AS minute")
+    minutes = summarize(timed, ["minute"], ts="min(ts)")
     return minutes.selectExpr(
         f"{clock.time_key('ts')} AS time_key",
         f"{clock.trade_date('ts')} AS trade_date",

@@ -18,7 +18,7 @@ from barcube.functions.exact import relative_change, to_ticks
 from barcube.functions.text import symbol
 from barcube.operators.bars import IS_COMPLETE, ticker_series, usable_bars
 from barcube.operators.numbering import Numbered, number_rows
-from barcube.operators.series import Series
+from barcube.operators.series import Passes, Series
 from barcube.settings import WindowGeometry
 
 CLOSING_ORDER = ("ts", "ticker", "bar_no")
@@ -102,16 +102,21 @@ def closing_bars(numbered: DataFrame, geometry: WindowGeometry) -> DataFrame:
     return closing.withColumnRenamed("first_window", "window_no").drop("last_window")
 
 
+def window_starts(series: Series, geometry: WindowGeometry) -> Passes:
+    """The look-back of `with_window_bounds`. Computed along with other recipes, it needs no pass of its own."""
+    if geometry.first_closing_bar >= geometry.size:
+        return [{"_window_start": series.lag("ts", geometry.size - 1)}]
+    return [{"_window_start": series.trailing("first(ts)", geometry.size)}]
+
+
 def with_window_bounds(series: Series, geometry: WindowGeometry) -> DataFrame:
     """All bars with their `window_range`. Those that close a window have its `window_start_ts`.
 
     The series must look back a window's size.
     """
-    if geometry.first_closing_bar >= geometry.size:
-        start = series.lag("ts", geometry.size - 1)
-    else:
-        start = series.trailing("first(ts)", geometry.size)
-    ranged = series.derive(window_start_ts=start, **window_range(geometry)).rows()
+    if "_window_start" not in series.whole.columns:
+        series = series.compute(window_starts(series, geometry))
+    ranged = series.derive(**window_range(geometry)).rows().withColumnRenamed("_window_start", "window_start_ts")
     return derive(ranged, window_start_ts=f"IF({closes_window(geometry)}, window_start_ts, NULL)")
 
 

@@ -18,7 +18,7 @@ from barcube.operators.numbering import number_rows
 from barcube.operators.stocks import current_stocks
 from barcube.schemas import BAR_VALUES, MEASURES
 from barcube.settings import WindowGeometry
-from barcube.sources.scratch import materialize
+from barcube.sources.scratch import materialize_and_measure
 
 # Columns that say where a bar came from: its place in a feed, or its line in a file.
 ORIGIN = ("seq", "file_id", "line_no")
@@ -26,6 +26,7 @@ ORIGIN = ("seq", "file_id", "line_no")
 _MAX_ROWS_FOR_LIMIT = 100_000
 _PAGE = 32
 _PAGES_TOGETHER = 32
+_MAX_BROADCAST_STRETCHES = 50_000
 # A task sorts the facts that it writes. A million of them take about 250 MB of memory.
 _MAX_FACTS_PER_TASK = 1_000_000
 _MIN_FACTS_PER_TASK = 100_000
@@ -143,16 +144,18 @@ def _with_window_lists(
     """
     overlap = (geometry.size - 1) // geometry.slide
     first, last = f"greatest(window_no - {overlap}, 0) DIV {_PAGE}", f"window_no DIV {_PAGE}"
-    pages = summarize(
-        derive(registry, page=f"explode(sequence({first}, {last}))"),
-        ["ticker", "page"],
-        windows="sort_array(collect_list(struct(window_no, window_id, window_end_ts)))",
-    )
+    listed = derive(registry, page=f"explode(sequence({first}, {last}))")
     own_windows = f"slice(windows, int(first_window - windows[0].window_no + 1), int{WINDOWS_HOLDING_BAR})"
     paged = derive(placed, page=f"first_window DIV {_PAGE}", trade_date=trade_date("ts"))
     stretch = ["ticker", "page", "trade_date"]
     bounds = {"first_window": "min(first_window)", "last_window": "max(last_window)"}
-    stretches = materialize(summarize(paged, stretch, **bounds, facts=f"sum{WINDOWS_HOLDING_BAR}"))
+    stretches = summarize(paged, stretch, **bounds, facts=f"sum{WINDOWS_HOLDING_BAR}")
+    stretches, found = materialize_and_measure(stretches, count="count(*)")
+    if found["count"] <= _MAX_BROADCAST_STRETCHES:
+        # Under retention, hardly any page has a bar that will be stored.
+        listed = listed.join(stretches.select("ticker", "page").hint("broadcast"), ["ticker", "page"], "semi")
+    in_order = "sort_array(collect_list(struct(window_no, window_id, window_end_ts)))"
+    pages = summarize(listed, ["ticker", "page"], windows=in_order)
     headers = stretches.join(pages.hint("merge"), ["ticker", "page"]).selectExpr(*stretch, f"{own_windows} AS windows")
     headers = lookup(headers, current_stocks(stocks), ["ticker"])
 

@@ -110,11 +110,13 @@ def measured_series(
     order: Sequence[str] = TIME_ORDER,
     tails: DataFrame | None = None,
     lookback: int = 0,
+    also: Sequence[Callable[[Series], Passes]] = (),
 ) -> Series:
     """Each ticker's series with all `MEASURES` and the `STATE` columns.
 
     `tails` are the last bars of earlier deliveries with those same columns. They come out again,
     with their measures unchanged. `lookback` asks for context to look back on plain bar values.
+    `also` gives further recipes that share the passes.
     """
     continued, weight = tails is not None, _vwap_weight(periods.vwap_prices)
     if continued:
@@ -127,6 +129,7 @@ def measured_series(
         rsi(series, "rsi_14", periods.rsi, periods.rsi_price),
         ema(series, "ema_9", periods.ema, periods.ema_price, "ema_state" if continued else None),
         vwap(series, "vwap", periods.vwap_prices, continued),
+        *(recipe(series) for recipe in also),
     )
     series = series.derive(
         bar_return=f"coalesce({rounded_change('close_ticks', 'previous_ticks')}, "

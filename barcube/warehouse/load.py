@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -128,7 +129,8 @@ def continue_tickers(
 ) -> Continuation:
     hold_settings(transaction, settings)
     tails = Buckets(transaction, TAILS, usable_bars(bars))
-    series = measured_series(bars, settings.indicators, order, tails.read(), lookback=settings.window.size)
+    starts = partial(count_windows.window_starts, geometry=settings.window)
+    series = measured_series(bars, settings.indicators, order, tails.read(), settings.window.size, also=[starts])
     return Continuation(settings, order, tails, series)
 
 
