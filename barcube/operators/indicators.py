@@ -24,7 +24,7 @@ from barcube.functions.exact import (
     to_ticks,
 )
 from barcube.operators.bars import TIME_ORDER, ticker_series
-from barcube.operators.series import Decayed, Passes, Running, Series
+from barcube.operators.series import Decayed, Divider, Passes, Running, Series
 from barcube.schemas import MEASURES, PRICES
 from barcube.settings import IndicatorPeriods, RsiZones
 
@@ -111,19 +111,23 @@ def measured_series(
     tails: DataFrame | None = None,
     lookback: int = 0,
     also: Sequence[Callable[[Series], Passes]] = (),
+    divider: Divider | None = None,
 ) -> Series:
     """Each ticker's series with all `MEASURES` and the `STATE` columns.
 
-    `tails` are the last bars of earlier deliveries with those same columns. They come out again,
-    with their measures unchanged. `lookback` asks for context to look back on plain bar values.
-    `also` gives further recipes that share the passes.
+    `tails` are the last bars of earlier deliveries with the `STATE` columns. They come out again, with
+    the measures that they brought, or else with nulls. `lookback` asks for context to look back on plain
+    bar values. `also` gives further recipes that share the passes. Each part of a `divider` is measured apart.
     """
     continued, weight = tails is not None, _vwap_weight(periods.vwap_prices)
-    if continued:
+    brought = {name: f"_earlier.{name}" for name in MEASURES if continued and name in tails.columns}
+    if brought:
         # In a struct, these cost each new bar only one null in every pass.
-        tails = derive(tails, _earlier=f"struct({', '.join(MEASURES)})").drop(*MEASURES)
+        tails = derive(tails, _earlier=f"struct({', '.join(brought)})").drop(*brought)
+    if continued:
         weight = _continued(weight, "abs(double(turnover_state)) + 3 * abs(double(volume_state))")
-    series = ticker_series(bars, order, max(lookback, bars_to_remember(periods)), tails=tails, weight=weight)
+    lookback = max(lookback, bars_to_remember(periods))
+    series = ticker_series(bars, order, lookback, tails=tails, weight=weight, divider=divider)
     series = series.compute(
         sma(series, "sma_20", periods.sma, periods.sma_price),
         rsi(series, "rsi_14", periods.rsi, periods.rsi_price),
@@ -139,7 +143,7 @@ def measured_series(
     )
     if continued:
         series = series.derive(
-            **{name: f"IF(earlier_total IS NULL, {name}, _earlier.{name})" for name in MEASURES}
+            **{name: f"IF(earlier_total IS NULL, {name}, {brought.get(name, 'NULL')})" for name in MEASURES}
         )
     return series.derive(
         ema_state="IF(row_no = row_total, ema_9_ticks, NULL)",

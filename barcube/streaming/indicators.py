@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from barcube.operators import indicators
-from barcube.operators.bars import ARRIVAL_ORDER, TIME_ORDER, ticker_series, usable_bars
-from barcube.operators.series import Running
+from barcube.operators.bars import ARRIVAL_ORDER, TIME_ORDER, ticker_series, traded_tickers, usable_bars
 from barcube.operators.stocks import tag_bars
+from barcube.operators.watermarks import IS_DUE, IS_TOO_LATE, IS_WAITING, Watermark
 from barcube.schemas import BAR_VALUES, MEASURES
-from barcube.session import side_by_side
 from barcube.settings import IndicatorPeriods, RsiZones, WindowGeometry
-from barcube.sources.buckets import Buckets
+from barcube.sources.buckets import Buckets, Refill
 from barcube.sources.scratch import materialize
-from barcube.sources.store import Transaction
+from barcube.sources.store import Route, Transaction
 from barcube.streaming.job import StreamJob
 from barcube.streaming.tails import Tails
 
@@ -27,13 +25,16 @@ RSI_ALERTS = "rsi_alerts"
 
 _WAITING_BARS = "waiting_bars"
 _BAR = ("seq", "ts", "ticker", *BAR_VALUES)
+_MEASURED_BAR = ("seq", "ticker", "ts", "bar_no", *MEASURES)
 
 
 def indicators_on_arrival(periods: IndicatorPeriods = IndicatorPeriods()) -> StreamJob:
     """Append each bar's measures to `LIVE_INDICATORS`. A late bar counts as the next one."""
 
     def step(transaction: Transaction, batch: DataFrame) -> int:
-        return _append_measures(transaction, LIVE_INDICATORS, batch, periods, ARRIVAL_ORDER)
+        tails = _indicator_tails(transaction, LIVE_INDICATORS, batch, periods)
+        series = indicators.measured_series(batch, periods, ARRIVAL_ORDER, tails.stored)
+        return tails.append_new(series.rows(), LIVE_INDICATORS, _MEASURED_BAR)
 
     return StreamJob("indicators_on_arrival", step)
 
@@ -47,30 +48,21 @@ def indicators_in_time_order(
     the watermark reaches it, and goes to `TOO_LATE_BARS` if it arrives behind it. When the feed
     has ended, `release_waiting` adds the last bars.
     """
-    wait = f"INTERVAL {wait_minutes} MINUTES"
 
     def step(transaction: Transaction, batch: DataFrame) -> int:
         if transaction.notes.get("feed_ended"):
             raise ValueError("the waiting bars were released, so the feed can't go on")
-        waited = Buckets(transaction, _WAITING_BARS, usable_bars(batch))
+        tickers = usable_bars(batch)
+        if len(transaction.partitions(_WAITING_BARS)) > 1:
+            # Both tables must then find the batch's buckets, and one scan of one column serves them.
+            tickers = traded_tickers(materialize(batch.select("ticker").distinct()))
+        waited = Buckets(transaction, _WAITING_BARS, tickers)
+        tails = _indicator_tails(transaction, ORDERED_INDICATORS, batch, periods, tickers)
         # A ticker's latest bar is always among those that wait, and so carries its watermark over.
-        series = ticker_series(waited.with_stored(batch), ARRIVAL_ORDER)
-        timed = series.derive(latest_so_far=Running("max", "ts")).overall("max", latest="ts").rows()
-        fate = f"""CASE
-            WHEN ts < latest_so_far - {wait} THEN 'too late'
-            WHEN ts <= latest - {wait} AND ts < latest THEN 'due'
-            ELSE 'waiting' END AS fate"""
-        bars = materialize(timed.selectExpr(*_BAR, fate))
-        due, too_late, waiting = (
-            bars.where(f"fate = '{name}'").drop("fate") for name in ("due", "too late", "waiting")
-        )
-        released, *_ = side_by_side(
-            batch.sparkSession,
-            lambda: _append_measures(transaction, ORDERED_INDICATORS, due, periods, TIME_ORDER),
-            lambda: transaction.append(TOO_LATE_BARS, too_late),
-            lambda: waited.replace(waiting),
-        )
-        return released
+        bars = waited.with_stored(batch.select(*_BAR))
+        series = indicators.measured_series(bars, periods, TIME_ORDER, tails.stored, divider=Watermark(wait_minutes))
+        not_due = Refill(waited, IS_WAITING, _BAR), Route(TOO_LATE_BARS, IS_TOO_LATE, _BAR)
+        return tails.append_new(series.rows(), ORDERED_INDICATORS, _MEASURED_BAR, *not_due, only=IS_DUE)
 
     return StreamJob("indicators_in_time_order", step)
 
@@ -78,9 +70,12 @@ def indicators_in_time_order(
 def release_waiting(transaction: Transaction, periods: IndicatorPeriods = IndicatorPeriods()) -> int:
     """End the feed of `indicators_in_time_order`, measuring the bars that still wait."""
     waiting = transaction.read(_WAITING_BARS)
+    tails = _indicator_tails(transaction, ORDERED_INDICATORS, waiting, periods)
+    measured = indicators.measured_series(waiting, periods, TIME_ORDER, tails.stored).rows()
     transaction.empty(_WAITING_BARS)
+    transaction.empty(tails.table)
     transaction.notes["feed_ended"] = True
-    return _append_measures(transaction, ORDERED_INDICATORS, waiting, periods, TIME_ORDER)
+    return transaction.append(ORDERED_INDICATORS, measured.where("earlier_total IS NULL").select(*_MEASURED_BAR))
 
 
 def rsi_alerts(
@@ -112,15 +107,8 @@ def rsi_alerts(
     return StreamJob("rsi_alerts", step)
 
 
-def _append_measures(
-    transaction: Transaction,
-    table: str,
-    bars: DataFrame,
-    periods: IndicatorPeriods,
-    order: Sequence[str],
-) -> int:
+def _indicator_tails(
+    transaction: Transaction, table: str, bars: DataFrame, periods: IndicatorPeriods, tickers: DataFrame | None = None
+) -> Tails:
     transaction.keep_constant(indicators=asdict(periods))
-    remembered = (*MEASURES, *indicators.STATE)
-    tails = Tails(transaction, f"{table}_tails", bars, indicators.bars_to_remember(periods), remembered)
-    measured = indicators.measured_series(bars, periods, order, tails.stored).rows()
-    return tails.append_new(measured, table, ["seq", "ticker", "ts", "bar_no", *MEASURES])
+    return Tails(transaction, f"{table}_tails", bars, indicators.bars_to_remember(periods), indicators.STATE, tickers)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from barcube.operators.bars import TAIL_COLUMNS, is_among_last, last_bars, usable_bars
 from barcube.session import side_by_side
-from barcube.sources.buckets import Buckets
+from barcube.sources.buckets import Buckets, Refill
 from barcube.sources.scratch import materialize
 from barcube.sources.store import Route, Transaction
 
@@ -17,14 +17,23 @@ T = TypeVar("T")
 
 
 class Tails:
-    """The part of `table` that a `batch` of bars continues: `length` bars per ticker, with `columns`."""
+    """The part of `table` that a `batch` of bars continues: `length` bars per ticker, with `columns`.
+
+    A table of the batch's clean `tickers` spares reading the batch for them.
+    """
 
     def __init__(
-        self, transaction: Transaction, table: str, batch: DataFrame, length: int, columns: Sequence[str] = ()
+        self,
+        transaction: Transaction,
+        table: str,
+        batch: DataFrame,
+        length: int,
+        columns: Sequence[str] = (),
+        tickers: DataFrame | None = None,
     ) -> None:
-        self._buckets = Buckets(transaction, table, usable_bars(batch))
+        self._buckets = Buckets(transaction, table, usable_bars(batch) if tickers is None else tickers)
         self._length, self._columns = length, list(dict.fromkeys([*TAIL_COLUMNS, *columns]))
-        self.stored = self._buckets.read()
+        self.table, self.stored = table, self._buckets.read()
 
     def advance(self, series: DataFrame, is_output: str, columns: Sequence[str], emit: Callable[[DataFrame], T]) -> T:
         """Compute a continued series once, store its new tails, and `emit` its output rows.
@@ -41,7 +50,13 @@ class Tails:
         )
         return result
 
-    def append_new(self, series: DataFrame, table: str, columns: Sequence[str]) -> int:
-        """Append a continued series' new bars to `table` and store its new tails, in one write."""
-        new_bars = Route(table, "earlier_total IS NULL", columns)
-        return self._buckets.route(series, is_among_last(self._length), self._columns, new_bars)[table]
+    def append_new(
+        self, series: DataFrame, table: str, columns: Sequence[str], *others: Route | Refill, only: str = "true"
+    ) -> int:
+        """Append a continued series' new bars to `table`, store its new tails and serve `others`, in one write.
+
+        Rows that don't meet `only` are no part of the series, and are left to those other routes.
+        """
+        new_bars = Route(table, f"{only} AND earlier_total IS NULL", columns)
+        is_tail = f"{only} AND {is_among_last(self._length)}"
+        return self._buckets.route(series, is_tail, self._columns, new_bars, *others)[table]
